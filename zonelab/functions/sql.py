@@ -1,0 +1,28 @@
+"""The library's scalar rules as Spark SQL functions, for people who query its named tables."""
+
+from pyspark.sql import SparkSession
+
+from zonelab.functions.geo import EARTH_RADIUS_KM
+from zonelab.vocabulary import NIGHT, PERIOD_HOURS
+
+
+def register_functions(spark: SparkSession) -> None:
+    """Add ``period_of(hour)`` and ``haversine_km(lat_a, lon_a, lat_b, lon_b)`` to a session.
+
+    They are SQL functions, which Spark inlines, so they cost no more than built-in ones.
+    """
+    daytime = " ".join(
+        f"WHEN pickup_hour BETWEEN {first} AND {last} THEN '{period}'"
+        for period, (first, last) in PERIOD_HOURS.items()
+    )
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION period_of(pickup_hour BIGINT) RETURNS STRING
+        RETURN CASE {daytime} ELSE '{NIGHT}' END""")
+    half_chord = """
+        sqrt(pow(sin(radians(lat_b - lat_a) / 2), 2)
+             + cos(radians(lat_a)) * cos(radians(lat_b))
+               * pow(sin(radians(lon_b - lon_a) / 2), 2))"""
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION
+            haversine_km(lat_a DOUBLE, lon_a DOUBLE, lat_b DOUBLE, lon_b DOUBLE) RETURNS DOUBLE
+        RETURN 2 * {EARTH_RADIUS_KM}D * asin(if({half_chord} > 1, 1D, {half_chord}))""")
