@@ -1 +1,6 @@
-"""Column expressions, and the few NumPy helpers that run inside tasks."""
+"""Scalar rules, and the few NumPy helpers that run inside tasks.
+
+A rule takes and returns Spark SQL text, such as a column name. One definition then serves
+``selectExpr``, ``where`` and ``expr`` as well as the SQL functions that ``registry`` installs, and
+reaches the JVM in a single call however long it is.
+"""

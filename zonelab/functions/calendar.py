@@ -2,48 +2,43 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from zonelab.functions.labels import label_array
+from zonelab.functions.labels import label_array, quoted
 from zonelab.vocabulary import NIGHT, PERIOD_HOURS, WEEKDAY_NAMES
 
-SUNDAY, SATURDAY = 1, 7
-
 
-def period_of(hour: Column, period_hours: Mapping[str, tuple[int, int]] = PERIOD_HOURS) -> Column:
+def period_of(hour: str, period_hours: Mapping[str, tuple[int, int]] = PERIOD_HOURS) -> str:
     """The period of the day that an hour belongs to. Unlisted and null hours are night."""
     by_hour = [NIGHT] * 24
     for period, (first, last) in period_hours.items():
         by_hour[first : last + 1] = [period] * (last - first + 1)
-    return F.coalesce(F.get(label_array(by_hour), hour.cast("int")), F.lit(NIGHT))
+    return f"coalesce(get({label_array(by_hour)}, int({hour})), {quoted(NIGHT)})"
 
 
-def day_type(day_of_week: Column) -> Column:
+def day_type(day_of_week: str) -> str:
     """``WEEKEND`` or ``WEEKDAY`` for a day number from 1 (Sunday) to 7; null stays null."""
-    weekend = day_of_week.isin(SUNDAY, SATURDAY)
-    return F.when(weekend, "WEEKEND").when(~weekend, "WEEKDAY")
+    by_day = ["WEEKEND", *["WEEKDAY"] * 5, "WEEKEND"]
+    return f"get({label_array(by_day)}, int({day_of_week}) - 1)"
 
 
-def weekday_name(day_of_week: Column) -> Column:
+def weekday_name(day_of_week: str) -> str:
     """The three-letter name of a day number from 1 (Sunday) to 7."""
-    return F.get(label_array(WEEKDAY_NAMES), (day_of_week - SUNDAY).cast("int"))
+    return f"get({label_array(WEEKDAY_NAMES)}, int({day_of_week}) - 1)"
 
 
-def in_year(time: Column, year: int) -> Column:
+def in_year(time: str, year: int) -> str:
     """Whether a time lies in a year, as a range test that needs no calendar arithmetic per row."""
-    start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
-    return (time >= start) & (time < end)
+    start, end = (f"TIMESTAMP_NTZ '{number:04d}-01-01'" for number in (year, year + 1))
+    return f"({time} >= {start} AND {time} < {end})"
 
 
-def hour_start(time: Column) -> Column:
+def hour_start(time: str) -> str:
     """A time cut down to its hour.
 
     ``date_trunc`` would pass through the session's zone and move the hour that summer time skips.
     """
-    return time.cast("date").cast("timestamp_ntz") + F.hour(time).cast("interval hour")
+    return f"(cast(date({time}) AS timestamp_ntz) + hour({time}) * INTERVAL 1 HOUR)"
 
 
-def week_start(time: Column) -> Column:
+def week_start(time: str) -> str:
     """The Monday on or before a time's date."""
-    return F.trunc(time.cast("date"), "week")
+    return f"trunc(date({time}), 'week')"

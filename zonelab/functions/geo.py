@@ -3,9 +3,6 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -40,29 +37,29 @@ def kilometer_plane(origin_lat: float, origin_lon: float) -> Plane:
 CITY_PLANE = kilometer_plane(40.75, -73.95)
 
 
-def haversine_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+def haversine_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     """Great-circle distance between two positions; null if any coordinate is."""
-    north = F.sin(F.radians(lat_b - lat_a) / 2)
-    east = F.sin(F.radians(lon_b - lon_a) / 2)
-    narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
-    half_chord = F.sqrt(north * north + narrowing * east * east)
-    # least() skips nulls and would put a missing position half the world away.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+    half_chord = f"""sqrt(
+        pow(sin(radians(({lat_b}) - ({lat_a})) / 2), 2)
+        + pow(sin(radians(({lon_b}) - ({lon_a})) / 2), 2)
+          * cos(radians({lat_a})) * cos(radians({lat_b})))"""
+    # least() skips nulls, and would by itself put a missing position half the world away.
+    known = f"({lat_a}) + ({lon_a}) + ({lat_b}) + ({lon_b}) IS NOT NULL"
+    return f"if({known}, 2 * {EARTH_RADIUS_KM}D * asin(least({half_chord}, 1D)), NULL)"
 
 
-def snap_to_grid(degrees: Column, decimals: int = 2) -> Column:
+def snap_to_grid(degrees: str, decimals: int = 2) -> str:
     """A coordinate to ``decimals`` places, with halves such as 40.755 going away from zero.
 
     This equals Spark's ``round`` without its decimal conversion per row: the value is compared
     with the double that the decimal border between its two neighboring cells parses to.
     """
-    cells_per_degree = float(10**decimals)
-    size = F.abs(degrees)
-    below = F.floor(size * cells_per_degree)
-    steps = below + (size >= (below + 0.5) / cells_per_degree).cast("bigint")
-    return F.signum(degrees).cast("bigint") * steps / cells_per_degree
+    per_degree = f"{10**decimals}D"
+    below = f"floor(abs({degrees}) * {per_degree})"
+    steps = f"({below} + int(abs({degrees}) >= ({below} + 0.5D) / {per_degree}))"
+    return f"(if(({degrees}) < 0, -1, 1) * {steps} / {per_degree})"
 
 
-def cell_label(lat: Column, lon: Column) -> Column:
+def cell_label(lat: str, lon: str) -> str:
     """A grid cell's name: ``'lat,lon'`` without trailing zeros, such as ``'40.7,-74'``."""
-    return F.regexp_replace(F.concat_ws(",", lat, lon), r"\.0(?=,|$)", "")
+    return f"regexp_replace(concat_ws(',', {lat}, {lon}), '[.]0(?=,|$)', '')"

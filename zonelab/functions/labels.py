@@ -2,39 +2,40 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 
 
-def label_array(labels: Iterable[str]) -> Column:
+def quoted(label: str) -> str:
+    """A text as a SQL constant."""
+    escaped = label.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def label_array(labels: Iterable[str]) -> str:
     """A constant array of labels."""
-    labels = list(labels)
-    constants = {label: F.lit(label) for label in set(labels)}
-    return F.array(*(constants[label] for label in labels))
+    return f"array({', '.join(map(quoted, labels))})"
 
 
-def record_array(records: Iterable[Mapping[str, str]]) -> Column:
+def record_array(records: Iterable[Mapping[str, str]]) -> str:
     """A constant array of structs, one for each record of labels."""
-    fields = ([F.lit(label).alias(name) for name, label in record.items()] for record in records)
-    return F.array(*map(F.struct, fields))
+    fields = (", ".join(f"{quoted(v)} AS {name}" for name, v in r.items()) for r in records)
+    return f"array({', '.join(f'struct({entry})' for entry in fields)})"
 
 
-def label_position(label: Column, order: Iterable[str]) -> Column:
+def label_position(label: str, order: Iterable[str]) -> str:
     """The place of a label in a given order, counted from 1, or 0 if it is not listed."""
-    return F.array_position(label_array(order), label)
+    return f"array_position({label_array(order)}, {label})"
 
 
-def display_name(label: Column, names: Mapping[str, str]) -> Column:
+def display_name(label: str, names: Mapping[str, str]) -> str:
     """The display name of a label, or the label itself where it has none."""
-    lookup = F.map_from_arrays(label_array(names), label_array(names.values()))
-    return F.coalesce(F.try_element_at(lookup, label), label)
+    cases = " ".join(f"WHEN {quoted(key)} THEN {quoted(name)}" for key, name in names.items())
+    return f"CASE {label} {cases} ELSE {label} END"
 
 
-def parse_zone_id(text: Column) -> Column:
+def parse_zone_id(text: str) -> str:
     """Read ASCII digits, with an optional sign and spaces around them, as a 64-bit id.
 
     Anything else, such as ``'41.0'``, ``'n/a'`` or a number too large, is null.
     """
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+    return f"if({text} RLIKE {quoted(_INTEGER_TEXT)}, try_cast({text} AS bigint), NULL)"

@@ -4,9 +4,6 @@ A vertex is a ``struct<lon, lat>`` and every ring repeats its first vertex at th
 first ring is its outline and the others are holes. Rings may run in either direction.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def _edges(ring: str) -> str:
     return f"""
@@ -20,13 +17,13 @@ def _turn(edge: str, lat: str, lon: str) -> str:
         (({edge}.x1 - {lon}) * ({edge}.y2 - {lat}) - ({edge}.x2 - {lon}) * ({edge}.y1 - {lat}))"""
 
 
-def piece_edges(piece: str) -> Column:
+def piece_edges(piece: str) -> str:
     """The edges of all rings of a piece, as an array of ``struct<x1, y1, x2, y2>``."""
-    return F.expr(f"flatten(transform({piece}, ring -> {_edges('ring')}))")
+    return f"flatten(transform({piece}, ring -> {_edges('ring')}))"
 
 
-def encloses_sql(edges: str, lat: str, lon: str) -> str:
-    """SQL for whether a point lies strictly inside the rings that ``edges`` come from.
+def encloses(edges: str, lat: str, lon: str) -> str:
+    """Whether a point lies strictly inside the rings that ``edges`` come from.
 
     A ray going east crosses the border an odd number of times exactly if it starts inside, so
     ``edges`` need only hold those that reach the point's latitude. Touching an edge or a vertex
@@ -44,7 +41,7 @@ def encloses_sql(edges: str, lat: str, lon: str) -> str:
         END) <=> true"""
 
 
-def center_of_area(shape: str) -> Column:
+def center_of_area(shape: str) -> str:
     """``struct<area, lat, lon>`` of a shape: its flat area without holes, and that area's center.
 
     Each edge spans a triangle with the shape's first vertex. Measuring from there, rather than
@@ -63,11 +60,11 @@ def center_of_area(shape: str) -> Column:
                              s.y + t.area * t.y AS y,
                              s.x + t.area * t.x AS x),
             s -> struct(sign(s.area) * if(ring_no = 0, 1, -1) AS side, s.area, s.y, s.x)))))"""
-    return F.expr(f"""
+    return f"""
         aggregate({rings}, {zero},
             (s, r) -> struct(s.area + r.side * r.area AS area,
                              s.y + r.side * r.y AS y,
                              s.x + r.side * r.x AS x),
             s -> struct(s.area,
                         {lat} + try_divide(s.y, s.area) AS lat,
-                        {lon} + try_divide(s.x, s.area) AS lon))""")
+                        {lon} + try_divide(s.x, s.area) AS lon))"""

@@ -1,6 +1,7 @@
 """Fitting and refining layouts. Every function returns a table of fits."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,31 +23,30 @@ from zonelab.operators.clustering.points import (
     Block,
     Group,
     Points,
+    SpreadPoints,
     TaskPoints,
     collect_model,
-    spread_points,
+    join_groups,
 )
 from zonelab.operators.clustering.scaling import Scaling
 from zonelab.operators.joins import join_lookup
 from zonelab.operators.nearest import CENTER_COLUMNS
 from zonelab.runtime import arrow_table, literal_frame
+from zonelab.settings import POINTS_PER_TASK
 from zonelab.vocabulary import SEED, ZONE_COUNT
 
 # Zone-level fits, on a plane in kilometers: six starts, each run until it has all but stopped.
 ZONE_RESTARTS = 6
 ZONE_RULE = StopRule(max_iterations=80, absolute=1e-8, relative=1e-5)
 
-# Trip-level fits, in standard deviations: a move below a two-hundredth is not worth another pass.
+# Trip-level fits: an iteration that gains under a thousandth is not worth another pass.
 TRIP_ITERATIONS = 30
-TRIP_TOLERANCE = 0.005
+TRIP_MIN_GAIN = 0.001
 
-# Trips are summarized on a grid of this many cells a side to find their starting centers.
-GRID_SIDE = 128
-GRID_RESTARTS = 2
-
-# A group of weighted points is fitted within one task only up to this size.
-TASK_LIMIT_SETTING = "spark.zonelab.maxPointsPerTask"
-DEFAULT_TASK_LIMIT = 100_000
+# Their starting centers are the best of a few fits to a grid of this many cells a side.
+GRID_SIDE = 256
+GRID_RESTARTS = 3
+GRID_RULE = StopRule(max_iterations=100, min_gain=1e-5)
 
 
 def weighted_kmeans(
@@ -103,34 +103,33 @@ def standardized_kmeans(
 ) -> DataFrame:
     """Fit k-means to all points of each group on its standardized plane, once for each k.
 
-    The points are first summed on a coarse grid, whose size does not depend on theirs. Centers
-    fitted to that grid are already close to settled, so the iterations over all points, which
-    cost a pass each, usually end after two or three.
+    The points are first summed on a grid, whose size does not depend on their number. Centers
+    fitted to that grid are already all but settled, so the iterations over all points, which cost
+    a pass each, usually end after one or two.
     """
-    keys, rule = scaling.keys, StopRule(max_iterations, TRIP_TOLERANCE)
-    recipe = _Recipe(scaling.planes.get, GRID_RESTARTS, rule, seed)
-    if not isinstance(ks, Mapping):
-        ks = dict.fromkeys(scaling.planes, ks)
-
-    def for_each_k(rows: DataFrame, wanted: Sequence[tuple[Group, int]]) -> DataFrame:
-        records = ({**dict(zip(keys, group)), "k": k} for group, k in wanted)
-        schema = points.select(*keys, F.lit(0).alias("k")).schema
-        return join_lookup(rows, literal_frame(points.sparkSession, records, schema), keys)
+    keys, rule = scaling.keys, StopRule(max_iterations, min_gain=TRIP_MIN_GAIN)
+    ks_by_group = ks if isinstance(ks, Mapping) else dict.fromkeys(scaling.planes, ks)
+    wanted = [(group, k) for group, sizes in ks_by_group.items() for k in sizes]
 
-    cells = for_each_k(_grid_cells(points, scaling), [(g, k) for g in ks for k in ks[g]])
+    cells = join_groups(_grid_cells(points, scaling), keys, "k", wanted)
+    recipe = _Recipe(scaling.planes.get, GRID_RESTARTS, GRID_RULE, seed)
     drafts = collect_model(best_fits(_fit_in_tasks(cells, keys, recipe), keys))
     groups = [draft[: len(keys)] for draft in drafts]
     fits = [fit_from_centers(g, scaling.planes[g], d.k, d.centers) for g, d in zip(groups, drafts)]
-    fitted = _refine_in_passes(points, keys, fits, rule)
+    fitted = fit_table(points, keys, improve(SpreadPoints(points, keys, groups), fits, rule))
 
-    # A far outlier can squeeze a group into a few cells. That shows as a cost far above the
+    # A far outlier can squeeze a group into a few cells. That shows as an inertia well above the
     # grid's, and such groups start again from their points themselves.
-    blurred = [(f.group, f.k) for f, d in zip(fits, drafts) if f.inertia.sum() > 1.2 * d.inertia + 1e-9]
+    blurred = [
+        (fit.group, fit.k)
+        for fit, draft in zip(fits, drafts)
+        if fit.inertia.sum() > 1.2 * draft.inertia + 1e-9
+    ]
     if not blurred:
         return fitted
     positions = _distinct_positions(points.withColumn("trips", F.lit(1)), keys)
-    refitted = _fit_in_passes(for_each_k(positions, blurred), keys, recipe)
-    return best_fits(fitted.unionByName(refitted), keys)
+    again = join_groups(positions, keys, "k", blurred)
+    return best_fits(fitted.union(_fit_in_passes(again, keys, recipe._replace(rule=rule))), keys)
 
 
 def refine_standardized(
@@ -138,29 +137,31 @@ def refine_standardized(
 ) -> DataFrame:
     """Improve given centers on all points of their group, stopping early only if none moves."""
     fits = collect_fits(scaling.attach(centers), scaling.keys, scaling.planes.get)
-    return _refine_in_passes(points, scaling.keys, fits, StopRule(max_iterations, 1e-11))
+    return _refine_in_passes(points, scaling.keys, fits, StopRule(max_iterations))
 
 
-class _Recipe:
+class _Recipe(NamedTuple):
     """How to fit a group from scratch."""
 
-    def __init__(self, plane_of: PlaneOf, restarts: int, rule: StopRule, seed: int):
-        self._plane_of, self._restarts, self._rule, self._seed = plane_of, restarts, rule, seed
+    plane_of: PlaneOf
+    restarts: int
+    rule: StopRule
+    seed: int
 
     def run(self, points: Points, wanted: Sequence[tuple[Group, int, int]]) -> list[Fit]:
         """Fit every restart of each ``(group, k, number of points)``."""
         fits = [
-            Fit(group, self._plane_of(group), k, range(min(k, size)), restart_no)
+            Fit(group, self.plane_of(group), k, range(min(k, size)), restart_no)
             for group, k, size in wanted
-            for restart_no in range(self._restarts)
+            for restart_no in range(self.restarts)
         ]
-        draw_starts(points, fits, self._seed)
-        return improve(points, fits, self._rule)
+        draw_starts(points, fits, self.seed)
+        return improve(points, fits, self.rule)
 
 
 def _groups_are_small(points: DataFrame, keys: Sequence[str]) -> bool:
-    limit = int(points.sparkSession.conf.get(TASK_LIMIT_SETTING, str(DEFAULT_TASK_LIMIT)))
-    return points.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+    limit = POINTS_PER_TASK.value(points.sparkSession)
+    return points.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
 
 
 def _distinct_positions(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -183,8 +184,7 @@ def _grid_cells(points: DataFrame, scaling: Scaling) -> DataFrame:
 def _task_points(rows: pa.Table) -> TaskPoints:
     """A group's rows in a fixed order, so that its sums do not depend on the shuffle."""
     values = np.array([rows[name].to_numpy() for name in ("lat", "lon", "trips")], np.float64)
-    values = values.take(np.lexsort(values), axis=1)
-    return TaskPoints(Block(values[:2], values[2]))
+    return TaskPoints(Block.of(values.take(np.lexsort(values), axis=1)))
 
 
 def _fit_in_tasks(positions: DataFrame, keys: Sequence[str], recipe: _Recipe) -> DataFrame:
@@ -208,7 +208,7 @@ def _fit_in_passes(positions: DataFrame, keys: Sequence[str], recipe: _Recipe) -
     for k in sorted({row.k for row in sizes}):
         wanted = [(row[1:-1], k, row[-1]) for row in sizes if row.k == k]
         groups = (group for group, _, _ in wanted)
-        with spread_points(positions.where(F.col("k") == k), keys, groups) as spread:
+        with SpreadPoints(positions.where(f"k = {k}"), keys, groups).cached() as spread:
             fits += recipe.run(spread, wanted)
     return fit_table(positions, keys, fits)
 
@@ -216,5 +216,5 @@ def _fit_in_passes(positions: DataFrame, keys: Sequence[str], recipe: _Recipe) -
 def _refine_in_passes(
     points: DataFrame, keys: Sequence[str], fits: Sequence[Fit], rule: StopRule
 ) -> DataFrame:
-    with spread_points(points, keys, (fit.group for fit in fits)) as spread:
+    with SpreadPoints(points, keys, (fit.group for fit in fits)).cached() as spread:
         return fit_table(points, keys, improve(spread, fits, rule))

@@ -18,11 +18,16 @@ from zonelab.operators.clustering.points import Block, Group, Points
 
 
 class StopRule(NamedTuple):
-    """Stop once no center moves by more than ``absolute + relative * |old|`` along either axis."""
+    """When to stop iterating.
+
+    A fit is settled once no center moves by more than ``absolute + relative * |old|`` along either
+    axis, or once moving the centers cuts the inertia by less than the share ``min_gain``.
+    """
 
     max_iterations: int
-    absolute: float
+    absolute: float = 1e-11
     relative: float = 0.0
+    min_gain: float = 0.0
 
 
 @dataclass
@@ -84,7 +89,9 @@ def improve(points: Points, fits: Sequence[Fit], rule: StopRule) -> list[Fit]:
 
 def _advance(fit: Fit, totals: np.ndarray, rule: StopRule) -> bool:
     allowed = rule.absolute + rule.relative * np.abs(fit.project(fit.centers))
-    return bool((np.abs(fit.move(totals)) > allowed).any())
+    moves = fit.move(totals)
+    gain = (fit.mass * np.square(moves)).sum()
+    return bool((np.abs(moves) > allowed).any() and gain >= rule.min_gain * fit.inertia.sum())
 
 
 def draw_starts(points: Points, fits: Sequence[Fit], seed: int) -> None:

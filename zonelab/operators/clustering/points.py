@@ -7,6 +7,7 @@ the answers. Only models, such as a few centers, and their answers ever leave th
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -29,6 +30,11 @@ class Block(NamedTuple):
     positions: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def of(cls, values: np.ndarray) -> "Block":
+        """A block from rows of latitudes, longitudes and, unless they are all 1, weights."""
+        return cls(values[:2], values[2] if len(values) > 2 else np.ones(values.shape[1]))
+
 
 class Model(Protocol):
     """Anything that is measured against the points of one group."""
@@ -57,6 +63,16 @@ def collect_model(rows: DataFrame) -> list[Row]:
     return fetched
 
 
+def join_groups(
+    points: DataFrame, keys: Sequence[str], column: str, values: Iterable[tuple[Group, int]]
+) -> DataFrame:
+    """Repeat each point for every value that is listed for its group, as the integer ``column``."""
+    records = [{**dict(zip(keys, group)), column: value} for group, value in values]
+    schema = points.selectExpr(*keys, f"0 AS {column}").schema
+    listed = literal_frame(points.sparkSession, records, schema)
+    return join_lookup(points, listed, keys, lookup_bytes=len(records) * NARROW_ROW_BYTES)
+
+
 class TaskPoints:
     """The points of one small group, held by the task that fits it."""
 
@@ -70,16 +86,30 @@ class TaskPoints:
 
 
 class SpreadPoints:
-    """Points of any number, left in their partitions as packed blocks. A pass is one Spark job."""
+    """Points of any number, left in their partitions. A pass is one Spark job.
 
-    def __init__(self, blocks: DataFrame, groups: Sequence[Group]):
-        self._blocks = blocks
-        self._group_numbers = {group: number for number, group in enumerate(groups)}
+    Nothing but the answers is shuffled, so it does not matter how large a group is.
+    """
+
+    def __init__(self, points: DataFrame, keys: Sequence[str], groups: Iterable[Group]):
+        """Prepare passes over those of the points that belong to the given groups."""
+        self._numbers = {group: number for number, group in enumerate(dict.fromkeys(groups))}
+        numbered = join_groups(points, keys, "group_no", self._numbers.items())
+        values = [name for name in ("lat", "lon", "trips") if name in points.columns]
+        self._rows, self._read_blocks = numbered.selectExpr("group_no", *values), _split
+
+    @contextmanager
+    def cached(self) -> Iterator["SpreadPoints"]:
+        """The same points, cached for many passes as binary blocks that cost only a copy to read."""
+        with cached(self._rows.mapInArrow(_pack, "group_no int, size int, numbers binary")) as rows:
+            packed = copy(self)
+            packed._rows, packed._read_blocks = rows, _unpack
+            yield packed
 
     def total(self, measure: Measure, models: Sequence[Model]) -> list[np.ndarray]:
         sums = (
             self._per_partition(measure, models, np.add)
-            .select("model_no", F.posexplode("answer"))
+            .selectExpr("model_no", "posexplode(answer)")
             .groupBy("model_no", "pos")
             .sum("col")
         )
@@ -96,61 +126,38 @@ class SpreadPoints:
     def _per_partition(
         self, measure: Measure, models: Sequence[Model], combine: Callable
     ) -> DataFrame:
-        by_group = defaultdict(list)
+        read_blocks, by_group = self._read_blocks, defaultdict(list)
         for model_no, model in enumerate(models):
-            by_group[self._group_numbers[model.group]].append((model_no, model))
+            by_group[self._numbers[model.group]].append((model_no, model))
 
         def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             answers = {}
-            for group_no, block in _unpack(batches):
+            for group_no, values in read_blocks(batches):
+                block = Block.of(values)
                 for model_no, model in by_group[group_no]:
-                    answer = measure(model, block).ravel()
-                    known = answers.get(model_no)
+                    answer, known = measure(model, block).ravel(), answers.get(model_no)
                     answers[model_no] = answer if known is None else combine(known, answer)
             if answers:
                 yield pa.record_batch({"model_no": list(answers), "answer": list(answers.values())})
 
-        return self._blocks.mapInArrow(measure_blocks, "model_no bigint, answer array<double>")
-
-
-@contextmanager
-def spread_points(
-    points: DataFrame, keys: Sequence[str], groups: Iterable[Group]
-) -> Iterator[SpreadPoints]:
-    """Cache the points of the given groups for repeated passes.
-
-    Each Arrow batch is packed into one binary value per group, which later passes read at the
-    speed of a memory copy. Nothing is shuffled, so the size of a group does not matter.
-    """
-    groups = list(dict.fromkeys(groups))
-    numbers = literal_frame(
-        points.sparkSession,
-        ({**dict(zip(keys, group)), "group_no": number} for number, group in enumerate(groups)),
-        points.select(*keys, F.lit(0).alias("group_no")).schema,
-    )
-    values = [name for name in ("lat", "lon", "trips") if name in points.columns]
-    numbered = join_lookup(points, numbers, keys, lookup_bytes=len(groups) * NARROW_ROW_BYTES)
-    packed = numbered.select("group_no", *values).mapInArrow(
-        _pack, "group_no bigint, size bigint, numbers binary"
-    )
-    with cached(packed) as blocks:
-        yield SpreadPoints(blocks, groups)
+        return self._rows.mapInArrow(measure_blocks, "model_no bigint, answer array<double>")
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         group_numbers, *columns = (column.to_numpy() for column in batch.columns)
         values = np.array(columns, dtype=np.float64)
-        present, sizes = np.unique(group_numbers.astype(np.int64), return_counts=True)
-        numbers = [values.compress(group_numbers == no, axis=1).tobytes() for no in present]
-        yield pa.record_batch(
-            {"group_no": present, "size": sizes, "numbers": pa.array(numbers, pa.binary())}
-        )
+        for group_no in np.flatnonzero(np.bincount(group_numbers)).tolist():
+            yield group_no, values.compress(group_numbers == group_no, axis=1)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"group_no": pa.int32(), "size": pa.int32(), "numbers": pa.binary()})
+    for group_no, values in _split(batches):
+        yield pa.record_batch([[group_no], [values.shape[1]], [values.tobytes()]], schema=schema)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for group_no, size, numbers in zip(*batch.columns):
-            values = np.frombuffer(numbers.as_buffer()).reshape(-1, size.as_py())
-            weights = values[2] if len(values) > 2 else np.ones(values.shape[1])
-            yield group_no.as_py(), Block(values[:2], weights)
+            yield group_no.as_py(), np.frombuffer(numbers.as_buffer()).reshape(-1, size.as_py())

@@ -13,7 +13,7 @@ from zonelab.functions.vectors import distance_tiles
 from zonelab.operators.clustering.fits import center_positions, center_rows, collect_fits
 from zonelab.operators.clustering.kmeans import standardized_kmeans
 from zonelab.operators.clustering.lloyd import Fit, tally
-from zonelab.operators.clustering.points import Block, Group, spread_points
+from zonelab.operators.clustering.points import Block, Group, SpreadPoints
 from zonelab.operators.clustering.scaling import Scaling
 from zonelab.operators.sampling import seeded_sample
 from zonelab.runtime import literal_frame
@@ -70,21 +70,21 @@ def layout_quality(
     """
     keys = scaling.keys
     layouts = collect_fits(scaling.attach(centers), keys, scaling.planes.get)
+    spread = SpreadPoints(points, keys, (layout.group for layout in layouts))
     records, separable = [], []
-    with spread_points(points, keys, (layout.group for layout in layouts)) as spread:
-        for layout, totals in zip(layouts, spread.total(tally, layouts)):
-            if not totals.size:
-                continue
-            sizes, _, _, costs = totals.reshape(4, -1)
-            record = dict(zip(keys, layout.group), k=layout.k, n=int(sizes.sum()))
-            record |= {"clusters": np.count_nonzero(sizes), "wssse": costs.sum()}
-            records.append(record)
-            if silhouette and record["clusters"] > 1:
-                separable.append((record, _describe_clusters(layout, totals)))
-        if separable:
-            scored, clusters = zip(*separable)
-            for record, (score,) in zip(scored, spread.total(_silhouette_sum, clusters)):
-                record["silhouette"] = score / record["n"]
+    for layout, totals in zip(layouts, spread.total(tally, layouts)):
+        if not totals.size:
+            continue
+        sizes, _, _, costs = totals.reshape(4, -1)
+        record = dict(zip(keys, layout.group), k=layout.k, n=int(sizes.sum()))
+        record |= {"clusters": np.count_nonzero(sizes), "wssse": costs.sum()}
+        records.append(record)
+        if silhouette and record["clusters"] > 1:
+            separable.append((record, _describe_clusters(layout, totals)))
+    if separable:
+        scored, clusters = zip(*separable)
+        for record, (score,) in zip(scored, spread.total(_silhouette_sum, clusters)):
+            record["silhouette"] = score / record["n"]
     schema = StructType([*points.select(*keys).schema, *StructType.fromDDL(_QUALITY_FIELDS)])
     return literal_frame(points.sparkSession, records, schema)
 

@@ -4,81 +4,78 @@ Cleaning confines trips to the city's box, so these tables stop growing once the
 and partial aggregation shrinks a busy cell to one row per task before anything is shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.functions.geo import snap_to_grid
+from zonelab.operators.trips import timed
 
-DEMAND_KEYS = ("lat_bucket", "lon_bucket", "pickup_hour", "pickup_dow", "pickup_month")
+CALENDAR_KEYS = ("pickup_hour", "pickup_dow", "pickup_month")
+DEMAND_KEYS = ("lat_bucket", "lon_bucket", *CALENDAR_KEYS)
 
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
 
-def _cell(end: str, lat_name: str, lon_name: str) -> list[Column]:
-    return [
-        snap_to_grid(F.col(f"{end}_lat")).alias(lat_name),
-        snap_to_grid(F.col(f"{end}_lon")).alias(lon_name),
-    ]
+def _cell(end: str, lat_name: str, lon_name: str) -> tuple[str, str]:
+    lat, lon = snap_to_grid(f"{end}_lat"), snap_to_grid(f"{end}_lon")
+    return f"{lat} AS {lat_name}", f"{lon} AS {lon_name}"
 
 
-def _route() -> list[Column]:
-    return _cell("pickup", "origin_lat", "origin_lon") + _cell("dropoff", "dest_lat", "dest_lon")
+_ROUTE = _cell("pickup", "origin_lat", "origin_lon") + _cell("dropoff", "dest_lat", "dest_lon")
+
+
+def _count_by(trips: DataFrame, *keys: str, name: str) -> DataFrame:
+    return trips.groupBy(*map(F.expr, keys)).agg(F.expr(f"count(*) AS {name}"))
 
 
 def cell_demand(trips: DataFrame, *by: str) -> DataFrame:
     """``trip_count`` per pickup cell, hour, weekday and month, for trips that have a time."""
-    calendar = DEMAND_KEYS[2:]
-    return (
-        trips.where(F.col("pickup_datetime").isNotNull())
-        .groupBy(*_cell("pickup", "lat_bucket", "lon_bucket"), *calendar, *by)
-        .agg(F.count("*").alias("trip_count"))
-    )
+    cell = _cell("pickup", "lat_bucket", "lon_bucket")
+    return _count_by(timed(trips), *cell, *CALENDAR_KEYS, *by, name="trip_count")
 
 
 def route_volumes(trips: DataFrame, *by: str, min_trips: int = 1) -> DataFrame:
     """``trip_volume`` per ordered pair of cells that has at least ``min_trips`` trips."""
-    volumes = trips.groupBy(*by, *_route()).agg(F.count("*").alias("trip_volume"))
-    return volumes.where(F.col("trip_volume") >= min_trips)
+    return _count_by(trips, *by, *_ROUTE, name="trip_volume").where(f"trip_volume >= {min_trips}")
 
 
 def heavy_routes(trips: DataFrame, one_in: int = 1000) -> DataFrame:
     """The routes that carry at least one in ``one_in`` of all trips.
 
-    The grid bounds the number of routes, so counting them all costs no more than a sketch would,
+    The grid bounds the number of routes, so counting them all takes one scan, as a sketch would,
     and the estimates are exact. The total is read from the same shuffle as the volumes.
     """
-    volumes = route_volumes(trips).withColumnRenamed("trip_volume", "estimated_trips")
+    volumes = _count_by(trips, *_ROUTE, name="estimated_trips")
     total = volumes.agg(F.sum("estimated_trips")).scalar()
     return volumes.withColumn("total_trips", total).where(
-        F.col("estimated_trips") * one_in >= F.col("total_trips")
+        f"estimated_trips * {one_in} >= total_trips"
     )
 
 
 def distinct_route_estimates(trips: DataFrame, *by: str) -> DataFrame:
-    """Exact ``trips`` and sketched numbers of distinct pickup ``cells`` and ``routes`` per group."""
+    """Per group, exact ``trips`` and sketched counts of distinct pickup ``cells`` and ``routes``."""
 
-    def estimate(*columns: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
+    def estimate(columns: str) -> str:
+        return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({columns}), {_SKETCH_BITS}))"
 
     return (
-        trips.select(*by, *_route())
+        trips.selectExpr(*by, *_ROUTE)
         .groupBy(*by)
         .agg(
-            F.count("*").alias("trips"),
-            estimate("origin_lat", "origin_lon").alias("cells"),
-            estimate("origin_lat", "origin_lon", "dest_lat", "dest_lon").alias("routes"),
+            F.expr("count(*) AS trips"),
+            F.expr(f"{estimate('origin_lat, origin_lon')} AS cells"),
+            F.expr(f"{estimate('origin_lat, origin_lon, dest_lat, dest_lon')} AS routes"),
         )
     )
 
 
 def pickups_per_cell(trips: DataFrame) -> DataFrame:
     """``trips`` per ``time_period`` and pickup cell, in batch or on a stream."""
-    cells = trips.groupBy("time_period", *_cell("pickup", "lat", "lon"))
-    return cells.agg(F.count("*").alias("trips"))
+    return _count_by(trips, "time_period", *_cell("pickup", "lat", "lon"), name="trips")
 
 
 def heat_cells(cell_counts: DataFrame, min_trips: int = 10) -> DataFrame:
     """The cells busy enough to draw, each with ``max_trips``, the top of its period's scale."""
-    busiest = F.max("trips").over(Window.partitionBy("time_period"))
-    return cell_counts.where(F.col("trips") >= min_trips).withColumn("max_trips", busiest)
+    busy = cell_counts.where(f"trips >= {min_trips}")
+    return busy.selectExpr("*", "max(trips) OVER (PARTITION BY time_period) AS max_trips")

@@ -7,11 +7,11 @@ has at most one point per zone shape, however many trips there are, so windows o
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.functions.geo import haversine_km
-from zonelab.functions.labels import label_array, record_array
+from zonelab.functions.labels import label_array, quoted, record_array
 from zonelab.vocabulary import (
     CENTRAL_BOROUGH,
     CENTRAL_SCOPE,
@@ -25,12 +25,12 @@ from zonelab.vocabulary import (
 ENTROPY_FLOOR = 1e-12
 
 
-def _borough_share(borough: str) -> Column:
-    return F.sum(F.when(F.col("borough") == borough, F.col("trips")).otherwise(0)) / F.sum("trips")
+def _borough_share(borough: str) -> str:
+    return f"sum(if(borough = {quoted(borough)}, trips, 0)) / sum(trips)"
 
 
-def _share_within(*keys: str) -> Column:
-    return F.col("trips") / F.sum("trips").over(Window.partitionBy(*keys))
+def _group_sum(value: str, keys: Sequence[str]) -> str:
+    return f"sum({value}) OVER (PARTITION BY {', '.join(keys)})"
 
 
 def slice_demand(
@@ -49,44 +49,48 @@ def slice_demand(
 def with_scopes(points: DataFrame, borough: str = CENTRAL_BOROUGH) -> DataFrame:
     """Each point under the city-wide ``study_scope`` and, if in the borough, the central one."""
     both, city = label_array([CITY_SCOPE, CENTRAL_SCOPE]), label_array([CITY_SCOPE])
-    scopes = F.when(F.col("borough") == borough, both).otherwise(city)
-    return points.select(F.explode(scopes).alias("study_scope"), *points.columns)
+    scopes = f"if(borough = {quoted(borough)}, {both}, {city})"
+    return points.selectExpr(f"explode({scopes}) AS study_scope", "*")
 
 
 def borough_audit(points: DataFrame, borough: str = CENTRAL_BOROUGH) -> DataFrame:
     """Per era: the borough's percentage of pickups, all trips, and the zone ids served."""
     return points.groupBy("era").agg(
-        F.round(100 * _borough_share(borough), 1).alias("manhattan_pct"),
-        F.sum("trips").alias("trips"),
-        F.count_distinct("zone_id").alias("zones"),
+        F.expr(f"round(100 * {_borough_share(borough)}, 1) AS manhattan_pct"),
+        F.expr("sum(trips) AS trips"),
+        F.expr("count(DISTINCT zone_id) AS zones"),
     )
 
 
 def dispersion(points: DataFrame, keys: Sequence[str], borough: str = CENTRAL_BOROUGH) -> DataFrame:
     """Per group: the borough's share, normalized entropy, center of mass and mean radius."""
-    group, share = Window.partitionBy(*keys), F.col("share")
-    weighed = points.withColumn("share", _share_within(*keys)).withColumns(
-        {f"center_{axis}": F.sum(share * F.col(axis)).over(group) for axis in ("lat", "lon")}
+    total = _group_sum("trips", keys)
+    weighed = points.selectExpr(
+        "*",
+        f"trips / {total} AS share",
+        f"{_group_sum('trips * lat', keys)} / {total} AS center_lat",
+        f"{_group_sum('trips * lon', keys)} / {total} AS center_lon",
     )
-    count = F.count("*")
-    entropy = -F.sum(share * F.log(share + ENTROPY_FLOOR)) / F.log(count)
-    radius = haversine_km(*map(F.col, ("lat", "lon", "center_lat", "center_lon")))
+    entropy = f"-sum(share * ln(share + {ENTROPY_FLOOR}D)) / ln(count(*))"
+    radius = haversine_km("lat", "lon", "center_lat", "center_lon")
     return weighed.groupBy(*keys).agg(
-        count.alias("points"),
-        F.sum("trips").alias("trips"),
-        _borough_share(borough).alias("manhattan_share"),
-        F.when(count > 1, entropy).otherwise(0.0).alias("entropy"),
-        F.max("center_lat").alias("center_lat"),
-        F.max("center_lon").alias("center_lon"),
-        F.sum(share * radius).alias("mean_radius_km"),
+        F.expr("count(*) AS points"),
+        F.expr("sum(trips) AS trips"),
+        F.expr(f"{_borough_share(borough)} AS manhattan_share"),
+        F.expr(f"if(count(*) > 1, {entropy}, 0D) AS entropy"),
+        F.expr("max(center_lat) AS center_lat"),
+        F.expr("max(center_lon) AS center_lon"),
+        F.expr(f"sum(share * {radius}) AS mean_radius_km"),
     )
 
 
 def position_totals(points: DataFrame) -> DataFrame:
     """All-day trips per era and position, with a marker size relative to the era's busiest."""
-    totals = points.groupBy("era", "lat", "lon").agg(F.sum("trips").alias("trips"))
-    busiest = F.max("trips").over(Window.partitionBy("era"))
-    return totals.withColumn("relative_size", F.sqrt(F.col("trips") / busiest))
+    return (
+        points.groupBy("era", "lat", "lon")
+        .agg(F.expr("sum(trips) AS trips"))
+        .selectExpr("*", "sqrt(trips / max(trips) OVER (PARTITION BY era)) AS relative_size")
+    )
 
 
 def volatility(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,45 +98,40 @@ def volatility(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     pairs = record_array({"period_a": a, "period_b": b} for a, b in combinations(PERIODS, 2))
     pair_keys = [*keys, "period_a", "period_b"]
     sides = (
-        points.withColumn("share", _share_within(*keys, "period"))
-        .select("*", F.inline(pairs))
+        points.selectExpr("*", f"trips / {_group_sum('trips', [*keys, 'period'])} AS share")
+        .selectExpr("*", f"inline({pairs})")
         .where("period IN (period_a, period_b)")
     )
     # Sums over a period without points stay null, which is how its pairs are dropped below.
     centers = {
-        f"{axis}_{side}": F.expr(f"sum(if(period = period_{side}, share * {axis}, NULL))")
+        f"{axis}_{side}": f"sum(if(period = period_{side}, share * {axis}, NULL))"
         for side in "ab"
         for axis in ("lat", "lon")
     }
     by_zone = sides.groupBy(*pair_keys, "zone_id").agg(
         F.expr("sum(if(period = period_a, share, -share)) AS change"),
-        *(part.alias(name) for name, part in centers.items()),
+        *(F.expr(f"{part} AS {name}") for name, part in centers.items()),
     )
     shifts = by_zone.groupBy(*pair_keys).agg(
-        F.least(F.sum(F.abs("change")) / 2, F.lit(1.0)).alias("moved_share"),
-        haversine_km(*map(F.sum, centers)).alias("center_shift_km"),
+        F.expr("least(sum(abs(change)) / 2, 1D) AS moved_share"),
+        F.expr(f"{haversine_km(*(f'sum({name})' for name in centers))} AS center_shift_km"),
     )
-    return shifts.where(F.col("center_shift_km").isNotNull())
+    return shifts.where("center_shift_km IS NOT NULL")
 
 
 def share_shift(points: DataFrame, contrasts: Sequence[Contrast] = ERA_CONTRASTS) -> DataFrame:
     """Each zone id's change in share of pickups, for the contrasts whose eras both have trips."""
-    by_zone = (
-        points.select("*", F.inline(record_array(contrast._asdict() for contrast in contrasts)))
-        .where("era IN (from_era, to_era)")
-        .groupBy("contrast", "zone_id")
-        .agg(
-            F.expr("sum(if(era = from_era, trips, 0)) AS from_trips"),
-            F.expr("sum(if(era = to_era, trips, 0)) AS to_trips"),
-        )
+    ends = ("from", "to")
+    shares = (
+        f"try_divide({end}_trips, {_group_sum(f'{end}_trips', ['contrast'])}) AS {end}_share"
+        for end in ends
     )
-    contrast = Window.partitionBy("contrast")
-    shares = {
-        f"{end}_share": F.try_divide(f"{end}_trips", F.sum(f"{end}_trips").over(contrast))
-        for end in ("from", "to")
-    }
     return (
-        by_zone.withColumns(shares)
-        .withColumn("share_change", F.col("to_share") - F.col("from_share"))
-        .where(F.col("share_change").isNotNull())
+        points.selectExpr("*", f"inline({record_array(map(Contrast._asdict, contrasts))})")
+        .where("era IN (from_era, to_era)")
+        .groupBy("contrast", "zone_id")
+        .agg(*(F.expr(f"sum(if(era = {end}_era, trips, 0)) AS {end}_trips") for end in ends))
+        .selectExpr("*", *shares)
+        .selectExpr("*", "to_share - from_share AS share_change")
+        .where("share_change IS NOT NULL")
     )

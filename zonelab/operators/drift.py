@@ -19,8 +19,8 @@ from zonelab.vocabulary import PERIODS
 
 def pack_sites(centers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per ``keys`` and ``period``, with that layout's centers as the array ``sites``."""
-    site = F.struct(F.col("centroid_lat").alias("lat"), F.col("centroid_lon").alias("lon"))
-    return centers.groupBy(*keys, "period").agg(F.sort_array(F.collect_list(site)).alias("sites"))
+    sites = "sort_array(collect_list(struct(centroid_lat AS lat, centroid_lon AS lon))) AS sites"
+    return centers.groupBy(*keys, "period").agg(F.expr(sites))
 
 
 def _drift_matrices(*layouts: pa.Array) -> pa.Array:
@@ -43,37 +43,32 @@ def period_drift(layouts: DataFrame, keys: Sequence[str]) -> DataFrame:
     layout is absent. A group's four layouts meet in one row, so no pairs of centers are shuffled.
     """
     side_by_side = layouts.groupBy(*keys).agg(
-        *(F.first(F.when(F.col("period") == p, F.col("sites")), True).alias(p) for p in PERIODS)
+        *(F.expr(f"get(collect_list(if(period = '{p}', sites, NULL)), 0) AS {p}") for p in PERIODS)
     )
     matrix = F.arrow_udf(_drift_matrices, "array<double>")(*PERIODS)
-    entries = side_by_side.select(*keys, F.posexplode(matrix).alias("place", "drift_km"))
-    periods, place = label_array(PERIODS), F.col("place")
-    return entries.select(
+    return side_by_side.select(*keys, F.posexplode(matrix)).selectExpr(
         *keys,
-        F.get(periods, (place / len(PERIODS)).cast("int")).alias("period_a"),
-        F.get(periods, place % len(PERIODS)).alias("period_b"),
-        "drift_km",
+        f"{label_array(PERIODS)}[int(pos / {len(PERIODS)})] AS period_a",
+        f"{label_array(PERIODS)}[pos % {len(PERIODS)}] AS period_b",
+        "col AS drift_km",
     )
 
 
 def drift_matrix(drift: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drift with a row per ``period`` and a column per period, such as ``am_peak_km``."""
-    return drift.groupBy(*keys, F.col("period_a").alias("period")).agg(
-        *(
-            F.max(F.when(F.col("period_b") == p, F.col("drift_km"))).alias(f"{p.lower()}_km")
-            for p in PERIODS
-        )
+    return drift.groupBy(*keys, F.expr("period_a AS period")).agg(
+        *(F.expr(f"max(if(period_b = '{p}', drift_km, NULL)) AS {p.lower()}_km") for p in PERIODS)
     )
 
 
 def mean_drift(drift: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``avg_drift_km`` over the unordered pairs of different periods that both have a layout."""
-    pairs = drift.where(F.col("period_a") < F.col("period_b"))
-    return pairs.groupBy(*keys).agg(F.avg("drift_km").alias("avg_drift_km"))
+    pairs = drift.where("period_a < period_b")
+    return pairs.groupBy(*keys).agg(F.expr("avg(drift_km) AS avg_drift_km"))
 
 
 def mark_largest(drift: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Set ``is_largest`` on each group's widest drift, read forward in ``order``; first on ties."""
-    a, b = (label_position(F.col(name), order) for name in ("period_a", "period_b"))
+    a, b = (F.expr(label_position(name, order)) for name in ("period_a", "period_b"))
     ranking = Window.partitionBy(*keys).orderBy(a >= b, F.desc("drift_km"), a, b)
     return drift.withColumn("is_largest", (a < b) & (F.row_number().over(ranking) == 1))

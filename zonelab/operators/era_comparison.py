@@ -13,6 +13,7 @@ from zonelab.vocabulary import CENTRAL_SCOPE, CITY_SCOPE, ERA_CONTRASTS, SCOPE_C
 
 ERA_KEYS = ("study_scope", "era")
 LAYOUT_KEYS = (*ERA_KEYS, "period")
+ERA_FIGURES = ("trips", "manhattan_share", "mean_radius_km", "avg_drift_km", "avg_gain_pct")
 
 
 def measure_periods(points: DataFrame, centers: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def measure_periods(points: DataFrame, centers: DataFrame) -> DataFrame:
 
     Both distances and the gain are null unless the period and the baseline each have a layout.
     """
-    gain = weighted_gain(points, centers, ERA_KEYS).where(F.col("gain_pct").isNotNull())
+    gain = weighted_gain(points, centers, ERA_KEYS).where("gain_pct IS NOT NULL")
     return dispersion(points, LAYOUT_KEYS).join(gain.drop("trips"), list(LAYOUT_KEYS), "left")
 
 
@@ -35,25 +36,25 @@ def roll_up(periods: DataFrame, centers: DataFrame) -> DataFrame:
     The share is weighted by trips. Radius and gain are plain means over the periods, so the gain
     includes the baseline period's zero.
     """
-    central_trips = F.sum(F.col("manhattan_share") * F.col("trips"))
     eras = periods.groupBy(*ERA_KEYS).agg(
-        F.sum("trips").alias("trips"),
-        (central_trips / F.sum("trips")).alias("manhattan_share"),
-        F.avg("mean_radius_km").alias("mean_radius_km"),
-        F.avg("gain_pct").alias("avg_gain_pct"),
-    )
-    return eras.join(mean_drift(layout_drift(centers), ERA_KEYS), list(ERA_KEYS), "left").select(
-        *ERA_KEYS, "trips", "manhattan_share", "mean_radius_km", "avg_drift_km", "avg_gain_pct"
+        F.expr("sum(trips) AS trips"),
+        F.expr("sum(manhattan_share * trips) / sum(trips) AS manhattan_share"),
+        F.expr("avg(mean_radius_km) AS mean_radius_km"),
+        F.expr("avg(gain_pct) AS avg_gain_pct"),
     )
+    drift = mean_drift(layout_drift(centers), ERA_KEYS)
+    return eras.join(drift, list(ERA_KEYS), "left").selectExpr(*ERA_KEYS, *ERA_FIGURES)
 
 
 def summarize_eras(metrics: DataFrame) -> DataFrame:
     """One row per era: its city-wide figures, and its gain within the central borough."""
-    scope = F.col("study_scope")
-    figures = [name for name in metrics.columns if name not in ERA_KEYS]
+
+    def in_scope(scope: str, figure: str) -> str:
+        return f"max(if(study_scope = '{scope}', {figure}, NULL))"
+
     return metrics.groupBy("era").agg(
-        *(F.max(F.when(scope == CITY_SCOPE, F.col(name))).alias(name) for name in figures),
-        F.max(F.when(scope == CENTRAL_SCOPE, F.col("avg_gain_pct"))).alias("manhattan_gain_pct"),
+        *(F.expr(f"{in_scope(CITY_SCOPE, figure)} AS {figure}") for figure in ERA_FIGURES),
+        F.expr(f"{in_scope(CENTRAL_SCOPE, 'avg_gain_pct')} AS manhattan_gain_pct"),
     )
 
 
@@ -61,20 +62,16 @@ def contrast_eras(
     metrics: DataFrame, contrasts: Sequence[Contrast] = (*ERA_CONTRASTS, SCOPE_CONTRAST)
 ) -> DataFrame:
     """Gain and radius at the two ends of each contrast, where both ends have been measured."""
-    ends = ("from", "to")
-    at = {end: F.expr(f"study_scope = {end}_scope AND era = {end}_era") for end in ends}
-    figures = {"gain_pct": F.col("avg_gain_pct"), "radius_km": F.col("mean_radius_km")}
+    is_at = {end: f"study_scope = {end}_scope AND era = {end}_era" for end in ("from", "to")}
+    figures = (
+        F.expr(f"max(if({is_at[end]}, {figure}, NULL)) AS {end}_{name}")
+        for name, figure in (("gain_pct", "avg_gain_pct"), ("radius_km", "mean_radius_km"))
+        for end in is_at
+    )
     return (
-        metrics.select("*", F.inline(record_array(contrast._asdict() for contrast in contrasts)))
+        metrics.selectExpr("*", f"inline({record_array(map(Contrast._asdict, contrasts))})")
         .groupBy("contrast", "from_era", "to_era")
-        .agg(
-            (F.bool_or(at["from"]) & F.bool_or(at["to"])).alias("measured"),
-            *(
-                F.max(F.when(at[end], figure)).alias(f"{end}_{name}")
-                for name, figure in figures.items()
-                for end in ends
-            ),
-        )
+        .agg(*figures, F.expr(f"bool_or({is_at['from']}) AND bool_or({is_at['to']}) AS measured"))
         .where("measured")
         .drop("measured")
     )

@@ -8,14 +8,19 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.functions.calendar import in_year, period_of
-from zonelab.functions.labels import parse_zone_id
-from zonelab.operators.trips import CITY_RULES, clean_trips
-from zonelab.operators.zones import ZONE_COLUMNS, ZoneIndex, merged_centroids, shape_centroids
-from zonelab.runtime import literal_frame
+from zonelab.functions.labels import parse_zone_id, quoted
+from zonelab.operators.trips import CITY_RULES, plausible_trips
+from zonelab.operators.zones import (
+    ZONE_COLUMNS,
+    ZoneIndex,
+    merged_centroids,
+    shape_centroids,
+    shapes_per_id,
+)
 from zonelab.vocabulary import POINT_ERA
 
 ERA_TABLE_KEYS = ("era", "period", *ZONE_COLUMNS)
@@ -23,6 +28,9 @@ ERA_TABLE_SCHEMA = """
     era string, period string, zone_id bigint, zone_name string, borough string,
     lat double, lon double, trips bigint"""
 
+_PICKUP = ("pickup_latitude", "pickup_longitude")
+_DROPOFF = ("dropoff_latitude", "dropoff_longitude")
+
 
 @dataclass(frozen=True)
 class ZoneFeed:
@@ -34,13 +42,13 @@ class ZoneFeed:
     year: int | None = None
     ids_are_text: bool = False
 
-    def in_era(self) -> Column:
-        """Whether a trip's clock puts it in the era. A feed without a year takes every trip."""
-        return F.lit(True) if self.year is None else in_year(F.col(self.time), self.year)
+    def in_era(self) -> str:
+        """SQL for whether a trip's clock puts it in the era. Without a year, every trip is."""
+        return "true" if self.year is None else in_year(self.time, self.year)
 
-    def zone_id(self, column: str) -> Column:
-        """One of the feed's zone columns as an integer id, null if unreadable."""
-        return parse_zone_id(F.col(column)) if self.ids_are_text else F.col(column)
+    def zone_id(self, column: str) -> str:
+        """SQL for one of the feed's zone columns as an integer id, null if unreadable."""
+        return parse_zone_id(column) if self.ids_are_text else column
 
 
 ZONE_FEEDS = {
@@ -53,7 +61,13 @@ ZONE_FEEDS = {
 }
 
 
-def _stack(
+def stack_labeled(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """All rows of the frames, each led by its frame's name in ``column``."""
+    labeled = (rows.selectExpr(f"{quoted(name)} AS {column}", "*") for name, rows in frames.items())
+    return reduce(DataFrame.unionByName, labeled)
+
+
+def _stack_eras(
     eras: Mapping[str, DataFrame],
     from_points: Callable[[DataFrame], DataFrame],
     from_zones: Callable[[DataFrame, ZoneFeed], DataFrame],
@@ -63,8 +77,7 @@ def _stack(
         era: from_points(trips) if era == POINT_ERA else from_zones(trips, ZONE_FEEDS[era])
         for era, trips in eras.items()
     }
-    labeled = (rows.select(F.lit(era).alias("era"), "*") for era, rows in shaped.items())
-    return reduce(DataFrame.unionByName, labeled)
+    return stack_labeled(shaped, "era")
 
 
 def harmonize(
@@ -77,29 +90,28 @@ def harmonize(
     """
 
     def from_points(raw: DataFrame) -> DataFrame:
-        located = ZoneIndex(zones).with_matches(clean_trips(raw), "pickup_lat", "pickup_lon", "at")
-        ids = F.array_distinct("at.zone_id") if once_per_id else F.col("at.zone_id")
-        return located.select("pickup_datetime", F.explode(ids).alias("zone_id"))
+        located = ZoneIndex(zones, distinct=once_per_id).join(plausible_trips(raw), *_PICKUP)
+        return located.selectExpr("pickup_datetime", "zone_id")
 
     def from_zones(trips: DataFrame, feed: ZoneFeed) -> DataFrame:
-        return trips.where(feed.in_era() & F.col(feed.pickup).isNotNull()).select(
-            F.col(feed.time).alias("pickup_datetime"), feed.zone_id(feed.pickup).alias("zone_id")
+        return trips.where(f"{feed.in_era()} AND {feed.pickup} IS NOT NULL").selectExpr(
+            f"{feed.time} AS pickup_datetime", f"{feed.zone_id(feed.pickup)} AS zone_id"
         )
 
-    period = period_of(F.hour("pickup_datetime")).alias("period")
-    return _stack(eras, from_points, from_zones).select("era", "pickup_datetime", period, "zone_id")
+    return _stack_eras(eras, from_points, from_zones).selectExpr(
+        "era", "pickup_datetime", f"{period_of('hour(pickup_datetime)')} AS period", "zone_id"
+    )
 
 
 def count_pickups(pickups: DataFrame) -> DataFrame:
     """``trips`` per era, period and zone id. Counting before any join makes busy zones harmless."""
-    return pickups.groupBy("era", "period", "zone_id").agg(F.count("*").alias("trips"))
+    return pickups.groupBy("era", "period", "zone_id").agg(F.expr("count(*) AS trips"))
 
 
 def place_counts(counts: DataFrame, centroids: DataFrame) -> DataFrame:
     """Place counted pickups on the map. Unknown ids drop; an id counts under each of its shapes."""
-    places = centroids.groupBy(*ZONE_COLUMNS).agg(F.count("*").alias("shapes"))
-    trips = (F.col("trips") * F.col("shapes")).alias("trips")
-    return counts.join(places, "zone_id").select(*ERA_TABLE_KEYS, trips)
+    places = centroids.groupBy(*ZONE_COLUMNS).agg(F.expr("count(*) AS shapes"))
+    return counts.join(places, "zone_id").selectExpr(*ERA_TABLE_KEYS, "trips * shapes AS trips")
 
 
 def count_by_zone(eras: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:
@@ -117,25 +129,24 @@ def merged_era_table(eras: Mapping[str, DataFrame], zones: DataFrame) -> DataFra
 
 def flows_between_zones(eras: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:
     """``trips`` per era, ``origin_zone`` and ``dest_zone``, where both zones have a shape."""
+    ends = {"origin_zone": _PICKUP, "dest_zone": _DROPOFF}
 
     def from_points(raw: DataFrame) -> DataFrame:
-        index, trips = ZoneIndex(zones), clean_trips(raw)
-        for end, name in (("pickup", "origin_zone"), ("dropoff", "dest_zone")):
-            located = index.with_matches(trips, f"{end}_lat", f"{end}_lon", end)
-            trips = located.withColumn(name, F.explode(F.array_distinct(f"{end}.zone_id")))
-        return trips.select("origin_zone", "dest_zone")
+        index, trips = ZoneIndex(zones, distinct=True), plausible_trips(raw)
+        for end, position in ends.items():
+            trips = index.join(trips, *position).withColumnRenamed("zone_id", end)
+        return trips.select(*ends)
 
     def from_zones(trips: DataFrame, feed: ZoneFeed) -> DataFrame:
-        return trips.where(feed.in_era()).select(
-            feed.zone_id(feed.pickup).alias("origin_zone"),
-            feed.zone_id(feed.dropoff).alias("dest_zone"),
+        return trips.where(feed.in_era()).selectExpr(
+            f"{feed.zone_id(feed.pickup)} AS origin_zone",
+            f"{feed.zone_id(feed.dropoff)} AS dest_zone",
         )
 
-    keys = ("era", "origin_zone", "dest_zone")
-    flows = _stack(eras, from_points, from_zones).groupBy(*keys).agg(F.count("*").alias("trips"))
-    known = merged_centroids(zones).select("zone_id")
-    for end in keys[1:]:
-        flows = flows.join(known, F.col(end) == F.col("zone_id"), "left_semi")
+    routes = _stack_eras(eras, from_points, from_zones).groupBy("era", *ends)
+    flows, known = routes.agg(F.expr("count(*) AS trips")), shapes_per_id(zones)
+    for end in ends:
+        flows = flows.join(known, F.expr(f"{end} = zone_id"), "left_semi")
     return flows
 
 
@@ -143,57 +154,42 @@ def reconcile(eras: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:
     """Account for every source row of each era, and for the trips it adds to the era table."""
 
     def from_points(raw: DataFrame) -> DataFrame:
+        # A rejected trip is given no position, so that it stays a single row.
         kept = CITY_RULES.passes()
-        points = raw.select(
-            kept.alias("kept"),
-            F.when(kept, F.col("pickup_latitude")).alias("lat"),
-            F.col("pickup_longitude").alias("lon"),
-        )
-        located = ZoneIndex(zones).with_matches(points, "lat", "lon", "at")
-        matches = located.select("kept", F.posexplode_outer("at.zone_id").alias("place", "zone_id"))
-        return matches.selectExpr("kept", "zone_id", "coalesce(place, 0) = 0 AS is_first")
+        points = raw.selectExpr(f"{kept} AS kept", *(f"if({kept}, {c}, NULL) {c}" for c in _PICKUP))
+        return ZoneIndex(zones).join(points, *_PICKUP, how="left").select("kept", "zone_id")
 
     def from_zones(trips: DataFrame, feed: ZoneFeed) -> DataFrame:
-        return trips.select(
-            feed.in_era().alias("kept"),
-            feed.zone_id(feed.pickup).alias("zone_id"),
-            F.lit(True).alias("is_first"),
-        )
+        return trips.selectExpr(f"{feed.in_era()} AS kept", f"{feed.zone_id(feed.pickup)} zone_id")
 
-    tallies = (
-        _stack(eras, from_points, from_zones)
+    losses = {
+        "filtered_rows": "kept IS NOT TRUE",
+        "no_zone_rows": "kept AND zone_id IS NULL",
+        "unknown_zone_rows": "kept AND zone_id IS NOT NULL AND shapes IS NULL",
+    }
+    outcomes = (
+        _stack_eras(eras, from_points, from_zones)
         .groupBy("era", "kept", "zone_id")
-        .agg(F.count_if("is_first").alias("rows"), F.count("*").alias("matches"))
-        .join(merged_centroids(zones).select("zone_id", "shapes"), "zone_id", "left")
-    )
-    fate = (
-        F.when(~F.col("kept").eqNullSafe(True), "filtered_rows")
-        .when(F.col("zone_id").isNull(), "no_zone_rows")
-        .when(F.col("shapes").isNull(), "unknown_zone_rows")
-        .otherwise("counted_rows")
-    )
-    fates = ("filtered_rows", "no_zone_rows", "unknown_zone_rows", "counted_rows")
-    # An era without any source row is still reported.
-    every_era = literal_frame(zones.sparkSession, ({"era": era} for era in eras), "era string")
-    return (
-        tallies.withColumn("fate", fate)
-        .unionByName(every_era, allowMissingColumns=True)
+        .agg(F.expr("count(*) AS matches"))
+        .join(shapes_per_id(zones), "zone_id", "left")
         .groupBy("era")
         .agg(
-            F.sum("rows").alias("source_rows"),
-            *(F.sum(F.when(F.col("fate") == name, F.col("rows"))).alias(name) for name in fates),
-            F.sum(F.when(F.col("kept"), F.col("matches") * F.col("shapes"))).alias("trips"),
+            *(F.expr(f"sum(if({test}, matches, 0)) AS {name}") for name, test in losses.items()),
+            F.expr("sum(if(kept, matches * shapes, 0)) AS trips"),
         )
-        .fillna(0)
     )
+    # A lost row is one row above, while a counted one may be several, so those are the remainder.
+    sizes = {era: trips.selectExpr("count(*) AS source_rows") for era, trips in eras.items()}
+    counted = f"source_rows - {' - '.join(losses)} AS counted_rows"
+    accounts = stack_labeled(sizes, "era").join(outcomes, "era", "left").fillna(0)
+    return accounts.selectExpr("era", "source_rows", *losses, counted, "trips")
 
 
 def delivery_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of each loaded table, in all and per monthly delivery."""
-    labeled = (rows.select(F.lit(name).alias("tbl"), "file_month") for name, rows in tables.items())
+    """The rows of each loaded table, per monthly delivery and in all."""
     return (
-        reduce(DataFrame.unionByName, labeled)
+        stack_labeled({name: rows.select("file_month") for name, rows in tables.items()}, "tbl")
         .groupBy("tbl", "file_month")
-        .agg(F.count("*").alias("month_rows"))
-        .withColumn("table_rows", F.sum("month_rows").over(Window.partitionBy("tbl")))
+        .agg(F.expr("count(*) AS month_rows"))
+        .selectExpr("*", "sum(month_rows) OVER (PARTITION BY tbl) AS table_rows")
     )

@@ -14,10 +14,12 @@ from zonelab.functions.geo import haversine_km
 from zonelab.functions.labels import label_position
 from zonelab.operators.nearest import CenterIndex
 from zonelab.operators.sampling import SAMPLE_FRACTION, seeded_sample
-from zonelab.operators.zones import ZoneIndex
+from zonelab.operators.zones import ZoneIndex, with_centers
 from zonelab.runtime import materialize
 from zonelab.vocabulary import BASELINE_PERIOD, PEAKS_FIRST, PERIODS
 
+GAIN_FIGURES = ("n", "adaptive_km", "static_km", "reduction_pct")
+
 _PICKUP = ("pickup_lat", "pickup_lon")
 
 # A mean below a millimeter is the arithmetic noise of centers that sit on their points.
@@ -39,7 +41,7 @@ def with_dispatch_distances(
     own = index.attach(trips, "_own", *_PICKUP)
     both = index.attach(own, "_fixed", *_PICKUP, time_period=baseline)
     return both.selectExpr(
-        *trips.columns,
+        "* EXCEPT (_own, _fixed)",
         "_own.cluster_id AS adaptive_id",
         "_own.distance AS adaptive_km",
         "_fixed.cluster_id AS static_id",
@@ -58,9 +60,9 @@ def dispatch_gain(
         with_dispatch_distances(trips, centers, baseline)
         .groupBy(*by)
         .agg(
-            F.count("*").alias("n"),
-            F.avg("adaptive_km").alias("adaptive_km"),
-            F.avg("static_km").alias("static_km"),
+            F.expr("count(*) AS n"),
+            F.expr("avg(adaptive_km) AS adaptive_km"),
+            F.expr("avg(static_km) AS static_km"),
         )
         .withColumn("reduction_pct", saving_pct())
     )
@@ -81,7 +83,7 @@ def with_headline(gain: DataFrame) -> DataFrame:
     compared = gain.where(F.col("time_period") != F.col("static_baseline"))
     return gain.withColumns(
         {
-            "period_order": label_position(F.col("time_period"), PEAKS_FIRST),
+            "period_order": F.expr(label_position("time_period", PEAKS_FIRST)),
             "headline_pct": compared.agg(F.avg("reduction_pct")).scalar(),
         }
     )
@@ -94,16 +96,16 @@ def weighted_gain(
     index = CenterIndex(centers, [*keys, "period"])
     both = index.attach(index.attach(points, "_own"), "_fixed", period=baseline)
 
-    def mean_km(found: str) -> Column:
-        mean = F.sum(F.col("trips") * F.col(f"{found}.distance")) / F.sum("trips")
-        return F.when(mean < NEGLIGIBLE_KM, 0.0).otherwise(mean)
+    def mean_km(found: str) -> str:
+        mean = f"sum(trips * {found}.distance) / sum(trips)"
+        return f"if({mean} < {NEGLIGIBLE_KM}D, 0D, {mean})"
 
     return (
         both.groupBy(*keys, "period")
         .agg(
-            F.sum("trips").alias("trips"),
-            mean_km("_own").alias("adaptive_km"),
-            mean_km("_fixed").alias("static_km"),
+            F.expr("sum(trips) AS trips"),
+            F.expr(f"{mean_km('_own')} AS adaptive_km"),
+            F.expr(f"{mean_km('_fixed')} AS static_km"),
         )
         .withColumn("gain_pct", saving_pct())
     )
@@ -134,19 +136,18 @@ def compare_baselines(trips: DataFrame, centers: DataFrame) -> DataFrame:
 
 def gain_by_zone(trips: DataFrame, zones: DataFrame, centers: DataFrame) -> DataFrame:
     """The gain per zone id and period, measured from the pickups themselves."""
-    located = ZoneIndex(zones).with_matches(trips, *_PICKUP, "at")
-    in_zones = located.withColumn("zone_id", F.explode(F.array_distinct("at.zone_id")))
+    in_zones = ZoneIndex(zones, distinct=True).join(trips, *_PICKUP)
     return dispatch_gain(in_zones, centers, by=("zone_id", "time_period"))
 
 
 def snap_error(trips: DataFrame, zones: DataFrame, centers: DataFrame) -> DataFrame:
     """Per period, how far pickups are from their zone's centroid, and both from a center."""
-    matches = ZoneIndex(zones, carry=("lat", "lon")).join(trips, *_PICKUP)
+    matches = ZoneIndex(with_centers(zones), carry=("lat", "lon")).join(trips, *_PICKUP)
     index = CenterIndex(centers, ["time_period"])
     both = index.attach(index.attach(matches, "_point", *_PICKUP), "_snapped")
     return both.groupBy("time_period").agg(
-        F.count("*").alias("n"),
-        F.avg(haversine_km(*map(F.col, (*_PICKUP, "lat", "lon")))).alias("snap_km"),
-        F.avg("_point.distance").alias("point_km"),
-        F.avg("_snapped.distance").alias("snapped_km"),
+        F.expr("count(*) AS n"),
+        F.expr(f"avg({haversine_km(*_PICKUP, 'lat', 'lon')}) AS snap_km"),
+        F.expr("avg(_point.distance) AS point_km"),
+        F.expr("avg(_snapped.distance) AS snapped_km"),
     )

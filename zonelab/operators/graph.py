@@ -20,15 +20,13 @@ def cell_edges(routes: DataFrame, *keys: str) -> DataFrame:
 
 def name_cells(nodes: DataFrame) -> DataFrame:
     """Turn each cell ``node`` into its label, and add its position as ``lat`` and ``lon``."""
-    lat, lon = F.col("node.lat"), F.col("node.lon")
-    return nodes.withColumns({"node": cell_label(lat, lon), "lat": lat, "lon": lon})
+    label = cell_label("node.lat", "node.lon")
+    return nodes.selectExpr(f"{label} AS node", "node.lat", "node.lon", "* EXCEPT (node)")
 
 
 def node_degrees(edges: DataFrame, *keys: str) -> DataFrame:
     """Each ``node`` with the number and weight of its edges out and in. A loop counts as both."""
-    ends = edges.selectExpr(
-        *keys, "weight", "stack(2, src, true, dst, false) AS (node, leaves)"
-    )
+    ends = edges.selectExpr(*keys, "weight", "stack(2, src, true, dst, false) AS (node, leaves)")
     return ends.groupBy(*keys, "node").agg(
         F.expr("count_if(leaves) AS out_edges"),
         F.expr("count_if(NOT leaves) AS in_edges"),
@@ -45,7 +43,7 @@ def graph_size(degrees: DataFrame) -> DataFrame:
 def top_hubs(ranks: DataFrame, count: int = HUB_COUNT) -> DataFrame:
     """The highest-ranked cells from which trips leave, with their position."""
     return (
-        name_cells(ranks.where(F.col("out_edges") > 0))
+        name_cells(ranks.where("out_edges > 0"))
         .selectExpr("node", "pagerank", "lat AS origin_lat", "lon AS origin_lon")
         .orderBy(F.desc("pagerank"), "node")
         .limit(count)

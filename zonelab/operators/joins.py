@@ -5,21 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_SETTING = "spark.zonelab.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 << 20
+from zonelab.settings import BROADCAST_BYTES
 
 # A generous size for a row of a few numbers and short labels, also as a Python object.
 NARROW_ROW_BYTES = 512
 
 
-def broadcast_limit(frame: DataFrame) -> int:
-    """The most bytes that the frame's session lets this library copy to every executor."""
-    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 def broadcast_row_limit(frame: DataFrame) -> int:
-    """The same limit, counted in narrow rows."""
-    return broadcast_limit(frame) // NARROW_ROW_BYTES
+    """How many narrow rows the frame's session lets this library copy to every executor."""
+    return BROADCAST_BYTES.value(frame.sparkSession) // NARROW_ROW_BYTES
 
 
 def join_lookup(
@@ -28,22 +22,32 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     lookup_bytes: float | None = None,
+    condition: str | None = None,
 ) -> DataFrame:
     """An inner, left or semi equi-join in which no hot key ends up in a single task.
 
+    Rows match if they agree in the columns ``on`` and meet the SQL ``condition``, if any.
     ``lookup_bytes`` is an upper bound on the lookup's size; without it, the lookup is taken to
-    have narrow rows, and they are counted. A lookup within the limit is broadcast. A larger one
-    is repeated under several salts, and each partition of the facts joins one of the copies. That
-    salt does not depend on row order, so it is the same when a lost task runs again.
+    have narrow rows, and they are counted.
+
+    A lookup within the limit is broadcast. A larger one is repeated under several salts, and each
+    partition of the facts joins one of the copies. That salt does not depend on the order of
+    rows, so it is the same when a lost task runs again.
     """
     if lookup_bytes is None:
         lookup_bytes = lookup.count() * NARROW_ROW_BYTES
-    if lookup_bytes <= broadcast_limit(lookup):
-        return facts.join(F.broadcast(lookup), list(on), how)
-
-    # With this many salts, a key holding a third of the facts fills ordinary partitions.
-    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = max(partitions // 3, 2)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    partners = {key: f"_lookup_{key}" for key in on}
+    lookup = lookup.withColumnsRenamed(partners)
+
+    if lookup_bytes <= BROADCAST_BYTES.value(lookup.sparkSession):
+        lookup = F.broadcast(lookup)
+    else:
+        # With this many salts, a key holding a third of the facts fills ordinary partitions.
+        salts = max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 3, 2)
+        facts = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+        lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _copy").hint("merge")
+        partners["_salt"] = "_copy"
+
+    tests = [f"{key} = {partner}" for key, partner in partners.items()]
+    matches = " AND ".join([*tests, f"({condition or 'true'})"])
+    return facts.join(lookup, F.expr(matches), how).drop("_salt", *partners.values())

@@ -1,7 +1,7 @@
 """The nearest-neighbor join between points and the centers of a layout."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zonelab.functions.geo import Plane, haversine_km
+from zonelab.functions.labels import quoted
 from zonelab.functions.vectors import arc_km, nearest, on_sphere
 from zonelab.operators.joins import NARROW_ROW_BYTES, broadcast_row_limit, join_lookup
 from zonelab.runtime import collect_at_most
@@ -37,46 +38,43 @@ class CenterIndex:
     def __init__(self, centers: DataFrame, keys: Sequence[str], *, flat: bool = False):
         self._keys, self._flat = list(keys), flat
         self._fields = [*CENTER_COLUMNS, *(SCALE_COLUMNS if flat else ())]
-        self._centers = centers.select(self._layout_name({}).alias("_layout"), *self._fields)
+        self._centers = centers.selectExpr(f"{self._layout_name({})} AS _layout", *self._fields)
         rows = collect_at_most(self._centers, broadcast_row_limit(centers))
         self._search = None if rows is None else _batch_search(rows, flat)
 
     def attach(
-        self, points: DataFrame, name: str, lat: str = "lat", lon: str = "lon", **layout: object
+        self, points: DataFrame, name: str, lat: str = "lat", lon: str = "lon", **layout: str
     ) -> DataFrame:
-        """Add ``name``, a ``struct<cluster_id, distance>``; both are null without a layout.
+        """Add ``name``, a ``struct<distance, cluster_id>``; both are null without a layout.
 
         Keyword arguments fix some keys, to look every point up in, say, the morning's layout.
         """
-        wanted = self._layout_name(layout)
+        wanted = F.expr(self._layout_name(layout))
         if self._search is not None:
             return points.withColumn(name, self._search(wanted, lat, lon))
 
         packed = self._centers.groupBy("_layout").agg(
             F.collect_list(F.struct(*self._fields)).alias("_centers")
         )
-        size = self._centers.count() * NARROW_ROW_BYTES
-        joined = join_lookup(points.withColumn("_layout", wanted), packed, ["_layout"], "left", size)
-        return joined.select(*points.columns, self._array_search(F.col(lat), F.col(lon)).alias(name))
-
-    def _layout_name(self, fixed: dict[str, object]) -> Column:
-        """A layout's keys as one text, which is null if any key is."""
-        parts = [F.lit(fixed[key]) if key in fixed else F.col(key) for key in self._keys]
-        first, *rest = (part.cast("string") for part in parts)
-        return F.concat(first, *(F.concat(F.lit("\x1f"), part) for part in rest))
-
-    def _array_search(self, lat: Column, lon: Column) -> Column:
-        def candidate(center: Column) -> Column:
-            center_lat, center_lon = center["centroid_lat"], center["centroid_lon"]
-            if self._flat:
-                north, east = lat - center_lat, lon - center_lon
-                distance = F.hypot(north * center["lat_scale"], east * center["lon_scale"])
-            else:
-                distance = haversine_km(lat, lon, center_lat, center_lon)
-            return F.struct(distance.alias("distance"), center["cluster_id"].alias("cluster_id"))
-
-        is_position = F.abs(lat + lon) < float("inf")
-        return F.when(is_position, F.array_min(F.transform("_centers", candidate)))
+        named, size = points.withColumn("_layout", wanted), self._centers.count() * NARROW_ROW_BYTES
+        return join_lookup(named, packed, ["_layout"], "left", size).selectExpr(
+            "* EXCEPT (_layout, _centers)", f"{self._array_search(lat, lon)} AS {name}"
+        )
+
+    def _layout_name(self, fixed: Mapping[str, str]) -> str:
+        """SQL for a layout's keys as one text, which is null if any key is."""
+        parts = (quoted(fixed[key]) if key in fixed else f"string({key})" for key in self._keys)
+        return " || char(31) || ".join(parts)
+
+    def _array_search(self, lat: str, lon: str) -> str:
+        north, east = f"({lat} - c.centroid_lat)", f"({lon} - c.centroid_lon)"
+        distance = (
+            f"hypot({north} * c.lat_scale, {east} * c.lon_scale)"
+            if self._flat
+            else haversine_km(lat, lon, "c.centroid_lat", "c.centroid_lon")
+        )
+        candidates = f"transform(_centers, c -> struct({distance} AS distance, c.cluster_id))"
+        return f"if(abs({lat} + {lon}) < double('inf'), array_min({candidates}), NULL)"
 
 
 def _batch_search(centers: Sequence[Row], flat: bool) -> Callable[..., Column]:

@@ -9,23 +9,22 @@ A step is then one join and one sum, and several steps run as a single job betwe
 """
 
 import math
-import uuid
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.operators.graph import node_degrees
 from zonelab.operators.joins import join_lookup
-from zonelab.runtime import cached, materialize
+from zonelab.runtime import cached, hand_over, materialize, materialize_measuring, side_session
 
 DAMPING = 0.85
 STEPS_PER_JOB = 8
-LINKS_PER_PARTITION = 1_000_000
+EDGES_PER_PARTITION = 500_000
 
 
-class NotSettled(RuntimeError):
+class NotSettledError(RuntimeError):
     """The ranks were still changing when the steps ran out."""
 
 
@@ -43,14 +42,21 @@ def pagerank(
     over the graphs, is below ``tolerance``. With ``extrapolate``, each job starts from the limit
     that the steps before it point to, which takes far fewer steps to reach a tight tolerance.
     """
-    edges = materialize(edges.withColumn("_graph", F.struct(F.lit(0), *keys)))
-    degrees = node_degrees(edges, "_graph", *keys)
+    graph = f"struct({', '.join(['0', *keys])}) AS graph"
+    stored, size = materialize_measuring(edges.selectExpr("*", graph), edges="count(*)")
+
+    # With one fixed number of partitions, sized to the graph, the links are partitioned once and
+    # a step shuffles only partial sums. Adaptive planning would undo that.
+    settings = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": size["edges"] // EDGES_PER_PARTITION + 1,
+    }
+    stored = hand_over(stored, side_session(edges.sparkSession, settings))
+    degrees = node_degrees(stored, "graph", *keys)
     nodes = materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
-
-    loop = _loop_session(edges.sparkSession, edges.count())
-    with cached(_hand_over(_links(edges, nodes, damping), loop).repartition("src")) as links:
+    with cached(_links(stored, nodes, damping).repartition("src")) as links:
         ranks = _iterate(links, tolerance, max_iterations, extrapolate)
-    return nodes.join(_hand_over(ranks, edges.sparkSession), "id").drop("id", "_graph")
+    return hand_over(nodes.join(ranks, "id").drop("id", "graph"), edges.sparkSession)
 
 
 def converged_pagerank(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -64,28 +70,27 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     Every node, pools included, also has one link to itself with ``own`` set to 1. It brings the
     node's ``base`` and ``start`` rank, and the ``stake`` that its change has in the stop rule.
     """
-    graphs = nodes.groupBy("_graph").agg(
+    graphs = nodes.groupBy("graph").agg(
         F.expr("-1 - min(id) AS pool"),
         F.expr("1 / count(*) AS even"),
         F.expr("count_if(out_edges = 0) / count(*) AS stranded"),
     )
-    members = join_lookup(nodes, graphs, ["_graph"]).withColumn(
-        "receivers", F.expr("if(out_edges = 0, array(id, pool), array(id))")
+    graphs = materialize(graphs)
+    members = join_lookup(nodes, graphs, ["graph"]).selectExpr(
+        "*", "if(out_edges = 0, array(id, pool), array(id)) AS receivers"
     )
-    senders = nodes.selectExpr("_graph", "node AS src", "id AS sender", "out_volume")
+    senders = nodes.selectExpr("graph", "node AS src", "id AS sender", "out_volume")
     flows = (
-        edges.join(senders, ["_graph", "src"])
-        .join(members.selectExpr("_graph", "node AS dst", "receivers"), ["_graph", "dst"])
+        edges.join(senders, ["graph", "src"])
+        .join(members.selectExpr("graph", "node AS dst", "receivers"), ["graph", "dst"])
         .selectExpr("sender", "receivers", "weight / out_volume AS part")
-        .union(members.select("pool", "receivers", "even"))
+        .union(members.selectExpr("pool", "receivers", "even"))
         .selectExpr("sender AS src", "explode(receivers) AS dst", f"{damping}D * part AS share")
     )
     selves = (
-        members.selectExpr("id", "even AS start", "even AS stake")
+        members.selectExpr("id AS src", "even AS start", "even AS stake")
         .union(graphs.selectExpr("pool", "stranded", "0D"))
-        .selectExpr(
-            "id AS src", "id AS dst", "1D AS own", "start", "stake", f"{1 - damping}D * start AS base"
-        )
+        .selectExpr("*", "src AS dst", "1D AS own", f"{1 - damping}D * start AS base")
     )
     return materialize(flows.unionByName(selves, allowMissingColumns=True).fillna(0.0))
 
@@ -96,9 +101,7 @@ def _iterate(
     ranks = links.where("own = 1").selectExpr("src AS id", "start AS r0")
     for done in range(0, max_iterations, STEPS_PER_JOB):
         steps = range(1, min(STEPS_PER_JOB, max_iterations - done) + 1)
-        for step in steps:
-            ranks = _step(ranks, links, step)
-        history = materialize(ranks)
+        history = materialize(_take_steps(ranks, links, steps))
 
         changes = [f"(r{step} - r{step - 1})" for step in steps]
         sizes = [f"sum(stake * abs({change}))" for change in changes]
@@ -110,26 +113,30 @@ def _iterate(
 
         restart = _extrapolation(figures[len(steps) :]) if extrapolate else f"r{steps[-1]}"
         ranks = history.selectExpr("id", f"{restart} AS r0")
-    raise NotSettled(f"PageRank has not settled after {max_iterations} iterations")
-
-
-def _step(ranks: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add the column of ranks ``r<step>``. The earlier ones ride along on the nodes' own links."""
-    return (
-        links.join(ranks.drop("stake").hint("shuffle_hash"), F.expr("src = id"))
-        .groupBy(F.expr("dst AS id"))
-        .agg(
-            F.expr("sum(stake) AS stake"),
-            *(F.expr(f"sum(own * r{earlier}) AS r{earlier}") for earlier in range(step)),
-            F.expr(f"sum(base + share * r{step - 1}) AS r{step}"),
-        )
+    raise NotSettledError(f"PageRank has not settled after {max_iterations} iterations")
+
+
+def _take_steps(ranks: DataFrame, links: DataFrame, steps: range) -> DataFrame:
+    """Add a column ``r<step>`` for each step. Earlier ranks ride along on the nodes' own links."""
+    links.createOrReplaceTempView("links")
+    ranks.createOrReplaceTempView("step_0")
+    tables = (
+        f"""step_{step} AS (
+            SELECT /*+ SHUFFLE_HASH(earlier) */ dst AS id, sum(links.stake) AS stake,
+                   {", ".join(f"sum(own * r{n}) AS r{n}" for n in range(step))},
+                   sum(base + share * r{step - 1}) AS r{step}
+            FROM links JOIN step_{step - 1} AS earlier ON src = earlier.id
+            GROUP BY dst)"""
+        for step in steps
     )
+    return links.sparkSession.sql(f"WITH {', '.join(tables)} SELECT * FROM step_{steps[-1]}")
 
 
 def _extrapolation(products: Sequence[float]) -> str:
-    """SQL for the blend of the steps' ranks whose changes cancel best (reduced rank extrapolation).
+    """SQL for the blend of the steps' ranks whose changes cancel best.
 
-    ``products`` are the inner products between the steps' changes.
+    This is reduced rank extrapolation (Sidi, 2008). ``products`` are the inner products between
+    the steps' changes.
     """
     gram = np.reshape(products, (math.isqrt(len(products)), -1))
     norms = np.sqrt(np.diag(gram))
@@ -137,25 +144,3 @@ def _extrapolation(products: Sequence[float]) -> str:
     weights = np.linalg.solve(balanced, 1 / norms) / norms
     blend = (weights / weights.sum()).tolist()
     return " + ".join(f"{weight!r}D * r{step}" for step, weight in enumerate(blend, start=1))
-
-
-def _loop_session(spark: SparkSession, edge_count: int) -> SparkSession:
-    """A session for the steps, so that their settings do not touch the caller's.
-
-    All steps shuffle into the same number of partitions, sized to the graph. The links are then
-    partitioned once, and a step shuffles only partial sums. Adaptive planning would undo that.
-    """
-    loop = spark.newSession()
-    loop.conf.set("spark.sql.adaptive.enabled", False)
-    loop.conf.set("spark.sql.shuffle.partitions", edge_count // LINKS_PER_PARTITION + 1)
-    return loop
-
-
-def _hand_over(frame: DataFrame, session: SparkSession) -> DataFrame:
-    """The same rows as a frame of another session."""
-    name = f"zonelab_{uuid.uuid4().hex}"
-    frame.createGlobalTempView(name)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        session.catalog.dropGlobalTempView(name)

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from zonelab.functions.calendar import period_of, weekday_name
 from zonelab.operators.quantiles import Extent, exact_quantiles
-from zonelab.runtime import literal_frame, materialize
+from zonelab.runtime import literal_frame, materialize_measuring
 
 QUARTILES = (25, 50, 75)
 ALL_PERIODS = "ALL"
 
+_SUMS = (
+    "count(*) AS n",
+    "sum(trip_distance) AS miles",
+    "sum(fare_amount) AS fares",
+    "sum(fare_amount * fare_amount) AS squared_fares",
+)
+_SUM_NAMES = ("n", "miles", "fares", "squared_fares")
+
 _HISTOGRAM_SCHEMA = "bin_no bigint, bin_low double, bin_high double, trips bigint"
 _PROFILE_SCHEMA = """
     column_name string, n bigint, mean_value double, std_value double,
@@ -72,60 +80,49 @@ def volume_overview(trips: DataFrame) -> DataFrame:
     The trips are summed once per hour, weekday and month, which gives about 2,000 rows, and all
     four breakdowns are taken from those.
     """
-    slots = trips.groupBy("pickup_hour", "pickup_dow", "pickup_month").agg(
-        F.count("*").alias("n"),
-        F.sum("trip_distance").alias("miles"),
-        F.sum("fare_amount").alias("fares"),
-        F.sum(F.col("fare_amount") * F.col("fare_amount")).alias("squared_fares"),
-    )
+    slots = trips.groupBy("pickup_hour", "pickup_dow", "pickup_month").agg(*map(F.expr, _SUMS))
     buckets = {
-        "period": period_of(F.col("pickup_hour")),
-        "hour": F.col("pickup_hour").cast("string"),
-        "weekday": weekday_name(F.col("pickup_dow")),
-        "month": F.col("pickup_month").cast("string"),
+        "period": period_of("pickup_hour"),
+        "hour": "string(pickup_hour)",
+        "weekday": weekday_name("pickup_dow"),
+        "month": "string(pickup_month)",
     }
-    by_bucket = (
-        slots.withColumns(buckets)
-        .unpivot(["n", "miles", "fares", "squared_fares"], list(buckets), "breakdown", "bucket")
-        .fillna({"bucket": "unknown"})
+    totals = (
+        slots.withColumns({name: F.expr(f"nvl({sql}, 'unknown')") for name, sql in buckets.items()})
+        .unpivot(_SUM_NAMES, list(buckets), "breakdown", "bucket")
         .groupBy("breakdown", "bucket")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUM_NAMES))
     )
-
-    def for_periods(figure: Column) -> Column:
-        return F.when(F.col("breakdown") == "period", F.round(figure, 2))
-
-    n, fares = F.sum("n"), F.sum("fares")
-    fare_scatter = F.greatest(F.sum("squared_fares") - fares * fares / n, F.lit(0.0))
-    return by_bucket.agg(
-        n.alias("trips"),
-        for_periods(F.sum("miles") / n).alias("avg_dist"),
-        for_periods(fares / n).alias("avg_fare"),
-        for_periods(F.sqrt(F.try_divide(fare_scatter, n - 1))).alias("fare_std"),
+    figures = {
+        "avg_dist": "miles / n",
+        "avg_fare": "fares / n",
+        "fare_std": "sqrt(try_divide(greatest(squared_fares - fares * fares / n, 0D), n - 1))",
+    }
+    return totals.selectExpr(
+        "breakdown",
+        "bucket",
+        "n AS trips",
+        *(f"if(breakdown = 'period', round({sql}, 2), NULL) AS {c}" for c, sql in figures.items()),
     )
 
 
 def period_totals(trips: DataFrame) -> DataFrame:
     """Trips, their share, mean distance and mean fare for each period and for ``'ALL'``."""
-    sums = materialize(
-        trips.groupBy("time_period").agg(
-            F.count("*").alias("n"),
-            F.sum("trip_distance").alias("miles"),
-            F.sum("fare_amount").alias("fares"),
-        )
+    sums, overall = materialize_measuring(
+        trips.groupBy("time_period").agg(*map(F.expr, _SUMS)), trips="nvl(sum(n), 0)"
     )
     totals = sums.rollup("time_period").agg(
-        *(F.sum(name).alias(name) for name in ("n", "miles", "fares"))
-    )
-    return totals.select(
-        F.coalesce("time_period", F.lit(ALL_PERIODS)).alias("time_period"),
-        F.col("n").alias("trips"),
-        (F.col("n") / sums.agg(F.sum("n")).scalar()).alias("share"),
-        (F.col("miles") / F.col("n")).alias("avg_distance"),
-        (F.col("fares") / F.col("n")).alias("avg_fare"),
+        F.expr("sum(n) AS trips"),
+        F.expr(f"try_divide(sum(n), {overall['trips']}) AS share"),
+        F.expr("sum(miles) / sum(n) AS avg_distance"),
+        F.expr("sum(fares) / sum(n) AS avg_fare"),
     )
+    return totals.fillna({"time_period": ALL_PERIODS})
 
 
-def approx_quartiles(trips: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+def approx_quartiles(
+    trips: DataFrame, columns: Sequence[str], rank_error: float = 0.001
+) -> DataFrame:
     """Sketched quartiles of each column, per period and for ``'ALL'``, in a single scan."""
     # Merging partial sketches can add to their error, so they are built four times as fine.
     accuracy = round(4 / rank_error)

@@ -62,7 +62,7 @@ def plan_resumption(parsed: DataFrame, keys: Sequence[str], k: int | None) -> Da
         F.map_from_entries(F.collect_list(F.struct("time_period", verdict))).alias("saved")
     )
     saved = F.try_element_at("saved", F.col("time_period"))
-    return plans.withColumn("time_period", F.explode(label_array(PERIODS))).select(
+    return plans.withColumn("time_period", F.explode(F.lit(list(PERIODS)))).select(
         *keys,
         "time_period",
         F.coalesce(saved["status"], F.lit("missing")).alias("status"),
@@ -118,12 +118,11 @@ def _score_in_place(layouts: DataFrame, demand: Sequence[Row]) -> DataFrame:
 
 
 def _score_by_join(layouts: DataFrame, demand: DataFrame) -> DataFrame:
-    offered = demand.withColumnRenamed("period", "demand_period").withColumn(
-        "period", F.explode(label_array(PERIODS))
-    )
-    km = F.col("share") * F.array_min(
-        F.transform("sites", lambda s: haversine_km(F.col("lat"), F.col("lon"), s.lat, s.lon))
+    offered = demand.withColumnRenamed("period", "demand_period").selectExpr(
+        "*", f"explode({label_array(PERIODS)}) AS period"
     )
+    distance = haversine_km("lat", "lon", "site.lat", "site.lon")
+    km = F.expr(f"share * array_min(transform(sites, site -> {distance}))")
     return (
         join_lookup(layouts, offered, ["period"])
         .withColumn("km", km)

@@ -1,16 +1,12 @@
 """Cleaning and labeling the point-level trip feed."""
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.functions.calendar import day_type, period_of
 
-KEPT = "kept"
-
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -21,12 +17,12 @@ class CleaningRules:
     fare: tuple[float, float] = (2.5, 100.0)
     distance: tuple[float, float] = (0.1, 50.0)
 
-    def tests(self) -> dict[str, Column]:
-        """What a raw trip must meet, in order, under the name that each failure is reported by."""
+    def tests(self) -> dict[str, str]:
+        """The SQL tests of a raw trip, in order, each under the name that reports its failure."""
 
-        def within(**bounds: tuple[float, float]) -> Column:
+        def within(**bounds: tuple[float, float]) -> str:
             terms = (f"{c} >= {low}D AND {c} <= {high}D" for c, (low, high) in bounds.items())
-            return F.expr(" AND ".join(terms))
+            return " AND ".join(terms)
 
         lat, lon = self.latitude, self.longitude
         return {
@@ -36,14 +32,14 @@ class CleaningRules:
             "bad_distance": within(trip_distance=self.distance),
         }
 
-    def passes(self) -> Column:
-        """Whether a raw trip meets every test. The ranges are pushed down to Parquet."""
-        return reduce(and_, self.tests().values())
+    def passes(self) -> str:
+        """SQL for whether a raw trip meets every test. The ranges are pushed down to Parquet."""
+        return f"({' AND '.join(self.tests().values())})"
 
-    def outcome(self) -> Column:
-        """The name of the first test that a raw trip fails, or ``'kept'``. Null and NaN fail."""
-        failures = (F.when(~test.eqNullSafe(True), name) for name, test in self.tests().items())
-        return F.coalesce(*failures, F.lit(KEPT))
+    def outcome(self) -> str:
+        """SQL for the first test that a raw trip fails, or ``'kept'``. Null and NaN fail."""
+        cases = (f"WHEN ({test}) IS NOT TRUE THEN '{name}'" for name, test in self.tests().items())
+        return f"CASE {' '.join(cases)} ELSE 'kept' END"
 
 
 CITY_RULES = CleaningRules()
@@ -83,8 +79,8 @@ def clean_trips(raw: DataFrame, *keep: str, rules: CleaningRules = CITY_RULES) -
 
 def with_period(cleaned: DataFrame) -> DataFrame:
     """Add ``time_period`` and ``day_type`` to cleaned trips."""
-    return cleaned.withColumns(
-        {"time_period": period_of(F.col("pickup_hour")), "day_type": day_type(F.col("pickup_dow"))}
+    return cleaned.selectExpr(
+        "*", f"{period_of('pickup_hour')} AS time_period", f"{day_type('pickup_dow')} AS day_type"
     )
 
 
@@ -93,20 +89,25 @@ def label_trips(raw: DataFrame, *keep: str, rules: CleaningRules = CITY_RULES) -
     return with_period(clean_trips(raw, *keep, rules=rules))
 
 
-def pickup_points(trips: DataFrame) -> DataFrame:
+def timed(trips: DataFrame) -> DataFrame:
+    """The trips that have a pickup time."""
+    return trips.where("pickup_datetime IS NOT NULL")
+
+
+def pickup_points(trips: DataFrame, *keep: str) -> DataFrame:
     """Labeled trips as points to cluster: ``time_period``, ``lat`` and ``lon``."""
-    return trips.selectExpr("time_period", "pickup_lat AS lat", "pickup_lon AS lon")
+    return trips.selectExpr("time_period", "pickup_lat AS lat", "pickup_lon AS lon", *keep)
 
 
 def rejected_trips(raw: DataFrame, rules: CleaningRules = CITY_RULES) -> DataFrame:
     """The raw rows that cleaning removes, unchanged, with the reason as ``outcome``."""
-    return raw.withColumn("outcome", rules.outcome()).where(F.col("outcome") != KEPT)
+    return raw.where(f"{rules.passes()} IS NOT TRUE").withColumn("outcome", F.expr(rules.outcome()))
 
 
 def cleaning_outcomes(raw: DataFrame, rules: CleaningRules = CITY_RULES) -> DataFrame:
     """How many rows of each delivery are kept or removed for each reason, and their share of it."""
-    counts = raw.groupBy("file_month", rules.outcome().alias("outcome")).agg(
-        F.count("*").alias("trips")
+    return (
+        raw.groupBy("file_month", F.expr(f"{rules.outcome()} AS outcome"))
+        .agg(F.expr("count(*) AS trips"))
+        .selectExpr("*", "trips / sum(trips) OVER (PARTITION BY file_month) AS share")
     )
-    delivered = F.sum("trips").over(Window.partitionBy("file_month"))
-    return counts.withColumn("share", F.col("trips") / delivered)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelab.functions.polygons import center_of_area, encloses_sql, piece_edges
+from zonelab.functions.polygons import center_of_area, encloses, piece_edges
 from zonelab.operators.joins import join_lookup
 from zonelab.runtime import materialize_measuring
 
@@ -16,133 +16,140 @@ _EDGE_BYTES = 160
 
 
 def zone_shapes(zones: DataFrame) -> DataFrame:
-    """The zone rows that have a shape, with an integer id, their ``area`` and its center."""
-    return zones.where(F.size(F.flatten("zone_geom")) > 0).select(
-        F.col("zone_id").try_cast("bigint").alias("zone_id"),
-        "zone_name",
-        "borough",
-        "zone_geom",
-        center_of_area("zone_geom").alias("center"),
-    ).select("zone_id", "zone_name", "borough", "zone_geom", "center.*")
+    """The rows of a zone table that have a shape, with their id as an integer."""
+    shaped = zones.where("size(flatten(zone_geom)) > 0")
+    return shaped.withColumn("zone_id", F.expr("try_cast(zone_id AS bigint)"))
+
+
+def with_centers(zones: DataFrame) -> DataFrame:
+    """The rows that have a shape, with its ``area`` and that area's center, ``lat`` and ``lon``."""
+    return zone_shapes(zones).selectExpr("*", f"inline(array({center_of_area('zone_geom')}))")
 
 
 def shape_centroids(zones: DataFrame) -> DataFrame:
     """One row per shape: its id, name, borough and center of area. Ids may repeat."""
-    return zone_shapes(zones).select(*ZONE_COLUMNS)
+    return with_centers(zones).selectExpr(*ZONE_COLUMNS)
 
 
-def merged_centroids(zones: DataFrame) -> DataFrame:
-    """One row per id: its number of ``shapes`` and the center of their areas taken together."""
-    area = F.col("area")
-    return (
-        zone_shapes(zones)
-        .groupBy("zone_id")
-        .agg(
-            F.count("*").alias("shapes"),
-            F.try_divide(F.sum(area * F.col("lat")), F.sum(area)).alias("lat"),
-            F.try_divide(F.sum(area * F.col("lon")), F.sum(area)).alias("lon"),
-        )
-    )
+def shapes_per_id(zones: DataFrame) -> DataFrame:
+    """One row per id that has a shape, with its number of ``shapes``."""
+    return zone_shapes(zones).groupBy("zone_id").agg(F.expr("count(*) AS shapes"))
 
 
-def _measured_pieces(shapes: DataFrame, carry: Sequence[str]) -> tuple[DataFrame, dict]:
-    """The numbered pieces of shapes, the grid that suits them, and a bound on their index's size."""
-    pieces = (
-        shapes.select(F.struct(*carry).alias("zone"), F.explode("zone_geom").alias("piece"))
-        .withColumn("edges", piece_edges("piece"))
-        .selectExpr(
-            "monotonically_increasing_id() AS piece_no",
-            "zone",
-            "edges",
-            "aggregate(edges, 0D, (total, e) -> total + abs(e.y2 - e.y1)) AS rise",
-            "array_max(edges.x1) - array_min(edges.x1) AS width",
-            f"{_EDGE_BYTES}D + octet_length(to_json(zone)) AS bytes",
-        )
-    )
-    band, column = "try_divide(sum(rise), sum(size(edges)))", "avg(width)"
-
-    # An edge is in at most rise / band + 2 strips, and a strip in at most width / column + 2 cells.
-    def over_strips(cost: str) -> str:
-        return f"(try_divide(sum(rise * {cost}), {band}) + 2 * sum(size(edges) * {cost}))"
-
-    size = f"try_divide({over_strips('bytes * width')}, {column}) + 2 * {over_strips('bytes')}"
-    return materialize_measuring(
-        pieces, band_height=F.expr(band), column_width=F.expr(column), index_bytes=F.expr(size)
+def merged_centroids(zones: DataFrame) -> DataFrame:
+    """One row per id: its number of ``shapes`` and the center of their areas taken together."""
+    by_id = with_centers(zones).groupBy("zone_id")
+    return by_id.agg(
+        F.expr("count(*) AS shapes"),
+        F.expr("try_divide(sum(area * lat), sum(area)) AS lat"),
+        F.expr("try_divide(sum(area * lon), sum(area)) AS lon"),
     )
 
 
 class ZoneIndex:
-    """Finds the shapes that strictly contain each point, by an equi-join on grid cells.
+    """Joins points to the shapes that strictly contain them, by an equi-join on grid cells.
 
     The map is cut into flat bands, about as high as an average edge. Within one band a piece of a
     shape is a *strip* with a handful of edges, however many vertices the piece has, and those
     edges alone decide whether a point of the band is inside. Most points need not even them, as
     they fall in the strip's *core*, a stretch of its inside that no edge reaches. Bands are cut
-    into columns about as wide as an average piece, and each cell lists the strips that cross it.
+    into columns about as wide as an average piece, so that a point meets only a few strips.
 
-    A point meets exactly one index row, so its matches stay together without any trip id, and
-    while the index is small enough to broadcast, points are never shuffled.
+    While the index is small enough to broadcast, no point is shuffled.
     """
 
-    def __init__(self, zones: DataFrame, carry: Sequence[str] = ("zone_id",)):
-        """Index the shapes of a zone table; a match holds the ``zone_shapes`` columns ``carry``."""
+    def __init__(
+        self, zones: DataFrame, carry: Sequence[str] = ("zone_id",), *, distinct: bool = False
+    ):
+        """Index the shapes of a zone table, with the columns that a match is to ``carry``.
+
+        With ``distinct``, shapes that agree in all those columns match a point only once.
+        """
         pieces, sizes = _measured_pieces(zone_shapes(zones), carry)
         self._band_height = sizes["band_height"] or 1.0
         self._column_width = sizes["column_width"] or 1.0
         self._bytes = sizes["index_bytes"] or 0
-        self._cells = self._list_by_cell(self._cut_into_strips(pieces))
-
-    def with_matches(self, points: DataFrame, lat: str, lon: str, name: str) -> DataFrame:
-        """Add ``name``, the array of shapes around each point; it is null or empty for none."""
-        placed = points.withColumns({"_band": self._band(lat), "_column": self._column(lon)})
-        joined = join_lookup(placed, self._cells, ["_band", "_column"], "left", self._bytes)
-        matches = F.expr(f"""
-            filter(_strips, s -> {lon} > s.west AND {lon} < s.east AND (
-                ({lon} > s.core_west AND {lon} < s.core_east)
-                OR {encloses_sql("s.edges", lat, lon)})).zone""")
-        return joined.select(*points.columns, matches.alias(name))
-
-    def join(self, points: DataFrame, lat: str, lon: str) -> DataFrame:
-        """One row per point and shape around it, with the carried columns of that shape."""
-        matched = self.with_matches(points, lat, lon, "_zones")
-        return matched.select(*points.columns, F.inline(F.concat("_zones")))
+        strips = self._with_cores(self._cut_into_strips(pieces))
+        columns = f"sequence({self._column('_west')}, {self._column('_east')})"
+        cells = strips.selectExpr("*", f"explode({columns}) AS _column")
+        self._cells = self._one_row_per_zone(cells) if distinct else cells
+
+    def join(self, points: DataFrame, lat: str, lon: str, how: str = "inner") -> DataFrame:
+        """One row per point and shape around it. A ``left`` join keeps points without any, too."""
+        placed = points.selectExpr(
+            "*", f"{self._band(lat)} AS _band", f"{self._column(lon)} AS _column"
+        )
+        inside = f"""{lon} > _west AND {lon} < _east AND (
+            ({lon} > _core.west AND {lon} < _core.east)
+            OR exists(_borders, edges -> {encloses("edges", lat, lon)}))"""
+        joined = join_lookup(placed, self._cells, ["_band", "_column"], how, self._bytes, inside)
+        return joined.selectExpr(*points.columns, "_zone.*")
 
-    def _band(self, lat: str) -> Column:
-        return F.expr(f"try_cast(floor({lat} / {self._band_height!r}D) AS int)")
+    def _band(self, lat: str) -> str:
+        return f"try_cast(floor({lat} / {self._band_height!r}D) AS int)"
 
-    def _column(self, lon: str) -> Column:
-        return F.expr(f"try_cast(floor({lon} / {self._column_width!r}D) AS int)")
+    def _column(self, lon: str) -> str:
+        return f"try_cast(floor({lon} / {self._column_width!r}D) AS int)"
 
     def _cut_into_strips(self, pieces: DataFrame) -> DataFrame:
-        bands = F.sequence(self._band("edge.y1"), self._band("edge.y2"))
-        strips = (
-            pieces.select("zone", "piece_no", F.explode("edges").alias("edge"))
-            .withColumn("_band", F.explode(bands))
+        bands = f"sequence({self._band('edge.y1')}, {self._band('edge.y2')})"
+        return (
+            pieces.selectExpr("zone", "piece_no", "explode(edges) AS edge")
+            .selectExpr("*", f"explode({bands}) AS _band")
             .repartition("_band")
             .groupBy("_band", "piece_no", "zone")
             .agg(
                 F.expr("min(least(edge.x1, edge.x2)) AS west"),
                 F.expr("max(greatest(edge.x1, edge.x2)) AS east"),
-                F.collect_list("edge").alias("edges"),
+                F.expr("collect_list(edge) AS edges"),
             )
         )
-        # If the strip's middle is inside, so is everything up to the nearest edge on either side.
+
+    def _with_cores(self, strips: DataFrame) -> DataFrame:
+        """If a strip's middle is inside, so is all up to the nearest edge on either side of it."""
         lat, lon = f"((_band + 0.5D) * {self._band_height!r}D)", "((west + east) / 2)"
-        core_west = f"""array_max(transform(edges,
-            e -> if(least(e.x1, e.x2) <= {lon}, greatest(e.x1, e.x2), west)))"""
-        core_east = f"""array_min(transform(edges,
-            e -> if(greatest(e.x1, e.x2) >= {lon}, least(e.x1, e.x2), east)))"""
+        core = f"""struct(
+            array_max(transform(edges,
+                e -> if(least(e.x1, e.x2) <= {lon}, greatest(e.x1, e.x2), west))) AS west,
+            array_min(transform(edges,
+                e -> if(greatest(e.x1, e.x2) >= {lon}, least(e.x1, e.x2), east))) AS east)"""
         return strips.selectExpr(
-            "*",
-            f"if({encloses_sql('edges', lat, lon)}, {core_west}, east) AS core_west",
-            f"{core_east} AS core_east",
+            "_band",
+            "zone AS _zone",
+            "west AS _west",
+            "east AS _east",
+            f"if({encloses('edges', lat, lon)}, {core}, NULL) AS _core",
+            "array(edges) AS _borders",
         )
 
-    def _list_by_cell(self, strips: DataFrame) -> DataFrame:
-        columns = F.sequence(self._column("west"), self._column("east"))
-        strip = F.struct("west", "east", "core_west", "core_east", "edges", "zone")
-        return (
-            strips.withColumn("_column", F.explode(columns))
-            .groupBy("_band", "_column")
-            .agg(F.collect_list(strip).alias("_strips"))
+    @staticmethod
+    def _one_row_per_zone(cells: DataFrame) -> DataFrame:
+        return cells.groupBy("_band", "_column", "_zone").agg(
+            F.expr("min(_west) AS _west"),
+            F.expr("max(_east) AS _east"),
+            F.expr("max_by(_core, _core.east - _core.west) AS _core"),
+            F.expr("flatten(collect_list(_borders)) AS _borders"),
+        )
+
+
+def _measured_pieces(shapes: DataFrame, carry: Sequence[str]) -> tuple[DataFrame, dict]:
+    """The numbered pieces of shapes, the grid that suits them, and a bound on their index's size."""
+    pieces = (
+        shapes.selectExpr(f"struct({', '.join(carry)}) AS zone", "explode(zone_geom) AS piece")
+        .selectExpr("zone", f"{piece_edges('piece')} AS edges")
+        .selectExpr(
+            "*",
+            "monotonically_increasing_id() AS piece_no",
+            "aggregate(edges, 0D, (total, e) -> total + abs(e.y2 - e.y1)) AS rise",
+            "array_max(edges.x1) - array_min(edges.x1) AS width",
+            f"{_EDGE_BYTES}D + octet_length(to_json(zone)) AS bytes",
         )
+    )
+    band, column = "try_divide(sum(rise), sum(size(edges)))", "avg(width)"
+
+    # An edge is in at most rise / band + 2 strips, and a strip in at most width / column + 2 cells.
+    def over_strips(cost: str) -> str:
+        return f"(try_divide(sum(rise * {cost}), {band}) + 2 * sum(size(edges) * {cost}))"
+
+    size = f"try_divide({over_strips('bytes * width')}, {column}) + 2 * {over_strips('bytes')}"
+    return materialize_measuring(pieces, band_height=band, column_width=column, index_bytes=size)

@@ -1,9 +1,9 @@
 """Jobs that score the proposed per-period layouts on the trips' true pickup points."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonelab.operators.gain import (
+    GAIN_FIGURES,
     compare_baselines,
     dispatch_gain,
     estimate_dispatch_gain,
@@ -12,6 +12,7 @@ from zonelab.operators.gain import (
     with_dispatch_distances,
     with_headline,
 )
+from zonelab.operators.trips import timed
 from zonelab.plans.trips import read_trips
 from zonelab.runtime import output_folder
 from zonelab.sources.inputs import read_input, read_trip_layouts
@@ -35,7 +36,7 @@ def dispatch_gain_report(
     gain = dispatch_gain(read_trips(spark, data_dir), read_trip_layouts(spark, data_dir))
     write_routing_summary(gain, folder, BASELINE_PERIOD)
     return with_headline(read_routing_summary(spark, folder)).select(
-        "time_period", "period_order", "n", "adaptive_km", "static_km", "reduction_pct", "headline_pct"
+        "time_period", "period_order", *GAIN_FIGURES, "headline_pct"
     )
 
 
@@ -51,8 +52,8 @@ def baseline_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_dispatch_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gain per date and period, to see whether it holds at weekends and through the year."""
-    timed = read_trips(spark, data_dir).where(F.col("pickup_datetime").isNotNull())
-    dated = timed.withColumn("pickup_date", F.col("pickup_datetime").cast("date"))
+    trips = timed(read_trips(spark, data_dir))
+    dated = trips.selectExpr("*", "date(pickup_datetime) AS pickup_date")
     by = ("pickup_date", "time_period", "day_type")
     return dispatch_gain(dated, read_trip_layouts(spark, data_dir), by)
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonelab.functions.nesting import ordered_list
 from zonelab.operators.clustering.fits import best_fits, center_positions, center_rows, mark_best
 from zonelab.operators.clustering.kmeans import refine_weighted, weighted_kmeans
 from zonelab.operators.clustering.membership import center_loads
@@ -22,7 +23,7 @@ from zonelab.plans.era_reports import city_wide, read_scoped_demand
 from zonelab.plans.era_tables import export_era_table, publish_era_tables, read_era_demand
 from zonelab.plans.loading import load_feed_tables
 from zonelab.runtime import materialize, output_folder, run_together
-from zonelab.sources.documents import ordered_list, write_report
+from zonelab.sources.documents import write_report
 from zonelab.sources.inputs import read_era_layouts, read_input
 from zonelab.sources.publications import (
     write_era_layouts,
@@ -45,9 +46,9 @@ class EraStudy:
 
     def period_report(self) -> DataFrame:
         """One row per scope, era and period: its dispersion, its layout and that layout's gain."""
-        center = F.expr("struct(centroid_lat AS lat, centroid_lon AS lon, trip_count AS trips)")
+        center = "struct(centroid_lat AS lat, centroid_lon AS lon, trip_count AS trips)"
         layouts = self.centers.groupBy(*LAYOUT_KEYS).agg(
-            F.count("*").alias("k"), ordered_list(center, "cluster_id").alias("centers")
+            F.expr("count(*) AS k"), F.expr(f"{ordered_list(center, 'cluster_id')} AS centers")
         )
         return self.periods.join(layouts, list(LAYOUT_KEYS)).select(
             *LAYOUT_KEYS,
@@ -57,8 +58,8 @@ class EraStudy:
 
     def era_report(self) -> DataFrame:
         """One row per era: its summary figures and all the centers fitted for it."""
-        center = F.expr("struct(study_scope, period, centroid_lat AS lat, centroid_lon AS lon)")
-        layouts = self.centers.groupBy("era").agg(ordered_list(center).alias("centers"))
+        center = "struct(study_scope, period, centroid_lat AS lat, centroid_lon AS lon)"
+        layouts = self.centers.groupBy("era").agg(F.expr(f"{ordered_list(center)} AS centers"))
         return summarize_eras(self.metrics).join(layouts, "era")
 
 

@@ -1,7 +1,6 @@
 """Jobs that count trips on the 0.01 degree grid."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonelab.operators.demand import (
     cell_demand,
@@ -11,6 +10,7 @@ from zonelab.operators.demand import (
     pickups_per_cell,
     route_volumes,
 )
+from zonelab.operators.trips import timed
 from zonelab.plans.trips import read_trips
 from zonelab.runtime import materialize, output_folder
 from zonelab.sources.publications import write_heat_layers
@@ -40,8 +40,8 @@ def heat_layers(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of pickup cells and of cell-to-cell routes, by period and month."""
-    timed = read_trips(spark, data_dir).where(F.col("pickup_datetime").isNotNull())
-    return distinct_route_estimates(timed, "time_period", "pickup_month")
+    trips = timed(read_trips(spark, data_dir))
+    return distinct_route_estimates(trips, "time_period", "pickup_month")
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:

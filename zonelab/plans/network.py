@@ -48,7 +48,7 @@ def pagerank_hubs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ranks = materialize(pagerank(_heavy_edges(spark, data_dir)))
     log.info("The trip graph has %d nodes and %d edges", *graph_size(ranks).first())
     hubs = top_hubs(ranks)
-    write_report(hubs, output_folder(spark, output_dir), HUBS_FILE, -F.col("pagerank"))
+    write_report(hubs, output_folder(spark, output_dir), HUBS_FILE, "-pagerank")
     return hubs
 
 

@@ -19,13 +19,13 @@ _DEMAND_SCHEMA = """
 
 def open_demand_table(spark: SparkSession, folder: str) -> MergeTable:
     """The maintained demand table. A delivery rewrites only the months that its pickups lie in."""
-    return MergeTable(spark, f"{folder}/zone_demand_merged", _DEMAND_SCHEMA, F.col("pickup_month"))
+    return MergeTable(spark, f"{folder}/zone_demand_merged", _DEMAND_SCHEMA, "pickup_month")
 
 
 def open_era_table(spark: SparkSession, folder: str) -> MergeTable:
     """The maintained era table. A backfill rewrites only the eras that it has pickups for."""
     schema = f"{ERA_TABLE_SCHEMA}, trips_before bigint"
-    return MergeTable(spark, f"{folder}/era_zone_period_merged", schema, F.col("era"))
+    return MergeTable(spark, f"{folder}/era_zone_period_merged", schema, "era")
 
 
 def merge_trip_deliveries(table: MergeTable, raw: DataFrame) -> list[str]:

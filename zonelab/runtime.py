@@ -8,11 +8,12 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from zonelab.settings import LIMITS, SHARED_FOLDER_SETTING
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,10 +45,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Materialize a frame, and work out the named aggregates of its rows in the same job."""
+def materialize_measuring(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Materialize a frame, and work out the named SQL aggregates of its rows in the same job."""
     seen = Observation()
-    watched = frame.observe(seen, *(figure.alias(name) for name, figure in aggregates.items()))
+    watched = frame.observe(seen, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
     return materialize(watched), seen.get
 
 
@@ -80,6 +81,25 @@ def literal_frame(
     return spark.createDataFrame(arrow_table(records, schema), schema)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session on the same cluster, with settings and views that do not touch the caller's."""
+    session = spark.newSession()
+    limits = {limit.setting: limit.value(spark) for limit in LIMITS}
+    for name, value in (limits | dict(settings)).items():
+        session.conf.set(name, value)
+    return session
+
+
+def hand_over(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a frame of another session."""
+    name = f"zonelab_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, and return their results in the given order."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

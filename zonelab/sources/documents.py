@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonelab.functions.labels import quoted
+from zonelab.functions.nesting import ordered_list
 from zonelab.sources.files import Folder
 
 _STRICT_JSON = {
@@ -16,29 +18,25 @@ _STRICT_JSON = {
 
 
 def write_documents(
-    rows: DataFrame, path: str, name: Column | str, content: Column, *, replace_all: bool = False
-) -> list[str]:
-    """Write ``content`` as one JSON file per row, and return the files' names.
+    rows: DataFrame, path: str, name: str, content: str = "struct(*)", *, replace_all: bool = False
+) -> None:
+    """Write one JSON file per row. ``name`` is SQL for its file name within ``path``.
 
-    ``name`` is the file name within ``path``: a text for a single row, or a column that differs
-    from row to row. Executors write the files, which are then renamed into place, so no reader
-    sees half a document. With ``replace_all``, the folder holds only these documents afterwards.
+    Executors write the files, which are then renamed into place, so no reader sees half a
+    document. With ``replace_all``, the folder holds only these documents afterwards.
     """
-    documents = rows.select(
-        F.lit(name).alias("name"),
-        F.to_json(content, {"ignoreNullFields": "false"}).alias("body"),
+    documents = rows.selectExpr(f"{name} AS name", f"{content} AS content").selectExpr(
+        "name", "to_json(content, map('ignoreNullFields', 'false')) AS body"
     )
     if replace_all:
         _write_by_name(documents.limit(0), path)
     folder = Folder(rows.sparkSession, path)
-    names = []
     with folder.scratch() as draft:
         _write_by_name(documents, f"{path}/{draft}")
         for partition in folder.entries(draft):
             (file,) = folder.entries(f"{draft}/{partition}")
-            names.append(unquote(partition.removeprefix("name=")))
-            folder.move(f"{draft}/{partition}/{file}", names[-1], replace=True)
-    return names
+            target = unquote(partition.removeprefix("name="))
+            folder.move(f"{draft}/{partition}/{file}", target, replace=True)
 
 
 def _write_by_name(documents: DataFrame, path: str) -> None:
@@ -49,7 +47,7 @@ def _write_by_name(documents: DataFrame, path: str) -> None:
 def read_documents(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """The named files of a folder as rows of ``doc_path`` and unparsed ``body``."""
     files = spark.read.text([f"{path}/{name}" for name in names], wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("doc_path"), F.col("value").alias("body"))
+    return files.selectExpr("_metadata.file_path AS doc_path", "value AS body")
 
 
 def parse_bodies(documents: DataFrame, schema: str) -> DataFrame:
@@ -59,36 +57,19 @@ def parse_bodies(documents: DataFrame, schema: str) -> DataFrame:
     Parsing the body inside an envelope, whose last field has to be reached, rules out both.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}')),
-        f"values array<struct<{schema}>>, closed boolean, damage string",
+        F.concat(F.lit('{"parsed":['), "body", F.lit('],"closed":true}')),
+        f"parsed array<struct<{schema}>>, closed boolean, damage string",
         _STRICT_JSON,
     )
-    whole = F.col("closed") & F.col("damage").isNull() & (F.size("values") == 1)
+    whole = "closed AND damage IS NULL AND size(parsed) = 1"
     others = [name for name in documents.columns if name != "body"]
     # A generator parses once per row, however many later filters look at the document.
-    return documents.select(*others, F.inline(F.array(envelope))).select(
-        *others, F.when(whole, F.get("values", 0)).alias("document")
+    return documents.select(*others, F.inline(F.array(envelope))).selectExpr(
+        *others, f"if({whole}, parsed[0], NULL) AS document"
     )
 
 
-def ordered_list(item: Column, *order: Column | str) -> Column:
-    """Aggregate a bounded group to the list of its items, ascending by ``order``."""
-    keys = [(F.col(key) if isinstance(key, str) else key) for key in order]
-    entry = F.struct(*(key.alias(f"key_{n}") for n, key in enumerate(keys)), item.alias("item"))
-    return F.sort_array(F.collect_list(entry))["item"]
-
-
-def ordered_map(key: str, value: Column, *order: Column | str) -> Column:
-    """Aggregate a bounded group to a map, listed by ``order`` or else by its keys."""
-    entry = F.struct(F.struct(*(order or [key])).alias("place"), F.struct(key, value).alias("item"))
-
-    def compare(a: Column, b: Column) -> Column:
-        return (a["place"] > b["place"]).cast("int") - (a["place"] < b["place"]).cast("int")
-
-    return F.map_from_entries(F.array_sort(F.collect_list(entry), compare)["item"])
-
-
-def write_report(rows: DataFrame, path: str, name: str, *order: Column | str) -> None:
+def write_report(rows: DataFrame, path: str, file: str, *order: str) -> None:
     """Write the few rows of a summary as one JSON array of records, ascending by ``order``."""
-    records = rows.agg(ordered_list(F.struct(*rows.columns), *order).alias("records"))
-    write_documents(records, path, name, F.col("records"))
+    records = rows.selectExpr(f"{ordered_list('struct(*)', *order)} AS records")
+    write_documents(records, path, quoted(file), "records")

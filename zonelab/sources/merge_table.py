@@ -3,11 +3,11 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonelab.runtime import materialize
+from zonelab.runtime import materialize_measuring
 from zonelab.sources.files import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -21,7 +21,7 @@ class MergeTable:
     whole or not at all, so a run that stops anywhere leaves the table and its record in step.
     There must be one writer at a time.
 
-    ``partition`` gives each row's partition: a few short, non-null names or numbers.
+    ``partition`` is SQL for each row's partition: a few short, non-null names or numbers.
     """
 
     def __init__(
@@ -29,7 +29,7 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        partition: Column | None = None,
+        partition: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -58,13 +58,14 @@ class MergeTable:
         if delivery in self._commit["deliveries"]:
             return False
         if self._partition is None:
-            part, touched = F.lit("all"), ["all"]
+            part, touched = "'all'", ["all"]
         else:
-            changes, part = materialize(changes), self._partition.cast("string")
-            touched = [row[0] for row in changes.select(part).distinct().collect()]
+            part = f"string({self._partition})"
+            changes, seen = materialize_measuring(changes, partitions=f"collect_set({part})")
+            touched = list(seen["partitions"])
 
         copy = self._folder.new_name("data/")
-        merged = combine(self._read(touched), changes).withColumn("part", part)
+        merged = combine(self._read(touched), changes).withColumn("part", F.expr(part))
         merged.write.parquet(f"{self._folder.path}/{copy}", partitionBy="part")
 
         partitions = {n: c for n, c in self._commit["partitions"].items() if n not in touched}

@@ -4,17 +4,12 @@ Every document holds a summary whose size is set by the grid, the zones or the n
 never by the number of trips.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelab.functions.labels import display_name, label_position
-from zonelab.sources.documents import (
-    ordered_list,
-    ordered_map,
-    parse_bodies,
-    read_documents,
-    write_documents,
-)
+from zonelab.functions.labels import display_name, label_position, quoted
+from zonelab.functions.nesting import ordered_list, ordered_map
+from zonelab.sources.documents import parse_bodies, read_documents, write_documents
 from zonelab.sources.files import Folder
 from zonelab.vocabulary import ERA_LABELS, PEAKS_FIRST, PERIODS
 
@@ -28,68 +23,53 @@ SWEEP_FILE = "sweep_summary.json"
 METRICS_FILE = "era_metrics.json"
 SUMMARY_FILE = "era_summary.json"
 
-_ROUTING_FIGURES = ("adaptive_km", "static_km", "reduction_pct", "n")
-_ERA_FIGURES = ("manhattan_share", "mean_radius_km", "avg_drift_km", "avg_gain_pct")
-_PERIOD_FIGURES = (
-    "trips",
-    "manhattan_share",
-    "entropy",
-    "mean_radius_km",
-    "adaptive_km",
-    "static_km",
-    "gain_pct",
-)
+_CENTROIDS = ordered_list("struct(cluster_id, centroid_lat, centroid_lon, trip_count)")
+_ERA_ORDER = label_position("era", ERA_LABELS)
 
 
-def _triples(*order: Column | str, only: Column | None = None) -> Column:
+def _triples(*order: str, only: str = "true") -> str:
     """Aggregate to a list of ``[lat, lon, trips]``. Variants let the count stay an integer."""
-    point = F.struct("lat", "lon", "trips")
-    listed = F.array_compact(ordered_list(point if only is None else F.when(only, point), *order))
-    return F.transform(listed, lambda p: F.array(*(v.cast("variant") for v in (p.lat, p.lon, p.trips))))
+    points = ordered_list(f"if({only}, struct(lat, lon, trips), NULL)", *order)
+    triple = "array(p.lat::variant, p.lon::variant, p.trips::variant)"
+    return f"transform(array_compact({points}), p -> {triple})"
 
 
-def _centroid_list() -> Column:
-    centroid = F.struct("cluster_id", "centroid_lat", "centroid_lon", "trip_count")
-    return ordered_list(centroid, "cluster_id").alias("centroids")
-
-
-def _by_period(value: Column) -> Column:
-    return ordered_map("period", value, label_position(F.col("period"), PERIODS))
+def _by_period(value: str) -> str:
+    return ordered_map("period", value, label_position("period", PERIODS))
 
 
 def write_heat_layers(cells: DataFrame, folder: str, *, replace_all: bool = True) -> None:
     """One document per period: its largest count, and its cells from the busiest down."""
-    layers = cells.groupBy(F.col("time_period").alias("period")).agg(
-        F.max("trips").alias("max"), _triples(-F.col("trips")).alias("cells")
+    layers = cells.groupBy(F.expr("time_period AS period")).agg(
+        F.expr("max(trips) AS max"), F.expr(f"{_triples('-trips')} AS cells")
     )
-    name, content = F.format_string("%s.json", "period"), F.struct(*layers.columns)
-    write_documents(layers, f"{folder}/{HEAT_FOLDER}", name, content, replace_all=replace_all)
+    write_documents(layers, f"{folder}/{HEAT_FOLDER}", "period || '.json'", replace_all=replace_all)
 
 
 def write_period_layouts(centers: DataFrame, folder: str) -> None:
     """One centroid document for each ``time_period`` given, with the ``k`` that was asked for."""
-    layouts = centers.groupBy(F.col("time_period").alias("period"), "k").agg(_centroid_list())
-    name = F.concat_ws("/", "period", F.lit(CENTROID_FILE))
-    write_documents(layouts, f"{folder}/{PERIOD_LAYOUT_FOLDER}", name, F.struct(*layouts.columns))
+    layouts = centers.groupBy(F.expr("time_period AS period"), "k").agg(
+        F.expr(f"{_CENTROIDS} AS centroids")
+    )
+    write_documents(layouts, f"{folder}/{PERIOD_LAYOUT_FOLDER}", f"period || '/{CENTROID_FILE}'")
 
 
 def read_period_layouts(spark: SparkSession, folder: str) -> DataFrame:
     """The ``time_period`` and unparsed ``body`` of each centroid document saved in a folder."""
     layouts = Folder(spark, f"{folder}/{PERIOD_LAYOUT_FOLDER}")
     names = [name for period in PERIODS if layouts.exists(name := f"{period}/{CENTROID_FILE}")]
-    period = F.element_at(F.split("doc_path", "/"), -2)
-    return read_documents(spark, layouts.path, names).select(period.alias("time_period"), "body")
+    documents = read_documents(spark, layouts.path, names)
+    return documents.selectExpr("split_part(doc_path, '/', -2) AS time_period", "body")
 
 
 def write_routing_summary(gain: DataFrame, folder: str, baseline: str) -> None:
     """The gain of every period over the layout of ``baseline``, as one document."""
-    period = F.col("time_period")
-    result = F.struct(period.alias("period"), *_ROUTING_FIGURES)
-    summary = gain.agg(
-        F.lit(baseline).alias("static_baseline"),
-        ordered_list(result, label_position(period, PEAKS_FIRST)).alias("results"),
+    result = "struct(time_period AS period, adaptive_km, static_km, reduction_pct, n)"
+    summary = gain.selectExpr(
+        f"{quoted(baseline)} AS static_baseline",
+        f"{ordered_list(result, label_position('time_period', PEAKS_FIRST))} AS results",
     )
-    write_documents(summary, folder, ROUTING_FILE, F.struct(*summary.columns))
+    write_documents(summary, folder, quoted(ROUTING_FILE))
 
 
 def read_routing_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,48 +79,50 @@ def read_routing_summary(spark: SparkSession, folder: str) -> DataFrame:
         results array<struct<period string, n bigint, adaptive_km double, static_km double,
                              reduction_pct double>>"""
     summary = parse_bodies(read_documents(spark, folder, [ROUTING_FILE]), schema)
-    results = summary.select("document.static_baseline", F.inline("document.results"))
+    results = summary.selectExpr("document.static_baseline", "inline(document.results)")
     return results.withColumnRenamed("period", "time_period")
 
 
 def write_sweep_summary(sweep: DataFrame, chosen: DataFrame, folder: str) -> None:
     """Each swept period's scores by k, and the ``k`` that ``chosen`` gives for every period."""
     scores = sweep.groupBy("time_period").agg(
-        ordered_list(F.struct("k", "silhouette", "wssse"), "k").alias("scores")
+        F.expr(f"{ordered_list('struct(k, silhouette, wssse)')} AS scores")
     )
     periods = chosen.join(scores, "time_period", "left").withColumnRenamed("time_period", "period")
-    summary = periods.agg(
-        F.map_filter(_by_period(F.col("scores")), lambda _, s: s.isNotNull()).alias("results"),
-        _by_period(F.col("k")).alias("best_k"),
+    summary = periods.selectExpr(
+        f"map_filter({_by_period('scores')}, (period, tried) -> tried IS NOT NULL) AS results",
+        f"{_by_period('k')} AS best_k",
     )
-    write_documents(summary, folder, SWEEP_FILE, F.struct(*summary.columns))
+    write_documents(summary, folder, quoted(SWEEP_FILE))
 
 
 def write_era_layouts(centers: DataFrame, folder: str) -> None:
     """One centroid document per era and period; ``k`` is its number of centers."""
-    layouts = centers.groupBy("era", "period").agg(F.count("*").alias("k"), _centroid_list())
-    name = F.concat_ws("/", "era", "period", F.lit(CENTROID_FILE))
-    content = F.struct(*layouts.columns)
-    write_documents(layouts, f"{folder}/{ERA_LAYOUT_FOLDER}", name, content, replace_all=True)
+    layouts = centers.groupBy("era", "period").agg(
+        F.expr("count(*) AS k"), F.expr(f"{_CENTROIDS} AS centroids")
+    )
+    name = f"concat_ws('/', era, period, '{CENTROID_FILE}')"
+    write_documents(layouts, f"{folder}/{ERA_LAYOUT_FOLDER}", name, replace_all=True)
 
 
 def write_map_layers(points: DataFrame, centers: DataFrame, folder: str) -> None:
     """One document per era, with the zone demand and loaded centers of each period with demand."""
-    marks = points.selectExpr(
-        "era", "period", "'zones' AS layer", "round(lat, 5) AS lat", "round(lon, 5) AS lon", "trips"
-    ).union(
-        centers.selectExpr("era", "period", "'centroids'", "centroid_lat", "centroid_lon", "trip_count")
+    zones = points.selectExpr(
+        "era", "period", "true AS is_zone", "round(lat, 5) AS lat", "round(lon, 5) AS lon", "trips"
+    )
+    sites = centers.selectExpr(
+        "era", "period", "false", "centroid_lat", "centroid_lon", "trip_count"
     )
-    layers = ("centroids", "zones")
+    layers = {"centroids": "NOT is_zone", "zones": "is_zone"}
     maps = (
-        marks.groupBy("era", "period")
-        .agg(*(_triples(only=F.col("layer") == layer).alias(layer) for layer in layers))
-        .where(F.size("zones") > 0)
-        .groupBy("era", display_name(F.col("era"), ERA_LABELS).alias("label"))
-        .agg(*(_by_period(F.col(layer)).alias(layer) for layer in layers))
+        zones.union(sites)
+        .groupBy("era", "period")
+        .agg(*(F.expr(f"{_triples(only=test)} AS {layer}") for layer, test in layers.items()))
+        .where("size(zones) > 0")
+        .groupBy("era", F.expr(f"{display_name('era', ERA_LABELS)} AS label"))
+        .agg(*(F.expr(f"{_by_period(layer)} AS {layer}") for layer in layers))
     )
-    name, content = F.format_string("%s.json", "era"), F.struct(*maps.columns)
-    write_documents(maps, f"{folder}/{MAP_FOLDER}", name, content, replace_all=True)
+    write_documents(maps, f"{folder}/{MAP_FOLDER}", "era || '.json'", replace_all=True)
 
 
 def read_map_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,33 +130,36 @@ def read_map_layers(spark: SparkSession, folder: str) -> DataFrame:
     layer = "map<string, array<array<double>>>"
     schema = f"era string, label string, centroids {layer}, zones {layer}"
     names = Folder(spark, folder).entries(MAP_FOLDER)
+    labels = ("era", "label", "period", "layer")
     return (
         parse_bodies(read_documents(spark, f"{folder}/{MAP_FOLDER}", names), schema)
         .select("document.*")
         .unpivot(["era", "label"], ["centroids", "zones"], "layer", "periods")
         .selectExpr("*", "explode(periods) AS (period, triples)")
-        .selectExpr("era", "label", "period", "layer", "explode(triples) AS triple")
-        .selectExpr("* EXCEPT (triple)", "triple[0] lat", "triple[1] lon", "bigint(triple[2]) trips")
+        .selectExpr(*labels, "explode(triples) AS triple")
+        .selectExpr(*labels, "triple[0] AS lat", "triple[1] AS lon", "bigint(triple[2]) AS trips")
     )
 
 
 def write_era_metrics(metrics: DataFrame, periods: DataFrame, folder: str) -> None:
     """One document nested by scope and era, with each era's rollups and its ``per_period`` rows."""
+    period = """
+        struct(trips, manhattan_share, entropy, mean_radius_km, adaptive_km, static_km, gain_pct)"""
+    era = "struct(manhattan_share, mean_radius_km, avg_drift_km, avg_gain_pct, per_period)"
     keys = ["study_scope", "era"]
-    details = periods.groupBy(keys).agg(_by_period(F.struct(*_PERIOD_FIGURES)).alias("per_period"))
-    era, era_order = F.struct(*_ERA_FIGURES, "per_period"), label_position(F.col("era"), ERA_LABELS)
     document = (
-        metrics.join(details, keys)
+        periods.groupBy(keys)
+        .agg(F.expr(f"{_by_period(period)} AS per_period"))
+        .join(metrics, keys)
         .groupBy("study_scope")
-        .agg(ordered_map("era", era, era_order).alias("eras"))
-        .agg(ordered_map("study_scope", F.col("eras")).alias("scopes"))
+        .agg(F.expr(f"{ordered_map('era', era, _ERA_ORDER)} AS eras"))
+        .selectExpr(f"{ordered_map('study_scope', 'eras', 'study_scope')} AS scopes")
     )
-    write_documents(document, folder, METRICS_FILE, F.col("scopes"))
+    write_documents(document, folder, quoted(METRICS_FILE), "scopes")
 
 
 def write_era_summary(summary: DataFrame, contrasts: DataFrame, folder: str) -> None:
     """The comparison's findings as one document: a record per era, and a record per contrast."""
-    eras = ordered_list(F.struct(*summary.columns), label_position(F.col("era"), ERA_LABELS))
-    listed = contrasts.agg(ordered_list(F.struct(*contrasts.columns), "contrast")).scalar()
-    document = summary.agg(eras.alias("eras")).withColumn("contrasts", listed)
-    write_documents(document, folder, SUMMARY_FILE, F.struct(*document.columns))
+    listed = contrasts.selectExpr(ordered_list("struct(*)")).scalar()
+    eras = summary.selectExpr(f"{ordered_list('struct(*)', _ERA_ORDER)} AS eras")
+    write_documents(eras.withColumn("contrasts", listed), folder, quoted(SUMMARY_FILE))

@@ -10,7 +10,7 @@ from zonelab.operators.demand import heat_cells, pickups_per_cell
 from zonelab.operators.feeds import ZONE_FEEDS, count_pickups, harmonize, place_counts
 from zonelab.operators.joins import join_lookup
 from zonelab.operators.trips import label_trips
-from zonelab.operators.zones import shape_centroids
+from zonelab.operators.zones import shape_centroids, zone_shapes
 from zonelab.runtime import materialize, output_folder
 from zonelab.sources.inputs import read_eras, read_input, stream_input
 from zonelab.sources.publications import write_heat_layers
@@ -63,9 +63,9 @@ def stream_hourly_zone_demand(
     pickups = (
         stream_input(spark, data_dir, era, files_per_batch)
         .where(feed.in_era())
-        .select(F.col(feed.pickup).alias("zone_id"), hour_start(F.col(feed.time)).alias("hour_start"))
+        .selectExpr(f"{feed.pickup} AS zone_id", f"{hour_start(feed.time)} AS hour_start")
     )
-    known = shape_centroids(read_input(spark, data_dir, "taxi_zones")).select("zone_id")
+    known = zone_shapes(read_input(spark, data_dir, "taxi_zones")).select("zone_id")
     keys = ["zone_id", "hour_start"]
     counts = (
         join_lookup(pickups, known, ["zone_id"], "left_semi")
@@ -73,7 +73,7 @@ def stream_hourly_zone_demand(
         .agg(F.count("*").alias("trips"))
     )
     folder = output_folder(spark, output_dir)
-    return keep_current(counts, keys, folder, "live_zone_hours", partition=F.month("hour_start"))
+    return keep_current(counts, keys, folder, "live_zone_hours", partition="month(hour_start)")
 
 
 def stream_era_zone_period(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonelab.functions.calendar import week_start
 from zonelab.operators.clustering.membership import absorb_points
 from zonelab.operators.gain import dispatch_gain
-from zonelab.operators.trips import label_trips
+from zonelab.operators.trips import label_trips, pickup_points, timed
 from zonelab.runtime import cached, output_folder
 from zonelab.sources.inputs import read_trip_layouts, stream_input
 from zonelab.sources.merge_table import MergeTable
@@ -21,11 +21,8 @@ def stream_dispatch_gain(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Monitor, week by week, whether per-period zones still beat the morning's layout."""
-    weekly = (
-        label_trips(stream_input(spark, data_dir, "raw_trips", files_per_batch))
-        .where(F.col("pickup_datetime").isNotNull())
-        .withColumn("week_start", week_start(F.col("pickup_datetime")))
-    )
+    trips = timed(label_trips(stream_input(spark, data_dir, "raw_trips", files_per_batch)))
+    weekly = trips.withColumn("week_start", F.expr(week_start("pickup_datetime")))
     keys = ["week_start", "time_period"]
     gain = dispatch_gain(weekly, read_trip_layouts(spark, data_dir), by=keys)
     return keep_current(gain, keys, output_folder(spark, output_dir), "live_weekly_gain")
@@ -54,6 +51,6 @@ def stream_layout_refit(
                 table.merge(f"{month} in batch {batch_no}", delivery, follow)
 
     trips = label_trips(stream_input(spark, data_dir, "raw_trips"), "file_month")
-    pickups = trips.selectExpr("file_month", "time_period", "pickup_lat AS lat", "pickup_lon AS lon")
+    pickups = pickup_points(trips, "file_month")
     catch_up(pickups.writeStream.foreachBatch(apply_deliveries), folder, name)
     return table.read()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from zonelab.runtime import materialize
@@ -25,7 +25,7 @@ def keep_current(
     folder: str,
     name: str,
     *,
-    partition: Column | None = None,
+    partition: str | None = None,
     finish: Callable[[DataFrame], DataFrame] = lambda changes: changes,
     after_batch: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
