@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonelab.functions.labels import label_array, label_position
 from zonelab.functions.vectors import nearest_km, sites_on_sphere
-from zonelab.vocabulary import PERIODS
+from zonelab.vocabulary import PEAKS_FIRST, PERIODS
 
 
 def pack_sites(centers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,6 +67,12 @@ def mean_drift(drift: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs.groupBy(*keys).agg(F.expr("avg(drift_km) AS avg_drift_km"))
 
 
+def drift_report(layouts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drift to the meter between the layouts that each group has, with its largest marked."""
+    known = period_drift(layouts, keys).where("drift_km IS NOT NULL")
+    return mark_largest(known.withColumn("drift_km", F.round("drift_km", 3)), keys, PEAKS_FIRST)
+
+
 def mark_largest(drift: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Set ``is_largest`` on each group's widest drift, read forward in ``order``; first on ties."""
     a, b = (F.expr(label_position(name, order)) for name in ("period_a", "period_b"))

@@ -8,15 +8,15 @@ extra *pool* node that receives a copy of whatever flows into those nodes and ha
 A step is then one join and one sum, and several steps run as a single job between checkpoints.
 """
 
-import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.operators.graph import node_degrees
-from zonelab.operators.joins import join_lookup
+from zonelab.operators.joins import NARROW_ROW_BYTES, join_lookup
 from zonelab.runtime import cached, hand_over, materialize, materialize_measuring, side_session
 
 DAMPING = 0.85
@@ -49,6 +49,7 @@ def pagerank(
     # a step shuffles only partial sums. Adaptive planning would undo that.
     settings = {
         "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": size["edges"] // EDGES_PER_PARTITION + 1,
     }
     stored = hand_over(stored, side_session(edges.sparkSession, settings))
@@ -70,13 +71,13 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     Every node, pools included, also has one link to itself with ``own`` set to 1. It brings the
     node's ``base`` and ``start`` rank, and the ``stake`` that its change has in the stop rule.
     """
-    graphs = nodes.groupBy("graph").agg(
+    pools = nodes.groupBy("graph").agg(
         F.expr("-1 - min(id) AS pool"),
         F.expr("1 / count(*) AS even"),
         F.expr("count_if(out_edges = 0) / count(*) AS stranded"),
     )
-    graphs = materialize(graphs)
-    members = join_lookup(nodes, graphs, ["graph"]).selectExpr(
+    pools, size = materialize_measuring(pools, bytes=f"count(*) * {NARROW_ROW_BYTES}")
+    members = join_lookup(nodes, pools, ["graph"], lookup_bytes=size["bytes"]).selectExpr(
         "*", "if(out_edges = 0, array(id, pool), array(id)) AS receivers"
     )
     senders = nodes.selectExpr("graph", "node AS src", "id AS sender", "out_volume")
@@ -89,7 +90,7 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     )
     selves = (
         members.selectExpr("id AS src", "even AS start", "even AS stake")
-        .union(graphs.selectExpr("pool", "stranded", "0D"))
+        .union(pools.selectExpr("pool", "stranded", "0D"))
         .selectExpr("*", "src AS dst", "1D AS own", f"{1 - damping}D * start AS base")
     )
     return materialize(flows.unionByName(selves, allowMissingColumns=True).fillna(0.0))
@@ -105,13 +106,14 @@ def _iterate(
 
         changes = [f"(r{step} - r{step - 1})" for step in steps]
         sizes = [f"sum(stake * abs({change}))" for change in changes]
-        products = [f"sum({a} * {b})" for a in changes for b in changes if extrapolate]
+        pairs = combinations_with_replacement(changes, 2) if extrapolate else ()
+        products = [f"sum({a} * {b})" for a, b in pairs]
         figures = [figure or 0.0 for figure in history.selectExpr(*sizes, *products).first()]
         for step, size in zip(steps, figures):
             if size < tolerance:
                 return history.selectExpr("id", f"r{step} AS pagerank")
 
-        restart = _extrapolation(figures[len(steps) :]) if extrapolate else f"r{steps[-1]}"
+        restart = _extrapolation(steps, figures[len(steps) :]) if extrapolate else f"r{steps[-1]}"
         ranks = history.selectExpr("id", f"{restart} AS r0")
     raise NotSettledError(f"PageRank has not settled after {max_iterations} iterations")
 
@@ -132,15 +134,17 @@ def _take_steps(ranks: DataFrame, links: DataFrame, steps: range) -> DataFrame:
     return links.sparkSession.sql(f"WITH {', '.join(tables)} SELECT * FROM step_{steps[-1]}")
 
 
-def _extrapolation(products: Sequence[float]) -> str:
+def _extrapolation(steps: range, products: Sequence[float]) -> str:
     """SQL for the blend of the steps' ranks whose changes cancel best.
 
-    This is reduced rank extrapolation (Sidi, 2008). ``products`` are the inner products between
-    the steps' changes.
+    This is reduced rank extrapolation (Sidi, 2008). ``products`` are the upper triangle of the
+    inner products between the steps' changes.
     """
-    gram = np.reshape(products, (math.isqrt(len(products)), -1))
+    gram = np.zeros((len(steps), len(steps)))
+    upper = np.triu_indices(len(steps))
+    gram[upper] = gram.T[upper] = products
     norms = np.sqrt(np.diag(gram))
     balanced = gram / np.outer(norms, norms) + 1e-14 * np.eye(len(gram))
     weights = np.linalg.solve(balanced, 1 / norms) / norms
     blend = (weights / weights.sum()).tolist()
-    return " + ".join(f"{weight!r}D * r{step}" for step, weight in enumerate(blend, start=1))
+    return " + ".join(f"{weight!r}D * r{step}" for step, weight in zip(steps, blend))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonelab.functions.registry import register_functions
 from zonelab.operators.profiling import (
     approx_quartiles,
     describe,
@@ -9,7 +10,7 @@ from zonelab.operators.profiling import (
     period_totals,
     volume_overview,
 )
-from zonelab.operators.trips import plausible_trips, with_calendar
+from zonelab.operators.trips import clean_trips, plausible_trips, with_calendar
 from zonelab.plans.trips import read_trips
 from zonelab.sources.inputs import read_input
 
@@ -25,6 +26,16 @@ PROFILED_COLUMNS = (
     "pickup_dow",
 )
 
+PERIOD_SUMMARY = """
+    SELECT time_period, count(*) AS trips, avg(trip_distance) AS avg_dist,
+           avg(fare_amount) AS avg_fare, stddev_samp(fare_amount) AS fare_std,
+           try_divide(sum(trip_distance), sum(straight_km) / 1.609344) AS detour
+    FROM (SELECT *, period_of(pickup_hour) AS time_period,
+                 haversine_km(pickup_lat, pickup_lon, dropoff_lat, dropoff_lon) AS straight_km
+          FROM {trips})
+    GROUP BY time_period
+    ORDER BY trips DESC, time_period"""
+
 
 def trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, range and exact quartiles of each numeric column."""
@@ -42,6 +53,16 @@ def demand_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_overview(read_trips(spark, data_dir))
 
 
+def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period, busiest first: trips, their length and fare, and how roundabout they are.
+
+    ``detour`` is the miles driven over the straight-line miles. The job is written in SQL, as an
+    analyst would write it against the published ``cleaned_trips``.
+    """
+    register_functions(spark)
+    return spark.sql(PERIOD_SUMMARY, trips=clean_trips(read_input(spark, data_dir, "raw_trips")))
+
+
 def dataset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, their share, mean distance and mean fare, per period and overall."""
     return period_totals(read_trips(spark, data_dir))

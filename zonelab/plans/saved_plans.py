@@ -1,9 +1,8 @@
 """Jobs on the archive of saved zoning plans. An unreadable document never stops one of them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zonelab.operators.drift import mark_largest, period_drift
+from zonelab.operators.drift import drift_report
 from zonelab.operators.saved_layouts import (
     layout_entries,
     layout_sites,
@@ -13,7 +12,7 @@ from zonelab.operators.saved_layouts import (
 )
 from zonelab.plans.era_tables import read_era_demand
 from zonelab.sources.inputs import read_input
-from zonelab.vocabulary import PEAKS_FIRST, ZONE_COUNT
+from zonelab.vocabulary import ZONE_COUNT
 
 BY_PLAN = ("plan_id",)
 
@@ -34,9 +33,7 @@ def pending_layouts(spark: SparkSession, data_dir: str, k: int = ZONE_COUNT) ->
 
 def zone_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each plan's centers move between periods, to the meter, and which pair moves most."""
-    drift = period_drift(layout_sites(_read_plans(spark, data_dir), BY_PLAN), BY_PLAN)
-    known = drift.dropna(subset="drift_km").withColumn("drift_km", F.round("drift_km", 3))
-    return mark_largest(known, BY_PLAN, PEAKS_FIRST)
+    return drift_report(layout_sites(_read_plans(spark, data_dir), BY_PLAN), BY_PLAN)
 
 
 def score_saved_plans(spark: SparkSession, data_dir: str) -> DataFrame:

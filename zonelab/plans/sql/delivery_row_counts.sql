@@ -1,0 +1,8 @@
+-- The rows of each loaded feed, per monthly delivery and in all.
+-- uses: ride_hail_2019
+SELECT tbl, file_month, count(*) AS month_rows,
+       (sum(count(*)) OVER (PARTITION BY tbl))::BIGINT AS table_rows
+FROM (SELECT 'yellow_2024' AS tbl, file_month FROM yellow_2024
+      UNION ALL SELECT 'fhvhv_2019', file_month FROM ride_hail_2019
+      UNION ALL SELECT 'fhvhv_2024', file_month FROM fhvhv_2024)
+GROUP BY tbl, file_month

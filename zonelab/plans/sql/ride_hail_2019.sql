@@ -1,0 +1,5 @@
+-- The ride-hail feed of 2019 as one table, in the types of its later deliveries.
+SELECT * REPLACE (airport_fee::DOUBLE AS airport_fee, wav_match_flag::VARCHAR AS wav_match_flag)
+FROM fhvhv_2019_early
+UNION ALL
+SELECT * FROM fhvhv_2019_later

@@ -11,6 +11,7 @@ from zonelab.operators.clustering.kmeans import standardized_kmeans
 from zonelab.operators.clustering.points import Group
 from zonelab.operators.clustering.quality import sweep_zone_counts
 from zonelab.operators.clustering.scaling import Scaling, measure_scaling
+from zonelab.operators.drift import drift_report, pack_sites
 from zonelab.operators.gain import dispatch_gain
 from zonelab.operators.saved_layouts import REUSE, layout_entries, parse_layouts, reuse_status
 from zonelab.operators.trips import pickup_points
@@ -48,8 +49,9 @@ class ZoningStudy:
         """Every center, whether this run reused or fitted it, and its period's gain."""
         reused = F.col("time_period").isin(list(self.reused_periods))
         status = F.when(reused, "reused").otherwise("fitted").alias("status")
-        centers = self.centers.select("time_period", "cluster_id", status, "centroid_lat", "centroid_lon")
-        return centers.join(self.gain, "time_period")
+        return self.centers.select(
+            "time_period", "cluster_id", status, "centroid_lat", "centroid_lon"
+        ).join(self.gain, "time_period")
 
     def cluster_report(self) -> DataFrame:
         """Every cluster's size, mean distance, fare and position, and its period's gain."""
@@ -60,6 +62,11 @@ class ZoningStudy:
         )
         return clusters.join(self.gain, "time_period")
 
+    def drift_report(self) -> DataFrame:
+        """How far the centers move between every two periods, and which pair moves most."""
+        centers = self.centers.selectExpr("*", "time_period AS period", "0 AS study")
+        return drift_report(pack_sites(centers, ["study"]), ["study"]).drop("study")
+
     def sweep_report(self) -> DataFrame:
         """The scores of every k tried, for the periods that this run or an earlier one swept."""
         sweep = read_if_present(self.gain.sparkSession, self.folder, SWEEP_FOLDER, _SWEEP_SCHEMA)
@@ -131,3 +138,10 @@ def temporal_zoning_sweep(
 ) -> DataFrame:
     """Try 10, 15, 20 and 25 zones per period, and publish each period's best by silhouette."""
     return study_raw_trips(spark, data_dir, output_dir, k=None).sweep_report()
+
+
+def temporal_zoning_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = ZONE_COUNT
+) -> DataFrame:
+    """How far the study's own zones move between periods. Finished periods are not fitted again."""
+    return study_raw_trips(spark, data_dir, output_dir, k).drift_report()

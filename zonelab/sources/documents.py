@@ -28,22 +28,20 @@ def write_documents(
     documents = rows.selectExpr(f"{name} AS name", f"{content} AS content").selectExpr(
         "name", "to_json(content, map('ignoreNullFields', 'false')) AS body"
     )
-    if replace_all:
-        _write_by_name(documents.limit(0), path)
     folder = Folder(rows.sparkSession, path)
     with folder.scratch() as draft:
-        _write_by_name(documents, f"{path}/{draft}")
+        if replace_all:
+            column, value = draft.split("=")
+            writer = documents.withColumn(column, F.lit(value)).write.partitionBy(column, "name")
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path, "none")
+        else:
+            documents.write.partitionBy("name").text(f"{path}/{draft}", compression="none")
         for partition in folder.entries(draft):
             (file,) = folder.entries(f"{draft}/{partition}")
             target = unquote(partition.removeprefix("name="))
             folder.move(f"{draft}/{partition}/{file}", target, replace=True)
 
 
-def _write_by_name(documents: DataFrame, path: str) -> None:
-    writer = documents.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("name").text(path, compression="none")
-
-
 def read_documents(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """The named files of a folder as rows of ``doc_path`` and unparsed ``body``."""
     files = spark.read.text([f"{path}/{name}" for name in names], wholetext=True)

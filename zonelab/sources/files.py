@@ -76,8 +76,8 @@ class Folder:
 
     @contextmanager
     def scratch(self) -> Iterator[str]:
-        """A new name that readers of the folder skip, discarded at the end of the block."""
-        name = self.new_name("_draft-")
+        """A new name of the form ``draft=<id>``, discarded at the end of the block."""
+        name = self.new_name("draft=")
         try:
             yield name
         finally:
