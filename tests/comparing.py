@@ -19,7 +19,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows in an order that the last digits of computed numbers do not affect."""
-    exact_first = sorted(range(table.num_columns), key=lambda n: pa.types.is_floating(table[n].type))
+    is_float = [pa.types.is_floating(kind) for kind in table.schema.types]
+    exact_first = sorted(range(table.num_columns), key=is_float.__getitem__)
 
     def place(row: tuple) -> list:
         values = (row[n] for n in exact_first)

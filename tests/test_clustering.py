@@ -9,7 +9,11 @@ from tests import brute_force
 from tests.comparing import assert_same_rows
 from zonelab.functions.geo import Plane
 from zonelab.operators.clustering.fits import best_fits, center_rows
-from zonelab.operators.clustering.kmeans import refine_weighted, standardized_kmeans, weighted_kmeans
+from zonelab.operators.clustering.kmeans import (
+    refine_weighted,
+    standardized_kmeans,
+    weighted_kmeans,
+)
 from zonelab.operators.clustering.lloyd import StopRule
 from zonelab.operators.clustering.quality import layout_quality, mark_best_k, sweep_zone_counts
 from zonelab.operators.clustering.scaling import measure_scaling
@@ -68,7 +72,7 @@ def test_starts_are_drawn_by_weight_and_then_by_weighted_squared_distance(frame)
     points = frame(WEIGHTED, [("a", 0, 0, 6), ("a", 0, 1, 3), ("a", 0, 3, 1)])
     fits = weighted_kmeans(points, ["g"], ks=[2], restarts=2000, plane=UNIT).collect()
     drawn = Counter(tuple(start.lon for start in fit.starts) for fit in fits)
-    chances = {(0, 1): 0.6 * 3 / 12, (0, 3): 0.6 * 9 / 12, (1, 0): 0.3 * 6 / 10, (3, 1): 0.1 * 2 / 11}
+    chances = {(0, 1): 0.6 / 4, (0, 3): 0.6 * 3 / 4, (1, 0): 0.3 * 6 / 10, (3, 1): 0.1 * 2 / 11}
     for pair, chance in chances.items():
         assert drawn[pair] == pytest.approx(2000 * chance, abs=4 * (2000 * chance) ** 0.5)
 

@@ -27,9 +27,10 @@ def outcomes(request, spark) -> Iterator[dict[str, Future]]:
             actual = JOBS[job](spark, data_dir).toArrow()
         return actual, run_sql(data_dir, plain_sql(job))
 
-    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [it.callspec.params for it in request.session.items if it.module is request.module]
+    selected = [case["job"] for case in cases if case["outcomes"] == request.param]
     with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {c["job"]: pool.submit(run, c["job"]) for c in chosen if c["outcomes"] == request.param}
+        yield {job: pool.submit(run, job) for job in selected}
         pool.shutdown(cancel_futures=True)
 
 

@@ -80,7 +80,8 @@ def test_trees_follow_the_peak_that_linear_models_miss(spark, planted_dir, out):
     importances = read_json(out, "feature_importance.json")
     assert {entry["display_name"] for entry in importances[:3]} == {"Latitude", "Longitude", "Hour"}
     assert sum(entry["importance_gain"] for entry in importances) == pytest.approx(1)
-    assert [entry["weight_rank"] for entry in read_json(out, "linear_weights.json")] == [*range(1, 7)]
+    ranks = [entry["weight_rank"] for entry in read_json(out, "linear_weights.json")]
+    assert ranks == [1, 2, 3, 4, 5, 6]
 
 
 def test_the_forecast_is_accurate_on_months_it_never_saw(spark, planted_dir):

@@ -2,8 +2,10 @@
 
 import math
 
+import numpy as np
 import pytest
 
+from tests.brute_force import nearest_km
 from tests.comparing import assert_same_rows, run_sql
 from zonelab.functions.geo import Plane
 from zonelab.jobs import JOBS
@@ -20,13 +22,18 @@ TRIPS = "time_period string, pickup_lat double, pickup_lon double"
 KM_PER_DEGREE = 111.194927
 
 
+def search(index: CenterIndex, trips):
+    return index.attach(trips, "pickup_lat", "pickup_lon", cluster_id="center", distance="km")
+
+
 @pytest.mark.usefixtures("either_join")
 def test_lowest_id_wins_ties_and_missing_layouts_or_positions_give_null(frame):
     centers = frame(CENTERS, [("A", 9, 0, 1), ("A", 4, 0, 1), ("A", 1, 0, 5), ("B", 2, 0, -179)])
-    spots = [("A", 0, 0), ("B", 0, 179), ("C", 0, 0), (None, 0, 0), ("A", None, 0), ("A", 0, math.nan)]
+    spots = [("A", 0, 0), ("B", 0, 179)]
+    spots += [("C", 0, 0), (None, 0, 0), ("A", None, 0), ("A", 0, math.nan)]
     trips = frame(f"no int, {TRIPS}", [(no, *spot) for no, spot in enumerate(spots)])
-    found = CenterIndex(centers, ["time_period"]).attach(trips, "c", "pickup_lat", "pickup_lon")
-    assert [row[1:] for row in sorted(found.select("no", "c.cluster_id", "c.distance").collect())] == [
+    found = search(CenterIndex(centers, ["time_period"]), trips)
+    assert [row[-2:] for row in sorted(found.collect())] == [
         (4, pytest.approx(KM_PER_DEGREE)),
         (2, pytest.approx(2 * KM_PER_DEGREE)),
         *[(None, None)] * 4,
@@ -37,8 +44,18 @@ def test_lowest_id_wins_ties_and_missing_layouts_or_positions_give_null(frame):
 def test_a_flat_index_ignores_an_axis_without_scale(frame):
     centers = on_plane(frame(CENTERS, [("A", 1, 2, 0), ("A", 2, 1, 50)]), Plane(0, 0, 3.0, 0.0))
     index = CenterIndex(centers, ["time_period"], flat=True)
-    found = index.attach(frame(TRIPS, [("A", 0, 0)]), "c", "pickup_lat", "pickup_lon").first().c
-    assert (found.cluster_id, found.distance) == (2, 3.0)
+    assert search(index, frame(TRIPS, [("A", 0, 0)])).first().center == 2
+
+
+@pytest.mark.parametrize("count", [1, 32, 300], ids=["one center", "inlined", "joined"])
+def test_layouts_of_any_size_agree_with_brute_force(frame, count):
+    rng = np.random.default_rng(count)
+    spots, sites = (rng.uniform((40.5, -74.3), (40.9, -73.7), (n, 2)) for n in (200, count))
+    centers = frame(CENTERS, [("A", -no, *site) for no, site in enumerate(sites)])
+    trips = frame(TRIPS, [("A", *spot) for spot in (*spots, *sites)])
+    found = search(CenterIndex(centers, ["time_period"]), trips).collect()
+    assert [row.km for row in found[:200]] == pytest.approx(nearest_km(spots, sites), rel=1e-9)
+    assert [row[-2:] for row in found[200:]] == [(-no, 0) for no in range(count)]
 
 
 def test_gain_can_be_negative_zero_or_unknown(frame):

@@ -51,7 +51,8 @@ def test_an_hour_skipped_by_summer_time_keeps_its_wall_clock(evaluate):
 
 def test_a_year_ends_with_its_last_second(evaluate):
     times = [datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1), datetime(2025, 1, 1), None]
-    assert evaluate(calendar.in_year("v", 2024), "timestamp_ntz", times) == [False, True, False, None]
+    inside = evaluate(calendar.in_year("v", 2024), "timestamp_ntz", times)
+    assert inside == [False, True, False, None]
 
 
 def test_zone_ids_are_plain_integers_only(evaluate):
@@ -64,7 +65,8 @@ def test_zone_ids_are_plain_integers_only(evaluate):
 
 def test_labels_survive_quoting_and_fall_back_to_themselves(evaluate):
     names = {"it's": "back\\slash '15"}
-    assert evaluate(labels.display_name("v", names), "string", ["it's", "x"]) == [*names.values(), "x"]
+    shown = evaluate(labels.display_name("v", names), "string", ["it's", "x"])
+    assert shown == [*names.values(), "x"]
     assert evaluate(labels.label_position("v", "ba"), "string", "abc") == [2, 1, 0]
 
 

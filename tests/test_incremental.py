@@ -113,7 +113,9 @@ def test_the_backfill_reads_only_the_late_feed_and_applies_once(
         ("stream_era_zone_period", False),
     ],
 )
-def test_a_stream_cut_into_batches_resumes_after_a_stop(spark, town_dir, out, stop_at_commit, job, after):
+def test_a_stream_cut_into_batches_resumes_after_a_stop(
+    spark, town_dir, out, stop_at_commit, job, after
+):
     stop_at_commit(1 if after else 2, after=after)
     with pytest.raises(StreamingQueryException, match="stopped"):
         JOBS[job](spark, town_dir, out, files_per_batch=1)
@@ -144,7 +146,8 @@ def test_layouts_follow_deliveries_across_runs_and_stops(spark, tmp_path, out, s
     def deliver(*months: str) -> None:
         for month in months:
             rows = [row for row in tables["raw_trips"] if row["file_month"] == month]
-            town.write_file(tmp_path / "in/raw_trips.parquet" / f"{month}.parquet", "raw_trips", rows)
+            file = tmp_path / "in" / "raw_trips.parquet" / f"{month}.parquet"
+            town.write_file(file, "raw_trips", rows)
 
     deliver(town.MONTHS[0])
     assert_defined_result(spark, job, data_dir, out)

@@ -31,7 +31,8 @@ def test_several_graphs_in_several_partitions_each_solve_their_equations(frame,
     rng = np.random.default_rng(4)
     hub = rng.integers(1, 9, (30, 30)) * (rng.random((30, 30)) < 0.1)
     hub[:, 0], hub[25:], hub[0] = 1000, 0, 1
-    graphs = {"hub": hub, "loop": np.array([[3]]), "swing": np.array([[0, 1, 0], [1, 0, 0], [1, 0, 0]])}
+    swing = np.array([[0, 1, 0], [1, 0, 0], [1, 0, 0]])
+    graphs = {"hub": hub, "loop": np.array([[3]]), "swing": swing}
     rows = [(name, *pair, w[pair]) for name, w in graphs.items() for pair in zip(*w.nonzero())]
 
     edges = frame("name string, src bigint, dst bigint, weight bigint", rows)

@@ -60,7 +60,7 @@ def test_equal_values_get_a_histogram_one_unit_wide(frame):
     assert [tuple(row) for row in bins] == [(0, 1.5, 2.0, 0), (1, 2.0, 2.5, 3)]
 
 
-def test_sketched_quartiles_are_real_values_of_nearly_the_right_rank(spark, sample_dir, sample_trips):
+def test_sketched_quartiles_are_values_of_nearly_the_right_rank(spark, sample_dir, sample_trips):
     rows = exploration.approx_trip_quantiles(spark, sample_dir).collect()
     groups = {"ALL": sample_trips, **dict(list(sample_trips.groupby("time_period")))}
     assert len({row[:3] for row in rows}) == len(rows) == len(groups) * 2 * 3

@@ -12,9 +12,9 @@ from zonelab.operators.joins import join_lookup
 from zonelab.settings import BROADCAST_BYTES
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
+        result.explain(mode)
     return text.getvalue()
 
 
@@ -29,10 +29,15 @@ def test_cleaning_bounds_reach_parquet_and_unused_columns_are_not_read(spark, to
     assert not re.search("passenger_count|dropoff_datetime|file_month", plan)
 
 
-def test_both_nearest_centers_come_from_one_pass_without_a_shuffle(spark, town_dir):
-    operators = operators_of(JOBS["nearest_center"](spark, town_dir))
-    assert (operators.count("Scan"), operators.count("ArrowEvalPython")) == (1, 1)
-    assert "Exchange" not in operators
+def test_nearest_centers_need_no_join_no_shuffle_and_no_python(spark, sample_dir):
+    operators = operators_of(JOBS["nearest_center"](spark, sample_dir))
+    assert set(operators) == {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
+
+
+def test_the_generated_search_is_small_enough_for_the_jvm_to_compile(spark, sample_dir):
+    result = JOBS["nearest_center"](spark, sample_dir).where("adaptive_id = 3 OR static_km > 1")
+    (size,) = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
+    assert 0 < int(size) < 8000
 
 
 def test_the_spatial_join_shuffles_edges_but_no_points(spark, town_dir):
@@ -63,7 +68,7 @@ def test_saved_documents_are_parsed_once(spark, town_dir):
     assert plan_of(JOBS["zone_drift_report"](spark, town_dir)).count("from_json") == 1
 
 
-def test_a_hot_key_is_spread_over_tasks_when_its_lookup_cannot_be_broadcast(spark, frame, configure):
+def test_a_hot_key_is_spread_over_tasks_when_its_lookup_is_large(spark, frame, configure):
     configure(BROADCAST_BYTES.setting, 0)
     configure("spark.sql.shuffle.partitions", 48)
     configure("spark.sql.adaptive.enabled", False)

@@ -83,7 +83,8 @@ def test_publishing_trips_again_replaces_both_outputs(spark, sample_dir, town_di
     labeled = trips.trips_with_period(spark, town_dir, out)
     expected = run_sql(town_dir, plain_sql("trips_with_period"))
     assert_same_rows(labeled, expected)
-    assert_same_rows(spark.table("cleaned_trips"), expected.drop_columns(["time_period", "day_type"]))
+    unlabeled = expected.drop_columns(["time_period", "day_type"])
+    assert_same_rows(spark.table("cleaned_trips"), unlabeled)
 
 
 def test_rejected_rows_are_set_aside_with_their_reason(spark, town_dir, out):
@@ -103,7 +104,7 @@ def test_only_the_listed_partitions_are_replaced(spark, frame, out):
     assert file_stamps(out, "p=a") == untouched
 
 
-def test_heat_documents_hold_the_returned_cells_and_no_outdated_ones(spark, sample_dir, tmp_path, out):
+def test_heat_documents_hold_exactly_the_current_cells(spark, sample_dir, tmp_path, out):
     cells = grid.heat_layers(spark, sample_dir, out).toPandas()
     for period, rows in cells.groupby("time_period"):
         layer = read_json(out, "heat", f"{period}.json")
@@ -128,14 +129,15 @@ def test_only_one_complete_json_object_is_a_document(frame):
     whole = ['{"k": 1}', ' \n{ "other": [1], "k": 1 }\n']
     # Made-up damage.
     broken = [None, "", " ", "null", "1", '{"k": 1', '{"k": 1} x', '[{"k": 1}]', "{'k': 1}"]
-    broken += ['{"k": 1}{"k": 1}', '{"k": 1},{"k": 1}', '{"k": 1}]', '{"k": 1, "a": [', '{"k": NaN}']
+    broken += ['{"k": 1}{"k": 1}', '{"k": 1},{}', '{"k": 1}]', '{"k": 1, "a": [', '{"k": NaN}']
     bodies = frame("no int, body string", enumerate(whole + broken))
     parsed = [row.document for row in sorted(parse_bodies(bodies, "k bigint").collect())]
     assert parsed == [(1,)] * len(whole) + [None] * len(broken)
 
 
 def test_csv_keeps_order_and_every_kind_of_text(spark, frame, out):
-    texts = [None, "", " ", " a, b ", 'say "hi"', '""', "tail\\", "l1\nl2", "c\r\nr", "Sévi", "#", "null"]
+    texts = [None, "", " ", " a, b ", 'say "hi"', '""', "tail\\"]
+    texts += ["l1\nl2", "c\r\nr", "Sévi", "#", "null"]
     rows = [(number, text, number / 3) for number, text in enumerate(texts, start=1)]
     schema = "no bigint, text string, third double"
     for written in (rows[:2], rows[::-1]):

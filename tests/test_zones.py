@@ -16,7 +16,8 @@ def zones_around(frame):
     """For each spot of the town's plan, the sorted ids of the shapes around it."""
 
     def find(zones, spots, **options) -> list[list[int]]:
-        points = frame("no int, lon double, lat double", [(n, *place(*s)) for n, s in enumerate(spots)])
+        numbered = [(no, *place(*spot)) for no, spot in enumerate(spots)]
+        points = frame("no int, lon double, lat double", numbered)
         index = ZoneIndex(frame(INPUT_SCHEMAS["taxi_zones"], zones), **options)
         found = [[] for _ in spots]
         for row in index.join(points, "lat", "lon").collect():

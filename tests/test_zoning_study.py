@@ -49,7 +49,8 @@ def test_the_study_fits_publishes_and_scores_every_period(spark, sample_dir, out
         assert list(rows.cluster_id) == list(range(20))
         assert {rows.trip_count.sum()} == set(rows.n) == {len(pickups)}
         means = np.average(rows[[*CENTROID, "avg_distance", "avg_fare"]], 0, rows.trip_count)
-        assert means == pytest.approx(list(pickups[[*PICKUP, "trip_distance", "fare_amount"]].mean()))
+        overall = pickups[[*PICKUP, "trip_distance", "fare_amount"]].mean()
+        assert means == pytest.approx(list(overall))
         standardized_inertia(pickups, rows[CENTROID], 20)
         assert_gain(rows.iloc[0], pickups, rows[CENTROID], clusters["AM_PEAK"][CENTROID])
 
@@ -68,7 +69,8 @@ def test_a_restart_keeps_finished_periods_and_refits_the_rest(spark, town_dir, o
     # Made-up leftovers of a stopped run: finished, finished with another k, and cut off.
     center = '{"cluster_id": 3, "centroid_lat": 40.7, "centroid_lon": -73.9}'
     finished = f'{{"k": 4, "centroids": [{center}]}}'
-    for period, body in zip(PERIODS, [finished, finished.replace('"k": 4', '"k": 5'), finished[:-2]]):
+    leftovers = [finished, finished.replace('"k": 4', '"k": 5'), finished[:-2]]
+    for period, body in zip(PERIODS, leftovers):
         Path(out, "layouts", period).mkdir(parents=True)
         Path(out, "layouts", period, "centroids.json").write_text(body)
     kept = file_stamps(out, "layouts", "AM_PEAK")
@@ -83,13 +85,13 @@ def test_a_restart_keeps_finished_periods_and_refits_the_rest(spark, town_dir, o
 
     outputs = ("layouts", "cluster_stats", "labeled_sample")
     written = [file_stamps(out, name) for name in outputs]
-    second = zoning_study.run_zoning_study(spark, f"{out}/trips_with_period", out, k=4)
+    second = zoning_study.run_zoning_study(spark, f"{out}/study_trips", out, k=4)
     assert set(second.reused_periods) == set(PERIODS)
     assert_same_rows(second.center_report().drop("status"), first.drop("status"))
     assert [file_stamps(out, name) for name in outputs] == written
 
 
-def test_no_period_is_marked_finished_before_its_outputs_are_stored(spark, town_dir, out, monkeypatch):
+def test_no_period_is_finished_before_its_outputs_are_stored(spark, town_dir, out, monkeypatch):
     def fail(*_):
         raise OSError("storage is gone")
 
@@ -134,7 +136,8 @@ def test_single_trips_and_copies_make_one_cluster_and_no_morning_means_no_gain(s
     rows = [town.trip(datetime(2015, 1, 1, 12)), *[town.trip(time=None)] * 5]
     data_dir = town.write_tables(tmp_path, {"raw_trips": rows})
     report = zoning_study.temporal_zoning(spark, data_dir)
-    assert sorted(report.select("time_period", "trip_count", "adaptive_km", "static_km").collect()) == [
+    figures = report.select("time_period", "trip_count", "adaptive_km", "static_km")
+    assert sorted(figures.collect()) == [
         ("MIDDAY", 1, 0, None),
         ("NIGHT", 5, 0, None),
     ]

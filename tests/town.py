@@ -138,7 +138,8 @@ def layout_documents(rng: random.Random) -> list[tuple]:
 
     def body(*more: dict, size: int = 3, k: int | None = 20) -> str:
         centroids = [*map(entry, range(size)), *more]
-        return json.dumps({"k": k, "note": "größer", "centroids": centroids}, indent=size % 2 or None)
+        document = {"k": k, "note": "größer", "centroids": centroids}
+        return json.dumps(document, indent=size % 2 or None, ensure_ascii=False)
 
     same = body()
     plans = [

@@ -54,20 +54,26 @@ def fit_table(points: DataFrame, keys: Sequence[str], fits: Iterable[Fit]) -> Da
 
 def fit_from_centers(group: Group, plane: Plane, k: int, centers: Iterable[Sequence]) -> Fit:
     """A fit that starts from ``(cluster_id, lat, lon)`` triples; lower ids win ties."""
-    ids, *positions = zip(*sorted(center[:3] for center in centers))
-    return Fit(group, plane, k, ids, centers=np.array(positions))
+    ids, *axes = zip(*sorted(center[:3] for center in centers))
+    starts, nothing = np.array(axes), np.zeros(len(ids))
+    return Fit(group, plane, k, ids, centers=starts, starts=starts, mass=nothing, inertia=nothing)
 
 
-def collect_fits(centers: DataFrame, keys: Sequence[str], plane_of: PlaneOf) -> list[Fit]:
+def collect_fits(
+    centers: DataFrame, keys: Sequence[str], plane_of: PlaneOf, mass: str = "0"
+) -> list[Fit]:
     """A fit for each layout in a table of centers. A ``k`` column sets a group's layouts apart."""
-    k = F.col("k") if "k" in centers.columns else F.lit(None)
+    k = "k" if "k" in centers.columns else "NULL AS k"
     layouts = defaultdict(list)
-    for row in collect_model(centers.select(*CENTER_COLUMNS, k, *keys)):
-        layouts[row[4:], row[3]].append(row)
-    return [
-        fit_from_centers(group, plane_of(group), k or len(rows), rows)
-        for (group, k), rows in layouts.items()
-    ]
+    for row in collect_model(centers.selectExpr(*CENTER_COLUMNS, k, f"{mass} AS mass", *keys)):
+        layouts[tuple(row[key] for key in keys), row.k].append(row)
+
+    fits = []
+    for (group, k), rows in layouts.items():
+        fit = fit_from_centers(group, plane_of(group), k or len(rows), rows)
+        fit.mass = np.array([row.mass for row in sorted(rows)], np.float64)
+        fits.append(fit)
+    return fits
 
 
 def mark_best(fits: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fitting and refining layouts. Every function returns a table of fits."""
+"""Fitting layouts and refining given ones. Unless it says otherwise, a function returns fits."""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -12,13 +12,14 @@ from zonelab.functions.geo import CITY_PLANE, Plane
 from zonelab.operators.clustering.fits import (
     PlaneOf,
     best_fits,
+    center_rows,
     collect_fits,
     fit_from_centers,
     fit_record,
     fit_schema,
     fit_table,
 )
-from zonelab.operators.clustering.lloyd import Fit, StopRule, draw_starts, improve
+from zonelab.operators.clustering.lloyd import Fit, StopRule, draw_starts, improve, tally
 from zonelab.operators.clustering.points import (
     Block,
     Group,
@@ -29,9 +30,8 @@ from zonelab.operators.clustering.points import (
     join_groups,
 )
 from zonelab.operators.clustering.scaling import Scaling
-from zonelab.operators.joins import join_lookup
 from zonelab.operators.nearest import CENTER_COLUMNS
-from zonelab.runtime import arrow_table, literal_frame
+from zonelab.runtime import arrow_table
 from zonelab.settings import POINTS_PER_TASK
 from zonelab.vocabulary import SEED, ZONE_COUNT
 
@@ -140,6 +140,22 @@ def refine_standardized(
     return _refine_in_passes(points, scaling.keys, fits, StopRule(max_iterations))
 
 
+def absorb_points(
+    centers: DataFrame, points: DataFrame, keys: Sequence[str], plane: Plane = CITY_PLANE
+) -> DataFrame:
+    """The table of centers after one step of sequential k-means (MacQueen, 1967).
+
+    A center is the mean of the ``trip_count`` points it was given before. It takes in the new
+    points nearest to it and moves to the mean of them all; one that gets none stays where it is.
+    """
+    fits = collect_fits(centers, keys, lambda _: plane, mass="trip_count")
+    spread = SpreadPoints(points, keys, (fit.group for fit in fits))
+    for fit, totals in zip(fits, spread.total(tally, fits)):
+        if totals.size:
+            fit.absorb(totals)
+    return center_rows(fit_table(points, keys, fits), *keys).drop("inertia")
+
+
 class _Recipe(NamedTuple):
     """How to fit a group from scratch."""
 

@@ -66,6 +66,12 @@ class Fit:
         self.inertia = np.maximum(cost - self.mass * np.square(moves).sum(axis=0), 0.0)
         return moves
 
+    def absorb(self, totals: np.ndarray) -> None:
+        """Move every center to the mean of these points and the ``mass`` it already stands for."""
+        added, *pull, _ = totals.reshape(4, -1)
+        self.mass = self.mass + added
+        self.centers = self.centers + np.array(pull) / np.where(self.mass > 0, self.mass, 1.0)
+
 
 def tally(fit: Fit, block: Block) -> np.ndarray:
     """Per center: its points' weight, their pull on it in degrees, and their squared distances."""
@@ -77,14 +83,12 @@ def tally(fit: Fit, block: Block) -> np.ndarray:
 def improve(points: Points, fits: Sequence[Fit], rule: StopRule) -> list[Fit]:
     """Iterate each fit until it settles, and return those whose group has points."""
     moving = list(fits)
-    for fit in moving:
-        fit.starts = fit.centers
     for _ in range(rule.max_iterations):
         if not moving:
             break
         measured = zip(moving, points.total(tally, moving))
         moving = [fit for fit, totals in measured if totals.size and _advance(fit, totals, rule)]
-    return [fit for fit in fits if fit.mass is not None]
+    return [fit for fit in fits if fit.mass.any()]
 
 
 def _advance(fit: Fit, totals: np.ndarray, rule: StopRule) -> bool:
@@ -102,7 +106,7 @@ def draw_starts(points: Points, fits: Sequence[Fit], seed: int) -> None:
     """
     while short := [fit for fit in fits if fit.centers.shape[1] < len(fit.cluster_ids)]:
         for fit, winner in zip(short, points.least(partial(_race, seed), short)):
-            fit.centers = np.column_stack([fit.centers, winner[-2:]])
+            fit.starts = fit.centers = np.column_stack([fit.centers, winner[-2:]])
 
 
 def _race(seed: int, fit: Fit, block: Block) -> np.ndarray:

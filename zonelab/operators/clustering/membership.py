@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.functions.geo import CITY_PLANE, Plane
@@ -17,23 +17,21 @@ def standardized_index(centers: DataFrame, scaling: Scaling) -> CenterIndex:
 
 def assign_clusters(trips: DataFrame, index: CenterIndex) -> DataFrame:
     """Add the ``cluster_id`` of each pickup's nearest center; it is null without a layout."""
-    found = index.attach(trips, "_center", "pickup_lat", "pickup_lon")
-    return found.select(*trips.columns, "_center.cluster_id")
+    return index.attach(trips, "pickup_lat", "pickup_lon", cluster_id="cluster_id")
 
 
 def summarize_clusters(assigned: DataFrame) -> DataFrame:
     """Size, mean distance, mean fare and mean position of each period's non-empty clusters."""
-    # Testing the count rather than the id keeps Spark from searching a second time to filter.
     return (
-        assigned.groupBy("time_period", "cluster_id")
+        assigned.where("cluster_id IS NOT NULL")
+        .groupBy("time_period", "cluster_id")
         .agg(
-            F.count("cluster_id").alias("trip_count"),
-            F.avg("trip_distance").alias("avg_distance"),
-            F.avg("fare_amount").alias("avg_fare"),
-            F.avg("pickup_lat").alias("centroid_lat"),
-            F.avg("pickup_lon").alias("centroid_lon"),
+            F.expr("count(*) AS trip_count"),
+            F.expr("avg(trip_distance) AS avg_distance"),
+            F.expr("avg(fare_amount) AS avg_fare"),
+            F.expr("avg(pickup_lat) AS centroid_lat"),
+            F.expr("avg(pickup_lon) AS centroid_lon"),
         )
-        .where(F.col("trip_count") > 0)
     )
 
 
@@ -41,44 +39,11 @@ def center_loads(
     points: DataFrame, centers: DataFrame, keys: Sequence[str], plane: Plane = CITY_PLANE
 ) -> DataFrame:
     """Every center with the number of ``points`` nearest to it and their ``trip_count``."""
-    sites = centers.select(*keys, *CENTER_COLUMNS)
-    return _with_sums(sites, points, keys, plane, points=F.lit(1), trip_count=F.col("trips"))
-
-
-def absorb_points(
-    centers: DataFrame, points: DataFrame, keys: Sequence[str], plane: Plane = CITY_PLANE
-) -> DataFrame:
-    """One step of sequential k-means (MacQueen, 1967) for a batch of new points.
-
-    A center is the mean of the ``trip_count`` points it was given before. It takes in the new
-    points nearest to it and moves to the mean of them all; one that gets none stays where it is.
-    """
-    summed = _with_sums(
-        centers, points, keys, plane, added=F.lit(1), lat_sum=F.col("lat"), lon_sum=F.col("lon")
-    )
-    added, total = F.col("added"), F.col("trip_count") + F.col("added")
-
-    def moved(axis: str) -> Column:
-        position = F.col(f"centroid_{axis}")
-        pull = F.col(f"{axis}_sum") - added * position
-        return F.when(added > 0, position + pull / total).otherwise(position)
-
-    updated = {"centroid_lat": moved("lat"), "centroid_lon": moved("lon"), "trip_count": total}
-    return summed.withColumns(updated).select(centers.columns)
-
-
-def _with_sums(
-    centers: DataFrame, points: DataFrame, keys: Sequence[str], plane: Plane, /, **sums: Column
-) -> DataFrame:
-    """Add to every center the named sums over the points nearest to it, 0 if there are none."""
-    index = CenterIndex(on_plane(centers, plane), keys, flat=True)
-    identity = [*keys, "cluster_id"]
-    received = (
-        index.attach(points, "_center")
-        .groupBy(*keys, "_center.cluster_id")
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    sites = centers.selectExpr(*keys, *CENTER_COLUMNS)
+    loads = (
+        CenterIndex(on_plane(sites, plane), keys, flat=True)
+        .attach(points, cluster_id="cluster_id")
+        .groupBy(*keys, "cluster_id")
+        .agg(F.expr("count(*) AS points"), F.expr("sum(trips) AS trip_count"))
     )
-    # A null-safe match keeps Spark from searching a second time just to filter out null ids.
-    given, got = centers.alias("given"), received.alias("got")
-    same_center = [F.expr(f"given.{name} <=> got.{name}") for name in identity]
-    return given.join(got, same_center, "left").select("given.*", *sums).fillna(0, list(sums))
+    return sites.join(loads, [*keys, "cluster_id"], "left").fillna(0, ["points", "trip_count"])

@@ -100,7 +100,7 @@ class SpreadPoints:
 
     @contextmanager
     def cached(self) -> Iterator["SpreadPoints"]:
-        """The same points, cached for many passes as binary blocks that cost only a copy to read."""
+        """The same points, cached for many passes as binary blocks that are cheap to read."""
         with cached(self._rows.mapInArrow(_pack, "group_no int, size int, numbers binary")) as rows:
             packed = copy(self)
             packed._rows, packed._read_blocks = rows, _unpack

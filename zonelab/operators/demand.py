@@ -54,7 +54,7 @@ def heavy_routes(trips: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def distinct_route_estimates(trips: DataFrame, *by: str) -> DataFrame:
-    """Per group, exact ``trips`` and sketched counts of distinct pickup ``cells`` and ``routes``."""
+    """Per group, exact ``trips``, and sketched distinct pickup ``cells`` and ``routes``."""
 
     def estimate(columns: str) -> str:
         return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({columns}), {_SKETCH_BITS}))"

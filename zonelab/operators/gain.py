@@ -2,12 +2,12 @@
 
 ``adaptive_km`` is the distance from a pickup to the nearest center of its own period's layout,
 and ``static_km`` to the nearest of the baseline period's. Layouts are fitted for squared distance
-but judged by mean distance, so a saving may be negative, and it is never clamped.
+but scored by mean distance, so a saving may be negative, and it is never clamped.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.functions.geo import haversine_km
@@ -15,7 +15,7 @@ from zonelab.functions.labels import label_position
 from zonelab.operators.nearest import CenterIndex
 from zonelab.operators.sampling import SAMPLE_FRACTION, seeded_sample
 from zonelab.operators.zones import ZoneIndex, with_centers
-from zonelab.runtime import materialize
+from zonelab.runtime import materialize_measuring
 from zonelab.vocabulary import BASELINE_PERIOD, PEAKS_FIRST, PERIODS
 
 GAIN_FIGURES = ("n", "adaptive_km", "static_km", "reduction_pct")
@@ -34,19 +34,14 @@ def saving_pct() -> Column:
 
 
 def with_dispatch_distances(
-    trips: DataFrame, centers: DataFrame, baseline: str = BASELINE_PERIOD
+    trips: DataFrame, centers: DataFrame, baseline: str = BASELINE_PERIOD, *, ids: bool = False
 ) -> DataFrame:
-    """Add each trip's nearest center and its distance, under both kinds of zoning."""
+    """Add ``adaptive_km`` and ``static_km`` to each trip, and with ``ids`` those two centers."""
     index = CenterIndex(centers, ["time_period"])
-    own = index.attach(trips, "_own", *_PICKUP)
-    both = index.attach(own, "_fixed", *_PICKUP, time_period=baseline)
-    return both.selectExpr(
-        "* EXCEPT (_own, _fixed)",
-        "_own.cluster_id AS adaptive_id",
-        "_own.distance AS adaptive_km",
-        "_fixed.cluster_id AS static_id",
-        "_fixed.distance AS static_km",
-    )
+    for zoning, layout in (("adaptive", {}), ("static", {"time_period": baseline})):
+        names = {"cluster_id": f"{zoning}_id" if ids else None, "distance": f"{zoning}_km"}
+        trips = index.attach(trips, *_PICKUP, **names, **layout)
+    return trips
 
 
 def dispatch_gain(
@@ -94,19 +89,16 @@ def weighted_gain(
 ) -> DataFrame:
     """Trip-weighted distances and ``gain_pct`` of zone-level demand, per ``keys`` and period."""
     index = CenterIndex(centers, [*keys, "period"])
-    both = index.attach(index.attach(points, "_own"), "_fixed", period=baseline)
+    own = index.attach(points, distance="adaptive_km")
+    both = index.attach(own, distance="static_km", period=baseline)
 
-    def mean_km(found: str) -> str:
-        mean = f"sum(trips * {found}.distance) / sum(trips)"
-        return f"if({mean} < {NEGLIGIBLE_KM}D, 0D, {mean})"
+    def mean_of(distance: str) -> Column:
+        mean = f"sum(trips * {distance}) / sum(trips)"
+        return F.expr(f"if({mean} < {NEGLIGIBLE_KM}D, 0D, {mean}) AS {distance}")
 
     return (
         both.groupBy(*keys, "period")
-        .agg(
-            F.expr("sum(trips) AS trips"),
-            F.expr(f"{mean_km('_own')} AS adaptive_km"),
-            F.expr(f"{mean_km('_fixed')} AS static_km"),
-        )
+        .agg(F.expr("sum(trips) AS trips"), mean_of("adaptive_km"), mean_of("static_km"))
         .withColumn("gain_pct", saving_pct())
     )
 
@@ -118,20 +110,18 @@ def compare_baselines(trips: DataFrame, centers: DataFrame) -> DataFrame:
     """
     index = CenterIndex(centers, ["time_period"])
     for period in PERIODS:
-        trips = index.attach(trips, period, *_PICKUP, time_period=period)
-    means = trips.groupBy("time_period").agg(
-        F.count("*").alias("n"), *(F.avg(f"{period}.distance").alias(period) for period in PERIODS)
-    )
-    layout = Window.partitionBy("layout_period").orderBy("time_period")
-    all_day = layout.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    all_day_km = F.sum(F.col("n") * F.col("mean_km")).over(all_day) / F.sum("n").over(all_day)
-    scores = materialize(
-        means.unpivot(["time_period", "n"], list(PERIODS), "layout_period", "mean_km")
-        .where(F.col("mean_km").isNotNull())
-        .select("time_period", "layout_period", "n", "mean_km", all_day_km.alias("all_day_km"))
+        trips = index.attach(trips, *_PICKUP, distance=period, time_period=period)
+    layout = "OVER (PARTITION BY layout_period)"
+    scores, lowest = materialize_measuring(
+        trips.groupBy("time_period")
+        .agg(F.expr("count(*) AS n"), *(F.expr(f"avg({period}) AS {period}") for period in PERIODS))
+        .unpivot(["time_period", "n"], list(PERIODS), "layout_period", "mean_km")
+        .where("mean_km IS NOT NULL")
+        .selectExpr("time_period", "layout_period", "n", "mean_km")
+        .selectExpr("*", f"sum(n * mean_km) {layout} / sum(n) {layout} AS all_day_km"),
+        layout="min(struct(all_day_km, layout_period)).layout_period",
     )
-    best = scores.agg(F.min(F.struct("all_day_km", "layout_period"))["layout_period"]).scalar()
-    return scores.withColumn("is_best", F.col("layout_period") == best)
+    return scores.withColumn("is_best", F.col("layout_period") == lowest["layout"])
 
 
 def gain_by_zone(trips: DataFrame, zones: DataFrame, centers: DataFrame) -> DataFrame:
@@ -144,10 +134,10 @@ def snap_error(trips: DataFrame, zones: DataFrame, centers: DataFrame) -> DataFr
     """Per period, how far pickups are from their zone's centroid, and both from a center."""
     matches = ZoneIndex(with_centers(zones), carry=("lat", "lon")).join(trips, *_PICKUP)
     index = CenterIndex(centers, ["time_period"])
-    both = index.attach(index.attach(matches, "_point", *_PICKUP), "_snapped")
+    both = index.attach(index.attach(matches, *_PICKUP, distance="point_km"), distance="snapped_km")
     return both.groupBy("time_period").agg(
         F.expr("count(*) AS n"),
         F.expr(f"avg({haversine_km(*_PICKUP, 'lat', 'lon')}) AS snap_km"),
-        F.expr("avg(_point.distance) AS point_km"),
-        F.expr("avg(_snapped.distance) AS snapped_km"),
+        F.expr("avg(point_km) AS point_km"),
+        F.expr("avg(snapped_km) AS snapped_km"),
     )

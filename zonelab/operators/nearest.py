@@ -1,111 +1,144 @@
 """The nearest-neighbor join between points and the centers of a layout."""
 
+import json
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelab.functions.geo import Plane, haversine_km
+from zonelab.functions.geo import Plane, haversine_km, unit_vector
 from zonelab.functions.labels import quoted
-from zonelab.functions.vectors import arc_km, nearest, on_sphere
 from zonelab.operators.joins import NARROW_ROW_BYTES, broadcast_row_limit, join_lookup
 from zonelab.runtime import collect_at_most
 
 CENTER_COLUMNS = ("cluster_id", "centroid_lat", "centroid_lon")
-SCALE_COLUMNS = ("lat_scale", "lon_scale")
+
+# A layout that is written into a query becomes one generated method. It must stay below the 8,000
+# bytes beyond which the JVM interprets a method instead of compiling it.
+MAX_INLINED_CENTERS = 32
+MAX_INLINED_LAYOUTS = 8
+
+_KEY_SEPARATOR = "\x1f"
 
 
 def on_plane(centers: DataFrame, plane: Plane) -> DataFrame:
     """Give every center the scales of one plane, for a flat ``CenterIndex``."""
-    return centers.withColumns({name: F.lit(getattr(plane, name)) for name in SCALE_COLUMNS})
+    scales = (f"{getattr(plane, name)!r}D AS {name}" for name in ("lat_scale", "lon_scale"))
+    return centers.selectExpr("*", *scales)
 
 
 class CenterIndex:
     """Finds each point's nearest center in the layout that its ``keys`` name.
 
-    Distance is great-circle kilometers. With ``flat`` it is Euclidean instead, after stretching
-    degrees by the ``lat_scale`` and ``lon_scale`` that each layout's centers carry. The lowest
+    Nearness is by great circle. Positions are compared as unit vectors, which takes trigonometry
+    once per point instead of once per center. With ``flat``, nearness is Euclidean after stretching
+    degrees by the ``lat_scale`` and ``lon_scale`` that the centers carry. The lowest
     ``cluster_id`` wins ties.
 
-    Centers that fit the broadcast limit travel with the tasks and are searched an Arrow batch at
-    a time, which is several times faster than a SQL array function and shuffles no point. Beyond
-    the limit, each layout becomes an array that reaches its points by a salted join.
+    The centers of a few layouts, as when scoring trips, become constants of the generated code,
+    and nothing is joined. Otherwise each layout becomes an array that is joined to its points.
     """
 
     def __init__(self, centers: DataFrame, keys: Sequence[str], *, flat: bool = False):
         self._keys, self._flat = list(keys), flat
-        self._fields = [*CENTER_COLUMNS, *(SCALE_COLUMNS if flat else ())]
-        self._centers = centers.selectExpr(f"{self._layout_name({})} AS _layout", *self._fields)
-        rows = collect_at_most(self._centers, broadcast_row_limit(centers))
-        self._search = None if rows is None else _batch_search(rows, flat)
+        axes = self._axes("centroid_lat", "centroid_lon")
+        self._axis_names = list(axes)
+        fields = [
+            *CENTER_COLUMNS,
+            *(f"{sql} AS {axis}" for axis, sql in axes.items()),
+            *(f"pow({axis}_scale, 2) AS {axis}_weight" for axis in axes if flat),
+        ]
+        self._sites = centers.selectExpr(
+            f"{self._layout_name({})} AS _layout", f"struct({', '.join(fields)}) AS site"
+        ).where("_layout IS NOT NULL")
+
+        rows = collect_at_most(self._sites, broadcast_row_limit(centers))
+        self._bytes = float("inf") if rows is None else len(rows) * NARROW_ROW_BYTES
+        self._layouts = defaultdict(list)
+        for name, site in sorted(rows or []):
+            self._layouts[name].append(site.asDict())
 
     def attach(
-        self, points: DataFrame, name: str, lat: str = "lat", lon: str = "lon", **layout: str
+        self,
+        points: DataFrame,
+        lat: str = "lat",
+        lon: str = "lon",
+        *,
+        cluster_id: str | None = None,
+        distance: str | None = None,
+        **layout: str,
     ) -> DataFrame:
-        """Add ``name``, a ``struct<distance, cluster_id>``; both are null without a layout.
+        """Add the nearest center's id, the kilometers to it or both, under the names given.
 
-        Keyword arguments fix some keys, to look every point up in, say, the morning's layout.
+        They are null for a point without a layout or a position. Further keyword arguments fix
+        some keys, to look every point up in, say, the morning's layout.
         """
-        wanted = F.expr(self._layout_name(layout))
-        if self._search is not None:
-            return points.withColumn(name, self._search(wanted, lat, lon))
-
-        packed = self._centers.groupBy("_layout").agg(
-            F.collect_list(F.struct(*self._fields)).alias("_centers")
+        has_position = f"abs({lat} + {lon}) < double('inf')"
+        placed = points.selectExpr(
+            "*",
+            f"if({has_position}, {self._layout_name(layout)}, NULL) AS _layout",
+            *(f"nvl({sql}, 0D) AS _{axis}" for axis, sql in self._axes(lat, lon).items()),
         )
-        named, size = points.withColumn("_layout", wanted), self._centers.count() * NARROW_ROW_BYTES
-        return join_lookup(named, packed, ["_layout"], "left", size).selectExpr(
-            "* EXCEPT (_layout, _centers)", f"{self._array_search(lat, lon)} AS {name}"
+        sizes = [len(sites) for sites in self._layouts.values()]
+        inline = 0 < len(sizes) <= MAX_INLINED_LAYOUTS and max(sizes) <= MAX_INLINED_CENTERS
+        scored = self._score_constants(placed, layout) if inline else self._score_arrays(placed)
+
+        nearest = "get(_sites, int(array_position(_scores, array_min(_scores))) - 1)"
+        results = {
+            "_site.cluster_id": cluster_id,
+            haversine_km(lat, lon, "_site.centroid_lat", "_site.centroid_lon"): distance,
+        }
+        # Behind a generator, the search is never copied into the expressions that use its result.
+        return (
+            scored.selectExpr("*", f"array({nearest}) AS _nearest")
+            .selectExpr("*", "explode_outer(_nearest) AS _site")
+            .selectExpr(*points.columns, *(f"{sql} AS {n}" for sql, n in results.items() if n))
         )
 
     def _layout_name(self, fixed: Mapping[str, str]) -> str:
         """SQL for a layout's keys as one text, which is null if any key is."""
         parts = (quoted(fixed[key]) if key in fixed else f"string({key})" for key in self._keys)
-        return " || char(31) || ".join(parts)
-
-    def _array_search(self, lat: str, lon: str) -> str:
-        north, east = f"({lat} - c.centroid_lat)", f"({lon} - c.centroid_lon)"
-        distance = (
-            f"hypot({north} * c.lat_scale, {east} * c.lon_scale)"
-            if self._flat
-            else haversine_km(lat, lon, "c.centroid_lat", "c.centroid_lon")
+        return f" || char({ord(_KEY_SEPARATOR)}) || ".join(parts)
+
+    def _axes(self, lat: str, lon: str) -> dict[str, str]:
+        return {"lat": lat, "lon": lon} if self._flat else dict(zip("xyz", unit_vector(lat, lon)))
+
+    def _score_arrays(self, placed: DataFrame) -> DataFrame:
+        """Add the ``_sites`` of each point's layout, and ``_scores`` that rank them by distance."""
+        packed = self._sites.groupBy("_layout").agg(F.expr("sort_array(collect_list(site)) _sites"))
+        gap = " + ".join(
+            f"pow(_{axis} - site.{axis}, 2)" + (f" * site.{axis}_weight" if self._flat else "")
+            for axis in self._axis_names
+        )
+        joined = join_lookup(placed, packed, ["_layout"], "left", self._bytes)
+        return joined.selectExpr("*", f"transform(_sites, site -> {gap}) AS _scores")
+
+    def _score_constants(self, placed: DataFrame, fixed: Mapping[str, str]) -> DataFrame:
+        """Add the same two columns, with the sites written into the query."""
+        layouts = {
+            name: sites
+            for name, sites in self._layouts.items()
+            if fixed.items() <= dict(zip(self._keys, name.split(_KEY_SEPARATOR))).items()
+        }
+        kind = f"map<string, array<{self._sites.schema['site'].dataType.simpleString()}>>"
+        choices = [
+            f"if(_layout = {quoted(name)}, array({', '.join(self._linear_scores(sites))}), NULL)"
+            for name, sites in layouts.items()
+        ]
+        # Spark gives an expression a generated method of its own if it occurs twice.
+        return placed.selectExpr(
+            "*",
+            f"from_json({quoted(json.dumps(layouts))}, '{kind}')[_layout] AS _sites",
+            f"least({', '.join([*choices, 'NULL::array<double>'] * 2)}) AS _scores",
         )
-        candidates = f"transform(_centers, c -> struct({distance} AS distance, c.cluster_id))"
-        return f"if(abs({lat} + {lon}) < double('inf'), array_min({candidates}), NULL)"
-
-
-def _batch_search(centers: Sequence[Row], flat: bool) -> Callable[..., Column]:
-    """A column function of layout name, latitude and longitude that searches the given centers."""
-    members = defaultdict(list)
-    for center in sorted(centers, key=lambda row: row["cluster_id"]):
-        members[center["_layout"]].append(center[1:])
-    layouts = {}
-    for name, rows in members.items():
-        ids, lat, lon, *scales = (np.array(values) for values in zip(*rows))
-        plane = Plane(lat[0], lon[0], scales[0][0], scales[1][0]) if flat else None
-        layouts[name] = ids, plane, _embed(lat, lon, plane)
-
-    @F.arrow_udf("distance double, cluster_id bigint")
-    def nearest_center(names: pa.Array, lats: pa.Array, lons: pa.Array) -> pa.Array:
-        lat, lon = (values.to_numpy(zero_copy_only=False) for values in (lats, lons))
-        coded = names.dictionary_encode()
-        codes = np.where(np.isfinite(lat + lon), coded.indices.fill_null(-1).to_numpy(), -1)
-        cluster_ids, squared = np.zeros(len(lat), np.int64), np.full(len(lat), np.nan)
-        for code, name in enumerate(coded.dictionary.to_pylist()):
-            if name in layouts:
-                ids, plane, sites = layouts[name]
-                rows = np.flatnonzero(codes == code)
-                slots, squared[rows] = nearest(_embed(lat[rows], lon[rows], plane), sites)
-                cluster_ids[rows] = ids[slots]
-        found = (np.sqrt(squared) if flat else arc_km(squared), cluster_ids)
-        fields = [pa.array(values, mask=np.isnan(squared)) for values in found]
-        return pa.StructArray.from_arrays(fields, ["distance", "cluster_id"])
-
-    return nearest_center
-
-
-def _embed(lat: np.ndarray, lon: np.ndarray, plane: Plane | None) -> np.ndarray:
-    return on_sphere(lat, lon) if plane is None else np.array(plane.project(lat, lon))
+
+    def _linear_scores(self, sites: Sequence[Mapping[str, float]]) -> Iterator[str]:
+        """Each site's squared distance less that of the first, which is linear in the point."""
+        for site in sites:
+            terms, offset = [], 0.0
+            for axis in self._axis_names:
+                slope = 2 * site.get(f"{axis}_weight", 1.0) * (sites[0][axis] - site[axis])
+                offset -= slope * (sites[0][axis] + site[axis]) / 2
+                terms.append(f"{slope!r}D * _{axis}")
+            yield " + ".join([*terms, f"{offset!r}D"])

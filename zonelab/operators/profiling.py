@@ -12,6 +12,10 @@ from zonelab.runtime import literal_frame, materialize_measuring
 QUARTILES = (25, 50, 75)
 ALL_PERIODS = "ALL"
 
+# A sketch of this size has a rank error of about 0.0002, a fifth of what the quartiles promise.
+SKETCH_SIZE = 16_384
+SKETCH_BUCKETS = 512
+
 _SUMS = (
     "count(*) AS n",
     "sum(trip_distance) AS miles",
@@ -120,21 +124,24 @@ def period_totals(trips: DataFrame) -> DataFrame:
     return totals.fillna({"time_period": ALL_PERIODS})
 
 
-def approx_quartiles(
-    trips: DataFrame, columns: Sequence[str], rank_error: float = 0.001
-) -> DataFrame:
-    """Sketched quartiles of each column, per period and for ``'ALL'``, in a single scan."""
-    # Merging partial sketches can add to their error, so they are built four times as fine.
-    accuracy = round(4 / rank_error)
-    shares = [pct / 100 for pct in QUARTILES]
-    sketched = trips.rollup("time_period").agg(
-        F.count("*").alias("n"),
-        *(F.percentile_approx(name, shares, accuracy).alias(name) for name in columns),
+def approx_quartiles(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Quartiles of each column, per period and for ``'ALL'``, from KLL sketches of one scan.
+
+    The tasks' sketches are merged in two levels, so no reducer receives all those of a period.
+    """
+    sketches = (f"kll_sketch_agg_double({name}, {SKETCH_SIZE}) AS {name}" for name in columns)
+    merged = (f"kll_merge_agg_double({name}, {SKETCH_SIZE}) AS {name}" for name in columns)
+    quartiles = ", ".join(
+        f"struct({pct}L AS pct, n, kll_sketch_get_quantile_double(sketch, {pct / 100}D) estimate)"
+        for pct in QUARTILES
     )
     return (
-        sketched.fillna({"time_period": ALL_PERIODS})
-        .unpivot(["time_period", "n"], list(columns), "column_name", "estimate")
-        .withColumn("pct", F.lit(list(QUARTILES)).cast("array<bigint>"))
-        .select("time_period", "column_name", "n", F.inline(F.arrays_zip("pct", "estimate")))
-        .select("time_period", "column_name", "pct", "n", "estimate")
+        trips.selectExpr("*", f"spark_partition_id() % {SKETCH_BUCKETS} AS bucket")
+        .groupBy("time_period", "bucket")
+        .agg(F.expr("count(*) AS n"), *map(F.expr, sketches))
+        .withColumn("time_period", F.expr(f"explode(array(time_period, '{ALL_PERIODS}'))"))
+        .groupBy("time_period")
+        .agg(F.expr("sum(n) AS n"), *map(F.expr, merged))
+        .unpivot(["time_period", "n"], list(columns), "column_name", "sketch")
+        .selectExpr("time_period", "column_name", f"inline(array({quartiles}))")
     )

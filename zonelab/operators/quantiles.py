@@ -37,7 +37,7 @@ def exact_quantiles(
     if not all(math.isfinite(extent.high - extent.low) for extent in extents.values()):
         raise ValueError("Quantiles need finite values")
 
-    places = {name: [share * (extent.n - 1) for share in shares] for name, extent in extents.items()}
+    places = {name: [share * (n - 1) for share in shares] for name, (n, _, _) in extents.items()}
     # A search is a bracket and the rank that is wanted among the values inside it.
     searches = {
         (name, rank): (_Bracket(name, extent.low, extent.high), rank)

@@ -1,4 +1,4 @@
-"""Models of ``trip_count`` per cell, hour, weekday and month, and the figures that judge them."""
+"""Models of ``trip_count`` per cell, hour, weekday and month, and the figures that rate them."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -140,7 +140,7 @@ def regression_scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 def compare_models(models: Mapping[str, PipelineModel | None], split: DataFrame) -> DataFrame:
     """Each named ``model`` with the sizes of the data and the hold-out, and its hold-out scores."""
     held_out = split.where("is_eval")
-    labeled = (predict(model, held_out).withColumn("model", F.lit(n)) for n, model in models.items())
+    labeled = (predict(models[name], held_out).withColumn("model", F.lit(name)) for name in models)
     scores = regression_scores(reduce(DataFrame.unionByName, labeled), ["model"])
     names = literal_frame(split.sparkSession, ({"model": name} for name in models), "model string")
     return (
@@ -173,7 +173,8 @@ def weights_of(spark: SparkSession, model: PipelineModel | None) -> DataFrame:
         {"processed_input": name, "weight": weights[name], "weight_rank": rank}
         for rank, name in enumerate(ranked, start=1)
     )
-    return literal_frame(spark, records, "processed_input string, weight double, weight_rank bigint")
+    schema = "processed_input string, weight double, weight_rank bigint"
+    return literal_frame(spark, records, schema)
 
 
 def importances_of(spark: SparkSession, model: PipelineModel | None) -> DataFrame:

@@ -17,7 +17,9 @@ from zonelab.vocabulary import SEED
 SAMPLE_FRACTION = 0.05
 
 
-def seeded_sample(rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
+def seeded_sample(
+    rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED
+) -> DataFrame:
     """Keep each row with chance ``fraction``."""
     return rows.sample(fraction=fraction, seed=seed)
 

@@ -41,7 +41,7 @@ def layout_entries(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def layout_sites(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each document's ``period`` and ``sites``, the entries with both coordinates, if it has any."""
+    """Each document's ``period`` and ``sites``, the entries with both coordinates, if any."""
     sites = F.expr("""
         filter(transform(document.centroids, c -> struct(c.centroid_lat lat, c.centroid_lon lon)),
                site -> site.lat IS NOT NULL AND site.lon IS NOT NULL)""")
@@ -70,7 +70,9 @@ def plan_resumption(parsed: DataFrame, keys: Sequence[str], k: int | None) -> Da
     )
 
 
-def score_plans(layouts: DataFrame, points: DataFrame, baseline: str = BASELINE_PERIOD) -> DataFrame:
+def score_plans(
+    layouts: DataFrame, points: DataFrame, baseline: str = BASELINE_PERIOD
+) -> DataFrame:
     """Mean dispatch distance of each era's demand under every plan that covers all periods.
 
     Each layout is scored where it lies and reduced to two numbers per era: its own period's part
@@ -114,7 +116,8 @@ def _score_in_place(layouts: DataFrame, demand: Sequence[Row]) -> DataFrame:
             scores.append(list(zip(eras, shares[period] @ km, all_day @ km)))
         return pa.array(scores, pa.list_(score))
 
-    return layouts.select("plan_id", "period", "centers", F.inline(score_layouts("period", "sites")))
+    by_era = F.inline(score_layouts("period", "sites"))
+    return layouts.select("plan_id", "period", "centers", by_era)
 
 
 def _score_by_join(layouts: DataFrame, demand: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ class ZoneIndex:
 
 
 def _measured_pieces(shapes: DataFrame, carry: Sequence[str]) -> tuple[DataFrame, dict]:
-    """The numbered pieces of shapes, the grid that suits them, and a bound on their index's size."""
+    """The numbered pieces of shapes, the grid that suits them, and a bound on the index's size."""
     pieces = (
         shapes.selectExpr(f"struct({', '.join(carry)}) AS zone", "explode(zone_geom) AS piece")
         .selectExpr("zone", f"{piece_edges('piece')} AS edges")

@@ -83,7 +83,7 @@ def demand_boosted(spark: SparkSession, data_dir: str, output_dir: str | None =
 def demand_model_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the three models, score them on one hold-out, and publish what they learned."""
+    """Train and save the three models, score them on one hold-out, and publish what they learn."""
     folder, split = output_folder(spark, output_dir), _random_split(spark, data_dir)
     names = (LINEAR, CATEGORICAL, BOOSTED)
     trainings = (partial(_train, name, training_rows(split), folder) for name in names)

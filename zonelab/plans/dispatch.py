@@ -25,7 +25,7 @@ def nearest_center(spark: SparkSession, data_dir: str) -> DataFrame:
     pickups = read_trips(spark, data_dir).select(
         "pickup_datetime", "pickup_lat", "pickup_lon", "time_period"
     )
-    return with_dispatch_distances(pickups, read_trip_layouts(spark, data_dir))
+    return with_dispatch_distances(pickups, read_trip_layouts(spark, data_dir), ids=True)
 
 
 def dispatch_gain_report(

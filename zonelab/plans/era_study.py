@@ -38,7 +38,7 @@ BY_ERA_AND_PERIOD = ("era", "period")
 
 @dataclass(frozen=True)
 class EraStudy:
-    """Fitted ``centers`` with their loads, measured ``periods``, and ``metrics`` per scope and era."""
+    """Fitted ``centers`` with loads, measured ``periods``, and ``metrics`` per scope and era."""
 
     centers: DataFrame
     periods: DataFrame
@@ -129,7 +129,7 @@ def refine_zone_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much the layouts depend on chance: all six starts per era and period, and the best."""
+    """Show how much layouts depend on chance: all six starts per era and period, and the best."""
     fits = weighted_kmeans(materialize(read_era_demand(spark, data_dir)), BY_ERA_AND_PERIOD)
     return mark_best(fits, BY_ERA_AND_PERIOD).select(
         *BY_ERA_AND_PERIOD,

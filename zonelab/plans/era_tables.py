@@ -58,7 +58,8 @@ def zone_centroids(spark: SparkSession, data_dir: str, output_dir: str | None =
 def points_to_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean pickup, once for each zone shape that strictly contains it."""
     pickups = read_trips(spark, data_dir).select("pickup_datetime", "pickup_lat", "pickup_lon")
-    index = ZoneIndex(read_input(spark, data_dir, "taxi_zones"), ["zone_id", "zone_name", "borough"])
+    zones = read_input(spark, data_dir, "taxi_zones")
+    index = ZoneIndex(zones, carry=["zone_id", "zone_name", "borough"])
     return index.join(pickups, "pickup_lat", "pickup_lon")
 
 

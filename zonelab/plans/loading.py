@@ -12,7 +12,8 @@ from zonelab.sources.schemas import DELIVERED_FEEDS
 
 def load_feed(spark: SparkSession, deliveries_dir: str, folder: str, feed: str) -> DataFrame:
     """Replace a feed's table by every readable file under ``<deliveries_dir>/<feed>``."""
-    table, _ = load_deliveries(spark, f"{deliveries_dir}/{feed}", DELIVERED_FEEDS[feed], folder, feed)
+    source, schema = f"{deliveries_dir}/{feed}", DELIVERED_FEEDS[feed]
+    table, _ = load_deliveries(spark, source, schema, folder, feed)
     return table
 
 
@@ -22,6 +23,9 @@ def load_feed_tables(spark: SparkSession, deliveries_dir: str, folder: str) -> d
     return dict(zip(DELIVERED_FEEDS, run_together(spark, *loads)))
 
 
-def load_feeds(spark: SparkSession, deliveries_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_feeds(
+    spark: SparkSession, deliveries_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivered feeds into named tables, and audit their rows per monthly delivery."""
-    return delivery_counts(load_feed_tables(spark, deliveries_dir, output_folder(spark, output_dir)))
+    tables = load_feed_tables(spark, deliveries_dir, output_folder(spark, output_dir))
+    return delivery_counts(tables)

@@ -1,7 +1,8 @@
 -- uses: trip_dispatch_distances
 WITH means AS (
     SELECT time_period,
-           list_position(['AM_PEAK', 'PM_PEAK', 'MIDDAY', 'NIGHT'], time_period)::BIGINT AS period_order,
+           list_position(['AM_PEAK', 'PM_PEAK', 'MIDDAY', 'NIGHT'], time_period)::BIGINT
+               AS period_order,
            count(*) AS n, avg(adaptive_km) AS adaptive_km, avg(static_km) AS static_km
     FROM trip_dispatch_distances GROUP BY ALL
 )

@@ -10,6 +10,7 @@ WITH gaps AS (
     GROUP BY ALL
 )
 SELECT study_scope, era, period_a, period_b,
-       avg(avg(km)) OVER (PARTITION BY study_scope, era, list_sort([period_a, period_b])) AS drift_km
+       avg(avg(km)) OVER (PARTITION BY study_scope, era, list_sort([period_a, period_b]))
+           AS drift_km
 FROM gaps
 GROUP BY study_scope, era, period_a, period_b

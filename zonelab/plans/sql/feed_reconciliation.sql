@@ -20,6 +20,7 @@ SELECT era, count(fate) AS source_rows,
        count(*) FILTER (fate = 'no zone') AS no_zone_rows,
        count(*) FILTER (fate = 'unknown zone') AS unknown_zone_rows,
        count(*) FILTER (fate = 'counted') AS counted_rows,
-       (SELECT coalesce(sum(trips), 0) FROM era_zone_period z WHERE z.era = eras.era)::BIGINT AS trips
+       (SELECT coalesce(sum(trips), 0) FROM era_zone_period z WHERE z.era = eras.era)::BIGINT
+           AS trips
 FROM eras LEFT JOIN fates USING (era)
 GROUP BY era

@@ -1,6 +1,7 @@
 -- uses: harmonized_feeds, pickup_shapes, shape_centers
 WITH zones AS (
-    SELECT zone_id, count(*) AS shapes, weighted_avg(lat, area) AS lat, weighted_avg(lon, area) AS lon
+    SELECT zone_id, count(*) AS shapes,
+           weighted_avg(lat, area) AS lat, weighted_avg(lon, area) AS lon
     FROM shape_centers GROUP BY zone_id
 ), counts AS (
     SELECT era, period, zone_id, count(*) AS trips

@@ -2,7 +2,8 @@
 -- Sums are ordered, so that equal shapes get exactly the same center.
 -- uses: shape_edges
 WITH shifted AS (
-    SELECT *, min(x1) OVER (PARTITION BY shape_no) AS x0, min(y1) OVER (PARTITION BY shape_no) AS y0,
+    SELECT *,
+           min(x1) OVER (PARTITION BY shape_no) AS x0, min(y1) OVER (PARTITION BY shape_no) AS y0,
            (x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0) AS lace
     FROM shape_edges
 ), rings AS (

@@ -5,7 +5,8 @@ WITH zones AS (
     FROM era_zone_period JOIN contrast_ends ON era IN (from_era, to_era) AND contrast != 'scope'
     GROUP BY ALL
 ), totals AS (
-    SELECT contrast, sum(from_trips) AS from_total, sum(to_trips) AS to_total FROM zones GROUP BY ALL
+    SELECT contrast, sum(from_trips) AS from_total, sum(to_trips) AS to_total
+    FROM zones GROUP BY contrast
 )
 SELECT zones.*, from_trips / from_total AS from_share, to_trips / to_total AS to_share,
        to_share - from_share AS share_change

@@ -1,4 +1,4 @@
-"""Jobs that cluster each period's pickups, or judge given clusters, in standardized space."""
+"""Jobs that cluster each period's pickups, or rate given clusters, in standardized space."""
 
 from collections.abc import Sequence
 

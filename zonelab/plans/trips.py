@@ -18,8 +18,6 @@ from zonelab.runtime import output_folder, run_together
 from zonelab.sources.inputs import read_input, read_trip_layouts
 from zonelab.sources.tables import save_folder, save_table
 
-LABELED_FOLDER = "trips_with_period"
-
 PREVIEW_ROWS = 200_000
 SCATTER_FRACTION, SCATTER_CAP = 0.001, 100_000
 BACKDROP_FRACTION, BACKDROP_CAP = 0.0005, 8_000
@@ -30,21 +28,19 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_trips(read_input(spark, data_dir, "raw_trips"))
 
 
-def publish_labeled_trips(trips: DataFrame, folder: str) -> DataFrame:
-    """Store labeled trips by period, so that work on one period reads only its files."""
-    return save_folder(trips, f"{folder}/{LABELED_FOLDER}", partition_by="time_period")
-
-
 def trips_with_period(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the table ``cleaned_trips`` and the folder of labeled trips, and return the latter."""
+    """Publish the table ``cleaned_trips`` and the folder of labeled trips; return the latter.
+
+    The folder is partitioned by period, so that work on one period reads only its files.
+    """
     folder = output_folder(spark, output_dir)
     cleaned = clean_trips(read_input(spark, data_dir, "raw_trips"))
     _, labeled = run_together(
         spark,
         lambda: save_table(cleaned, folder, "cleaned_trips"),
-        lambda: publish_labeled_trips(with_period(cleaned), folder),
+        lambda: save_folder(with_period(cleaned), f"{folder}/trips_with_period", "time_period"),
     )
     return labeled
 
@@ -82,4 +78,5 @@ def cluster_backdrop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pickups = pickup_points(read_trips(spark, data_dir))
     sample = capped_sample(pickups, BACKDROP_FRACTION, BACKDROP_CAP, per=["time_period"])
-    return centers.unionByName(sample.withColumn("layer", F.lit("pickup")), allowMissingColumns=True)
+    backdrop = sample.withColumn("layer", F.lit("pickup"))
+    return centers.unionByName(backdrop, allowMissingColumns=True)

@@ -15,8 +15,8 @@ from zonelab.operators.drift import drift_report, pack_sites
 from zonelab.operators.gain import dispatch_gain
 from zonelab.operators.saved_layouts import REUSE, layout_entries, parse_layouts, reuse_status
 from zonelab.operators.trips import pickup_points
-from zonelab.plans.trip_clusters import BY_PERIOD, STATS_FOLDER, publish_clusters
-from zonelab.plans.trips import LABELED_FOLDER, publish_labeled_trips, read_trips
+from zonelab.plans.trip_clusters import BY_PERIOD, CLUSTERED_COLUMNS, STATS_FOLDER, publish_clusters
+from zonelab.plans.trips import read_trips
 from zonelab.runtime import materialize, output_folder
 from zonelab.sources.publications import (
     read_period_layouts,
@@ -25,9 +25,10 @@ from zonelab.sources.publications import (
     write_sweep_summary,
 )
 from zonelab.sources.schemas import LABELED_TRIPS
-from zonelab.sources.tables import read_if_present, replace_partitions
+from zonelab.sources.tables import read_if_present, replace_partitions, save_folder
 from zonelab.vocabulary import BASELINE_PERIOD, ZONE_COUNT
 
+INPUT_FOLDER = "study_trips"
 SWEEP_FOLDER = "sweep"
 
 _STATS_SCHEMA = "time_period string, cluster_id bigint, avg_distance double, avg_fare double"
@@ -38,7 +39,7 @@ _SWEEP_SCHEMA = """
 
 @dataclass(frozen=True)
 class ZoningStudy:
-    """The outcome of a run: the published ``centers`` and the ``gain`` of each period with trips."""
+    """A run's outcome: the published ``centers``, and the ``gain`` of each period with trips."""
 
     folder: str
     centers: DataFrame
@@ -104,7 +105,8 @@ def _fit_and_publish(trips: DataFrame, folder: str, k: int | None) -> None:
     scaling = measure_scaling(points, BY_PERIOD)
     if not scaling.planes:
         return
-    fits = standardized_kmeans(points, scaling, _sweep(points, scaling, folder) if k is None else [k])
+    zone_counts = _sweep(points, scaling, folder) if k is None else [k]
+    fits = standardized_kmeans(points, scaling, zone_counts)
     stats = publish_clusters(trips, center_rows(fits, *BY_PERIOD), scaling, folder)
     write_period_layouts(stats.join(fits.select("time_period", "k"), "time_period"), folder)
 
@@ -120,10 +122,11 @@ def _sweep(points: DataFrame, scaling: Scaling, folder: str) -> Mapping[Group, S
 def study_raw_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int | None = ZONE_COUNT
 ) -> ZoningStudy:
-    """Publish the labeled trips of a data folder, and run the study on them."""
+    """Store the columns of a data folder's labeled trips that the study needs, and run it."""
     folder = output_folder(spark, output_dir)
-    publish_labeled_trips(read_trips(spark, data_dir), folder)
-    return run_zoning_study(spark, f"{folder}/{LABELED_FOLDER}", folder, k)
+    trips = read_trips(spark, data_dir).selectExpr(*CLUSTERED_COLUMNS)
+    save_folder(trips, f"{folder}/{INPUT_FOLDER}", partition_by="time_period")
+    return run_zoning_study(spark, f"{folder}/{INPUT_FOLDER}", folder, k)
 
 
 def temporal_zoning(

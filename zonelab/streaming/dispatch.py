@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelab.functions.calendar import week_start
-from zonelab.operators.clustering.membership import absorb_points
+from zonelab.operators.clustering.kmeans import absorb_points
 from zonelab.operators.gain import dispatch_gain
 from zonelab.operators.trips import label_trips, pickup_points, timed
 from zonelab.runtime import cached, output_folder
@@ -42,7 +42,7 @@ def stream_layout_refit(
     table.merge("proposed centers", start, DataFrame.unionByName)
 
     def follow(centers: DataFrame, pickups: DataFrame) -> DataFrame:
-        return absorb_points(centers, pickups, ["time_period"])
+        return absorb_points(centers, pickups, ["time_period"]).coalesce(1)
 
     def apply_deliveries(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
