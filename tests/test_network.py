@@ -1,7 +1,5 @@
 """PageRank on graphs small enough to solve by hand or by linear algebra."""
 
-import logging
-
 import numpy as np
 import pytest
 
@@ -44,9 +42,8 @@ def test_several_graphs_in_several_partitions_each_solve_their_equations(frame,
         assert list(ranks[ranks.name == name].pagerank) == pytest.approx(solved, rel=1e-10)
 
 
-def test_hubs_are_published_from_the_highest_rank_down(spark, town_dir, out, caplog):
-    with caplog.at_level(logging.INFO, "zonelab"):
-        hubs = network.pagerank_hubs(spark, town_dir, out).toArrow().to_pylist()
-    assert "3 nodes and 3 edges" in caplog.text
+def test_hubs_are_published_from_the_highest_rank_down(spark, town_dir, out):
+    hubs = network.pagerank_hubs(spark, town_dir, out).toArrow().to_pylist()
+    assert read_json(out, "graph_size.json") == {"graph_nodes": 3, "graph_edges": 3}
     assert len(hubs) == 2
     assert read_json(out, "pagerank_hubs.json") == sorted(hubs, key=lambda hub: -hub["pagerank"])

@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -50,18 +51,21 @@ def test_feeds_load_in_full_and_loading_twice_doubles_nothing(spark, town_dir, i
 
 
 def test_unreadable_files_are_reported_and_leave_no_rows(spark, town_dir, inbox, out):
-    # Three deliberately broken files, made up for the test.
+    # Five deliberately broken files, made up for the test.
     feed = inbox / "fhvhv_2019"
     (feed / "a-empty.parquet").touch()
     (feed / "b-text.parquet").write_text("not parquet at all")
     table = "fhvhv_2019_later"
     town.write_file(feed / "c-torn.parquet", table, town.tables()[table], row_group_size=50)
     damage_last_rows(feed / "c-torn.parquet")
+    pq.write_table(pa.table({"trip_miles": [[1.0]]}), feed / "d-nested.parquet")
+    nanoseconds = pa.array([1], pa.timestamp("ns"))
+    pq.write_table(pa.table({"pickup_datetime": nanoseconds}), feed / "e-too-fine.parquet")
 
     loaded, status = load_deliveries(spark, str(feed), RIDE_HAIL, out, "drifting")
     assert_same_rows(loaded, run_sql(town_dir, plain_sql("ride_hail_2019")))
     reports = [(row.status, row.rows, bool(row.error)) for row in sorted(status.collect())]
-    assert reports == [("failed", None, True)] * 3 + [("loaded", 180, False)] * 2
+    assert reports == [("failed", None, True)] * 5 + [("loaded", 180, False)] * 2
 
 
 def test_no_earlier_row_survives_a_load_in_which_every_file_fails(spark, inbox, tmp_path, out):
@@ -125,6 +129,13 @@ def test_documents_can_be_replaced_one_at_a_time(frame, out):
     assert read_json(out, "b.json") == {"id": "b", "v": None}
 
 
+def test_names_from_data_cannot_lead_out_of_the_output_folder(frame, out):
+    with pytest.raises(ValueError, match="lead out"):
+        write_documents(frame("id string", [("../escaped",)]), out, "id")
+    with pytest.raises(ValueError, match="plain names"):
+        replace_partitions(frame("v int, p string", []), out, "p", ["a/../.."])
+
+
 def test_only_one_complete_json_object_is_a_document(frame):
     whole = ['{"k": 1}', ' \n{ "other": [1], "k": 1 }\n']
     # Made-up damage.

@@ -1,6 +1,7 @@
 """Fitting layouts and refining given ones. Unless it says otherwise, a function returns fits."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from zonelab.operators.clustering.fits import (
     fit_table,
 )
 from zonelab.operators.clustering.lloyd import Fit, StopRule, draw_starts, improve, tally
+from zonelab.operators.clustering.membership import tally_by_scan
 from zonelab.operators.clustering.points import (
     Block,
     Group,
@@ -86,7 +88,7 @@ def refine_weighted(
             triples = zip(*(starts[name].to_pylist() for name in CENTER_COLUMNS))
             group = tuple(part.as_py() for part in key)
             fits = [fit_from_centers(group, plane, len(starts), triples)]
-        fits = improve(_task_points(demand), fits, rule)
+        fits = improve(partial(_task_points(demand).total, tally), fits, rule)
         return arrow_table((fit_record(fit, keys) for fit in fits), schema)
 
     demand = points.select(*keys, "lat", "lon", "trips").groupBy(*keys)
@@ -116,7 +118,7 @@ def standardized_kmeans(
     drafts = collect_model(best_fits(_fit_in_tasks(cells, keys, recipe), keys))
     groups = [draft[: len(keys)] for draft in drafts]
     fits = [fit_from_centers(g, scaling.planes[g], d.k, d.centers) for g, d in zip(groups, drafts)]
-    fitted = fit_table(points, keys, improve(SpreadPoints(points, keys, groups), fits, rule))
+    fitted = fit_table(points, keys, improve(partial(tally_by_scan, points, keys), fits, rule))
 
     # A far outlier can squeeze a group into a few cells. That shows as an inertia well above the
     # grid's, and such groups start again from their points themselves.
@@ -149,10 +151,8 @@ def absorb_points(
     points nearest to it and moves to the mean of them all; one that gets none stays where it is.
     """
     fits = collect_fits(centers, keys, lambda _: plane, mass="trip_count")
-    spread = SpreadPoints(points, keys, (fit.group for fit in fits))
-    for fit, totals in zip(fits, spread.total(tally, fits)):
-        if totals.size:
-            fit.absorb(totals)
+    for fit, totals in zip(fits, tally_by_scan(points, keys, fits)):
+        fit.absorb(totals)
     return center_rows(fit_table(points, keys, fits), *keys).drop("inertia")
 
 
@@ -172,7 +172,7 @@ class _Recipe(NamedTuple):
             for restart_no in range(self.restarts)
         ]
         draw_starts(points, fits, self.seed)
-        return improve(points, fits, self.rule)
+        return improve(partial(points.total, tally), fits, self.rule)
 
 
 def _groups_are_small(points: DataFrame, keys: Sequence[str]) -> bool:
@@ -233,4 +233,4 @@ def _refine_in_passes(
     points: DataFrame, keys: Sequence[str], fits: Sequence[Fit], rule: StopRule
 ) -> DataFrame:
     with SpreadPoints(points, keys, (fit.group for fit in fits)).cached() as spread:
-        return fit_table(points, keys, improve(spread, fits, rule))
+        return fit_table(points, keys, improve(partial(spread.total, tally), fits, rule))

@@ -5,7 +5,7 @@ pass, Efraimidis and Spirakis (2006).
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -80,13 +80,18 @@ def tally(fit: Fit, block: Block) -> np.ndarray:
     return np.array([np.bincount(slots, block.weights * f, len(fit.cluster_ids)) for f in figures])
 
 
-def improve(points: Points, fits: Sequence[Fit], rule: StopRule) -> list[Fit]:
-    """Iterate each fit until it settles, and return those whose group has points."""
+def improve(
+    tally_all: Callable[[Sequence[Fit]], list[np.ndarray]], fits: Sequence[Fit], rule: StopRule
+) -> list[Fit]:
+    """Iterate each fit until it settles, and return those whose group has points.
+
+    ``tally_all`` is one pass over the points that gives each fit's ``tally``.
+    """
     moving = list(fits)
     for _ in range(rule.max_iterations):
         if not moving:
             break
-        measured = zip(moving, points.total(tally, moving))
+        measured = zip(moving, tally_all(moving))
         moving = [fit for fit, totals in measured if totals.size and _advance(fit, totals, rule)]
     return [fit for fit in fits if fit.mass.any()]
 

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from zonelab.functions.vectors import distance_tiles
 from zonelab.operators.clustering.fits import center_positions, center_rows, collect_fits
 from zonelab.operators.clustering.kmeans import standardized_kmeans
-from zonelab.operators.clustering.lloyd import Fit, tally
+from zonelab.operators.clustering.lloyd import Fit
+from zonelab.operators.clustering.membership import tally_by_scan
 from zonelab.operators.clustering.points import Block, Group, SpreadPoints
 from zonelab.operators.clustering.scaling import Scaling
 from zonelab.operators.sampling import seeded_sample
@@ -70,12 +71,11 @@ def layout_quality(
     """
     keys = scaling.keys
     layouts = collect_fits(scaling.attach(centers), keys, scaling.planes.get)
-    spread = SpreadPoints(points, keys, (layout.group for layout in layouts))
     records, separable = [], []
-    for layout, totals in zip(layouts, spread.total(tally, layouts)):
-        if not totals.size:
+    for layout, totals in zip(layouts, tally_by_scan(points, keys, layouts)):
+        sizes, _, _, costs = totals
+        if not sizes.any():
             continue
-        sizes, _, _, costs = totals.reshape(4, -1)
         record = dict(zip(keys, layout.group), k=layout.k, n=int(sizes.sum()))
         record |= {"clusters": np.count_nonzero(sizes), "wssse": costs.sum()}
         records.append(record)
@@ -83,6 +83,7 @@ def layout_quality(
             separable.append((record, _describe_clusters(layout, totals)))
     if separable:
         scored, clusters = zip(*separable)
+        spread = SpreadPoints(points, keys, (described.group for described in clusters))
         for record, (score,) in zip(scored, spread.total(_silhouette_sum, clusters)):
             record["silhouette"] = score / record["n"]
     schema = StructType([*points.select(*keys).schema, *StructType.fromDDL(_QUALITY_FIELDS)])

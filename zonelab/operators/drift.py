@@ -5,7 +5,6 @@ the first to the nearest of the second, and the reverse. It is not a one-to-one
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +27,12 @@ def _drift_matrices(*layouts: pa.Array) -> pa.Array:
     count = len(layouts)
     matrices = np.full((len(layouts[0]), count, count), np.nan)
     for matrix, sites in zip(matrices, zip(*map(sites_on_sphere, layouts))):
-        present = [place for place in range(count) if sites[place].size]
-        for a, b in combinations_with_replacement(present, 2):
-            both_ways = (nearest_km(sites[i], sites[j]).mean() for i, j in ((a, b), (b, a)))
-            matrix[a, b] = matrix[b, a] = 0.0 if a == b else sum(both_ways) / 2
+        sizes = np.array([layout.shape[1] for layout in sites])
+        everyone, owners = np.hstack(sites), np.repeat(np.arange(count), sizes)
+        for place in np.flatnonzero(sizes):
+            total_km = np.bincount(owners, nearest_km(everyone, sites[place]), count)
+            matrix[:, place] = total_km / np.maximum(sizes, 1)
+    matrices = (matrices + matrices.transpose(0, 2, 1)) / 2
     offsets = np.arange(0, matrices.size + 1, count * count, dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, pa.array(matrices.ravel(), from_pandas=True))
 

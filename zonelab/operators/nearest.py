@@ -17,7 +17,7 @@ CENTER_COLUMNS = ("cluster_id", "centroid_lat", "centroid_lon")
 # A layout that is written into a query becomes one generated method. It must stay below the 8,000
 # bytes beyond which the JVM interprets a method instead of compiling it.
 MAX_INLINED_CENTERS = 32
-MAX_INLINED_LAYOUTS = 8
+MAX_INLINED_LAYOUTS = 16
 
 _KEY_SEPARATOR = "\x1f"
 

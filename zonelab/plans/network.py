@@ -1,22 +1,20 @@
 """Jobs that find the hubs of the trip network."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonelab.functions.labels import quoted
 from zonelab.operators.demand import route_volumes
 from zonelab.operators.graph import cell_edges, graph_size, name_cells, node_degrees, top_hubs
 from zonelab.operators.pagerank import converged_pagerank, pagerank
 from zonelab.plans.era_tables import zone_flows
 from zonelab.plans.trips import read_trips
-from zonelab.runtime import materialize, output_folder
-from zonelab.sources.documents import write_report
-
-log = logging.getLogger(__name__)
+from zonelab.runtime import materialize, output_folder, run_together
+from zonelab.sources.documents import write_documents, write_report
 
 MIN_EDGE_TRIPS = 50
 HUBS_FILE = "pagerank_hubs.json"
+GRAPH_SIZE_FILE = "graph_size.json"
 
 
 def _heavy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +43,14 @@ def od_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_hubs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the 25 most central pickup cells among the routes with at least 50 trips."""
+    folder = output_folder(spark, output_dir)
     ranks = materialize(pagerank(_heavy_edges(spark, data_dir)))
-    log.info("The trip graph has %d nodes and %d edges", *graph_size(ranks).first())
-    hubs = top_hubs(ranks)
-    write_report(hubs, output_folder(spark, output_dir), HUBS_FILE, "-pagerank")
-    return hubs
+    run_together(
+        spark,
+        lambda: write_report(top_hubs(ranks), folder, HUBS_FILE, "-pagerank"),
+        lambda: write_documents(graph_size(ranks), folder, quoted(GRAPH_SIZE_FILE)),
+    )
+    return top_hubs(ranks)
 
 
 def cell_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +50,10 @@ def load_deliveries(
     files = inspect_files(spark, source)
 
     def save_sound_files() -> tuple[DataFrame, bool]:
-        sound = [file for file in files if file.error is None]
         written = Observation()
-        rows = _read_files(spark, sound, schema).drop("delivered_file")
+        rows = _read_files(spark, files, schema).drop("delivered_file")
         saved = save_table(rows.observe(written, F.count("*").alias("rows")), folder, table)
-        expected = sum(file.rows for file in sound)
+        expected = sum(file.rows for file in files if file.error is None)
         return saved, expected == 0 or written.get["rows"] == expected
 
     loaded, complete = save_sound_files()
@@ -89,7 +90,7 @@ def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _read_footer(uri: str) -> dict:
     # Storage that cannot be reached is no fault of the file, so failing to open it stops the job.
-    storage, path = pa.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    storage, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     with storage.open_input_file(path) as file:
         try:
             footer = pq.read_metadata(file)
@@ -100,20 +101,22 @@ def _read_footer(uri: str) -> dict:
 
 
 def _read_files(spark: SparkSession, files: Sequence[DeliveredFile], schema: str) -> DataFrame:
-    paths_by_types = defaultdict(list)
+    """The rows of the files that have not failed. Files of unusable types are failed here."""
+    by_types = defaultdict(list)
     for file in files:
-        paths_by_types[file.column_types].append(_literal_path(file.uri))
-    target = f"{schema}, delivered_file string"
-    groups = [
-        conform(
-            spark.read.option("ignoreCorruptFiles", True)
-            .parquet(*paths)
-            .withColumn("delivered_file", F.input_file_name()),
-            target,
-        )
-        for paths in paths_by_types.values()
-    ]
-    return reduce(DataFrame.unionByName, groups) if groups else literal_frame(spark, [], target)
+        if file.error is None:
+            by_types[file.column_types].append(file)
+
+    target, scans = f"{schema}, delivered_file string", []
+    for alike in by_types.values():
+        reader = spark.read.option("ignoreCorruptFiles", True)
+        try:
+            rows = reader.parquet(*(_literal_path(file.uri) for file in alike))
+            scans.append(conform(rows.withColumn("delivered_file", F.input_file_name()), target))
+        except AnalysisException as error:
+            for file in alike:
+                file.error = str(error).splitlines()[0]
+    return reduce(DataFrame.unionByName, scans) if scans else literal_frame(spark, [], target)
 
 
 def _literal_path(uri: str) -> str:

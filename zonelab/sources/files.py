@@ -20,6 +20,8 @@ class Folder:
         self._issued: set[str] = set()
 
     def _resolve(self, name: str):
+        if ".." in name.split("/"):
+            raise ValueError(f"{name!r} would lead out of {self.path}")
         return self._make_path(f"{self.path}/{name}")
 
     def exists(self, name: str) -> bool:

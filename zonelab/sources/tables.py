@@ -1,5 +1,6 @@
 """Parquet outputs: named tables, folders, and partitions that are replaced one at a time."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,9 +51,12 @@ def replace_partitions(frame: DataFrame, path: str, column: str, values: Iterabl
 
     A listed partition for which the frame has no rows is emptied, so nothing outdated survives.
     """
+    values = set(values)
+    if not all(re.fullmatch(r"[\w-]+", value) for value in values):
+        raise ValueError(f"Partitions must have plain names, unlike some of {sorted(values)}")
     seen = Observation()
     watched = frame.observe(seen, F.collect_set(column).alias("values"))
     writer = watched.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)
-    for value in set(values).difference(seen.get["values"]):
+    for value in values.difference(seen.get["values"]):
         frame.drop(column).limit(0).write.parquet(f"{path}/{column}={value}", mode="overwrite")
