@@ -46,6 +46,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return town.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "town_dir"])
+def data_dir(request) -> str:
+    """The sample city, and then the town."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -10,10 +11,11 @@ from pyspark.ml import PipelineModel
 
 from tests import brute_force, town
 from tests.brute_force import read_json
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, is_close, run_sql
 from zonelab.operators.regression import FEATURES, predict, split_demand
 from zonelab.plain_sql import plain_sql
 from zonelab.plans import demand_models
+from zonelab.runtime import run_together
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +28,19 @@ def planted_dir(spark, tmp_path_factory) -> str:
     return town.write_tables(tmp_path_factory.mktemp("planted"), {"raw_trips": rows})
 
 
+@pytest.fixture(scope="module")
+def boosted(spark, planted_dir, tmp_path_factory) -> SimpleNamespace:
+    """The results of the four jobs that train trees. They take a while, so they run together."""
+    out = str(tmp_path_factory.mktemp("comparison"))
+    jobs = {
+        "comparison": lambda: demand_models.demand_model_comparison(spark, planted_dir, out),
+        "predictions": lambda: demand_models.demand_boosted(spark, planted_dir),
+        "importances": lambda: demand_models.feature_importance(spark, planted_dir),
+        "forecast": lambda: demand_models.demand_forecast_ahead(spark, planted_dir),
+    }
+    return SimpleNamespace(out=out, **dict(zip(jobs, run_together(spark, *jobs.values()))))
+
+
 def features_of(rows: pd.DataFrame) -> np.ndarray:
     return rows[list(FEATURES)].to_numpy(float)
 
@@ -65,8 +80,8 @@ def test_categories_find_the_rush_hour_and_tolerate_unseen_values(spark, planted
     assert np.isfinite(predict(model, unseen).toPandas().prediction).all()
 
 
-def test_trees_follow_the_peak_that_linear_models_miss(spark, planted_dir, out):
-    scores = sorted(demand_models.demand_model_comparison(spark, planted_dir, out).collect())
+def test_trees_follow_the_peak_that_linear_models_miss(spark, planted_dir, boosted):
+    scores, out = sorted(boosted.comparison.collect()), boosted.out
     assert scores[0].r2_score < scores[1].r2_score < 0.5 < 0.95 < scores[2].r2_score
 
     demand = spark.createDataFrame(run_sql(planted_dir, plain_sql("zone_demand")))
@@ -84,8 +99,16 @@ def test_trees_follow_the_peak_that_linear_models_miss(spark, planted_dir, out):
     assert ranks == [1, 2, 3, 4, 5, 6]
 
 
-def test_the_forecast_is_accurate_on_months_it_never_saw(spark, planted_dir):
-    rows = demand_models.demand_forecast_ahead(spark, planted_dir).toPandas()
+def test_every_job_trains_the_same_trees(boosted):
+    held_out = boosted.predictions.where("is_eval").toPandas()
+    score = max(boosted.comparison.collect())
+    assert squared_error(held_out) == pytest.approx(score.mean_squared_error)
+    published = read_json(boosted.out, "feature_importance.json")
+    assert is_close(boosted.importances.toArrow().to_pylist(), published)
+
+
+def test_the_forecast_is_accurate_on_months_it_never_saw(boosted):
+    rows = boosted.forecast.toPandas()
     assert (set(rows.pickup_month), len(rows)) == ({11}, 200)
     assert squared_error(rows) < 0.05 * rows.trip_count.var()
 

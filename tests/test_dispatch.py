@@ -101,15 +101,19 @@ def test_entropy_runs_from_one_point_to_an_even_spread(frame):
     assert slice_demand(points, boroughs=["uptown"]).count() == 0
 
 
-def test_a_sample_estimates_the_gain_within_its_standard_error(spark, sample_dir):
-    exact = run_sql(sample_dir, plain_sql("nearest_center")).to_pandas().groupby("time_period")
-    rows = dispatch.sampled_dispatch_gain(spark, sample_dir).collect()
+def test_a_sample_estimates_the_gain_within_its_standard_error(spark, data_dir):
+    exact = run_sql(data_dir, plain_sql("nearest_center")).to_pandas().groupby("time_period")
+    rows = dispatch.sampled_dispatch_gain(spark, data_dir).collect()
     assert {row.time_period: row.n for row in rows} == exact.size().to_dict()
     for row in rows:
         assert abs(row.sample_n - 0.05 * row.n) <= 5 * math.sqrt(0.05 * row.n)
         for figure in ("adaptive_km", "static_km"):
             distances = exact.get_group(row.time_period)[figure]
-            assert abs(row[figure] - distances.mean()) <= 5 * distances.std() / row.sample_n**0.5
+            if distances.isna().all():
+                assert row[figure] is row.reduction_pct is None
+            else:
+                error = distances.std() / math.sqrt(row.sample_n)
+                assert abs(row[figure] - distances.mean()) <= 5 * error
 
 
 @pytest.mark.parametrize(

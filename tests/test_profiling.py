@@ -15,8 +15,8 @@ from zonelab.plans import exploration, grid, trips
 
 
 @pytest.fixture(scope="module")
-def sample_trips(sample_dir):
-    return run_sql(sample_dir, plain_sql("trip_cells")).to_pandas()
+def clean_trips(data_dir):
+    return run_sql(data_dir, plain_sql("trip_cells")).to_pandas()
 
 
 def is_plausible_count(count: int, expected: float) -> bool:
@@ -60,9 +60,9 @@ def test_equal_values_get_a_histogram_one_unit_wide(frame):
     assert [tuple(row) for row in bins] == [(0, 1.5, 2.0, 0), (1, 2.0, 2.5, 3)]
 
 
-def test_sketched_quartiles_are_values_of_nearly_the_right_rank(spark, sample_dir, sample_trips):
-    rows = exploration.approx_trip_quantiles(spark, sample_dir).collect()
-    groups = {"ALL": sample_trips, **dict(list(sample_trips.groupby("time_period")))}
+def test_sketched_quartiles_are_values_of_nearly_the_right_rank(spark, data_dir, clean_trips):
+    rows = exploration.approx_trip_quantiles(spark, data_dir).collect()
+    groups = {"ALL": clean_trips, **dict(list(clean_trips.groupby("time_period")))}
     assert len({row[:3] for row in rows}) == len(rows) == len(groups) * 2 * 3
     for row in rows:
         values = groups[row.time_period][row.column_name]
@@ -72,9 +72,9 @@ def test_sketched_quartiles_are_values_of_nearly_the_right_rank(spark, sample_di
         assert (values <= row.estimate).mean() >= row.pct / 100 - 0.001
 
 
-def test_sketched_route_counts_are_within_five_percent(spark, sample_dir, sample_trips):
-    groups = sample_trips.groupby(["time_period", "pickup_month"])
-    rows = grid.approx_distinct_routes(spark, sample_dir).collect()
+def test_sketched_route_counts_are_within_five_percent(spark, data_dir, clean_trips):
+    groups = clean_trips.groupby(["time_period", "pickup_month"])
+    rows = grid.approx_distinct_routes(spark, data_dir).collect()
     assert {row[:2]: row.trips for row in rows} == groups.size().to_dict()
     for row in rows:
         routes = groups.get_group(row[:2])[["origin_lat", "origin_lon", "dest_lat", "dest_lon"]]
@@ -101,17 +101,17 @@ def test_a_capped_sample_is_cut_evenly_and_only_where_it_must_be(spark):
     assert is_plausible_count(kept["small"], 50)
 
 
-def test_map_samples_are_thin_draws_of_real_pickups(spark, sample_dir):
-    population = trips.read_trips(spark, sample_dir)
-    scatter = trips.sample_capped(spark, sample_dir)
+def test_map_samples_are_thin_draws_of_real_pickups(spark, data_dir):
+    population = trips.read_trips(spark, data_dir)
+    scatter = trips.sample_capped(spark, data_dir)
     assert is_drawn_from(scatter, population)
     assert is_plausible_count(scatter.count(), 0.001 * population.count())
 
-    backdrop = trips.cluster_backdrop(spark, sample_dir)
+    backdrop = trips.cluster_backdrop(spark, data_dir)
     pickups = backdrop.where("layer = 'pickup' AND cluster_id IS NULL")
     assert is_drawn_from(pickups.selectExpr("time_period", "lat pickup_lat"), population)
     assert is_plausible_count(pickups.count(), 0.0005 * population.count())
-    centers = run_sql(sample_dir, plain_sql("trip_layouts")).to_pandas().itertuples(index=False)
+    centers = run_sql(data_dir, plain_sql("trip_layouts")).to_pandas().itertuples(index=False)
     assert sorted(backdrop.where("layer = 'center'").drop("layer").collect()) == sorted(centers)
 
 

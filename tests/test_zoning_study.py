@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows, run_sql
 from zonelab.plain_sql import plain_sql
 from zonelab.plans import zoning_study
 from zonelab.plans.trip_clusters import holdout_zoning_gain
+from zonelab.plans.trips import trips_with_period
 from zonelab.vocabulary import PEAKS_FIRST, PERIODS
 
 PICKUP, CENTROID = ["pickup_lat", "pickup_lon"], ["centroid_lat", "centroid_lon"]
@@ -36,15 +37,15 @@ def assert_gain(row, pickups, own, fixed) -> None:
     assert (row.adaptive_km, row.static_km, row.reduction_pct) == pytest.approx(expected)
 
 
-def test_the_study_fits_publishes_and_scores_every_period(spark, sample_dir, out):
-    report = zoning_study.temporal_zoning(spark, sample_dir, out).toPandas()
+def test_the_study_fits_publishes_and_scores_every_period(spark, data_dir, out):
+    report = zoning_study.temporal_zoning(spark, data_dir, out).toPandas()
     clusters = dict(list(report.sort_values("cluster_id").groupby("time_period")))
     sample = spark.read.parquet(f"{out}/labeled_sample").toPandas().groupby("time_period")
     summary = read_json(out, "routing_summary.json")
     assert summary["static_baseline"] == "AM_PEAK"
     assert [result["period"] for result in summary["results"]] == list(PEAKS_FIRST)
 
-    for period, pickups in labeled_trips(sample_dir).groupby("time_period"):
+    for period, pickups in labeled_trips(data_dir).groupby("time_period"):
         rows = clusters[period]
         assert list(rows.cluster_id) == list(range(20))
         assert {rows.trip_count.sum()} == set(rows.n) == {len(pickups)}
@@ -57,9 +58,10 @@ def test_the_study_fits_publishes_and_scores_every_period(spark, sample_dir, out
         centroids = rows[["cluster_id", *CENTROID, "trip_count"]].to_dict("records")
         document = {"period": period, "k": 20, "centroids": centroids}
         assert read_json(out, "layouts", period, "centroids.json") == document
-        assert len(sample.get_group(period)) == pytest.approx(0.05 * len(pickups), rel=0.3)
+        drawn = 0.05 * len(pickups)
+        assert len(sample.get_group(period)) == pytest.approx(drawn, abs=3.5 * drawn**0.5)
 
-    for row in zoning_study.temporal_zoning_drift(spark, sample_dir, out).collect():
+    for row in zoning_study.temporal_zoning_drift(spark, data_dir, out).collect():
         a, b = clusters[row.period_a][CENTROID], clusters[row.period_b][CENTROID]
         both_ways = brute_force.nearest_km(a, b).mean() + brute_force.nearest_km(b, a).mean()
         assert row.drift_km == round(both_ways / 2, 3)
@@ -85,7 +87,8 @@ def test_a_restart_keeps_finished_periods_and_refits_the_rest(spark, town_dir, o
 
     outputs = ("layouts", "cluster_stats", "labeled_sample")
     written = [file_stamps(out, name) for name in outputs]
-    second = zoning_study.run_zoning_study(spark, f"{out}/study_trips", out, k=4)
+    trips_with_period(spark, town_dir, out)
+    second = zoning_study.run_zoning_study(spark, f"{out}/trips_with_period", out, k=4)
     assert set(second.reused_periods) == set(PERIODS)
     assert_same_rows(second.center_report().drop("status"), first.drop("status"))
     assert [file_stamps(out, name) for name in outputs] == written

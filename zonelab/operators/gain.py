@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from zonelab.functions.geo import haversine_km
 from zonelab.functions.labels import label_position
 from zonelab.operators.nearest import CenterIndex
-from zonelab.operators.sampling import SAMPLE_FRACTION, seeded_sample
+from zonelab.operators.sampling import SAMPLE_FRACTION
 from zonelab.operators.zones import ZoneIndex, with_centers
 from zonelab.runtime import materialize_measuring
-from zonelab.vocabulary import BASELINE_PERIOD, PEAKS_FIRST, PERIODS
+from zonelab.vocabulary import BASELINE_PERIOD, PEAKS_FIRST, PERIODS, SEED
 
 GAIN_FIGURES = ("n", "adaptive_km", "static_km", "reduction_pct")
 
@@ -51,26 +51,27 @@ def dispatch_gain(
     baseline: str = BASELINE_PERIOD,
 ) -> DataFrame:
     """Trips ``n``, both mean distances and ``reduction_pct`` per group, in batch or on a stream."""
-    return (
-        with_dispatch_distances(trips, centers, baseline)
-        .groupBy(*by)
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(adaptive_km) AS adaptive_km"),
-            F.expr("avg(static_km) AS static_km"),
-        )
-        .withColumn("reduction_pct", saving_pct())
-    )
+    return _mean_gain(with_dispatch_distances(trips, centers, baseline), by, "count(*) AS n")
 
 
 def estimate_dispatch_gain(
-    trips: DataFrame, centers: DataFrame, fraction: float = SAMPLE_FRACTION
+    trips: DataFrame, centers: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """The gain per period from a sample of ``sample_n`` trips, beside the exact count ``n``."""
-    counts = trips.groupBy("time_period").agg(F.count("*").alias("n"))
-    estimate = dispatch_gain(seeded_sample(trips, fraction), centers)
-    joined = counts.join(estimate.withColumnRenamed("n", "sample_n"), "time_period", "left")
-    return joined.fillna({"sample_n": 0})
+    """The gain per period from a sample of ``sample_n`` trips, beside the exact count ``n``.
+
+    Trips outside the sample lose their position, so the one scan counts them but does not search.
+    """
+    thinned = trips.selectExpr("*", f"rand({seed}) < {fraction}D AS drawn").selectExpr(
+        "time_period", "drawn", *(f"if(drawn, {axis}, NULL) AS {axis}" for axis in _PICKUP)
+    )
+    counts = ("count(*) AS n", "count_if(drawn) AS sample_n")
+    return _mean_gain(with_dispatch_distances(thinned, centers), ["time_period"], *counts)
+
+
+def _mean_gain(measured: DataFrame, by: Sequence[str], *counts: str) -> DataFrame:
+    figures = (*counts, "avg(adaptive_km) AS adaptive_km", "avg(static_km) AS static_km")
+    means = measured.groupBy(*by).agg(*map(F.expr, figures))
+    return means.withColumn("reduction_pct", saving_pct())
 
 
 def with_headline(gain: DataFrame) -> DataFrame:

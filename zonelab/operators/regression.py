@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelab.operators.demand import DEMAND_KEYS
-from zonelab.runtime import literal_frame, materialize, shared_folder
+from zonelab.runtime import literal_frame, materialize
 from zonelab.vocabulary import SEED
 
 LABEL = "trip_count"
@@ -30,8 +30,8 @@ FEATURE_NAMES = {
 # More bins than the grid has rows or columns, so that trees can split between any two cells.
 TREE_BINS = 128
 
-# Boosting runs hundreds of short jobs, whose tasks should be neither idle nor long.
-ROWS_PER_BOOSTING_TASK = 50_000
+# Boosting runs hundreds of short jobs, in which a task with fewer rows is mostly overhead.
+MIN_ROWS_PER_BOOSTING_TASK = 20_000
 
 
 def split_demand(demand: DataFrame, eval_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
@@ -94,7 +94,6 @@ def fit_boosted(
     seed: int = SEED,
 ) -> PipelineModel:
     """Stochastic gradient-boosted regression trees (Friedman, 2002) for squared error."""
-    shared_folder(train.sparkSession)
     boost = GBTRegressor(
         labelCol=LABEL,
         maxIter=trees,
@@ -104,8 +103,9 @@ def fit_boosted(
         maxBins=TREE_BINS,
         seed=seed,
     )
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = min(train.count() // MIN_ROWS_PER_BOOSTING_TASK + 1, cores)
     # Subsampling goes by a row's place, so a fixed order makes the fit repeatable and retry-safe.
-    tasks = train.count() // ROWS_PER_BOOSTING_TASK + 1
     ordered = train.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
     return Pipeline(stages=[_assemble(*FEATURES), boost]).fit(materialize(ordered))
 

@@ -104,10 +104,17 @@ def rejected_trips(raw: DataFrame, rules: CleaningRules = CITY_RULES) -> DataFra
     return raw.where(f"{rules.passes()} IS NOT TRUE").withColumn("outcome", F.expr(rules.outcome()))
 
 
-def cleaning_outcomes(raw: DataFrame, rules: CleaningRules = CITY_RULES) -> DataFrame:
-    """How many rows of each delivery are kept or removed for each reason, and their share of it."""
+def cleaning_outcomes(raw: DataFrame, rejected: DataFrame) -> DataFrame:
+    """How many rows of each delivery are kept or removed for each reason, and their share of it.
+
+    The kept rows are those not among the ``rejected``, so only ``file_month`` is read of the rest.
+    """
+    delivered = raw.selectExpr("file_month", "'kept' AS outcome", "1 AS trips")
+    moved = rejected.selectExpr("file_month", "stack(2, outcome, 1, 'kept', -1)")
     return (
-        raw.groupBy("file_month", F.expr(f"{rules.outcome()} AS outcome"))
-        .agg(F.expr("count(*) AS trips"))
+        delivered.union(moved)
+        .groupBy("file_month", "outcome")
+        .agg(F.expr("sum(trips) AS trips"))
+        .where("trips > 0")
         .selectExpr("*", "trips / sum(trips) OVER (PARTITION BY file_month) AS share")
     )

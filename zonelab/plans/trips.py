@@ -48,8 +48,8 @@ def trips_with_period(
 def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count what cleaning removes from each delivery and why; keep those rows in ``quarantine``."""
     raw = read_input(spark, data_dir, "raw_trips")
-    save_folder(rejected_trips(raw), f"{output_folder(spark, output_dir)}/quarantine")
-    return cleaning_outcomes(raw)
+    rejected = save_folder(rejected_trips(raw), f"{output_folder(spark, output_dir)}/quarantine")
+    return cleaning_outcomes(raw, rejected)
 
 
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from zonelab.operators.trips import pickup_points
 from zonelab.plans.trip_clusters import BY_PERIOD, CLUSTERED_COLUMNS, STATS_FOLDER, publish_clusters
 from zonelab.plans.trips import read_trips
 from zonelab.runtime import materialize, output_folder
+from zonelab.sources.files import Folder
 from zonelab.sources.publications import (
     read_period_layouts,
     write_period_layouts,
@@ -28,7 +29,6 @@ from zonelab.sources.schemas import LABELED_TRIPS
 from zonelab.sources.tables import read_if_present, replace_partitions, save_folder
 from zonelab.vocabulary import BASELINE_PERIOD, ZONE_COUNT
 
-INPUT_FOLDER = "study_trips"
 SWEEP_FOLDER = "sweep"
 
 _STATS_SCHEMA = "time_period string, cluster_id bigint, avg_distance double, avg_fare double"
@@ -122,11 +122,12 @@ def _sweep(points: DataFrame, scaling: Scaling, folder: str) -> Mapping[Group, S
 def study_raw_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int | None = ZONE_COUNT
 ) -> ZoningStudy:
-    """Store the columns of a data folder's labeled trips that the study needs, and run it."""
+    """Run the study on a data folder, by way of a temporary folder of its labeled trips."""
     folder = output_folder(spark, output_dir)
     trips = read_trips(spark, data_dir).selectExpr(*CLUSTERED_COLUMNS)
-    save_folder(trips, f"{folder}/{INPUT_FOLDER}", partition_by="time_period")
-    return run_zoning_study(spark, f"{folder}/{INPUT_FOLDER}", folder, k)
+    with Folder(spark, folder).scratch() as labeled:
+        save_folder(trips, f"{folder}/{labeled}", partition_by="time_period")
+        return run_zoning_study(spark, f"{folder}/{labeled}", folder, k)
 
 
 def temporal_zoning(
