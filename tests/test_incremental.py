@@ -1,5 +1,7 @@
 """Merges and streams: late data, repeated deliveries, and stops at the worst moment."""
 
+import os
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
@@ -123,9 +125,13 @@ def test_a_stream_cut_into_batches_resumes_after_a_stop(
 
 
 @pytest.mark.parametrize("job", ["stream_trip_ingest", "stream_heat_cells"])
-def test_a_stream_picks_up_files_that_arrive_between_runs(spark, tmp_path, out, job):
-    for arriving in ([1], [0], []):
-        data_dir = town.write_tables(tmp_path / "in", town.tables(), parts=arriving)
+def test_a_stream_picks_up_new_files_however_old_their_date(spark, tmp_path, out, job):
+    data_dir = town.write_tables(tmp_path / "in", town.tables(), parts=[1])
+    assert_defined_result(spark, job, data_dir, out)
+
+    town.write_tables(tmp_path / "in", town.tables(), parts=[0])
+    os.utime(f"{data_dir}/raw_trips.parquet/part-0.parquet", (1, 1))
+    for _ in range(2):
         assert_defined_result(spark, job, data_dir, out)
 
 

@@ -224,7 +224,7 @@ def _fit_in_passes(positions: DataFrame, keys: Sequence[str], recipe: _Recipe) -
     for k in sorted({row.k for row in sizes}):
         wanted = [(row[1:-1], k, row[-1]) for row in sizes if row.k == k]
         groups = (group for group, _, _ in wanted)
-        with SpreadPoints(positions.where(f"k = {k}"), keys, groups).cached() as spread:
+        with SpreadPoints.of(positions.where(f"k = {k}"), keys, groups).cached() as spread:
             fits += recipe.run(spread, wanted)
     return fit_table(positions, keys, fits)
 
@@ -232,5 +232,5 @@ def _fit_in_passes(positions: DataFrame, keys: Sequence[str], recipe: _Recipe) -
 def _refine_in_passes(
     points: DataFrame, keys: Sequence[str], fits: Sequence[Fit], rule: StopRule
 ) -> DataFrame:
-    with SpreadPoints(points, keys, (fit.group for fit in fits)).cached() as spread:
+    with SpreadPoints.of(points, keys, (fit.group for fit in fits)).cached() as spread:
         return fit_table(points, keys, improve(partial(spread.total, tally), fits, rule))

@@ -5,10 +5,10 @@ the answers. Only models, such as a few centers, and their answers ever leave th
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from copy import copy
-from typing import NamedTuple, Protocol
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ class Block(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def of(cls, values: np.ndarray) -> "Block":
+    def of(cls, values: np.ndarray) -> Self:
         """A block from rows of latitudes, longitudes and, unless they are all 1, weights."""
         return cls(values[:2], values[2] if len(values) > 2 else np.ones(values.shape[1]))
 
@@ -85,26 +85,30 @@ class TaskPoints:
     least = total
 
 
+@dataclass(frozen=True)
 class SpreadPoints:
     """Points of any number, left in their partitions. A pass is one Spark job.
 
     Nothing but the answers is shuffled, so it does not matter how large a group is.
     """
 
-    def __init__(self, points: DataFrame, keys: Sequence[str], groups: Iterable[Group]):
-        """Prepare passes over those of the points that belong to the given groups."""
-        self._numbers = {group: number for number, group in enumerate(dict.fromkeys(groups))}
-        numbered = join_groups(points, keys, "group_no", self._numbers.items())
+    rows: DataFrame
+    group_numbers: Mapping[Group, int]
+    read_blocks: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]]
+
+    @classmethod
+    def of(cls, points: DataFrame, keys: Sequence[str], groups: Iterable[Group]) -> Self:
+        """Those of the points that belong to the given groups."""
+        numbers = {group: number for number, group in enumerate(dict.fromkeys(groups))}
         values = [name for name in ("lat", "lon", "trips") if name in points.columns]
-        self._rows, self._read_blocks = numbered.selectExpr("group_no", *values), _split
+        numbered = join_groups(points, keys, "group_no", numbers.items())
+        return cls(numbered.selectExpr("group_no", *values), numbers, _split)
 
     @contextmanager
-    def cached(self) -> Iterator["SpreadPoints"]:
+    def cached(self) -> Iterator[Self]:
         """The same points, cached for many passes as binary blocks that are cheap to read."""
-        with cached(self._rows.mapInArrow(_pack, "group_no int, size int, numbers binary")) as rows:
-            packed = copy(self)
-            packed._rows, packed._read_blocks = rows, _unpack
-            yield packed
+        with cached(self.rows.mapInArrow(_pack, "group_no int, size int, numbers binary")) as rows:
+            yield replace(self, rows=rows, read_blocks=_unpack)
 
     def total(self, measure: Measure, models: Sequence[Model]) -> list[np.ndarray]:
         sums = (
@@ -126,9 +130,9 @@ class SpreadPoints:
     def _per_partition(
         self, measure: Measure, models: Sequence[Model], combine: Callable
     ) -> DataFrame:
-        read_blocks, by_group = self._read_blocks, defaultdict(list)
+        read_blocks, by_group = self.read_blocks, defaultdict(list)
         for model_no, model in enumerate(models):
-            by_group[self._numbers[model.group]].append((model_no, model))
+            by_group[self.group_numbers[model.group]].append((model_no, model))
 
         def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             answers = {}
@@ -140,7 +144,7 @@ class SpreadPoints:
             if answers:
                 yield pa.record_batch({"model_no": list(answers), "answer": list(answers.values())})
 
-        return self._rows.mapInArrow(measure_blocks, "model_no bigint, answer array<double>")
+        return self.rows.mapInArrow(measure_blocks, "model_no bigint, answer array<double>")
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:

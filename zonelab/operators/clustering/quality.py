@@ -83,7 +83,7 @@ def layout_quality(
             separable.append((record, _describe_clusters(layout, totals)))
     if separable:
         scored, clusters = zip(*separable)
-        spread = SpreadPoints(points, keys, (described.group for described in clusters))
+        spread = SpreadPoints.of(points, keys, (described.group for described in clusters))
         for record, (score,) in zip(scored, spread.total(_silhouette_sum, clusters)):
             record["silhouette"] = score / record["n"]
     schema = StructType([*points.select(*keys).schema, *StructType.fromDDL(_QUALITY_FIELDS)])

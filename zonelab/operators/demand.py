@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.functions.geo import snap_to_grid
+from zonelab.operators.joins import task_bucket
 from zonelab.operators.trips import timed
 
 CALENDAR_KEYS = ("pickup_hour", "pickup_dow", "pickup_month")
@@ -54,19 +55,20 @@ def heavy_routes(trips: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def distinct_route_estimates(trips: DataFrame, *by: str) -> DataFrame:
-    """Per group, exact ``trips``, and sketched distinct pickup ``cells`` and ``routes``."""
-
-    def estimate(columns: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({columns}), {_SKETCH_BITS}))"
+    """Per group, exact ``trips``, and sketched distinct pickup ``cells`` and ``routes``.
 
+    The tasks' sketches are merged in two levels, so no reducer receives all those of a group.
+    """
+    cell = "origin_lat, origin_lon"
+    counted = {"cells": cell, "routes": f"{cell}, dest_lat, dest_lon"}
+    sketches = (f"hll_sketch_agg(xxhash64({c}), {_SKETCH_BITS}) {n}" for n, c in counted.items())
+    estimates = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in counted)
     return (
-        trips.selectExpr(*by, *_ROUTE)
+        trips.selectExpr(*by, *_ROUTE, f"{task_bucket()} AS bucket")
+        .groupBy(*by, "bucket")
+        .agg(F.expr("count(*) AS trips"), *map(F.expr, sketches))
         .groupBy(*by)
-        .agg(
-            F.expr("count(*) AS trips"),
-            F.expr(f"{estimate('origin_lat, origin_lon')} AS cells"),
-            F.expr(f"{estimate('origin_lat, origin_lon, dest_lat, dest_lon')} AS routes"),
-        )
+        .agg(F.expr("sum(trips) AS trips"), *map(F.expr, estimates))
     )
 
 

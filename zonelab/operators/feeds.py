@@ -157,7 +157,7 @@ def reconcile(eras: Mapping[str, DataFrame], zones: DataFrame) -> DataFrame:
         # A rejected trip is given no position, so that it stays a single row.
         kept = CITY_RULES.passes()
         points = raw.selectExpr(f"{kept} AS kept", *(f"if({kept}, {c}, NULL) {c}" for c in _PICKUP))
-        return ZoneIndex(zones).join(points, *_PICKUP, how="left").select("kept", "zone_id")
+        return ZoneIndex(zones).left_join(points, *_PICKUP).select("kept", "zone_id")
 
     def from_zones(trips: DataFrame, feed: ZoneFeed) -> DataFrame:
         return trips.selectExpr(f"{feed.in_era()} AS kept", f"{feed.zone_id(feed.pickup)} zone_id")

@@ -16,6 +16,14 @@ def broadcast_row_limit(frame: DataFrame) -> int:
     return BROADCAST_BYTES.value(frame.sparkSession) // NARROW_ROW_BYTES
 
 
+def task_bucket(buckets: int = 512) -> str:
+    """SQL for a salt that spreads a hot key: the row's partition, folded into some buckets.
+
+    It separates even equal rows, and is the same when a lost task runs again.
+    """
+    return f"spark_partition_id() % {buckets}"
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -31,8 +39,7 @@ def join_lookup(
     have narrow rows, and they are counted.
 
     A lookup within the limit is broadcast. A larger one is repeated under several salts, and each
-    partition of the facts joins one of the copies. That salt does not depend on the order of
-    rows, so it is the same when a lost task runs again.
+    partition of the facts joins one of the copies.
     """
     if lookup_bytes is None:
         lookup_bytes = lookup.count() * NARROW_ROW_BYTES
@@ -44,7 +51,7 @@ def join_lookup(
     else:
         # With this many salts, a key holding a third of the facts fills ordinary partitions.
         salts = max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 3, 2)
-        facts = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+        facts = facts.selectExpr("*", f"{task_bucket(salts)} AS _salt")
         lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _copy").hint("merge")
         partners["_salt"] = "_copy"
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from zonelab.functions.geo import Plane, haversine_km, unit_vector
 from zonelab.functions.labels import quoted
-from zonelab.operators.joins import NARROW_ROW_BYTES, broadcast_row_limit, join_lookup
-from zonelab.runtime import collect_at_most
+from zonelab.operators.joins import NARROW_ROW_BYTES, join_lookup
+from zonelab.runtime import collect_at_most, materialize_measuring
 
 CENTER_COLUMNS = ("cluster_id", "centroid_lat", "centroid_lon")
 
@@ -37,7 +37,8 @@ class CenterIndex:
     ``cluster_id`` wins ties.
 
     The centers of a few layouts, as when scoring trips, become constants of the generated code,
-    and nothing is joined. Otherwise each layout becomes an array that is joined to its points.
+    and nothing is joined. Otherwise each layout becomes an array that is joined to its points,
+    which works for any number of centers but takes about ten times as long per point.
     """
 
     def __init__(self, centers: DataFrame, keys: Sequence[str], *, flat: bool = False):
@@ -53,11 +54,13 @@ class CenterIndex:
             f"{self._layout_name({})} AS _layout", f"struct({', '.join(fields)}) AS site"
         ).where("_layout IS NOT NULL")
 
-        rows = collect_at_most(self._sites, broadcast_row_limit(centers))
-        self._bytes = float("inf") if rows is None else len(rows) * NARROW_ROW_BYTES
-        self._layouts = defaultdict(list)
-        for name, site in sorted(rows or []):
-            self._layouts[name].append(site.asDict())
+        self._inlined = _few_layouts(self._sites)
+        if not self._inlined:
+            by_layout = self._sites.groupBy("_layout")
+            self._packed, self._size = materialize_measuring(
+                by_layout.agg(F.expr("sort_array(collect_list(site)) AS _sites")),
+                bytes=f"nvl(sum(size(_sites)), 0) * {NARROW_ROW_BYTES}",
+            )
 
     def attach(
         self,
@@ -80,9 +83,7 @@ class CenterIndex:
             f"if({has_position}, {self._layout_name(layout)}, NULL) AS _layout",
             *(f"nvl({sql}, 0D) AS _{axis}" for axis, sql in self._axes(lat, lon).items()),
         )
-        sizes = [len(sites) for sites in self._layouts.values()]
-        inline = 0 < len(sizes) <= MAX_INLINED_LAYOUTS and max(sizes) <= MAX_INLINED_CENTERS
-        scored = self._score_constants(placed, layout) if inline else self._score_arrays(placed)
+        scored = self._score_inline(placed, layout) if self._inlined else self._score_joined(placed)
 
         nearest = "get(_sites, int(array_position(_scores, array_min(_scores))) - 1)"
         results = {
@@ -104,21 +105,20 @@ class CenterIndex:
     def _axes(self, lat: str, lon: str) -> dict[str, str]:
         return {"lat": lat, "lon": lon} if self._flat else dict(zip("xyz", unit_vector(lat, lon)))
 
-    def _score_arrays(self, placed: DataFrame) -> DataFrame:
+    def _score_joined(self, placed: DataFrame) -> DataFrame:
         """Add the ``_sites`` of each point's layout, and ``_scores`` that rank them by distance."""
-        packed = self._sites.groupBy("_layout").agg(F.expr("sort_array(collect_list(site)) _sites"))
         gap = " + ".join(
             f"pow(_{axis} - site.{axis}, 2)" + (f" * site.{axis}_weight" if self._flat else "")
             for axis in self._axis_names
         )
-        joined = join_lookup(placed, packed, ["_layout"], "left", self._bytes)
+        joined = join_lookup(placed, self._packed, ["_layout"], "left", self._size["bytes"])
         return joined.selectExpr("*", f"transform(_sites, site -> {gap}) AS _scores")
 
-    def _score_constants(self, placed: DataFrame, fixed: Mapping[str, str]) -> DataFrame:
+    def _score_inline(self, placed: DataFrame, fixed: Mapping[str, str]) -> DataFrame:
         """Add the same two columns, with the sites written into the query."""
         layouts = {
             name: sites
-            for name, sites in self._layouts.items()
+            for name, sites in self._inlined.items()
             if fixed.items() <= dict(zip(self._keys, name.split(_KEY_SEPARATOR))).items()
         }
         kind = f"map<string, array<{self._sites.schema['site'].dataType.simpleString()}>>"
@@ -142,3 +142,13 @@ class CenterIndex:
                 offset -= slope * (sites[0][axis] + site[axis]) / 2
                 terms.append(f"{slope!r}D * _{axis}")
             yield " + ".join([*terms, f"{offset!r}D"])
+
+
+def _few_layouts(sites: DataFrame) -> dict[str, list[dict]]:
+    """Each layout's sites in order of id if all can be written into a query, and else nothing."""
+    layouts = defaultdict(list)
+    rows = collect_at_most(sites, MAX_INLINED_LAYOUTS * MAX_INLINED_CENTERS)
+    for name, site in sorted(rows or []):
+        layouts[name].append(site.asDict())
+    largest = max(map(len, layouts.values()), default=0)
+    return layouts if len(layouts) <= MAX_INLINED_LAYOUTS and largest <= MAX_INLINED_CENTERS else {}

@@ -6,6 +6,9 @@ A step sets ``r(v) = (1 - d) / N + d * (D / N + sum of r(u) * weight(u, v) / out
 ``D`` would ordinarily take an aggregate, and so a job, before every step. Here each graph has an
 extra *pool* node that receives a copy of whatever flows into those nodes and hands it out evenly.
 A step is then one join and one sum, and several steps run as a single job between checkpoints.
+
+Edges are distinct pairs, so even a hub with a third of all trips has no more edges than there are
+nodes, and what flows into it is summed in each task before it is shuffled.
 """
 
 from collections.abc import Sequence

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.functions.calendar import period_of, weekday_name
+from zonelab.operators.joins import task_bucket
 from zonelab.operators.quantiles import Extent, exact_quantiles
 from zonelab.runtime import literal_frame, materialize_measuring
 
@@ -14,7 +15,6 @@ ALL_PERIODS = "ALL"
 
 # A sketch of this size has a rank error of about 0.0002, a fifth of what the quartiles promise.
 SKETCH_SIZE = 16_384
-SKETCH_BUCKETS = 512
 
 _SUMS = (
     "count(*) AS n",
@@ -136,7 +136,7 @@ def approx_quartiles(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
         for pct in QUARTILES
     )
     return (
-        trips.selectExpr("*", f"spark_partition_id() % {SKETCH_BUCKETS} AS bucket")
+        trips.selectExpr("*", f"{task_bucket()} AS bucket")
         .groupBy("time_period", "bucket")
         .agg(F.expr("count(*) AS n"), *map(F.expr, sketches))
         .withColumn("time_period", F.expr(f"explode(array(time_period, '{ALL_PERIODS}'))"))

@@ -74,17 +74,30 @@ class ZoneIndex:
         cells = strips.selectExpr("*", f"explode({columns}) AS _column")
         self._cells = self._one_row_per_zone(cells) if distinct else cells
 
-    def join(self, points: DataFrame, lat: str, lon: str, how: str = "inner") -> DataFrame:
-        """One row per point and shape around it. A ``left`` join keeps points without any, too."""
-        placed = points.selectExpr(
-            "*", f"{self._band(lat)} AS _band", f"{self._column(lon)} AS _column"
+    def join(self, points: DataFrame, lat: str, lon: str) -> DataFrame:
+        """One row per point and shape around it, with the carried columns of that shape."""
+        # The edge test cannot be compiled. The generator keeps it out of the join, which can.
+        return (
+            self._join_strips(points, lat, lon, "inner")
+            .selectExpr("*", f"stack(1, if({_in_core(lon)}, NULL, _borders)) AS _undecided")
+            .where(f"_undecided IS NULL OR {_inside_any('_undecided', lat, lon)}")
+            .selectExpr(*points.columns, "_zone.*")
         )
-        inside = f"""{lon} > _west AND {lon} < _east AND (
-            ({lon} > _core.west AND {lon} < _core.east)
-            OR exists(_borders, edges -> {encloses("edges", lat, lon)}))"""
-        joined = join_lookup(placed, self._cells, ["_band", "_column"], how, self._bytes, inside)
+
+    def left_join(self, points: DataFrame, lat: str, lon: str) -> DataFrame:
+        """Like ``join``, but a point outside all shapes stays, with nulls."""
+        inside = f"{_in_core(lon)} OR {_inside_any('_borders', lat, lon)}"
+        joined = self._join_strips(points, lat, lon, "left", inside)
         return joined.selectExpr(*points.columns, "_zone.*")
 
+    def _join_strips(
+        self, points: DataFrame, lat: str, lon: str, how: str, test: str = "true"
+    ) -> DataFrame:
+        cell = (f"{self._band(lat)} AS _band", f"{self._column(lon)} AS _column")
+        condition = f"{lon} > _west AND {lon} < _east AND ({test})"
+        placed = points.selectExpr("*", *cell)
+        return join_lookup(placed, self._cells, ["_band", "_column"], how, self._bytes, condition)
+
     def _band(self, lat: str) -> str:
         return f"try_cast(floor({lat} / {self._band_height!r}D) AS int)"
 
@@ -132,6 +145,14 @@ class ZoneIndex:
         )
 
 
+def _in_core(lon: str) -> str:
+    return f"({lon} > _core.west AND {lon} < _core.east)"
+
+
+def _inside_any(borders: str, lat: str, lon: str) -> str:
+    return f"exists({borders}, edges -> {encloses('edges', lat, lon)})"
+
+
 def _measured_pieces(shapes: DataFrame, carry: Sequence[str]) -> tuple[DataFrame, dict]:
     """The numbered pieces of shapes, the grid that suits them, and a bound on the index's size."""
     pieces = (

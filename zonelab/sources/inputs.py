@@ -24,7 +24,8 @@ def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    # By default a stream silently skips a file dated over a week before the newest one it has seen.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
