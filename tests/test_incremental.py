@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
@@ -72,7 +71,7 @@ def test_a_writer_clears_away_its_own_old_copies_only(spark, frame, tmp_path):
 def test_a_second_writer_cannot_overwrite_a_commit(spark, frame, out):
     one, other = (MergeTable(spark, out, "v int") for _ in range(2))
     one.merge("one", frame("v int", [(1,)]), DataFrame.union)
-    with pytest.raises(Py4JJavaError, match="exists"):
+    with pytest.raises(FileExistsError):
         other.merge("other", frame("v int", [(2,)]), DataFrame.union)
     assert MergeTable(spark, out, "v int").read().collect() == [(1,)]
 

@@ -1,4 +1,4 @@
-"""The properties of query plans that let jobs scale: pushdown, single scans and few shuffles."""
+"""What lets jobs scale: pushdown, single scans, few shuffles, and surviving lost executors."""
 
 import re
 from contextlib import redirect_stdout
@@ -7,10 +7,14 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.comparing import assert_same_rows, run_sql
 from zonelab.jobs import JOBS
+from zonelab.operators import pagerank
+from zonelab.operators.clustering.points import SpreadPoints
 from zonelab.operators.gain import with_dispatch_distances
 from zonelab.operators.joins import join_lookup
 from zonelab.operators.nearest import CENTER_COLUMNS, MAX_INLINED_CENTERS, MAX_INLINED_LAYOUTS
+from zonelab.plain_sql import plain_sql
 from zonelab.settings import BROADCAST_BYTES
 
 
@@ -86,3 +90,26 @@ def test_a_hot_key_is_spread_over_tasks_when_its_lookup_is_large(spark, frame, c
     assert joined.selectExpr("count(*)", "count(v)").first() == (3200, 3199)
     loads = joined.selectExpr("spark_partition_id() AS task", "v").groupBy("task").sum("v")
     assert max(load or 0 for _, load in loads.collect()) <= 3200 / 5
+
+
+@pytest.mark.parametrize(
+    ("job", "owner", "step"),
+    [("cell_pagerank", pagerank, "_take_steps"), ("refine_trip_layouts", SpreadPoints, "total")],
+)
+def test_iterations_survive_losing_all_that_executors_hold(
+    spark, town_dir, monkeypatch, job, owner, step
+):
+    context, original, losses = spark.sparkContext._jsc, getattr(owner, step), []
+
+    def lose_and_go_on(*arguments):
+        """Drop every cached block and shuffle output, as the death of all executors would."""
+        environment = context.env()
+        for rdd_id in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+            losses.append(rdd_id)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, step, lose_and_go_on)
+    assert_same_rows(JOBS[job](spark, town_dir), run_sql(town_dir, plain_sql(job)))
+    assert losses

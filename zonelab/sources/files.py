@@ -56,13 +56,20 @@ class Folder:
 
     def move(self, source: str, target: str, *, replace: bool) -> None:
         """Rename a file, making the target's folder if need be."""
-        rename = getattr(self._hadoop, "Options$Rename")
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE if replace else rename.NONE
-        destination = self._resolve(target)
-        self._storage.mkdirs(destination.getParent())
-        context = self._hadoop.FileContext.getFileContext(self._storage.getUri(), self._settings)
-        context.rename(self._resolve(source), destination, options)
+        origin, destination = self._resolve(source), self._resolve(target)
+        if not self._storage.exists(destination):
+            self._storage.mkdirs(destination.getParent())
+            if not self._storage.rename(origin, destination):
+                raise OSError(f"Could not rename {source} to {target} in {self.path}")
+        elif replace:
+            # Only Hadoop's newer API can take the place of an existing file in one step.
+            rename = getattr(self._hadoop, "Options$Rename")
+            options = self._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            files = self._hadoop.FileContext.getFileContext(self._storage.getUri(), self._settings)
+            files.rename(origin, destination, options)
+        else:
+            raise FileExistsError(f"{self.path}/{target}")
 
     def new_name(self, prefix: str) -> str:
         """A name that nothing has yet. Only what is stored under such names can be discarded."""
