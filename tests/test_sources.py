@@ -1,6 +1,7 @@
 """Delivered files, named tables, documents and CSV."""
 
 import csv
+import uuid
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,6 +35,15 @@ def inbox(spark, tmp_path) -> Path:
     return folder
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """The test's folder under a scheme that only Hadoop understands, as on many clusters."""
+    table = f"mount{uuid.uuid4().hex}"
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    return f"viewfs://{table}/data"
+
+
 def damage_last_rows(file: Path) -> None:
     """Overwrite part of the last row group, so that the footer and the first rows still read."""
     footer = pq.read_metadata(file)
@@ -50,7 +60,8 @@ def test_feeds_load_in_full_and_loading_twice_doubles_nothing(spark, town_dir, i
     assert_same_rows(spark.table("fhvhv_2019"), run_sql(town_dir, plain_sql("ride_hail_2019")))
 
 
-def test_unreadable_files_are_reported_and_leave_no_rows(spark, town_dir, inbox, out):
+@pytest.mark.parametrize("storage", ["local", "mounted"])
+def test_unreadable_files_are_reported_and_leave_no_rows(spark, town_dir, inbox, mounted, storage):
     # Five deliberately broken files, made up for the test.
     feed = inbox / "fhvhv_2019"
     (feed / "a-empty.parquet").touch()
@@ -62,7 +73,9 @@ def test_unreadable_files_are_reported_and_leave_no_rows(spark, town_dir, inbox,
     nanoseconds = pa.array([1], pa.timestamp("ns"))
     pq.write_table(pa.table({"pickup_datetime": nanoseconds}), feed / "e-too-fine.parquet")
 
-    loaded, status = load_deliveries(spark, str(feed), RIDE_HAIL, out, "drifting")
+    root = mounted if storage == "mounted" else inbox.parent
+    source, out = f"{root}/inbox/{feed.name}", f"{root}/out"
+    loaded, status = load_deliveries(spark, source, RIDE_HAIL, out, "drifting")
     assert_same_rows(loaded, run_sql(town_dir, plain_sql("ride_hail_2019")))
     reports = [(row.status, row.rows, bool(row.error)) for row in sorted(status.collect())]
     assert reports == [("failed", None, True)] * 5 + [("loaded", 180, False)] * 2
@@ -129,6 +142,12 @@ def test_documents_can_be_replaced_one_at_a_time(frame, out):
     assert read_json(out, "b.json") == {"id": "b", "v": None}
 
 
+def test_documents_are_written_through_hadoop(frame, mounted, tmp_path):
+    for version in (1, 2):
+        write_documents(frame("v int", [(version,)]), f"{mounted}/out", "'only.json'")
+    assert read_json(tmp_path, "out", "only.json") == {"v": 2}
+
+
 def test_names_from_data_cannot_lead_out_of_the_output_folder(frame, out):
     with pytest.raises(ValueError, match="lead out"):
         write_documents(frame("id string", [("../escaped",)]), out, "id")

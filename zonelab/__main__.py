@@ -14,7 +14,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="zonelab", description="Demand zoning on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        text = inspect.getdoc(job)
+        text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
         _, *parameters = inspect.signature(job).parameters.values()

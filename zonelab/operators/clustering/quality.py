@@ -17,7 +17,7 @@ from zonelab.operators.clustering.membership import tally_by_scan
 from zonelab.operators.clustering.points import Block, Group, SpreadPoints
 from zonelab.operators.clustering.scaling import Scaling
 from zonelab.operators.sampling import seeded_sample
-from zonelab.runtime import literal_frame
+from zonelab.runtime import literal_frame, run_together
 from zonelab.vocabulary import SWEEP_ZONE_COUNTS
 
 SWEEP_ITERATIONS = 15
@@ -100,9 +100,12 @@ def sweep_zone_counts(
     keys = [*scaling.keys, "k"]
     fits = standardized_kmeans(points, scaling, ks, max_iterations)
     centers = center_rows(fits, *keys)
-    costs = layout_quality(points, centers, scaling, silhouette=False).select(*keys, "n", "wssse")
-    scores = layout_quality(seeded_sample(points), centers, scaling).select(*keys, "silhouette")
-    sweep = fits.join(costs, keys).join(scores, keys, "left")
+    on_all, on_sample = run_together(
+        points.sparkSession,
+        lambda: layout_quality(points, centers, scaling, silhouette=False).drop("silhouette"),
+        lambda: layout_quality(seeded_sample(points), centers, scaling).select(*keys, "silhouette"),
+    )
+    sweep = fits.join(on_all, keys).join(on_sample, keys, "left")
     return mark_best_k(
         sweep.select(*keys, "n", center_positions().alias("centers"), "wssse", "silhouette"),
         scaling.keys,

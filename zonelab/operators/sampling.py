@@ -7,11 +7,11 @@ independently, and the same files and settings give the same sample.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.operators.joins import join_lookup
-from zonelab.runtime import materialize
+from zonelab.runtime import materialize_measuring
 from zonelab.vocabulary import SEED
 
 SAMPLE_FRACTION = 0.05
@@ -33,22 +33,20 @@ def capped_sample(
     more than the cap, so the task that makes the final cut sees about ``cap`` rows however large
     the input is. The margin is ten standard deviations, which no draw falls short of in practice.
     """
-    drawn = materialize(rows.withColumn("_draw", F.rand(seed)).where(F.col("_draw") < fraction))
-    total = drawn.count()
-    if total <= cap:
-        return drawn.drop("_draw")
+    marked = rows.selectExpr(
+        "*", f"rand({seed}) AS _draw", f"struct({', '.join(['0', *per])}) AS _group"
+    )
+    drawn, size = materialize_measuring(marked.where(f"_draw < {fraction}D"), rows="count(*)")
+    if size["rows"] <= cap:
+        return drawn.select(rows.columns)
 
     enough = cap + 10 * math.sqrt(cap) + 100
-    if not per:
-        thinned = drawn.where(F.col("_draw") < fraction * enough / total)
-        return thinned.orderBy("_draw").limit(cap).drop("_draw")
-
-    sizes = drawn.groupBy(*per).agg(F.count("*").alias("_drawn"))
+    sizes = drawn.groupBy("_group").agg(F.expr("count(*) AS _drawn"))
     return (
-        join_lookup(drawn, sizes, per)
-        .where(F.col("_draw") < fraction * enough / F.col("_drawn"))
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*per).orderBy("_draw")))
-        .where(F.col("_place") <= cap)
+        join_lookup(drawn, sizes, ["_group"])
+        .where(f"_draw < {fraction * enough}D / _drawn")
+        .selectExpr("*", "row_number() OVER (PARTITION BY _group ORDER BY _draw) AS _place")
+        .where(f"_place <= {cap}")
         .select(rows.columns)
     )
 

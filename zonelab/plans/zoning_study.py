@@ -27,7 +27,7 @@ from zonelab.sources.publications import (
 )
 from zonelab.sources.schemas import LABELED_TRIPS
 from zonelab.sources.tables import read_if_present, replace_partitions, save_folder
-from zonelab.vocabulary import BASELINE_PERIOD, ZONE_COUNT
+from zonelab.vocabulary import BASELINE_PERIOD, PERIODS, ZONE_COUNT
 
 SWEEP_FOLDER = "sweep"
 
@@ -88,7 +88,8 @@ def run_zoning_study(
     trips = spark.read.schema(LABELED_TRIPS).parquet(input_dir)
     saved = parse_layouts(read_period_layouts(spark, output_dir)).where(reuse_status(k) == REUSE)
     reused = [row.time_period for row in saved.select("time_period").collect()]
-    _fit_and_publish(trips.where(~F.col("time_period").isin(reused)), output_dir, k)
+    pending = [period for period in PERIODS if period not in reused]
+    _fit_and_publish(trips.where(F.col("time_period").isin(pending)), output_dir, k)
 
     published = layout_entries(parse_layouts(read_period_layouts(spark, output_dir)), BY_PERIOD)
     centers = materialize(published.dropna(subset=["cluster_id", "centroid_lat", "centroid_lon"]))

@@ -77,7 +77,20 @@ def inspect_files(spark: SparkSession, source: str) -> list[DeliveredFile]:
     footers = uris.mapInArrow(
         _read_footers, "uri string, column_types string, rows bigint, error string"
     )
-    return [DeliveredFile(*row) for row in sorted(footers.collect())]
+    files = [DeliveredFile(*row) for row in sorted(footers.collect())]
+    for file in files:
+        if file.rows is None and file.error is None:
+            _inspect_with_spark(spark, file)
+    return files
+
+
+def _inspect_with_spark(spark: SparkSession, file: DeliveredFile) -> None:
+    """The slower way, with jobs for each file, on storage that Hadoop can read and Arrow cannot."""
+    try:
+        rows = spark.read.option("ignoreCorruptFiles", True).parquet(_literal_path(file.uri))
+        file.column_types, file.rows = rows.schema.simpleString(), rows.count()
+    except AnalysisException as error:
+        file.error = str(error).splitlines()[0]
 
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,9 +102,13 @@ def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _read_footer(uri: str) -> dict:
-    # Storage that cannot be reached is no fault of the file, so failing to open it stops the job.
-    storage, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    with storage.open_input_file(path) as file:
+    try:
+        storage, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        file = storage.open_input_file(path)
+    except (OSError, pa.ArrowException):
+        # Not reaching the storage is no fault of the file, so it gets no verdict here.
+        return {"uri": uri}
+    with file:
         try:
             footer = pq.read_metadata(file)
         except (OSError, pa.ArrowException) as error:
