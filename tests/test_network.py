@@ -25,7 +25,7 @@ def test_ranks_that_do_not_settle_are_an_error(spark, frame):
 
 
 def test_several_graphs_in_several_partitions_each_solve_their_equations(frame, monkeypatch):
-    monkeypatch.setattr("zonelab.operators.pagerank.EDGES_PER_PARTITION", 50)
+    monkeypatch.setattr("zonelab.operators.pagerank.MAX_EDGES_PER_PARTITION", 50)
     rng = np.random.default_rng(4)
     hub = rng.integers(1, 9, (30, 30)) * (rng.random((30, 30)) < 0.1)
     hub[:, 0], hub[25:], hub[0] = 1000, 0, 1

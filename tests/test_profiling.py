@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.comparing import run_sql
-from zonelab.operators.profiling import describe, histogram
+from zonelab.operators.profiling import approx_quartiles, describe, histogram
 from zonelab.operators.quantiles import Extent, exact_quantiles
 from zonelab.operators.sampling import capped_sample, first_rows
 from zonelab.plain_sql import plain_sql
@@ -72,6 +72,13 @@ def test_sketched_quartiles_are_values_of_nearly_the_right_rank(spark, data_dir,
         assert (values <= row.estimate).mean() >= row.pct / 100 - 0.001
 
 
+def test_sketches_keep_their_rank_error_when_merged_from_many_full_ones(spark):
+    ranks = spark.range(0, 3_000_000, 1, 24).selectExpr("string(id % 2) time_period", "id / 3e6 v")
+    rows = approx_quartiles(ranks, ["v"]).collect()
+    assert len(rows) == 9
+    assert [row.estimate for row in rows] == pytest.approx([r.pct / 100 for r in rows], abs=0.001)
+
+
 def test_sketched_route_counts_are_within_five_percent(spark, data_dir, clean_trips):
     groups = clean_trips.groupby(["time_period", "pickup_month"])
     rows = grid.approx_distinct_routes(spark, data_dir).collect()

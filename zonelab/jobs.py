@@ -90,6 +90,7 @@ _JOBS = (
     era_reports.era_map_layers,
     era_reports.weighted_dispatch_gain,
     era_reports.gain_vs_dispersion,
+    era_reports.gain_vs_volatility,
     era_reports.era_drift_matrix,
     era_reports.era_metrics,
     era_reports.era_summary,

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelab.operators.graph import node_degrees
@@ -24,7 +24,10 @@ from zonelab.runtime import cached, hand_over, materialize, materialize_measurin
 
 DAMPING = 0.85
 STEPS_PER_JOB = 8
-EDGES_PER_PARTITION = 500_000
+
+# A graph is spread over all cores, as long as its partitions stay between these numbers of edges.
+MIN_EDGES_PER_PARTITION = 20_000
+MAX_EDGES_PER_PARTITION = 2_000_000
 
 
 class NotSettledError(RuntimeError):
@@ -53,7 +56,7 @@ def pagerank(
     settings = {
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": size["edges"] // EDGES_PER_PARTITION + 1,
+        "spark.sql.shuffle.partitions": _partition_count(edges.sparkSession, size["edges"]),
     }
     stored = hand_over(stored, side_session(edges.sparkSession, settings))
     degrees = node_degrees(stored, "graph", *keys)
@@ -68,6 +71,11 @@ def converged_pagerank(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return pagerank(edges, keys, tolerance=1e-14, max_iterations=400, extrapolate=True)
 
 
+def _partition_count(spark: SparkSession, edge_count: int) -> int:
+    busy = min(edge_count // MIN_EDGES_PER_PARTITION + 1, spark.sparkContext.defaultParallelism)
+    return max(busy, edge_count // MAX_EDGES_PER_PARTITION + 1)
+
+
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The step as a table: a node's new rank sums ``base + share * rank of src`` over its links.
 

@@ -31,7 +31,7 @@ from zonelab.sources.publications import (
     write_era_metrics,
     write_map_layers,
 )
-from zonelab.vocabulary import CITY_SCOPE
+from zonelab.vocabulary import BASELINE_PERIOD, CITY_SCOPE
 
 
 def read_scoped_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,22 @@ def gain_vs_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*LAYOUT_KEYS, "mean_radius_km", "gain_pct")
 
 
+def gain_vs_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each period's gain with how far its demand has shifted from the morning's.
+
+    Per-period zones should pay where demand moves through the day, not merely where it is spread.
+    """
+    points = materialize(read_scoped_demand(spark, data_dir))
+    gain = weighted_gain(points, read_era_layouts(spark, data_dir), ERA_KEYS)
+    return (
+        volatility(points, ERA_KEYS)
+        .where(F.col("period_a") == BASELINE_PERIOD)
+        .withColumnRenamed("period_b", "period")
+        .join(gain.dropna(subset="gain_pct"), list(LAYOUT_KEYS))
+        .select(*LAYOUT_KEYS, "moved_share", "center_shift_km", "gain_pct")
+    )
+
+
 def era_drift_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-by-four matrix of center drift between periods, for every scope and era."""
     return drift_matrix(layout_drift(read_era_layouts(spark, data_dir)), ERA_KEYS)
