@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from zonelab.runtime import materialize
+from zonelab.runtime import cached
 from zonelab.sources.merge_table import MergeTable, replace_by_key
 
 
@@ -39,8 +39,10 @@ def keep_current(
     table = MergeTable(aggregates.sparkSession, f"{folder}/{name}", schema, partition)
 
     def store(changes: DataFrame, batch_no: int) -> None:
-        # Spark saves a batch's state as the batch is read, so even a replayed one is read, once.
-        table.merge(f"batch {batch_no}", finish(materialize(changes)), replace_by_key(*keys))
+        with cached(changes):
+            # Spark saves a batch's state as the batch is read, so even a replayed one must be.
+            changes.count()
+            table.merge(f"batch {batch_no}", finish(changes), replace_by_key(*keys))
         if after_batch is not None:
             after_batch(table.read())
 
