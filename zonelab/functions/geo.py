@@ -55,7 +55,7 @@ def unit_vector(lat: str, lon: str) -> tuple[str, str, str]:
 
 
 def snap_to_grid(degrees: str, decimals: int = 2) -> str:
-    """A coordinate to ``decimals`` places, with halves such as 40.755 going away from zero.
+    """A finite coordinate to ``decimals`` places, with halves such as 40.755 going away from zero.
 
     This equals Spark's ``round`` without its decimal conversion per row: the value is compared
     with the double that the decimal border between its two neighboring cells parses to.

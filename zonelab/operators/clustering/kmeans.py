@@ -33,7 +33,7 @@ from zonelab.operators.clustering.points import (
 )
 from zonelab.operators.clustering.scaling import Scaling
 from zonelab.operators.nearest import CENTER_COLUMNS
-from zonelab.runtime import arrow_table
+from zonelab.runtime import arrow_table, spread_over_cores
 from zonelab.settings import POINTS_PER_TASK
 from zonelab.vocabulary import SEED, ZONE_COUNT
 
@@ -212,9 +212,7 @@ def _fit_in_tasks(positions: DataFrame, keys: Sequence[str], recipe: _Recipe) ->
         fits = recipe.run(_task_points(rows), [(tuple(group), k, size)])
         return arrow_table((fit_record(fit, keys) for fit in fits), schema)
 
-    # The work here is arithmetic, not bytes, so Spark must not merge these small partitions.
-    tasks = positions.sparkSession.sparkContext.defaultParallelism
-    groups = positions.repartition(tasks, *keys, "k").groupBy(*keys, "k")
+    groups = spread_over_cores(positions, *keys, "k").groupBy(*keys, "k")
     return groups.applyInArrow(fit_group, schema)
 
 

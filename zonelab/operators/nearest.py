@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.functions.geo import Plane, haversine_km, unit_vector
-from zonelab.functions.labels import quoted
+from zonelab.functions.labels import label_position, quoted
 from zonelab.operators.joins import NARROW_ROW_BYTES, join_lookup
 from zonelab.runtime import collect_at_most, materialize_measuring
 
@@ -121,15 +121,18 @@ class CenterIndex:
             for name, sites in self._inlined.items()
             if fixed.items() <= dict(zip(self._keys, name.split(_KEY_SEPARATOR))).items()
         }
-        kind = f"map<string, array<{self._sites.schema['site'].dataType.simpleString()}>>"
+        listed = quoted(json.dumps(list(layouts.values())))
+        kind = f"array<array<{self._sites.schema['site'].dataType.simpleString()}>>"
         choices = [
-            f"if(_layout = {quoted(name)}, array({', '.join(self._linear_scores(sites))}), NULL)"
-            for name, sites in layouts.items()
+            f"if(_number = {number}, array({', '.join(self._linear_scores(sites))}), NULL)"
+            for number, sites in enumerate(layouts.values())
         ]
-        # Spark gives an expression a generated method of its own if it occurs twice.
-        return placed.selectExpr(
+        numbered = placed.selectExpr("*", f"int({label_position('_layout', layouts)}) - 1 _number")
+        # At most one choice is not null, and least() picks it. Each is listed twice because Spark
+        # gives a repeated expression a generated method of its own.
+        return numbered.selectExpr(
             "*",
-            f"from_json({quoted(json.dumps(layouts))}, '{kind}')[_layout] AS _sites",
+            f"get(from_json({listed}, '{kind}'), _number) AS _sites",
             f"least({', '.join([*choices, 'NULL::array<double>'] * 2)}) AS _scores",
         )
 

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from zonelab.functions.polygons import center_of_area, encloses, piece_edges
 from zonelab.operators.joins import join_lookup
-from zonelab.runtime import materialize_measuring
+from zonelab.runtime import materialize_measuring, spread_over_cores
 
 ZONE_COLUMNS = ("zone_id", "zone_name", "borough", "lat", "lon")
 
 # Room for one edge in the index, even if it makes a strip of its own.
 _EDGE_BYTES = 160
 
-# Building the index is arithmetic on few bytes, which Spark would otherwise give to one task.
-_EDGES_PER_TASK = 5_000
-
 
 def zone_shapes(zones: DataFrame) -> DataFrame:
     """The rows of a zone table that have a shape, with their id as an integer."""
@@ -72,7 +69,7 @@ class ZoneIndex:
         self._band_height = sizes["band_height"] or 1.0
         self._column_width = sizes["column_width"] or 1.0
         self._bytes = sizes["index_bytes"] or 0
-        strips = self._with_cores(self._cut_into_strips(pieces, sizes["tasks"]))
+        strips = self._with_cores(self._cut_into_strips(pieces))
         columns = f"sequence({self._column('_west')}, {self._column('_east')})"
         cells = strips.selectExpr("*", f"explode({columns}) AS _column")
         self._cells = self._one_row_per_zone(cells) if distinct else cells
@@ -107,18 +104,14 @@ class ZoneIndex:
     def _column(self, lon: str) -> str:
         return f"try_cast(floor({lon} / {self._column_width!r}D) AS int)"
 
-    def _cut_into_strips(self, pieces: DataFrame, tasks: int) -> DataFrame:
+    def _cut_into_strips(self, pieces: DataFrame) -> DataFrame:
         bands = f"sequence({self._band('edge.y1')}, {self._band('edge.y2')})"
-        return (
-            pieces.selectExpr("zone", "piece_no", "explode(edges) AS edge")
-            .selectExpr("*", f"explode({bands}) AS _band")
-            .repartition(tasks, "_band")
-            .groupBy("_band", "piece_no", "zone")
-            .agg(
-                F.expr("min(least(edge.x1, edge.x2)) AS west"),
-                F.expr("max(greatest(edge.x1, edge.x2)) AS east"),
-                F.expr("collect_list(edge) AS edges"),
-            )
+        edges = pieces.selectExpr("zone", "piece_no", "explode(edges) AS edge")
+        banded = spread_over_cores(edges.selectExpr("*", f"explode({bands}) AS _band"), "_band")
+        return banded.groupBy("_band", "piece_no", "zone").agg(
+            F.expr("min(least(edge.x1, edge.x2)) AS west"),
+            F.expr("max(greatest(edge.x1, edge.x2)) AS east"),
+            F.expr("collect_list(edge) AS edges"),
         )
 
     def _with_cores(self, strips: DataFrame) -> DataFrame:
@@ -176,7 +169,4 @@ def _measured_pieces(shapes: DataFrame, carry: Sequence[str]) -> tuple[DataFrame
         return f"(try_divide(sum(rise * {cost}), {band}) + 2 * sum(size(edges) * {cost}))"
 
     size = f"try_divide({over_strips('bytes * width')}, {column}) + 2 * {over_strips('bytes')}"
-    tasks = f"nvl(sum(size(edges)), 0) DIV {_EDGES_PER_TASK} + 1"
-    return materialize_measuring(
-        pieces, band_height=band, column_width=column, index_bytes=size, tasks=tasks
-    )
+    return materialize_measuring(pieces, band_height=band, column_width=column, index_bytes=size)

@@ -62,6 +62,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread_over_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition few bytes that take much arithmetic, which Spark would merge into one task."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def collect_at_most(frame: DataFrame, limit: int) -> list[Row] | None:
     """All rows of a frame if there are at most ``limit`` of them, otherwise ``None``."""
     rows = frame.take(limit + 1)
