@@ -40,6 +40,12 @@ def town_dir(spark, tmp_path_factory) -> str:
     return town.write_tables(tmp_path_factory.mktemp("town"), town.tables())
 
 
+@pytest.fixture(scope="session")
+def sparse_dir(spark, tmp_path_factory) -> str:
+    """The town with whole periods, eras and layouts missing."""
+    return town.write_tables(tmp_path_factory.mktemp("sparse"), town.sparse_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     """Every input table, without any row."""

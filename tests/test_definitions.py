@@ -2,8 +2,6 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import nullcontext
-from threading import Lock
 
 import pytest
 
@@ -13,19 +11,14 @@ from zonelab.plain_sql import defined_results, plain_sql
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_results()]
 
-# These two replace the same catalog table, so they must take turns.
-SHARING_A_TABLE = {"zone_centroids", "era_zone_period"}
 
-
-@pytest.fixture(scope="module", params=["sample_dir", "town_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "town_dir", "sparse_dir", "empty_dir"])
 def outcomes(request, spark) -> Iterator[dict[str, Future]]:
     """The actual and expected rows of the selected jobs. Being small, they run side by side."""
-    data_dir, turn = request.getfixturevalue(request.param), Lock()
+    data_dir = request.getfixturevalue(request.param)
 
     def run(job: str):
-        with turn if job in SHARING_A_TABLE else nullcontext():
-            actual = JOBS[job](spark, data_dir).toArrow()
-        return actual, run_sql(data_dir, plain_sql(job))
+        return JOBS[job](spark, data_dir).toArrow(), run_sql(data_dir, plain_sql(job))
 
     cases = [it.callspec.params for it in request.session.items if it.module is request.module]
     selected = [case["job"] for case in cases if case["outcomes"] == request.param]

@@ -175,6 +175,27 @@ def tables() -> dict[str, list]:
     }
 
 
+def sparse_tables() -> dict[str, list]:
+    """The town with gaps everywhere.
+
+    Midday pickups share a latitude, the evening has one, the night only copies and the morning
+    none. One era is empty, one avoids the central borough, and most lack a morning layout.
+    """
+    full = tables()
+    along_a_street = [trip(datetime(2015, 11, 1, 12), (n**0.5, 0.5)) for n in range(1, 41)]
+    evening, night = trip(datetime(2015, 11, 1, 17), (1.5, 1.5)), trip(None, (3, 6))
+    return full | {
+        "raw_trips": [*along_a_street, evening, *[night] * 60],
+        "green_2015": full["green_2015"][:3],
+        "yellow_2024": [],
+        "fhvhv_2019_early": [],
+        "fhvhv_2024": [row for row in full["fhvhv_2024"] if row[2] in (3, 4, None)],
+        "dispatch_centers": [
+            row for row in full["dispatch_centers"] if row[2] != "AM_PEAK" or row[1] == "fhvhv_2024"
+        ],
+    }
+
+
 def write_file(file: Path, table: str, rows: Sequence, **options) -> None:
     """Write rows, given as tuples or dictionaries, as a Parquet file of an input table."""
     schema = StructType.fromDDL(INPUT_SCHEMAS[table])

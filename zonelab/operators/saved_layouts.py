@@ -57,9 +57,9 @@ def reuse_status(k: int | None) -> Column:
 
 def plan_resumption(parsed: DataFrame, keys: Sequence[str], k: int | None) -> DataFrame:
     """The ``status`` and ``saved_k`` of all four periods of each plan, absent ones included."""
-    verdict = F.struct(reuse_status(k).alias("status"), F.col("document.k").alias("saved_k"))
+    state = F.struct(reuse_status(k).alias("status"), F.col("document.k").alias("saved_k"))
     plans = parsed.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("time_period", verdict))).alias("saved")
+        F.map_from_entries(F.collect_list(F.struct("time_period", state))).alias("saved")
     )
     saved = F.try_element_at("saved", F.col("time_period"))
     return plans.withColumn("time_period", F.explode(F.lit(list(PERIODS)))).select(

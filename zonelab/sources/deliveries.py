@@ -106,7 +106,7 @@ def _read_footer(uri: str) -> dict:
         storage, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         file = storage.open_input_file(path)
     except (OSError, pa.ArrowException):
-        # Not reaching the storage is no fault of the file, so it gets no verdict here.
+        # Not reaching the storage is no fault of the file, so it is not failed here.
         return {"uri": uri}
     with file:
         try:

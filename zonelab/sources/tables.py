@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from zonelab.sources.files import Folder
 
+# Replacing a table is a drop and a create, so jobs that share a session take turns for each name.
+_TABLE_LOCKS = {}
+
 
 def conform(frame: DataFrame, schema: str) -> DataFrame:
     """Bring a frame to a declared schema.
@@ -29,8 +33,9 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
 
 def save_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Create or replace the catalog table ``name``, stored under ``folder``, and return it."""
-    frame.write.saveAsTable(name, format="parquet", mode="overwrite", path=f"{folder}/{name}")
-    return frame.sparkSession.table(name)
+    with _TABLE_LOCKS.setdefault(name, Lock()):
+        frame.write.saveAsTable(name, format="parquet", mode="overwrite", path=f"{folder}/{name}")
+        return frame.sparkSession.table(name)
 
 
 def save_folder(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
