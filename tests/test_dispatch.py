@@ -47,15 +47,16 @@ def test_a_flat_index_ignores_an_axis_without_scale(frame):
     assert search(index, frame(TRIPS, [("A", 0, 0)])).first().center == 2
 
 
-@pytest.mark.parametrize("count", [1, 32, 300], ids=["one center", "inlined", "joined"])
+@pytest.mark.parametrize("count", [1, 32, 70, 600], ids=["one", "one method", "several", "joined"])
 def test_layouts_of_any_size_agree_with_brute_force(frame, count):
     rng = np.random.default_rng(count)
     spots, sites = (rng.uniform((40.5, -74.3), (40.9, -73.7), (n, 2)) for n in (200, count))
-    centers = frame(CENTERS, [("A", -no, *site) for no, site in enumerate(sites)])
-    trips = frame(TRIPS, [("A", *spot) for spot in (*spots, *sites)])
+    rows = [("A", -no, *site) for no, site in enumerate(sites)]
+    centers = frame(CENTERS, [*rows, ("B", 7, *sites[0])])
+    trips = frame(TRIPS, [("A", *spot) for spot in (*spots, *sites)] + [("B", *sites[0])])
     found = search(CenterIndex(centers, ["time_period"]), trips).collect()
     assert [row.km for row in found[:200]] == pytest.approx(nearest_km(spots, sites), rel=1e-9)
-    assert [row[-2:] for row in found[200:]] == [(-no, 0) for no in range(count)]
+    assert [row[-2:] for row in found[200:]] == [(-no, 0) for no in range(count)] + [(7, 0)]
 
 
 def test_gain_can_be_negative_zero_or_unknown(frame):

@@ -40,13 +40,13 @@ def test_nearest_centers_need_no_join_no_shuffle_and_no_python(spark, sample_dir
     assert set(operators) == {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
 
 
-def test_the_largest_generated_search_is_small_enough_for_the_jvm_to_compile(spark):
+@pytest.mark.parametrize("layouts", [1, MAX_INLINED_LAYOUTS])
+def test_the_largest_generated_search_is_small_enough_for_the_jvm_to_compile(spark, layouts):
     def scatter(count: int) -> DataFrame:
-        period = f"string(id % {MAX_INLINED_LAYOUTS}) AS time_period"
+        period = f"string(id % {layouts}) AS time_period"
         return spark.range(count).selectExpr(period, "id", "40 + rand(1)", "rand(2) - 74")
 
-    most = MAX_INLINED_LAYOUTS * MAX_INLINED_CENTERS
-    centers = scatter(most).toDF("time_period", *CENTER_COLUMNS)
+    centers = scatter(MAX_INLINED_CENTERS).toDF("time_period", *CENTER_COLUMNS)
     trips = scatter(10).toDF("time_period", "id", "pickup_lat", "pickup_lon")
     result = with_dispatch_distances(trips, centers, "0", ids=True).where("adaptive_id = 3")
     (size,) = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))

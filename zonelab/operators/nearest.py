@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from zonelab.runtime import collect_at_most, materialize_measuring
 
 CENTER_COLUMNS = ("cluster_id", "centroid_lat", "centroid_lon")
 
-# A layout that is written into a query becomes one generated method. It must stay below the 8,000
-# bytes beyond which the JVM interprets a method instead of compiling it.
-MAX_INLINED_CENTERS = 32
+# The most layouts, and centers in all, that are written into a query.
 MAX_INLINED_LAYOUTS = 16
+MAX_INLINED_CENTERS = 512
+
+# This many keep a generated method below the 8,000 bytes beyond which the JVM only interprets it.
+CENTERS_PER_METHOD = 32
 
 _KEY_SEPARATOR = "\x1f"
 
@@ -123,17 +126,13 @@ class CenterIndex:
         }
         listed = quoted(json.dumps(list(layouts.values())))
         kind = f"array<array<{self._sites.schema['site'].dataType.simpleString()}>>"
-        choices = [
-            f"if(_number = {number}, array({', '.join(self._linear_scores(sites))}), NULL)"
-            for number, sites in enumerate(layouts.values())
-        ]
+        runs = (batched(self._linear_scores(s), CENTERS_PER_METHOD) for s in layouts.values())
+        scores = " || ".join(map(_pick_by_number, zip_longest(*runs, fillvalue=())))
         numbered = placed.selectExpr("*", f"int({label_position('_layout', layouts)}) - 1 _number")
-        # At most one choice is not null, and least() picks it. Each is listed twice because Spark
-        # gives a repeated expression a generated method of its own.
         return numbered.selectExpr(
             "*",
             f"get(from_json({listed}, '{kind}'), _number) AS _sites",
-            f"least({', '.join([*choices, 'NULL::array<double>'] * 2)}) AS _scores",
+            f"{scores or 'NULL::array<double>'} AS _scores",
         )
 
     def _linear_scores(self, sites: Sequence[Mapping[str, float]]) -> Iterator[str]:
@@ -150,8 +149,19 @@ class CenterIndex:
 def _few_layouts(sites: DataFrame) -> dict[str, list[dict]]:
     """Each layout's sites in order of id if all can be written into a query, and else nothing."""
     layouts = defaultdict(list)
-    rows = collect_at_most(sites, MAX_INLINED_LAYOUTS * MAX_INLINED_CENTERS)
-    for name, site in sorted(rows or []):
+    for name, site in sorted(collect_at_most(sites, MAX_INLINED_CENTERS) or []):
         layouts[name].append(site.asDict())
-    largest = max(map(len, layouts.values()), default=0)
-    return layouts if len(layouts) <= MAX_INLINED_LAYOUTS and largest <= MAX_INLINED_CENTERS else {}
+    return layouts if len(layouts) <= MAX_INLINED_LAYOUTS else {}
+
+
+def _pick_by_number(scores_by_layout: Sequence[Sequence[str]]) -> str:
+    """SQL for the array of scores of the layout ``_number``.
+
+    A CASE would put all layouts in one generated method. Here at most one choice is not null, and
+    each is listed twice because Spark gives a repeated expression a method of its own.
+    """
+    choices = [
+        f"if(_number = {number}, array({', '.join(scores)})::array<double>, NULL)"
+        for number, scores in enumerate(scores_by_layout)
+    ]
+    return f"least({', '.join(choices * 2)})"
