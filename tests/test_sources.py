@@ -53,15 +53,27 @@ def damage_last_rows(file: Path) -> None:
         stream.write(b"\xff" * 24)
 
 
-def test_feeds_load_in_full_and_loading_twice_doubles_nothing(spark, town_dir, inbox, out):
+def assert_is_whole_2019_feed(loaded) -> None:
+    """The early deliveries' fees have become doubles, and their flags the text of their digits."""
+    tables = town.tables()
+    early = [
+        (*trip, fee, None if flag is None else str(flag), month)
+        for *trip, fee, flag, month in tables["fhvhv_2019_early"]
+    ]
+    assert loaded.dtypes[6:8] == [("airport_fee", "double"), ("wav_match_flag", "string")]
+    assert Counter(map(tuple, loaded.collect())) == Counter(early + tables["fhvhv_2019_later"])
+
+
+def test_feeds_load_in_full_and_loading_twice_doubles_nothing(spark, inbox, out):
+    sizes = {"fhvhv_2019": 360, "fhvhv_2024": 180, "yellow_2024": 180}
+    audit = [(t, f"{t[-4:]}-0{month}", n // 2, n) for t, n in sizes.items() for month in (4, 5)]
     for _ in range(2):
-        audit = loading.load_feeds(spark, str(inbox), out)
-        assert_same_rows(audit, run_sql(town_dir, plain_sql("delivery_row_counts")))
-    assert_same_rows(spark.table("fhvhv_2019"), run_sql(town_dir, plain_sql("ride_hail_2019")))
+        assert sorted(loading.load_feeds(spark, str(inbox), out).collect()) == audit
+    assert_is_whole_2019_feed(spark.table("fhvhv_2019"))
 
 
 @pytest.mark.parametrize("storage", ["local", "mounted"])
-def test_unreadable_files_are_reported_and_leave_no_rows(spark, town_dir, inbox, mounted, storage):
+def test_unreadable_files_are_reported_and_leave_no_rows(spark, inbox, mounted, storage):
     # Five deliberately broken files, made up for the test.
     feed = inbox / "fhvhv_2019"
     (feed / "a-empty.parquet").touch()
@@ -76,7 +88,7 @@ def test_unreadable_files_are_reported_and_leave_no_rows(spark, town_dir, inbox,
     root = mounted if storage == "mounted" else inbox.parent
     source, out = f"{root}/inbox/{feed.name}", f"{root}/out"
     loaded, status = load_deliveries(spark, source, RIDE_HAIL, out, "drifting")
-    assert_same_rows(loaded, run_sql(town_dir, plain_sql("ride_hail_2019")))
+    assert_is_whole_2019_feed(loaded)
     reports = [(row.status, row.rows, bool(row.error)) for row in sorted(status.collect())]
     assert reports == [("failed", None, True)] * 5 + [("loaded", 180, False)] * 2
 
