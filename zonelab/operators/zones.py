@@ -11,8 +11,9 @@ from zonelab.runtime import materialize_measuring, spread_over_cores
 
 ZONE_COLUMNS = ("zone_id", "zone_name", "borough", "lat", "lon")
 
-# Room for one edge in the index, even if it makes a strip of its own.
-_EDGE_BYTES = 160
+# Room in the index for one edge, and for the rest of a strip apart from the columns it carries.
+_EDGE_BYTES = 56
+_STRIP_BYTES = 192
 
 
 def zone_shapes(zones: DataFrame) -> DataFrame:
@@ -159,14 +160,17 @@ def _measured_pieces(shapes: DataFrame, carry: Sequence[str]) -> tuple[DataFrame
             "monotonically_increasing_id() AS piece_no",
             "aggregate(edges, 0D, (total, e) -> total + abs(e.y2 - e.y1)) AS rise",
             "array_max(edges.x1) - array_min(edges.x1) AS width",
-            f"{_EDGE_BYTES}D + octet_length(to_json(zone)) AS bytes",
+            f"{_STRIP_BYTES}D + octet_length(to_json(zone)) AS strip_bytes",
         )
     )
     band, column = "try_divide(sum(rise), sum(size(edges)))", "avg(width)"
 
-    # An edge is in at most rise / band + 2 strips, and a strip in at most width / column + 2 cells.
-    def over_strips(cost: str) -> str:
-        return f"(try_divide(sum(rise * {cost}), {band}) + 2 * sum(size(edges) * {cost}))"
+    # An edge is in at most its rise / band + 2 strips. A piece, whose border climbs its height
+    # twice, has at most rise / 2 / band + 2 of them, each in at most width / column + 2 cells.
+    def all_strips(weight: str) -> str:
+        by_rise = f"sum(rise * ({_EDGE_BYTES} + strip_bytes / 2) * {weight})"
+        by_count = f"sum((size(edges) * {_EDGE_BYTES}D + strip_bytes) * {weight})"
+        return f"(try_divide({by_rise}, {band}) + 2 * {by_count})"
 
-    size = f"try_divide({over_strips('bytes * width')}, {column}) + 2 * {over_strips('bytes')}"
+    size = f"try_divide({all_strips('width')}, {column}) + {all_strips('2')}"
     return materialize_measuring(pieces, band_height=band, column_width=column, index_bytes=size)
