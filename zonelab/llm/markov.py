@@ -1,6 +1,6 @@
-"""Character Markov models of random strings and of ordinary identifiers, and their likelihood ratio.
+"""Character Markov models of random strings and ordinary identifiers, and their likelihood ratio.
 
-Transitions are counted by Spark. A model is a fixed table of 67 by 67 numbers, whatever the size of
+Transitions are counted by Spark. A model is a fixed table of 68 by 68 numbers, whatever the size of
 its samples, and strings are scored against it by SQL functions.
 """
 
@@ -27,6 +27,9 @@ SYMBOLS = len(SYMBOL_CLASSES)
 # least this share of a probability. Spellings that the samples lack then do not look random.
 CLASS_PRIOR, CLASS_SHARE = 20, 0.25
 
+# Rulers and placeholders repeat one character, so an ordinary string always may, with this chance.
+REPEAT_SHARE = 0.05
+
 # Words that are common in names in source code, for a corpus that has few Latin words of its own.
 CODE_WORDS = """
 abstract access account add application array async block buffer build cache callback check class
@@ -46,14 +49,16 @@ class MarkovPair(NamedTuple):
 
     def log_likelihood_ratio(self, value: Column) -> Column:
         """In nats; it is positive if a string is likelier to be random than ordinary."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
 
-        def step(walk: Column, symbol: Column) -> Column:
-            total = walk["total"] + table[walk["last"] * SYMBOLS + symbol]
-            return F.struct(symbol.alias("last"), total.alias("total"))
+        def walk_through(table: Column) -> Column:
+            def step(walk: Column, symbol: Column) -> Column:
+                total = walk["total"] + table[walk["last"] * SYMBOLS + symbol]
+                return F.struct(symbol.alias("last"), total.alias("total"))
+
+            start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("total"))
+            return F.aggregate(_symbols(value), start, step)["total"]
 
-        start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("total"))
-        return F.aggregate(_symbols(value), start, step)["total"]
+        return let(F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>"), walk_through)
 
 
 def train_markov_pair(samples: DataFrame) -> MarkovPair:
@@ -75,7 +80,7 @@ def train_markov_pair(samples: DataFrame) -> MarkovPair:
     steps = {True: Counter(), False: Counter()}
     for is_random, last, following, count in counts.collect():
         steps[is_random][last, following] = count
-    pairs = zip(_transition_probabilities(steps[True]), _transition_probabilities(steps[False]))
+    pairs = zip(_transitions(steps[True], 0), _transitions(steps[False], REPEAT_SHARE))
     return MarkovPair(tuple(round(math.log(random / ordinary), 3) for random, ordinary in pairs))
 
 
@@ -137,7 +142,7 @@ def _symbols(value: Column) -> Column:
     return F.transform(F.split(value, ""), lambda character: F.instr(F.lit(ALPHABET), character))
 
 
-def _transition_probabilities(steps: Counter) -> list[float]:
+def _transitions(steps: Counter, repeat_share: float) -> list[float]:
     """The smoothed probability of each symbol after each other, row by row."""
     class_sizes, class_steps = Counter(SYMBOL_CLASSES), Counter()
     for (last, following), count in steps.items():
@@ -150,5 +155,6 @@ def _transition_probabilities(steps: Counter) -> list[float]:
         for following, other in enumerate(SYMBOL_CLASSES):
             coarse = (class_steps[last_class, other] + 1) / class_seen / class_sizes[other]
             fine = (steps[last, following] + CLASS_PRIOR * coarse) / (seen + CLASS_PRIOR)
-            probabilities.append(CLASS_SHARE * coarse + (1 - CLASS_SHARE) * fine)
+            blend = CLASS_SHARE * coarse + (1 - CLASS_SHARE) * fine
+            probabilities.append((1 - repeat_share) * blend + repeat_share * (following == last))
     return probabilities

@@ -84,7 +84,7 @@ def _secret_spans(text: Column, model: MarkovPair, min_ratio: float) -> Column:
             lambda place: F.struct(
                 F.shiftright(place, 32).alias("start"),
                 kind.alias("kind"),
-                place.bitwiseAND(2**32 - 1).alias("end"),
+                place.bitwiseAND(2**32 - 1).alias("length"),
             ),
         )
 
@@ -98,7 +98,7 @@ def _secret_spans(text: Column, model: MarkovPair, min_ratio: float) -> Column:
         in_order,
         lambda span: F.struct(
             span["start"].alias("start"),
-            span["end"].alias("end"),
+            (span["start"] + span["length"]).alias("end"),
             F.lit(list(KINDS))[span["kind"]].alias("kind"),
         ),
     )
@@ -110,14 +110,14 @@ def _places(
     group: int = 0,
     keep: Callable[[Column], Column] = lambda value: F.lit(True),
 ) -> Column:
-    """Where a group that ends the pattern matches, each place as ``start * 2**32 + end``.
+    """Where a group that ends the pattern matches, each place as ``start * 2**32 + length``.
 
     Spark gives the matches and the gaps between them, but no places; they follow from the lengths.
     """
 
     def place(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, pattern, group) if group else match
-        return F.when(keep(value), F.shiftleft(end - F.length(value), 32) + end)
+        return F.when(keep(value), F.shiftleft(end - F.length(value), 32) + F.length(value))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
@@ -169,4 +169,6 @@ def _between(text: Column, spans: Column) -> Column:
         first, length = (4 * stretch["begin"] + 1).cast("int"), (4 * stretch["length"]).cast("int")
         return F.decode(F.concat(byte_order_mark, wide.substr(first, length)), "UTF-32")
 
-    return let(F.encode(text, "UTF-32"), lambda wide: F.transform(stretches, lambda s: cut(wide, s)))
+    return let(
+        F.encode(text, "UTF-32"), lambda wide: F.transform(stretches, lambda part: cut(wide, part))
+    )
