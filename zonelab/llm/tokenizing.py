@@ -5,6 +5,7 @@ A text of any length then reaches the tokenizer in small parts, and a task encod
 only once. The ids are those that the library gives for the whole text.
 """
 
+import base64
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -12,11 +13,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from zonelab.llm.batches import Texts, balanced_slices, bounds_of, byte_set
 
+Encode = Callable[[list[str]], list[list[int]]]
+
 # The libraries take some hundred bytes of memory for each byte that they encode at once.
 CALL_BYTES = 16 << 10
 
@@ -27,10 +32,20 @@ REMEMBERED_LENGTH = 40
 # The last byte but one of each space beyond ASCII, and of the sign that sentencepiece has for one.
 WIDE_SPACE_BYTES = byte_set(b"\xc2\x80\x81\x96\x9a\xa0")
 
+# How byte-level BPE splits a text before it merges bytes.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# Short segments that hold no special token, in scripts that all versions of Unicode class alike:
+# Latin, Greek, Cyrillic, kana, the common Han characters and Hangul.
+PLAIN_SEGMENT = (
+    r"^[\n\x20-\x3b\x3d-\x7e\x{c0}-\x{4ff}\x{3041}-\x{30ff}\x{4e00}-\x{9fa5}\x{ac00}-\x{d7a3}]"
+    r"{1,60}$"
+)
+
 # A way to cut is used only if it leaves the ids of these texts unchanged.
 PROBES = (
     "It's 12 o'clock.\nWe're done,  aren't we ?\n\n\tYes \n no ",
-    " café ́x   y  z 你好 世界 ΟΣ Α\r\nb",
+    " café \u0301x \u00a0 y\u2003 z 你好 世界 ΟΣ Α\r\nb",
     "a <|endoftext|> b  <|startoftext|>\nc </s> d <s> e▁ f ▁g",
 )
 
@@ -61,10 +76,15 @@ WAYS_TO_CUT = (Cuts(b" \n"), Cuts(b" "), Cuts(b" ", swallows=True), Cuts(b""))
 
 
 class Vocabulary(NamedTuple):
-    """The content of a tokenizer's file. It travels with the tasks, so executors need no copy."""
+    """The content of a tokenizer's file. It travels with the tasks, so executors need no copy.
+
+    A byte-level BPE may also come as ``ranks``, in a ``.tiktoken`` file of the same name. They
+    give the same ids four times as fast, and are used for plain segments.
+    """
 
     suffix: str
     content: bytes
+    ranks: bytes = b""
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
@@ -72,9 +92,10 @@ class Vocabulary(NamedTuple):
         file = Path(path)
         if file.suffix not in (".json", ".model"):
             raise ValueError(f"Expected a tokenizer file ending in .json or .model, not {path}")
-        return cls(file.suffix, file.read_bytes())
+        ranks = file.with_suffix(".tiktoken")
+        return cls(file.suffix, file.read_bytes(), ranks.read_bytes() if ranks.exists() else b"")
 
-    def load(self) -> Callable[[list[str]], list[list[int]]]:
+    def load(self) -> Encode:
         """The library's batch encoding on one core, without special tokens, cutting or padding."""
         if self.suffix == ".model":
             processor = SentencePieceProcessor(model_proto=self.content)
@@ -87,6 +108,15 @@ class Vocabulary(NamedTuple):
             found.ids for found in tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ]
 
+    def load_ranks(self) -> Encode:
+        """Batch encoding by the ranks."""
+        lines = map(bytes.split, self.ranks.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        encoding = tiktoken.Encoding(
+            "ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
+        return lambda strings: list(map(encoding.encode_ordinary, strings))
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in a folder, by default the one that TOKENIZER_DIR names."""
@@ -98,6 +128,9 @@ class SegmentEncoder:
 
     def __init__(self, vocabulary: Vocabulary, keep: Callable[[list[int]], object]):
         self._encode = vocabulary.load()
+        self._encode_plain = vocabulary.load_ranks() if vocabulary.ranks else self._encode
+        if self._encode_plain([PROBES[0]]) != self._encode([PROBES[0]]):
+            raise ValueError("The .tiktoken file beside the tokenizer's has another vocabulary")
         self._keep = keep
         self._remembered = {}
         self.cuts = next(cuts for cuts in WAYS_TO_CUT if self._is_safe(cuts))
@@ -108,14 +141,17 @@ class SegmentEncoder:
         segments, codes = texts.distinct(starts, ends)
         results = list(map(self._remembered.get, segments.to_numpy(zero_copy_only=False)))
         unknown = np.flatnonzero([result is None for result in results])
-        for place, result in zip(unknown.tolist(), self._learn(segments.take(unknown))):
-            results[place] = result
+        plain = np.asarray(pc.match_substring_regex(segments.take(unknown), PLAIN_SEGMENT), bool)
+        for chosen, encode in ((plain, self._encode_plain), (~plain, self._encode)):
+            places = unknown[chosen]
+            for place, result in zip(places.tolist(), self._learn(segments.take(places), encode)):
+                results[place] = result
         return results, codes, texts.span_bounds(starts)
 
-    def _learn(self, segments: pa.Array) -> Iterator:
+    def _learn(self, segments: pa.Array, encode: Encode) -> Iterator:
         for rows in balanced_slices(segments, CALL_BYTES):
             strings = segments[rows].to_numpy(zero_copy_only=False).tolist()
-            results = list(map(self._keep, self._encode(strings)))
+            results = list(map(self._keep, encode(strings)))
             if len(self._remembered) < REMEMBERED_SEGMENTS:
                 self._remembered.update(
                     pair for pair in zip(strings, results) if len(pair[0]) <= REMEMBERED_LENGTH
