@@ -20,7 +20,7 @@ from zonelab.runtime import output_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier of the folder's labels rejects, which includes null and blank texts."""
+    """Drop what the classifier of the folder's labels rejects, null and blank texts too."""
     return keep_good_documents(docs, queries.quality_model(spark, sf_dir))
 
 

@@ -68,7 +68,7 @@ class Chains:
         return parameters[:-1], float(parameters[-1])
 
     def _sweep(self, fields: np.ndarray, coupling: float, items: np.ndarray, step: int):
-        """Each item's log-odds given the items on one side of it, a step of all chains at a time."""
+        """Each item's log-odds given the items on one side of it. All chains step together."""
         beliefs = fields.copy()
         for chains in self._going_on:
             last = beliefs[items[:chains]]

@@ -46,7 +46,7 @@ def row_key(id_column: str) -> Column:
 
 
 def fetch_rows(frame: DataFrame, picks: DataFrame, id_column: str) -> DataFrame:
-    """Add to each pick, as the struct ``row``, the row of the frame that its ``row_key`` stands for.
+    """Add to each pick, as the struct ``row``, the frame's row that its ``row_key`` stands for.
 
     Equal rows of the frame are merged before the shuffle, so that very many make no hot key.
     """

@@ -27,7 +27,7 @@ PRIOR_DOCUMENTS = 1.0
 # these. All other tokens are pooled, and share one score just below zero.
 MIN_LOG_ODDS, MIN_SUPPORT = 2.5, 8.0
 
-SEGMENTS_TYPE = "struct<tokens: long, segments: array<struct<start: long, end: long, score: double>>>"
+SEGMENTS_TYPE = "tokens long, segments array<struct<start: long, end: long, score: double>>"
 
 
 class Lexicon(NamedTuple):
@@ -38,7 +38,7 @@ class Lexicon(NamedTuple):
     drift: float
 
     def segments(self, text: Column) -> Column:
-        """A text's number of ``tokens``, and its maximal ``segments`` with places in code points."""
+        """A text's number of ``tokens``, and its maximal ``segments``, placed in code points."""
         return text_function(lambda: self._scan, SEGMENTS_TYPE)(text)
 
     def _scan(self, texts: Texts) -> pa.Array:
@@ -96,12 +96,13 @@ def count_terms(sample: DataFrame, folds: int, max_terms: int) -> TermCounts:
     Of the terms that lean towards the toxic documents, the ``max_terms`` most common are kept.
     """
     cells = {f"n_{fold}_{label}": (fold, label) for fold in range(folds) for label in (0, 1)}
+    tallies = (f"count(if((fold, label) = {at}, term, NULL)) {name}" for name, at in cells.items())
     terms = text_function(lambda: _distinct_terms, "array<string>")(F.col("text"))
     counts, totals = materialize_measuring(
         sample.select("fold", "label", terms.alias("terms"))
         .select("fold", "label", F.explode_outer("terms").alias("term"))
         .groupBy("term")
-        .agg(*(F.expr(f"count(if((fold, label) = {at}, term, NULL)) {n}") for n, at in cells.items())),
+        .agg(*map(F.expr, tallies)),
         **{name: f"coalesce(sum({name}), 0)" for name in cells},
     )
     totals = np.array([totals[name] for name in cells]).reshape(folds, 2)

@@ -138,7 +138,7 @@ def _source_targets(
     that just the sources which fill up first are at their ceilings: each such guess gives a level
     that is at most the true one, and the right guess gives it exactly.
     """
-    earlier = "OVER (ORDER BY fills_at, source_rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    up_to_here = "OVER (ORDER BY fills_at, source_rank ROWS UNBOUNDED PRECEDING)"
     from_here = "OVER (ORDER BY fills_at DESC, source_rank DESC ROWS UNBOUNDED PRECEDING)"
     budget = f"{float(budget_share)}D * sum(source_size) OVER ()"
     return (
@@ -150,7 +150,7 @@ def _source_targets(
         .selectExpr("*", "coalesce(try_divide(ceiling, weight), 0) AS fills_at")
         .selectExpr(
             "*",
-            f"{budget} - coalesce(sum(ceiling) {earlier}, 0) AS open_words",
+            f"{budget} - (sum(ceiling) {up_to_here} - ceiling) AS open_words",
             f"sum(weight) {from_here} AS open_weight",
         )
         .selectExpr("*", "max(try_divide(open_words, open_weight)) OVER () AS level")

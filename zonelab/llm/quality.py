@@ -138,7 +138,8 @@ def _line_labels(
     """Lines of a bad document are excused if they look good and another line takes the blame."""
     document = owners(bounds)
     inputs = np.column_stack((scaled, np.ones(len(scaled))))
-    looks_good = inputs @ fit_logistic(inputs, good[document], PENALTY, lengths / lengths.mean()) > 0
+    weights = fit_logistic(inputs, good[document], PENALTY, lengths / lengths.mean())
+    looks_good = inputs @ weights > 0
     explained = np.bincount(document, ~looks_good) > 0
     return (good[document] | explained[document] & looks_good).astype(float)
 

@@ -59,7 +59,7 @@ def maximal_segments(hits: Iterable[tuple[int, float]], drift: float) -> list[Se
 
 
 class ExtremeValueLaw(NamedTuple):
-    """By chance, ``n`` tokens hold ``n * exp(log_rate - decay * s)`` segments that reach score ``s``.
+    """By chance, ``n`` tokens hold ``n * exp(log_rate - decay * s)`` segments that reach ``s``.
 
     The best segment of a text therefore follows a Gumbel law that shifts with its length.
     """

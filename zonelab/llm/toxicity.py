@@ -20,7 +20,7 @@ from zonelab.runtime import materialize
 
 FOLDS = 5
 
-# Pairs of evidence and label that every calibration starts from. They decide only if real ones lack.
+# Pairs of evidence and label that join every calibration, and decide it only if labels are few.
 ANCHORS = ((0.0, 0), (0.0, 0), (20.0, 1))
 
 

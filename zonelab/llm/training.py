@@ -35,7 +35,8 @@ def labelled_texts(
     """
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     known = (
-        labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("mark"))
+        labels.select(id_column, F.col(label_column).cast("double"))
+        .toDF("id", "mark")
         .where("mark IN (0, 1)")
         .groupBy("id")
         .agg(F.avg("mark").alias("mark"))
