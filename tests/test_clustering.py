@@ -15,6 +15,7 @@ from zonelab.operators.clustering.kmeans import (
     weighted_kmeans,
 )
 from zonelab.operators.clustering.lloyd import StopRule
+from zonelab.operators.clustering.points import SpreadPoints
 from zonelab.operators.clustering.quality import layout_quality, mark_best_k, sweep_zone_counts
 from zonelab.operators.clustering.scaling import measure_scaling
 from zonelab.settings import POINTS_PER_TASK
@@ -92,6 +93,26 @@ def test_a_far_outlier_does_not_hide_the_clusters(frame):
     assert sorted(center.trip_count for center in fit.centers) == [1, 20, 20, 20, 20]
 
 
+def test_a_fit_uses_all_its_iterations_unless_its_centers_stand_still(frame, monkeypatch):
+    spots = {"even": np.random.default_rng(3).random((6000, 2)), "blobs": blob_points(8)}
+    points = frame(POINTS, [(name, *spot) for name in spots for spot in spots[name]])
+    passes, total = Counter(), SpreadPoints.total
+
+    def counting(spread, measure, fits):
+        passes.update(fit.group[0] for fit in fits)
+        return total(spread, measure, fits)
+
+    monkeypatch.setattr(SpreadPoints, "total", counting)
+    scaling = measure_scaling(points, ["g"])
+    for limit in (2, 30):
+        passes.clear()
+        for fit in standardized_kmeans(points, scaling, [20], limit).collect():
+            own, centers = spots[fit.g], [center[1:3] for center in fit.centers]
+            moved = brute_force.lloyd(own, np.ones(len(own)), centers, 1 / own.std(axis=0), 1)
+            assert passes[fit.g] == limit or np.abs(moved - centers).max() < 1e-9
+        assert passes["even"] >= 2
+
+
 def test_equal_values_across_partitions_have_no_spread(spark):
     points = spark.range(0, 1001, 1, 7).selectExpr("'a' AS g", "40.7123D AS lat", "id / 9 AS lon")
     scaling = measure_scaling(points, ["g"])

@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pytest
 
+from tests import town
 from tests.brute_force import nearest_km
 from tests.comparing import assert_same_rows, run_sql
 from zonelab.functions.geo import Plane
 from zonelab.jobs import JOBS
-from zonelab.operators.dispersion import dispersion, slice_demand
+from zonelab.operators.clustering.membership import center_loads
+from zonelab.operators.dispersion import dispersion
 from zonelab.operators.drift import drift_report, pack_sites
 from zonelab.operators.gain import dispatch_gain, weighted_gain, with_headline
 from zonelab.operators.nearest import CenterIndex, on_plane
@@ -21,6 +23,10 @@ CENTERS = "time_period string, cluster_id bigint, centroid_lat double, centroid_
 TRIPS = "time_period string, pickup_lat double, pickup_lon double"
 KM_PER_DEGREE = 111.194927
 
+# Sixteen sites along a parallel, and the exact midpoints between them, where the western one wins.
+SITES = [(40.75, -74.25 + step / 32) for step in range(16)]
+MIDPOINTS = [(lat, lon + 1 / 64) for lat, lon in SITES[:-1]]
+
 
 def search(index: CenterIndex, trips):
     return index.attach(trips, "pickup_lat", "pickup_lon", cluster_id="center", distance="km")
@@ -47,7 +53,7 @@ def test_a_flat_index_ignores_an_axis_without_scale(frame):
     assert search(index, frame(TRIPS, [("A", 0, 0)])).first().center == 2
 
 
-@pytest.mark.parametrize("count", [1, 32, 70, 600], ids=["one", "one method", "several", "joined"])
+@pytest.mark.parametrize("count", [1, 32, 70, 600])
 def test_layouts_of_any_size_agree_with_brute_force(frame, count):
     rng = np.random.default_rng(count)
     spots, sites = (rng.uniform((40.5, -74.3), (40.9, -73.7), (n, 2)) for n in (200, count))
@@ -59,6 +65,36 @@ def test_layouts_of_any_size_agree_with_brute_force(frame, count):
     assert [row[-2:] for row in found[200:]] == [(-no, 0) for no in range(count)] + [(7, 0)]
 
 
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize(("layouts", "size"), [(1, 16), (17, 16), (1, 600), (17, 600)])
+def test_midpoints_go_to_the_lower_id_among_any_number_of_centers(frame, layouts, size):
+    sites = SITES + [(41, -74 + step / 999) for step in range(size - len(SITES))]
+    rows = [(str(name), no, *site) for name in range(layouts) for no, site in enumerate(sites)]
+    centers = frame(CENTERS, rows)
+    trips = frame(TRIPS, [("0", *spot) for spot in MIDPOINTS])
+    found = search(CenterIndex(centers, ["time_period"]), trips)
+    assert [row.center for row in sorted(found.collect())] == list(range(15))
+
+    points = trips.selectExpr("time_period", "pickup_lat lat", "pickup_lon lon", "1 AS trips")
+    loads = center_loads(points, centers, ["time_period"]).where("points > 0")
+    assert dict(loads.select("cluster_id", "trip_count").collect()) == dict.fromkeys(range(15), 1)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_every_job_gives_a_midpoint_to_the_lower_id(spark, tmp_path):
+    layout = ("all", "yellow_2015", "AM_PEAK")
+    tables = {
+        "dispatch_centers": [(*layout, number, *site) for number, site in enumerate(SITES)],
+        "raw_trips": [town.trip(pickup_latitude=y, pickup_longitude=x) for y, x in MIDPOINTS],
+    }
+    folder, ids = town.write_tables(tmp_path, tables), list(range(15))
+    assert [r.adaptive_id for r in sorted(JOBS["nearest_center"](spark, folder).collect())] == ids
+    assert JOBS["layout_silhouette"](spark, folder).first().clusters == 15
+    for job in ("cluster_stats", "stream_layout_refit"):
+        used = JOBS[job](spark, folder).where("trip_count > 0").select("cluster_id", "trip_count")
+        assert dict(used.collect()) == dict.fromkeys(ids, 1)
+
+
 def test_gain_can_be_negative_zero_or_unknown(frame):
     centers = frame(CENTERS, [("AM_PEAK", 0, 0, 0), ("MIDDAY", 0, 0, 3), ("PM_PEAK", 0, 0, 3)])
     trips = frame(TRIPS, [("AM_PEAK", 1, 1), ("MIDDAY", 0, 1), ("PM_PEAK", 0, 0), ("NIGHT", 0, 0)])
@@ -98,8 +134,6 @@ def test_entropy_runs_from_one_point_to_an_even_spread(frame):
     )
     entropy = {row.era: row.entropy for row in dispersion(points, ["era"]).collect()}
     assert entropy == pytest.approx({"even": 1, "skewed": 0.811278, "single": 0})
-    assert slice_demand(points, eras=["even", "single"], boroughs=["Uptown"]).count() == 3
-    assert slice_demand(points, boroughs=["uptown"]).count() == 0
 
 
 def test_a_sample_estimates_the_gain_within_its_standard_error(spark, data_dir):

@@ -48,12 +48,6 @@ def haversine_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     return f"if({known}, 2 * {EARTH_RADIUS_KM}D * asin(least({half_chord}, 1D)), NULL)"
 
 
-def unit_vector(lat: str, lon: str) -> tuple[str, str, str]:
-    """A position on the unit sphere, where the nearest by chord is the nearest by great circle."""
-    north, east = f"radians({lat})", f"radians({lon})"
-    return f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})"
-
-
 def snap_to_grid(degrees: str, decimals: int = 2) -> str:
     """A finite coordinate to ``decimals`` places, with halves such as 40.755 going away from zero.
 

@@ -1,58 +1,86 @@
 """NumPy helpers for distances within one Arrow batch.
 
-A set of points is an array with one row per axis and one column per point.
+A set of points is an array with one row per axis and one column per point. A *gap* is a function of
+two such arrays that grows with the distance between their points.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from zonelab.functions.geo import EARTH_RADIUS_KM
 
+Gap = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 # Distances are worked out in tiles of this many entries, which stay in the processor's cache.
 TILE_ENTRIES = 1 << 15
 
 
-def on_sphere(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-    """Positions as unit vectors. The nearest by straight line is the nearest by great circle."""
-    lat, lon = np.radians(lat), np.radians(lon)
-    width = np.cos(lat)
-    return np.array([width * np.cos(lon), width * np.sin(lon), np.sin(lat)])
+def flat_gap(*scales: float) -> Gap:
+    """Squared distance after stretching each axis.
+
+    Coordinates are subtracted before anything else, so a point midway between two others is
+    exactly as far from either, and rounding never decides a tie.
+    """
+
+    def gap(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+        total = 0.0
+        for point_axis, center_axis, scale in zip(points, centers, scales):
+            apart = point_axis - center_axis
+            apart *= scale
+            total += np.square(apart, out=apart)
+        return total
+
+    return gap
+
 
+def haversine_gap(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The haversine of the angle between positions in degrees, likewise from their differences."""
+    north, east = (np.sin(np.radians(a - b) / 2) ** 2 for a, b in zip(points, centers))
+    return north + east * np.cos(np.radians(points[0])) * np.cos(np.radians(centers[0]))
 
-def arc_km(squared_chord: np.ndarray) -> np.ndarray:
-    """The haversine distance between unit vectors that are the given squared distance apart."""
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(np.sqrt(squared_chord) / 2, 1.0))
 
+def arc_km(haversine: np.ndarray) -> np.ndarray:
+    """The great-circle distance that belongs to a haversine."""
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(np.sqrt(haversine), 1.0))
 
-def distance_tiles(points: np.ndarray, centers: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Squared distances, with a row per center, for one run of points after another."""
+
+def distance_tiles(
+    points: np.ndarray, centers: np.ndarray, gap: Gap
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Gaps, with a row per center, for one run of points after another."""
     step = max(TILE_ENTRIES // centers.shape[1], 1)
     for start in range(0, points.shape[1], step):
         run = slice(start, start + step)
-        tile = np.square(points[0, run] - centers[0, :, None])
-        for axis in range(1, len(points)):
-            gap = points[axis, run] - centers[axis, :, None]
-            tile += np.square(gap, out=gap)
-        yield run, tile
+        yield run, gap(points[:, None, run], centers[:, :, None])
+
+
+def nearest(points: np.ndarray, centers: np.ndarray, gap: Gap) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the place of its nearest center, the first on ties, and the gap to it.
 
+    Whenever the library gives a point to a center, it is by this function.
+    """
+    slots, gaps = np.empty(points.shape[1], np.intp), np.empty(points.shape[1])
+    for run, tile in distance_tiles(points, centers, gap):
+        gaps[run] = tile.min(axis=0)
+        slots[run] = (tile == gaps[run]).argmax(axis=0)
+    return slots, gaps
 
-def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the place of its nearest center, the first on ties, and its squared gap."""
-    slots, squared = np.empty(points.shape[1], np.intp), np.empty(points.shape[1])
-    for run, tile in distance_tiles(points, centers):
-        squared[run] = tile.min(axis=0)
-        slots[run] = (tile == squared[run]).argmax(axis=0)
-    return slots, squared
+
+def on_sphere(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """Positions as unit vectors. The nearest by straight line is the nearest by great circle."""
+    lat, lon = np.radians(lat), np.radians(lon)
+    width = np.cos(lat)
+    return np.array([width * np.cos(lon), width * np.sin(lon), np.sin(lat)])
 
 
 def nearest_km(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """For each unit vector, the kilometers to the nearest of the centers."""
-    squared = np.empty(points.shape[1])
-    for run, tile in distance_tiles(points, centers):
-        squared[run] = tile.min(axis=0)
-    return arc_km(squared)
+    """For each unit vector, the kilometers to the nearest of the centers, whichever that is."""
+    haversines = np.empty(points.shape[1])
+    for run, tile in distance_tiles(points, centers, flat_gap(0.5, 0.5, 0.5)):
+        haversines[run] = tile.min(axis=0)
+    return arc_km(haversines)
 
 
 def sites_on_sphere(layouts: pa.ListArray) -> list[np.ndarray]:

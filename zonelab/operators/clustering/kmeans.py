@@ -41,14 +41,15 @@ from zonelab.vocabulary import SEED, ZONE_COUNT
 ZONE_RESTARTS = 6
 ZONE_RULE = StopRule(max_iterations=80, absolute=1e-8, relative=1e-5)
 
-# Trip-level fits: an iteration that gains under a thousandth is not worth another pass.
+# Trip-level fits pass over all trips this often, unless their centers stand still before.
 TRIP_ITERATIONS = 30
-TRIP_MIN_GAIN = 0.001
 
-# Their starting centers are the best of a few fits to a grid of this many cells a side.
+# They start from the best of a few fits to a summary of the trips: a grid of this many cells a
+# side, and about this many positions that are kept apart from their cells.
 GRID_SIDE = 256
-GRID_RESTARTS = 3
-GRID_RULE = StopRule(max_iterations=100, min_gain=1e-5)
+EXACT_POSITIONS = 2048
+SUMMARY_RESTARTS = 3
+SUMMARY_RULE = StopRule(max_iterations=30)
 
 
 def weighted_kmeans(
@@ -105,33 +106,20 @@ def standardized_kmeans(
 ) -> DataFrame:
     """Fit k-means to all points of each group on its standardized plane, once for each k.
 
-    The points are first summed on a grid, whose size does not depend on their number. Centers
-    fitted to that grid are already all but settled, so the iterations over all points, which cost
-    a pass each, usually end after one or two.
+    Each fit iterates over all its points until no center moves or the iterations run out, and one
+    pass serves all fits. Only the starting centers come from a summary, whose size does not depend
+    on the number of points.
     """
-    keys, rule = scaling.keys, StopRule(max_iterations, min_gain=TRIP_MIN_GAIN)
+    keys = scaling.keys
     ks_by_group = ks if isinstance(ks, Mapping) else dict.fromkeys(scaling.planes, ks)
     wanted = [(group, k) for group, sizes in ks_by_group.items() for k in sizes]
 
-    cells = join_groups(_grid_cells(points, scaling), keys, "k", wanted)
-    recipe = _Recipe(scaling.planes.get, GRID_RESTARTS, GRID_RULE, seed)
-    drafts = collect_model(best_fits(_fit_in_tasks(cells, keys, recipe), keys))
+    summary = join_groups(_summarize(points, scaling), keys, "k", wanted)
+    recipe = _Recipe(scaling.planes.get, SUMMARY_RESTARTS, SUMMARY_RULE, seed)
+    drafts = collect_model(best_fits(_fit_in_tasks(summary, keys, recipe), keys))
     groups = [draft[: len(keys)] for draft in drafts]
     fits = [fit_from_centers(g, scaling.planes[g], d.k, d.centers) for g, d in zip(groups, drafts)]
-    fitted = fit_table(points, keys, improve(partial(tally_by_scan, points, keys), fits, rule))
-
-    # A far outlier can squeeze a group into a few cells. That shows as an inertia well above the
-    # grid's, and such groups start again from their points themselves.
-    blurred = [
-        (fit.group, fit.k)
-        for fit, draft in zip(fits, drafts)
-        if fit.inertia.sum() > 1.2 * draft.inertia + 1e-9
-    ]
-    if not blurred:
-        return fitted
-    positions = _distinct_positions(points.withColumn("trips", F.lit(1)), keys)
-    again = join_groups(positions, keys, "k", blurred)
-    return best_fits(fitted.union(_fit_in_passes(again, keys, recipe._replace(rule=rule))), keys)
+    return _refine_in_passes(points, keys, fits, StopRule(max_iterations))
 
 
 def refine_standardized(
@@ -186,15 +174,21 @@ def _distinct_positions(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _grid_cells(points: DataFrame, scaling: Scaling) -> DataFrame:
-    """The number and mean position of each group's points in every cell of its grid."""
+def _summarize(points: DataFrame, scaling: Scaling) -> DataFrame:
+    """Weighted points that stand for each group: its grid cells, and a sample of its positions.
+
+    The sample keeps the shape of a group that a far outlier squeezes into a few cells.
+    """
     cell = (
         F.expr(f"floor(try_divide({axis} - origin_{axis}, {axis}_span) * {GRID_SIDE})")
         for axis in ("lat", "lon")
     )
-    cells = scaling.attach(points).groupBy(*scaling.keys, *cell)
-    means = cells.agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count("*").alias("n"))
-    return means.selectExpr(*scaling.keys, "lat", "lon", "n AS trips", "1L AS points")
+    own = F.expr(f"if(pmod(xxhash64(lat, lon), n) < {EXACT_POSITIONS}, xxhash64(lat, lon), 0)")
+    # Starts are drawn by hashes of positions, so the last digits of the sums must not matter.
+    means = (F.expr(f"round(avg({axis}), 10) AS {axis}") for axis in ("lat", "lon"))
+    cells = scaling.attach(points).groupBy(*scaling.keys, *cell, own)
+    summary = cells.agg(*means, F.count("*").alias("trips"))
+    return summary.selectExpr(*scaling.keys, "lat", "lon", "trips", "1L AS points")
 
 
 def _task_points(rows: pa.Table) -> TaskPoints:

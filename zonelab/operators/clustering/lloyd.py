@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from zonelab.functions.geo import Plane
-from zonelab.functions.vectors import nearest
+from zonelab.functions.vectors import flat_gap, nearest
 from zonelab.operators.clustering.points import Block, Group, Points
 
 
@@ -21,13 +21,12 @@ class StopRule(NamedTuple):
     """When to stop iterating.
 
     A fit is settled once no center moves by more than ``absolute + relative * |old|`` along either
-    axis, or once moving the centers cuts the inertia by less than the share ``min_gain``.
+    axis.
     """
 
     max_iterations: int
     absolute: float = 1e-11
     relative: float = 0.0
-    min_gain: float = 0.0
 
 
 @dataclass
@@ -55,7 +54,8 @@ class Fit:
 
     def assign(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The place of each point's nearest center, and the squared distance to it."""
-        return nearest(self.project(block.positions), self.project(self.centers))
+        gap = flat_gap(self.plane.lat_scale, self.plane.lon_scale)
+        return nearest(block.positions, self.centers, gap)
 
     def move(self, totals: np.ndarray) -> np.ndarray:
         """Move every center that has points to their mean, and return the moves on the plane."""
@@ -70,7 +70,9 @@ class Fit:
         """Move every center to the mean of these points and the ``mass`` it already stands for."""
         added, *pull, _ = totals.reshape(4, -1)
         self.mass = self.mass + added
-        self.centers = self.centers + np.array(pull) / np.where(self.mass > 0, self.mass, 1.0)
+        moves = np.array(pull) * [[self.plane.lat_scale], [self.plane.lon_scale]]
+        means = self.project(self.centers) + moves / np.where(self.mass > 0, self.mass, 1.0)
+        self.centers = np.where(added > 0, self.plane.unproject(*means), self.centers)
 
 
 def tally(fit: Fit, block: Block) -> np.ndarray:
@@ -98,9 +100,7 @@ def improve(
 
 def _advance(fit: Fit, totals: np.ndarray, rule: StopRule) -> bool:
     allowed = rule.absolute + rule.relative * np.abs(fit.project(fit.centers))
-    moves = fit.move(totals)
-    gain = (fit.mass * np.square(moves)).sum()
-    return bool((np.abs(moves) > allowed).any() and gain >= rule.min_gain * fit.inertia.sum())
+    return bool((np.abs(fit.move(totals)) > allowed).any())
 
 
 def draw_starts(points: Points, fits: Sequence[Fit], seed: int) -> None:

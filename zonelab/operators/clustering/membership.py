@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.functions.geo import CITY_PLANE, Plane
-from zonelab.operators.clustering.lloyd import Fit
-from zonelab.operators.clustering.points import join_groups
+from zonelab.operators.clustering.lloyd import Fit, tally
+from zonelab.operators.clustering.points import SpreadPoints
 from zonelab.operators.clustering.scaling import Scaling
 from zonelab.operators.nearest import CENTER_COLUMNS, CenterIndex, on_plane
-from zonelab.runtime import literal_frame
 
 
 def standardized_index(centers: DataFrame, scaling: Scaling) -> CenterIndex:
@@ -40,34 +39,12 @@ def summarize_clusters(assigned: DataFrame) -> DataFrame:
 
 
 def tally_by_scan(points: DataFrame, keys: Sequence[str], fits: Sequence[Fit]) -> list[np.ndarray]:
-    """Each fit's ``tally`` over unweighted points, by one aggregation that stays in the JVM.
-
-    This is the cheaper way for a pass or two. Only many passes repay caching NumPy blocks.
-    """
-    centers = literal_frame(
-        points.sparkSession,
-        (
-            dict(zip(CENTER_COLUMNS, (slot, *position)), fit_no=fit_no, **fit.plane._asdict())
-            for fit_no, fit in enumerate(fits)
-            for slot, position in enumerate(fit.centers.T)
-        ),
-        """fit_no int, cluster_id bigint, centroid_lat double, centroid_lon double,
-           lat_scale double, lon_scale double""",
-    )
-    paired = join_groups(points, keys, "fit_no", ((fit.group, no) for no, fit in enumerate(fits)))
-    clusters = (
-        CenterIndex(centers, ["fit_no"], flat=True)
-        .attach(paired, cluster_id="slot")
-        .groupBy("fit_no", "slot")
-        .agg(*map(F.expr, ("count(*)", "avg(lat)", "avg(lon)", "var_pop(lat)", "var_pop(lon)")))
-    )
-    totals = [np.zeros((4, len(fit.cluster_ids))) for fit in fits]
-    for fit_no, slot, size, *moments in clusters.collect():
-        fit, (mean, variance) = fits[fit_no], np.reshape(moments, (2, 2))
-        offset = mean - fit.centers[:, slot]
-        cost = (variance + offset**2) @ np.square([fit.plane.lat_scale, fit.plane.lon_scale])
-        totals[fit_no][:, slot] = size * np.array([1.0, *offset, cost])
-    return totals
+    """Each fit's ``tally`` from a single pass; it is all zeros if the fit's group has no points."""
+    totals = SpreadPoints.of(points, keys, (fit.group for fit in fits)).total(tally, fits)
+    return [
+        found.reshape(4, -1) if found.size else np.zeros((4, len(fit.cluster_ids)))
+        for fit, found in zip(fits, totals)
+    ]
 
 
 def center_loads(

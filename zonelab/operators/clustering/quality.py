@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonelab.functions.vectors import distance_tiles
+from zonelab.functions.vectors import distance_tiles, flat_gap
 from zonelab.operators.clustering.fits import center_positions, center_rows, collect_fits
 from zonelab.operators.clustering.kmeans import standardized_kmeans
 from zonelab.operators.clustering.lloyd import Fit
@@ -50,8 +50,8 @@ def _silhouette_sum(clusters: _Clusters, block: Block) -> np.ndarray:
     plus the cluster's variance, so no pairs of points are needed.
     """
     slots, _ = clusters.layout.assign(block)
-    total = 0.0
-    for run, tile in distance_tiles(clusters.layout.project(block.positions), clusters.means):
+    total, projected = 0.0, clusters.layout.project(block.positions)
+    for run, tile in distance_tiles(projected, clusters.means, flat_gap(1, 1)):
         tile += clusters.variances[:, None]
         own, size = (slots[run], np.arange(tile.shape[1])), clusters.sizes[slots[run]]
         within = tile[own] * size / np.maximum(size - 1, 1)

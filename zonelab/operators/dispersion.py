@@ -33,19 +33,6 @@ def _group_sum(value: str, keys: Sequence[str]) -> str:
     return f"sum({value}) OVER (PARTITION BY {', '.join(keys)})"
 
 
-def slice_demand(
-    points: DataFrame,
-    eras: Sequence[str] | None = None,
-    periods: Sequence[str] | None = None,
-    boroughs: Sequence[str] | None = None,
-) -> DataFrame:
-    """The points of the given eras, periods and boroughs; ``None`` leaves a choice open."""
-    for column, wanted in (("era", eras), ("period", periods), ("borough", boroughs)):
-        if wanted is not None:
-            points = points.where(F.col(column).isin(list(wanted)))
-    return points
-
-
 def with_scopes(points: DataFrame, borough: str = CENTRAL_BOROUGH) -> DataFrame:
     """Each point under the city-wide ``study_scope`` and, if in the borough, the central one."""
     both, city = label_array([CITY_SCOPE, CENTRAL_SCOPE]), label_array([CITY_SCOPE])

@@ -1,67 +1,53 @@
 """The nearest-neighbor join between points and the centers of a layout."""
 
-import json
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched, zip_longest
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelab.functions.geo import Plane, haversine_km, unit_vector
-from zonelab.functions.labels import label_position, quoted
-from zonelab.operators.joins import NARROW_ROW_BYTES, join_lookup
+from zonelab.functions.geo import Plane
+from zonelab.functions.labels import quoted
+from zonelab.functions.vectors import arc_km, flat_gap, haversine_gap, nearest
+from zonelab.operators.joins import NARROW_ROW_BYTES, broadcast_row_limit, join_lookup
 from zonelab.runtime import collect_at_most, materialize_measuring
 
 CENTER_COLUMNS = ("cluster_id", "centroid_lat", "centroid_lon")
 
-# The most layouts, and centers in all, that are written into a query.
-MAX_INLINED_LAYOUTS = 16
-MAX_INLINED_CENTERS = 512
-
-# This many keep a generated method below the 8,000 bytes beyond which the JVM only interprets it.
-CENTERS_PER_METHOD = 32
-
-_KEY_SEPARATOR = "\x1f"
+_SCALES = ("lat_scale", "lon_scale")
+_FOUND = "struct<cluster_id: bigint, km: double>"
 
 
 def on_plane(centers: DataFrame, plane: Plane) -> DataFrame:
     """Give every center the scales of one plane, for a flat ``CenterIndex``."""
-    scales = (f"{getattr(plane, name)!r}D AS {name}" for name in ("lat_scale", "lon_scale"))
-    return centers.selectExpr("*", *scales)
+    return centers.selectExpr("*", *(f"{getattr(plane, name)!r}D AS {name}" for name in _SCALES))
 
 
 class CenterIndex:
     """Finds each point's nearest center in the layout that its ``keys`` name.
 
-    Nearness is by great circle. Positions are compared as unit vectors, which takes trigonometry
-    once per point instead of once per center. With ``flat``, nearness is Euclidean after stretching
-    degrees by the ``lat_scale`` and ``lon_scale`` that the centers carry. The lowest
-    ``cluster_id`` wins ties.
+    Nearness is by great circle. With ``flat``, it is Euclidean after stretching degrees by the
+    ``lat_scale`` and ``lon_scale`` that a layout's centers carry. The lowest ``cluster_id`` wins
+    ties.
 
-    The centers of a few layouts, as when scoring trips, become constants of the generated code,
-    and nothing is joined. Otherwise each layout becomes an array that is joined to its points,
-    which works for any number of centers but takes about ten times as long per point.
+    Centers within the broadcast limit travel with the tasks, and points are not moved at all. More
+    are joined to their points as arrays. The search is the same either way.
     """
 
     def __init__(self, centers: DataFrame, keys: Sequence[str], *, flat: bool = False):
-        self._keys, self._flat = list(keys), flat
-        axes = self._axes("centroid_lat", "centroid_lon")
-        self._axis_names = list(axes)
-        fields = [
-            *CENTER_COLUMNS,
-            *(f"{sql} AS {axis}" for axis, sql in axes.items()),
-            *(f"pow({axis}_scale, 2) AS {axis}_weight" for axis in axes if flat),
-        ]
-        self._sites = centers.selectExpr(
-            f"{self._layout_name({})} AS _layout", f"struct({', '.join(fields)}) AS site"
+        self._keys = list(keys)
+        fields = ", ".join([*CENTER_COLUMNS, *(_SCALES if flat else ())])
+        sites = centers.selectExpr(
+            f"{self._layout_name({})} AS _layout", f"struct({fields}) AS site"
         ).where("_layout IS NOT NULL")
 
-        self._inlined = _few_layouts(self._sites)
-        if not self._inlined:
-            by_layout = self._sites.groupBy("_layout")
+        self._layouts = _few_layouts(sites)
+        if self._layouts is None:
             self._packed, self._size = materialize_measuring(
-                by_layout.agg(F.expr("sort_array(collect_list(site)) AS _sites")),
+                sites.groupBy("_layout").agg(F.expr("collect_list(site) AS _sites")),
                 bytes=f"nvl(sum(size(_sites)), 0) * {NARROW_ROW_BYTES}",
             )
 
@@ -80,88 +66,73 @@ class CenterIndex:
         They are null for a point without a layout or a position. Further keyword arguments fix
         some keys, to look every point up in, say, the morning's layout.
         """
-        has_position = f"abs({lat} + {lon}) < double('inf')"
-        placed = points.selectExpr(
-            "*",
-            f"if({has_position}, {self._layout_name(layout)}, NULL) AS _layout",
-            *(f"nvl({sql}, 0D) AS _{axis}" for axis, sql in self._axes(lat, lon).items()),
-        )
-        scored = self._score_inline(placed, layout) if self._inlined else self._score_joined(placed)
-
-        nearest = "get(_sites, int(array_position(_scores, array_min(_scores))) - 1)"
-        results = {
-            "_site.cluster_id": cluster_id,
-            haversine_km(lat, lon, "_site.centroid_lat", "_site.centroid_lon"): distance,
-        }
-        # Behind a generator, the search is never copied into the expressions that use its result.
-        return (
-            scored.selectExpr("*", f"array({nearest}) AS _nearest")
-            .selectExpr("*", "explode_outer(_nearest) AS _site")
-            .selectExpr(*points.columns, *(f"{sql} AS {n}" for sql, n in results.items() if n))
-        )
+        layouts = self._layouts
+
+        def search_sent(names: pa.Array, lats: pa.Array, lons: pa.Array) -> pa.Array:
+            return _search(names, lats, lons, lambda row: layouts.get(names[row].as_py()))
+
+        def search_joined(
+            names: pa.Array, lats: pa.Array, lons: pa.Array, sites: pa.Array
+        ) -> pa.Array:
+            return _search(names, lats, lons, lambda row: _Layout.of(sites[row].as_py()))
+
+        name = F.expr(f"if(abs({lat} + {lon}) < double('inf'), {self._layout_name(layout)}, NULL)")
+        if layouts is None:
+            named = points.withColumn("_layout", name)
+            placed = join_lookup(named, self._packed, ["_layout"], "left", self._size["bytes"])
+            found = F.arrow_udf(search_joined, _FOUND)("_layout", lat, lon, "_sites")
+        else:
+            placed, found = points, F.arrow_udf(search_sent, _FOUND)(name, lat, lon)
+        wanted = {"cluster_id": cluster_id, "km": distance}
+        return placed.select(*points.columns, *(found[f].alias(n) for f, n in wanted.items() if n))
 
     def _layout_name(self, fixed: Mapping[str, str]) -> str:
         """SQL for a layout's keys as one text, which is null if any key is."""
         parts = (quoted(fixed[key]) if key in fixed else f"string({key})" for key in self._keys)
-        return f" || char({ord(_KEY_SEPARATOR)}) || ".join(parts)
-
-    def _axes(self, lat: str, lon: str) -> dict[str, str]:
-        return {"lat": lat, "lon": lon} if self._flat else dict(zip("xyz", unit_vector(lat, lon)))
-
-    def _score_joined(self, placed: DataFrame) -> DataFrame:
-        """Add the ``_sites`` of each point's layout, and ``_scores`` that rank them by distance."""
-        gap = " + ".join(
-            f"pow(_{axis} - site.{axis}, 2)" + (f" * site.{axis}_weight" if self._flat else "")
-            for axis in self._axis_names
-        )
-        joined = join_lookup(placed, self._packed, ["_layout"], "left", self._size["bytes"])
-        return joined.selectExpr("*", f"transform(_sites, site -> {gap}) AS _scores")
-
-    def _score_inline(self, placed: DataFrame, fixed: Mapping[str, str]) -> DataFrame:
-        """Add the same two columns, with the sites written into the query."""
-        layouts = {
-            name: sites
-            for name, sites in self._inlined.items()
-            if fixed.items() <= dict(zip(self._keys, name.split(_KEY_SEPARATOR))).items()
-        }
-        listed = quoted(json.dumps(list(layouts.values())))
-        kind = f"array<array<{self._sites.schema['site'].dataType.simpleString()}>>"
-        runs = (batched(self._linear_scores(s), CENTERS_PER_METHOD) for s in layouts.values())
-        scores = " || ".join(map(_pick_by_number, zip_longest(*runs, fillvalue=())))
-        numbered = placed.selectExpr("*", f"int({label_position('_layout', layouts)}) - 1 _number")
-        return numbered.selectExpr(
-            "*",
-            f"get(from_json({listed}, '{kind}'), _number) AS _sites",
-            f"{scores or 'NULL::array<double>'} AS _scores",
-        )
-
-    def _linear_scores(self, sites: Sequence[Mapping[str, float]]) -> Iterator[str]:
-        """Each site's squared distance less that of the first, which is linear in the point."""
-        for site in sites:
-            terms, offset = [], 0.0
-            for axis in self._axis_names:
-                slope = 2 * site.get(f"{axis}_weight", 1.0) * (sites[0][axis] - site[axis])
-                offset -= slope * (sites[0][axis] + site[axis]) / 2
-                terms.append(f"{slope!r}D * _{axis}")
-            yield " + ".join([*terms, f"{offset!r}D"])
-
-
-def _few_layouts(sites: DataFrame) -> dict[str, list[dict]]:
-    """Each layout's sites in order of id if all can be written into a query, and else nothing."""
-    layouts = defaultdict(list)
-    for name, site in sorted(collect_at_most(sites, MAX_INLINED_CENTERS) or []):
-        layouts[name].append(site.asDict())
-    return layouts if len(layouts) <= MAX_INLINED_LAYOUTS else {}
-
-
-def _pick_by_number(scores_by_layout: Sequence[Sequence[str]]) -> str:
-    """SQL for the array of scores of the layout ``_number``.
-
-    A CASE would put all layouts in one generated method. Here at most one choice is not null, and
-    each is listed twice because Spark gives a repeated expression a method of its own.
-    """
-    choices = [
-        f"if(_number = {number}, array({', '.join(scores)})::array<double>, NULL)"
-        for number, scores in enumerate(scores_by_layout)
-    ]
-    return f"least({', '.join(choices * 2)})"
+        return " || char(31) || ".join(parts)
+
+
+class _Layout(NamedTuple):
+    """Centers in order of id, and the scales of their plane if they lie on one."""
+
+    ids: np.ndarray
+    positions: np.ndarray
+    scales: list[float]
+
+    @classmethod
+    def of(cls, sites: Sequence[Mapping] | None) -> Self | None:
+        if not sites:
+            return None
+        ids, *axes = zip(*sorted([site[name] for name in CENTER_COLUMNS] for site in sites))
+        scales = [sites[0][name] for name in _SCALES if name in sites[0]]
+        return cls(np.array(ids), np.array(axes, np.float64), scales)
+
+
+def _few_layouts(sites: DataFrame) -> dict[str, _Layout] | None:
+    """All layouts by name, unless they exceed the broadcast limit."""
+    rows = collect_at_most(sites, broadcast_row_limit(sites))
+    if rows is None:
+        return None
+    by_name = defaultdict(list)
+    for name, site in rows:
+        by_name[name].append(site.asDict())
+    return {name: _Layout.of(listed) for name, listed in by_name.items()}
+
+
+def _search(
+    names: pa.Array, lats: pa.Array, lons: pa.Array, layout_at: Callable[[int], _Layout | None]
+) -> pa.Array:
+    """Search a batch layout by layout. ``layout_at`` gives the layout of a row."""
+    positions = np.array([np.asarray(lats), np.asarray(lons)], np.float64)
+    ids, km = np.zeros(len(names), np.int64), np.full(len(names), np.nan)
+    encoded = names.dictionary_encode()
+    numbers = encoded.indices.fill_null(-1).to_numpy()
+    for number in range(len(encoded.dictionary)):
+        rows = np.flatnonzero(numbers == number)
+        if (layout := layout_at(rows[0])) is not None:
+            points = positions.take(rows, axis=1)
+            gap = flat_gap(*layout.scales) if layout.scales else haversine_gap
+            slots, _ = nearest(points, layout.positions, gap)
+            ids[rows] = layout.ids[slots]
+            km[rows] = arc_km(haversine_gap(points, layout.positions.take(slots, axis=1)))
+    return pa.StructArray.from_arrays([ids, km], ["cluster_id", "km"], mask=pa.array(np.isnan(km)))
