@@ -4,16 +4,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonelab.operators.feeds import delivery_counts
+from zonelab.operators.feeds import ZONE_FEEDS, delivery_counts
 from zonelab.runtime import output_folder, run_together
 from zonelab.sources.deliveries import load_deliveries
 from zonelab.sources.schemas import DELIVERED_FEEDS
 
 
 def load_feed(spark: SparkSession, deliveries_dir: str, folder: str, feed: str) -> DataFrame:
-    """Replace a feed's table by every readable file under ``<deliveries_dir>/<feed>``."""
+    """Replace a feed's table by every readable file under ``<deliveries_dir>/<feed>``.
+
+    A file must say when and where its trips began; other columns may be missing.
+    """
     source, schema = f"{deliveries_dir}/{feed}", DELIVERED_FEEDS[feed]
-    table, _ = load_deliveries(spark, source, schema, folder, feed)
+    required = (ZONE_FEEDS[feed].time, "pulocationid")
+    table, _ = load_deliveries(spark, source, schema, folder, feed, required)
     return table
 
 

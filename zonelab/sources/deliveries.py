@@ -1,152 +1,140 @@
 """Loading a folder of delivered Parquet files, whose types may differ, into one table."""
 
+import json
 import logging
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from zonelab.runtime import literal_frame
-from zonelab.sources.tables import conform, save_folder, save_table
+from zonelab.runtime import literal_frame, materialize_measuring, run_together
+from zonelab.sources.footers import NANOSECONDS, NESTED, read_footers
+from zonelab.sources.tables import conversions, save_folder, save_table, wall_clock
 
 log = logging.getLogger(__name__)
 
-STATUS_SCHEMA = "file string, status string, rows bigint, error string"
 
+def load_deliveries(
+    spark: SparkSession,
+    source: str,
+    schema: str,
+    folder: str,
+    table: str,
+    required: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Replace ``table`` by the rows of every sound Parquet file under ``source``.
 
-@dataclass
-class DeliveredFile:
-    """What a file's footer says about it, or why the file cannot be loaded."""
+    Files are grouped by their column types; each group is one scan, converted to ``schema``. Times
+    that are stored as instants are taken as they read in UTC, and nanoseconds are cut off.
 
-    uri: str
-    column_types: str | None = None
-    rows: int | None = None
-    error: str | None = None
+    A first pass decodes every file, and the table is touched only afterwards, so a file loads whole
+    or not at all even if the run stops. A file fails, without stopping the others, if it is
+    damaged, lacks a ``required`` column, has none of the schema's, or has one of an unusable type.
 
-    def status(self) -> dict:
-        """The file's line in the load report."""
-        if self.error is None:
-            return {"file": unquote(self.uri), "status": "loaded", "rows": self.rows}
-        return {"file": unquote(self.uri), "status": "failed", "error": self.error}
+    Returns the table and a status row per file, which is also stored in
+    ``<folder>/<table>_load_status``: its ``rows`` or its ``error``, its ``null_values``, and how
+    many of these are ``unconverted_values`` that the file had but the schema cannot hold.
+    """
+    footers = read_footers(spark, source)
+    rows, unusable = _read_files(footers, schema, required)
+    values = [name for name in rows.columns if name not in ("uri", "unconverted")]
+    decoded = rows.groupBy("uri").agg(
+        F.count("*").alias("decoded"),
+        sum(F.count_if(F.col(name).isNull()) for name in values).alias("null_values"),
+        F.sum("unconverted").alias("unconverted_values"),
+    )
+    torn = "if(decoded != rows, 'Only ' || decoded || ' of ' || rows || ' rows can be read', NULL)"
+    files, seen = materialize_measuring(
+        footers.join(unusable, "column_types", "left")
+        .join(decoded, "uri", "left")
+        .fillna(0, decoded.columns[1:])
+        .withColumn("error", F.expr(f"coalesce(error, type_error, {torn})")),
+        failed="count(error)",
+        unconverted="sum(if(error IS NULL, unconverted_values, 0))",
+    )
 
+    figures = ("rows", "null_values", "unconverted_values")
+    status_path, status = f"{folder}/{table}_load_status", files.selectExpr(
+        "url_decode(replace(uri, '+', '%2B')) AS file",
+        "if(error IS NULL, 'loaded', 'failed') AS status",
+        *(f"if(error IS NULL, {figure}, NULL) AS {figure}" for figure in figures),
+        "error",
+    )
+    if seen["failed"]:
+        log.warning("Skipped %d files; see %s", seen["failed"], status_path)
+    if seen["unconverted"]:
+        log.warning("Loaded %d values as null; see %s", seen["unconverted"], status_path)
+    sound, _ = _read_files(files, schema, required, verified=True)
+    loaded, stored_status = run_together(
+        spark,
+        lambda: save_table(sound.select(values), folder, table),
+        lambda: save_folder(status, status_path),
+    )
+    return loaded, stored_status
 
-def load_deliveries(
-    spark: SparkSession, source: str, schema: str, folder: str, table: str
+
+def _read_files(
+    files: DataFrame, schema: str, required: Sequence[str], *, verified: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace ``table`` by the rows of every readable Parquet file under ``source``.
+    """The rows of the files without an error, and a ``type_error`` for unusable ``column_types``.
 
-    Files are grouped by their column types; each group is one scan, converted to ``schema``.
-    A file loads whole or not at all, and one that fails does not stop the others. Returns the
-    table and a status row per file, which is also stored in ``<folder>/<table>_load_status``.
+    Until the files are ``verified``, a scan passes over damage instead of failing on it.
     """
-    files = inspect_files(spark, source)
-
-    def save_sound_files() -> tuple[DataFrame, bool]:
-        written = Observation()
-        rows = _read_files(spark, files, schema).drop("delivered_file")
-        saved = save_table(rows.observe(written, F.count("*").alias("rows")), folder, table)
-        expected = sum(file.rows for file in files if file.error is None)
-        return saved, expected == 0 or written.get["rows"] == expected
-
-    loaded, complete = save_sound_files()
-    if not complete:
-        _mark_damaged_files(spark, files, schema)
-        loaded, complete = save_sound_files()
-    if not complete:
-        raise OSError(f"The files under {source} gave different rows each time they were read")
-
-    for file in files:
-        if file.error is not None:
-            log.warning("Skipped %s: %s", file.uri, file.error)
-    status = literal_frame(spark, (file.status() for file in files), STATUS_SCHEMA)
-    return loaded, save_folder(status.coalesce(1), f"{folder}/{table}_load_status")
-
-
-def inspect_files(spark: SparkSession, source: str) -> list[DeliveredFile]:
-    """List the files under a folder and read their footers, in parallel on the executors."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    uris = literal_frame(spark, ({"uri": uri} for uri in listing.inputFiles()), "uri string")
-    footers = uris.mapInArrow(
-        _read_footers, "uri string, column_types string, rows bigint, error string"
-    )
-    files = [DeliveredFile(*row) for row in sorted(footers.collect())]
-    for file in files:
-        if file.rows is None and file.error is None:
-            _inspect_with_spark(spark, file)
-    return files
-
-
-def _inspect_with_spark(spark: SparkSession, file: DeliveredFile) -> None:
-    """The slower way, with jobs for each file, on storage that Hadoop can read and Arrow cannot."""
-    try:
-        rows = spark.read.option("ignoreCorruptFiles", True).parquet(_literal_path(file.uri))
-        file.column_types, file.rows = rows.schema.simpleString(), rows.count()
-    except AnalysisException as error:
-        file.error = str(error).splitlines()[0]
-
-
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    text = pa.string()
-    schema = pa.schema({"uri": text, "column_types": text, "rows": pa.int64(), "error": text})
-    for batch in batches:
-        footers = [_read_footer(uri) for uri in batch["uri"].to_pylist()]
-        yield pa.RecordBatch.from_pylist(footers, schema=schema)
-
-
-def _read_footer(uri: str) -> dict:
-    try:
-        storage, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        file = storage.open_input_file(path)
-    except (OSError, pa.ArrowException):
-        # Not reaching the storage is no fault of the file, so it is not failed here.
-        return {"uri": uri}
-    with file:
+    spark, scans, unusable = files.sparkSession, [], []
+    groups = files.where("error IS NULL").groupBy("column_types").agg(F.collect_list("uri"))
+    for types, uris in groups.collect():
         try:
-            footer = pq.read_metadata(file)
-        except (OSError, pa.ArrowException) as error:
-            return {"uri": uri, "error": str(error)}
-    types = sorted((c.path, c.physical_type, str(c.logical_type)) for c in footer.schema)
-    return {"uri": uri, "column_types": str(types), "rows": footer.num_rows}
-
-
-def _read_files(spark: SparkSession, files: Sequence[DeliveredFile], schema: str) -> DataFrame:
-    """The rows of the files that have not failed. Files of unusable types are failed here."""
-    by_types = defaultdict(list)
-    for file in files:
-        if file.error is None:
-            by_types[file.column_types].append(file)
-
-    target, scans = f"{schema}, delivered_file string", []
-    for alike in by_types.values():
-        reader = spark.read.option("ignoreCorruptFiles", True)
-        try:
-            rows = reader.parquet(*(_literal_path(file.uri) for file in alike))
-            scans.append(conform(rows.withColumn("delivered_file", F.input_file_name()), target))
-        except AnalysisException as error:
-            for file in alike:
-                file.error = str(error).splitlines()[0]
-    return reduce(DataFrame.unionByName, scans) if scans else literal_frame(spark, [], target)
+            usable = _usable_types(json.loads(types), schema, required)
+            scans.append(_scan(spark, uris, usable, schema, verified))
+        except (AnalysisException, ValueError) as error:
+            unusable.append({"column_types": types, "type_error": str(error).splitlines()[0]})
+    nothing = literal_frame(spark, [], f"{schema}, uri string, unconverted int")
+    errors = literal_frame(spark, unusable, "column_types string, type_error string")
+    return reduce(DataFrame.unionByName, scans, nothing), errors
+
+
+def _usable_types(types: dict[str, str], schema: str, required: Sequence[str]) -> dict[str, str]:
+    """The types of a file's columns that the schema has, whatever the case of their names."""
+    wanted = {name.lower() for name in StructType.fromDDL(schema).names}
+    usable = {name: kind for name, kind in types.items() if name.lower() in wanted}
+    if not usable:
+        raise ValueError("It has none of the table's columns")
+    if missing := [name for name in required if name.lower() not in map(str.lower, usable)]:
+        raise ValueError(f"It lacks {', '.join(missing)}")
+    if nested := [name for name, kind in usable.items() if kind == NESTED]:
+        raise ValueError(f"It has nested values in {', '.join(nested)}")
+    return usable
+
+
+def _scan(
+    spark: SparkSession, uris: Sequence[str], types: dict[str, str], schema: str, verified: bool
+) -> DataFrame:
+    """Files of the same types under the schema, with ``uri`` and the count ``unconverted``."""
+    stored = (f"{name} {kind.replace(NANOSECONDS, 'bigint')}" for name, kind in types.items())
+    reader = spark.read.schema(", ".join(stored)).option("ignoreCorruptFiles", not verified)
+    times = {
+        name: wall_clock(F.expr(f"({name} - pmod({name}, 1000)) div 1000"))
+        for name, kind in types.items()
+        if kind == NANOSECONDS
+    }
+    rows = reader.parquet(*map(_literal_path, sorted(uris))).withColumns(times)
+    converted = conversions(rows, schema)
+    lost = (
+        (F.col(name).isNotNull() & value.isNull()).cast("int")
+        for name, value in converted.items()
+        if name.lower() in map(str.lower, types)
+    )
+    return rows.select(
+        *(value.alias(name) for name, value in converted.items()),
+        F.input_file_name().alias("uri"),
+        sum(lost).alias("unconverted"),
+    )
 
 
 def _literal_path(uri: str) -> str:
     """A listed file's path, with the characters that Spark would read as a pattern escaped."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in unquote(uri))
-
-
-def _mark_damaged_files(spark: SparkSession, files: Sequence[DeliveredFile], schema: str) -> None:
-    """Decode every column of every file, and fail those with fewer rows than their footer says."""
-    suspects = [file for file in files if file.error is None]
-    rows = _read_files(spark, suspects, schema)
-    decoded = rows.groupBy("delivered_file").agg(F.count("*"), F.bit_xor(F.hash(*rows.columns)))
-    readable = {uri: count for uri, count, _ in decoded.collect()}
-    for file in suspects:
-        if (count := readable.get(file.uri, 0)) != file.rows:
-            file.error = f"Only {count} of {file.rows} rows can be read"

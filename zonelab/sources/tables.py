@@ -4,9 +4,9 @@ import re
 from collections.abc import Iterable
 from threading import Lock
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from zonelab.sources.files import Folder
 
@@ -14,21 +14,32 @@ from zonelab.sources.files import Folder
 _TABLE_LOCKS = {}
 
 
-def conform(frame: DataFrame, schema: str) -> DataFrame:
-    """Bring a frame to a declared schema.
+def wall_clock(microseconds: Column) -> Column:
+    """The time without a zone that lies so many microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", microseconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
 
-    Names match whatever their case. Missing columns and values that do not convert become null,
-    and further columns are left out.
+def conversions(frame: DataFrame, schema: str) -> dict[str, Column]:
+    """For each field of a declared schema, its value in a frame of other types.
+
+    Names match whatever their case. Missing columns and values that do not convert become null.
+    An instant becomes the wall-clock time that it has in UTC, whatever the session's zone.
     """
-    present = {name.lower() for name in frame.columns}
-    return frame.select(
-        *(
-            (F.col(field.name) if field.name.lower() in present else F.lit(None))
-            .try_cast(field.dataType.simpleString())
-            .alias(field.name)
-            for field in StructType.fromDDL(schema)
-        )
-    )
+    present = {field.name.lower(): field.dataType for field in frame.schema}
+
+    def convert(field: StructField) -> Column:
+        stored = present.get(field.name.lower())
+        if (stored, field.dataType) == (TimestampType(), TimestampNTZType()):
+            return wall_clock(F.unix_micros(field.name))
+        value = F.lit(None) if stored is None else F.col(field.name)
+        return value.try_cast(field.dataType.simpleString())
+
+    return {field.name: convert(field) for field in StructType.fromDDL(schema)}
+
+
+def conform(frame: DataFrame, schema: str) -> DataFrame:
+    """Bring a frame to a declared schema by its ``conversions``. Further columns are left out."""
+    return frame.select(*(value.alias(name) for name, value in conversions(frame, schema).items()))
 
 
 def save_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
