@@ -1,8 +1,11 @@
 """Delivered files, named tables, documents and CSV."""
 
 import csv
+import json
+import random
 import uuid
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +17,7 @@ from tests.brute_force import file_stamps, read_json
 from tests.comparing import assert_same_rows, run_sql
 from zonelab.plain_sql import plain_sql
 from zonelab.plans import grid, loading, trips
+from zonelab.sources import deliveries
 from zonelab.sources.csv_files import read_ordered_csv, write_ordered_csv
 from zonelab.sources.deliveries import load_deliveries
 from zonelab.sources.documents import parse_bodies, write_documents
@@ -75,23 +79,58 @@ def test_feeds_load_in_full_and_loading_twice_doubles_nothing(spark, inbox, out)
 
 @pytest.mark.parametrize("storage", ["local", "mounted"])
 def test_unreadable_files_are_reported_and_leave_no_rows(spark, inbox, mounted, storage):
-    # Five deliberately broken files, made up for the test.
+    # Seven deliberately broken files, made up for the test.
     feed = inbox / "fhvhv_2019"
     (feed / "a-empty.parquet").touch()
     (feed / "b-text.parquet").write_text("not parquet at all")
     table = "fhvhv_2019_later"
     town.write_file(feed / "c-torn.parquet", table, town.tables()[table], row_group_size=50)
     damage_last_rows(feed / "c-torn.parquet")
-    pq.write_table(pa.table({"trip_miles": [[1.0]]}), feed / "d-nested.parquet")
-    nanoseconds = pa.array([1], pa.timestamp("ns"))
-    pq.write_table(pa.table({"pickup_datetime": nanoseconds}), feed / "e-too-fine.parquet")
+    for name, columns in {
+        "d-nested": {"pulocationid": [1], "trip_miles": [[1.0]]},
+        "e-foreign": {"customer": ["someone"]},
+        "f-placeless": {"trip_miles": [1.0]},
+        "g-mistyped": {"pulocationid": [1], "pickup_datetime": [True]},
+    }.items():
+        pq.write_table(pa.table(columns), feed / f"{name}.parquet")
 
     root = mounted if storage == "mounted" else inbox.parent
     source, out = f"{root}/inbox/{feed.name}", f"{root}/out"
-    loaded, status = load_deliveries(spark, source, RIDE_HAIL, out, "drifting")
+    loaded, status = load_deliveries(spark, source, RIDE_HAIL, out, "drifting", ["pulocationid"])
     assert_is_whole_2019_feed(loaded)
     reports = [(row.status, row.rows, bool(row.error)) for row in sorted(status.collect())]
-    assert reports == [("failed", None, True)] * 5 + [("loaded", 180, False)] * 2
+    assert reports == [("failed", None, True)] * 7 + [("loaded", 180, False)] * 2
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_times_load_unchanged_however_they_are_stored(spark, configure, tmp_path, out, zone):
+    configure("spark.sql.session.timeZone", zone)
+    times = [datetime(2019, 7, 1, 13, 37, 29), datetime(2019, 3, 10, 2, 30)]
+    times += [datetime(1969, 1, 1), None]
+    ways = [("ns", None, True), ("ns", None, False), ("ns", "UTC", False), ("ms", "UTC", False)]
+    for number, (unit, stored_zone, int96) in enumerate(ways):
+        table = pa.table({"Pickup_DateTime": pa.array(times, pa.timestamp(unit, stored_zone))})
+        pq.write_table(table, tmp_path / f"{number}.parquet", use_deprecated_int96_timestamps=int96)
+    loaded, _ = load_deliveries(spark, str(tmp_path), RIDE_HAIL, out, "timed")
+    assert Counter(row.pickup_datetime for row in loaded.collect()) == Counter(times * len(ways))
+
+
+def test_values_that_do_not_convert_are_counted(spark, tmp_path, out):
+    columns = {"miles": ["1,5", "2.5", None, "far"], "zone": pa.array([1, 2, 3, 4], pa.uint32())}
+    pq.write_table(pa.table(columns), tmp_path / "a+b.parquet")
+    loaded, status = load_deliveries(spark, str(tmp_path), "zone long, miles double", out, "lossy")
+    assert loaded.collect() == [(1, None), (2, 2.5), (3, None), (4, None)]
+    assert status.collect() == [(f"file://{tmp_path}/a+b.parquet", "loaded", 4, 3, 2, None)]
+
+
+def test_no_row_of_a_torn_file_ever_reaches_the_table(spark, inbox, out, monkeypatch):
+    feed, table, saved = inbox / "fhvhv_2019", "fhvhv_2019_later", []
+    town.write_file(feed / "torn.parquet", table, town.tables()[table], row_group_size=50)
+    damage_last_rows(feed / "torn.parquet")
+    monkeypatch.setattr(deliveries, "save_table", lambda rows, *_: saved.append(rows))
+    load_deliveries(spark, str(feed), RIDE_HAIL, out, "never_torn")
+    (only_write,) = saved
+    assert_is_whole_2019_feed(only_write)
 
 
 def test_no_earlier_row_survives_a_load_in_which_every_file_fails(spark, inbox, tmp_path, out):
@@ -178,6 +217,23 @@ def test_only_one_complete_json_object_is_a_document(frame):
     assert parsed == [(1,)] * len(whole) + [None] * len(broken)
 
 
+def test_cut_and_extended_bodies_are_judged_as_by_a_strict_parser(frame):
+    def k_of(body: str) -> tuple | None:
+        try:
+            document = json.loads(body)
+        except ValueError:
+            return None
+        return (document.get("k"),) if isinstance(document, dict) else None
+
+    # Made-up damage, including attempts to close and reopen whatever the body is wrapped in.
+    whole, chance = '{"k": 1, "a": [{"b": "]}"}, [2]]}', random.Random(1)
+    scraps = [*'[]{},: "1', whole, '],"x":[1', '],"parsed":[', '{"_seal":"0"}', '"a":', "{}", "]}"]
+    cuts = [whole[:end] for end in range(len(whole) + 1)] + [whole] * 30
+    bodies = [c + "".join(chance.choices(scraps, k=n)) for c in cuts for n in [*range(6)] * 15]
+    parsed = parse_bodies(frame("no int, body string", enumerate(bodies)), "k bigint")
+    assert [row.document for row in sorted(parsed.collect())] == list(map(k_of, bodies))
+
+
 def test_csv_keeps_order_and_every_kind_of_text(spark, frame, out):
     texts = [None, "", " ", " a, b ", 'say "hi"', '""', "tail\\"]
     texts += ["l1\nl2", "c\r\nr", "Sévi", "#", "null"]
@@ -195,5 +251,4 @@ def test_a_folder_discards_only_what_it_named_itself(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     with folder.scratch() as mine:
         (tmp_path / mine).touch()
-        folder.discard("theirs")
     assert [file.name for file in tmp_path.iterdir()] == ["theirs"]

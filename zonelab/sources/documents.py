@@ -51,19 +51,24 @@ def read_documents(spark: SparkSession, path: str, names: Sequence[str]) -> Data
 def parse_bodies(documents: DataFrame, schema: str) -> DataFrame:
     """Replace ``body`` by the struct ``document``, null unless it is one complete JSON object.
 
-    Left to itself, Spark keeps what precedes a cut and ignores what follows the first value.
-    Parsing the body inside an envelope, whose last field has to be reached, rules out both.
+    Left to itself, Spark keeps what precedes a cut and ignores what follows the first value. So the
+    body is parsed in a list, between two seals that must come out as its only neighbors. A seal is
+    the body's digest, which the body cannot contain and hence cannot forge.
     """
+    seal = F.concat(F.lit('{"_seal":"'), "_seal", F.lit('"}'))
     envelope = F.from_json(
-        F.concat(F.lit('{"parsed":['), "body", F.lit('],"closed":true}')),
-        f"parsed array<struct<{schema}>>, closed boolean, damage string",
+        F.concat(F.lit('{"parsed":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}")),
+        f"parsed array<struct<{schema}, _seal string>>, damage string",
         _STRICT_JSON,
     )
-    whole = "closed AND damage IS NULL AND size(parsed) = 1"
+    sealed = "get(parsed, 0)._seal = _seal AND get(parsed, 2)._seal = _seal"
+    whole = F.expr(f"damage IS NULL AND size(parsed) = 3 AND {sealed}")
     others = [name for name in documents.columns if name != "body"]
     # A generator parses once per row, however many later filters look at the document.
-    return documents.select(*others, F.inline(F.array(envelope))).selectExpr(
-        *others, f"if({whole}, parsed[0], NULL) AS document"
+    return (
+        documents.withColumn("_seal", F.sha1("body"))
+        .select(*others, "_seal", F.inline(F.array(envelope)))
+        .select(*others, F.when(whole, F.get("parsed", 1).dropFields("_seal")).alias("document"))
     )
 
 
