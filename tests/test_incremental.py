@@ -1,6 +1,7 @@
 """Merges and streams: late data, repeated deliveries, and stops at the worst moment."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,7 +28,7 @@ def stop_at_commit(monkeypatch):
         countdown = iter(range(number - 1, -1, -1))
 
         def failing(folder: Folder, name: str, text: str) -> None:
-            stops = next(countdown, None) == 0
+            stops = name.startswith("commits/") and next(countdown, None) == 0
             if after or not stops:
                 create_text(folder, name, text)
             if stops:
@@ -56,16 +57,17 @@ def test_a_merge_rewrites_only_its_partitions_and_matches_null_keys(spark, frame
     assert len(untouched.intersection(reopened.read().inputFiles())) == 1
 
 
-def test_a_writer_clears_away_its_own_old_copies_only(spark, frame, tmp_path):
-    def merge(table: MergeTable, numbers: range) -> None:
-        for number in numbers:
-            table.merge(str(number), frame("v int", [(number,)]), DataFrame.union)
+def test_ten_runs_leave_two_copies_and_a_record_that_does_not_grow(spark, frame, tmp_path):
+    for number in range(10):
+        table = MergeTable(spark, str(tmp_path), "v int")
+        earlier = table.read()
+        assert table.merge("batch", frame("v int", [(number,)]), DataFrame.union, number)
+    assert (earlier.count(), table.read().count(), table.deliveries) == (9, 10, ["batch"])
+    assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 2
 
-    merge(MergeTable(spark, str(tmp_path), "v int"), range(1))
-    (inherited,) = (tmp_path / "data").iterdir()
-    merge(MergeTable(spark, str(tmp_path), "v int"), range(1, 5))
-    assert inherited.exists()
-    assert len(list((tmp_path / "data").iterdir())) == 3
+    assert not table.merge("batch", earlier, DataFrame.union, 9)
+    with pytest.raises(ValueError, match="past 3"):
+        table.merge("batch", earlier, DataFrame.union, 3)
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, frame, out):
@@ -134,6 +136,19 @@ def test_a_stream_picks_up_new_files_however_old_their_date(spark, tmp_path, out
         assert_defined_result(spark, job, data_dir, out)
 
 
+@pytest.mark.parametrize(
+    ("job", "name"), [("stream_heat_cells", "live_cells"), ("stream_trip_ingest", "live_trips")]
+)
+def test_a_stream_refuses_to_go_on_without_its_checkpoint_or_its_table(
+    spark, town_dir, tmp_path, out, job, name
+):
+    JOBS[job](spark, town_dir, out)
+    for kept in (name, "checkpoints"):
+        shutil.copytree(f"{out}/{kept}", tmp_path / f"only_{kept}" / kept)
+        with pytest.raises(ValueError, match="not of the same stream"):
+            JOBS[job](spark, town_dir, str(tmp_path / f"only_{kept}"))
+
+
 def test_heat_layers_are_refreshed_after_every_batch(spark, tmp_path, out, stop_at_commit):
     data_dir = town.write_tables(tmp_path / "in", {"raw_trips": [town.trip()] * 24})
     stop_at_commit(2, after=False)
@@ -162,3 +177,11 @@ def test_layouts_follow_deliveries_across_runs_and_stops(spark, tmp_path, out, s
     with pytest.raises(StreamingQueryException, match="stopped"):
         JOBS[job](spark, data_dir, out)
     assert_defined_result(spark, job, data_dir, out)
+
+    stored = file_stamps(out, "live_layouts")
+    rest_of_june = tmp_path / "in" / "raw_trips.parquet" / "late.parquet"
+    town.write_file(rest_of_june, "raw_trips", [town.trip()])
+    with pytest.raises(StreamingQueryException, match="2015-06 came after 2015-11"):
+        JOBS[job](spark, data_dir, out)
+    assert file_stamps(out, "live_layouts") == stored
+    assert_defined_result(spark, job, data_dir, str(tmp_path / "rebuilt"))

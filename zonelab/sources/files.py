@@ -17,7 +17,6 @@ class Folder:
         self._make_path = self._hadoop.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._storage = self._make_path(path).getFileSystem(self._settings)
-        self._issued: set[str] = set()
 
     def _resolve(self, name: str):
         if ".." in name.split("/"):
@@ -71,23 +70,11 @@ class Folder:
         else:
             raise FileExistsError(f"{self.path}/{target}")
 
-    def new_name(self, prefix: str) -> str:
-        """A name that nothing has yet. Only what is stored under such names can be discarded."""
-        name = f"{prefix}{uuid.uuid4().hex}"
-        self._issued.add(name)
-        return name
-
-    def discard(self, name: str) -> None:
-        """Delete what lies under a name from this object's ``new_name``; ignore any other name."""
-        if name in self._issued:
-            self._issued.remove(name)
-            self._storage.delete(self._resolve(name), True)
-
     @contextmanager
     def scratch(self) -> Iterator[str]:
-        """A new name of the form ``draft=<id>``, discarded at the end of the block."""
-        name = self.new_name("draft=")
+        """A new name of the form ``draft=<id>``. What the block stores under it is then deleted."""
+        name = f"draft={uuid.uuid4().hex}"
         try:
             yield name
         finally:
-            self.discard(name)
+            self._storage.delete(self._resolve(name), True)

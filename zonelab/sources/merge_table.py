@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +16,10 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class MergeTable:
     """A stored table that remembers which deliveries it holds.
 
-    A merge writes new copies of just the partitions it touches, and then one small commit file
-    that lists the current copy of each partition and the deliveries applied. That file appears
-    whole or not at all, so a run that stops anywhere leaves the table and its record in step.
+    Each partition has two slots. A merge writes just the partitions it touches, each to the slot
+    that is not in use, and then one small commit file that lists the current slots and the
+    deliveries applied. That file appears whole or not at all, so a run that stops anywhere leaves
+    the table and its record in step, and storage never holds more than two copies of a partition.
     There must be one writer at a time.
 
     ``partition`` is SQL for each row's partition: a few short, non-null names or numbers.
@@ -35,8 +36,7 @@ class MergeTable:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._partition = partition
-        self._superseded: set[str] = set()
-        self._commit = {"version": 0, "deliveries": [], "partitions": {}}
+        self._commit = {"version": 0, "deliveries": {}, "slots": {}}
         if commits := self._folder.entries("commits"):
             self._commit = json.loads(self._folder.read_text(f"commits/{commits[-1]}"))
 
@@ -45,51 +45,66 @@ class MergeTable:
         """The deliveries applied so far, oldest first."""
         return list(self._commit["deliveries"])
 
+    def last_number(self, delivery: str) -> int | None:
+        """The number under which a delivery was last applied, if it ever was."""
+        return self._commit["deliveries"].get(delivery)
+
     def read(self) -> DataFrame:
         """The table's current rows. They stay readable through one further merge."""
-        return self._read(list(self._commit["partitions"]))
+        return self._read(list(self._commit["slots"]))
 
-    def merge(self, delivery: str, changes: DataFrame, combine: Combine) -> bool:
+    def merge(self, delivery: str, changes: DataFrame, combine: Combine, number: int = 0) -> bool:
         """Store ``combine(stored, changes)``, unless the delivery has been applied before.
 
         ``stored`` holds the rows of the partitions in which ``changes`` has rows. Returns whether
         the delivery was new; if it was not, ``changes`` is never evaluated.
+
+        An endless series, such as the batches of a stream, is one delivery with a rising
+        ``number``. Only the last number is remembered, and only it may be offered again.
         """
-        if delivery in self._commit["deliveries"]:
+        last = self.last_number(delivery)
+        if number == last:
             return False
+        if last is not None and number < last:
+            raise ValueError(f"{self._folder.path} is at {delivery} {last}, which is past {number}")
+        commit_file = f"commits/{self._commit['version'] + 1:010d}.json"
+        if self._folder.exists(commit_file):
+            raise FileExistsError(f"Another writer has changed {self._folder.path}")
+
         if self._partition is None:
             part, touched = "'all'", ["all"]
         else:
             part = f"string({self._partition})"
             changes, seen = materialize_measuring(changes, partitions=f"collect_set({part})")
             touched = list(seen["partitions"])
+        written = self._write(combine(self._read(touched), changes), part)
 
-        copy = self._folder.new_name("data/")
-        merged = combine(self._read(touched), changes).withColumn("part", F.expr(part))
-        merged.write.parquet(f"{self._folder.path}/{copy}", partitionBy="part")
-
-        partitions = {n: c for n, c in self._commit["partitions"].items() if n not in touched}
-        partitions |= {entry.removeprefix("part="): copy for entry in self._folder.entries(copy)}
-        self._publish(delivery, partitions)
+        untouched = {name: s for name, s in self._commit["slots"].items() if name not in touched}
+        commit = {
+            "version": self._commit["version"] + 1,
+            "deliveries": self._commit["deliveries"] | {delivery: number},
+            "slots": untouched | written,
+        }
+        self._folder.create_text(commit_file, json.dumps(commit))
+        self._commit = commit
         return True
 
     def _read(self, names: list[str]) -> DataFrame:
-        copies = self._commit["partitions"]
-        paths = [f"{self._folder.path}/{copies[n]}/part={n}" for n in names if n in copies]
+        slots, data = self._commit["slots"], f"{self._folder.path}/data"
+        paths = [f"{data}/part={name}/slot={slots[name]}" for name in names if name in slots]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _publish(self, delivery: str, partitions: dict[str, str]) -> None:
-        commit = {
-            "version": self._commit["version"] + 1,
-            "deliveries": [*self._commit["deliveries"], delivery],
-            "partitions": partitions,
-        }
-        self._folder.create_text(f"commits/{commit['version']:010d}.json", json.dumps(commit))
-        # Copies that this writer made go one commit after their last use, to spare readers.
-        for copy in self._superseded:
-            self._folder.discard(copy)
-        self._superseded = set(self._commit["partitions"].values()) - set(partitions.values())
-        self._commit = commit
+    def _write(self, rows: DataFrame, part: str) -> dict[str, int]:
+        """Write rows to the spare slots of their partitions, and return these slots."""
+        in_first = [name for name, slot in self._commit["slots"].items() if slot == 0]
+        placed = rows.withColumn("part", F.expr(part))
+        placed = placed.withColumn("slot", F.col("part").isin(in_first).cast("int"))
+        seen = Observation()
+        writer = placed.observe(seen, F.collect_set("part").alias("names")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            f"{self._folder.path}/data", mode="overwrite", partitionBy=["part", "slot"]
+        )
+        return {name: int(name in in_first) for name in seen.get["names"]}
 
 
 def replace_by_key(*keys: str) -> Combine:

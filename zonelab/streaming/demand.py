@@ -29,7 +29,8 @@ def stream_trip_ingest(
     """Clean and label arriving trips, and append them to a Parquet folder."""
     folder, name = output_folder(spark, output_dir), "live_trips"
     trips = label_trips(stream_input(spark, data_dir, "raw_trips", files_per_batch))
-    catch_up(trips.writeStream.format("parquet").option("path", f"{folder}/{name}"), folder, name)
+    writer = trips.writeStream.format("parquet").option("path", f"{folder}/{name}")
+    catch_up(spark, writer, folder, name)
     return spark.read.schema(trips.schema).parquet(f"{folder}/{name}")
 
 

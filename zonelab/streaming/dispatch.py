@@ -7,7 +7,8 @@ from zonelab.functions.calendar import week_start
 from zonelab.operators.clustering.kmeans import absorb_points
 from zonelab.operators.gain import dispatch_gain
 from zonelab.operators.trips import label_trips, pickup_points, timed
-from zonelab.runtime import cached, output_folder
+from zonelab.runtime import output_folder
+from zonelab.sources.files import Folder
 from zonelab.sources.inputs import read_trip_layouts, stream_input
 from zonelab.sources.merge_table import MergeTable
 from zonelab.streaming.demand import FILES_PER_BATCH
@@ -34,23 +35,31 @@ def stream_layout_refit(
     """Move each period's centers after every monthly delivery, without revisiting earlier trips.
 
     A batch takes all files that have arrived, so that no delivery is cut in two, and applies its
-    deliveries oldest first. Files that come later for a past month are applied on arrival.
+    deliveries oldest first. Run it only when the months that have arrived are complete. Trips that
+    come later for a past month fail the run and change nothing, because the centers have moved on;
+    a run into a new output folder then takes them in.
     """
     folder, name = output_folder(spark, output_dir), "live_layouts"
     start = read_trip_layouts(spark, data_dir).withColumn("trip_count", F.lit(0).cast("bigint"))
-    table = MergeTable(spark, f"{folder}/{name}", start.schema)
+    files, table = Folder(spark, folder), MergeTable(spark, f"{folder}/{name}", start.schema)
     table.merge("proposed centers", start, DataFrame.unionByName)
 
     def follow(centers: DataFrame, pickups: DataFrame) -> DataFrame:
         return absorb_points(centers, pickups, ["time_period"]).coalesce(1)
 
     def apply_deliveries(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            for (month,) in sorted(batch.select("file_month").distinct().collect()):
-                delivery = batch.where(F.col("file_month") == month)
-                table.merge(f"{month} in batch {batch_no}", delivery, follow)
+        with files.scratch() as backlog:
+            path = f"{folder}/{backlog}"
+            batch.write.parquet(path, partitionBy="file_month")
+            months = [entry.removeprefix("file_month=") for entry in files.entries(backlog)]
+            newest = max(table.deliveries[1:], default="")
+            if late := [m for m in months if m <= newest and table.last_number(m) != batch_no]:
+                raise ValueError(f"Trips of {', '.join(late)} came after {newest} was applied")
+            reader = spark.read.schema(batch.drop("file_month").schema)
+            for month in months:
+                table.merge(month, reader.parquet(f"{path}/file_month={month}"), follow, batch_no)
 
     trips = label_trips(stream_input(spark, data_dir, "raw_trips"), "file_month")
     pickups = pickup_points(trips, "file_month")
-    catch_up(pickups.writeStream.foreachBatch(apply_deliveries), folder, name)
+    catch_up(spark, pickups.writeStream.foreachBatch(apply_deliveries), folder, name)
     return table.read()

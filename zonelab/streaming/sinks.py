@@ -1,16 +1,19 @@
 """Running a stream over the files that have arrived, and keeping a table of its aggregates."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from zonelab.runtime import cached
+from zonelab.sources.files import Folder
 from zonelab.sources.merge_table import MergeTable, replace_by_key
 
 
-def catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str) -> None:
     """Process everything that has arrived since the stream ``name`` last ran, and wait for it."""
+    _check_pairing(Folder(spark, folder), output=name, checkpoint=f"checkpoints/{name}")
     resumable = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
     query = resumable.trigger(availableNow=True).start()
     try:
@@ -19,6 +22,24 @@ def catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:
         query.stop()
 
 
+def _check_pairing(files: Folder, output: str, checkpoint: str) -> None:
+    """Mark a new stream's output and checkpoint with one id, and refuse two that do not share it.
+
+    Batches are known by their numbers. Under another checkpoint they start again from zero, and
+    would be taken for stored; without its output, a checkpoint would pass over files long gone.
+    """
+    marks = [f"{checkpoint}/_stream_id", f"{output}/_stream_id"]
+    if not files.exists(marks[1]) and not files.exists(f"{checkpoint}/offsets"):
+        if not files.exists(marks[0]):
+            files.create_text(marks[0], uuid.uuid4().hex)
+        files.create_text(marks[1], files.read_text(marks[0]))
+    if not all(map(files.exists, marks)) or len(set(map(files.read_text, marks))) > 1:
+        raise ValueError(
+            f"{output} and {checkpoint} in {files.path} are not of the same stream. "
+            "Restore the missing one, or rebuild in a new output folder."
+        )
+
+
 def keep_current(
     aggregates: DataFrame,
     keys: Sequence[str],
@@ -35,16 +56,16 @@ def keep_current(
     replace the stored rows of those keys; ``after_batch`` then sees the whole table. A batch that
     is replayed after a stop is recognized by its number and not stored again.
     """
-    schema = finish(aggregates).schema
-    table = MergeTable(aggregates.sparkSession, f"{folder}/{name}", schema, partition)
+    spark = aggregates.sparkSession
+    table = MergeTable(spark, f"{folder}/{name}", finish(aggregates).schema, partition)
 
     def store(changes: DataFrame, batch_no: int) -> None:
         with cached(changes):
             # Spark saves a batch's state as the batch is read, so even a replayed one must be.
             changes.count()
-            table.merge(f"batch {batch_no}", finish(changes), replace_by_key(*keys))
+            table.merge("batch", finish(changes), replace_by_key(*keys), batch_no)
         if after_batch is not None:
             after_batch(table.read())
 
-    catch_up(aggregates.writeStream.outputMode("update").foreachBatch(store), folder, name)
+    catch_up(spark, aggregates.writeStream.outputMode("update").foreachBatch(store), folder, name)
     return table.read()
