@@ -1,7 +1,11 @@
 """Demand models on planted demand: a trend to the north, a rush hour and one sharp peak."""
 
+import json
+import subprocess
+import sys
 from datetime import datetime
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,26 +21,48 @@ from zonelab.plain_sql import plain_sql
 from zonelab.plans import demand_models
 from zonelab.runtime import run_together
 
+# Boosts a few trees on so many cores, from so many partitions, and prints some predictions.
+BOOSTING_SCRIPT = """
+import sys
+from zonelab.operators.regression import fit_boosted, predict
+from zonelab.settings import session_builder
+
+cores, partitions = sys.argv[1:]
+spark = session_builder().master(f"local[{cores}]").getOrCreate()
+rows = spark.range(0, 45_000, 1, int(partitions)).selectExpr(
+    "id % 24 AS pickup_hour", "id % 7 AS pickup_dow", "id % 11 AS pickup_month",
+    "id % 25 / 100 AS lat_bucket", "id % 13 / 100 AS lon_bucket",
+    "id % 24 + pmod(hash(id), 50) AS trip_count",
+)
+print([row.prediction for row in predict(fit_boosted(rows, trees=3), rows).take(300)])
+"""
 
-@pytest.fixture(scope="module")
-def planted_dir(spark, tmp_path_factory) -> str:
+
+def planted_trips() -> list[dict]:
     rows = []
     for x, y, month, day, hour in product(range(5), range(5), (2, 7, 11), (1, 2), (3, 8, 13, 22)):
         count = 1 + 2 * y + 6 * (hour == 8) + 40 * ((x, y) == (2, 2))
         rows += [town.trip(datetime(2015, month, day, hour), (x, y))] * count
-    rows += [town.trip(time=None), town.trip(fare_amount=None)]
-    return town.write_tables(tmp_path_factory.mktemp("planted"), {"raw_trips": rows})
+    return [*rows, town.trip(time=None), town.trip(fare_amount=None)]
+
+
+@pytest.fixture(scope="module")
+def planted_dir(spark, tmp_path_factory) -> str:
+    return town.write_tables(tmp_path_factory.mktemp("planted"), {"raw_trips": planted_trips()})
 
 
 @pytest.fixture(scope="module")
 def boosted(spark, planted_dir, tmp_path_factory) -> SimpleNamespace:
-    """The results of the four jobs that train trees. They take a while, so they run together."""
+    """The results of the jobs that train trees. They take a while, so they run together."""
     out = str(tmp_path_factory.mktemp("comparison"))
+    busier = {"raw_trips": planted_trips() + [town.trip(datetime(2015, 11, 1, 3), (0, 0))] * 900}
+    busier_dir = town.write_tables(tmp_path_factory.mktemp("busier"), busier)
     jobs = {
         "comparison": lambda: demand_models.demand_model_comparison(spark, planted_dir, out),
         "predictions": lambda: demand_models.demand_boosted(spark, planted_dir),
         "importances": lambda: demand_models.feature_importance(spark, planted_dir),
         "forecast": lambda: demand_models.demand_forecast_ahead(spark, planted_dir),
+        "busier_forecast": lambda: demand_models.demand_forecast_ahead(spark, busier_dir),
     }
     return SimpleNamespace(out=out, **dict(zip(jobs, run_together(spark, *jobs.values()))))
 
@@ -113,6 +139,21 @@ def test_the_forecast_is_accurate_on_months_it_never_saw(boosted):
     assert squared_error(rows) < 0.05 * rows.trip_count.var()
 
 
+def test_the_forecast_does_not_depend_on_the_months_it_predicts(boosted):
+    usual, busier = boosted.forecast, boosted.busier_forecast
+    assert_same_rows(usual.drop("trip_count"), busier.drop("trip_count"))
+    assert busier.where("trip_count > 900").count() == 1
+
+
+def test_boosting_gives_the_same_model_on_any_cores_and_partitions():
+    def predictions(cores: int, partitions: int) -> list[float]:
+        command = [sys.executable, "-c", BOOSTING_SCRIPT, str(cores), str(partitions)]
+        printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=600)
+        return json.loads(printed.splitlines()[-1])
+
+    assert predictions(1, 2) == pytest.approx(predictions(6, 11), rel=1e-9)
+
+
 @pytest.mark.parametrize("job", [demand_models.demand_linear_onehot, demand_models.demand_boosted])
 def test_a_single_trip_is_enough_to_predict_from(spark, tmp_path, job):
     (row,) = job(spark, town.write_tables(tmp_path, {"raw_trips": [town.trip()]})).collect()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelab.operators.demand import DEMAND_KEYS
-from zonelab.runtime import literal_frame, materialize
+from zonelab.runtime import literal_frame, materialize, materialize_measuring
 from zonelab.vocabulary import SEED
 
 LABEL = "trip_count"
@@ -30,19 +30,20 @@ FEATURE_NAMES = {
 # More bins than the grid has rows or columns, so that trees can split between any two cells.
 TREE_BINS = 128
 
-# Boosting runs hundreds of short jobs, in which a task with fewer rows is mostly overhead.
-MIN_ROWS_PER_BOOSTING_TASK = 20_000
+# Subsampling follows the partitions, so their number is part of the model, like its seed. The grid
+# and the calendar bound the demand table at five million rows, however many trips there are.
+BOOSTING_PARTITIONS = 4
 
 
 def split_demand(demand: DataFrame, eval_fraction: float = 0.2, seed: int = SEED) -> DataFrame:
     """Mark a random hold-out as ``is_eval``, and store the result for the many reads to come.
 
-    The mark is a hash of the row's key, so it does not depend on partitioning or on retries.
-    Should it leave nothing to train on, as it can for a handful of rows, nothing is held out.
+    Each row's draw is a hash of its key, so the mark does not depend on partitioning or on retries.
+    The row with the highest draw is never held out, so there is always something to train on.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *DEMAND_KEYS), F.lit(2**32)) / 2**32
-    split = materialize(demand.withColumn("is_eval", draw < eval_fraction))
-    return split.withColumn("is_eval", F.lit(False)) if training_rows(split).isEmpty() else split
+    draw = f"pmod(xxhash64({seed}, {', '.join(DEMAND_KEYS)}), {2**32}) / {2**32}"
+    stored, seen = materialize_measuring(demand, highest=f"nvl(max({draw}), 0)")
+    return stored.withColumn("is_eval", F.expr(draw) < min(eval_fraction, seen["highest"]))
 
 
 def training_rows(split: DataFrame) -> DataFrame:
@@ -92,8 +93,12 @@ def fit_boosted(
     subsample: float = 0.8,
     depth: int = 5,
     seed: int = SEED,
+    partitions: int = BOOSTING_PARTITIONS,
 ) -> PipelineModel:
-    """Stochastic gradient-boosted regression trees (Friedman, 2002) for squared error."""
+    """Stochastic gradient-boosted regression trees (Friedman, 2002) for squared error.
+
+    The same rows and arguments give the same model on any cluster and from any partitioning.
+    """
     boost = GBTRegressor(
         labelCol=LABEL,
         maxIter=trees,
@@ -103,18 +108,20 @@ def fit_boosted(
         maxBins=TREE_BINS,
         seed=seed,
     )
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = min(train.count() // MIN_ROWS_PER_BOOSTING_TASK + 1, cores)
     # Subsampling goes by a row's place, so a fixed order makes the fit repeatable and retry-safe.
-    ordered = train.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
+    ordered = train.repartition(partitions, *FEATURES).sortWithinPartitions(*FEATURES)
     return Pipeline(stages=[_assemble(*FEATURES), boost]).fit(materialize(ordered))
 
 
 def save_model(model: PipelineModel, folder: str, name: str) -> PipelineModel:
     """Store a model under its name, replacing an earlier one, and return it as loaded again."""
-    path = f"{folder}/models/{name}"
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    model.write().overwrite().save(f"{folder}/models/{name}")
+    return load_model(folder, name)
+
+
+def load_model(folder: str, name: str) -> PipelineModel:
+    """The model that was saved under a name."""
+    return PipelineModel.load(f"{folder}/models/{name}")
 
 
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
