@@ -60,8 +60,10 @@ def pagerank(
     }
     stored = hand_over(stored, side_session(edges.sparkSession, settings))
     degrees = node_degrees(stored, "graph", *keys)
-    nodes = materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
-    with cached(_links(stored, nodes, damping).repartition("src")) as links:
+    numbered = degrees.withColumn("id", F.monotonically_increasing_id())
+    nodes, size = materialize_measuring(numbered, nodes="count(*)")
+    most_graphs = size["nodes"] if keys else 1
+    with cached(_links(stored, nodes, most_graphs, damping).repartition("src")) as links:
         ranks = _iterate(links, tolerance, max_iterations, extrapolate)
     return hand_over(nodes.join(ranks, "id").drop("id", "graph"), edges.sparkSession)
 
@@ -76,7 +78,7 @@ def _partition_count(spark: SparkSession, edge_count: int) -> int:
     return max(busy, edge_count // MAX_EDGES_PER_PARTITION + 1)
 
 
-def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+def _links(edges: DataFrame, nodes: DataFrame, most_graphs: int, damping: float) -> DataFrame:
     """The step as a table: a node's new rank sums ``base + share * rank of src`` over its links.
 
     Every node, pools included, also has one link to itself with ``own`` set to 1. It brings the
@@ -87,8 +89,8 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
         F.expr("1 / count(*) AS even"),
         F.expr("count_if(out_edges = 0) / count(*) AS stranded"),
     )
-    pools, size = materialize_measuring(pools, bytes=f"count(*) * {NARROW_ROW_BYTES}")
-    members = join_lookup(nodes, pools, ["graph"], lookup_bytes=size["bytes"]).selectExpr(
+    pool_bytes = most_graphs * NARROW_ROW_BYTES
+    members = join_lookup(nodes, pools, ["graph"], lookup_bytes=pool_bytes).selectExpr(
         "*", "if(out_edges = 0, array(id, pool), array(id)) AS receivers"
     )
     senders = nodes.selectExpr("graph", "node AS src", "id AS sender", "out_volume")
