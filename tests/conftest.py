@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tests import town
+from zonelab.plans.trips import trips_with_period
 from zonelab.runtime import literal_frame
 from zonelab.settings import BROADCAST_BYTES, session_builder
 
@@ -58,6 +59,18 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def trips_of(spark, tmp_path_factory) -> Callable[[str], str]:
+    """Publish the labeled trips of a data folder, and return the path of their folder."""
+
+    def publish(data_dir: str) -> str:
+        folder = tmp_path_factory.mktemp("trips")
+        trips_with_period(spark, data_dir, str(folder))
+        return f"{folder}/trips_with_period"
+
+    return publish
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""

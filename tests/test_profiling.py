@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tests import town
 from tests.comparing import run_sql
 from zonelab.operators.profiling import approx_quartiles, describe, histogram
 from zonelab.operators.quantiles import Extent, exact_quantiles
-from zonelab.operators.sampling import capped_sample, first_rows
+from zonelab.operators.sampling import capped_sample
 from zonelab.plain_sql import plain_sql
 from zonelab.plans import exploration, grid, trips
 
@@ -122,7 +123,17 @@ def test_map_samples_are_thin_draws_of_real_pickups(spark, data_dir):
     assert sorted(backdrop.where("layer = 'center'").drop("layer").collect()) == sorted(centers)
 
 
+def test_map_samples_of_many_trips_have_their_share(spark, town_dir, tmp_path):
+    raw = spark.read.parquet(f"{town_dir}/raw_trips.parquet")
+    many = raw.selectExpr("*", "explode(sequence(1, 400)) AS copy").drop("copy")
+    many.write.parquet(f"{tmp_path}/raw_trips.parquet")
+    folder = town.write_tables(tmp_path, {})
+    population = trips.read_trips(spark, folder).count()
+    assert not is_plausible_count(0, 0.0005 * population)
+    assert is_plausible_count(trips.sample_capped(spark, folder).count(), 0.001 * population)
+    assert is_plausible_count(trips.cluster_backdrop(spark, folder).count(), 0.0005 * population)
+
+
 def test_a_preview_has_all_trips_up_to_its_cap(spark, town_dir):
     preview = trips.preview_trips(spark, town_dir)
     assert preview.count() == trips.read_trips(spark, town_dir).count()
-    assert first_rows(preview, 1000).count() == 1000

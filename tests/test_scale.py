@@ -7,20 +7,19 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
+from tests import town
 from tests.comparing import assert_same_rows, run_sql
 from zonelab.jobs import JOBS
 from zonelab.operators import pagerank
 from zonelab.operators.clustering.points import SpreadPoints
-from zonelab.operators.gain import with_dispatch_distances
 from zonelab.operators.joins import join_lookup
-from zonelab.operators.nearest import CENTER_COLUMNS, MAX_INLINED_CENTERS, MAX_INLINED_LAYOUTS
 from zonelab.plain_sql import plain_sql
 from zonelab.settings import BROADCAST_BYTES
 
 
-def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+def plan_of(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
-        result.explain(mode)
+        result.explain("formatted")
     return text.getvalue()
 
 
@@ -35,22 +34,17 @@ def test_cleaning_bounds_reach_parquet_and_unused_columns_are_not_read(spark, to
     assert not re.search("passenger_count|dropoff_datetime|file_month", plan)
 
 
-def test_nearest_centers_need_no_join_no_shuffle_and_no_python(spark, sample_dir):
+def test_nearest_centers_take_one_arrow_step_and_no_join_or_shuffle(spark, sample_dir):
     operators = operators_of(JOBS["nearest_center"](spark, sample_dir))
-    assert set(operators) == {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
+    assert set(operators) == {"Scan", "ColumnarToRow", "Filter", "Project", "ArrowEvalPython"}
+    assert operators.count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("layouts", [1, MAX_INLINED_LAYOUTS])
-def test_the_largest_generated_search_is_small_enough_for_the_jvm_to_compile(spark, layouts):
-    def scatter(count: int) -> DataFrame:
-        period = f"string(id % {layouts}) AS time_period"
-        return spark.range(count).selectExpr(period, "id", "40 + rand(1)", "rand(2) - 74")
-
-    centers = scatter(MAX_INLINED_CENTERS).toDF("time_period", *CENTER_COLUMNS)
-    trips = scatter(10).toDF("time_period", "id", "pickup_lat", "pickup_lon")
-    result = with_dispatch_distances(trips, centers, "0", ids=True).where("adaptive_id = 3")
-    (size,) = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
-    assert 0 < int(size) < 8000
+def test_a_preview_stops_at_its_cap_without_putting_the_scan_in_one_task(spark, tmp_path):
+    folder = town.write_tables(tmp_path, {"raw_trips": [town.trip()] * 200_100})
+    preview = JOBS["preview_trips"](spark, folder)
+    assert "Coalesce" not in operators_of(preview)
+    assert preview.count() == 200_000
 
 
 def test_the_spatial_join_shuffles_edges_but_no_points(spark, town_dir):

@@ -11,8 +11,7 @@ from tests.brute_force import file_stamps, positions, read_json
 from tests.comparing import assert_same_rows, run_sql
 from zonelab.plain_sql import plain_sql
 from zonelab.plans import zoning_study
-from zonelab.plans.trip_clusters import holdout_zoning_gain
-from zonelab.plans.trips import trips_with_period
+from zonelab.plans.trip_clusters import cluster_stats, holdout_zoning_gain
 from zonelab.vocabulary import PEAKS_FIRST, PERIODS
 
 PICKUP, CENTROID = ["pickup_lat", "pickup_lon"], ["centroid_lat", "centroid_lon"]
@@ -37,8 +36,9 @@ def assert_gain(row, pickups, own, fixed) -> None:
     assert (row.adaptive_km, row.static_km, row.reduction_pct) == pytest.approx(expected)
 
 
-def test_the_study_fits_publishes_and_scores_every_period(spark, data_dir, out):
-    report = zoning_study.temporal_zoning(spark, data_dir, out).toPandas()
+def test_the_study_fits_publishes_and_scores_every_period(spark, data_dir, trips_of, out):
+    trips_dir = trips_of(data_dir)
+    report = zoning_study.temporal_zoning(spark, trips_dir, out).toPandas()
     clusters = dict(list(report.sort_values("cluster_id").groupby("time_period")))
     sample = spark.read.parquet(f"{out}/labeled_sample").toPandas().groupby("time_period")
     summary = read_json(out, "routing_summary.json")
@@ -61,13 +61,13 @@ def test_the_study_fits_publishes_and_scores_every_period(spark, data_dir, out):
         drawn = 0.05 * len(pickups)
         assert len(sample.get_group(period)) == pytest.approx(drawn, abs=3.5 * drawn**0.5)
 
-    for row in zoning_study.temporal_zoning_drift(spark, data_dir, out).collect():
+    for row in zoning_study.temporal_zoning_drift(spark, trips_dir, out).collect():
         a, b = clusters[row.period_a][CENTROID], clusters[row.period_b][CENTROID]
         both_ways = brute_force.nearest_km(a, b).mean() + brute_force.nearest_km(b, a).mean()
         assert row.drift_km == round(both_ways / 2, 3)
 
 
-def test_a_restart_keeps_finished_periods_and_refits_the_rest(spark, town_dir, out):
+def test_a_restart_keeps_finished_periods_and_refits_the_rest(spark, town_dir, trips_of, out):
     # Made-up leftovers of a stopped run: finished, finished with another k, and cut off.
     center = '{"cluster_id": 3, "centroid_lat": 40.7, "centroid_lon": -73.9}'
     finished = f'{{"k": 4, "centroids": [{center}]}}'
@@ -77,7 +77,8 @@ def test_a_restart_keeps_finished_periods_and_refits_the_rest(spark, town_dir, o
         Path(out, "layouts", period, "centroids.json").write_text(body)
     kept = file_stamps(out, "layouts", "AM_PEAK")
 
-    first = zoning_study.study_raw_trips(spark, town_dir, out, k=4).center_report()
+    trips_dir = trips_of(town_dir)
+    first = zoning_study.run_zoning_study(spark, trips_dir, out, k=4).center_report()
     assert set(first.groupBy("time_period", "status").count().collect()) == {
         ("AM_PEAK", "reused", 1),
         *((period, "fitted", 4) for period in PERIODS[1:]),
@@ -87,25 +88,27 @@ def test_a_restart_keeps_finished_periods_and_refits_the_rest(spark, town_dir, o
 
     outputs = ("layouts", "cluster_stats", "labeled_sample")
     written = [file_stamps(out, name) for name in outputs]
-    trips_with_period(spark, town_dir, out)
-    second = zoning_study.run_zoning_study(spark, f"{out}/trips_with_period", out, k=4)
+    second = zoning_study.run_zoning_study(spark, trips_dir, out, k=4)
     assert set(second.reused_periods) == set(PERIODS)
     assert_same_rows(second.center_report().drop("status"), first.drop("status"))
     assert [file_stamps(out, name) for name in outputs] == written
 
 
-def test_no_period_is_finished_before_its_outputs_are_stored(spark, town_dir, out, monkeypatch):
+def test_no_period_is_finished_before_its_outputs_are_stored(
+    spark, town_dir, trips_of, out, monkeypatch
+):
     def fail(*_):
         raise OSError("storage is gone")
 
     monkeypatch.setattr("zonelab.plans.trip_clusters.replace_partitions", fail)
     with pytest.raises(OSError, match="storage is gone"):
-        zoning_study.temporal_zoning(spark, town_dir, out, k=2)
+        zoning_study.temporal_zoning(spark, trips_of(town_dir), out, k=2)
     assert not Path(out, "layouts").exists()
 
 
-def test_a_sweep_publishes_each_periods_best_zone_count(spark, town_dir, out):
-    sweep = zoning_study.temporal_zoning_sweep(spark, town_dir, out).toArrow()
+def test_a_sweep_publishes_each_periods_best_zone_count(spark, town_dir, trips_of, out):
+    trips_dir = trips_of(town_dir)
+    sweep = zoning_study.temporal_zoning_sweep(spark, trips_dir, out).toArrow()
     rows, summary = sweep.to_pandas().sort_values("k"), read_json(out, "sweep_summary.json")
     for period, pickups in labeled_trips(town_dir).groupby("time_period"):
         tried = rows[rows.time_period == period]
@@ -121,7 +124,7 @@ def test_a_sweep_publishes_each_periods_best_zone_count(spark, town_dir, out):
         assert summary["results"][period] == tried[["k", "silhouette", "wssse"]].to_dict("records")
 
     published = file_stamps(out, "layouts")
-    assert_same_rows(zoning_study.temporal_zoning_sweep(spark, town_dir, out), sweep)
+    assert_same_rows(zoning_study.temporal_zoning_sweep(spark, trips_dir, out), sweep)
     assert file_stamps(out, "layouts") == published
 
 
@@ -135,10 +138,12 @@ def test_zones_from_the_first_half_year_are_scored_on_the_second(spark, town_dir
         assert_gain(row, late, centers, positions(rows["AM_PEAK"].centers))
 
 
-def test_single_trips_and_copies_make_one_cluster_and_no_morning_means_no_gain(spark, tmp_path):
+def test_single_trips_and_copies_make_one_cluster_and_no_morning_means_no_gain(
+    spark, trips_of, tmp_path
+):
     rows = [town.trip(datetime(2015, 1, 1, 12)), *[town.trip(time=None)] * 5]
     data_dir = town.write_tables(tmp_path, {"raw_trips": rows})
-    report = zoning_study.temporal_zoning(spark, data_dir)
+    report = zoning_study.temporal_zoning(spark, trips_of(data_dir))
     figures = report.select("time_period", "trip_count", "adaptive_km", "static_km")
     assert sorted(figures.collect()) == [
         ("MIDDAY", 1, 0, None),
@@ -148,8 +153,27 @@ def test_single_trips_and_copies_make_one_cluster_and_no_morning_means_no_gain(s
     assert (held_out.train_trips, held_out.test_trips, held_out.reduction_pct) == (1, 0, None)
 
 
-@pytest.mark.parametrize(
-    "job", [zoning_study.temporal_zoning, zoning_study.temporal_zoning_sweep, holdout_zoning_gain]
-)
-def test_no_trips_give_no_zones(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+def test_no_trips_give_no_zones(spark, empty_dir, trips_of):
+    for job in (zoning_study.temporal_zoning, zoning_study.temporal_zoning_sweep):
+        assert job(spark, trips_of(empty_dir)).collect() == []
+    assert holdout_zoning_gain(spark, empty_dir).collect() == []
+
+
+def test_trips_of_the_second_half_year_do_not_move_the_zones(spark, town_dir, tmp_path):
+    rows = town.tables()["raw_trips"] + [town.trip(datetime(2015, 7, 1, 8), (0, 8))] * 500
+    changed = town.write_tables(tmp_path, {"raw_trips": rows})
+    before, after = (holdout_zoning_gain(spark, d).toArrow() for d in (town_dir, changed))
+    fitted = ["time_period", "train_trips", "centers"]
+    assert_same_rows(before.select(fitted), after.select(fitted))
+    assert sum(after["test_trips"].to_pylist()) == sum(before["test_trips"].to_pylist()) + 500
+
+
+def test_sampled_trips_carry_the_id_of_their_nearest_center(spark, sample_dir, out):
+    cluster_stats(spark, sample_dir, out)
+    sample = spark.read.parquet(f"{out}/labeled_sample").toPandas().groupby("time_period")
+    layouts = run_sql(sample_dir, plain_sql("trip_layouts")).to_pandas().sort_values("cluster_id")
+    for period, pickups in labeled_trips(sample_dir).groupby("time_period"):
+        drawn, centers = sample.get_group(period), layouts[layouts.time_period == period]
+        scale = 1 / pickups[PICKUP].std().to_numpy()
+        nearest = brute_force.squared_gaps(drawn[PICKUP], centers[CENTROID], scale).argmin(axis=1)
+        assert list(drawn.cluster_id) == list(centers.cluster_id.iloc[nearest])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from zonelab.jobs import JOBS
 from zonelab.settings import session_builder
+from zonelab.sources.inputs import WithPublished
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -25,6 +26,9 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 option = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(option, type=kind, default=parameter.default)
+        if parameters[0].name == "data_dir":
+            hint = "start from the tables and models in this output folder of earlier jobs"
+            command.add_argument("--published", metavar="FOLDER", help=hint)
         command.add_argument("--save", metavar="FOLDER", help="new Parquet folder for the result")
         command.add_argument("--rows", type=int, default=40, help="rows to print when not saving")
     return parser
@@ -34,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     arguments = vars(build_parser().parse_args(argv))
     job, save, rows = (arguments.pop(name) for name in ("job", "save", "rows"))
+    if published := arguments.pop("published", None):
+        arguments["data_dir"] = WithPublished(arguments["data_dir"], published)
     logging.basicConfig()
     logging.getLogger("zonelab").setLevel(logging.INFO)
 

@@ -69,6 +69,7 @@ _JOBS = (
     demand_models.demand_linear_onehot,
     demand_models.demand_boosted,
     demand_models.demand_model_comparison,
+    demand_models.predict_demand,
     demand_models.linear_weights,
     demand_models.feature_importance,
     demand_models.demand_forecast_ahead,

@@ -49,12 +49,3 @@ def capped_sample(
         .where(f"_place <= {cap}")
         .select(rows.columns)
     )
-
-
-def first_rows(rows: DataFrame, count: int) -> DataFrame:
-    """Any ``count`` rows of a scan, for a quick look.
-
-    One task reads files until it has enough and then stops. A bare limit would, when written
-    out, first take ``count`` rows from every partition of the table.
-    """
-    return rows.coalesce(1).limit(count)

@@ -13,6 +13,7 @@ from zonelab.operators.regression import (
     fit_linear,
     fit_linear_onehot,
     importances_of,
+    load_model,
     predict,
     predict_historical_mean,
     regression_scores,
@@ -24,6 +25,7 @@ from zonelab.operators.regression import (
 from zonelab.plans.trips import read_trips
 from zonelab.runtime import materialize, output_folder, run_together
 from zonelab.sources.documents import write_report
+from zonelab.sources.inputs import WithPublished
 
 LINEAR, CATEGORICAL, BOOSTED = "1_linear_numeric", "2_linear_categorical", "3_boosted_tree"
 FORECAST = "forecast_ahead"
@@ -38,12 +40,18 @@ TRAINERS = {
 LAST_HISTORY_MONTH = 9
 
 
+def _read_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    if isinstance(data_dir, WithPublished):
+        return data_dir.read(spark, "zone_demand")
+    return cell_demand(read_trips(spark, data_dir))
+
+
 def _random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_demand(cell_demand(read_trips(spark, data_dir)))
+    return split_demand(_read_demand(spark, data_dir))
 
 
 def _history_and_future(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    demand = materialize(cell_demand(read_trips(spark, data_dir)))
+    demand = materialize(_read_demand(spark, data_dir))
     is_history = F.col("pickup_month") <= LAST_HISTORY_MONTH
     return demand.where(is_history), demand.where(~is_history)
 
@@ -56,6 +64,12 @@ def _train(name: str, rows: DataFrame, folder: str | None = None) -> PipelineMod
     return model if folder is None else save_model(model, folder, name)
 
 
+def _model_to_explain(name: str, spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    if isinstance(data_dir, WithPublished):
+        return load_model(data_dir.output_dir, name)
+    return _train(name, training_rows(_random_split(spark, data_dir)))
+
+
 def _predict_all_rows(
     name: str, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
@@ -95,14 +109,25 @@ def demand_model_comparison(
     return compare_models(models, split)
 
 
+def predict_demand(
+    spark: SparkSession, rows_dir: str, published_dir: str, model: str = BOOSTED
+) -> DataFrame:
+    """Predict demand for a Parquet folder of cells and hours, with a model that a job has saved.
+
+    The rows need the five features, and keep all their columns. ``published_dir`` is the output
+    folder of the job that trained the model.
+    """
+    return predict(load_model(published_dir, model), spark.read.parquet(rows_dir))
+
+
 def linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the numeric linear model by its signed weights, largest magnitude first."""
-    return weights_of(spark, _train(LINEAR, training_rows(_random_split(spark, data_dir))))
+    return weights_of(spark, _model_to_explain(LINEAR, spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the boosted model by each feature's share of its gain, largest first."""
-    return importances_of(spark, _train(BOOSTED, training_rows(_random_split(spark, data_dir))))
+    return importances_of(spark, _model_to_explain(BOOSTED, spark, data_dir))
 
 
 def demand_forecast_ahead(

@@ -17,7 +17,7 @@ from zonelab.operators.zones import ZoneIndex, shape_centroids
 from zonelab.plans.trips import read_trips
 from zonelab.runtime import output_folder, run_together
 from zonelab.sources.csv_files import read_ordered_csv, write_ordered_csv
-from zonelab.sources.inputs import read_eras, read_input
+from zonelab.sources.inputs import WithPublished, read_eras, read_input
 from zonelab.sources.tables import save_table
 
 CSV_FILE = "era_zone_period.csv"
@@ -28,7 +28,9 @@ def _eras_and_zones(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataF
 
 
 def read_era_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The era table of a data folder, worked out from its feeds without publishing anything."""
+    """The era table of a data folder, as published or else worked out from its feeds."""
+    if isinstance(data_dir, WithPublished):
+        return data_dir.read(spark, "era_zone_period")
     return count_by_zone(*_eras_and_zones(spark, data_dir))
 
 

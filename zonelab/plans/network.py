@@ -11,6 +11,7 @@ from zonelab.plans.era_tables import zone_flows
 from zonelab.plans.trips import read_trips
 from zonelab.runtime import materialize, output_folder, run_together
 from zonelab.sources.documents import write_documents, write_report
+from zonelab.sources.inputs import WithPublished
 
 MIN_EDGE_TRIPS = 50
 HUBS_FILE = "pagerank_hubs.json"
@@ -18,6 +19,9 @@ GRAPH_SIZE_FILE = "graph_size.json"
 
 
 def _heavy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    if isinstance(data_dir, WithPublished):
+        routes = data_dir.read(spark, "od_matrix")
+        return cell_edges(routes.where(F.col("trip_volume") >= MIN_EDGE_TRIPS))
     return cell_edges(route_volumes(read_trips(spark, data_dir), min_trips=MIN_EDGE_TRIPS))
 
 

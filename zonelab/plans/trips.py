@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from zonelab.operators.sampling import capped_sample, first_rows, seeded_sample
+from zonelab.operators.sampling import capped_sample, seeded_sample
 from zonelab.operators.trips import (
     clean_trips,
     cleaning_outcomes,
@@ -14,8 +15,9 @@ from zonelab.operators.trips import (
     with_calendar,
     with_period,
 )
-from zonelab.runtime import output_folder, run_together
-from zonelab.sources.inputs import read_input, read_trip_layouts
+from zonelab.runtime import output_folder
+from zonelab.sources.inputs import WithPublished, read_input, read_trip_layouts
+from zonelab.sources.schemas import LABELED_TRIPS
 from zonelab.sources.tables import save_folder, save_table
 
 PREVIEW_ROWS = 200_000
@@ -25,9 +27,17 @@ BACKDROP_FRACTION, BACKDROP_CAP = 0.0005, 8_000
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, labeled trips of a data folder, which most jobs start from."""
+    if isinstance(data_dir, WithPublished):
+        return read_labeled_trips(spark, f"{data_dir.output_dir}/trips_with_period")
     return label_trips(read_input(spark, data_dir, "raw_trips"))
 
 
+def read_labeled_trips(spark: SparkSession, trips_dir: str) -> DataFrame:
+    """A Parquet folder of labeled trips, such as ``trips_with_period`` publishes."""
+    trips = spark.read.schema(LABELED_TRIPS).parquet(trips_dir)
+    return trips.select(StructType.fromDDL(LABELED_TRIPS).names)
+
+
 def trips_with_period(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -36,13 +46,9 @@ def trips_with_period(
     The folder is partitioned by period, so that work on one period reads only its files.
     """
     folder = output_folder(spark, output_dir)
-    cleaned = clean_trips(read_input(spark, data_dir, "raw_trips"))
-    _, labeled = run_together(
-        spark,
-        lambda: save_table(cleaned, folder, "cleaned_trips"),
-        lambda: save_folder(with_period(cleaned), f"{folder}/trips_with_period", "time_period"),
-    )
-    return labeled
+    raw = read_input(spark, data_dir, "raw_trips")
+    cleaned = save_table(clean_trips(raw), folder, "cleaned_trips")
+    return save_folder(with_period(cleaned), f"{folder}/trips_with_period", "time_period")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +61,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 200,000 clean trips to look at. They are the first found, not a random sample."""
     trips = with_calendar(plausible_trips(read_input(spark, data_dir, "raw_trips")))
-    return first_rows(trips.drop("file_month", "pickup_month"), PREVIEW_ROWS)
+    return trips.drop("file_month", "pickup_month").limit(PREVIEW_ROWS)
 
 
 def sample_seeded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,16 +16,14 @@ from zonelab.operators.gain import dispatch_gain
 from zonelab.operators.saved_layouts import REUSE, layout_entries, parse_layouts, reuse_status
 from zonelab.operators.trips import pickup_points
 from zonelab.plans.trip_clusters import BY_PERIOD, CLUSTERED_COLUMNS, STATS_FOLDER, publish_clusters
-from zonelab.plans.trips import read_trips
+from zonelab.plans.trips import read_labeled_trips
 from zonelab.runtime import materialize, output_folder
-from zonelab.sources.files import Folder
 from zonelab.sources.publications import (
     read_period_layouts,
     write_period_layouts,
     write_routing_summary,
     write_sweep_summary,
 )
-from zonelab.sources.schemas import LABELED_TRIPS
 from zonelab.sources.tables import read_if_present, replace_partitions, save_folder
 from zonelab.vocabulary import BASELINE_PERIOD, PERIODS, ZONE_COUNT
 
@@ -75,7 +73,7 @@ class ZoningStudy:
 
 
 def run_zoning_study(
-    spark: SparkSession, input_dir: str, output_dir: str, k: int | None = ZONE_COUNT
+    spark: SparkSession, trips_dir: str, output_dir: str, k: int | None = ZONE_COUNT
 ) -> ZoningStudy:
     """Run the study on a Parquet folder of labeled trips, or finish a run that was stopped.
 
@@ -85,7 +83,7 @@ def run_zoning_study(
     A period's centroid document is written last, so it alone marks the period as finished. It is
     reused, and the period's files are left untouched, if it has the same ``k`` or none is fixed.
     """
-    trips = spark.read.schema(LABELED_TRIPS).parquet(input_dir)
+    trips = read_labeled_trips(spark, trips_dir)
     saved = parse_layouts(read_period_layouts(spark, output_dir)).where(reuse_status(k) == REUSE)
     reused = [row.time_period for row in saved.select("time_period").collect()]
     pending = [period for period in PERIODS if period not in reused]
@@ -120,33 +118,25 @@ def _sweep(points: DataFrame, scaling: Scaling, folder: str) -> Mapping[Group, S
     return {(period,): [k] for period, k in best.items()}
 
 
-def study_raw_trips(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int | None = ZONE_COUNT
-) -> ZoningStudy:
-    """Run the study on a data folder, by way of a temporary folder of its labeled trips."""
-    folder = output_folder(spark, output_dir)
-    trips = read_trips(spark, data_dir).selectExpr(*CLUSTERED_COLUMNS)
-    with Folder(spark, folder).scratch() as labeled:
-        save_folder(trips, f"{folder}/{labeled}", partition_by="time_period")
-        return run_zoning_study(spark, f"{folder}/{labeled}", folder, k)
-
-
 def temporal_zoning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = ZONE_COUNT
+    spark: SparkSession, trips_dir: str, output_dir: str | None = None, k: int = ZONE_COUNT
 ) -> DataFrame:
-    """Fit and publish ``k`` zones per period, and measure their gain over the morning's zones."""
-    return study_raw_trips(spark, data_dir, output_dir, k).cluster_report()
+    """Fit and publish ``k`` zones per period, and measure their gain over the morning's zones.
+
+    ``trips_dir`` is a folder of labeled trips, as ``trips_with_period`` publishes it.
+    """
+    return run_zoning_study(spark, trips_dir, output_folder(spark, output_dir), k).cluster_report()
 
 
 def temporal_zoning_sweep(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, trips_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Try 10, 15, 20 and 25 zones per period, and publish each period's best by silhouette."""
-    return study_raw_trips(spark, data_dir, output_dir, k=None).sweep_report()
+    return run_zoning_study(spark, trips_dir, output_folder(spark, output_dir), None).sweep_report()
 
 
 def temporal_zoning_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = ZONE_COUNT
+    spark: SparkSession, trips_dir: str, output_dir: str | None = None, k: int = ZONE_COUNT
 ) -> DataFrame:
     """How far the study's own zones move between periods. Finished periods are not fitted again."""
-    return study_raw_trips(spark, data_dir, output_dir, k).drift_report()
+    return run_zoning_study(spark, trips_dir, output_folder(spark, output_dir), k).drift_report()

@@ -4,6 +4,7 @@ A table is ``<data folder>/<name>.parquet``: one Parquet file, or a folder of th
 """
 
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,26 @@ from zonelab.vocabulary import CITY_SCOPE, POINT_ERA
 TableReader = Callable[[SparkSession, str, str], DataFrame]
 
 
+class WithPublished(str):
+    """A data folder whose jobs start from what earlier jobs have published under ``output_dir``.
+
+    Given in place of the plain path, it makes a job read the labeled trips, the demand table, the
+    trips between cells, the era table or a saved model from there instead of working it out from
+    the feeds. What is not there is an error. A plain path never uses anything published.
+    """
+
+    output_dir: str
+
+    def __new__(cls, data_dir: str, output_dir: str) -> Self:
+        folder = super().__new__(cls, data_dir)
+        folder.output_dir = output_dir.rstrip("/")
+        return folder
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A published table."""
+        return spark.read.parquet(f"{self.output_dir}/{name}")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
