@@ -34,6 +34,14 @@ DESIGNS = {
     "nameless classes": f"""<div class="q">{LINKS}</div><div class="w">{NOISE}</div>
         <div class="e">{HEADLINE}{BODY}</div><div class="r"><p>{LONG_NOISE}</p></div>
         <div class="t">{NOISE}</div>""",
+    "no classes": f"""<div><div>{NOISE}</div><div>{HEADLINE}{BODY}</div>
+        <div><h3>Replies</h3><div><p>{LONG_NOISE}</p></div></div><div><p>{NOISE}</p></div></div>""",
+    "table layout": f"""<table><tr><td colspan=2>{NOISE}<tr><td><h3>About</h3><p>{NOISE}
+        <td>{HEADLINE}{BODY}<tr><td>{NOISE}</table>""",
+    "headline apart": f"<div>{NOISE}</div><div id=a><div>{HEADLINE}</div><div>{BODY}</div></div>",
+    "other articles": f"""<article>{HEADLINE}{BODY}<article><p>{NOISE}</article></article>
+        <article><h2>Next</h2><p>{LONG_NOISE}</article>""",
+    "articles as comments": f"<div>{HEADLINE}{BODY}</div><article><p>{LONG_NOISE}</article>",
     "interrupted": f"<div>{HEADLINE}"
     + f"<div class='ad'>{NOISE}</div>{LINKS}<script>a = '</p><p>x'</script>".join(
         f"<p>{text}" for text in PARAGRAPHS
@@ -55,6 +63,13 @@ def test_without_any_hint_the_surge_decides():
     assert main_text(page).split("\n") == PARAGRAPHS
 
 
+def test_sections_lists_tables_and_bylines_belong_to_their_article():
+    page = f"""<div><div>{HEADLINE}<p>By someone</div><section>{BODY}<ul><li>one<li>two</ul>
+        </section><section><table><tr><td>1<td>2</table><p><a href=x>A link</a><p>End.</section>"""
+    rest = ["one", "two", "1", "2", "A link", "End."]
+    assert main_text(page).split("\n") == [TITLE, "By someone", *PARAGRAPHS, *rest]
+
+
 def test_stretches_run_from_the_foot_of_a_surge_to_the_dive():
     lengths = [9, 0, 0, 0, 5, 60, 0, 0, 70, 30, 2, 0, 0, 0, 20, 0, 0, 0, 90]
     assert list(surges_and_dives(lengths, 3, 80)) == [slice(4, 11), slice(18, 19)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zonelab.llm.batches import Texts, text_function
 from zonelab.llm.columns import whole_text
-from zonelab.llm.markup import Block, text_blocks
+from zonelab.llm.markup import Block, Box, text_blocks
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
@@ -23,8 +23,7 @@ SURGE_CHARS = 80
 # A line is a link if this share of it is linked, and so many links in a row are a menu.
 LINK_SHARE, MENU_LINKS = 0.7, 3
 
-# What text outside the articles counts for, on a page that marks some.
-OUTSIDE_WEIGHT = 0.02
+SENTENCE_ENDS = tuple(".!?…。！？")
 
 # A stretch with less than this share of the heaviest one's text is taken for a box beside it.
 RIVAL_SHARE = 0.5
@@ -59,23 +58,23 @@ def extract_main_text(
 def main_text(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
     """The text between the surges and dives of one page.
 
-    Of several such stretches, those that go on from a headline are preferred, and light ones give
-    way to a much heavier one. Stretches of equal weight are all kept.
+    Of several such stretches, those that go on from a headline are preferred, then those marked as
+    articles, and light ones give way to a much heavier one. Stretches of equal weight are all kept.
     """
-    lines = list(_lines(text_blocks(page), window_lines))
-    marked = any(line and line.in_article and not _is_link(line) for line in lines)
-    lengths = [_length(line, OUTSIDE_WEIGHT if marked else 1) for line in lines]
-
+    lines = list(_lines(text_blocks(page), window_lines, surge_chars))
+    lengths = [_length(line, surge_chars) for line in lines]
     stretches = list(surges_and_dives(lengths, window_lines, surge_chars))
+
     headed = [rows for rows in stretches if any(b and b.tag == "h1" for b in lines[rows][:-1])]
     stretches = headed or stretches
+    stretches = [rows for rows in stretches if lines[rows][-1].article] or stretches
     least = RIVAL_SHARE * max((sum(lengths[rows]) for rows in stretches), default=0)
     kept = (line for rows in stretches if sum(lengths[rows]) >= least for line in lines[rows])
     return "\n".join(line.text for line in kept if line)
 
 
 def surges_and_dives(
-    lengths: Sequence[float], window_lines: int, surge_chars: int
+    lengths: Sequence[int], window_lines: int, surge_chars: int
 ) -> Iterator[slice]:
     """The stretches of lines from the foot of a surge in the windowed lengths to the next dive.
 
@@ -89,32 +88,47 @@ def surges_and_dives(
             yield slice(next(line for line in lines if lengths[line]), lines[-1] + 1)
 
 
-def _lines(blocks: list[Block], window_lines: int) -> Iterator[Block | None]:
-    """The blocks without menus, and a window of blank lines wherever the page moves on."""
-    last = None
+def _lines(blocks: list[Block], window_lines: int, surge_chars: int) -> Iterator[Block | None]:
+    """The blocks without menus, and a window of blank lines wherever the page moves on.
+
+    A headline and its bylines are not parted from the first running text that follows them.
+    """
+    last, awaiting_body = None, False
     for links, run in groupby(blocks, _is_link):
         run = list(run)
         if links and len(run) >= MENU_LINKS:
             continue
         for block in run:
-            if last and _moves_on(last, block):
+            if last and _moves_on(last, block) and (last.article or not awaiting_body):
                 yield from [None] * window_lines
             yield block
+            is_body = block.text.endswith(SENTENCE_ENDS) or len(block.text) >= surge_chars
+            awaiting_body = (block.tag == "h1" and not links) or (awaiting_body and not is_body)
             last = block
 
 
 def _moves_on(last: Block, block: Block) -> bool:
-    """Whether two blocks lie side by side in the layout, and not one within the other's area."""
-    if last.in_article or block.in_article:
-        return last.in_article != block.in_article
-    return last.tag != "h1" and any(a != b for a, b in zip(last.area, block.area))
+    """Whether two blocks lie in different articles, or in unlike boxes side by side."""
+    if last.article or block.article:
+        return last.article is not block.article
+    return not all(map(_alike, last.boxes, block.boxes))
+
+
+def _alike(one: Box, other: Box) -> bool:
+    """Whether boxes are the same, mere wrappers of paragraphs, or parts of one series."""
+    if one is other or one.blocks == other.blocks == 1:
+        return True
+    return (one.tag, one.name) == (other.tag, other.name) and bool(one.name or one.tag == "section")
 
 
 def _is_link(block: Block) -> bool:
-    return block.tag != "h1" and block.linked_chars >= LINK_SHARE * len(block.text)
+    if block.tag == "h1" and block.article:
+        return False
+    return block.linked_chars >= LINK_SHARE * len(block.text)
 
 
-def _length(line: Block | None, outside_weight: float) -> float:
+def _length(line: Block | None, surge_chars: int) -> int:
+    """A line's text outside links. A headline is a surge by itself, however short its article."""
     if line is None or _is_link(line):
         return 0
-    return max(len(line.text) - line.linked_chars, 1) * (1 if line.in_article else outside_weight)
+    return max(len(line.text) - line.linked_chars, surge_chars if line.tag == "h1" else 1)

@@ -7,6 +7,7 @@ not content, by their tag, role or class, go with the markup.
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Comments, elements whose content is not markup, declarations, and tags.
@@ -27,11 +28,11 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-LAYOUT_TAGS = set("article div main section".split())
+LAYOUT_TAGS = set("article div main section td".split())
 BLOCK_TAGS = LAYOUT_TAGS | set(
     """address aside blockquote body br caption center dd details dialog dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li menu nav ol p pre summary
-    table tbody td tfoot th thead tr ul""".split()
+    table tbody tfoot th thead tr ul""".split()
 )
 
 # For each element whose end tag is optional, the start tags that end it.
@@ -70,14 +71,23 @@ DESCRIBING_WORDS = set("category has no tag with without".split())
 CONTENT, SUSPECT, HEADER, FURNITURE = range(4)
 
 
+@dataclass(eq=False)
+class Box:
+    """A layout element: its tag, its class, and how many blocks it holds."""
+
+    tag: str
+    name: str
+    blocks: int = 0
+
+
 class Block(NamedTuple):
-    """A block of text. ``area`` names the layout elements around it, outermost first."""
+    """A block of text, with the boxes around it from the outermost, and the article among them."""
 
     text: str
     linked_chars: int
     tag: str
-    area: tuple[str, ...]
-    in_article: bool
+    boxes: tuple[Box, ...]
+    article: Box | None
 
 
 class _Element(NamedTuple):
@@ -86,12 +96,12 @@ class _Element(NamedTuple):
     tag: str = ""
     block: str = ""
     standing: int = CONTENT
-    area: tuple[str, ...] = ()
+    boxes: tuple[Box, ...] = ()
     linked: bool = False
 
 
 # Layout elements nested deeper than this count as part of the one around them.
-AREA_DEPTH = 64
+BOX_DEPTH = 64
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -126,10 +136,10 @@ class _Reader:
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             inner = self.stack[-1]
-            # A division that holds text itself serves as a paragraph, whatever its class.
-            area = (*inner.area[:-1], "text") if inner.block == "div" else inner.area
-            in_article = self.open_tags["article"] > 0
-            self.blocks.append(Block(text, self.linked_chars, inner.block, area, in_article))
+            for box in inner.boxes:
+                box.blocks += 1
+            article = next((box for box in inner.boxes if box.tag == "article"), None)
+            self.blocks.append(Block(text, self.linked_chars, inner.block, inner.boxes, article))
         self.parts, self.linked_chars = [], 0
 
     def open(self, tag: str, source: str) -> None:
@@ -147,15 +157,17 @@ class _Reader:
         standing = max(outer.standing, _standing(tag, attributes))
         if self.open_tags["article"] and tag == "h1" and standing == HEADER:
             standing = CONTENT
-        area = outer.area
-        if tag in LAYOUT_TAGS and len(area) < AREA_DEPTH:
-            name = attributes.get("class") or attributes.get("id", "")
-            area = (*area, " ".join([tag, *NAME_WORD.findall(name)]))
+        elif self.open_tags["article"] and tag == "article":
+            # An article within another is a comment on it.
+            standing = max(standing, SUSPECT)
+        boxes = outer.boxes
+        if tag in LAYOUT_TAGS and len(boxes) < BOX_DEPTH:
+            boxes = (*boxes, Box(tag, attributes.get("class", "")))
         if tag in BLOCK_TAGS:
             block, linked = tag, outer.tag == "a"
         else:
             block, linked = outer.block, outer.linked or (tag == "a" and "href" in attributes)
-        self.stack.append(_Element(tag, block, standing, area, linked))
+        self.stack.append(_Element(tag, block, standing, boxes, linked))
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
