@@ -4,7 +4,6 @@ import random
 import re
 
 import numpy as np
-import pytest
 import xxhash
 
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose

@@ -18,7 +18,7 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from zonelab.llm.batches import Texts, balanced_slices, bounds_of, byte_set
+from zonelab.llm.batches import Texts, balanced_slices, byte_set
 
 Encode = Callable[[list[str]], list[list[int]]]
 
