@@ -32,7 +32,7 @@ def join_lookup(
     lookup_bytes: float | None = None,
     condition: str | None = None,
 ) -> DataFrame:
-    """An inner, left or semi equi-join in which no hot key ends up in a single task.
+    """An inner, left, semi or anti equi-join in which no hot key ends up in a single task.
 
     Rows match if they agree in the columns ``on`` and meet the SQL ``condition``, if any.
     ``lookup_bytes`` is an upper bound on the lookup's size; without it, the lookup is taken to
