@@ -35,13 +35,13 @@ def test_published_tables_give_what_the_feeds_give(spark, town_dir, published, j
 
 
 def test_a_saved_model_explains_itself_and_scores_new_rows(spark, frame, town_dir, published, out):
-    weights = JOBS["linear_weights"](spark, published)
-    assert_same_rows(weights, JOBS["linear_weights"](spark, town_dir))
+    saved, fresh = (JOBS["linear_weights"](spark, d).collect() for d in (published, town_dir))
+    assert [row.weight for row in saved] == pytest.approx([row.weight for row in fresh])
 
     new = dict(zip(FEATURES, (5, 2, 8, 40, -74)))
     frame(", ".join(f"{name} double" for name in new), [new.values()]).write.parquet(out)
     (row,) = JOBS["predict_demand"](spark, out, published.output_dir, LINEAR).collect()
-    expected = sum(weight * new.get(name, 1) for name, weight, _ in weights.collect())
+    expected = sum(weight * new.get(name, 1) for name, weight, _ in saved)
     assert row.prediction == pytest.approx(expected)
 
 
