@@ -43,6 +43,15 @@ def test_every_character_up_to_cyrillic_is_encoded_as_in_a_whole_text(tokenizer)
     assert [[i for code in codes for i in ids[code]]] == vocabulary.load()([text])
 
 
+def test_no_kind_of_space_before_a_cut_changes_the_ids(tokenizer):
+    vocabulary = Vocabulary.read(tokenizer)
+    signs = map(chr, [0x1680, 0x180E, *range(0x2000, 0x2070), *range(0x3000, 0x3100), 0xFEFF])
+    text = "".join(f"a {sign} b{sign}  c\n{sign}\n\n" for sign in signs) + "一句话。\n" * 500
+    ids, codes, _ = SegmentEncoder(vocabulary, keep=list).encode(Texts(pa.array([text])))
+    assert [[i for code in codes for i in ids[code]]] == vocabulary.load()([text])
+    assert tokenizer.endswith(".model") or max(map(len, ids)) < 30
+
+
 def test_odd_long_and_repeated_rows_are_counted_whole(frame, tokenizer):
     texts = [*ODD_TEXTS, prose(1, 30_000), "same", "same"]
     docs = frame("text string, N_TOKENS string, n_bytes int", [(t, None, 1) for t in texts])

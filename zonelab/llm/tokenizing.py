@@ -29,8 +29,12 @@ CALL_BYTES = 16 << 10
 REMEMBERED_SEGMENTS = 400_000
 REMEMBERED_LENGTH = 40
 
-# The last byte but one of each space beyond ASCII, and of the sign that sentencepiece has for one.
-WIDE_SPACE_BYTES = byte_set(b"\xc2\x80\x81\x96\x9a\xa0")
+# The two or three bytes of each space beyond ASCII, and of the sign that sentencepiece has for one.
+WIDE_SPACES = [
+    int.from_bytes(chr(code).encode())
+    for code in range(0x80, 0x3001)
+    if chr(code).isspace() or chr(code) in "\N{MONGOLIAN VOWEL SEPARATOR}▁"
+]
 
 # How byte-level BPE splits a text before it merges bytes.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -62,8 +66,9 @@ class Cuts(NamedTuple):
         possible = np.append(byte_set(self.at)[content], False)
         possible[texts.bounds] = possible[texts.bounds - 1] = False
         cuts = np.flatnonzero(possible)
-        last = content[cuts - 1]
-        cuts = cuts[np.where(last < 128, last > 32, ~WIDE_SPACE_BYTES[content[cuts - 2]])]
+        third, second, last = (content.take(cuts - n, mode="clip").astype(int) for n in (3, 2, 1))
+        character = np.where(second < 0xC0, third << 16, 0) | second << 8 | last
+        cuts = cuts[(last > ord(" ")) & ~np.isin(character, WIDE_SPACES)]
 
         filled = np.diff(texts.bounds) > 0
         starts = np.concatenate((texts.bounds[:-1][filled], cuts + self.swallows))
