@@ -51,7 +51,9 @@ def test_training_learns_from_neighbours_within_a_chain_only():
     features = np.random.default_rng(2).normal(size=(2000, 1))
     inputs = chains.with_neighbours(features)
     assert not inputs[::10, 1].any() and not inputs[9::10, 2].any()
-    (own, before, after, _), _ = chains.fit(inputs, (inputs[:, 1] > 0).astype(float), penalty=1)
+    weights, _ = chains.fit(inputs, (inputs[:, 1] > 0).astype(float), penalty=1)
+    assert chains.fields(features, weights) == pytest.approx(inputs @ weights)
+    own, before, after, _ = weights
     assert before > 10 * max(abs(own), abs(after))
 
 

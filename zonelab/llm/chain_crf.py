@@ -39,6 +39,16 @@ class Chains:
         after[self.followed] = features[self.followed + 1]
         return np.column_stack((features, before, after, np.ones(len(features))))
 
+    def fields(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """``with_neighbours(features) @ weights``, without building the wider matrix."""
+        fields, to_next, to_last = (
+            sum(column * weight for column, weight in zip(features.T, part))
+            for part in weights[:-1].reshape(3, -1)
+        )
+        fields[self.followed + 1] += to_next[self.followed]
+        fields[self.followed] += to_last[self.followed + 1]
+        return fields + weights[-1]
+
     def infer(self, fields: np.ndarray, coupling: float) -> Inference:
         """Run forward-backward. Messages are log-odds, so chains of any length stay in range."""
         forward = self._sweep(fields, coupling, self._firsts, 1)

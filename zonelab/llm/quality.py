@@ -38,8 +38,8 @@ class QualityModel(NamedTuple):
     def line_marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability that each line is good, given all lines of its document."""
         chains = Chains(bounds)
-        inputs = chains.with_neighbours((features - self.means) / self.spreads)
-        return chains.infer((inputs * self.weights).sum(axis=1), self.coupling).marginals
+        fields = chains.fields((features - self.means) / self.spreads, self.weights)
+        return chains.infer(fields, self.coupling).marginals
 
     def rate(self, texts: Texts) -> pa.Array:
         """The ratings of a batch of texts."""
