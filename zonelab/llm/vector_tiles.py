@@ -19,6 +19,9 @@ from zonelab.runtime import materialize_measuring
 # A task takes its tile in patches of so many queries by so many vectors, which fit a CPU's cache.
 PATCH_QUERIES, PATCH_VECTORS = 128, 2048
 
+# Beyond this, a task takes several tiles, one after the other.
+TASKS_PER_CORE = 16
+
 
 class Tiling(NamedTuple):
     """How a search is cut up.
@@ -68,6 +71,9 @@ def search_tiles(
         raise ValueError("A search needs k of at least 1 and a fan-in of at least 2")
     queries, blocks = _stage(queries, tiling.side_bytes, 1)
     corpus, shards = _stage(corpus, tiling.side_bytes, tiling.min_shards)
+    # A tile is few bytes and much arithmetic, so Spark must not merge tiles by their size.
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    tasks = min(blocks * shards, TASKS_PER_CORE * cores)
 
     def deal(side: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
         dealt = side.selectExpr(
@@ -77,9 +83,8 @@ def search_tiles(
             f"pmod(xxhash64(id), {own_parts}) AS {own}",
             f"explode(sequence(0L, {other_parts - 1}L)) AS {other}",
         )
-        # A tile is few bytes and much arithmetic, so Spark must not merge tiles by their size.
         keys = ["block", "shard", "length"]
-        return dealt.repartition(blocks * shards, *keys).groupBy(*keys)
+        return dealt.repartition(tasks, *keys).groupBy(*keys)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(block, shard.sort_by("id"), k, make_scorer)
