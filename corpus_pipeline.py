@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. To run all of them:
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data> <output>
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from zonelab.llm.secret_scan import redact_secrets
 from zonelab.llm.simhash import drop_near_duplicates
 from zonelab.llm.tokenizing import tokenizer_path
 from zonelab.runtime import output_folder
+from zonelab.settings import session_builder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +76,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    run(session_builder("corpus pipeline").getOrCreate(), *sys.argv[1:])
