@@ -54,6 +54,8 @@ def test_the_sample_corpus_meets_its_targets_in_the_jvm(spark, sample_dir):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result))
     report = result.collect()
     assert_sound_mix(docs.select("doc_id", "text", "source").collect(), report)
+    for source in result.groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect():
+        assert source.taken == pytest.approx(source.target, rel=0.01)
     again = mix_report(plan_mix(docs.repartition(7).drop("lang"), queries.SOURCE_WEIGHTS))
     assert sorted(again.collect()) == sorted(report)
 

@@ -22,6 +22,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A source is laid out in buckets of the square root of its rows, but no smaller ones than this.
 MIN_BUCKET_ROWS = 128
 
+# After so many sweeps, what a source still lacks is mostly less than one short document.
+FILLING_SWEEPS = 3
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -203,19 +206,22 @@ def _lay_out(sized: DataFrame) -> DataFrame:
 def _count_copies(laid_out: DataFrame) -> DataFrame:
     """Add ``copies``: one for each full pass over the source, and perhaps one for the last pass.
 
-    The last pass takes documents while they fit. The gap that it leaves is filled by the document
-    of the same bucket that matches it best, if that brings the source nearer to its target.
+    The last pass takes documents while they fit. In the bucket where it ends, a few more sweeps
+    pick up smaller ones, and the best match for what is left is taken if it narrows the miss.
     """
     in_bucket = "PARTITION BY source_rank, bucket"
-    best_match = f"row_number() OVER ({in_bucket} ORDER BY fits, abs(size - gap), place) = 1"
+    gap = F.expr(f"room - sum(if(taken, size, 0)) OVER ({in_bucket})")
+    offered = f"sum(if(taken OR size > gap, 0, size)) OVER ({in_bucket} ORDER BY place)"
+    best_match = f"row_number() OVER ({in_bucket} ORDER BY taken, abs(size - gap), place) = 1"
+
+    rows = laid_out.selectExpr(
+        "*", "coalesce(floor(try_divide(target, source_size)), 0) AS passes", "false AS taken"
+    ).selectExpr("*", "target - passes * source_size - bucket_start AS room")
+    for _ in range(FILLING_SWEEPS):
+        rows = rows.withColumn("gap", gap)
+        rows = rows.withColumn("taken", F.expr(f"taken OR greatest(size, {offered}) <= gap"))
     return (
-        laid_out.selectExpr("*", "coalesce(floor(try_divide(target, source_size)), 0) AS passes")
-        .selectExpr("*", "target - passes * source_size - start AS room")
-        .selectExpr(
-            "*",
-            "size <= room AS fits",
-            f"max(if(room > 0 AND room < size, room, 0)) OVER ({in_bucket}) AS gap",
-        )
+        rows.withColumn("gap", gap)
         .selectExpr("*", f"{best_match} AND abs(size - gap) < gap AS fills")
-        .selectExpr("*", "if(size > 0, passes + int(fits OR fills), 0) AS copies")
+        .selectExpr("*", "if(size > 0, passes + int(taken OR fills), 0) AS copies")
     )
