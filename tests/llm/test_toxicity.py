@@ -75,7 +75,7 @@ def test_the_innocent_words_of_a_much_copied_insult_are_not_listed(frame):
     innocent = "walnut harbor ledger"
     docs = [(n, f"{prose(n, 60)} {innocent if n < 3 else ''}") for n in range(400)]
     docs += [(400 + n, insulting(n, 60)) for n in range(40)]
-    docs += [(500 + n, f"{insulting(77, 60)} {innocent} {n}") for n in range(12)]
+    docs += [(500 + n, f"{insulting(77, 60)} {innocent} {n}") for n in range(60)]
     labels = frame(LABELS, [(n, int(n >= 400)) for n, _ in docs])
     terms = set(train_toxicity(frame(DOCS, docs), labels).lexicon.terms)
     assert terms >= set(INSULTS)

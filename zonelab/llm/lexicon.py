@@ -30,6 +30,10 @@ PRIOR_DOCUMENTS = 1.0
 MIN_LOG_ODDS, MIN_SUPPORT = 2.0, 5.0
 MIN_BLAME, BLAME_STEPS = 0.1, 20
 
+# Blame is shared as if each term also occurred in this share of further, clean documents. No number
+# of copies can then make a term certain.
+DOUBT = 0.1
+
 SEGMENTS_TYPE = "tokens long, segments array<struct<start: long, end: long, score: double>>"
 
 
@@ -136,7 +140,7 @@ def _blame(documents: np.ndarray, terms: np.ndarray, occurrences: np.ndarray) ->
     This fits a noisy-or model by expectation-maximization. A term that owes its odds to the company
     it keeps, such as any word of a toxic text with many near copies, loses blame at every step.
     """
-    exposure = occurrences + PRIOR_DOCUMENTS
+    exposure = (1 + DOUBT) * occurrences + PRIOR_DOCUMENTS
     blame = np.bincount(terms, minlength=len(exposure)) / exposure
     for _ in range(BLAME_STEPS):
         explained = -np.expm1(np.bincount(documents, np.log1p(-blame[terms])))
