@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -73,6 +74,16 @@ def test_no_documents_have_no_groups(frame):
     assert near_duplicate_groups(frame(DOCS, [])).collect() == []
 
 
+def test_a_third_of_all_rows_as_copies_is_spread_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = spark.range(0, 6000, 1, 40).selectExpr("id doc_id", "string(if(id % 3 = 0, 0, id)) text")
+    rows = near_duplicate_groups(docs).selectExpr("component_id", "spark_partition_id()").collect()
+    tasks = Counter(task for component_id, task in rows if component_id == 0)
+    assert tasks.total() == 2000
+    assert max(tasks.values()) < 700
+
+
 def test_crowded_cells_are_divided_without_losing_a_link(frame, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     chance, prints = random.Random(3), {0, 2**64 - 1, 2**63}

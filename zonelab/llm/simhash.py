@@ -10,9 +10,10 @@ cells. Two that differ in at most ``d`` bits agree on one of any ``d + 1`` disjo
 and so meet in a cell. A crowded cell is divided again in the same way, which loses no link.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from zonelab.llm.batches import Texts, group_numbers, text_function, whole_groups
 from zonelab.llm.columns import fetch_rows, row_key, whole_text
 from zonelab.llm.components import LINK_SCHEMA, Forest, connected_components
+from zonelab.operators.joins import NARROW_ROW_BYTES, join_lookup, task_bucket
 from zonelab.runtime import materialize, materialize_measuring
 
 SEED = 42
@@ -31,6 +33,8 @@ PIVOTS = 32
 # The most fingerprints that are searched as one cell. Results do not depend on it.
 CELL_ROWS = 512
 
+# A long text is taken in parts that end with a word, and few enough votes to count in 16 bits.
+TEXT_PART = re.compile(rb".{1,250000}\S*", re.DOTALL)
 SHINGLES_AT_ONCE = 50_000
 
 
@@ -46,7 +50,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and the
     component is named by the smallest id that can be reached through links. Copies are merged by
-    partial aggregation before the search, so it sees each fingerprint once.
+    partial aggregation before the search, so it sees each fingerprint once, and they get their
+    component through a salted join.
 
     Texts of any length are read whole. Null, empty and blank ones have fingerprint zero, and are
     linked like any other. Repeated rows and ids each give a row; a shared id is no link. A null id
@@ -54,8 +59,8 @@ def near_duplicate_groups(
     gives an empty result.
     """
     prints = _fingerprints(docs, id_column, text_column, shingle_words)
-    leaders = materialize(_leaders(prints, max_distance, cell_rows))
-    return prints.join(leaders, "fingerprint").selectExpr(
+    leaders = _leaders(prints, max_distance, cell_rows).withColumn("salt", F.explode("salts"))
+    return prints.join(leaders, ["fingerprint", "salt"]).selectExpr(
         "row_key.id AS doc_id", "fingerprint", "leader.id AS component_id"
     )
 
@@ -85,15 +90,12 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     """
 
     def fingerprint(content: bytes) -> bytes:
-        words = content.lower().split()
-        shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-        shingles = map(b" ".join, zip(*shifted))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-        votes = np.zeros(64, np.int64)
-        for first in range(0, len(hashes), SHINGLES_AT_ONCE):
-            bits = np.unpackbits(hashes[first : first + SHINGLES_AT_ONCE].view(np.uint8))
-            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        return np.packbits(2 * votes > len(hashes)).tobytes()
+        hashes = map(xxhash.xxh64_intdigest, _shingles(content, shingle_words), repeat(SEED))
+        votes, voters = np.zeros(64, np.int64), 0
+        while len(some := np.fromiter(islice(hashes, SHINGLES_AT_ONCE), np.uint64)):
+            votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+            voters += len(some)
+        return np.packbits(2 * votes > voters).tobytes()
 
     def fingerprints(texts: Texts) -> pa.Array:
         contents = texts.strings.cast(pa.large_binary()).to_pylist()
@@ -149,23 +151,34 @@ def surviving_pairs(
         yield order[kept], order[kept + step]
 
 
+def _shingles(content: bytes, length: int) -> Iterator[bytes]:
+    """A text's shingles, made as they are needed."""
+    words = chain.from_iterable(part[0].lower().split() for part in TEXT_PART.finditer(content))
+    first = list(islice(words, length))
+    copies = tee(chain(first, words), len(first))
+    return map(b" ".join, zip(*(islice(copy, skip, None) for skip, copy in enumerate(copies))))
+
+
 def _fingerprints(
     docs: DataFrame, id_column: str, text_column: str, shingle_words: int
 ) -> DataFrame:
     keyed = docs.select(row_key(id_column).alias("row_key"), whole_text(text_column).alias("text"))
-    fingerprint = simhash(F.col("text"), shingle_words)
-    return materialize(keyed.select("row_key", fingerprint.alias("fingerprint")))
+    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
+    return materialize(keyed.select("row_key", fingerprint, F.expr(task_bucket()).alias("salt")))
 
 
 def _leaders(prints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
-    """For each fingerprint, the first row of its component, and whether that is one of its own."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("row_key").alias("first")))
+    """Per fingerprint: its rows' salts, its component's first row, and if that is its own."""
+    copies = prints.groupBy("fingerprint")
+    distinct = materialize(
+        copies.agg(F.min("row_key").alias("first"), F.collect_set("salt").alias("salts"))
+    )
     links = link_fingerprints(distinct.select("fingerprint"), max_distance, cell_rows)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     firsts = roots.join(distinct, "fingerprint").groupBy("root").agg(F.min("first").alias("least"))
     linked = roots.join(materialize(firsts), "root")
     return distinct.join(linked, "fingerprint", "left").selectExpr(
-        "fingerprint", "coalesce(least, first) AS leader", "coalesce(least = first, true) AS leads"
+        "fingerprint", "salts", "nvl(least, first) AS leader", "nvl(least = first, true) AS leads"
     )
 
 
@@ -180,12 +193,14 @@ def _deal_into_cells(distinct: DataFrame, max_distance: int, cell_rows: int) ->
         dealt = pending.selectExpr("fingerprint", f"explode(map({finer})[mask]) AS mask")
         dealt = dealt.selectExpr("mask", "fingerprint & mask AS cell", "fingerprint")
         crowded, seen = materialize_measuring(
-            dealt.groupBy(*keys).count().where(F.col("count") > limit), masks="collect_set(mask)"
+            dealt.groupBy(*keys).count().where(F.col("count") > limit),
+            masks="collect_set(mask)",
+            bytes=f"count(*) * {NARROW_ROW_BYTES}",
         )
         if not (masks := seen["masks"]):
             return reduce(DataFrame.unionByName, settled, dealt)
-        settled.append(dealt.join(crowded, keys, "left_anti"))
-        pending = materialize(dealt.join(crowded, keys, "left_semi"))
+        settled.append(join_lookup(dealt, crowded, keys, "left_anti", seen["bytes"]))
+        pending = materialize(join_lookup(dealt, crowded, keys, "left_semi", seen["bytes"]))
 
 
 def _finer_masks(mask: int, parts: int) -> str:
