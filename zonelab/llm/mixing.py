@@ -85,7 +85,7 @@ def plan_mix(
                    -1 - bucket)"""
     return (
         copies.selectExpr("*", f"{block} AS block")
-        .join(deal_blocks(sources, shards, seed), ["source_rank", "block"], "left")
+        .join(deal_blocks(sources, shards, seed).hint("merge"), ["source_rank", "block"], "left")
         .selectExpr(
             "row_key",
             "struct(source_rank, bucket, place) AS position",
@@ -195,7 +195,7 @@ def _lay_out(sized: DataFrame) -> DataFrame:
     )
     in_bucket = Window.partitionBy(*keys).orderBy("chance", "row_key")
     so_far = F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    return bucketed.join(bucket_starts, keys).withColumns(
+    return bucketed.join(bucket_starts.hint("merge"), keys).withColumns(
         {
             "start": F.col("bucket_start") + so_far - F.col("size"),
             "place": F.row_number().over(in_bucket),
