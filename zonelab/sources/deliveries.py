@@ -40,7 +40,9 @@ def load_deliveries(
     many of these are ``unconverted_values`` that the file had but the schema cannot hold.
     """
     footers = read_footers(spark, source)
-    rows, unusable = _read_files(footers, schema, required)
+    by_types = footers.where("error IS NULL").groupBy("column_types").agg(F.collect_list("uri"))
+    groups = {types: set(uris) for types, uris in by_types.collect()}
+    rows, unusable = _read_groups(spark, groups, schema, required, verified=False)
     values = [name for name in rows.columns if name not in ("uri", "unconverted")]
     decoded = rows.groupBy("uri").agg(
         F.count("*").alias("decoded"),
@@ -53,7 +55,7 @@ def load_deliveries(
         .join(decoded, "uri", "left")
         .fillna(0, decoded.columns[1:])
         .withColumn("error", F.expr(f"coalesce(error, type_error, {torn})")),
-        failed="count(error)",
+        failed="collect_set(if(error IS NULL, NULL, uri))",
         unconverted="sum(if(error IS NULL, unconverted_values, 0))",
     )
 
@@ -64,11 +66,12 @@ def load_deliveries(
         *(f"if(error IS NULL, {figure}, NULL) AS {figure}" for figure in figures),
         "error",
     )
-    if seen["failed"]:
-        log.warning("Skipped %d files; see %s", seen["failed"], status_path)
+    if failed := set(seen["failed"]):
+        log.warning("Skipped %d files; see %s", len(failed), status_path)
     if seen["unconverted"]:
         log.warning("Loaded %d values as null; see %s", seen["unconverted"], status_path)
-    sound, _ = _read_files(files, schema, required, verified=True)
+    groups = {types: uris - failed for types, uris in groups.items() if uris - failed}
+    sound, _ = _read_groups(spark, groups, schema, required, verified=True)
     loaded, stored_status = run_together(
         spark,
         lambda: save_table(sound.select(values), folder, table),
@@ -77,16 +80,20 @@ def load_deliveries(
     return loaded, stored_status
 
 
-def _read_files(
-    files: DataFrame, schema: str, required: Sequence[str], *, verified: bool = False
+def _read_groups(
+    spark: SparkSession,
+    groups: dict[str, set[str]],
+    schema: str,
+    required: Sequence[str],
+    *,
+    verified: bool,
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of the files without an error, and a ``type_error`` for unusable ``column_types``.
+    """The rows of files grouped by ``column_types``, and a ``type_error`` for each unusable group.
 
     Until the files are ``verified``, a scan passes over damage instead of failing on it.
     """
-    spark, scans, unusable = files.sparkSession, [], []
-    groups = files.where("error IS NULL").groupBy("column_types").agg(F.collect_list("uri"))
-    for types, uris in groups.collect():
+    scans, unusable = [], []
+    for types, uris in groups.items():
         try:
             usable = _usable_types(json.loads(types), schema, required)
             scans.append(_scan(spark, uris, usable, schema, verified))
@@ -111,7 +118,7 @@ def _usable_types(types: dict[str, str], schema: str, required: Sequence[str]) -
 
 
 def _scan(
-    spark: SparkSession, uris: Sequence[str], types: dict[str, str], schema: str, verified: bool
+    spark: SparkSession, uris: set[str], types: dict[str, str], schema: str, verified: bool
 ) -> DataFrame:
     """Files of the same types under the schema, with ``uri`` and the count ``unconverted``."""
     stored = (f"{name} {kind.replace(NANOSECONDS, 'bigint')}" for name, kind in types.items())
