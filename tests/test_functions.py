@@ -108,7 +108,8 @@ lattice = st.lists(st.tuples(st.integers(-4, 4), st.integers(-4, 4)), min_size=1
 @given(points=lattice, centers=lattice)
 @settings(deadline=None, database=None)
 def test_the_first_of_equally_near_centers_wins(points, centers):
-    slots, squared = vectors.nearest(np.array(points, float).T, np.array(centers, float).T)
+    gap = vectors.flat_gap(1, 1)
+    slots, squared = vectors.nearest(np.array(points, float).T, np.array(centers, float).T, gap)
     gaps = brute_force.squared_gaps(points, centers, 1)
     assert slots.tolist() == gaps.argmin(axis=1).tolist()
     assert squared.tolist() == gaps.min(axis=1).tolist()
