@@ -20,7 +20,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=text)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            kind = int if parameter.annotation is int else str
+            kind = int if parameter.annotation in (int, int | None) else str
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=kind)
             else:

@@ -16,6 +16,7 @@ from zonelab.plans import (
     network,
     saved_plans,
     trip_clusters,
+    trip_study,
     trips,
     upserts,
     zoning_study,
@@ -47,6 +48,7 @@ _JOBS = (
     dispatch.baseline_choice,
     dispatch.daily_dispatch_gain,
     dispatch.zone_dispatch_gain,
+    dispatch.zone_handover,
     dispatch.zone_snap_error,
     trip_clusters.standardize_pickups,
     trip_clusters.cluster_stats,
@@ -69,11 +71,13 @@ _JOBS = (
     demand_models.demand_linear_onehot,
     demand_models.demand_boosted,
     demand_models.demand_model_comparison,
+    demand_models.saved_model_forecast,
     demand_models.predict_demand,
     demand_models.linear_weights,
     demand_models.feature_importance,
     demand_models.demand_forecast_ahead,
     demand_models.demand_baseline_scores,
+    trip_study.trip_study_run,
     era_tables.zone_centroids,
     era_tables.points_to_zones,
     era_tables.harmonized_feeds,

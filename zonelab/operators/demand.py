@@ -36,6 +36,23 @@ def cell_demand(trips: DataFrame, *by: str) -> DataFrame:
     return _count_by(timed(trips), *cell, *CALENDAR_KEYS, *by, name="trip_count")
 
 
+def month_slots(demand: DataFrame, month: int) -> DataFrame:
+    """Every hour and weekday of a month, for each cell that has demand in any month.
+
+    ``past_trips`` is the slot's count in the demand table, or null if it has none.
+    """
+    slots = (
+        demand.select("lat_bucket", "lon_bucket")
+        .distinct()
+        .selectExpr("*", "explode(sequence(0L, 23L)) AS pickup_hour")
+        .selectExpr("*", "explode(sequence(1L, 7L)) AS pickup_dow")
+        .withColumn("pickup_month", F.lit(month).cast("bigint"))
+    )
+    past = demand.where(F.col("pickup_month") == month)
+    counts = past.select(*DEMAND_KEYS, F.col("trip_count").alias("past_trips"))
+    return slots.join(counts, list(DEMAND_KEYS), "left")
+
+
 def route_volumes(trips: DataFrame, *by: str, min_trips: int = 1) -> DataFrame:
     """``trip_volume`` per ordered pair of cells that has at least ``min_trips`` trips."""
     return _count_by(trips, *by, *_ROUTE, name="trip_volume").where(f"trip_volume >= {min_trips}")

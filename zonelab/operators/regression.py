@@ -124,11 +124,22 @@ def load_model(folder: str, name: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/models/{name}")
 
 
-def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """The rows with the model's ``prediction``; none if there was nothing to train a model on."""
+def predict(model: PipelineModel | None, rows: DataFrame, name: str = "prediction") -> DataFrame:
+    """The rows with the model's value as ``name``; none if there was nothing to train a model on.
+
+    The value is null where a feature is null or not finite. It replaces a column of the same name,
+    and all other columns stay as they are.
+    """
     if model is None:
-        return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
-    return model.transform(rows).select(*rows.columns, "prediction")
+        return rows.limit(0).withColumn(name, F.lit(None).cast("double"))
+    complete = " AND ".join(f"abs({feature}) < double('inf')" for feature in FEATURES)
+    inputs = rows.selectExpr(
+        "struct(*) AS given",
+        f"{complete} AS complete",
+        *(f"if({complete}, {feature}, 0) AS {feature}" for feature in FEATURES),
+    )
+    scored = F.col("given").withField(name, F.when(F.col("complete"), F.col("prediction")))
+    return model.transform(inputs).select(scored.alias("scored")).select("scored.*")
 
 
 def regression_scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,12 +1,13 @@
 """Jobs that train, save, compare and explain models of demand per cell and hour."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelab.operators.demand import cell_demand
+from zonelab.operators.demand import cell_demand, month_slots
 from zonelab.operators.regression import (
     compare_models,
     fit_boosted,
@@ -22,10 +23,11 @@ from zonelab.operators.regression import (
     training_rows,
     weights_of,
 )
+from zonelab.plans.grid import zone_demand
 from zonelab.plans.trips import read_trips
 from zonelab.runtime import materialize, output_folder, run_together
 from zonelab.sources.documents import write_report
-from zonelab.sources.inputs import WithPublished
+from zonelab.sources.inputs import WithPublished, read_input
 
 LINEAR, CATEGORICAL, BOOSTED = "1_linear_numeric", "2_linear_categorical", "3_boosted_tree"
 FORECAST = "forecast_ahead"
@@ -37,8 +39,17 @@ TRAINERS = {
     FORECAST: fit_boosted,
 }
 
+# The models that are compared, and the column of each in a forecast.
+COMPARED = {
+    LINEAR: "linear_prediction",
+    CATEGORICAL: "onehot_prediction",
+    BOOSTED: "boosted_prediction",
+}
+
 LAST_HISTORY_MONTH = 9
 
+Models = Mapping[str, PipelineModel | None]
+
 
 def _read_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     if isinstance(data_dir, WithPublished):
@@ -64,6 +75,23 @@ def _train(name: str, rows: DataFrame, folder: str | None = None) -> PipelineMod
     return model if folder is None else save_model(model, folder, name)
 
 
+def _train_compared(split: DataFrame, folder: str) -> Models:
+    trainings = (partial(_train, name, training_rows(split), folder) for name in COMPARED)
+    return dict(zip(COMPARED, run_together(split.sparkSession, *trainings)))
+
+
+def _publish_explanations(spark: SparkSession, models: Models, folder: str) -> None:
+    weights, importances = weights_of(spark, models[LINEAR]), importances_of(spark, models[BOOSTED])
+    write_report(weights, folder, "linear_weights.json", "weight_rank")
+    write_report(importances, folder, "feature_importance.json", "importance_rank")
+
+
+def _coming_month(spark: SparkSession, data_dir: str) -> int:
+    """The month after the feed's latest delivery, or January if there was none."""
+    latest = read_input(spark, data_dir, "raw_trips").agg(F.max("file_month")).first()[0]
+    return int(latest[-2:]) % 12 + 1 if latest else 1
+
+
 def _model_to_explain(name: str, spark: SparkSession, data_dir: str) -> PipelineModel | None:
     if isinstance(data_dir, WithPublished):
         return load_model(data_dir.output_dir, name)
@@ -99,16 +127,37 @@ def demand_model_comparison(
 ) -> DataFrame:
     """Train and save the three models, score them on one hold-out, and publish what they learn."""
     folder, split = output_folder(spark, output_dir), _random_split(spark, data_dir)
-    names = (LINEAR, CATEGORICAL, BOOSTED)
-    trainings = (partial(_train, name, training_rows(split), folder) for name in names)
-    models = dict(zip(names, run_together(spark, *trainings)))
-
-    weights, importances = weights_of(spark, models[LINEAR]), importances_of(spark, models[BOOSTED])
-    write_report(weights, folder, "linear_weights.json", "weight_rank")
-    write_report(importances, folder, "feature_importance.json", "importance_rank")
+    models = _train_compared(split, folder)
+    _publish_explanations(spark, models, folder)
     return compare_models(models, split)
 
 
+def saved_model_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: int | None = None
+) -> DataFrame:
+    """Forecast a month's demand for every known cell, hour and weekday with the saved models.
+
+    The month is the one after the latest delivery unless it is given. A run that starts from the
+    feed first publishes the demand table and the three models. One that starts from a published
+    folder trains nothing, and needs no feed if the month is given.
+    """
+    if month is not None and not 1 <= month <= 12:
+        raise ValueError(f"A month is a number from 1 to 12, not {month}")
+    folder = output_folder(spark, output_dir)
+    if not isinstance(data_dir, WithPublished):
+        _train_compared(split_demand(zone_demand(spark, data_dir, folder)), folder)
+        data_dir = WithPublished(data_dir, folder)
+
+    demand = _read_demand(spark, data_dir)
+    trained = not demand.isEmpty()
+    models = {name: load_model(data_dir.output_dir, name) if trained else None for name in COMPARED}
+    _publish_explanations(spark, models, folder)
+    forecast = month_slots(demand, month or _coming_month(spark, data_dir))
+    for name, column in COMPARED.items():
+        forecast = predict(models[name], forecast, column)
+    return forecast
+
+
 def predict_demand(
     spark: SparkSession, rows_dir: str, published_dir: str, model: str = BOOSTED
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from zonelab.operators.gain import (
     with_dispatch_distances,
     with_headline,
 )
+from zonelab.operators.handover import handover_shares
 from zonelab.operators.trips import timed
 from zonelab.plans.trips import read_trips
 from zonelab.runtime import output_folder
@@ -64,6 +65,14 @@ def zone_dispatch_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return gain_by_zone(read_trips(spark, data_dir), zones, read_trip_layouts(spark, data_dir))
 
 
+def zone_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each morning zone's trips divide among the zones of their own period.
+
+    If most stay together although the centers drift, that explains a small gain.
+    """
+    return handover_shares(read_trips(spark, data_dir), read_trip_layouts(spark, data_dir))
+
+
 def zone_snap_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what is lost when zone centroids stand in for pickups, as in the era comparison."""
     zones = read_input(spark, data_dir, "taxi_zones")

@@ -73,7 +73,12 @@ class ZoningStudy:
 
 
 def run_zoning_study(
-    spark: SparkSession, trips_dir: str, output_dir: str, k: int | None = ZONE_COUNT
+    spark: SparkSession,
+    trips_dir: str,
+    output_dir: str,
+    k: int | None = ZONE_COUNT,
+    *,
+    reuse: bool = True,
 ) -> ZoningStudy:
     """Run the study on a Parquet folder of labeled trips, or finish a run that was stopped.
 
@@ -82,14 +87,17 @@ def run_zoning_study(
 
     A period's centroid document is written last, so it alone marks the period as finished. It is
     reused, and the period's files are left untouched, if it has the same ``k`` or none is fixed.
+    Without ``reuse``, what earlier runs saved plays no part.
     """
     trips = read_labeled_trips(spark, trips_dir)
     saved = parse_layouts(read_period_layouts(spark, output_dir)).where(reuse_status(k) == REUSE)
-    reused = [row.time_period for row in saved.select("time_period").collect()]
+    reused = [row.time_period for row in saved.select("time_period").collect()] if reuse else []
     pending = [period for period in PERIODS if period not in reused]
-    _fit_and_publish(trips.where(F.col("time_period").isin(pending)), output_dir, k)
+    fitted = _fit_and_publish(trips.where(F.col("time_period").isin(pending)), output_dir, k)
 
-    published = layout_entries(parse_layouts(read_period_layouts(spark, output_dir)), BY_PERIOD)
+    is_current = F.col("time_period").isin(reused + fitted)
+    current = read_period_layouts(spark, output_dir).where(is_current)
+    published = layout_entries(parse_layouts(current), BY_PERIOD)
     centers = materialize(published.dropna(subset=["cluster_id", "centroid_lat", "centroid_lon"]))
     study = ZoningStudy(output_dir, centers, materialize(dispatch_gain(trips, centers)), reused)
     write_routing_summary(study.gain, output_dir, BASELINE_PERIOD)
@@ -99,15 +107,17 @@ def run_zoning_study(
     return study
 
 
-def _fit_and_publish(trips: DataFrame, folder: str, k: int | None) -> None:
+def _fit_and_publish(trips: DataFrame, folder: str, k: int | None) -> list[str]:
+    """Fit and publish the periods that have trips, and return their names."""
     points = pickup_points(trips)
     scaling = measure_scaling(points, BY_PERIOD)
     if not scaling.planes:
-        return
+        return []
     zone_counts = _sweep(points, scaling, folder) if k is None else [k]
     fits = standardized_kmeans(points, scaling, zone_counts)
     stats = publish_clusters(trips, center_rows(fits, *BY_PERIOD), scaling, folder)
     write_period_layouts(stats.join(fits.select("time_period", "k"), "time_period"), folder)
+    return [period for (period,) in scaling.planes]
 
 
 def _sweep(points: DataFrame, scaling: Scaling, folder: str) -> Mapping[Group, Sequence[int]]:
