@@ -1,5 +1,7 @@
 """Token counts and segmented encoding against the libraries on whole texts."""
 
+import re
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from tests.llm.corpus import DOCS, ODD_TEXTS, plan_of, prose
 from zonelab.llm import queries
 from zonelab.llm.batches import Texts, balanced_slices
 from zonelab.llm.token_counts import count_tokens
-from zonelab.llm.tokenizing import SegmentEncoder, Vocabulary, tokenizer_path
+from zonelab.llm.tokenizing import SIGN_BORDER, SegmentEncoder, Vocabulary, tokenizer_path
 
 FRAGMENTS = [*" \n\t\r'sa.1Z", "  ", "'ll", "<|endoftext|>", *"é\u0301  ▁Σ"]
 
@@ -52,6 +54,35 @@ def test_no_kind_of_space_before_a_cut_changes_the_ids(tokenizer):
     assert tokenizer.endswith(".model") or max(map(len, ids)) < 30
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_no_cut_before_a_sign_changes_the_ids(name):
+    whole = Vocabulary.read(tokenizer_path(name)).load()
+    fragments = [*FRAGMENTS, "<|startoftext|>", *'!"#%&()*+,/:;=?{}-、。，あ你\u0338\u3099']
+
+    @given(st.lists(st.sampled_from(fragments), min_size=20).map("".join))
+    @settings(max_examples=500, deadline=None)
+    def check(text):
+        assert [sum(whole(re.split(SIGN_BORDER, text)), [])] == whole([text])
+
+    check()
+
+
+def test_long_stretches_without_white_space_are_encoded_in_parts(tokenizer, monkeypatch):
+    vocabulary, lengths = Vocabulary.read(tokenizer), []
+    whole = vocabulary.load()
+
+    def watched(strings: list[str]) -> list[list[int]]:
+        lengths.extend(map(len, strings))
+        return whole(strings)
+
+    monkeypatch.setattr(Vocabulary, "load", lambda _: watched)
+    minified = "".join(f'f{n}(a,"it\'s");<|endoftext|>' for n in range(3000))
+    text = f"before {minified} between {'一句话，又一句。' * 5000} after"
+    ids, codes, _ = SegmentEncoder(vocabulary, keep=list).encode(Texts(pa.array([text])))
+    assert [[i for code in codes for i in ids[code]]] == whole([text])
+    assert (max(lengths) < 5000) == tokenizer.endswith(".json")
+
+
 def test_odd_long_and_repeated_rows_are_counted_whole(frame, tokenizer):
     texts = [*ODD_TEXTS, prose(1, 30_000), "same", "same"]
     docs = frame("text string, N_TOKENS string, n_bytes int", [(t, None, 1) for t in texts])

@@ -43,7 +43,8 @@ def pack_documents(
     streams through the tokenizer once; a document's ids, followed by ``end_id``, go on where those
     of its neighbour ended. Only the last sequence of a range can be short. The order of documents
     is fixed by the seed, but Spark samples the borders of the ranges, so where sequences begin may
-    differ from one run to the next. A task that is lost and run again gives the same pieces.
+    differ from one run to the next: store the pieces before deriving several results from them.
+    A task that is lost and run again gives the same pieces.
 
     There is a row for each piece:
 

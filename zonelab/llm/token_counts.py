@@ -20,7 +20,8 @@ def count_tokens(
     ``tokenizer`` is the path of a tokenizers or sentencepiece file. No special token is added, and
     special strings within a text count as the library counts them by default. Rows are taken in
     batches of ``batch_bytes``, and texts are split at boundaries that cannot change their tokens,
-    so a long text is counted whole in little memory. A stretch without white space is never split.
+    so a long text is counted whole in little memory. A stretch without white space is split before
+    signs where the tokenizer allows it, which sentencepiece does not.
 
     A null or empty text has no bytes and no tokens. Every row is counted on its own, also if it is
     repeated or its other columns are null, and an empty table stays empty. The new columns replace

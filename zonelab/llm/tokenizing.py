@@ -1,13 +1,16 @@
 """Encoding texts with a public tokenizer, segment by segment.
 
-Texts are cut where the tokenizer cuts them anyway: between a word and the white space after it.
-A text of any length then reaches the tokenizer in small parts, and a task encodes a common segment
-only once. The ids are those that the library gives for the whole text.
+Texts are cut where the tokenizer cuts them anyway: between a word and the white space after it,
+and in long stretches without any, between a word and a sign. A text of any length then reaches the
+tokenizer in small parts, and a task encodes a common segment only once. The ids are those that the
+library gives for the whole text.
 """
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -46,6 +49,15 @@ PLAIN_SEGMENT = (
     r"{1,60}$"
 )
 
+# Between a letter or digit and a sign, as minified code, data and East Asian prose have often.
+# Signs that occur in the names of special tokens are not among them.
+SIGN_BORDER = (
+    r"(?<=[0-9A-Za-z\u3041-\u3096\u4e00-\u9fa5])"
+    r"""(?=[\t\r!"#%&()*+,./:;=?{}、。，-])"""
+)
+LONG_SEGMENT_PART = re.compile(rf".{{4096,}}?{SIGN_BORDER}|.+", re.DOTALL)
+SIGN_PROBE = 'f(a1,"b");x=3.14+y/2-z?q={k:v}\tIt\'s\r\n你好，世界。<|endoftext|>c!!'
+
 # A way to cut is used only if it leaves the ids of these texts unchanged.
 PROBES = (
     "It's 12 o'clock.\nWe're done,  aren't we ?\n\n\tYes \n no ",
@@ -131,7 +143,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class SegmentEncoder:
     """Encodes the batches of one task. ``keep`` says what is kept of a segment's ids."""
 
-    def __init__(self, vocabulary: Vocabulary, keep: Callable[[list[int]], object]):
+    def __init__(self, vocabulary: Vocabulary, keep: Callable[[Sequence[int]], object]):
         self._encode = vocabulary.load()
         self._encode_plain = vocabulary.load_ranks() if vocabulary.ranks else self._encode
         if self._encode_plain([PROBES[0]]) != self._encode([PROBES[0]]):
@@ -139,6 +151,8 @@ class SegmentEncoder:
         self._keep = keep
         self._remembered = {}
         self.cuts = next(cuts for cuts in WAYS_TO_CUT if self._is_safe(cuts))
+        in_parts = self._encode_parts(re.split(SIGN_BORDER, SIGN_PROBE))
+        self.cuts_at_signs = in_parts == self._encode_parts([SIGN_PROBE])
 
     def encode(self, texts: Texts) -> tuple[list, np.ndarray, np.ndarray]:
         """The results for the different segments, which one each segment has, and texts' bounds."""
@@ -156,6 +170,9 @@ class SegmentEncoder:
     def _learn(self, segments: pa.Array, encode: Encode) -> Iterator:
         for rows in balanced_slices(segments, CALL_BYTES):
             strings = segments[rows].to_numpy(zero_copy_only=False).tolist()
+            if len(strings[0]) > CALL_BYTES and self.cuts_at_signs:
+                yield self._keep(self._encode_parts(LONG_SEGMENT_PART.findall(strings[0])))
+                continue
             results = list(map(self._keep, encode(strings)))
             if len(self._remembered) < REMEMBERED_SEGMENTS:
                 self._remembered.update(
@@ -163,6 +180,12 @@ class SegmentEncoder:
                 )
             yield from results
 
+    def _encode_parts(self, parts: Iterable[str]) -> Sequence[int]:
+        ids = array("I")
+        for part in parts:
+            ids.extend(self._encode([part])[0])
+        return ids
+
     def _is_safe(self, cuts: Cuts) -> bool:
         texts = Texts(pa.array(PROBES))
         segments, codes = texts.distinct(*cuts.segments(texts))
