@@ -4,14 +4,17 @@ A pass applies a NumPy ``measure`` to a model and each block of its group's poin
 the answers. Only models, such as a few centers, and their answers ever leave the executors.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,6 +26,11 @@ Group = tuple
 # Models are sent to every task in each pass, so their centers are limited to this many in all.
 MAX_MODEL_ROWS = 1_000_000
 
+# No step of a pass combines more than this many answers of one model.
+FAN_IN = 32
+
+_ANSWERS = "model_no bigint, part bigint, answer array<double>"
+
 
 class Block(NamedTuple):
     """Some points of one group: a row of latitudes over a row of longitudes, and their weights."""
@@ -87,7 +95,7 @@ class TaskPoints:
 
 @dataclass(frozen=True)
 class SpreadPoints:
-    """Points of any number, left in their partitions. A pass is one Spark job.
+    """Points of any number, left in their partitions. A pass is one Spark action.
 
     Nothing but the answers is shuffled, so it does not matter how large a group is.
     """
@@ -111,21 +119,34 @@ class SpreadPoints:
             yield replace(self, rows=rows, read_blocks=_unpack)
 
     def total(self, measure: Measure, models: Sequence[Model]) -> list[np.ndarray]:
-        sums = (
-            self._per_partition(measure, models, np.add)
-            .selectExpr("model_no", "posexplode(answer)")
-            .groupBy("model_no", "pos")
-            .sum("col")
-        )
-        totals = [[] for _ in models]
-        for model_no, _, value in sorted(sums.collect()):
-            totals[model_no].append(value)
-        return [np.array(values) for values in totals]
+        return self._reduce(measure, models, np.add)
 
     def least(self, measure: Measure, models: Sequence[Model]) -> list[np.ndarray]:
-        answers = self._per_partition(measure, models, lambda a, b: min(a, b, key=tuple))
-        best = dict(answers.groupBy("model_no").agg(F.min("answer")).collect())
-        return [np.array(best[model_no]) for model_no in range(len(models))]
+        return self._reduce(measure, models, partial(min, key=tuple))
+
+    @cached_property
+    def _partitions(self) -> int:
+        return self.rows.rdd.getNumPartitions()
+
+    def _reduce(
+        self, measure: Measure, models: Sequence[Model], combine: Callable
+    ) -> list[np.ndarray]:
+        """Combine the partitions' answers along a tree, in an order that retries do not change."""
+
+        def merge(key: tuple, rows: pa.Table) -> pa.Table:
+            answer = reduce(combine, rows.sort_by("part")["answer"].to_numpy())
+            return pa.table({"model_no": [key[0]], "part": [key[1]], "answer": [answer]})
+
+        answers, parts = self._per_partition(measure, models, combine), self._partitions
+        while parts > FAN_IN:
+            parts = math.ceil(parts / FAN_IN)
+            parents = answers.withColumn("part", F.expr(f"part div {FAN_IN}"))
+            answers = parents.groupBy("model_no", "part").applyInArrow(merge, _ANSWERS)
+
+        top, found = answers.toArrow().sort_by("part"), [[] for _ in models]
+        for model_no, answer in zip(top["model_no"].to_pylist(), top["answer"].to_numpy()):
+            found[model_no].append(answer)
+        return [reduce(combine, own) if own else np.empty(0) for own in found]
 
     def _per_partition(
         self, measure: Measure, models: Sequence[Model], combine: Callable
@@ -142,9 +163,11 @@ class SpreadPoints:
                     answer, known = measure(model, block).ravel(), answers.get(model_no)
                     answers[model_no] = answer if known is None else combine(known, answer)
             if answers:
-                yield pa.record_batch({"model_no": list(answers), "answer": list(answers.values())})
+                part = [TaskContext.get().partitionId()] * len(answers)
+                columns = {"model_no": [*answers], "part": part, "answer": [*answers.values()]}
+                yield pa.record_batch(columns)
 
-        return self.rows.mapInArrow(measure_blocks, "model_no bigint, answer array<double>")
+        return self.rows.mapInArrow(measure_blocks, _ANSWERS)
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
