@@ -1,11 +1,15 @@
-"""Passes over spread points, whose answers are combined along a tree."""
+"""Passes over spread points: how their answers are combined, and that none is made twice."""
 
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from zonelab.operators.clustering.membership import assign_clusters, summarize_clusters
 from zonelab.operators.clustering.points import SpreadPoints
+from zonelab.operators.nearest import CenterIndex
+from zonelab.plans.trips import read_trips
+from zonelab.sources.inputs import read_trip_layouts
 
 
 @pytest.mark.parametrize("fan_in", [2, 32])
@@ -18,3 +22,9 @@ def test_a_tree_of_any_depth_gives_the_answers_of_all_points(spark, monkeypatch,
         least = points.least(lambda _, block: np.flip(block.positions[:, -1]), models)
     assert list(map(list, totals)) == [[250_000, -125_000], [], [249_500, -124_750]]
     assert list(map(list, least)) == [[-499.5, 999], [], [-499, 998]]
+
+
+def test_cluster_statistics_search_each_trip_once(spark, town_dir, capsys):
+    index = CenterIndex(read_trip_layouts(spark, town_dir), ["time_period"])
+    summarize_clusters(assign_clusters(read_trips(spark, town_dir), index)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -25,16 +25,17 @@ def assign_clusters(trips: DataFrame, index: CenterIndex) -> DataFrame:
 
 def summarize_clusters(assigned: DataFrame) -> DataFrame:
     """Size, mean distance, mean fare and mean position of each period's non-empty clusters."""
+    # A filter on the id would be pushed below the search, and make Spark run it twice.
     return (
-        assigned.where("cluster_id IS NOT NULL")
-        .groupBy("time_period", "cluster_id")
+        assigned.groupBy("time_period", "cluster_id")
         .agg(
-            F.expr("count(*) AS trip_count"),
+            F.expr("count(cluster_id) AS trip_count"),
             F.expr("avg(trip_distance) AS avg_distance"),
             F.expr("avg(fare_amount) AS avg_fare"),
             F.expr("avg(pickup_lat) AS centroid_lat"),
             F.expr("avg(pickup_lon) AS centroid_lon"),
         )
+        .where("trip_count > 0")
     )
 
 
