@@ -11,7 +11,13 @@ from tests.llm.corpus import DOCS, ODD_TEXTS, plan_of, prose
 from zonelab.llm import queries
 from zonelab.llm.batches import Texts, balanced_slices
 from zonelab.llm.token_counts import count_tokens
-from zonelab.llm.tokenizing import SIGN_BORDER, SegmentEncoder, Vocabulary, tokenizer_path
+from zonelab.llm.tokenizing import (
+    SIGN_BORDER,
+    IdEncoder,
+    SegmentEncoder,
+    Vocabulary,
+    tokenizer_path,
+)
 
 FRAGMENTS = [*" \n\t\r'sa.1Z", "  ", "'ll", "<|endoftext|>", *"é\u0301  ▁Σ"]
 
@@ -23,9 +29,15 @@ def tokenizer(request) -> str:
     return tokenizer_path(request.param)
 
 
+def ids_in_bulk(encoder: IdEncoder, texts: list[str]) -> list[list[int]]:
+    ids, bounds = encoder.encode(Texts(pa.array(texts)))
+    return [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+
+
 def test_segments_give_the_ids_of_the_whole_text(tokenizer):
     vocabulary = Vocabulary.read(tokenizer)
     encoder, whole = SegmentEncoder(vocabulary, keep=list), vocabulary.load()
+    in_bulk = IdEncoder(vocabulary)
     assert encoder.cuts.at
 
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
@@ -33,7 +45,7 @@ def test_segments_give_the_ids_of_the_whole_text(tokenizer):
     def check(texts):
         ids, codes, bounds = encoder.encode(Texts(pa.array(texts)))
         joined = [sum((ids[code] for code in codes[a:b]), []) for a, b in zip(bounds, bounds[1:])]
-        assert joined == whole(texts)
+        assert joined == whole(texts) == ids_in_bulk(in_bulk, texts)
 
     check()
 
@@ -43,6 +55,7 @@ def test_every_character_up_to_cyrillic_is_encoded_as_in_a_whole_text(tokenizer)
     text = " ".join(f"a{c}1{c}.{c} {c}{c}'s" for c in map(chr, range(0x530)))
     ids, codes, _ = SegmentEncoder(vocabulary, keep=list).encode(Texts(pa.array([text])))
     assert [[i for code in codes for i in ids[code]]] == vocabulary.load()([text])
+    assert ids_in_bulk(IdEncoder(vocabulary), [text]) == vocabulary.load()([text])
 
 
 def test_no_kind_of_space_before_a_cut_changes_the_ids(tokenizer):
@@ -51,6 +64,7 @@ def test_no_kind_of_space_before_a_cut_changes_the_ids(tokenizer):
     text = "".join(f"a {sign} b{sign}  c\n{sign}\n\n" for sign in signs) + "一句话。\n" * 500
     ids, codes, _ = SegmentEncoder(vocabulary, keep=list).encode(Texts(pa.array([text])))
     assert [[i for code in codes for i in ids[code]]] == vocabulary.load()([text])
+    assert ids_in_bulk(IdEncoder(vocabulary), [text]) == vocabulary.load()([text])
     assert tokenizer.endswith(".model") or max(map(len, ids)) < 30
 
 

@@ -1,23 +1,19 @@
 """Packing documents into token sequences, with neighbours along a space-filling curve together."""
 
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelab.llm.batches import BATCH_BYTES, Texts, balanced_slices, bounds_of
+from zonelab.llm.batches import BATCH_BYTES, Texts, balanced_slices
 from zonelab.llm.columns import whole_text
 from zonelab.llm.curve_order import curve_key
-from zonelab.llm.tokenizing import SegmentEncoder, Vocabulary
+from zonelab.llm.tokenizing import ID_BYTES, IdEncoder, Vocabulary
 from zonelab.operators.joins import task_bucket
 
-ID_BYTES = 4
-
 # Sequences and documents are numbered within their range; its number makes the bits above these.
 RANGE_SHIFT = 36
 
@@ -64,7 +60,7 @@ def pack_documents(
     vocabulary = Vocabulary.read(tokenizer)
 
     def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SegmentEncoder(vocabulary, keep=lambda ids: array("I", ids).tobytes())
+        encoder = IdEncoder(vocabulary)
         cutter = _Cutter(sequence_length, TaskContext.get().partitionId() << RANGE_SHIFT)
         for batch in batches:
             for rows in balanced_slices(batch["text"], BATCH_BYTES):
@@ -101,14 +97,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _token_stream(
-    encoder: SegmentEncoder, texts: Texts, end_id: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _token_stream(encoder: IdEncoder, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each closed by the end id, and the bounds of the texts."""
-    encodings, codes, segment_bounds = encoder.encode(texts)
-    segments = pa.array(encodings, pa.large_binary()).take(codes)
-    bounds = bounds_of(pc.binary_length(segments).to_numpy())[segment_bounds] // ID_BYTES
-    ids = np.frombuffer(segments.buffers()[2] or b"", np.uint32, bounds[-1])
+    ids, bounds = encoder.encode(texts)
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 

@@ -21,10 +21,12 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from zonelab.llm.batches import Texts, balanced_slices, byte_set
+from zonelab.llm.batches import Texts, balanced_slices, bounds_of, byte_set
 
 Encode = Callable[[list[str]], list[list[int]]]
 
+ID_BYTES = 4
+
 # The libraries take some hundred bytes of memory for each byte that they encode at once.
 CALL_BYTES = 16 << 10
 
@@ -43,10 +45,11 @@ WIDE_SPACES = [
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Short segments that hold no special token, in scripts that all versions of Unicode class alike:
-# Latin, Greek, Cyrillic, kana, the common Han characters and Hangul.
+# Latin, Greek, Cyrillic, kana, the common Han characters and Hangul. Each begins with white space
+# and ends without, so any two of them are still cut apart when they are joined.
 PLAIN_SEGMENT = (
-    r"^[\n\x20-\x3b\x3d-\x7e\x{c0}-\x{4ff}\x{3041}-\x{30ff}\x{4e00}-\x{9fa5}\x{ac00}-\x{d7a3}]"
-    r"{1,60}$"
+    r"^[\n\x20]{1,8}"
+    r"[\x21-\x3b\x3d-\x7e\x{c0}-\x{4ff}\x{3041}-\x{30ff}\x{4e00}-\x{9fa5}\x{ac00}-\x{d7a3}]{1,60}$"
 )
 
 # Between a letter or digit and a sign, as minified code, data and East Asian prose have often.
@@ -125,14 +128,24 @@ class Vocabulary(NamedTuple):
             found.ids for found in tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ]
 
-    def load_ranks(self) -> Encode:
-        """Batch encoding by the ranks."""
+    def load_ranks(self) -> Callable[[pa.Array], pa.Array]:
+        """Encoding of many plain segments in one call, which gives the bytes of each one's ids."""
         lines = map(bytes.split, self.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        special = {"<|endoftext|>": len(ranks)}
         encoding = tiktoken.Encoding(
-            "ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+            "ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
         )
-        return lambda strings: list(map(encoding.encode_ordinary, strings))
+        token_bytes = np.bincount([*ranks.values()], [*map(len, ranks)]).astype(np.int32)
+
+        def encode(segments: pa.Array) -> pa.Array:
+            run = Texts(segments)
+            ids = encoding.encode_to_numpy(run.bytes.tobytes().decode(), disallowed_special=())
+            offsets = ID_BYTES * np.searchsorted(bounds_of(token_bytes[ids]), run.bounds)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.tobytes())]
+            return pa.Array.from_buffers(pa.large_binary(), len(segments), buffers)
+
+        return encode
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -145,9 +158,6 @@ class SegmentEncoder:
 
     def __init__(self, vocabulary: Vocabulary, keep: Callable[[Sequence[int]], object]):
         self._encode = vocabulary.load()
-        self._encode_plain = vocabulary.load_ranks() if vocabulary.ranks else self._encode
-        if self._encode_plain([PROBES[0]]) != self._encode([PROBES[0]]):
-            raise ValueError("The .tiktoken file beside the tokenizer's has another vocabulary")
         self._keep = keep
         self._remembered = {}
         self.cuts = next(cuts for cuts in WAYS_TO_CUT if self._is_safe(cuts))
@@ -158,22 +168,23 @@ class SegmentEncoder:
         """The results for the different segments, which one each segment has, and texts' bounds."""
         starts, ends = self.cuts.segments(texts)
         segments, codes = texts.distinct(starts, ends)
+        return self.results(segments), codes, texts.span_bounds(starts)
+
+    def results(self, segments: pa.Array) -> list:
+        """What is kept of each segment's ids, from memory or else from the library."""
         results = list(map(self._remembered.get, segments.to_numpy(zero_copy_only=False)))
         unknown = np.flatnonzero([result is None for result in results])
-        plain = np.asarray(pc.match_substring_regex(segments.take(unknown), PLAIN_SEGMENT), bool)
-        for chosen, encode in ((plain, self._encode_plain), (~plain, self._encode)):
-            places = unknown[chosen]
-            for place, result in zip(places.tolist(), self._learn(segments.take(places), encode)):
-                results[place] = result
-        return results, codes, texts.span_bounds(starts)
-
-    def _learn(self, segments: pa.Array, encode: Encode) -> Iterator:
+        for place, result in zip(unknown.tolist(), self._learn(segments.take(unknown))):
+            results[place] = result
+        return results
+
+    def _learn(self, segments: pa.Array) -> Iterator:
         for rows in balanced_slices(segments, CALL_BYTES):
             strings = segments[rows].to_numpy(zero_copy_only=False).tolist()
             if len(strings[0]) > CALL_BYTES and self.cuts_at_signs:
                 yield self._keep(self._encode_parts(LONG_SEGMENT_PART.findall(strings[0])))
                 continue
-            results = list(map(self._keep, encode(strings)))
+            results = list(map(self._keep, self._encode(strings)))
             if len(self._remembered) < REMEMBERED_SEGMENTS:
                 self._remembered.update(
                     pair for pair in zip(strings, results) if len(pair[0]) <= REMEMBERED_LENGTH
@@ -191,3 +202,30 @@ class SegmentEncoder:
         segments, codes = texts.distinct(*cuts.segments(texts))
         in_parts, whole = self._encode(segments.take(codes).to_pylist()), self._encode(list(PROBES))
         return [i for ids in in_parts for i in ids] == [i for ids in whole for i in ids]
+
+
+class IdEncoder:
+    """Gives all ids of a task's batches. With ranks, plain segments are encoded in bulk."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._library = SegmentEncoder(vocabulary, keep=lambda ids: array("I", ids).tobytes())
+        self._by_ranks = vocabulary.load_ranks() if vocabulary.ranks else self._by_library
+        probe = pa.array([" It's", " 12", "\n\nWe're", " café,"])
+        if self._by_ranks(probe) != self._by_library(probe):
+            raise ValueError("The .tiktoken file beside the tokenizer's has another vocabulary")
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the bounds of the texts among them."""
+        starts, ends = self._library.cuts.segments(texts)
+        segments, codes = texts.distinct(starts, ends)
+        plain = np.asarray(pc.match_substring_regex(segments, PLAIN_SEGMENT), bool)
+        encoded = pa.concat_arrays(
+            [self._by_ranks(segments.filter(plain)), self._by_library(segments.filter(~plain))]
+        )
+        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        _, offsets, content = encoded.take(places[codes]).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.span_bounds(starts)] // ID_BYTES
+        return np.frombuffer(content or b"", np.uint32, bounds[-1]), bounds
+
+    def _by_library(self, segments: pa.Array) -> pa.Array:
+        return pa.array(self._library.results(segments), pa.large_binary())
