@@ -6,11 +6,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import DOCS, ODD_TEXTS, plan_of, prose
 from zonelab.llm import queries
 from zonelab.llm.batches import Texts, balanced_slices
-from zonelab.llm.token_counts import count_tokens
+from zonelab.llm.token_counts import CLOSING_SIGNS, LETTERS, TokenCounter, count_tokens
 from zonelab.llm.tokenizing import (
     SIGN_BORDER,
     IdEncoder,
@@ -97,6 +98,28 @@ def test_long_stretches_without_white_space_are_encoded_in_parts(tokenizer, monk
     assert (max(lengths) < 5000) == tokenizer.endswith(".json")
 
 
+def test_plain_words_count_as_in_a_whole_text(tokenizer):
+    vocabulary = Vocabulary.read(tokenizer)
+    counter, whole = TokenCounter(vocabulary), vocabulary.load()
+    assert counter.by_words == tokenizer.endswith("word_bpe_49k.json")
+    parts = st.sampled_from(LETTERS) | st.sampled_from([*FRAGMENTS, *CLOSING_SIGNS, " The", " ß"])
+
+    def check(texts):
+        assert counter.count(Texts(pa.array(texts))).to_pylist() == [*map(len, whole(texts))]
+
+    check([" ".join(f"{first}{second}" for second in LETTERS) for first in LETTERS])
+    check([f"{c} a{c}b. {c}{c},\n{c}!?" for c in map(chr, range(0x530))])
+    any_texts = given(st.lists(st.lists(parts).map("".join) | st.text(), min_size=1))
+    settings(max_examples=300, deadline=None)(any_texts(check))()
+
+
+def test_a_word_that_was_added_as_a_token_counts_once():
+    extended = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    extended.add_tokens(["kalomirentu"])
+    counter = TokenCounter(Vocabulary(".json", extended.to_str().encode()))
+    assert counter.count(Texts(pa.array(["a kalomirentu"]))).to_pylist() == [2]
+
+
 def test_odd_long_and_repeated_rows_are_counted_whole(frame, tokenizer):
     texts = [*ODD_TEXTS, prose(1, 30_000), "same", "same"]
     docs = frame("text string, N_TOKENS string, n_bytes int", [(t, None, 1) for t in texts])

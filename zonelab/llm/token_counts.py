@@ -4,13 +4,29 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from zonelab.llm.batches import BATCH_BYTES, Texts, bounds_of, text_function
 from zonelab.llm.columns import whole_text
 from zonelab.llm.tokenizing import SegmentEncoder, Vocabulary
 
+# Latin and Cyrillic letters, which are normalized alike whichever of them stand around them.
+LETTER_RANGES = ("AZ", "az", "ÀÖ", "Øö", "øį", "ıſ", "Ѐџ")
+LETTERS = [chr(code) for first, last in LETTER_RANGES for code in range(ord(first), ord(last) + 1)]
+
+# Most segments of prose: white space, a word, and at most one sign, which is a token of its own.
+CLOSING_SIGNS = ".,:;!?"
+PLAIN_WORD = rf"^[\n ]*[{''.join(map('-'.join, LETTER_RANGES))}]{{1,60}}[{CLOSING_SIGNS}]?$"
+
+# Plain words take the short way only if it gives the library's counts for all of these.
+WORD_PROBES = [
+    *(f" Th{letter}ere{letter}" for letter in LETTERS),
+    *(f"\n\n inFormation{sign}" for sign in CLOSING_SIGNS),
+]
+
 
 def count_tokens(
     docs: DataFrame, tokenizer: str, text_column: str = "text", batch_bytes: int = BATCH_BYTES
@@ -28,20 +44,60 @@ def count_tokens(
     any of the same names.
     """
     vocabulary = Vocabulary.read(tokenizer)
+    count = text_function(lambda: TokenCounter(vocabulary).count, "long", batch_bytes)
+    text = whole_text(text_column)
+    return docs.withColumns({"n_bytes": F.octet_length(text).cast("long"), "n_tokens": count(text)})
 
-    def prepare() -> Callable[[Texts], pa.Array]:
-        encoder = SegmentEncoder(vocabulary, keep=len)
 
-        def count(texts: Texts) -> pa.Array:
-            lengths, codes, bounds = encoder.encode(texts)
-            return pa.array(np.diff(bounds_of(np.array(lengths, np.int64)[codes])[bounds]))
+class TokenCounter:
+    """Counts the tokens of one task's batches.
 
-        return count
+    A tokenizer spends most of its time on normalizing and splitting. If it encodes each word apart
+    from the space around it, plain words are spelled in its alphabet and go straight to its model.
+    """
 
-    text = whole_text(text_column)
-    return docs.withColumns(
-        {
-            "n_bytes": F.octet_length(text).cast("long"),
-            "n_tokens": text_function(prepare, "long", batch_bytes)(text),
-        }
-    )
+    def __init__(self, vocabulary: Vocabulary):
+        self._library = SegmentEncoder(vocabulary, keep=len)
+        by_model, probes = _word_counter(vocabulary), pa.array(WORD_PROBES)
+        self.by_words = bool(by_model) and [*by_model(probes)] == self._library.results(probes)
+        self._count_plain = by_model if self.by_words else self._library.results
+
+    def count(self, texts: Texts) -> pa.Array:
+        """The number of tokens of each text."""
+        starts, ends = self._library.cuts.segments(texts)
+        segments, codes = texts.distinct(starts, ends)
+        plain = np.asarray(pc.match_substring_regex(segments, PLAIN_WORD), bool)
+        lengths = np.empty(len(segments), np.int64)
+        lengths[plain] = self._count_plain(segments.filter(plain))
+        lengths[~plain] = self._library.results(segments.filter(~plain))
+        return pa.array(np.diff(bounds_of(lengths[codes])[texts.span_bounds(starts)]))
+
+
+def _word_counter(vocabulary: Vocabulary) -> Callable[[pa.Array], np.ndarray] | None:
+    """Counting of plain words by a BPE model with word ends, if no added token can lie in one."""
+    if vocabulary.suffix != ".json":
+        return None
+    tokenizer = Tokenizer.from_buffer(vocabulary.content)
+    model, normalizer, splitter = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
+    if not getattr(model, "end_of_word_suffix", None) or normalizer is None or splitter is None:
+        return None
+    if any("<" not in token.content for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+
+    def spell(letter: str) -> str:
+        parts = splitter.pre_tokenize_str(normalizer.normalize_str(letter))
+        return "".join(part for part, _ in parts)
+
+    spelling = {ord(letter): spell(letter) for letter in LETTERS}
+
+    def count(segments: pa.Array) -> np.ndarray:
+        unsigned = pc.ascii_rtrim(segments, CLOSING_SIGNS)
+        words = pc.ascii_lower(pc.ascii_ltrim_whitespace(unsigned)).dictionary_encode()
+        spelled = words.dictionary.to_numpy(zero_copy_only=False, writable=True)
+        foreign = ~np.asarray(pc.string_is_ascii(words.dictionary), bool)
+        spelled[foreign] = [word.translate(spelling) for word in spelled[foreign]]
+        lengths = np.fromiter(map(len, map(model.tokenize, spelled)), np.int64, len(spelled))
+        signs = np.asarray(pc.not_equal(unsigned, segments), bool)
+        return lengths[words.indices.to_numpy()] + signs
+
+    return count
