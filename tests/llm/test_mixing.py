@@ -80,6 +80,25 @@ def test_a_hot_source_odd_rows_and_ceilings(frame):
     )
 
 
+@pytest.mark.parametrize(
+    ("hot_id", "note"), [("7", "0"), ("NULL", "id")], ids=["equal rows", "copies without ids"]
+)
+def test_a_third_of_all_rows_alike_is_spread_over_buckets_and_shards(spark, hot_id, note):
+    docs = spark.range(9000).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id) AS doc_id",
+        "if(id % 3 = 0, 'all alike', concat('text ', id)) AS text",
+        "'only' AS source",
+        f"{note} AS note",
+    )
+    plan = plan_mix(docs, [1], budget_share=2, block_words=20, shard_blocks=300)
+    assert plan.groupBy("position.bucket").count().agg(F.max("count")).first()[0] < 400
+
+    mixed = mixed_documents(docs, plan).collect()
+    assert Counter(row[:4] for row in mixed) == Counter(2 * [*map(tuple, docs.collect())])
+    alike = Counter(row.shard for row in mixed if row.text == "all alike")
+    assert list(alike.values()) == pytest.approx([1000] * 6, rel=0.2)
+
+
 def test_named_weights_leave_other_sources_out(frame):
     docs = frame(DOCS, [(n, "one two", ["a", None, "c"][n % 3]) for n in range(300)])
     report = mix_report(plan_mix(docs, {"a": 3, None: 1}, budget_share=0.4))

@@ -25,6 +25,9 @@ MIN_BUCKET_ROWS = 128
 # After so many sweeps, what a source still lacks is mostly less than one short document.
 FILLING_SWEEPS = 3
 
+# Equal rows are counted, and then made anew in runs of this many, which are spread over the tasks.
+RUN_ROWS = 1024
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
@@ -54,19 +57,19 @@ def plan_mix(
     document left out. Read it with ``mixed_documents`` or ``mix_report``.
 
     A null source is a source of its own. A null, empty or blank text has size zero and is left out.
-    Each row is a document, also if it is repeated or its id is null. Other columns have no effect,
-    and an empty table gives an empty plan.
+    Each row is a document, also if it is repeated or its id is null, and any number of equal rows
+    is spread over tasks and shards. Other columns only stand in for a null id, and an empty table
+    gives an empty plan.
     """
     text = whole_text(text_column)
     source = F.col(source_column).cast("string")
-    sized = materialize(
-        docs.select(
-            row_key(id_column).alias("row_key"),
-            F.struct(source.isNull().alias("unnamed"), source.alias("name")).alias("source"),
-            F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), F.col(id_column), text).alias("chance"),
-        )
+    measured = docs.select(
+        row_key(id_column).alias("row_key"),
+        F.struct(source.isNull().alias("unnamed"), source.alias("name")).alias("source"),
+        F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), F.col(id_column), text).alias("chance"),
     )
+    sized = materialize(_tell_apart(measured))
     sources, seen = materialize_measuring(
         _source_targets(sized, weights, budget_share, max_repeats).selectExpr(
             "*", f"ceil(target / {block_words}) AS quota"
@@ -104,14 +107,24 @@ def mixed_documents(
 ) -> DataFrame:
     """The mix that was planned for the documents: a row for each copy, shuffled within its shard.
 
-    Unless ``shard_column`` is ``None``, it is added and replaces any column of the same name.
+    Unless ``shard_column`` is ``None``, it is added and replaces any column of the same name. A row
+    travels to each of its shards once, however many copies of it the shard takes.
     """
-    picks = plan.where("shard IS NOT NULL").select("row_key", "shard", "shard_order")
-    mixed = fetch_rows(docs, picks, id_column).repartition("shard")
-    mixed = mixed.sortWithinPartitions("shard", "shard_order", "row_key")
+    picks = (
+        plan.where("shard IS NOT NULL")
+        .groupBy("row_key", "shard")
+        .agg(F.collect_list("shard_order").alias("orders"))
+    )
+    fetched = fetch_rows(docs, picks, id_column)
     if shard_column is not None:
-        mixed = mixed.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
-    return mixed.select("row.*")
+        fetched = fetched.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
+
+    # Spark fails to prune a struct's fields through an explode, so they travel as numbered columns.
+    own, names = ["shard", "orders", "row_key"], fetched.schema["row"].dataType.names
+    numbered = [f"column_{number}" for number in range(len(names))]
+    sent = fetched.select(*own, "row.*").toDF(*own, *numbered).repartition("shard")
+    copies = sent.withColumn("orders", F.explode("orders"))
+    return copies.sortWithinPartitions(*own).select(*numbered).toDF(*names)
 
 
 def mix_report(plan: DataFrame) -> DataFrame:
@@ -132,6 +145,23 @@ def mix_report(plan: DataFrame) -> DataFrame:
     )
 
 
+def _tell_apart(measured: DataFrame) -> DataFrame:
+    """The same rows, with a ``chance`` of its own for each repeat and each row without an id.
+
+    Equal rows are interchangeable, so counting them is all it takes to number them.
+    """
+    marks = "if(row_key.unnamed, row_key.digest, NULL), nullif(repeat, 0)"
+    return (
+        measured.groupBy(*measured.columns)
+        .agg(F.count("*").alias("n"))
+        .selectExpr("*", f"explode(sequence(0, n - 1, {RUN_ROWS})) AS run")
+        .repartition("row_key", "run")
+        .selectExpr("*", f"explode(sequence(run, least(run + {RUN_ROWS}, n) - 1)) AS repeat")
+        .withColumn("chance", F.expr(f"nvl2(coalesce({marks}), xxhash64(chance, {marks}), chance)"))
+        .select(*measured.columns)
+    )
+
+
 def _source_targets(
     sized: DataFrame, weights: Weights, budget_share: float, max_repeats: int
 ) -> DataFrame:
