@@ -3,12 +3,15 @@
 A folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``, each as ``<name>.parquet``.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelab.llm.approximate_search import nearest_by_cosine
 from zonelab.llm.exact_search import top_inner_products
 from zonelab.llm.html_extraction import extract_main_text
+from zonelab.llm.license_scan import scan_licenses
 from zonelab.llm.markov import labelled_strings, train_markov_pair
 from zonelab.llm.mixing import mix_report, plan_mix
 from zonelab.llm.packing import pack_documents
@@ -18,6 +21,8 @@ from zonelab.llm.simhash import near_duplicate_groups
 from zonelab.llm.token_counts import count_tokens
 from zonelab.llm.tokenizing import tokenizer_path
 from zonelab.llm.toxicity import score_toxicity, train_toxicity
+from zonelab.llm.whitening import fit_whitening, is_finite, whiten
+from zonelab.runtime import cached
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +32,12 @@ CONTEXT_TOKENS = 2048
 # The weights of the sources in order of their names, over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# The four commonest notices, whose places a licence report counts apart from all others.
+BASE_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+# Embeddings are whitened on a grid of so many steps to the unit, and keep so many components.
+WHITENING_STEPS, WHITENED_COMPONENTS = 256, 4
+
 # What ``highest_inner_products`` returns, for DuckDB.
 HIGHEST_INNER_PRODUCTS_SQL = """
 WITH grid AS (
@@ -146,6 +157,76 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return train_quality(read_table(spark, data_dir, "documents"), labels)
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences of every document and their terms, with the places of the commonest notices.
+
+    ``score`` is the confidence that the document is under a licence at all.
+    """
+    base = F.filter("license_mentions", lambda mention: mention["phrase"].isin(*BASE_NOTICES))
+
+    def listing(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        listing(base["label"]).alias("base_labels"),
+        listing(F.concat(base["label"], "licenses")).alias("labels"),
+        F.col("license_confidence").alias("score"),
+        *("license_expression", "license_terms", "license_allowed"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each embedding and each of the four leading components, whitened in 256ths.
+
+    The fit takes each of the ``n`` different vectors once, so that copies do not bend it.
+    ``deviation`` is a vector's exact squared distance from their mean, times ``n`` squared, or null
+    if that is beyond 64 bits. Vectors that cannot be whitened have no rows.
+    """
+    on_grid = F.transform("embedding", lambda x: F.floor(WHITENING_STEPS * x.cast("double")))
+    usable = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    grid = usable.select("vec_id", on_grid.alias("embedding"))
+    with cached(grid.select("embedding").distinct()) as different:
+        model = fit_whitening(different, WHITENED_COMPONENTS)
+        fitted = different.where(F.size("embedding") == len(model.mean))
+        deviation = _scaled_deviation(fitted, model.rows)
+    return (
+        whiten(grid.withColumn("deviation", deviation), model)
+        .select("vec_id", "deviation", F.posexplode_outer("whitened"))
+        .where("pos IS NOT NULL")
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            F.lit(model.rows).cast("long").alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.get(F.lit(model.explained), "pos").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def _scaled_deviation(fitted: DataFrame, n: int) -> Column:
+    """The sum of ``(n * x - s) ** 2`` over an ``embedding``, where the ``n`` rows sum to ``s``."""
+    entries = fitted.select(F.posexplode("embedding"))
+    sums = entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28)")))
+    # A sum may be beyond 64 bits, but its quotient and remainder by n are not.
+    means = [dict(zip(("whole", "rest"), divmod(int(s), n))) for _, s in sorted(sums.collect())]
+    offsets = F.zip_with(
+        "embedding",
+        F.from_json(F.lit(json.dumps(means)), "array<struct<whole: long, rest: long>>"),
+        lambda x, mean: F.try_subtract(
+            F.try_multiply(F.try_subtract(x, mean["whole"]), F.lit(n)), mean["rest"]
+        ),
+    )
+    zero = F.lit(0).cast("long")
+    return F.aggregate(offsets, zero, lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+
+
 def _held_out_of_quality() -> Column:
     return _in_fold(1, of=3)
 
