@@ -51,13 +51,17 @@ class Texts:
         """Like ``bounds``, but counted in spans instead of bytes."""
         return np.searchsorted(starts, self.bounds)
 
-    def distinct(self, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """The different strings among some spans, and for each span which of them it is."""
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Some spans as strings."""
         offsets = np.append(np.column_stack((starts, ends)), len(self.bytes))
         spans_and_gaps = pa.LargeStringArray.from_buffers(
             len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(self.bytes)
         )
-        encoded = spans_and_gaps.take(2 * np.arange(len(starts))).dictionary_encode()
+        return spans_and_gaps.take(2 * np.arange(len(starts)))
+
+    def distinct(self, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The different strings among some spans, and for each span which of them it is."""
+        encoded = self.spans(starts, ends).dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
 
