@@ -18,6 +18,7 @@ def sentence(seed: int, words: int) -> str:
 
 TITLE, *PARAGRAPHS = ["A <title> & more", sentence(1, 60), "Short.", sentence(2, 90), "End."]
 HEADLINE = f"<h1>{html.escape(TITLE)}</h1>"
+SUBHEAD = HEADLINE.replace("h1>", "h2>")
 BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{sentence(n, 4)}</a>" for n in range(6)) + "</ul>"
 NOISE, LONG_NOISE = sentence(3, 20), sentence(4, 400)
@@ -49,13 +50,94 @@ DESIGNS = {
     "divisions": f"<div class=a>{HEADLINE}{''.join(f'<div>{t}</div>' for t in PARAGRAPHS)}</div>",
     "line breaks": f"<td>{LINKS}</td><td>{HEADLINE}{'<BR/><br>'.join(PARAGRAPHS)}</td>",
     "all in a form": f"<form><nav>{NOISE}</nav>{HEADLINE}{BODY}<p hidden>{NOISE}</form>",
+    "header in a name": f"""<div class="page fixed-header"><div>{LINKS}</div>
+        <article>{HEADLINE}{BODY}</article><div>{NOISE}</div></div>""",
+    "header around all": f'<div class="page fixed-header">{HEADLINE}{BODY}</div><div>{NOISE}</div>',
+    "sidebar in a name": f"""<div class="content-sidebar-wrap"><div>{SUBHEAD}{BODY}</div>
+        <div class="sidebar"><p>{LONG_NOISE}</div></div><div><p>{NOISE}</div>""",
+    "site name as headline": f"""<div><h1>Site</h1><p>All the news that fits.</div>
+        <div>{SUBHEAD}{BODY}</div><div><p>{NOISE}</div>""",
+    "lead apart": f"""<div><p>{NOISE}</div><div class=top>{HEADLINE}<p>{PARAGRAPHS[0]}</div>
+        <div class=share>Share</div><div class=rest><p>{"<p>".join(PARAGRAPHS[1:])}</div>""",
+    "title above article": f"<div>{NOISE}</div><div>{HEADLINE}<article>{BODY}</article></div>",
+    "comments in article": f"""<article>{HEADLINE}{BODY}<div class="comment-list"><p>{LONG_NOISE}
+        </div></article>""",
 }
 
 
+def page_of(design: str, wrappers: int = 0) -> str:
+    head = f"<!DOCTYPE html><html><head><title>{NOISE}</title></head><body>"
+    return head + "<div>" * wrappers + DESIGNS[design]
+
+
+def naive_stretches(lengths: list[float], window: int, surge: float) -> list[slice]:
+    """Go down the lines to a window that surges, back up to its foot, and on to the dive."""
+    stretches, line = [], 0
+    while line < len(lengths):
+        if sum(lengths[line : line + window]) >= surge:
+            foot = line
+            while foot > 0 and sum(lengths[foot - 1 : foot - 1 + window]) > 0:
+                foot -= 1
+            while lengths[foot] == 0:
+                foot += 1
+            while sum(lengths[line : line + window]) > 0:
+                line += 1
+            stretches.append(slice(foot, line))
+        line += 1
+    return stretches
+
+
+def naive_main_text(page: str) -> str:
+    """The tags of boxes leave blank lines, links count for nothing, and the longest text wins."""
+    page = re.sub(r"(?s)<(head|script)>.*?</\1>|<a .*?</a>", "", page)
+    page = re.sub(r"(</?(p|h1|br)>)+", "\0", page)
+    page = re.sub(r"</?(div|nav|article|footer)\b[^>]*>", "\0" * 3, page)
+    lines = [" ".join(html.unescape(re.sub("<[^>]*>", "", x)).split()) for x in page.split("\0")]
+    stretches = naive_stretches([len(line) for line in lines], 3, 80)
+    return max(("\n".join(filter(None, lines[rows])) for rows in stretches), key=len)
+
+
+@pytest.mark.parametrize("wrappers", [0, 200])
 @pytest.mark.parametrize("design", DESIGNS)
-def test_the_article_comes_back_from_any_design(design):
-    page = f"<!DOCTYPE html><html><head><title>{NOISE}</title></head><body>{DESIGNS[design]}"
-    assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS]
+def test_the_article_comes_back_from_any_design(design, wrappers):
+    assert main_text(page_of(design, wrappers)).split("\n") == [TITLE, *PARAGRAPHS]
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=post>{}</div>", "{}"])
+def test_names_within_an_article_remove_nothing(around):
+    parts = f"""<section id="related-work"><h2 class="section-header">Earlier</h2><p>{NOISE}
+        </section><section id="social-impact"><p>the <span class="brand">Acme</span> kettle"""
+    page = f"<div class=ad>{NOISE}</div>{around.format(HEADLINE + BODY + parts)}"
+    assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS, "Earlier", NOISE, "the Acme kettle"]
+
+
+def test_a_name_weighs_a_text_down_but_does_not_delete_it():
+    assert main_text(f"<div class=sidebar><p>{NOISE}</div>") == ""
+    assert main_text(f"<div class=sidebar>{f'<p>{LONG_NOISE}' * 3}</div>").count(LONG_NOISE) == 3
+
+
+def test_stretches_of_equal_weight_are_all_kept():
+    page = f"<article>{BODY}</article><div><p>{NOISE}</div><article>{BODY}</article>"
+    assert main_text(page).split("\n") == PARAGRAPHS * 2
+
+
+@given(st.lists(st.sampled_from([0, 0, 0, 0, 1, 30, 60, 90]), max_size=40), st.integers(1, 5))
+def test_surges_and_dives_are_those_of_a_plain_walk(lengths, window):
+    assert list(surges_and_dives(lengths, window, 80)) == naive_stretches(lengths, window, 80)
+
+
+def test_long_sample_articles_are_those_of_the_naive_method(spark, sample_dir):
+    pages = queries.read_table(spark, sample_dir, "pages").where("length(html) > 2000").collect()
+    assert len(pages) > 50
+    assert [main_text(row.html) for row in pages] == [naive_main_text(row.html) for row in pages]
+
+
+def test_without_surges_and_dives_the_furniture_stays(spark, sample_dir, monkeypatch):
+    pages = [row.html for row in queries.read_table(spark, sample_dir, "pages").collect()]
+    pages += [page_of(design) for design in DESIGNS if design.endswith("classes")]
+    articles = [main_text(page) for page in pages]
+    monkeypatch.setattr("zonelab.llm.html_extraction.surges_and_dives", lambda *_: [slice(None)])
+    assert all(len(main_text(page)) > len(text) for page, text in zip(pages, articles))
 
 
 def test_without_any_hint_the_surge_decides():

@@ -1,9 +1,9 @@
 """The main text of web pages, found in the distribution of text over blocks of lines.
 
 With the markup stripped, a page is a column of lines: one for each block of text, and blank ones
-where the layout moves on to another part of the page. Text lengths are summed over a window that
-slides down these lines. The sum surges where an article begins and dives to nothing where it ends,
-and the text between the two points is kept.
+where markup stood. Text lengths are summed over a window that slides down these lines. The sum
+surges where an article begins and dives to nothing where it ends, and the text between the two
+points is kept.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,17 +15,16 @@ from pyspark.sql import functions as F
 
 from zonelab.llm.batches import Texts, text_function
 from zonelab.llm.columns import whole_text
-from zonelab.llm.markup import Block, Box, text_blocks
+from zonelab.llm.page_lines import TEXT_PARAGRAPHS, Line, page_lines
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
 
-# A line is a link if this share of it is linked, and so many links in a row are a menu.
-LINK_SHARE, MENU_LINKS = 0.7, 3
+# A stretch weighs so many times its length if it is a text with a headline, and if it is an
+# article.
+HEADLINE_FACTOR, ARTICLE_FACTOR = 32, 4
 
-SENTENCE_ENDS = tuple(".!?…。！？")
-
-# A stretch with less than this share of the heaviest one's text is taken for a box beside it.
+# A stretch with less than this share of the heaviest one's weight is taken for a box beside it.
 RIVAL_SHARE = 0.5
 
 
@@ -41,10 +40,10 @@ def extract_main_text(
     single spaces. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     readers' comments are left out. Nothing is shuffled.
 
-    Pages of any length are read whole, in linear time, and may be malformed. A page that is null,
-    empty or without an article gives an empty text. Every row is read on its own, also if it is
-    repeated or its other columns are null, and an empty table stays empty. The new columns replace
-    any of the same names.
+    Pages of any length and depth are read whole, in linear time, and may be malformed. A page that
+    is null, empty or without an article gives an empty text. Every row is read on its own, also if
+    it is repeated or its other columns are null, and an empty table stays empty. The new columns
+    replace any of the same names.
     """
 
     def extract(batch: Texts) -> pa.Array:
@@ -58,77 +57,32 @@ def extract_main_text(
 def main_text(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
     """The text between the surges and dives of one page.
 
-    Of several such stretches, those that go on from a headline are preferred, then those marked as
-    articles, and light ones give way to a much heavier one. Stretches of equal weight are all kept.
-    """
-    lines = list(_lines(text_blocks(page), window_lines, surge_chars))
-    lengths = [_length(line, surge_chars) for line in lines]
-    stretches = list(surges_and_dives(lengths, window_lines, surge_chars))
-
-    headed = [rows for rows in stretches if any(b and b.tag == "h1" for b in lines[rows][:-1])]
-    stretches = headed or stretches
-    stretches = [rows for rows in stretches if lines[rows][-1].article] or stretches
-    least = RIVAL_SHARE * max((sum(lengths[rows]) for rows in stretches), default=0)
-    kept = (line for rows in stretches if sum(lengths[rows]) >= least for line in lines[rows])
-    return "\n".join(line.text for line in kept if line)
-
-
-def surges_and_dives(
-    lengths: Sequence[int], window_lines: int, surge_chars: int
-) -> Iterator[slice]:
-    """The stretches of lines from the foot of a surge in the windowed lengths to the next dive.
-
-    A surge reaches ``surge_chars``, or the highest sum of a page that has none so high.
+    On a page without any line as long as a surge, the longest that is not marked as furniture makes
+    one. Of several stretches, light ones give way to a much heavier one, and those of equal weight
+    are all kept.
     """
+    lines = page_lines(page)
+    longest = max((line.length for line in lines if not line.is_marked), default=0)
+    lengths, surge = [line.length for line in lines], min(longest or surge_chars, surge_chars)
+    stretches = [lines[rows] for rows in surges_and_dives(lengths, window_lines, surge)]
+    weights = [_weight(stretch) for stretch in stretches]
+    least = RIVAL_SHARE * max(weights, default=0)
+    kept = (stretch for stretch, weight in zip(stretches, weights) if weight >= least)
+    return "\n".join(line.text for stretch in kept for line in stretch if line.text)
+
+
+def surges_and_dives(lengths: Sequence[float], window_lines: int, surge: float) -> Iterator[slice]:
+    """The stretches of lines from the foot of a surge in the windowed lengths to the next dive."""
     sums = [sum(lengths[first : first + window_lines]) for first in range(len(lengths))]
-    surge = min(surge_chars, max(sums, default=0))
     for raised, run in groupby(range(len(sums)), lambda line: sums[line] > 0):
         lines = list(run)
         if raised and max(sums[line] for line in lines) >= surge:
             yield slice(next(line for line in lines if lengths[line]), lines[-1] + 1)
 
 
-def _lines(blocks: list[Block], window_lines: int, surge_chars: int) -> Iterator[Block | None]:
-    """The blocks without menus, and a window of blank lines wherever the page moves on.
-
-    A headline and its bylines are not parted from the first running text that follows them.
-    """
-    last, awaiting_body = None, False
-    for links, run in groupby(blocks, _is_link):
-        run = list(run)
-        if links and len(run) >= MENU_LINKS:
-            continue
-        for block in run:
-            if last and _moves_on(last, block) and (last.article or not awaiting_body):
-                yield from [None] * window_lines
-            yield block
-            is_body = block.text.endswith(SENTENCE_ENDS) or len(block.text) >= surge_chars
-            awaiting_body = (block.tag == "h1" and not links) or (awaiting_body and not is_body)
-            last = block
-
-
-def _moves_on(last: Block, block: Block) -> bool:
-    """Whether two blocks lie in different articles, or in unlike boxes side by side."""
-    if last.article or block.article:
-        return last.article is not block.article
-    return not all(map(_alike, last.boxes, block.boxes))
-
-
-def _alike(one: Box, other: Box) -> bool:
-    """Whether boxes are the same, mere wrappers of paragraphs, or parts of one series."""
-    if one is other or one.blocks == other.blocks == 1:
-        return True
-    return (one.tag, one.name) == (other.tag, other.name) and bool(one.name or one.tag == "section")
-
-
-def _is_link(block: Block) -> bool:
-    if block.tag == "h1" and block.article:
-        return False
-    return block.linked_chars >= LINK_SHARE * len(block.text)
-
-
-def _length(line: Block | None, surge_chars: int) -> int:
-    """A line's text outside links. A headline is a surge by itself, however short its article."""
-    if line is None or _is_link(line):
-        return 0
-    return max(len(line.text) - line.linked_chars, surge_chars if line.tag == "h1" else 1)
+def _weight(stretch: Sequence[Line]) -> float:
+    is_article = any(line.in_article for line in stretch)
+    is_text = is_article or sum(line.is_paragraph for line in stretch) >= TEXT_PARAGRAPHS
+    is_titled = is_text and any(line.is_headline for line in stretch)
+    length = sum(line.length for line in stretch)
+    return length * HEADLINE_FACTOR**is_titled * ARTICLE_FACTOR**is_article

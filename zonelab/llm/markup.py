@@ -1,7 +1,8 @@
 """Stripping the markup of a page, which leaves its blocks of text in page order.
 
-Pages are often malformed, so this is one forgiving pass over the tags. Elements that say they are
-not content, by their tag, role or class, go with the markup.
+Pages are often malformed, so this is one forgiving pass over the tags. Scripts, styles, controls,
+hidden elements and those whose tag or role makes them furniture go with the markup. The names that
+a page gives its own elements remove nothing: they are only noted, as a measure of suspicion.
 """
 
 import html
@@ -28,11 +29,12 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-LAYOUT_TAGS = set("article div main section td".split())
-BLOCK_TAGS = LAYOUT_TAGS | set(
+HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
+LAYOUT_TAGS = set("article div form header main section td".split())
+BLOCK_TAGS = HEADING_TAGS | LAYOUT_TAGS | set(
     """address aside blockquote body br caption center dd details dialog dl dt fieldset figcaption
-    figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li menu nav ol p pre summary
-    table tbody tfoot th thead tr ul""".split()
+    figure footer hgroup hr html legend li menu nav ol p pre summary table tbody tfoot th thead tr
+    ul""".split()
 )
 
 # For each element whose end tag is optional, the start tags that end it.
@@ -46,7 +48,7 @@ ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Tags, roles and words of class names that mark what stands around an article.
+# The tags and roles by which HTML itself marks what stands around an article.
 FURNITURE_TAGS = set(
     """aside audio button canvas dialog footer label menu nav object option select svg template
     video""".split()
@@ -55,57 +57,60 @@ FURNITURE_ROLES = set(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
     search""".split()
 )
-HEADER_WORDS = set("brand header logo masthead topbar".split())
-SUSPECT_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
-    breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr login menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar trending
-    widget""".split()
-)
 
-# Words that make a class name describe its surroundings or topic, as in "has-sidebar".
-DESCRIBING_WORDS = set("category has no tag with without".split())
+# Words of class names and ids that point to furniture, and words that only say where or what shape.
+FURNITURE_WORDS = set(
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner brand breadcrumb
+    breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr header
+    login logo masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo recommended related replies reply share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar trending widget""".split()
+)
+NEUTRAL_WORDS = set(
+    """area articles bar block bottom box buttons container inline inner item js left links list
+    main page panel posts primary reader right section site slot thread top unit user wrap
+    wrapper""".split()
+)
 
-# What an element is taken for. A suspect turns out to be content if the headline is inside it.
-CONTENT, SUSPECT, HEADER, FURNITURE = range(4)
+# How far an element's names point to furniture: not at all, by a word among others, or plainly.
+UNNAMED, HINTED, MARKED = range(3)
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Box:
-    """A layout element: its tag, its class, and how many blocks it holds."""
+    """An element that lays out blocks, or that has a suspicious name. The page has no parent."""
 
-    tag: str
-    name: str
-    blocks: int = 0
+    tag: str = ""
+    name: str = ""
+    suspicion: int = UNNAMED
+    parent: "Box | None" = None
+    depth: int = 0
 
 
 class Block(NamedTuple):
-    """A block of text, with the boxes around it from the outermost, and the article among them."""
+    """A block of text, with the tag that made it and the innermost box around it."""
 
     text: str
     linked_chars: int
     tag: str
-    boxes: tuple[Box, ...]
-    article: Box | None
+    box: Box
 
 
 class _Element(NamedTuple):
     """An open element, with what its text inherits from it and from those around it."""
 
+    box: Box
     tag: str = ""
     block: str = ""
-    standing: int = CONTENT
-    boxes: tuple[Box, ...] = ()
+    stripped: bool = False
     linked: bool = False
 
 
-# Layout elements nested deeper than this count as part of the one around them.
-BOX_DEPTH = 64
+def text_blocks(page: str) -> tuple[list[Block], list[Box]]:
+    """The blocks of a page, and its boxes with every one after its parent.
 
-
-def text_blocks(page: str) -> list[Block]:
-    """The blocks of a page, with references decoded and white space reduced to single spaces."""
+    References are decoded, and white space is reduced to single spaces.
+    """
     reader, position = _Reader(), 0
     for match in MARKUP.finditer(page):
         reader.text(page[position : match.start()])
@@ -116,7 +121,7 @@ def text_blocks(page: str) -> list[Block]:
             reader.open(match["tag"].lower(), match["attributes"])
     reader.text(page[position:])
     reader.end_block()
-    return reader.blocks
+    return reader.blocks, reader.boxes
 
 
 class _Reader:
@@ -124,11 +129,12 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.stack, self.open_tags = [_Element()], Counter()
+        self.boxes = [Box()]
+        self.stack, self.open_tags = [_Element(self.boxes[0])], Counter()
         self.parts, self.linked_chars = [], 0
 
     def text(self, source: str) -> None:
-        if source and self.stack[-1].standing == CONTENT:
+        if source and not self.stack[-1].stripped:
             text = html.unescape(LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
             self.parts.append(text)
             self.linked_chars += len(" ".join(text.split())) if self.stack[-1].linked else 0
@@ -136,10 +142,7 @@ class _Reader:
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             inner = self.stack[-1]
-            for box in inner.boxes:
-                box.blocks += 1
-            article = next((box for box in inner.boxes if box.tag == "article"), None)
-            self.blocks.append(Block(text, self.linked_chars, inner.block, inner.boxes, article))
+            self.blocks.append(Block(text, self.linked_chars, inner.block, inner.box))
         self.parts, self.linked_chars = [], 0
 
     def open(self, tag: str, source: str) -> None:
@@ -149,25 +152,18 @@ class _Reader:
                 self.close(self.stack[-1].block)
         if tag in VOID_TAGS or source == "/" or source.endswith((" /", '"/', "'/")):
             return
-        if tag in ("h1", "main") and self.stack[-1].standing == SUSPECT:
-            self._clear_suspects()
 
-        outer = self.stack[-1]
+        box, outer_tag, block, stripped, linked = self.stack[-1]
         attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(source)}
-        standing = max(outer.standing, _standing(tag, attributes))
-        if self.open_tags["article"] and tag == "h1" and standing == HEADER:
-            standing = CONTENT
-        elif self.open_tags["article"] and tag == "article":
-            # An article within another is a comment on it.
-            standing = max(standing, SUSPECT)
-        boxes = outer.boxes
-        if tag in LAYOUT_TAGS and len(boxes) < BOX_DEPTH:
-            boxes = (*boxes, Box(tag, attributes.get("class", "")))
         if tag in BLOCK_TAGS:
-            block, linked = tag, outer.tag == "a"
-        else:
-            block, linked = outer.block, outer.linked or (tag == "a" and "href" in attributes)
-        self.stack.append(_Element(tag, block, standing, boxes, linked))
+            block, linked = tag, outer_tag == "a"
+            if (suspicion := _suspicion(tag, attributes)) or tag in LAYOUT_TAGS:
+                box = Box(tag, attributes.get("class", ""), suspicion, box, box.depth + 1)
+                self.boxes.append(box)
+        elif tag == "a" and "href" in attributes:
+            linked = True
+        stripped = stripped or _is_furniture(tag, attributes)
+        self.stack.append(_Element(box, tag, block, stripped, linked))
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -179,26 +175,23 @@ class _Reader:
                 self.end_block()
             self.open_tags[self.stack.pop().tag] -= 1
 
-    def _clear_suspects(self) -> None:
-        depth = len(self.stack) - 1
-        while self.stack[depth].standing == SUSPECT:
-            self.stack[depth] = self.stack[depth]._replace(standing=CONTENT)
-            depth -= 1
-
-
-def _standing(tag: str, attributes: dict[str, str]) -> int:
-    if tag in FURNITURE_TAGS:
-        return FURNITURE
-    words = set()
-    if attributes and tag not in ("html", "body", "main", "h1"):
-        hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        if hidden or HIDING_STYLE.search(attributes.get("style", "")):
-            return FURNITURE
-        if attributes.get("role") in FURNITURE_ROLES:
-            return FURNITURE
+
+def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
+        return True
+    if not attributes or tag in ("html", "body", "main"):
+        return False
+    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return hidden or bool(HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _suspicion(tag: str, attributes: dict[str, str]) -> int:
+    if tag in ("form", "header"):
+        return MARKED
+    suspicion = UNNAMED
+    if attributes and tag not in ("html", "body", "main") and tag not in HEADING_TAGS:
         for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-            parts = {word.lower() for word in NAME_WORD.findall(name)}
-            words |= set() if parts & DESCRIBING_WORDS else parts
-    if tag == "header" or words & HEADER_WORDS:
-        return HEADER
-    return SUSPECT if tag == "form" or words & SUSPECT_WORDS else CONTENT
+            words = {word.lower() for word in NAME_WORD.findall(name)} - NEUTRAL_WORDS
+            if words & FURNITURE_WORDS:
+                suspicion = max(suspicion, MARKED if words <= FURNITURE_WORDS else HINTED)
+    return suspicion
