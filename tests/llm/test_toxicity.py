@@ -1,7 +1,10 @@
 """The segment search against brute force, and the scores on documents that were held out."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -56,7 +59,7 @@ def test_p_values_of_chance_segments_are_calibrated(frame):
     chance = random.Random(1)
     lengths = [chance.choice([200, 2000]) for _ in range(1500)]
     texts = [[2 + chance.expovariate(0.6) for _ in range(n // 100)] for n in lengths]
-    law = ExtremeValueLaw.fit(sum(texts, []), sum(lengths), floor=2)
+    law = ExtremeValueLaw.fit(frame("scores array<double>, tokens long", zip(texts, lengths)), 2.0)
     best = frame("score double, tokens long", zip(map(max, texts), lengths))
     rare = (law.p_value(F.col("score"), F.col("tokens")) < 0.1).cast("int")
     for _, share in best.groupBy("tokens").agg(F.avg(rare)).collect():
@@ -82,6 +85,42 @@ def test_the_innocent_words_of_a_much_copied_insult_are_not_listed(frame):
     assert terms.isdisjoint(innocent.split())
 
 
+def test_scores_follow_from_whole_tokens_as_worked_out_by_hand(frame):
+    # Made-up insults: four common words, and one with many forms that each occur once.
+    forms = [f"zorgle{ending}" for ending in "abcdefgh"]
+    insults = [*["pathetic worthless", "moron idiot"] * 15, *forms]
+    docs = [f"this is {insult} you know{'!' * n}" for n, insult in enumerate(insults)]
+    docs += [f"this is {prose(n, 4)} you know" for n in range(400)]
+    labels = frame(LABELS, [(n, int(n < len(insults))) for n in range(len(docs))])
+    model = train_toxicity(frame(DOCS, enumerate(docs)), labels)
+
+    toxic, clean = (
+        Counter(token for text in set(texts) for token in set(re.findall(r"\w+", text.lower())))
+        for texts in (docs[: len(insults)], docs[len(insults) :])
+    )
+    share = toxic.total() / (toxic + clean).total()
+
+    def log_odds(toxic_documents: float, clean_documents: float) -> float:
+        return math.log((toxic_documents / share + 1) / (clean_documents / (1 - share) + 1))
+
+    listed = {t: log_odds(toxic[t] + 6 * (t in forms), 0) for t in " ".join(insults).split()}
+    drift = log_odds(toxic.total() - sum(map(toxic.get, listed)), clean.total())
+    assert dict(zip(*model.lexicon[:2])) == pytest.approx(listed)
+    assert model.lexicon.drift == pytest.approx(drift)
+
+    harmless = ["The path is worth the walk.", "An idiom from Morocco", "zorgles and zorg"]
+    texts = [*harmless, "You worthless IDIOT", f"moron {prose(1, 50)} zorglea or so zorgleb"]
+    expected = []
+    for text in texts:
+        scores = [listed.get(token, drift) for token in re.findall(r"\w+", text.lower())]
+        rates = (math.exp(model.law.log_rate - model.law.decay * s[2]) for s in best_first(scores))
+        evidence = sum(math.log1p(1 / (len(scores) * rate)) for rate in rates)
+        expected.append(1 / (1 + math.exp(-model.intercept) * (1 + evidence) ** -model.slope))
+    found = [row.toxicity for row in score_toxicity(frame(DOCS, enumerate(texts)), model).collect()]
+    assert found == pytest.approx(expected)
+    assert [score >= 0.5 for score in found] == [False, False, False, True, True]
+
+
 def test_every_passage_of_a_long_text_is_placed_in_code_points(frame, model):
     passages = ["Zorgle, you blärgh and snivvet", "GRUBNIK! grubnik zorgle"]
     filler = f" \U0001f600 {prose(7, 20_000)} "

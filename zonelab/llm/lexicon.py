@@ -1,7 +1,6 @@
-"""Log-odds of tokens between toxic and clean documents, and the passages where they run high.
+"""Tokens with their log-odds of being toxic, and the passages of a text where these run high.
 
-A token is a word in lower case. It is known by several terms, itself and its stems, so that a rare
-form of a word gains from what was learned about the others.
+A token is a whole word in lower case. It has a score of its own only if the lexicon lists it.
 """
 
 from itertools import groupby
@@ -10,35 +9,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
 from zonelab.llm.batches import WORD_BYTES, Texts, owners, text_function
 from zonelab.llm.segments import maximal_segments
-from zonelab.runtime import materialize_measuring
 
-STEM_LENGTHS = (4, 6)
-TERMS_PER_TOKEN = 1 + len(STEM_LENGTHS)
 OUTER_PUNCTUATION = r"^[^\pL\pN]+|[^\pL\pN\pM]+$"
 
-# The Dirichlet prior: each term has this many more documents, shared by the classes as all are.
-PRIOR_DOCUMENTS = 1.0
-
-# A term is a suspect if its log-odds, and the log-likelihood ratio that they are not chance, reach
-# these. It is listed if so much blame stays with it after so many steps of sharing the blame out.
-# All other tokens are pooled, and share one score just below zero.
-MIN_LOG_ODDS, MIN_SUPPORT = 2.0, 5.0
-MIN_BLAME, BLAME_STEPS = 0.1, 20
-
-# Blame is shared as if each term also occurred in this share of further, clean documents. No number
-# of copies can then make a term certain.
-DOUBT = 0.1
-
 SEGMENTS_TYPE = "tokens long, segments array<struct<start: long, end: long, score: double>>"
 
 
 class Lexicon(NamedTuple):
-    """The terms that mark toxic text with their log-odds, and the score of any other token."""
+    """The tokens that mark toxic text with their log-odds, and the score of any other token."""
 
     terms: list[str]
     log_odds: np.ndarray
@@ -51,9 +33,8 @@ class Lexicon(NamedTuple):
     def _scan(self, texts: Texts) -> pa.Array:
         starts, ends = texts.runs(WORD_BYTES[texts.bytes])
         words, codes = texts.distinct(starts, ends)
-        listed = pc.index_in(_terms(words), pa.array(self.terms, pa.large_string()))
-        by_term = np.append(self.log_odds, 0)[listed.fill_null(len(self.terms)).to_numpy()]
-        scores = by_term.reshape(TERMS_PER_TOKEN, -1).max(axis=0)[codes]
+        listed = pc.index_in(_tokens(words), pa.array(self.terms, pa.large_string()))
+        scores = np.append(self.log_odds, 0)[listed.fill_null(len(self.terms)).to_numpy()][codes]
 
         bounds = texts.span_bounds(starts)
         found = [[] for _ in range(len(texts))]
@@ -71,98 +52,23 @@ class Lexicon(NamedTuple):
         return pa.StructArray.from_arrays(columns, ["tokens", "segments"])
 
 
-class TermCounts(NamedTuple):
-    """In how many documents of each fold and label a term occurs, and the sums over all terms.
-
-    ``sightings`` has a column of fold, document and term for each term of each toxic document.
-    """
-
-    terms: np.ndarray
-    counts: np.ndarray
-    totals: np.ndarray
-    sightings: np.ndarray
-
-    def lexicon(self, without_fold: int | None = None) -> Lexicon:
-        """The lexicon that the documents of all folds, or of all but one, give."""
-        folds = [fold for fold in range(len(self.totals)) if fold != without_fold]
-        counts, totals = self.counts[:, folds].sum(axis=1), self.totals[folds].sum(axis=0)
-        if not totals.all():
-            return Lexicon([], np.zeros(0), 0.0)
-        shares = totals / totals.sum()
-
-        def log_odds(documents: np.ndarray) -> np.ndarray:
-            clean, toxic = np.log(documents / shares + PRIOR_DOCUMENTS).T
-            return toxic - clean
-
-        expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
-        support = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-        suspect = (log_odds(counts) >= MIN_LOG_ODDS) & (support >= MIN_SUPPORT)
-        fold, document, term = self.sightings
-        seen = np.isin(fold, folds) & suspect[term]
-        listed = _blame(document[seen], term[seen], counts.sum(axis=1)) >= MIN_BLAME
-        drift = min(float(log_odds(totals - counts[listed].sum(axis=0))), 0.0)
-        return Lexicon(self.terms[listed].tolist(), log_odds(counts[listed]), drift)
-
-
-def count_terms(sample: DataFrame, folds: int, max_terms: int) -> TermCounts:
-    """Count the terms of documents that have a ``text``, a ``label`` and a ``fold``.
-
-    Of the terms that lean towards the toxic documents, the ``max_terms`` most common are kept.
-    """
-    cells = {f"n_{fold}_{label}": (fold, label) for fold in range(folds) for label in (0, 1)}
-    tallies = (f"count(if((fold, label) = {at}, term, NULL)) {name}" for name, at in cells.items())
-    terms = text_function(lambda: _distinct_terms, "array<string>")(F.col("text"))
-    occurrences = sample.withColumn("terms", terms).selectExpr(
-        "fold", "label", "xxhash64(text) AS document", "explode_outer(terms) AS term"
-    )
-    counts, totals = materialize_measuring(
-        occurrences.groupBy("term").agg(*map(F.expr, tallies)),
-        **{name: f"coalesce(sum({name}), 0)" for name in cells},
-    )
-    totals = np.array([totals[name] for name in cells]).reshape(folds, 2)
-    all_clean, all_toxic = totals.sum(axis=0).tolist()
-    clean, toxic = (F.expr(" + ".join(list(cells)[label::2])) for label in (0, 1))
-    leaning = counts.where((toxic >= 2) & (toxic * float(all_clean) > clean * (4.0 * all_toxic)))
-    kept = leaning.orderBy(toxic.desc(), "term").limit(max_terms)
-    table = kept.toArrow()
-    by_cell = np.column_stack([table[name].to_numpy() for name in cells]).reshape(-1, folds, 2)
-
-    seen = occurrences.where("label = 1").join(F.broadcast(kept), "term", "left_semi").toArrow()
-    _, documents = np.unique(seen["document"].to_numpy(), return_inverse=True)
-    numbers = pc.index_in(seen["term"], table["term"].combine_chunks()).to_numpy()
-    sightings = np.array([seen["fold"].to_numpy(), documents, numbers], np.int64)
-    return TermCounts(table["term"].to_numpy(), by_cell, totals, np.unique(sightings, axis=1))
-
-
-def _blame(documents: np.ndarray, terms: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-    """For each term, the chance that it makes a document toxic by itself.
-
-    This fits a noisy-or model by expectation-maximization. A term that owes its odds to the company
-    it keeps, such as any word of a toxic text with many near copies, loses blame at every step.
-    """
-    exposure = (1 + DOUBT) * occurrences + PRIOR_DOCUMENTS
-    blame = np.bincount(terms, minlength=len(exposure)) / exposure
-    for _ in range(BLAME_STEPS):
-        explained = -np.expm1(np.bincount(documents, np.log1p(-blame[terms])))
-        blame *= np.bincount(terms, 1 / explained[documents], len(exposure)) / exposure
-    return blame
-
-
-def _terms(words: pa.Array) -> pa.Array:
-    """The words as terms, followed by their stems."""
-    tokens = pc.replace_substring_regex(pc.utf8_lower(words), OUTER_PUNCTUATION, "")
-    stems = (pc.utf8_replace_slice(tokens, length, 2**31, "*") for length in STEM_LENGTHS)
-    return pa.concat_arrays([tokens, *stems])
-
-
-def _distinct_terms(texts: Texts) -> pa.Array:
+def distinct_tokens(text: Column) -> Column:
+    """The different tokens of a text."""
+    return text_function(lambda: _distinct_tokens, "array<string>")(text)
+
+
+def _tokens(words: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(words), OUTER_PUNCTUATION, "")
+
+
+def _distinct_tokens(texts: Texts) -> pa.Array:
     starts, ends = texts.runs(WORD_BYTES[texts.bytes])
     words, codes = texts.distinct(starts, ends)
-    terms = _terms(words).dictionary_encode()
-    by_token = terms.indices.to_numpy().reshape(TERMS_PER_TOKEN, -1)[:, codes]
-    entries, _ = np.unique(owners(texts.span_bounds(starts)) << 32 | by_token, return_counts=True)
+    tokens = _tokens(words).dictionary_encode()
+    placed = owners(texts.span_bounds(starts)) << 32 | tokens.indices.to_numpy()[codes]
+    entries, _ = np.unique(placed, return_counts=True)
     bounds = np.searchsorted(entries >> 32, np.arange(len(texts) + 1))
-    values = terms.dictionary.take(entries & 2**32 - 1).cast(pa.string())
+    values = tokens.dictionary.take(entries & 2**32 - 1).cast(pa.string())
     return pa.ListArray.from_arrays(bounds, values)
 
 

@@ -5,10 +5,10 @@ subsequences" (1999). The law of their scores is that of Karlin and Altschul (19
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sums of true log-odds have a tail that decays at rate 1. That counts as so many observations.
@@ -68,11 +68,17 @@ class ExtremeValueLaw(NamedTuple):
     decay: float
 
     @classmethod
-    def fit(cls, scores: Sequence[float], tokens: int, floor: float) -> "ExtremeValueLaw":
-        """Fit the law to the scores over a floor of all segments in so many ordinary tokens."""
-        excesses = [score - floor for score in scores if score >= floor]
-        decay = (len(excesses) + PRIOR_SEGMENTS) / (math.fsum(excesses) + PRIOR_SEGMENTS)
-        return cls(math.log((len(excesses) + 1) / (tokens + 1)) + decay * floor, decay)
+    def fit(cls, texts: DataFrame, floor: float) -> "ExtremeValueLaw":
+        """Fit the law to ordinary texts, given by their ``tokens`` and their segments' ``scores``.
+
+        Only scores from the floor up count. They are summed as decimals, alike in any order.
+        """
+        high = F.filter("scores", lambda score: score >= floor)
+        excess = F.aggregate(high, F.lit(0.0), lambda total, score: total + (score - floor))
+        figures = (F.size(high), excess.cast("decimal(28, 12)"), F.col("tokens"))
+        n, excess, tokens = texts.agg(*(F.zeroifnull(F.sum(figure)) for figure in figures)).first()
+        decay = (n + PRIOR_SEGMENTS) / (float(excess) + PRIOR_SEGMENTS)
+        return cls(math.log((n + 1) / (tokens + 1)) + decay * floor, decay)
 
     def log_expected(self, score: Column, tokens: Column) -> Column:
         """The logarithm of the number of segments that reach a score by chance."""

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.llm.columns import spare_name, whole_text
-from zonelab.llm.lexicon import MIN_LOG_ODDS, Lexicon, count_terms
+from zonelab.llm.lexicon import Lexicon
+from zonelab.llm.lexicon_training import MIN_LOG_ODDS, learn_lexicons
 from zonelab.llm.segments import ExtremeValueLaw
 from zonelab.llm.training import fit_logistic, labelled_texts
 from zonelab.runtime import materialize
@@ -40,36 +41,31 @@ def train_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_documents: int = 20_000,
-    max_terms: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the texts of up to ``max_documents`` labelled documents; label 1 is toxic.
 
-    The lexicon has at most ``max_terms`` terms. The law and the calibration are fitted to segments
-    found with lexicons that have not seen the document, as will be so for new documents. Null and
-    contradictory labels are ignored. Without both labels, all texts get the same score, which is
-    below one half if there are no labels at all.
+    The lexicon lists every whole token that the sample shows to be toxic. The law and the
+    calibration are fitted to segments found with lexicons that have not seen the document, as will
+    be so for new documents. Null and contradictory labels are ignored. Without both labels, all
+    texts get the same score, which is below one half if there are no labels at all.
     """
     labelled = labelled_texts(docs, labels, label_column, max_documents, id_column, text_column)
     sample = materialize(labelled.selectExpr("*", f"int(pmod(xxhash64(text), {FOLDS})) AS fold"))
-    counts = count_terms(sample, FOLDS, max_terms)
+    lexicons = learn_lexicons(sample, FOLDS)
 
     def scan_unseen(fold: int) -> DataFrame:
-        found = counts.lexicon(without_fold=fold).segments(F.col("text"))
+        found = lexicons[fold].segments(F.col("text"))
         scanned = sample.where(F.col("fold") == fold).select("label", found.alias("found"))
         return scanned.selectExpr("label", "found.tokens", "found.segments.score AS scores")
 
     scanned = materialize(reduce(DataFrame.union, map(scan_unseen, range(FOLDS))))
-    clean = scanned.where("label = 0").collect()
-    law = ExtremeValueLaw.fit(
-        [score for row in clean for score in row.scores],
-        sum(row.tokens for row in clean),
-        MIN_LOG_ODDS,
-    )
+    law = ExtremeValueLaw.fit(scanned.where("label = 0"), MIN_LOG_ODDS)
 
+    # One number for each document of the bounded sample.
     weighed = scanned.select(law.evidence(F.col("scores"), F.col("tokens")), "label").collect()
     evidence, targets = np.array(sorted([*ANCHORS, *map(tuple, weighed)])).T
     inputs = np.column_stack((np.log1p(evidence), np.ones_like(evidence)))
-    return ToxicityModel(counts.lexicon(), law, *fit_logistic(inputs, targets, 0.01).tolist())
+    return ToxicityModel(lexicons[-1], law, *fit_logistic(inputs, targets, 0.01).tolist())
 
 
 def score_toxicity(
