@@ -4,13 +4,15 @@ import math
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import plan_of
-from zonelab.llm import queries
-from zonelab.llm.approximate_search import BoundedReranking, OneBitIndex, nearest_by_cosine
+from zonelab.llm import queries, vector_tiles
+from zonelab.llm.approximate_search import LISTED_ASKERS, Sweeps, nearest_by_cosine
 from zonelab.llm.exact_search import top_inner_products
+from zonelab.llm.one_bit_codes import Pack, encode_vectors, random_rotation
 from zonelab.llm.vector_tiles import Tiling
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -47,11 +49,18 @@ def test_many_ties_go_to_the_smaller_id_under_any_tiling(frame, tiling):
     assert sorted(found.collect()) == best_of(grid[::15] @ grid.T, range(0, 4500, 15), 7)
 
 
-def test_products_beyond_doubles_stay_exact_and_beyond_64_bits_are_clipped(frame):
+def test_products_beyond_doubles_stay_exact(frame):
     big = 2**30 + 1
-    corpus = frame(VECTORS, [(0, [big, 1]), (1, [big, 2]), (2, [1e300, 0]), (3, [-1e300, 0])])
-    found = top_inner_products(corpus.where("vec_id = 0"), corpus, 5).collect()
-    assert [row[2:] for row in sorted(found)] == [(2, 2**63 - 1), (1, big**2 + 2), (3, 1 - 2**63)]
+    corpus = frame(VECTORS, [(0, [big, 1]), (1, [big, 2]), (2, [0, -(2**40)])])
+    found = sorted(top_inner_products(corpus.where("vec_id != 1"), corpus, 1).collect())
+    assert found == [(0, 1, 1, big**2 + 2), (2, 1, 0, -(2**40))]
+
+
+@pytest.mark.parametrize("component", [2.0**33, -1e300, 1e308])
+def test_scores_beyond_64_bits_are_an_error(frame, component):
+    corpus = frame(VECTORS, [(0, [2**28, 1]), (1, [component, 0])])
+    with pytest.raises(Exception, match="beyond 64 bits"):
+        top_inner_products(corpus.where("vec_id = 0"), corpus, 5, scale=2).collect()
 
 
 @pytest.mark.parametrize(
@@ -98,12 +107,64 @@ def test_the_sample_embeddings_have_their_true_neighbours(spark, sample_dir):
 
 def test_estimates_are_unbiased_and_their_errors_are_as_stated():
     vectors = units(2000, 64, 0.5)
-    estimates, errors = OneBitIndex(vectors[100:], 256, 1).estimate(vectors[:100], slice(None))
+    rotation = random_rotation(64, 256, 1)
+    pack = Pack.encode(np.arange(1900), vectors[100:], rotation)
+    estimates, errors = pack.estimate(vectors[:100], rotation)
     deviations = (estimates - vectors[:100] @ vectors[100:].T) / errors
     assert (deviations.mean(), deviations.std()) == pytest.approx((0, 1), abs=0.1)
 
 
-def test_the_bounds_spare_most_vectors_the_reranking():
-    scorer = BoundedReranking(units(50, 64), units(2000, 64), 256, confidence=2.5, seed=1)
-    rows, _, _ = scorer.contenders(slice(0, 50), slice(0, 2000), 6, np.full(50, -np.inf))
-    assert len(rows) < 0.06 * 50 * 2000
+def test_the_bounds_spare_most_vectors_the_reranking(frame):
+    asked, vectors = units(50, 64), units(2000, 64)
+    codes = encode_vectors(frame("id long, vector array<double>", enumerate(vectors)), 256, 1)
+    bars = np.sort(asked @ vectors.T)[:, -5]
+    block = pa.table({"id": range(50), "block": [0] * 50, "vector": list(asked), "bar": bars})
+    requests = Sweeps(256, 1, 20, confidence=2.5).within_bounds(block, codes.toArrow())
+    assert 5 * 50 <= sum(map(len, requests["askers"])) < 0.06 * 50 * 2000
+
+
+@pytest.fixture
+def shuffled_to_tiles(monkeypatch) -> list[pa.Table]:
+    """The corpus side of each round of tiles, exactly as it goes into the shuffle."""
+    copied, sides = vector_tiles._copied, []
+
+    def record(rows, part, parts):
+        rows = copied(rows, part, parts)
+        if part == "block":
+            sides.append(rows.toArrow())
+        return rows
+
+    monkeypatch.setattr(vector_tiles, "_copied", record)
+    return sides
+
+
+def test_only_codes_are_copied_to_every_block(frame, shuffled_to_tiles):
+    vectors = units(10_000, 64)
+    corpus, tiling = frame(VECTORS, enumerate(vectors)), Tiling(side_bytes=5500, fan_in=200)
+    found = nearest_by_cosine(corpus.where("vec_id % 100 = 0"), corpus, 5, tiling=tiling).collect()
+    true = {(r[0], r[2]) for r in best_of(vectors[::100] @ vectors.T, range(0, 10_000, 100), 5)}
+    assert len(true & {(row.query_id, row.vec_id) for row in found}) >= 0.98 * len(true)
+
+    codes, shortlisted, same_codes, reranked = shuffled_to_tiles
+    blocks = len(codes["block"].unique())
+    assert blocks >= 8 and "vector" not in codes.column_names
+    assert sum(len(ids.as_py()) for ids in codes["ids"].unique()) == 8 * len(vectors)
+    assert set(codes["bits"].to_pylist()) == set(same_codes["bits"].to_pylist())
+    assert len(shortlisted) + len(reranked) < 0.25 * blocks * len(vectors)
+    assert sum(side.nbytes for side in shuffled_to_tiles) < 0.45 * blocks * vectors.nbytes
+
+
+def test_a_third_of_all_vectors_alike_is_not_shuffled_as_pairs(frame, shuffled_to_tiles):
+    vectors = units(6000, 16)
+    vectors[::3] = vectors[0]
+    corpus = frame(VECTORS, enumerate(vectors))
+    found = nearest_by_cosine(corpus.where("vec_id % 15 = 0"), corpus, 2).collect()
+    firsts = {0: (3, 6)}
+    assert sorted(row[:3] for row in found) == [
+        (n, rank, other)
+        for n in range(0, 6000, 15)
+        for rank, other in enumerate(firsts.get(n, (0, 3)), start=1)
+    ]
+    askers = shuffled_to_tiles[-1]["askers"]
+    assert askers.null_count >= 2000
+    assert all(len(listed) <= LISTED_ASKERS for listed in askers.drop_null())

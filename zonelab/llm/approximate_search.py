@@ -1,25 +1,61 @@
-"""Nearest neighbours by cosine, found through randomly rotated one-bit codes.
+"""Nearest neighbours by cosine, found through a table of randomly rotated one-bit codes.
 
-The codes and their error bound are those of Gao and Long, "RaBitQ: quantizing high-dimensional
-vectors with a theoretical error bound for approximate nearest neighbor search" (2024).
+Only the codes meet every block of queries. A first sweep over them finds each query's few best
+estimates, whose exact cosines set a bar. A second finds every vector that could reach that bar
+within its error bound. Just these are fetched in full and reranked.
 """
 
 import math
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from zonelab.llm.vector_tiles import Tiling, kth_best, search_tiles, usable_vectors
-
-# A rotated query is cut into this many bit planes, each of which meets the codes in one AND.
-QUERY_BITS = 4
-
-# Covers the rounding of estimates whose error bound is zero.
-SLACK = 1e-9
+from pyspark.sql import functions as F
+
+from zonelab.llm.batches import bounds_of
+from zonelab.llm.one_bit_codes import (
+    EXTRA_BYTES,
+    Pack,
+    encode_vectors,
+    random_rotation,
+    tamed,
+    unit_rows,
+)
+from zonelab.llm.vector_tiles import (
+    PATCH_QUERIES,
+    PATCH_VECTORS,
+    VECTOR_BYTES,
+    Side,
+    Tiling,
+    TopLists,
+    each_tile,
+    kth_best,
+    lists_schema,
+    matrix_of,
+    merge_lists,
+    patches,
+    ranked,
+    stage,
+    usable_vectors,
+)
+from zonelab.runtime import materialize, materialize_measuring
+
+# The bar is set by this many times as many of the best estimates as there are neighbours to find.
+SHORTLIST_FACTOR = 4
+
+# A vector that more queries of a block ask for is reranked for the whole block. That finds no less,
+# and keeps a crowd of near copies from being shuffled as pairs.
+LISTED_ASKERS = 64
+
+# Covers the rounding of the stored scalars where the error bound is zero.
+SLACK = 1e-6
 
 RERANKED_COMPONENTS_AT_ONCE = 1 << 19
 
+_LISTS = lists_schema("double")
+_REQUESTS = "id long, block long, askers array<long>"
+
 
 def nearest_by_cosine(
     queries: DataFrame,
@@ -34,10 +70,10 @@ def nearest_by_cosine(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest vectors found.
 
-    Every vector of a shard gets a code of ``code_bits`` bits, or of one for each component if those
-    are more, and correction scalars. These give an estimate of its cosine with a query, within
-    ``confidence`` standard errors. It is reranked if the upper end of that range reaches the
-    query's ``k``-th best exact cosine so far. By default even a borderline neighbour is missed less
+    Every vector gets a code of ``code_bits`` bits, or of one for each component if those are more,
+    and correction scalars. These give an estimate of its cosine with a query, within ``confidence``
+    standard errors. It is reranked if the upper end of that range reaches the ``k``-th best exact
+    cosine among the query's best estimates. By default even a borderline neighbour is missed less
     than once in a hundred times. Scores are exact cosines of the given vectors in double precision.
     Equal scores rank by the smaller id, and a query never finds its own.
 
@@ -46,107 +82,127 @@ def nearest_by_cosine(
     only those of their own length. A query has fewer rows if there are fewer candidates, and none
     if there are none. Other columns are ignored.
     """
+    tiling.check(k)
     queries, corpus = (
         usable_vectors(side, id_column, vector_column).where("exists(vector, x -> x != 0)")
         for side in (queries, corpus)
     )
-    scorer = partial(BoundedReranking, code_bits=code_bits, confidence=confidence, seed=seed)
-    return search_tiles(queries, corpus, k, scorer, "double", tiling)
-
-
-class OneBitIndex:
-    """The codes of some unit vectors: the signs of their rotated offsets from their mean."""
-
-    def __init__(self, units: np.ndarray, code_bits: int, seed: int):
-        self.bits = 64 * math.ceil(max(code_bits, units.shape[1]) / 64)
-        gaussian = np.random.default_rng(seed).standard_normal((self.bits, units.shape[1]))
-        self.rotation = np.linalg.qr(gaussian).Q.T
-        self.center = units.sum(axis=0) / max(len(units), 1)
-
-        offsets = units - self.center
-        codes, reach = [], []
-        for part in np.array_split(offsets, len(offsets) // 4096 + 1):
-            rotated = part @ self.rotation
-            codes.append(_pack(rotated > 0))
-            reach.append(np.abs(rotated).sum(axis=1) / math.sqrt(self.bits))
-        self.codes, radii = np.concatenate(codes), np.linalg.norm(offsets, axis=1)
-
-        # The cosine between an offset and its code, read as a vector of plus and minus ones.
-        fit = np.divide(np.concatenate(reach), radii, out=np.ones_like(radii), where=radii > 0)
-        self.sign_sums = 2.0 * np.bitwise_count(self.codes).sum(axis=1) - self.bits
-        self.gains = radii / fit / math.sqrt(self.bits)
-        self.shifts = offsets @ self.center
-        self.errors = radii / fit * np.sqrt(np.maximum(1 - fit**2, 0) / (self.bits - 1))
-
-    def estimate(self, queries: np.ndarray, vectors: slice) -> tuple[np.ndarray, np.ndarray]:
-        """Estimated inner products of queries with a slice of the vectors, and standard errors."""
-        offsets = queries - self.center
-        rotated = offsets @ self.rotation
-        low = rotated.min(axis=1, keepdims=True)
-        step = np.ptp(rotated, axis=1, keepdims=True) / (2**QUERY_BITS - 1)
-        levels = np.rint((rotated - low) / np.where(step > 0, step, 1)).astype(np.uint8)
-
-        code_words = np.ascontiguousarray(self.codes[vectors].T)
-        under_ones = np.zeros((len(queries), code_words.shape[1]), np.int32)
-        for plane in reversed(range(QUERY_BITS)):
-            under_ones *= 2
-            for query_word, code_word in zip(_pack(levels >> plane & 1).T, code_words):
-                under_ones += np.bitwise_count(query_word[:, None] & code_word)
-
-        signed_levels = 2.0 * under_ones - levels.sum(axis=1, keepdims=True)
-        products = step * signed_levels + low * self.sign_sums[vectors]
-        known = self.shifts[vectors] + (queries @ self.center)[:, None]
-        errors = np.outer(np.linalg.norm(offsets, axis=1), self.errors[vectors])
-        return known + products * self.gains[vectors], errors
-
-
-class BoundedReranking:
-    """Works out exact cosines for the pairs of a tile that the error bounds cannot rule out."""
-
-    worst = np.float64(-np.inf)
-
-    def __init__(
-        self, queries: np.ndarray, corpus: np.ndarray, code_bits: int, confidence: float, seed: int
-    ):
-        self.queries, self.query_lengths = _tamed(queries)
-        self.corpus, self.lengths = _tamed(corpus)
-        self.index = OneBitIndex(self.corpus / self.lengths[:, None], code_bits, seed)
-        self.confidence = confidence
-
-    def contenders(self, queries: slice, vectors: slice, wanted: int, to_beat: np.ndarray):
-        """The reranked pairs of a patch."""
-        units = self.queries[queries] / self.query_lengths[queries, None]
-        estimates, errors = self.index.estimate(units, vectors)
-        chosen = np.zeros(estimates.shape, bool)
-
-        # Until the lists are full, the exact cosines of the best estimates set the bar.
-        if np.isinf(to_beat).any() and estimates.shape[1] > wanted:
-            chosen = estimates >= kth_best(estimates, 2 * wanted)[:, None]
-            exact = np.full(estimates.shape, self.worst)
-            exact[chosen] = self._cosines(queries, vectors, *np.nonzero(chosen))
-            to_beat = np.maximum(to_beat, kth_best(exact, wanted))
-
-        chosen |= estimates + self.confidence * errors >= to_beat[:, None] - SLACK
-        rows, columns = np.nonzero(chosen)
-        return rows, columns, self._cosines(queries, vectors, rows, columns)
-
-    def _cosines(self, queries: slice, vectors: slice, rows: np.ndarray, columns: np.ndarray):
-        """Each pair is summed on its own, so that equal vectors get equal scores in any tile."""
-        rows, columns = rows + queries.start, columns + vectors.start
-        parts = len(rows) * self.corpus.shape[1] // RERANKED_COMPONENTS_AT_ONCE + 1
-        products = [
-            (self.queries[left] * self.corpus[right]).sum(axis=1)
-            for left, right in zip(np.array_split(rows, parts), np.array_split(columns, parts))
-        ]
-        return np.concatenate(products) / (self.query_lengths[rows] * self.lengths[columns])
+    blocks, vectors = stage(queries, "block", tiling), stage(corpus, "shard", tiling).rows
+    codes, seen = materialize_measuring(
+        encode_vectors(vectors.select("id", "vector"), code_bits, seed),
+        bytes=f"sum(octet_length(bits) + octet_length(ids) / 8 * {EXTRA_BYTES})",
+    )
+    shards = max(tiling.parts(seen["bytes"]), tiling.min_shards)
+    index = Side(codes.selectExpr("*", f"pmod(xxhash64(ids), {shards}) AS shard"), shards)
+    sweeps = Sweeps(code_bits, seed, SHORTLIST_FACTOR * k, confidence)
+
+    estimated = each_tile(blocks, index, sweeps.best_estimates, _LISTS)
+    shortlists = (
+        merge_lists(estimated, shards, sweeps.shortlist, tiling)
+        .selectExpr("query_id", "explode(best.id) AS id")
+        .groupBy("id", F.pmod(F.xxhash64("query_id"), blocks.parts).alias("block"))
+        .agg(F.collect_list("query_id").alias("askers"))
+    )
+    first = materialize(_rerank(blocks, shortlists, vectors, k, tiling))
+
+    bars = first.selectExpr("query_id AS id", f"nvl(-get(best, {k - 1}).loss, '-inf') AS bar")
+    barred = blocks._replace(rows=blocks.rows.join(bars.hint("merge"), "id"))
+    requests = each_tile(barred, index, sweeps.within_bounds, _REQUESTS)
+    both = first.unionByName(_rerank(blocks, requests, vectors, k, tiling))
+    best = F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(best)))), 1, {k}) AS best")
+    return ranked(both.groupBy("query_id").agg(best))
+
+
+class Sweeps(NamedTuple):
+    """The two ways in which a block of queries goes through a shard of the codes."""
+
+    code_bits: int
+    seed: int
+    shortlist: int
+    confidence: float
+
+    def best_estimates(self, block: pa.Table, codes: pa.Table) -> pa.Table:
+        """Each query's list of the highest estimates."""
+        units, rotation = self._prepare(block)
+        lists = TopLists(block, self.shortlist, np.float64(-np.inf))
+        for pack in map(Pack.read, codes.to_pylist()):
+            for queries in patches(len(block), PATCH_QUERIES):
+                estimates, _ = pack.estimate(units[queries], rotation)
+                rows, columns = lists.contenders(queries, estimates)
+                lists.offer(queries, rows, pack.ids[columns], estimates[rows, columns])
+        return lists.table()
+
+    def within_bounds(self, block: pa.Table, codes: pa.Table) -> pa.Table:
+        """The vectors that may reach the ``bar`` of any query, with those queries unless many."""
+        (units, rotation), bars = self._prepare(block), block["bar"].to_numpy() - SLACK
+        requests = []
+        for pack in map(Pack.read, codes.to_pylist()):
+            pairs, askers = [], np.zeros(len(pack.ids), np.int64)
+            for queries in patches(len(block), PATCH_QUERIES):
+                estimates, errors = pack.estimate(units[queries], rotation)
+                wanted = estimates + self.confidence * errors >= bars[queries, None]
+                askers += wanted.sum(axis=0)
+                rows, columns = np.nonzero(wanted & (askers <= LISTED_ASKERS))
+                pairs.append((queries.start + rows, columns))
+            requests.append(_request_table(block, pack.ids, askers, *np.hstack(pairs)))
+        return pa.concat_tables(requests)
+
+    def _prepare(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        units = unit_rows(matrix_of(block))
+        return units, random_rotation(units.shape[1], self.code_bits, self.seed)
+
+
+def _request_table(
+    block: pa.Table, ids: np.ndarray, askers: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> pa.Table:
+    asked, popular = askers > 0, askers > LISTED_ASKERS
+    order = np.argsort(columns)
+    query_ids = block["id"].to_numpy()[rows[order][~popular[columns[order]]]]
+    bounds = bounds_of(np.where(popular, 0, askers)[asked])
+    listed = pa.ListArray.from_arrays(bounds, query_ids, mask=pa.array(popular[asked]))
+    numbers = pa.repeat(block["block"][0], len(listed))
+    return pa.table({"id": ids[asked], "block": numbers, "askers": listed})
+
+
+def _rerank(
+    blocks: Side, requests: DataFrame, vectors: DataFrame, k: int, tiling: Tiling
+) -> DataFrame:
+    """Fetch each requested vector to the block that wants it, and list the best exact cosines."""
+    fetched, seen = materialize_measuring(
+        requests.join(vectors.drop("shard").hint("merge"), "id"),
+        bytes=f"sum({VECTOR_BYTES} + 8L * nvl(array_size(askers), 0))",
+    )
+    shards = max(math.ceil(tiling.parts(seen["bytes"]) / blocks.parts), 1)
+    wanted = Side(fetched.selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard"), shards)
 
+    def rerank(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _exact_lists(block.sort_by("id"), shard, k)
 
-def _tamed(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors scaled by powers of two, so that squares cannot overflow, and their new lengths."""
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, initial=0, keepdims=True))
-    scaled = np.ldexp(vectors, -exponents)
-    return scaled, np.sqrt((scaled * scaled).sum(axis=1))
+    return merge_lists(each_tile(blocks, wanted, rerank, _LISTS), shards, k, tiling)
 
 
-def _pack(bits: np.ndarray) -> np.ndarray:
-    return np.packbits(bits, axis=1).view(np.uint64)
+def _exact_lists(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+    (queries, query_lengths), (vectors, lengths) = tamed(matrix_of(block)), tamed(matrix_of(shard))
+    lists, ids = TopLists(block, k, np.float64(-np.inf)), shard["id"].to_numpy()
+
+    def offer(some: slice, rows: np.ndarray, columns: np.ndarray) -> None:
+        """Each pair is summed on its own, so that equal vectors get equal scores in any tile."""
+        cosines = np.empty(len(rows))
+        for part in patches(len(rows), RERANKED_COMPONENTS_AT_ONCE // vectors.shape[1] + 1):
+            cosines[part] = (queries[some][rows[part]] * vectors[columns[part]]).sum(axis=1)
+        cosines /= query_lengths[some][rows] * lengths[columns]
+        lists.offer(some, rows, ids[columns], cosines)
+
+    askers = shard["askers"].combine_chunks()
+    places = block["id"].to_numpy().searchsorted(askers.flatten().to_numpy())
+    offer(slice(0, len(block)), places, askers.value_parent_indices().to_numpy())
+
+    popular = np.flatnonzero(askers.is_null().to_numpy(zero_copy_only=False))
+    for crowd in (popular[part] for part in patches(len(popular), PATCH_VECTORS)):
+        units = vectors[crowd] / lengths[crowd, None]
+        for some in patches(len(block), PATCH_QUERIES):
+            rough = queries[some] @ units.T / query_lengths[some, None]
+            least = np.maximum(kth_best(rough, k + 1), lists.bars(some)) - 1e-12
+            rows, columns = np.nonzero(rough >= least[:, None])
+            offer(some, rows, crowd[columns])
+    return lists.table()

@@ -1,11 +1,23 @@
 """Exact top-k search by the inner products of vectors on an integer grid."""
 
-from functools import partial
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from zonelab.llm.vector_tiles import Tiling, kth_best, search_tiles, usable_vectors
+from zonelab.llm.vector_tiles import (
+    PATCH_QUERIES,
+    PATCH_VECTORS,
+    Tiling,
+    TopLists,
+    each_tile,
+    lists_schema,
+    matrix_of,
+    merge_lists,
+    patches,
+    ranked,
+    stage,
+    usable_vectors,
+)
 
 LARGEST_SCORE = 2**63 - 1
 
@@ -27,38 +39,40 @@ def top_inner_products(
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Rows that
     share an id count once, with the least of their vectors. Vectors meet only those of their own
-    length. Components and scores too large for 64 bits are clipped. A query has fewer rows if there
-    are fewer candidates, and none if there are none. Other columns are ignored.
+    length. A query has fewer rows if there are fewer candidates, and none if there are none. Other
+    columns are ignored. If any query and candidate have a score beyond 64 bits, the search fails.
     """
-    return search_tiles(
-        usable_vectors(queries, id_column, vector_column),
-        usable_vectors(corpus, id_column, vector_column),
-        k,
-        partial(_GridProducts, scale=scale),
-        "long",
-        tiling,
-    )
-
-
-class _GridProducts:
-    """Matrix products of a tile, in doubles where they are exact and in whole numbers beyond."""
-
-    worst = np.int64(-LARGEST_SCORE)
+    tiling.check(k)
+    blocks = stage(usable_vectors(queries, id_column, vector_column), "block", tiling)
+    shards = stage(usable_vectors(corpus, id_column, vector_column), "shard", tiling)
 
-    def __init__(self, queries: np.ndarray, corpus: np.ndarray, scale: float):
-        self.queries, self.corpus = (
-            np.floor(scale * side).clip(-LARGEST_SCORE, LARGEST_SCORE) for side in (queries, corpus)
-        )
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        left, right = (np.floor(scale * matrix_of(side)) for side in (block, shard))
+        query_ids, ids = block["id"].to_numpy(), shard["id"].to_numpy()
+        lists = TopLists(block, min(k, len(shard)), np.int64(-LARGEST_SCORE))
+        for some in patches(len(block), PATCH_QUERIES):
+            for others in patches(len(shard), PATCH_VECTORS):
+                scores = _exact_product(left[some], right[others].T, query_ids[some], ids[others])
+                rows, columns = lists.contenders(some, scores)
+                lists.offer(some, rows, ids[others][columns], scores[rows, columns])
+        return lists.table()
 
-    def contenders(self, queries: slice, vectors: slice, wanted: int, to_beat: np.ndarray):
-        scores = _exact_product(self.queries[queries], self.corpus[vectors].T)
-        least = np.maximum(kth_best(scores, wanted), to_beat)
-        rows, columns = np.nonzero(scores >= least[:, None])
-        return rows, columns, scores[rows, columns]
+    lists = each_tile(blocks, shards, search, lists_schema("long"))
+    return ranked(merge_lists(lists, shards.parts, k, tiling))
 
 
-def _exact_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _exact_product(
+    left: np.ndarray, right: np.ndarray, left_ids: np.ndarray, right_ids: np.ndarray
+) -> np.ndarray:
+    """A matrix product, in doubles where they are exact and in whole numbers beyond."""
     if np.abs(left).max(initial=0) * np.abs(right).max(initial=0) * len(right) < 2**53:
         return (left @ right).astype(np.int64)
+    if not (np.isfinite(left).all() and np.isfinite(right).all()):
+        raise OverflowError("A scaled component is beyond 64 bits; choose a smaller scale")
     whole = np.frompyfunc(int, 1, 1)
-    return (whole(left) @ whole(right)).clip(-LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
+    scores = whole(left) @ whole(right)
+    scores[left_ids[:, None] == right_ids] = 0
+    for row, column in np.argwhere(abs(scores) > LARGEST_SCORE)[:1]:
+        pair = f"vectors {left_ids[row]} and {right_ids[column]}"
+        raise OverflowError(f"The score of {pair} is beyond 64 bits; choose a smaller scale")
+    return scores.astype(np.int64)

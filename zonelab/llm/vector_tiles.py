@@ -5,16 +5,17 @@ queries, and the lists of a query are merged along a tree of bounded width.
 """
 
 import math
-from collections.abc import Callable
-from typing import NamedTuple, Protocol
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonelab.llm.batches import bounds_of
-from zonelab.runtime import materialize_measuring
+from zonelab.runtime import arrow_table, materialize_measuring
 
 # A task takes its tile in patches of so many queries by so many vectors, which fit a CPU's cache.
 PATCH_QUERIES, PATCH_VECTORS = 128, 2048
@@ -22,29 +23,78 @@ PATCH_QUERIES, PATCH_VECTORS = 128, 2048
 # Beyond this, a task takes several tiles, one after the other.
 TASKS_PER_CORE = 16
 
+# SQL for what a row takes within a task.
+VECTOR_BYTES = "8L * (size(vector) + 4)"
+
+_TILE = ["block", "shard", "length"]
+
 
 class Tiling(NamedTuple):
     """How a search is cut up.
 
-    A block and a shard hold about ``side_bytes`` of double-precision components each. There are at
-    least ``min_shards`` shards, and a merge takes up to ``fan_in`` lists of a query.
+    A block and a shard take about ``side_bytes`` each within a task. There are at least
+    ``min_shards`` shards, and a merge takes up to ``fan_in`` lists of a query.
     """
 
     side_bytes: int = 32 << 20
     min_shards: int = 8
     fan_in: int = 16
 
+    def check(self, k: int) -> None:
+        """Refuse a search that could find nothing, or never finish merging."""
+        if k < 1 or self.fan_in < 2:
+            raise ValueError("A search needs k of at least 1 and a fan-in of at least 2")
+
+    def parts(self, total_bytes: float | None) -> int:
+        """The number of blocks or shards that so many bytes need."""
+        return max(math.ceil((total_bytes or 0) / self.side_bytes), 1)
+
+
+class Side(NamedTuple):
+    """Rows with the ``length`` of their vectors, and their place among so many blocks or shards."""
+
+    rows: DataFrame
+    parts: int
+
 
-class Scorer(Protocol):
-    """Scores the patches of one tile. It is made from the tile's query and corpus matrices."""
+class TopLists:
+    """The ``k`` best other vectors that each query of a block has met. Ties rank by id."""
 
-    worst: np.generic
+    def __init__(self, block: pa.Table, k: int, worst: np.generic):
+        self._block, self._query_ids = block, block["id"].to_numpy()
+        self._scores = np.full((len(block), k), worst)
+        self._ids = np.full((len(block), k), np.iinfo(np.int64).max)
+        self._offered = np.zeros(len(block), np.int64)
 
-    def contenders(
-        self, queries: slice, vectors: slice, wanted: int, to_beat: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row and column in the patch, and exact score, of the entries that may be among a query's
-        ``wanted`` best. Those below its score ``to_beat`` may be left out."""
+    def bars(self, queries: slice) -> np.ndarray:
+        """The scores below which nothing can enter the lists of some queries."""
+        return self._scores[queries, -1]
+
+    def contenders(self, queries: slice, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of a patch that may enter the lists, by partial selection."""
+        least = np.maximum(kth_best(scores, self._scores.shape[1] + 1), self.bars(queries))
+        return np.nonzero(scores >= least[:, None])
+
+    def offer(self, queries: slice, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Keep the best of some queries' old entries and new ones. Rows count within the slice."""
+        height, k = self._scores[queries].shape
+        other = self._query_ids[queries][rows] != ids
+        self._offered[queries] += np.bincount(rows[other], minlength=height)
+        rows = np.append(np.repeat(np.arange(height), k), rows[other])
+        ids = np.append(self._ids[queries], ids[other])
+        scores = np.append(self._scores[queries], scores[other])
+        order = np.lexsort((ids, -scores, rows))
+        best = order[np.searchsorted(rows[order], np.arange(height))[:, None] + np.arange(k)]
+        self._scores[queries], self._ids[queries] = scores[best], ids[best]
+
+    def table(self) -> pa.Table:
+        """A row for each query. A list holds negated scores, so that it sorts upwards."""
+        filled = np.arange(self._scores.shape[1]) < self._offered[:, None]
+        columns = [-self._scores[filled], self._ids[filled]]
+        entries = pa.StructArray.from_arrays(columns, ["loss", "id"])
+        best = pa.ListArray.from_arrays(bounds_of(filled.sum(axis=1)), entries)
+        keys = self._block.select(["id", "shard"]).rename_columns(["query_id", "shard"])
+        return keys.append_column("best", best)
 
 
 def usable_vectors(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -54,113 +104,80 @@ def usable_vectors(frame: DataFrame, id_column: str, vector_column: str) -> Data
     ).where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('Infinity'))")
 
 
-def search_tiles(
-    queries: DataFrame,
-    corpus: DataFrame,
-    k: int,
-    make_scorer: Callable[[np.ndarray, np.ndarray], Scorer],
-    score_type: str,
-    tiling: Tiling,
+def stage(vectors: DataFrame, part: str, tiling: Tiling) -> Side:
+    """Store ``usable_vectors`` and number their ``part``, which is 'block' or 'shard'.
+
+    Of rows that share an id, the one with the least vector stands for all.
+    """
+    unique = vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+    staged, seen = materialize_measuring(unique, bytes=f"sum({VECTOR_BYTES})")
+    parts = max(tiling.parts(seen["bytes"]), tiling.min_shards if part == "shard" else 1)
+    number = f"pmod(xxhash64(id), {parts}) AS {part}"
+    return Side(staged.selectExpr("*", "size(vector) AS length", number), parts)
+
+
+def lists_schema(score_type: str) -> str:
+    """The columns of ``TopLists.table``."""
+    return f"query_id long, shard long, best array<struct<loss: {score_type}, id: long>>"
+
+
+def each_tile(
+    queries: Side, corpus: Side, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best other vectors.
+    """What ``search`` gives for each block and shard that both have rows of some length.
 
-    Both frames come from ``usable_vectors``. Equal scores rank by id. Of rows that share an id, the
-    one with the least vector stands for all. Vectors meet only those of their own length.
+    A row of the corpus meets every block, unless it names a ``block`` of its own.
     """
-    if k < 1 or tiling.fan_in < 2:
-        raise ValueError("A search needs k of at least 1 and a fan-in of at least 2")
-    queries, blocks = _stage(queries, tiling.side_bytes, 1)
-    corpus, shards = _stage(corpus, tiling.side_bytes, tiling.min_shards)
-    # A tile is few bytes and much arithmetic, so Spark must not merge tiles by their size.
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    tasks = min(blocks * shards, TASKS_PER_CORE * cores)
-
-    def deal(side: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
-        dealt = side.selectExpr(
-            "id",
-            "vector",
-            "size(vector) AS length",
-            f"pmod(xxhash64(id), {own_parts}) AS {own}",
-            f"explode(sequence(0L, {other_parts - 1}L)) AS {other}",
-        )
-        keys = ["block", "shard", "length"]
-        return dealt.repartition(tasks, *keys).groupBy(*keys)
+    nothing = arrow_table([], StructType.fromDDL(schema))
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_tile(block, shard.sort_by("id"), k, make_scorer)
+    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return search(block, shard) if len(block) and len(shard) else nothing
 
-    lists = (
-        deal(queries, "block", blocks, "shard", shards)
-        .cogroup(deal(corpus, "shard", shards, "block", blocks))
-        .applyInArrow(
-            search, f"query_id long, shard long, best array<struct<loss: {score_type}, id: long>>"
-        )
+    # A tile is few bytes and much arithmetic, so Spark must not merge tiles by their size.
+    cores = corpus.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(queries.parts * corpus.parts, TASKS_PER_CORE * cores)
+    blocks, shards = (
+        _copied(side.rows, part, other.parts).repartition(tasks, *_TILE).groupBy(*_TILE)
+        for side, part, other in ((queries, "shard", corpus), (corpus, "block", queries))
     )
+    return blocks.cogroup(shards).applyInArrow(search_tile, schema)
+
+
+def merge_lists(lists: DataFrame, shards: int, k: int, tiling: Tiling) -> DataFrame:
+    """One list of the ``k`` best for each query, from its lists for so many shards."""
     while shards > 1:
         shards = math.ceil(shards / tiling.fan_in)
         lists = lists.groupBy("query_id", F.expr(f"shard div {tiling.fan_in}").alias("shard")).agg(
             F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
         )
+    return lists.drop("shard")
+
+
+def ranked(lists: DataFrame) -> DataFrame:
+    """Merged lists as rows of ``query_id``, ``rank``, ``vec_id`` and ``score``."""
     return lists.selectExpr("query_id", "posexplode(best)").selectExpr(
         "query_id", "pos + 1 AS rank", "col.id AS vec_id", "-col.loss AS score"
     )
 
 
+def patches(size: int, width: int) -> Iterator[slice]:
+    """Consecutive slices of at most a width."""
+    return (slice(first, first + width) for first in range(0, size, width))
+
+
 def kth_best(scores: np.ndarray, k: int) -> np.ndarray:
     """The ``k``-th highest score of each row, or its lowest if it has fewer, without sorting."""
     place = max(scores.shape[1] - k, 0)
     return np.partition(scores, place, axis=1)[:, place]
 
 
-def _stage(side: DataFrame, side_bytes: int, min_parts: int) -> tuple[DataFrame, int]:
-    """One row for each id, and the number of parts to cut them into."""
-    unique = side.groupBy("id").agg(F.min("vector").alias("vector"))
-    staged, seen = materialize_measuring(unique, bytes="sum(8L * (size(vector) + 4))")
-    return staged, max(math.ceil((seen["bytes"] or 0) / side_bytes), min_parts)
-
-
-def _search_tile(block: pa.Table, shard: pa.Table, k: int, make_scorer: Callable) -> pa.Table:
-    """Each query's list for a shard sorted by id. A list holds negated scores, to sort upwards."""
-    if not len(block) or not len(shard):
-        block, shard = block[:0], shard[:0]
-    query_ids, ids = block["id"].to_numpy(), shard["id"].to_numpy()
-    scorer = make_scorer(_matrix(block), _matrix(shard))
-
-    # A place beyond the shard marks a slot that is still free.
-    scores = np.full((len(block), min(k, len(shard))), scorer.worst)
-    places = np.full(scores.shape, len(shard))
-    for first_query in range(0, len(block), PATCH_QUERIES):
-        queries = slice(first_query, first_query + PATCH_QUERIES)
-        for first in range(0, len(shard), PATCH_VECTORS):
-            vectors = slice(first, first + PATCH_VECTORS)
-            rows, columns, found = scorer.contenders(queries, vectors, k + 1, scores[queries, -1])
-            other = query_ids[queries][rows] != ids[vectors][columns]
-            scores[queries], places[queries] = _merge(
-                scores[queries], places[queries], rows[other], first + columns[other], found[other]
-            )
-
-    filled = places < len(shard)
-    entries = pa.StructArray.from_arrays([-scores[filled], ids[places[filled]]], ["loss", "id"])
-    best = pa.ListArray.from_arrays(bounds_of(filled.sum(axis=1)), entries)
-    return pa.table({"query_id": block["id"], "shard": block["shard"], "best": best})
-
-
-def _merge(
-    scores: np.ndarray,
-    places: np.ndarray,
-    new_rows: np.ndarray,
-    new_places: np.ndarray,
-    new_scores: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of the same shape, which hold the best of their old entries and some new ones."""
-    height, k = scores.shape
-    rows = np.append(np.repeat(np.arange(height), k), new_rows)
-    scores, places = np.append(scores, new_scores), np.append(places, new_places)
-    order = np.lexsort((places, -scores, rows))
-    best = order[np.searchsorted(rows[order], np.arange(height))[:, None] + np.arange(k)]
-    return scores[best], places[best]
-
-
-def _matrix(side: pa.Table) -> np.ndarray:
+def matrix_of(side: pa.Table) -> np.ndarray:
+    """The vectors of some rows, all of one length, in double precision."""
     components = side["vector"].combine_chunks().flatten().cast(pa.float64(), safe=False)
-    return components.to_numpy().reshape(len(side), len(components) // max(len(side), 1))
+    return components.to_numpy().reshape(len(side), len(components) // len(side))
+
+
+def _copied(rows: DataFrame, part: str, parts: int) -> DataFrame:
+    if part in rows.columns:
+        return rows
+    return rows.selectExpr("*", f"explode(sequence(0L, {parts - 1}L)) AS {part}")
