@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, plan_of
 from zonelab.llm import queries
-from zonelab.llm.mixing import mix_report, mixed_documents, plan_mix
+from zonelab.llm.mixing import mix_report, mixed_documents, plan_mix, repeated_documents
 from zonelab.llm.splitting_tree import deal_blocks, hypergeometric
 
 DOCS = "doc_id long, text string, source string"
@@ -99,6 +99,21 @@ def test_a_third_of_all_rows_alike_is_spread_over_buckets_and_shards(spark, hot_
     assert list(alike.values()) == pytest.approx([1000] * 6, rel=0.2)
 
 
+def test_very_many_sources_meet_their_targets(frame):
+    rows = [(n, "w " * (1 + n % 7 + 200 * (n % 50 == 0)), f"host{n % 3000}") for n in range(6000)]
+    report = mix_report(plan_mix(frame(DOCS, rows), (5, 2, 1))).collect()
+    assert_sound_mix(rows, report)
+
+
+def test_a_very_long_text_is_taken_whole_and_ties_are_broken_alike(frame):
+    rows = [(0, "word " * 1_000_000, "long"), *((n, "two words", "tied") for n in range(1, 9))]
+    docs, weights = frame(DOCS, rows), {"long": 2_000_000, "tied": 6}
+    plans = [plan_mix(d, weights, 2_000_006 / 1_000_016) for d in (docs, docs.repartition(3))]
+    first, second = (Counter(repeated_documents(docs, plan).collect()) for plan in plans)
+    assert first == second
+    assert (first[rows[0]], first.total()) == (2, 5)
+
+
 def test_named_weights_leave_other_sources_out(frame):
     docs = frame(DOCS, [(n, "one two", ["a", None, "c"][n % 3]) for n in range(300)])
     report = mix_report(plan_mix(docs, {"a": 3, None: 1}, budget_share=0.4))
@@ -121,7 +136,9 @@ def test_draws_follow_the_hypergeometric_law(spark, pool, marked, drawn):
     assert np.abs(np.cumsum(seen - chances)).max() < 0.025
 
 
-def test_the_tree_deals_every_block_once_and_mixes_like_a_shuffle(frame):
+@pytest.mark.parametrize("members", [512, 2], ids=["one range", "ranges of ranges"])
+def test_the_tree_deals_every_block_once_and_mixes_like_a_shuffle(frame, monkeypatch, members):
+    monkeypatch.setattr("zonelab.llm.splitting_tree.RANGE_MEMBERS", members)
     quotas, shards = {0: 12_000, 1: 7_999, 2: 1, 3: 0, 4: 37}, 150
     dealt = deal_blocks(frame("source_rank int, quota long", quotas.items()), shards, 1).collect()
     assert sorted(row[:2] for row in dealt) == [(s, b) for s, n in quotas.items() for b in range(n)]

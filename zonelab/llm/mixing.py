@@ -8,6 +8,7 @@ when ``mixed_documents`` fetches them.
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,10 +57,12 @@ def plan_mix(
     any partitioning. It has a row for each copy taken, and one with a null ``shard`` for each
     document left out. Read it with ``mixed_documents`` or ``mix_report``.
 
-    A null source is a source of its own. A null, empty or blank text has size zero and is left out.
-    Each row is a document, also if it is repeated or its id is null, and any number of equal rows
-    is spread over tasks and shards. Other columns only stand in for a null id, and an empty table
-    gives an empty plan.
+    There may be any number of sources, and a null one is a source of its own. A null, empty or
+    blank text has size zero and is left out. A very long one is counted and taken whole, and goes
+    to the shard of the block in which it begins. Where documents tie for a place, the seeded order
+    decides. Each row is a document, also if it is repeated or its id is null, and any number of
+    equal rows is spread over tasks and shards. Other columns only stand in for a null id, and an
+    empty table gives an empty plan.
     """
     text = whole_text(text_column)
     source = F.col(source_column).cast("string")
@@ -127,6 +130,24 @@ def mixed_documents(
     return copies.sortWithinPartitions(*own).select(*numbered).toDF(*names)
 
 
+def repeated_documents(docs: DataFrame, plan: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The rows of ``mixed_documents`` in no particular order, for a next step that sorts them.
+
+    Texts are shuffled once instead of twice, and are only repeated afterwards.
+    """
+    picks = plan.where("shard IS NOT NULL").groupBy("row_key").agg(F.count("*").alias("copies"))
+    fetched = fetch_rows(docs, picks.hint("merge"), id_column)
+    numbered = [f"column_{number}" for number in range(len(docs.columns))]
+    return (
+        fetched.select("copies", "row.*")
+        .toDF("copies", *numbered)
+        .selectExpr("*", f"explode(sequence(1, copies, {RUN_ROWS})) AS run")
+        .selectExpr(*numbered, f"explode(sequence(run, least(run + {RUN_ROWS - 1}, copies)))")
+        .select(*numbered)
+        .toDF(*docs.columns)
+    )
+
+
 def mix_report(plan: DataFrame) -> DataFrame:
     """For each document of a plan: its size, its source's size and target, the words ``taken``
     from it with repeats counted, and the ``shards`` that its copies go to."""
@@ -167,43 +188,54 @@ def _source_targets(
 ) -> DataFrame:
     """A row for each source, with its rank, its number of buckets, its size and its target.
 
-    A target is the source's weight times a common level, or its ceiling if that is less. Suppose
-    that just the sources which fill up first are at their ceilings: each such guess gives a level
-    that is at most the true one, and the right guess gives it exactly.
+    A target is the source's weight times a common level, or its ceiling if that is less. The level
+    is raised until it fills no further source, which takes a few aggregates of this table.
     """
-    up_to_here = "OVER (ORDER BY fills_at, source_rank ROWS UNBOUNDED PRECEDING)"
-    from_here = "OVER (ORDER BY fills_at DESC, source_rank DESC ROWS UNBOUNDED PRECEDING)"
-    budget = f"{float(budget_share)}D * sum(source_size) OVER ()"
-    return (
-        sized.groupBy("source")
-        .agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-        .selectExpr("*", "row_number() OVER (ORDER BY source) - 1 AS source_rank")
-        .withColumn("weight", _weight(weights))
-        .selectExpr("*", f"if(weight > 0, {int(max_repeats)} * source_size, 0) AS ceiling")
-        .selectExpr("*", "coalesce(try_divide(ceiling, weight), 0) AS fills_at")
-        .selectExpr(
-            "*",
-            f"{budget} - (sum(ceiling) {up_to_here} - ceiling) AS open_words",
-            f"sum(weight) {from_here} AS open_weight",
-        )
-        .selectExpr("*", "max(try_divide(open_words, open_weight)) OVER () AS level")
-        .selectExpr(
-            "source",
-            "source_rank",
-            "source_size",
-            "least(ceiling, weight * level) AS target",
-            f"ceil(n / greatest(sqrt(n), {MIN_BUCKET_ROWS})) AS buckets",
-        )
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.expr("count(*) n"))
+    weighted = _ranked(sources).withColumn("weight", _weight(weights))
+    ceiling = F.when(F.col("weight") > 0, int(max_repeats) * F.col("source_size")).otherwise(0)
+    weighted = weighted.withColumn("ceiling", ceiling)
+
+    level = 0.0
+    while True:
+        # Weights are summed as decimals, alike in any order.
+        words, full_words, open_weight = weighted.selectExpr(
+            "sum(source_size)",
+            f"sum(if(ceiling <= weight * {level}D, ceiling, 0))",
+            f"sum(if(ceiling <= weight * {level}D, 0, weight)::DECIMAL(38, 18))",
+        ).first()
+        if not open_weight:
+            break
+        if (raised := (budget_share * words - full_words) / float(open_weight)) <= level:
+            break
+        level = raised
+    return weighted.selectExpr(
+        "source",
+        "source_rank",
+        "source_size",
+        f"least(ceiling, weight * {level}D) AS target",
+        f"ceil(n / greatest(sqrt(n), {MIN_BUCKET_ROWS})) AS buckets",
     )
 
 
+def _ranked(sources: DataFrame) -> DataFrame:
+    """Add ``source_rank``, the place in the order of names, without sorting all in one task."""
+    ranges = sources.repartitionByRange("source").selectExpr("*", "spark_partition_id() AS part")
+    ranges = materialize(ranges)
+    sizes = dict(ranges.groupBy("part").count().collect())
+    before = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    offset = F.from_json(F.lit(str(list(before))), "array<long>")[F.col("part")]
+    place = F.row_number().over(Window.partitionBy("part").orderBy("source")) - 1
+    return materialize(ranges.withColumn("source_rank", offset + place).drop("part"))
+
+
 def _weight(weights: Weights) -> Column:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not all(0 <= value < math.inf for value in values):
         raise ValueError("Give at least one weight, and only finite ones that are not negative")
     table = F.lit([float(value) for value in values])
     if not isinstance(weights, Mapping):
-        return table[F.col("source_rank") % len(values)]
+        return table[(F.col("source_rank") % len(values)).cast("int")]
     names = F.lit(list(weights)).cast("array<string>")
     matches = F.transform(names, lambda name: name.eqNullSafe(F.col("source.name")))
     return F.coalesce(F.get(table, (F.array_position(matches, True) - 1).cast("int")), F.lit(0.0))

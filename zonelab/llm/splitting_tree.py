@@ -4,12 +4,20 @@ The root holds every source's quota of blocks. A node gives its left child as ma
 child's shards hold, drawn without replacement, and its right child the rest. The shards come out as
 if all blocks had been shuffled together, and the quotas are met exactly, yet only counts are ever
 handled: a node is one row, however many blocks it stands for.
+
+No row holds more than ``RANGE_MEMBERS`` quotas. More sources are gathered into ranges, and those
+into ranges of ranges, until so few are left for the root. A tree of the same kind then deals the
+members of each range to the single draws that the range has won. Shuffling the ranges and then the
+members within each is the same as shuffling all blocks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.llm.columns import let
+from zonelab.runtime import materialize, materialize_measuring
+
+RANGE_MEMBERS = 512
 
 # Outcomes this many standard deviations from the mean are too rare for a double to express.
 TAIL_DEVIATIONS = 12
@@ -24,29 +32,47 @@ PERMUTING_PRIME = 2**61 - 1
 def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """A row of ``source_rank``, ``block`` and ``shard`` for each block of each source.
 
-    ``quotas`` has a ``quota`` for each ``source_rank``. Blocks are numbered from zero within their
-    source, and each shard takes its own stretch of a permutation of these numbers.
+    ``quotas`` has a ``quota`` for each ``source_rank``, which counts from zero. Blocks are numbered
+    from zero within their source, and each shard takes its own stretch of a permutation of these
+    numbers. Shards differ in size by one block at most.
     """
-    draws = split_quotas(quotas, shards, seed).selectExpr(
-        "*", "explode(sequence(first, first + blocks - 1)) AS draw"
+    sources = quotas.where("quota > 0").selectExpr("source_rank AS member", "quota")
+    (last,) = sources.selectExpr("nvl(max(member), 0)").first()
+    permuted = f"draw::DECIMAL(18) * {PERMUTING_PRIME} + xxhash64({seed}, member)"
+    return _draws(sources, last + 1, shards, seed).selectExpr(
+        "member AS source_rank", f"pmod({permuted}, quota)::LONG AS block", "shard"
     )
-    permuted = f"draw::DECIMAL(18) * {PERMUTING_PRIME} + xxhash64({seed}, source_rank)"
-    return draws.selectExpr("source_rank", f"pmod({permuted}, quota)::LONG AS block", "shard")
-
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """How many ``blocks`` each ``shard`` draws from a source, and which draw is its ``first``.
 
-    Shards differ in size by one block at most.
-    """
-    whole = F.expr("struct(source_rank, quota, 0L AS first, quota AS blocks)")
-    nodes = quotas.where("quota > 0").agg(F.sort_array(F.collect_list(whole)).alias("stock"))
-    nodes = nodes.selectExpr("0L AS shard", f"{shards}L AS shards", "stock")
-    for level in range((shards - 1).bit_length()):
-        nodes = _split_nodes(nodes, F.xxhash64(F.lit(seed), "shard", "shards"))
-        if (level + 1) % LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(2 ** (level + 1 - LEVELS_PER_STAGE // 2), "shard")
-    return nodes.selectExpr("shard", "inline(stock)")
+def _draws(members: DataFrame, count: int, shards: int, seed: int, tier: int = 0) -> DataFrame:
+    """The ``shard`` of each ``draw`` of each ``member``, with the member's ``quota``."""
+    whole = F.expr("struct(member, quota, 0L AS first, quota AS blocks)")
+    roots = members.groupBy(F.expr(f"member div {RANGE_MEMBERS} AS tree")).agg(
+        F.sort_array(F.collect_list(whole)).alias("stock"), F.sum("quota").alias("shards")
+    )
+    key = F.xxhash64(F.lit(seed), F.lit(tier), "tree", "shard", "shards")
+    if count <= RANGE_MEMBERS:
+        return _grow(roots.withColumn("shards", F.lit(shards).cast("long")), 1, shards, key)
+
+    roots, seen = materialize_measuring(roots, trees="count(*)", widest="max(shards)")
+    ranges = roots.selectExpr("tree AS member", "shards AS quota")
+    won = _draws(ranges, -(-count // RANGE_MEMBERS), shards, seed, tier + 1)
+    slots = materialize(won.selectExpr("member AS tree", "draw AS slot", "shard"))
+    within = _grow(roots, seen["trees"], seen["widest"], key).withColumnRenamed("shard", "slot")
+    return materialize(within.join(slots.hint("merge"), ["tree", "slot"]))
+
+
+def _grow(roots: DataFrame, trees: int, widest: int, key: Column) -> DataFrame:
+    """Split trees of up to ``widest`` shards down to their leaves, and give a row for each draw."""
+    most_tasks = int(roots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes = roots.selectExpr("tree", "0L AS shard", "shards", "stock")
+    for level in range((widest - 1).bit_length()):
+        if level % LEVELS_PER_STAGE == 0 and trees << level > 1:
+            nodes = nodes.repartition(min(trees << level, most_tasks), "tree", "shard")
+        nodes = _split_nodes(nodes, key)
+    return nodes.selectExpr("tree", "shard", "inline(stock)").selectExpr(
+        "tree", "shard", "member", "quota", "explode(sequence(first, first + blocks - 1)) AS draw"
+    )
 
 
 def hypergeometric(pool: Column, marked: Column, drawn: Column, key: Column) -> Column:
@@ -75,7 +101,7 @@ def _split_nodes(nodes: DataFrame, key: Column) -> DataFrame:
     """The children of all nodes. A node of a single shard has itself as its only child."""
 
     def draw_source(urn: Column, source: Column) -> Column:
-        chance = F.xxhash64(key, source["source_rank"])
+        chance = F.xxhash64(key, source["member"])
         return let(
             hypergeometric(urn["pool"], source["blocks"], urn["wanted"], chance),
             lambda got: F.struct(
@@ -86,7 +112,7 @@ def _split_nodes(nodes: DataFrame, key: Column) -> DataFrame:
         )
 
     def child(shard: str, shards: str, first: str, blocks: str) -> str:
-        share = f"struct(s.source_rank, s.quota, {first} AS first, {blocks} AS blocks)"
+        share = f"struct(s.member, s.quota, {first} AS first, {blocks} AS blocks)"
         stock = f"filter(zip_with(stock, drawn, (s, got) -> {share}), s -> s.blocks > 0)"
         return f"struct({shard} AS shard, {shards} AS shards, {stock} AS stock)"
 
@@ -98,6 +124,6 @@ def _split_nodes(nodes: DataFrame, key: Column) -> DataFrame:
             "*", "shards div 2 AS half", "aggregate(stock, 0L, (n, s) -> n + s.blocks) AS pool"
         )
         .withColumn("drawn", F.aggregate("stock", F.expr(full_urn), draw_source)["drawn"])
-        .selectExpr(f"inline(array({left}, {right}))")
+        .selectExpr("tree", f"inline(array({left}, {right}))")
         .where("shards > 0")
     )
