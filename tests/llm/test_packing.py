@@ -1,5 +1,6 @@
 """Packing as an exact round trip, and the order of the curve."""
 
+import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise, product
@@ -59,6 +60,34 @@ def test_odd_rows_come_back_whole_from_their_pieces(frame, configure, ranges):
         assert sum(row.lengths) == 16 or row.sequence_id + 1 not in sequences
 
 
+def naive_key(text: str) -> int:
+    """Hash each word, project the dense vector of counts, and find its cell on the curve."""
+    vector, golden = np.zeros(2**14), 0x9E3779B97F4A7C15
+    for word in re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower()):
+        ends = word[:8], word[-8:].rjust(8, b"\0")
+        head, tail = (int.from_bytes(end, "little") for end in ends)
+        vector[(head * golden ^ tail) * golden % 2**64 >> 50] += 1
+    vector = np.log1p(vector) / (np.linalg.norm(np.log1p(vector)) or 1)
+    point = np.random.default_rng(42).standard_normal((4, 2**14)) @ vector
+    cell = (2**15 * (1 + np.tanh(0.85 * point)) / 2).astype(np.int64)
+    return int(hilbert_index(cell[:, None], 15)[0])
+
+
+def test_order_and_cuts_are_those_of_a_naive_packer(frame, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    texts = [*(prose(n % 50, 3 + n % 50) for n in range(60)), "", "Größe 12 supercalifragilistic"]
+    tokens, expected, written = [len(ids) // 4 for ids in encoded(texts)], [], 0
+    for doc_id in sorted(range(len(texts)), key=lambda n: naive_key(texts[n])):
+        for token in range(tokens[doc_id]):
+            if token == 0 or written % 32 == 0:
+                expected.append([*divmod(written, 32), doc_id, token, 0])
+            expected[-1][-1] += 1
+            written += 1
+    pieces = pack_documents(frame(DOCS, enumerate(texts)), TOKENIZER, sequence_length=32)
+    found = pieces.select("sequence_id", "offset", "doc_id", "start", "length").collect()
+    assert sorted(map(list, found)) == expected
+
+
 def test_no_documents_give_no_pieces(frame):
     assert pack_documents(frame(DOCS, []), TOKENIZER).collect() == []
 

@@ -1,15 +1,19 @@
 """The random field against enumeration, and the scores on documents that were held out."""
 
+import re
 import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose
 from zonelab.llm import queries
+from zonelab.llm.batches import Texts
 from zonelab.llm.chain_crf import Chains
+from zonelab.llm.line_features import measure_lines
 from zonelab.llm.quality import keep_good_documents, score_quality, train_quality
 
 LABELS = "doc_id long, quality int"
@@ -31,6 +35,40 @@ def model(spark):
     return train_quality(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, LABELS))
 
 
+def naive_features(line: bytes, earlier: list[bytes]) -> list[float]:
+    words, letter = line.split(), rb"[A-Za-z\x80-\xff]"
+    visible = len(b"".join(words))
+    signs = rb"[#$%&*+/<=>@\[\\\]^_`{|}~]"
+    kinds = (rb"[A-Z]", letter, rb"\d", rb"[.,;:'\"()-]", rb"[!?]", signs, rb"(\S)(?=\1)")
+    word_counts = (
+        sum(one == other for one, other in pairwise(words)),
+        len(words) - len(set(words)),
+        sum(len(word) <= 3 and bool(re.match(letter, word)) for word in words),
+        sum(not re.match(letter, word) for word in words),
+        sum(not re.match(letter, word[-1:]) for word in words),
+        sum(word[:1].isupper() for word in words),
+    )
+    return [
+        *(len(re.findall(kind, line)) / (visible + 8) for kind in kinds),
+        *(count / (len(words) + 2) for count in word_counts),
+        *np.log([len(words), visible / len(words)]),
+        *(line[:1].isupper(), line.endswith((b".", b"?")), line in earlier),
+    ]
+
+
+def test_line_features_are_those_of_one_line_at_a_time():
+    texts = [f"{prose(n, 30)}\n {junk(n, 20)}\n\n{prose(n, 30)}" for n in range(6)] + ODD_TEXTS[1:]
+    expected, lengths, bounds = [], [], [0]
+    for text in texts:
+        lines = [line.strip() for line in text.encode().split(b"\n") if line.strip()]
+        expected += [naive_features(line, lines[:n]) for n, line in enumerate(lines)]
+        lengths += map(len, lines)
+        bounds.append(len(expected))
+    features, *places = measure_lines(Texts(pa.array(texts)))
+    assert features == pytest.approx(np.array(expected))
+    assert list(map(list, places)) == [lengths, bounds]
+
+
 def test_forward_backward_equals_enumeration():
     bounds, coupling = np.array([0, 0, 1, 6, 6, 9]), 1.3
     fields = np.random.default_rng(1).normal(0, 2, 9)

@@ -30,6 +30,9 @@ CLASS_PRIOR, CLASS_SHARE = 20, 0.25
 # Rulers and placeholders repeat one character, so an ordinary string always may, with this chance.
 REPEAT_SHARE = 0.05
 
+# For each generated random string, the ordinary samples have this many UUIDs.
+UUID_SHARE = 0.2
+
 # Words that are common in names in source code, for a corpus that has few Latin words of its own.
 CODE_WORDS = """
 abstract access account add application array async block buffer build cache callback check class
@@ -92,7 +95,7 @@ def labelled_strings(
     Random strings are ``generated`` digests, in the encodings that keys are issued in. Ordinary
     ones are names in the usual styles, made of words: as many of words common in source code, and
     others of the words of up to ``max_documents`` documents, so that the corpus's own languages
-    count as ordinary.
+    count as ordinary. So do UUIDs, which name things and open nothing.
     """
     numbers = docs.sparkSession.range(generated)
     digest = F.sha2(F.col("id").cast("string"), 256)
@@ -115,6 +118,8 @@ def labelled_strings(
     )
     phrases = numbers.select(F.array(*three_words).alias("words")).union(corpus_phrases)
     ordinary = phrases.select(_identifier(F.col("words")).alias("value"))
+    uuid = F.regexp_replace(F.md5(digest), "(.{8})(.{4})(.{4})(.{4})(.+)", "$1-$2-$3-$4-$5")
+    ordinary = ordinary.union(numbers.where(F.col("id") < UUID_SHARE * generated).select(uuid))
     return random.withColumn("is_random", F.lit(True)).union(
         ordinary.withColumn("is_random", F.lit(False))
     )
