@@ -4,6 +4,7 @@ The components come from a Lanczos bidiagonalisation of the centred rows. The ro
 partitions, no covariance matrix is formed, and a pass returns no more numbers than a vector has.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ from zonelab.runtime import cached, materialize
 # Rows are stored as matrices of about this many entries, which a pass reads without converting.
 BLOCK_ENTRIES = 1 << 18
 
+# Smaller partitions are merged, or else starting their tasks would be most of every pass.
+TASK_BYTES = 8 << 20
+
 # A variance below this share of the total cannot be told from zero.
 NEGLIGIBLE_SHARE = 1e-13
 
@@ -73,11 +77,13 @@ def fit_whitening(
     vector = F.col(vector_column)
     usable = vectors.where(is_finite(vector) & (F.size(vector) > 0))
     stored = materialize(usable.select(vector.cast("array<double>")).mapInArrow(_pack, _BLOCKS))
-    sizes = stored.groupBy("length").agg(F.sum("rows").alias("rows"))
-    rows, length = sizes.agg(F.max(F.struct("rows", "length"))).first()[0] or (0, 0)
+    size = F.sum("rows").alias("rows"), F.sum(F.octet_length("entries")).alias("bytes")
+    commonest = stored.groupBy("length").agg(*size).selectExpr("max((rows, length, bytes))")
+    rows, length, stored_bytes = commonest.first()[0] or (0, 0, 0)
     if not rows:
         return Whitening(0, np.empty(0), np.empty((0, 0)), np.empty(0))
-    with cached(stored.where(F.col("length") == length)) as blocks:
+    tasks = math.ceil(stored_bytes / TASK_BYTES)
+    with cached(stored.where(F.col("length") == length).coalesce(tasks)) as blocks:
         return _fit(Passes(blocks), rows, length, components, seed)
 
 
