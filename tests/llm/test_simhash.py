@@ -5,9 +5,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
-from tests.llm.corpus import DOCS, ODD_TEXTS, prose
+from tests.llm.corpus import DOCS, ODD_TEXTS, plan_of, prose
 from zonelab.llm import components, queries
 from zonelab.llm.components import LINK_SCHEMA, connected_components
 from zonelab.llm.simhash import (
@@ -50,6 +51,7 @@ def test_near_copies_with_different_fingerprints_are_linked(frame):
     assert len(set(prints)) > 3 * len({row.component_id for row in rows})
 
 
+@pytest.mark.usefixtures("either_join")
 def test_odd_texts_and_rows_have_defined_groups_and_one_survivor(frame):
     texts = [*ODD_TEXTS, prose(1, 70_000), "ONE", "a b c d"]
     twins = [(90, "twin"), (90, "twin"), (None, "twin"), (90, "other"), (None, "alone")]
@@ -70,6 +72,12 @@ def test_odd_texts_and_rows_have_defined_groups_and_one_survivor(frame):
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(survivors, key=str)
 
 
+def test_dropping_a_few_copies_shuffles_no_text(frame):
+    kept = drop_near_duplicates(frame(DOCS, [(n, prose(n % 40, 50)) for n in range(50)]))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(40))
+
+
 def test_no_documents_have_no_groups(frame):
     assert near_duplicate_groups(frame(DOCS, [])).collect() == []
 

@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelab.operators.joins import broadcast_row_limit
+from zonelab.runtime import materialize_measuring
+
 
 def whole_text(column: str) -> Column:
     """A text as every operator reads it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
@@ -52,3 +55,28 @@ def fetch_rows(frame: DataFrame, picks: DataFrame, id_column: str) -> DataFrame:
     """
     keyed = frame.select(row_key(id_column).alias("row_key"), F.struct("*").alias("row"))
     return keyed.dropDuplicates(["row_key"]).join(picks, "row_key")
+
+
+def keep_rows(frame: DataFrame, keys: DataFrame, kept: DataFrame, id_column: str) -> DataFrame:
+    """One row of a frame for each ``row_key`` in ``kept``; ``keys`` has those of all its rows.
+
+    While the ids that lose a row are few enough to broadcast, the other rows stay where they are,
+    and only those that share such an id with a kept row are merged. Otherwise all are fetched.
+    """
+    marked = keys.selectExpr("row_key.id", "0 AS kept").union(kept.selectExpr("row_key.id", "1"))
+    by_id = marked.groupBy("id").agg(F.sum("kept").alias("kept"), F.expr("sum(1 - kept) AS rows"))
+    touched, seen = materialize_measuring(
+        by_id.where("kept < rows OR id IS NULL"), ids="count(*)", shared="count_if(kept > 0)"
+    )
+    if seen["ids"] > broadcast_row_limit(frame):
+        return fetch_rows(frame, kept, id_column).select("row.*")
+
+    own_id, name = F.col(id_column), spare_name(frame)
+    listed = touched.select(F.col("id").alias(name))
+    untouched = frame.join(F.broadcast(listed), own_id == F.col(name), "left_anti")
+    untouched = untouched.where(own_id.isNotNull())
+    if not seen["shared"]:
+        return untouched
+    shared = frame.join(F.broadcast(listed.where("kept > 0")), own_id == F.col(name), "left_semi")
+    contested = shared.union(frame.where(own_id.isNull()))
+    return untouched.union(fetch_rows(contested, kept, id_column).select("row.*"))

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.llm.batches import whole_groups
@@ -16,6 +16,9 @@ from zonelab.runtime import materialize, materialize_measuring
 
 LINK_SCHEMA = "node long, parent long"
 
+# The links into a hub are joined under this many salts, one for each bit of a mask.
+SPOKES = 64
+
 
 class Forest:
     """Union-find over the nodes of one batch, which boils any links down to one for each node."""
@@ -45,22 +48,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``node`` and ``parent``, of which the parent is the smaller. A step
     never adds links, the number of steps grows with the logarithm of a component's size, and each
-    is checkpointed. The links into a hub are only aggregated in parts or joined, where Spark splits
-    a hot key, so no task has to hold a component.
+    is checkpointed. The links into a hub are only aggregated in parts or joined under salts, so no
+    task has to hold a component.
     """
     while True:
         links = materialize(links)
         ends = links.selectExpr("stack(2, node, parent, parent, node) AS (node, other)")
+        figures = F.min("other").alias("least"), F.max("other").alias("most")
+        children = spokes_in_use(F.when(F.col("other") > F.col("node"), spoke("other")))
         neighbours, seen = materialize_measuring(
-            ends.groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("most")),
+            ends.groupBy("node").agg(*figures, children),
             unsettled="count_if(least < node AND least < most)",
         )
         if not seen["unsettled"]:
             return neighbours.selectExpr("node", "least(node, least) AS root")
 
-        above = neighbours.where("least < node").selectExpr("node AS parent", "least")
+        above = for_each_spoke(neighbours.where("least < node").withColumnRenamed("node", "parent"))
         links = (
-            links.join(above, "parent", "left")
+            links.withColumn("spoke", spoke("node"))
+            .join(above, ["parent", "spoke"], "left")
             .selectExpr("node", "coalesce(least, parent) AS parent")
             .repartition("node")
             .sortWithinPartitions("node")
@@ -68,6 +74,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
+def spoke(node: str) -> Column:
+    """The salt under which a node is joined with its hub."""
+    return F.pmod(F.hash(node), SPOKES)
+
+
+def spokes_in_use(salt: Column) -> Column:
+    """Aggregate the salts of a hub's nodes to the mask ``spokes``."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), salt)).alias("spokes")
+
+
+def for_each_spoke(hubs: DataFrame) -> DataFrame:
+    """A copy of each hub for every ``spoke`` in its mask, so that small hubs have few."""
+    in_use = f"filter(sequence(0, {SPOKES - 1}), bit -> getbit(spokes, bit) = 1)"
+    return hubs.where("spokes != 0").selectExpr("* EXCEPT (spokes)", f"explode({in_use}) AS spoke")
+
+
 def _merge_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node and all its parents to the smallest node that the batch connects them with."""
     for batch in whole_groups(batches, ["node"]):

@@ -22,8 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.llm.batches import Texts, group_numbers, text_function, whole_groups
-from zonelab.llm.columns import fetch_rows, row_key, whole_text
-from zonelab.llm.components import LINK_SCHEMA, Forest, connected_components
+from zonelab.llm.columns import keep_rows, row_key, whole_text
+from zonelab.llm.components import (
+    LINK_SCHEMA,
+    Forest,
+    connected_components,
+    for_each_spoke,
+    spoke,
+    spokes_in_use,
+)
 from zonelab.operators.joins import NARROW_ROW_BYTES, join_lookup, task_bucket
 from zonelab.runtime import materialize, materialize_measuring
 
@@ -76,10 +83,11 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
     It is the one with the smallest id; between rows with the same id, a hash of the row decides.
+    Texts are not shuffled while the dropped ids are few enough to broadcast.
     """
     prints = _fingerprints(docs, id_column, text_column, shingle_words)
     leaders = _leaders(prints, max_distance, cell_rows).where("leads")
-    return fetch_rows(docs, leaders.selectExpr("leader AS row_key"), id_column).select("row.*")
+    return keep_rows(docs, prints, leaders.selectExpr("leader AS row_key"), id_column)
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -175,8 +183,10 @@ def _leaders(prints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
     )
     links = link_fingerprints(distinct.select("fingerprint"), max_distance, cell_rows)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    firsts = roots.join(distinct, "fingerprint").groupBy("root").agg(F.min("first").alias("least"))
-    linked = roots.join(materialize(firsts), "root")
+    roots = roots.withColumn("spoke", spoke("fingerprint"))
+    firsts = roots.join(distinct, "fingerprint").groupBy("root")
+    firsts = materialize(firsts.agg(F.min("first").alias("least"), spokes_in_use(F.col("spoke"))))
+    linked = roots.join(for_each_spoke(firsts), ["root", "spoke"])
     return distinct.join(linked, "fingerprint", "left").selectExpr(
         "fingerprint", "salts", "nvl(least, first) AS leader", "nvl(least = first, true) AS leads"
     )
