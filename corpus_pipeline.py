@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zonelab.llm import queries
 from zonelab.llm.columns import spare_name
 from zonelab.llm.markov import labelled_strings, train_markov_pair
-from zonelab.llm.mixing import mixed_documents, plan_mix
+from zonelab.llm.mixing import plan_mix, repeated_documents
 from zonelab.llm.packing import pack_documents
 from zonelab.llm.quality import keep_good_documents
 from zonelab.llm.secret_scan import redact_secrets
@@ -25,17 +25,32 @@ from zonelab.settings import session_builder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier of the folder's labels rejects, null and blank texts too."""
+    """Drop what the classifier of the folder's labels rejects.
+
+    Null, empty and blank texts go. Any other is scored whole, however long, and stays at a score of
+    one half or more, so equal texts and repeated rows share their fate. Other columns pass through,
+    whatever their names and also if null. An empty table stays empty.
+    """
     return keep_good_documents(docs, queries.quality_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of fingerprints within three bits."""
+    """Keep the document with the smallest id of each group of fingerprints within three bits.
+
+    Texts of any length are fingerprinted whole; null, empty and blank ones make one group. A null
+    id comes last, a hash of the row breaks ties between equal ids, and of repeated rows one stays.
+    Other columns pass through, whatever their names and also if null. An empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker. Every document stays, and a changed one gets its new length."""
+    """Replace secrets by a marker. Every row stays, and a changed one gets its new length.
+
+    Texts of any length are scanned whole, and secrets that overlap or touch share a marker. Null
+    and empty texts stay as they are, and repeated rows are redacted alike. Other columns pass
+    through, whatever their names and also if null. An empty table stays empty.
+    """
     original = spare_name(docs)
     model = train_markov_pair(labelled_strings(docs))
     redacted = redact_secrets(docs.withColumn(original, F.col("text")), model)
@@ -44,12 +59,23 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document is left out, or has a row for each repeat."""
-    return mixed_documents(docs, plan_mix(docs, queries.SOURCE_WEIGHTS), shard_column=None)
+    """Bring the sources to their weights: a document is left out, or has a row for each repeat.
+
+    Packing sorts the rows anew, so they are not moved to their shards. Null, empty and blank texts
+    go, a long one is taken whole or not at all, and a null source is a source. Repeated rows and
+    those with null ids are documents of their own, and a seeded order breaks ties. Other columns
+    pass through, whatever their names and also if null. An empty table stays empty.
+    """
+    return repeated_documents(docs, plan_mix(docs, queries.SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into the pieces of sequences, with their token ids."""
+    """Cut every row into the pieces of sequences, with their token ids.
+
+    A null or empty text is the end id alone, and a long one runs through many sequences. Ties along
+    the curve go by id, then text. Repeated rows and those with null ids are all packed, and
+    ``doc_place`` tells them apart. Other columns are ignored. An empty table gives no pieces.
+    """
     tokenizer = tokenizer_path(queries.PACKING_TOKENIZER)
     return queries.with_checksums(pack_documents(docs, tokenizer, queries.SEQUENCE_LENGTH))
 
