@@ -8,6 +8,7 @@ import pytest
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from zonelab.functions.geo import Plane
+from zonelab.operators.clustering.cells import CellPoints
 from zonelab.operators.clustering.fits import best_fits, center_rows
 from zonelab.operators.clustering.kmeans import (
     refine_weighted,
@@ -79,14 +80,37 @@ def test_starts_are_drawn_by_weight_and_then_by_weighted_squared_distance(frame)
 
 
 @pytest.mark.usefixtures("either_way")
-def test_few_or_coinciding_points_each_get_a_center(frame):
+@pytest.mark.parametrize("starts", ["k-means++", "k-means||"])
+def test_few_or_coinciding_points_each_get_a_center(frame, starts):
     rows = [("few", 0, 0, 1), ("few", 0, 1, 9), ("few", 0, 1, 2), *[("same", 5, 5, 1)] * 2]
-    fits = best_fits(weighted_kmeans(frame(WEIGHTED, rows), ["g"], plane=UNIT), ["g"]).collect()
+    fits = weighted_kmeans(frame(WEIGHTED, rows), ["g"], plane=UNIT, starts=starts)
+    fits = best_fits(fits, ["g"]).collect()
     loads = {fit.g: sorted(center.trip_count for center in fit.centers) for fit in fits}
     assert loads == {"few": [0, 1, 11], "same": [0, 2]}
     assert {(fit.inertia, fit.restart_no) for fit in fits} == {(0, 0)}
 
 
+def test_oversampled_starts_take_five_passes_and_are_as_good(frame, configure, monkeypatch):
+    chance = np.random.default_rng(4)
+    spots = chance.normal(size=(3000, 2)) * 0.2 + chance.integers(0, 7, (3000, 2)) ** 1.5
+    weights = chance.integers(1, 50, 3000)
+    points = frame(WEIGHTED, [("a", *spot, weight) for spot, weight in zip(spots, weights)])
+
+    def fit(rule: StopRule):
+        return weighted_kmeans(points, ["g"], [40], 3, rule, UNIT, starts="k-means||").toArrow()
+
+    typical = brute_force.typical_inertia(spots, weights, 40, 1)
+    assert np.median(fit(StopRule(30))["inertia"]) < 1.25 * typical
+
+    in_tasks, passes, combined = fit(StopRule(1)), [], SpreadPoints.combined
+    monkeypatch.setattr(SpreadPoints, "combined", lambda *a: passes.append(a) or combined(*a))
+    configure(POINTS_PER_TASK.setting, 0)
+    assert_same_rows(fit(StopRule(1)), in_tasks)
+    assert len(passes) == 5 + 1
+    for starts in in_tasks["starts"].to_pylist():
+        assert len({*map(tuple, brute_force.positions(starts))} & {*map(tuple, spots)}) == 40
+
+
 def test_a_far_outlier_does_not_hide_the_clusters(frame):
     points = frame(POINTS, [("a", *point) for point in (*blob_points(20), (1e5, 1e5))])
     (fit,) = standardized_kmeans(points, measure_scaling(points, ["g"]), [5]).collect()
@@ -96,13 +120,13 @@ def test_a_far_outlier_does_not_hide_the_clusters(frame):
 def test_a_fit_uses_all_its_iterations_unless_its_centers_stand_still(frame, monkeypatch):
     spots = {"even": np.random.default_rng(3).random((6000, 2)), "blobs": blob_points(8)}
     points = frame(POINTS, [(name, *spot) for name in spots for spot in spots[name]])
-    passes, total = Counter(), SpreadPoints.total
+    passes, tally = Counter(), CellPoints.tally
 
-    def counting(spread, measure, fits):
+    def counting(cells, fits):
         passes.update(fit.group[0] for fit in fits)
-        return total(spread, measure, fits)
+        return tally(cells, fits)
 
-    monkeypatch.setattr(SpreadPoints, "total", counting)
+    monkeypatch.setattr(CellPoints, "tally", counting)
     scaling = measure_scaling(points, ["g"])
     for limit in (2, 30):
         passes.clear()

@@ -11,7 +11,7 @@ from tests import town
 from tests.comparing import assert_same_rows, run_sql
 from zonelab.jobs import JOBS
 from zonelab.operators import pagerank
-from zonelab.operators.clustering.points import SpreadPoints
+from zonelab.operators.clustering.cells import CellPoints
 from zonelab.operators.joins import join_lookup
 from zonelab.plain_sql import plain_sql
 from zonelab.settings import BROADCAST_BYTES
@@ -88,7 +88,7 @@ def test_a_hot_key_is_spread_over_tasks_when_its_lookup_is_large(spark, frame, c
 
 @pytest.mark.parametrize(
     ("job", "owner", "step"),
-    [("cell_pagerank", pagerank, "_take_steps"), ("refine_trip_layouts", SpreadPoints, "total")],
+    [("cell_pagerank", pagerank, "_take_steps"), ("refine_trip_layouts", CellPoints, "tally")],
 )
 def test_iterations_survive_losing_all_that_executors_hold(
     spark, town_dir, monkeypatch, job, owner, step

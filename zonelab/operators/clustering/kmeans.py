@@ -1,6 +1,6 @@
 """Fitting layouts and refining given ones. Unless it says otherwise, a function returns fits."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.functions.geo import CITY_PLANE, Plane
+from zonelab.operators.clustering.cells import in_cells
 from zonelab.operators.clustering.fits import (
     PlaneOf,
     best_fits,
@@ -22,6 +23,7 @@ from zonelab.operators.clustering.fits import (
 )
 from zonelab.operators.clustering.lloyd import Fit, StopRule, draw_starts, improve, tally
 from zonelab.operators.clustering.membership import tally_by_scan
+from zonelab.operators.clustering.oversampling import oversample_starts
 from zonelab.operators.clustering.points import (
     Block,
     Group,
@@ -41,6 +43,8 @@ from zonelab.vocabulary import SEED, ZONE_COUNT
 ZONE_RESTARTS = 6
 ZONE_RULE = StopRule(max_iterations=80, absolute=1e-8, relative=1e-5)
 
+SEEDINGS = {"k-means++": draw_starts, "k-means||": oversample_starts}
+
 # Trip-level fits pass over all trips this often, unless their centers stand still before.
 TRIP_ITERATIONS = 30
 
@@ -60,15 +64,21 @@ def weighted_kmeans(
     rule: StopRule = ZONE_RULE,
     plane: Plane = CITY_PLANE,
     seed: int = SEED,
+    starts: str = "k-means++",
 ) -> DataFrame:
     """Fit ``min(k, points)`` centers to every group of weighted points, for each k and restart.
 
     Groups the size of a zone table are fitted side by side, each within a task. If any group is
     larger, all are fitted by passes over the distributed points, with the same result.
+
+    ``starts`` by 'k-means++' take a pass for each center, and by 'k-means||' five passes in all,
+    which suits large groups or many centers. The two draw different starts.
     """
+    if starts not in SEEDINGS:
+        raise ValueError(f"Starts are drawn by {' or '.join(SEEDINGS)}, not by {starts!r}")
     positions = _distinct_positions(points, keys).withColumn("k", F.explode(F.lit(list(ks))))
     fit = _fit_in_tasks if _groups_are_small(points, keys) else _fit_in_passes
-    return fit(positions, keys, _Recipe(lambda _: plane, restarts, rule, seed))
+    return fit(positions, keys, _Recipe(lambda _: plane, restarts, rule, seed, SEEDINGS[starts]))
 
 
 def refine_weighted(
@@ -151,6 +161,7 @@ class _Recipe(NamedTuple):
     restarts: int
     rule: StopRule
     seed: int
+    seeding: Callable[[Points, Sequence[Fit], int], None] = draw_starts
 
     def run(self, points: Points, wanted: Sequence[tuple[Group, int, int]]) -> list[Fit]:
         """Fit every restart of each ``(group, k, number of points)``."""
@@ -159,7 +170,7 @@ class _Recipe(NamedTuple):
             for group, k, size in wanted
             for restart_no in range(self.restarts)
         ]
-        draw_starts(points, fits, self.seed)
+        self.seeding(points, fits, self.seed)
         return improve(partial(points.total, tally), fits, self.rule)
 
 
@@ -224,5 +235,5 @@ def _fit_in_passes(positions: DataFrame, keys: Sequence[str], recipe: _Recipe) -
 def _refine_in_passes(
     points: DataFrame, keys: Sequence[str], fits: Sequence[Fit], rule: StopRule
 ) -> DataFrame:
-    with SpreadPoints.of(points, keys, (fit.group for fit in fits)).cached() as spread:
-        return fit_table(points, keys, improve(partial(spread.total, tally), fits, rule))
+    with in_cells(SpreadPoints.of(points, keys, (fit.group for fit in fits))) as cells:
+        return fit_table(points, keys, improve(cells.tally, fits, rule))

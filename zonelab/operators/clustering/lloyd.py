@@ -114,14 +114,22 @@ def draw_starts(points: Points, fits: Sequence[Fit], seed: int) -> None:
             fit.starts = fit.centers = np.column_stack([fit.centers, winner[-2:]])
 
 
-def _race(seed: int, fit: Fit, block: Block) -> np.ndarray:
-    """The block's first point to finish an exponential race. If none can, luck alone decides."""
+def race_times(seed: int, fit: Fit, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """When each point finishes an exponential race, and its luck in it.
+
+    A point's speed is its weight, times its squared distance to the fit's centers if there are any.
+    """
     drawn = fit.centers.shape[1]
     speed = block.weights * (fit.assign(block)[1] if drawn else 1.0)
     luck = _uniform(block.positions, (seed, fit.group, fit.k, fit.restart_no, drawn))
     with np.errstate(divide="ignore", over="ignore"):
-        time = -np.log(luck) / speed
-    winner = time.argmin() if speed.any() else luck.argmin()
+        return -np.log(luck) / speed, luck
+
+
+def _race(seed: int, fit: Fit, block: Block) -> np.ndarray:
+    """The block's first point to finish the race. If none can, luck alone decides."""
+    time, luck = race_times(seed, fit, block)
+    winner = time.argmin() if time.min() < np.inf else luck.argmin()
     return np.array([time[winner], luck[winner], *block.positions[:, winner]])
 
 

@@ -29,7 +29,7 @@ MAX_MODEL_ROWS = 1_000_000
 # No step of a pass combines more than this many answers of one model.
 FAN_IN = 32
 
-_ANSWERS = "model_no bigint, part bigint, answer array<double>"
+ANSWERS = "model_no bigint, part bigint, answer array<double>"
 
 
 class Block(NamedTuple):
@@ -62,6 +62,11 @@ class Points(Protocol):
     def least(self, measure: Measure, models: Sequence[Model]) -> list[np.ndarray]:
         """For each model, the answer that sorts first among those of its blocks."""
 
+    def combined(
+        self, measure: Measure, models: Sequence[Model], combine: Callable
+    ) -> list[np.ndarray]:
+        """For each model, its blocks' answers combined two at a time."""
+
 
 def collect_model(rows: DataFrame) -> list[Row]:
     """Fetch a table of model parameters, such as centers, after checking that it is one."""
@@ -92,6 +97,11 @@ class TaskPoints:
 
     least = total
 
+    def combined(
+        self, measure: Measure, models: Sequence[Model], combine: Callable
+    ) -> list[np.ndarray]:
+        return self.total(measure, models)
+
 
 @dataclass(frozen=True)
 class SpreadPoints:
@@ -119,34 +129,20 @@ class SpreadPoints:
             yield replace(self, rows=rows, read_blocks=_unpack)
 
     def total(self, measure: Measure, models: Sequence[Model]) -> list[np.ndarray]:
-        return self._reduce(measure, models, np.add)
+        return self.combined(measure, models, np.add)
 
     def least(self, measure: Measure, models: Sequence[Model]) -> list[np.ndarray]:
-        return self._reduce(measure, models, partial(min, key=tuple))
+        return self.combined(measure, models, partial(min, key=tuple))
 
-    @cached_property
-    def _partitions(self) -> int:
-        return self.rows.rdd.getNumPartitions()
-
-    def _reduce(
+    def combined(
         self, measure: Measure, models: Sequence[Model], combine: Callable
     ) -> list[np.ndarray]:
-        """Combine the partitions' answers along a tree, in an order that retries do not change."""
-
-        def merge(key: tuple, rows: pa.Table) -> pa.Table:
-            answer = reduce(combine, rows.sort_by("part")["answer"].to_numpy())
-            return pa.table({"model_no": [key[0]], "part": [key[1]], "answer": [answer]})
+        answers = self._per_partition(measure, models, combine)
+        return combine_answers(answers, self._partitions, len(models), combine)
 
-        answers, parts = self._per_partition(measure, models, combine), self._partitions
-        while parts > FAN_IN:
-            parts = math.ceil(parts / FAN_IN)
-            parents = answers.withColumn("part", F.expr(f"part div {FAN_IN}"))
-            answers = parents.groupBy("model_no", "part").applyInArrow(merge, _ANSWERS)
-
-        top, found = answers.toArrow().sort_by("part"), [[] for _ in models]
-        for model_no, answer in zip(top["model_no"].to_pylist(), top["answer"].to_numpy()):
-            found[model_no].append(answer)
-        return [reduce(combine, own) if own else np.empty(0) for own in found]
+    @cached_property
+    def _partitions(self) -> int:
+        return self.rows.rdd.getNumPartitions()
 
     def _per_partition(
         self, measure: Measure, models: Sequence[Model], combine: Callable
@@ -162,12 +158,36 @@ class SpreadPoints:
                 for model_no, model in by_group[group_no]:
                     answer, known = measure(model, block).ravel(), answers.get(model_no)
                     answers[model_no] = answer if known is None else combine(known, answer)
-            if answers:
-                part = [TaskContext.get().partitionId()] * len(answers)
-                columns = {"model_no": [*answers], "part": part, "answer": [*answers.values()]}
-                yield pa.record_batch(columns)
+            return answer_batches(answers)
+
+        return self.rows.mapInArrow(measure_blocks, ANSWERS)
+
+
+def answer_batches(answers: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A task's answers, by the numbers of their models, as rows of ``ANSWERS``."""
+    if answers:
+        part = [TaskContext.get().partitionId()] * len(answers)
+        yield pa.record_batch({"model_no": [*answers], "part": part, "answer": [*answers.values()]})
+
+
+def combine_answers(
+    answers: DataFrame, parts: int, models: int, combine: Callable
+) -> list[np.ndarray]:
+    """Combine the partitions' answers along a tree, in an order that retries do not change."""
+
+    def merge(key: tuple, rows: pa.Table) -> pa.Table:
+        answer = reduce(combine, rows.sort_by("part")["answer"].to_numpy())
+        return pa.table({"model_no": [key[0]], "part": [key[1]], "answer": [answer]})
+
+    while parts > FAN_IN:
+        parts = math.ceil(parts / FAN_IN)
+        parents = answers.withColumn("part", F.expr(f"part div {FAN_IN}"))
+        answers = parents.groupBy("model_no", "part").applyInArrow(merge, ANSWERS)
 
-        return self.rows.mapInArrow(measure_blocks, _ANSWERS)
+    top, found = answers.toArrow().sort_by("part"), [[] for _ in range(models)]
+    for model_no, answer in zip(top["model_no"].to_pylist(), top["answer"].to_numpy()):
+        found[model_no].append(answer)
+    return [reduce(combine, own) if own else np.empty(0) for own in found]
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
