@@ -10,7 +10,7 @@ from tests import town
 from tests.comparing import run_sql
 from zonelab.operators.profiling import approx_quartiles, describe, histogram
 from zonelab.operators.quantiles import Extent, exact_quantiles
-from zonelab.operators.sampling import capped_sample
+from zonelab.operators.sampling import capped_sample, seeded_sample
 from zonelab.plain_sql import plain_sql
 from zonelab.plans import exploration, grid, trips
 
@@ -98,6 +98,24 @@ def test_the_seeded_sample_repeats_and_draws_copies_independently(spark, town_di
     assert 5 < max(Counter(sample.collect()).values()) < 45
 
 
+def test_samples_are_the_same_however_the_files_are_split(spark, tmp_path, configure):
+    rows = town.tables()["raw_trips"] * 8
+    for copy in ("here", "moved"):
+        for month in range(3):
+            file = tmp_path / copy / "raw_trips.parquet" / f"{month}.parquet"
+            town.write_file(file, "raw_trips", rows, row_group_size=500)
+
+    samples, splits = [], set()
+    for copy, split_bytes in (("here", 1 << 30), ("moved", 100_000)):
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        labeled = trips.read_trips(spark, str(tmp_path / copy))
+        splits.add(labeled.rdd.getNumPartitions())
+        drawn = seeded_sample(labeled), capped_sample(labeled, 0.1, 50, per=["time_period"])
+        samples.append([Counter(sample.collect()) for sample in drawn])
+    assert len(splits) == 2 and samples[0] == samples[1]
+    assert Counter(seeded_sample(labeled, seed=7).collect()) != samples[1][0]
+
+
 def test_a_capped_sample_is_cut_evenly_and_only_where_it_must_be(spark):
     rows = spark.range(60_000).selectExpr("id", "if(id % 600 = 0, 'small', 'hot') AS size")
     overall = [row.id for row in capped_sample(rows, 0.5, 200).collect()]

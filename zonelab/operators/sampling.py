@@ -1,13 +1,15 @@
 """Random samples for maps and quick estimates.
 
-Draws depend on a row's place in its file rather than on its values, so equal rows are drawn
-independently, and the same files and settings give the same sample.
+A row's draw is a hash of its file and its place in that file. So equal rows are drawn
+independently, and the same files give the same sample on any cluster and however their scan is
+split.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelab.operators.joins import join_lookup
@@ -17,11 +19,30 @@ from zonelab.vocabulary import SEED
 SAMPLE_FRACTION = 0.05
 
 
+def row_draws(rows: DataFrame, seed: int = SEED) -> Column:
+    """For each row, a number from 0 up to 1 that does not depend on its values.
+
+    A file is known by its name and size, so its folder may move. The id of the write that Spark
+    puts into its files' names is left out, so that rewriting the same files changes nothing either.
+    Rows that come from no Parquet scan are drawn by their place in their partition instead.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.rand(seed)
+    if "row_index" not in rows.select(origin).schema[0].dataType.names:
+        return F.rand(seed)
+    name = origin["file_name"]
+    stem = F.when(name.startswith("part-"), F.substring_index(name, "-", 2)).otherwise(name)
+    bits = F.xxhash64(F.lit(seed), stem, origin["file_size"], origin["row_index"])
+    return F.shiftrightunsigned(bits, 11) / 2.0**53
+
+
 def seeded_sample(
     rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Keep each row with chance ``fraction``."""
-    return rows.sample(fraction=fraction, seed=seed)
+    return rows.where(row_draws(rows, seed) < fraction)
 
 
 def capped_sample(
@@ -33,9 +54,7 @@ def capped_sample(
     more than the cap, so the task that makes the final cut sees about ``cap`` rows however large
     the input is. The margin is ten standard deviations, which no draw falls short of in practice.
     """
-    marked = rows.selectExpr(
-        "*", f"rand({seed}) AS _draw", f"struct({', '.join(['0', *per])}) AS _group"
-    )
+    marked = rows.withColumns({"_draw": row_draws(rows, seed), "_group": F.struct(F.lit(0), *per)})
     drawn, size = materialize_measuring(marked.where(f"_draw < {fraction}D"), rows="count(*)")
     if size["rows"] <= cap:
         return drawn.select(rows.columns)
