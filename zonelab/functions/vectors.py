@@ -59,7 +59,7 @@ def distance_tiles(
 def nearest(points: np.ndarray, centers: np.ndarray, gap: Gap) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the place of its nearest center, the first on ties, and the gap to it.
 
-    Whenever the library gives a point to a center, it is by this function.
+    Whenever Python code gives a point to a center, it is by this function.
     """
     slots, gaps = np.empty(points.shape[1], np.intp), np.empty(points.shape[1])
     for run, tile in distance_tiles(points, centers, gap):

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from zonelab.functions.geo import haversine_km
 from zonelab.functions.labels import label_position
 from zonelab.operators.nearest import CenterIndex
-from zonelab.operators.sampling import SAMPLE_FRACTION
+from zonelab.operators.nearest_grid import GridIndex
+from zonelab.operators.sampling import SAMPLE_FRACTION, row_draws
 from zonelab.operators.zones import ZoneIndex, with_centers
 from zonelab.runtime import materialize_measuring
 from zonelab.vocabulary import BASELINE_PERIOD, PEAKS_FIRST, PERIODS, SEED
@@ -34,10 +35,15 @@ def saving_pct() -> Column:
 
 
 def with_dispatch_distances(
-    trips: DataFrame, centers: DataFrame, baseline: str = BASELINE_PERIOD, *, ids: bool = False
+    trips: DataFrame,
+    centers: DataFrame,
+    baseline: str = BASELINE_PERIOD,
+    *,
+    ids: bool = False,
+    search: type[CenterIndex | GridIndex] = CenterIndex,
 ) -> DataFrame:
     """Add ``adaptive_km`` and ``static_km`` to each trip, and with ``ids`` those two centers."""
-    index = CenterIndex(centers, ["time_period"])
+    index = search(centers, ["time_period"])
     for zoning, layout in (("adaptive", {}), ("static", {"time_period": baseline})):
         names = {"cluster_id": f"{zoning}_id" if ids else None, "distance": f"{zoning}_km"}
         trips = index.attach(trips, *_PICKUP, **names, **layout)
@@ -49,9 +55,11 @@ def dispatch_gain(
     centers: DataFrame,
     by: Sequence[str] = ("time_period",),
     baseline: str = BASELINE_PERIOD,
+    search: type[CenterIndex | GridIndex] = CenterIndex,
 ) -> DataFrame:
     """Trips ``n``, both mean distances and ``reduction_pct`` per group, in batch or on a stream."""
-    return _mean_gain(with_dispatch_distances(trips, centers, baseline), by, "count(*) AS n")
+    measured = with_dispatch_distances(trips, centers, baseline, search=search)
+    return _mean_gain(measured, by, "count(*) AS n")
 
 
 def estimate_dispatch_gain(
@@ -61,7 +69,7 @@ def estimate_dispatch_gain(
 
     Trips outside the sample lose their position, so the one scan counts them but does not search.
     """
-    thinned = trips.selectExpr("*", f"rand({seed}) < {fraction}D AS drawn").selectExpr(
+    thinned = trips.withColumn("drawn", row_draws(trips, seed) < fraction).selectExpr(
         "time_period", "drawn", *(f"if(drawn, {axis}, NULL) AS {axis}" for axis in _PICKUP)
     )
     counts = ("count(*) AS n", "count_if(drawn) AS sample_n")

@@ -41,7 +41,7 @@ class CenterIndex:
         self._keys = list(keys)
         fields = ", ".join([*CENTER_COLUMNS, *(_SCALES if flat else ())])
         sites = centers.selectExpr(
-            f"{self._layout_name({})} AS _layout", f"struct({fields}) AS site"
+            f"{layout_name(keys, {})} AS _layout", f"struct({fields}) AS site"
         ).where("_layout IS NOT NULL")
 
         self._layouts = _few_layouts(sites)
@@ -76,7 +76,8 @@ class CenterIndex:
         ) -> pa.Array:
             return _search(names, lats, lons, lambda row: _Layout.of(sites[row].as_py()))
 
-        name = F.expr(f"if(abs({lat} + {lon}) < double('inf'), {self._layout_name(layout)}, NULL)")
+        is_placed = f"abs({lat} + {lon}) < double('inf')"
+        name = F.expr(f"if({is_placed}, {layout_name(self._keys, layout)}, NULL)")
         if layouts is None:
             named = points.withColumn("_layout", name)
             placed = join_lookup(named, self._packed, ["_layout"], "left", self._size["bytes"])
@@ -86,10 +87,11 @@ class CenterIndex:
         wanted = {"cluster_id": cluster_id, "km": distance}
         return placed.select(*points.columns, *(found[f].alias(n) for f, n in wanted.items() if n))
 
-    def _layout_name(self, fixed: Mapping[str, str]) -> str:
-        """SQL for a layout's keys as one text, which is null if any key is."""
-        parts = (quoted(fixed[key]) if key in fixed else f"string({key})" for key in self._keys)
-        return " || char(31) || ".join(parts)
+
+def layout_name(keys: Sequence[str], fixed: Mapping[str, str]) -> str:
+    """SQL for a layout's keys as one text, which is null if any key is. Some may be ``fixed``."""
+    parts = (quoted(fixed[key]) if key in fixed else f"string({key})" for key in keys)
+    return " || char(31) || ".join(parts)
 
 
 class _Layout(NamedTuple):

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonelab.operators.balance import zone_balance
 from zonelab.operators.gain import (
     GAIN_FIGURES,
     compare_baselines,
@@ -13,6 +14,7 @@ from zonelab.operators.gain import (
     with_headline,
 )
 from zonelab.operators.handover import handover_shares
+from zonelab.operators.nearest_grid import GridIndex
 from zonelab.operators.trips import timed
 from zonelab.plans.trips import read_trips
 from zonelab.runtime import output_folder
@@ -34,7 +36,8 @@ def dispatch_gain_report(
 ) -> DataFrame:
     """Publish the routing summary of the proposed layouts, and report it with its headline."""
     folder = output_folder(spark, output_dir)
-    gain = dispatch_gain(read_trips(spark, data_dir), read_trip_layouts(spark, data_dir))
+    layouts = read_trip_layouts(spark, data_dir)
+    gain = dispatch_gain(read_trips(spark, data_dir), layouts, search=GridIndex)
     write_routing_summary(gain, folder, BASELINE_PERIOD)
     return with_headline(read_routing_summary(spark, folder)).select(
         "time_period", "period_order", *GAIN_FIGURES, "headline_pct"
@@ -73,6 +76,14 @@ def zone_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     return handover_shares(read_trips(spark, data_dir), read_trip_layouts(spark, data_dir))
 
 
+def dispatch_zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that stay in, leave and enter each dispatch zone, in per-period and morning layouts.
+
+    Vehicles can only be routed zone by zone if many trips stay, and as many enter as leave.
+    """
+    return zone_balance(read_trips(spark, data_dir), read_trip_layouts(spark, data_dir))
+
+
 def zone_snap_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what is lost when zone centroids stand in for pickups, as in the era comparison."""
     zones = read_input(spark, data_dir, "taxi_zones")
