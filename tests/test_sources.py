@@ -18,12 +18,13 @@ from tests.comparing import assert_same_rows, run_sql
 from zonelab.plain_sql import plain_sql
 from zonelab.plans import grid, loading, trips
 from zonelab.sources import deliveries
+from zonelab.sources.conversions import conform
 from zonelab.sources.csv_files import read_ordered_csv, write_ordered_csv
 from zonelab.sources.deliveries import load_deliveries
 from zonelab.sources.documents import parse_bodies, write_documents
 from zonelab.sources.files import Folder
 from zonelab.sources.schemas import RIDE_HAIL
-from zonelab.sources.tables import conform, replace_partitions
+from zonelab.sources.tables import replace_partitions
 
 
 @pytest.fixture

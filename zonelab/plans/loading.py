@@ -1,13 +1,27 @@
-"""Jobs that load the monthly files of the zone-level feeds into named tables."""
+"""Jobs that audit the monthly deliveries of the zone-level feeds, and load them into tables."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonelab.operators.feeds import ZONE_FEEDS, delivery_counts
+from zonelab.operators.type_audit import audit_report, count_outcomes, unconvertible_rows
 from zonelab.runtime import output_folder, run_together
 from zonelab.sources.deliveries import load_deliveries
+from zonelab.sources.inputs import read_input
 from zonelab.sources.schemas import DELIVERED_FEEDS
+from zonelab.sources.tables import save_folder
+
+QUARANTINE_FOLDER = "type_quarantine"
+
+# For each input table whose types are in doubt: its feed, and the columns that should be integers.
+_DRIFTED = "airport_fee bigint, wav_match_flag bigint"
+AUDITED_TABLES = {
+    "fhvhv_2019_early": ("fhvhv_2019", _DRIFTED),
+    "fhvhv_2019_later": ("fhvhv_2019", _DRIFTED),
+    "green_2015": ("green_2015", "pickup_location_id bigint, dropoff_location_id bigint"),
+}
 
 
 def load_feed(spark: SparkSession, deliveries_dir: str, folder: str, feed: str) -> DataFrame:
@@ -33,3 +47,22 @@ def load_feeds(
     """Load the delivered feeds into named tables, and audit their rows per monthly delivery."""
     tables = load_feed_tables(spark, deliveries_dir, output_folder(spark, output_dir))
     return delivery_counts(tables)
+
+
+def delivery_type_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count per monthly delivery the values that loading them as integers would alter or lose.
+
+    Every table is read in its own types. The rows with such a value are set aside, as they were
+    delivered, in ``type_quarantine/<table>``.
+    """
+    quarantine = f"{output_folder(spark, output_dir)}/{QUARANTINE_FOLDER}"
+
+    def audit(table: str) -> DataFrame:
+        rows, (feed, schema) = read_input(spark, data_dir, table), AUDITED_TABLES[table]
+        save_folder(unconvertible_rows(rows, schema), f"{quarantine}/{table}")
+        return count_outcomes(rows, schema, ["file_month"]).withColumn("feed", F.lit(feed))
+
+    counts = run_together(spark, *(partial(audit, table) for table in AUDITED_TABLES))
+    return audit_report(reduce(DataFrame.unionByName, counts), ["feed", "file_month"])

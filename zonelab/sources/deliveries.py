@@ -1,22 +1,30 @@
-"""Loading a folder of delivered Parquet files, whose types may differ, into one table."""
+"""Loading a folder of delivered Parquet files, whose types may differ, into one table.
+
+The files are a table themselves, with a row for each. Scans read the folder and are joined with
+that table on the path of each row's file, so no list of paths is ever gathered or handed around.
+"""
 
 import json
 import logging
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonelab.runtime import literal_frame, materialize_measuring, run_together
+from zonelab.operators.joins import NARROW_ROW_BYTES, join_lookup
+from zonelab.runtime import collect_at_most, literal_frame, materialize_measuring
+from zonelab.sources.conversions import conversions, wall_clock
 from zonelab.sources.footers import NANOSECONDS, NESTED, read_footers
-from zonelab.sources.tables import conversions, save_folder, save_table, wall_clock
+from zonelab.sources.tables import save_folder, save_table
 
 log = logging.getLogger(__name__)
 
+# Each set of column types is a scan of its own. A folder with more than this is not one feed.
+MAX_TYPE_SETS = 1000
+
 
 def load_deliveries(
     spark: SparkSession,
@@ -28,36 +36,44 @@ def load_deliveries(
 ) -> tuple[DataFrame, DataFrame]:
     """Replace ``table`` by the rows of every sound Parquet file under ``source``.
 
-    Files are grouped by their column types; each group is one scan, converted to ``schema``. Times
-    that are stored as instants are taken as they read in UTC, and nanoseconds are cut off.
+    Each set of column types is one scan, converted to ``schema``. A value that its new type cannot
+    hold exactly, such as 41.7 as an integer, is loaded as null and counted. Times that are stored
+    as instants are taken as they read in UTC, and nanoseconds are cut off.
 
-    A first pass decodes every file, and the table is touched only afterwards, so a file loads whole
-    or not at all even if the run stops. A file fails, without stopping the others, if it is
-    damaged, lacks a ``required`` column, has none of the schema's, or has one of an unusable type.
+    A first pass decodes every file, so a file loads whole or not at all. A file fails, without
+    stopping the others, if it is damaged, lacks a ``required`` column, has none of the schema's, or
+    has one of an unusable type. Files that arrive meanwhile wait for the next load. If the second
+    pass writes other than the verified number of rows, the load fails and the old table stays.
 
     Returns the table and a status row per file, which is also stored in
     ``<folder>/<table>_load_status``: its ``rows`` or its ``error``, its ``null_values``, and how
     many of these are ``unconverted_values`` that the file had but the schema cannot hold.
     """
-    footers = read_footers(spark, source)
-    by_types = footers.where("error IS NULL").groupBy("column_types").agg(F.collect_list("uri"))
-    groups = {types: set(uris) for types, uris in by_types.collect()}
-    rows, unusable = _read_groups(spark, groups, schema, required, verified=False)
-    values = [name for name in rows.columns if name not in ("uri", "unconverted")]
-    decoded = rows.groupBy("uri").agg(
+    # Scans spell a path without a host with one slash, and listings with three.
+    footers = read_footers(spark, source).selectExpr(
+        "*", "replace(uri, ':///', ':/') AS file_path", "xxhash64(column_types) AS type_set"
+    )
+    rows, unusable = _scan_type_sets(footers.where("error IS NULL"), source, schema, required)
+    values = StructType.fromDDL(schema).names
+    decoded = rows.groupBy("file_path").agg(
         F.count("*").alias("decoded"),
         sum(F.count_if(F.col(name).isNull()) for name in values).alias("null_values"),
         F.sum("unconverted").alias("unconverted_values"),
     )
     torn = "if(decoded != rows, 'Only ' || decoded || ' of ' || rows || ' rows can be read', NULL)"
     files, seen = materialize_measuring(
-        footers.join(unusable, "column_types", "left")
-        .join(decoded, "uri", "left")
-        .fillna(0, decoded.columns[1:])
+        footers.join(unusable, "type_set", "left")
+        .join(decoded, "file_path", "left")
+        .fillna(0, ["decoded", "null_values", "unconverted_values"])
         .withColumn("error", F.expr(f"coalesce(error, type_error, {torn})")),
-        failed="collect_set(if(error IS NULL, NULL, uri))",
+        failed="count(error)",
+        rows="nvl(sum(if(error IS NULL, rows, 0)), 0)",
         unconverted="sum(if(error IS NULL, unconverted_values, 0))",
+        bytes=f"nvl(sum(octet_length(file_path) + {NARROW_ROW_BYTES}), 0)",
     )
+    sound = files.where("error IS NULL").select("file_path")
+    kept = join_lookup(rows, sound, ["file_path"], "left_semi", seen["bytes"])
+    loaded = save_table(kept.select(values), folder, table, seen["rows"])
 
     figures = ("rows", "null_values", "unconverted_values")
     status_path, status = f"{folder}/{table}_load_status", files.selectExpr(
@@ -66,41 +82,34 @@ def load_deliveries(
         *(f"if(error IS NULL, {figure}, NULL) AS {figure}" for figure in figures),
         "error",
     )
-    if failed := set(seen["failed"]):
-        log.warning("Skipped %d files; see %s", len(failed), status_path)
+    if seen["failed"]:
+        log.warning("Skipped %d files; see %s", seen["failed"], status_path)
     if seen["unconverted"]:
         log.warning("Loaded %d values as null; see %s", seen["unconverted"], status_path)
-    groups = {types: uris - failed for types, uris in groups.items() if uris - failed}
-    sound, _ = _read_groups(spark, groups, schema, required, verified=True)
-    loaded, stored_status = run_together(
-        spark,
-        lambda: save_table(sound.select(values), folder, table),
-        lambda: save_folder(status, status_path),
-    )
-    return loaded, stored_status
+    return loaded, save_folder(status, status_path)
 
 
-def _read_groups(
-    spark: SparkSession,
-    groups: dict[str, set[str]],
-    schema: str,
-    required: Sequence[str],
-    *,
-    verified: bool,
+def _scan_type_sets(
+    files: DataFrame, source: str, schema: str, required: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of files grouped by ``column_types``, and a ``type_error`` for each unusable group.
+    """The rows of a scan for each ``type_set``, and a ``type_error`` for each unusable set."""
+    spark = files.sparkSession
+    ends = F.min("file_path").alias("first"), F.max("file_path").alias("last")
+    type_sets = collect_at_most(files.groupBy("type_set", "column_types").agg(*ends), MAX_TYPE_SETS)
+    if type_sets is None:
+        raise ValueError(f"The files under {source} have over {MAX_TYPE_SETS} sets of column types")
 
-    Until the files are ``verified``, a scan passes over damage instead of failing on it.
-    """
     scans, unusable = [], []
-    for types, uris in groups.items():
+    for type_set in type_sets:
         try:
-            usable = _usable_types(json.loads(types), schema, required)
-            scans.append(_scan(spark, uris, usable, schema, verified))
-        except (AnalysisException, ValueError) as error:
-            unusable.append({"column_types": types, "type_error": str(error).splitlines()[0]})
-    nothing = literal_frame(spark, [], f"{schema}, uri string, unconverted int")
-    errors = literal_frame(spark, unusable, "column_types string, type_error string")
+            usable = _usable_types(json.loads(type_set.column_types), schema, required)
+            rows = _scan(spark, source, usable)
+            rows = rows.where(_has_types(files, type_set)) if len(type_sets) > 1 else rows
+            scans.append(_converted(rows, schema))
+        except ValueError as error:
+            unusable.append({"type_set": type_set.type_set, "type_error": str(error)})
+    nothing = literal_frame(spark, [], f"{schema}, file_path string, unconverted int")
+    errors = literal_frame(spark, unusable, "type_set long, type_error string")
     return reduce(DataFrame.unionByName, scans, nothing), errors
 
 
@@ -114,34 +123,44 @@ def _usable_types(types: dict[str, str], schema: str, required: Sequence[str]) -
         raise ValueError(f"It lacks {', '.join(missing)}")
     if nested := [name for name, kind in usable.items() if kind == NESTED]:
         raise ValueError(f"It has nested values in {', '.join(nested)}")
+    if len({name.lower() for name in usable}) < len(usable):
+        raise ValueError("It has columns whose names differ only in case")
     return usable
 
 
-def _scan(
-    spark: SparkSession, uris: set[str], types: dict[str, str], schema: str, verified: bool
-) -> DataFrame:
-    """Files of the same types under the schema, with ``uri`` and the count ``unconverted``."""
+def _has_types(files: DataFrame, type_set: Row) -> Column:
+    """A test of ``file_path`` by which a scan leaves the files of other types unopened.
+
+    Types drift with time and files are mostly named by it, so the range from the set's ``first``
+    path to its ``last`` is mostly enough. Any other file within that range is ruled out by a hash.
+    """
+    in_range = F.col("file_path").between(type_set.first, type_set.last)
+    others = files.where(in_range & (F.col("type_set") != type_set.type_set))
+    hashes = ", ".join(map(str, others.select(F.xxhash64("file_path")).toArrow()[0].to_pylist()))
+    return in_range & F.expr(f"xxhash64(file_path) NOT IN ({hashes})" if hashes else "true")
+
+
+def _scan(spark: SparkSession, source: str, types: dict[str, str]) -> DataFrame:
+    """A folder under some types, with each row's ``file_path``. The scan passes over damage."""
     stored = (f"{name} {kind.replace(NANOSECONDS, 'bigint')}" for name, kind in types.items())
-    reader = spark.read.schema(", ".join(stored)).option("ignoreCorruptFiles", not verified)
+    reader = spark.read.schema(", ".join(stored))
+    rows = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True).parquet(source)
     times = {
         name: wall_clock(F.expr(f"({name} - pmod({name}, 1000)) div 1000"))
         for name, kind in types.items()
         if kind == NANOSECONDS
     }
-    rows = reader.parquet(*map(_literal_path, sorted(uris))).withColumns(times)
-    converted = conversions(rows, schema)
-    lost = (
-        (F.col(name).isNotNull() & value.isNull()).cast("int")
-        for name, value in converted.items()
-        if name.lower() in map(str.lower, types)
-    )
-    return rows.select(
-        *(value.alias(name) for name, value in converted.items()),
-        F.input_file_name().alias("uri"),
-        sum(lost).alias("unconverted"),
-    )
+    return rows.withColumns(times | {"file_path": F.col("_metadata.file_path")})
 
 
-def _literal_path(uri: str) -> str:
-    """A listed file's path, with the characters that Spark would read as a pattern escaped."""
-    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in unquote(uri))
+def _converted(rows: DataFrame, schema: str) -> DataFrame:
+    """The rows under the schema, with their file and their number of ``unconverted`` values."""
+    converted = conversions(rows, schema)
+    try:
+        return rows.select(
+            *(conversion.value.alias(name) for name, conversion in converted.items()),
+            "file_path",
+            sum(c.fails.cast("int") for c in converted.values()).alias("unconverted"),
+        )
+    except AnalysisException as impossible_cast:
+        raise ValueError(str(impossible_cast).splitlines()[0]) from None

@@ -18,6 +18,11 @@ class Folder:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._storage = self._make_path(path).getFileSystem(self._settings)
 
+    @property
+    def absolute(self) -> str:
+        """The folder's path with its scheme, independent of any working directory."""
+        return self._storage.makeQualified(self._make_path(self.path)).toString()
+
     def _resolve(self, name: str):
         if ".." in name.split("/"):
             raise ValueError(f"{name!r} would lead out of {self.path}")
@@ -78,3 +83,13 @@ class Folder:
             yield name
         finally:
             self._storage.delete(self._resolve(name), True)
+
+    @contextmanager
+    def draft(self, subfolder: str) -> Iterator[str]:
+        """A new name in a subfolder. What the block stores under it is deleted only if it fails."""
+        name = f"{subfolder}/{uuid.uuid4().hex}"
+        try:
+            yield name
+        except BaseException:
+            self._storage.delete(self._resolve(name), True)
+            raise

@@ -9,7 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from zonelab.runtime import arrow_table, literal_frame, materialize, materialize_measuring
+from zonelab.runtime import arrow_table, materialize, materialize_measuring
 
 FOOTER_SCHEMA = "uri string, column_types string, rows bigint, error string"
 
@@ -37,9 +37,7 @@ def read_footers(spark: SparkSession, source: str) -> DataFrame:
     Hadoop can reach, one Spark scan reads the files, of up to 2 GB each, and cuts the footers off.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    # Spark has listed the files by now. A scan would pass over the empty ones in silence.
-    listed = literal_frame(spark, ({"uri": uri} for uri in files.inputFiles()), "uri string")
-    schema = StructType.fromDDL(FOOTER_SCHEMA)
+    listed, schema = _listing(files), StructType.fromDDL(FOOTER_SCHEMA)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,6 +58,17 @@ def read_footers(spark: SparkSession, source: str) -> DataFrame:
     return materialize(with_tails.mapInArrow(describe, schema))
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    """The index that Spark keeps for a file scan, as a table of ``uri``, without leaving the JVM.
+
+    The scan itself would pass over empty files in silence.
+    """
+    spark = files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
 def _describe(uri: str, tail: bytes | None = None) -> dict:
     if tail is not None:
         file = pa.BufferReader(tail)

@@ -9,8 +9,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonelab.sources.conversions import conform
 from zonelab.sources.schemas import INPUT_SCHEMAS, RIDE_HAIL
-from zonelab.sources.tables import conform
+from zonelab.sources.tables import read_table
 from zonelab.vocabulary import CITY_SCOPE, POINT_ERA
 
 TableReader = Callable[[SparkSession, str, str], DataFrame]
@@ -33,7 +34,7 @@ class WithPublished(str):
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A published table."""
-        return spark.read.parquet(f"{self.output_dir}/{name}")
+        return read_table(spark, f"{self.output_dir}/{name}")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

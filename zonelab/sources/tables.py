@@ -4,56 +4,97 @@ import re
 from collections.abc import Iterable
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType
 
+from zonelab.functions.labels import quoted
+from zonelab.runtime import literal_frame
 from zonelab.sources.files import Folder
+from zonelab.sources.versions import Versions, current_path, replace_folder
 
-# Replacing a table is a drop and a create, so jobs that share a session take turns for each name.
+# The comment by which the catalog's entries for these tables are known again.
+TABLE_COMMENT = "Published by zonelab"
+
+# Jobs that share a session take turns at switching a name.
 _TABLE_LOCKS = {}
 
+_HISTORY = "version bigint, published_at timestamp, rows bigint, path string, in_use boolean"
+
+
+def save_table(
+    frame: DataFrame, folder: str, name: str, expected_rows: int | None = None
+) -> DataFrame:
+    """Create or replace the catalog table ``name``, stored under ``folder``, and return its rows.
+
+    The rows go to a new version of ``<folder>/<name>``, and the name is then switched to it. Until
+    then it gives all its old rows, which the frame may itself read. It also keeps them if the write
+    fails, or has other than the ``expected_rows``. Only if the columns change is the name missing
+    for a moment, as Spark's catalog cannot change them and the location in one step.
+    """
+    spark = frame.sparkSession
+    with _TABLE_LOCKS.setdefault(name, Lock()):
+        _refuse_foreign_table(spark, name)
+
+    def write(path: str) -> dict:
+        seen = Observation()
+        frame.observe(seen, F.count("*").alias("rows")).write.parquet(path)
+        if expected_rows not in (None, seen.get["rows"]):
+            raise OSError(f"{name} was to get {expected_rows} rows, not {seen.get['rows']}")
+        return {"rows": seen.get["rows"], "schema": frame.schema.toNullable().jsonValue()}
 
-def wall_clock(microseconds: Column) -> Column:
-    """The time without a zone that lies so many microseconds after the start of 1970."""
-    return F.timestamp_add("MICROSECOND", microseconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    version = Versions(spark, f"{folder}/{name}").publish(write)
+    attach_table(spark, folder, name)
+    return spark.read.schema(frame.schema).parquet(version.path)
 
 
-def conversions(frame: DataFrame, schema: str) -> dict[str, Column]:
-    """For each field of a declared schema, its value in a frame of other types.
+def attach_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """Point the catalog's ``name`` at the current version of a stored table, and read it by name.
 
-    Names match whatever their case. Missing columns and values that do not convert become null.
-    An instant becomes the wall-clock time that it has in UTC, whatever the session's zone.
+    This is how a session without a lasting catalog gets the tables of earlier runs. If the table
+    has never been published, nothing changes and the result is ``None``.
     """
-    present = {field.name.lower(): field.dataType for field in frame.schema}
+    with _TABLE_LOCKS.setdefault(name, Lock()):
+        if (version := Versions(spark, f"{folder}/{name}").current()) is None:
+            return None
+        schema = StructType.fromJson(version.note["schema"])
+        # The catalog would take a relative path to lie in its warehouse.
+        location = Folder(spark, version.path).absolute
+        if _is_registered(spark, name, schema):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
+        else:
+            _refuse_foreign_table(spark, name)
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.catalog.createTable(name, location, "parquet", schema, TABLE_COMMENT)
+        return spark.table(name)
 
-    def convert(field: StructField) -> Column:
-        stored = present.get(field.name.lower())
-        if (stored, field.dataType) == (TimestampType(), TimestampNTZType()):
-            return wall_clock(F.unix_micros(field.name))
-        value = F.lit(None) if stored is None else F.col(field.name)
-        return value.try_cast(field.dataType.simpleString())
 
-    return {field.name: convert(field) for field in StructType.fromDDL(schema)}
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a stored table, without the catalog. A plain Parquet folder also does."""
+    return spark.read.parquet(current_path(spark, path))
 
 
-def conform(frame: DataFrame, schema: str) -> DataFrame:
-    """Bring a frame to a declared schema by its ``conversions``. Further columns are left out."""
-    return frame.select(*(value.alias(name) for name, value in conversions(frame, schema).items()))
+def table_history(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Every version of a stored table. The path of one not ``in_use`` may be deleted."""
+    history = Versions(spark, f"{folder}/{name}").history()
+    records = (
+        {"version": v.number, "in_use": v.path == history[-1].path, **v._asdict(), **v.note}
+        for v in history
+    )
+    return literal_frame(spark, records, _HISTORY)
 
 
-def save_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Create or replace the catalog table ``name``, stored under ``folder``, and return it."""
-    with _TABLE_LOCKS.setdefault(name, Lock()):
-        frame.write.saveAsTable(name, format="parquet", mode="overwrite", path=f"{folder}/{name}")
-        return frame.sparkSession.table(name)
+def restore_table(spark: SparkSession, folder: str, name: str, version: int) -> DataFrame:
+    """Take a table back to an earlier version in one step, and return it."""
+    Versions(spark, f"{folder}/{name}").restore(version)
+    return attach_table(spark, folder, name)
 
 
 def save_folder(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Create or replace a whole Parquet folder, and return its rows."""
-    writer = frame.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    """Create or replace a plain Parquet folder once all its rows are written, and return them."""
+    spark = frame.sparkSession
+    replace_folder(spark, path, lambda draft: frame.write.parquet(draft, partitionBy=partition_by))
+    return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
 def read_if_present(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
@@ -76,3 +117,18 @@ def replace_partitions(frame: DataFrame, path: str, column: str, values: Iterabl
     writer.parquet(path, mode="overwrite", partitionBy=column)
     for value in values.difference(seen.get["values"]):
         frame.drop(column).limit(0).write.parquet(f"{path}/{column}={value}", mode="overwrite")
+
+
+def _is_registered(spark: SparkSession, name: str, schema: StructType) -> bool:
+    """Whether the catalog has a table of this library with these columns. Its files may be gone."""
+    catalog = spark.catalog
+    if not catalog.tableExists(name) or catalog.getTable(name).description != TABLE_COMMENT:
+        return False
+    columns = [row[:2] for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+    return columns == [(field.name, field.dataType.simpleString()) for field in schema]
+
+
+def _refuse_foreign_table(spark: SparkSession, name: str) -> None:
+    """Dropping the entry of an external table leaves its files alone, unlike that of any other."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a view or a managed table, which replacing it would destroy")
