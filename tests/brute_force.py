@@ -82,3 +82,12 @@ def elastic_net_predictions(features, labels, l1: float = 0.1, l2: float = 0.1)
             rest -= column * (updated - weights[number])
             weights[number] = updated
     return labels - rest
+
+
+def error_figures(labels, predictions) -> list[float]:
+    """Mean absolute, squared and squared log error, median error, R squared, explained variance."""
+    errors = np.asarray(labels - predictions)
+    log_errors = np.log(1 + labels) - np.log(1 + np.maximum(predictions, 0))
+    means = [np.mean(values) for values in (abs(errors), errors**2, log_errors**2)]
+    explained = [1 - part / np.var(labels) for part in (means[1], np.var(errors))]
+    return [*means, np.median(abs(errors)), *explained]

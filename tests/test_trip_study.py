@@ -10,12 +10,19 @@ from tests import brute_force, town
 from tests.brute_force import file_stamps, positions, read_json
 from tests.comparing import assert_same_rows, is_close, run_sql
 from zonelab.__main__ import build_parser
-from zonelab.operators.regression import FEATURES, load_model, predict
+from zonelab.operators.regression import ERROR_FIGURES, FEATURES, load_model, predict
 from zonelab.plain_sql import plain_sql
 from zonelab.plans import trip_study
-from zonelab.plans.demand_models import BOOSTED, COMPARED, saved_model_forecast
+from zonelab.plans.demand_models import (
+    BOOSTED,
+    COMPARED,
+    EVALUATION_FILE,
+    demand_model_evaluation,
+    saved_model_forecast,
+)
 from zonelab.plans.trip_study import trip_study_run
 from zonelab.sources.inputs import WithPublished
+from zonelab.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +70,7 @@ def test_each_period_has_the_gain_and_drift_of_its_centers(town_dir, study):
 def test_a_run_after_a_stop_completes_every_output_and_doubles_nothing(spark, town_dir, study):
     names = ("trips_with_period", "zone_demand", "od_matrix", "pagerank_hubs", "demand_overview")
     trips, demand, routes, hubs, overview = (run_sql(town_dir, plain_sql(name)) for name in names)
-    assert spark.read.parquet(f"{study.out}/cleaned_trips").count() == len(trips)
+    assert read_table(spark, f"{study.out}/cleaned_trips").count() == len(trips)
     assert len(read_json(study.out, "demand_overview.json")) == len(overview)
     assert len(read_json(study.out, "zone_drift.json")) == 16
     assert {r["time_period"]: r for r in read_json(study.out, "trip_study.json")} == study.rows
@@ -82,6 +89,26 @@ def test_a_stage_runs_alone_without_the_feed(spark, town_dir, study, stage, job)
     assert_same_rows(result, run_sql(town_dir, plain_sql(job)))
 
 
+def test_a_rerun_on_unchanged_input_runs_no_stage(spark, town_dir, study, monkeypatch):
+    monkeypatch.setattr(trip_study, "STAGES", dict.fromkeys(trip_study.STAGES))
+    rows = trip_study_run(spark, town_dir, study.out).toArrow().to_pylist()
+    assert {row["time_period"]: row for row in rows} == study.rows
+
+
+def test_the_saved_models_have_the_figures_of_their_predictions(spark, town_dir, study, out):
+    result = demand_model_evaluation(spark, WithPublished(study.no_feed, study.out), out)
+    demand, report = run_sql(town_dir, plain_sql("zone_demand")), read_json(out, EVALUATION_FILE)
+    assert [line["model"] for line in report] == list(COMPARED)
+    for line, compared in zip(report, study.rows["NIGHT"]["models"]):
+        rows = result.where(result.model == line["model"])
+        assert_same_rows(rows.select(demand.column_names), demand)
+        unseen = rows.where("is_eval").toPandas()
+        expected = pytest.approx(brute_force.error_figures(unseen.trip_count, unseen.prediction))
+        assert rows.select(*ERROR_FIGURES).distinct().collect() == [expected]
+        assert [line[figure] for figure in ERROR_FIGURES] == expected
+        assert line["r2_score"] == pytest.approx(compared["r2_score"])
+
+
 def test_zones_of_earlier_trips_are_not_reused(spark, sparse_dir, tmp_path):
     # Made-up layouts from a run on other trips. The sparse town has none in the morning.
     body = '{"k": 20, "centroids": [{"cluster_id": 0, "centroid_lat": 40, "centroid_lon": -73}]}'

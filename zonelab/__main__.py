@@ -21,10 +21,12 @@ def build_parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             kind = int if parameter.annotation in (int, int | None) else str
+            option = f"--{parameter.name.replace('_', '-')}"
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=kind)
+            elif parameter.annotation is bool:
+                command.add_argument(option, action="store_true")
             else:
-                option = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(option, type=kind, default=parameter.default)
         if parameters[0].name == "data_dir":
             hint = "start from the tables and models in this output folder of earlier jobs"

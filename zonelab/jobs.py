@@ -14,6 +14,7 @@ from zonelab.plans import (
     grid,
     loading,
     network,
+    rebuilding,
     saved_plans,
     trip_clusters,
     trip_study,
@@ -49,6 +50,7 @@ _JOBS = (
     dispatch.daily_dispatch_gain,
     dispatch.zone_dispatch_gain,
     dispatch.zone_handover,
+    dispatch.dispatch_zone_balance,
     dispatch.zone_snap_error,
     trip_clusters.standardize_pickups,
     trip_clusters.cluster_stats,
@@ -71,6 +73,7 @@ _JOBS = (
     demand_models.demand_linear_onehot,
     demand_models.demand_boosted,
     demand_models.demand_model_comparison,
+    demand_models.demand_model_evaluation,
     demand_models.saved_model_forecast,
     demand_models.predict_demand,
     demand_models.linear_weights,
@@ -105,7 +108,9 @@ _JOBS = (
     era_study.weighted_kmeans_restarts,
     era_study.gain_by_zone_count,
     era_study.era_comparison_run,
+    loading.delivery_type_audit,
     loading.load_feeds,
+    rebuilding.republish_tables,
     upserts.zone_demand_upsert,
     upserts.era_backfill_upsert,
     live_demand.stream_trip_ingest,

@@ -13,6 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelab.operators.joins import NARROW_ROW_BYTES, join_lookup
+from zonelab.runtime import materialize_measuring
+
 SLICES = 4096
 
 
@@ -61,6 +64,70 @@ def exact_quantiles(
     return {name: [interpolate(name, place) for place in places[name]] for name in extents}
 
 
+def grouped_quantiles(
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    slices: int = SLICES,
+) -> DataFrame:
+    """Per group, a column for each named share: the interpolated quantile of the SQL ``value``.
+
+    The searches are a table themselves, so there may be any number of groups, and one of them may
+    hold most of the rows. A null key is a group like any other. Null values are ignored, and a
+    group without any other has no row. The rows are read several times, and must be the same each
+    time.
+    """
+    if not shares or not all(0 <= share <= 1 for share in shares.values()):
+        raise ValueError("Give at least one share, and only shares from 0 to 1")
+    group = f"struct({', '.join(['0 AS _all', *by])}) AS _group"
+    values = rows.selectExpr(group, f"double({value}) AS value").where("value IS NOT NULL")
+    searches = (
+        values.groupBy("_group")
+        .agg(F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        .withColumn("share", F.explode(F.lit(sorted(set(map(float, shares.values()))))))
+        .selectExpr("* EXCEPT (n)", "share * (n - 1) AS place")
+        .selectExpr("*", "explode(sequence(floor(place), ceil(place))) AS rank")
+    )
+    while True:
+        searches, seen = materialize_measuring(
+            searches,
+            infinite="count_if(high - low >= double('inf'))",
+            bytes=f"sum(if(low < high, {NARROW_ROW_BYTES} + octet_length(string(_group)), 0))",
+        )
+        if seen["infinite"]:
+            raise ValueError("Quantiles need finite values")
+        if not seen["bytes"]:
+            break
+        narrower = _narrow(searches.where("low < high"), values, slices, seen["bytes"])
+        searches = searches.where("low = high").unionByName(narrower)
+
+    def interpolate(share: float) -> str:
+        below, above = (f"{end}(low) FILTER (WHERE share = {share}D)" for end in ("min", "max"))
+        return f"{below} + ({above} - {below}) * max(place % 1) FILTER (WHERE share = {share}D)"
+
+    quantiles = (F.expr(interpolate(share)).alias(name) for name, share in shares.items())
+    return searches.groupBy("_group").agg(*quantiles).select("_group.*", *shares).drop("_all")
+
+
+def _narrow(searches: DataFrame, values: DataFrame, slices: int, search_bytes: int) -> DataFrame:
+    """Take each search on into the slice of its bracket that holds the value of its ``rank``."""
+    bracket = ["_group", "low", "high"]
+    brackets, between = searches.select(*bracket).distinct(), "value >= low AND value <= high"
+    histograms = (
+        join_lookup(values, brackets, ["_group"], "inner", search_bytes, between)
+        .groupBy(*bracket, F.expr(f"floor((value - low) / (high - low) * {slices}) AS slice"))
+        .agg(F.expr("count(*) AS n"), F.expr("min(value) AS first"), F.expr("max(value) AS last"))
+        .selectExpr("*", "sum(n) OVER (PARTITION BY _group, low, high ORDER BY slice) - n AS below")
+    )
+    return (
+        searches.join(histograms, bracket)
+        .where("below <= rank AND rank < below + n")
+        .withColumns({"low": F.col("first"), "high": F.col("last"), "rank": F.expr("rank - below")})
+        .select(searches.columns)
+    )
+
+
 def _histograms(
     values: DataFrame, brackets: Sequence[_Bracket], slices: int
 ) -> dict[_Bracket, tuple[np.ndarray, ...]]:

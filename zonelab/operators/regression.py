@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelab.operators.demand import DEMAND_KEYS
+from zonelab.operators.quantiles import grouped_quantiles
 from zonelab.runtime import literal_frame, materialize, materialize_measuring
+from zonelab.sources.versions import replace_folder
 from zonelab.vocabulary import SEED
 
 LABEL = "trip_count"
@@ -27,6 +29,15 @@ FEATURE_NAMES = {
     "lon_bucket": "Longitude",
 }
 
+ERROR_FIGURES = (
+    "mean_absolute_error",
+    "mean_squared_error",
+    "mean_squared_log_error",
+    "median_absolute_error",
+    "r2_score",
+    "explained_variance",
+)
+
 # More bins than the grid has rows or columns, so that trees can split between any two cells.
 TREE_BINS = 128
 
@@ -113,9 +124,17 @@ def fit_boosted(
     return Pipeline(stages=[_assemble(*FEATURES), boost]).fit(materialize(ordered))
 
 
-def save_model(model: PipelineModel, folder: str, name: str) -> PipelineModel:
-    """Store a model under its name, replacing an earlier one, and return it as loaded again."""
-    model.write().overwrite().save(f"{folder}/models/{name}")
+def save_model(model: PipelineModel, split: DataFrame, folder: str, name: str) -> PipelineModel:
+    """Store a model under its name with the split of its training, and return it as loaded again.
+
+    An earlier model of that name is replaced only once both are complete.
+    """
+
+    def write(path: str) -> None:
+        model.save(path)
+        split.write.parquet(f"{path}/split")
+
+    replace_folder(split.sparkSession, f"{folder}/models/{name}", write)
     return load_model(folder, name)
 
 
@@ -124,6 +143,11 @@ def load_model(folder: str, name: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/models/{name}")
 
 
+def load_split(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The demand as it was when a saved model was trained. It never saw the ``is_eval`` rows."""
+    return spark.read.parquet(f"{folder}/models/{name}/split")
+
+
 def predict(model: PipelineModel | None, rows: DataFrame, name: str = "prediction") -> DataFrame:
     """The rows with the model's value as ``name``; none if there was nothing to train a model on.
 
@@ -142,17 +166,42 @@ def predict(model: PipelineModel | None, rows: DataFrame, name: str = "predictio
     return model.transform(inputs).select(scored.alias("scored")).select("scored.*")
 
 
-def regression_scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows ``n``, R squared and both mean errors per group. Equal labels have no R squared."""
+def regression_scores(predictions: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """Rows ``n``, R squared, both mean errors and any ``more`` aggregates per group.
+
+    Equal labels have no R squared.
+    """
     error = F.col("prediction") - F.col(LABEL)
     squared_error = F.avg(error * error)
-    explained = 1 - squared_error / F.var_pop(LABEL)
     return predictions.groupBy(*by).agg(
         F.count("*").alias("n"),
-        F.when(F.max(LABEL) > F.min(LABEL), explained).alias("r2_score"),
+        _share_explained(squared_error).alias("r2_score"),
         F.avg(F.abs(error)).alias("mean_absolute_error"),
         squared_error.alias("mean_squared_error"),
+        *more,
+    )
+
+
+def error_figures(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The six ``ERROR_FIGURES`` of each group of stored predictions.
+
+    The logarithmic error takes a negative prediction for zero. The median is exact. Explained
+    variance is R squared without the bias, and like it is null if all labels are equal.
+    """
+    log_error = F.log1p(LABEL) - F.log1p(F.greatest("prediction", F.lit(0.0)))
+    means = regression_scores(
+        predictions,
+        by,
+        F.avg(log_error * log_error).alias("mean_squared_log_error"),
+        _share_explained(F.var_pop(F.col(LABEL) - F.col("prediction"))).alias("explained_variance"),
     )
+    middle = {"median_absolute_error": 0.5}
+    medians = grouped_quantiles(predictions, by, f"abs({LABEL} - prediction)", middle)
+    return means.join(medians, list(by)).select(*by, *ERROR_FIGURES)
+
+
+def _share_explained(unexplained: Column) -> Column:
+    return F.when(F.max(LABEL) > F.min(LABEL), 1 - unexplained / F.var_pop(LABEL))
 
 
 def compare_models(models: Mapping[str, PipelineModel | None], split: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """Jobs that train, save, compare and explain models of demand per cell and hour."""
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Collection, Mapping
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelab.operators.demand import cell_demand, month_slots
+from zonelab.operators.joins import NARROW_ROW_BYTES, join_lookup
 from zonelab.operators.regression import (
     compare_models,
+    error_figures,
     fit_boosted,
     fit_linear,
     fit_linear_onehot,
     importances_of,
     load_model,
+    load_split,
     predict,
     predict_historical_mean,
     regression_scores,
@@ -25,9 +28,10 @@ from zonelab.operators.regression import (
 )
 from zonelab.plans.grid import zone_demand
 from zonelab.plans.trips import read_trips
-from zonelab.runtime import materialize, output_folder, run_together
+from zonelab.runtime import literal_frame, materialize, output_folder, run_together
 from zonelab.sources.documents import write_report
 from zonelab.sources.inputs import WithPublished, read_input
+from zonelab.sources.tables import read_table
 
 LINEAR, CATEGORICAL, BOOSTED = "1_linear_numeric", "2_linear_categorical", "3_boosted_tree"
 FORECAST = "forecast_ahead"
@@ -48,6 +52,10 @@ COMPARED = {
 
 LAST_HISTORY_MONTH = 9
 
+WEIGHTS_FILE = "linear_weights.json"
+IMPORTANCE_FILE = "feature_importance.json"
+EVALUATION_FILE = "model_evaluation.json"
+
 Models = Mapping[str, PipelineModel | None]
 
 
@@ -61,29 +69,29 @@ def _random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_demand(_read_demand(spark, data_dir))
 
 
-def _history_and_future(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _split_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     demand = materialize(_read_demand(spark, data_dir))
-    is_history = F.col("pickup_month") <= LAST_HISTORY_MONTH
-    return demand.where(is_history), demand.where(~is_history)
+    return demand.withColumn("is_eval", F.col("pickup_month") > LAST_HISTORY_MONTH)
 
 
-def _train(name: str, rows: DataFrame, folder: str | None = None) -> PipelineModel | None:
+def _train(name: str, split: DataFrame, folder: str | None = None) -> PipelineModel | None:
     """The named model, or ``None`` without rows. Given a folder, it is saved and loaded again."""
+    rows = training_rows(split)
     if rows.isEmpty():
         return None
     model = TRAINERS[name](rows)
-    return model if folder is None else save_model(model, folder, name)
+    return model if folder is None else save_model(model, split, folder, name)
 
 
-def _train_compared(split: DataFrame, folder: str) -> Models:
-    trainings = (partial(_train, name, training_rows(split), folder) for name in COMPARED)
-    return dict(zip(COMPARED, run_together(split.sparkSession, *trainings)))
+def _train_compared(split: DataFrame, folder: str, names: Collection[str] = COMPARED) -> Models:
+    trainings = (partial(_train, name, split, folder) for name in names)
+    return dict(zip(names, run_together(split.sparkSession, *trainings)))
 
 
 def _publish_explanations(spark: SparkSession, models: Models, folder: str) -> None:
     weights, importances = weights_of(spark, models[LINEAR]), importances_of(spark, models[BOOSTED])
-    write_report(weights, folder, "linear_weights.json", "weight_rank")
-    write_report(importances, folder, "feature_importance.json", "importance_rank")
+    write_report(weights, folder, WEIGHTS_FILE, "weight_rank")
+    write_report(importances, folder, IMPORTANCE_FILE, "importance_rank")
 
 
 def _coming_month(spark: SparkSession, data_dir: str) -> int:
@@ -95,14 +103,14 @@ def _coming_month(spark: SparkSession, data_dir: str) -> int:
 def _model_to_explain(name: str, spark: SparkSession, data_dir: str) -> PipelineModel | None:
     if isinstance(data_dir, WithPublished):
         return load_model(data_dir.output_dir, name)
-    return _train(name, training_rows(_random_split(spark, data_dir)))
+    return _train(name, _random_split(spark, data_dir))
 
 
 def _predict_all_rows(
     name: str, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
     split = _random_split(spark, data_dir)
-    return predict(_train(name, training_rows(split), output_folder(spark, output_dir)), split)
+    return predict(_train(name, split, output_folder(spark, output_dir)), split)
 
 
 def demand_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,6 +140,42 @@ def demand_model_comparison(
     return compare_models(models, split)
 
 
+def demand_model_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Rate the saved models by six error figures, beside the predictions that these come from.
+
+    Each of the three compared models, or just the one named, is loaded with the demand of its
+    training. Its figures are those of the rows held out then, whatever has been published since,
+    and null if there were none. They are also written as a report with a line per model.
+
+    A run that starts from the feed first trains and saves the models. One that starts from a
+    published folder trains nothing, changes no model and needs no feed.
+    """
+    if model is not None and model not in TRAINERS:
+        raise ValueError(f"The models are {', '.join(TRAINERS)}; there is no {model!r}")
+    saved = folder = output_folder(spark, output_dir)
+    names = [model] if model else list(COMPARED)
+    if isinstance(data_dir, WithPublished):
+        saved, untrained = data_dir.output_dir, None
+    else:
+        split = (_split_by_month if model == FORECAST else _random_split)(spark, data_dir)
+        trained = all(_train_compared(split, folder, names).values())
+        untrained = None if trained else predict(None, split)
+
+    def predictions_of(name: str) -> DataFrame:
+        rows = untrained or predict(load_model(saved, name), load_split(spark, saved, name))
+        return rows.select(F.lit(name).alias("model"), "*")
+
+    scored = run_together(spark, *(partial(predictions_of, name) for name in names))
+    predictions = materialize(reduce(DataFrame.unionByName, scored))
+    listed = literal_frame(spark, ({"model": name} for name in names), "model string")
+    held_out = error_figures(predictions.where("is_eval"), ["model"])
+    figures = materialize(listed.join(held_out, "model", "left"))
+    write_report(figures, folder, EVALUATION_FILE)
+    return join_lookup(predictions, figures, ["model"], lookup_bytes=len(names) * NARROW_ROW_BYTES)
+
+
 def saved_model_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, month: int | None = None
 ) -> DataFrame:
@@ -161,12 +205,12 @@ def saved_model_forecast(
 def predict_demand(
     spark: SparkSession, rows_dir: str, published_dir: str, model: str = BOOSTED
 ) -> DataFrame:
-    """Predict demand for a Parquet folder of cells and hours, with a model that a job has saved.
+    """Predict demand for a table or Parquet folder of cells and hours, with a saved model.
 
     The rows need the five features, and keep all their columns. ``published_dir`` is the output
     folder of the job that trained the model.
     """
-    return predict(load_model(published_dir, model), spark.read.parquet(rows_dir))
+    return predict(load_model(published_dir, model), read_table(spark, rows_dir))
 
 
 def linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,11 +227,13 @@ def demand_forecast_ahead(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A true forecast: train boosted trees on January to September, and predict the rest."""
-    history, future = _history_and_future(spark, data_dir)
-    return predict(_train(FORECAST, history, output_folder(spark, output_dir)), future)
+    split = _split_by_month(spark, data_dir)
+    future = split.where("is_eval").drop("is_eval")
+    return predict(_train(FORECAST, split, output_folder(spark, output_dir)), future)
 
 
 def demand_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yardstick for the models: score the mean per cell and hour on the last three months."""
-    predictions = predict_historical_mean(*_history_and_future(spark, data_dir))
+    split = _split_by_month(spark, data_dir)
+    predictions = predict_historical_mean(training_rows(split), split.where("is_eval"))
     return regression_scores(predictions, ["pickup_month"])

@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from zonelab.functions.labels import label_position
 from zonelab.functions.nesting import ordered_list
 from zonelab.operators.gain import with_headline
-from zonelab.plans.demand_models import demand_model_comparison
+from zonelab.plans.demand_models import (
+    COMPARED,
+    IMPORTANCE_FILE,
+    WEIGHTS_FILE,
+    demand_model_comparison,
+)
 from zonelab.plans.exploration import demand_overview
 from zonelab.plans.grid import heat_layers, od_matrix, zone_demand
-from zonelab.plans.network import pagerank_hubs
-from zonelab.plans.trips import trips_with_period
+from zonelab.plans.network import GRAPH_SIZE_FILE, HUBS_FILE, pagerank_hubs
+from zonelab.plans.trip_clusters import SAMPLE_FOLDER, STATS_FOLDER
+from zonelab.plans.trips import read_trips, trips_with_period
 from zonelab.plans.zoning_study import run_zoning_study
 from zonelab.runtime import materialize, output_folder, run_together
 from zonelab.sources.documents import write_report
 from zonelab.sources.inputs import WithPublished
+from zonelab.sources.publications import HEAT_FOLDER, PERIOD_LAYOUT_FOLDER, ROUTING_FILE
+from zonelab.sources.stages import run_if_outdated
 from zonelab.vocabulary import BASELINE_PERIOD, PERIODS
 
 OVERVIEW_FILE = "demand_overview.json"
 DRIFT_FILE = "zone_drift.json"
 FINDINGS_FILE = "trip_study.json"
+RECORDS_FOLDER = "stage_records"
 
 _ZONE_FIGURES = ("adaptive_km", "static_km", "reduction_pct", "headline_pct", "drift_km")
 
@@ -67,18 +76,45 @@ STAGES = {
     "models": demand_model_comparison,
 }
 
+_TRIPS = "trips_with_period"
+_ZONE_FOLDERS = (STATS_FOLDER, SAMPLE_FOLDER, PERIOD_LAYOUT_FOLDER)
+
+# The published table that each stage reads, or none for the feed, and all that it writes.
+_FILES = {
+    "trips": (None, ["cleaned_trips", _TRIPS]),
+    "overview": (_TRIPS, [OVERVIEW_FILE]),
+    "heat": (_TRIPS, [HEAT_FOLDER]),
+    "demand": (_TRIPS, ["zone_demand"]),
+    "routes": (_TRIPS, ["od_matrix"]),
+    "zones": (_TRIPS, [*_ZONE_FOLDERS, ROUTING_FILE, DRIFT_FILE]),
+    "hubs": ("od_matrix", [HUBS_FILE, GRAPH_SIZE_FILE]),
+    "models": ("zone_demand", [WEIGHTS_FILE, IMPORTANCE_FILE, *(f"models/{m}" for m in COMPARED)]),
+}
+
+# Results that are published tables. The others are small, and are kept with their stage's record.
+_PUBLISHED_RESULTS = {
+    "trips": read_trips,
+    "demand": lambda spark, published: published.read(spark, "zone_demand"),
+    "routes": lambda spark, published: published.read(spark, "od_matrix"),
+}
+
 # Once the trips are published, these chains of stages need nothing from each other.
 _CHAINS = (("demand", "models"), ("zones",), ("routes", "hubs"), ("overview", "heat"))
 
 
 def trip_study_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Run the point-level study from raw trips to zones, hubs and models, or one stage of it.
 
     The stages are trips, overview, heat, demand, routes, zones, hubs and models. Only the first
-    reads the feed; the others start from what is published under ``output_dir``. Each replaces its
-    outputs, so after a stop either the whole study or just the missing stages can be run again.
+    reads the feed; the others start from what is published under ``output_dir``. A stage is skipped
+    if neither its input files nor its outputs have changed since it last finished, unless ``force``
+    is set. So a rerun does just what a stop, a new delivery or a lost output has made necessary.
 
     The whole study gives a row of findings for each period, and a single ``stage`` its own result.
     """
@@ -86,7 +122,7 @@ def trip_study_run(
     published = WithPublished(data_dir, folder)
 
     def run(*names: str) -> dict[str, DataFrame]:
-        return {name: STAGES[name](spark, published, folder) for name in names}
+        return {name: _bring_up_to_date(spark, name, published, force) for name in names}
 
     if stage is not None:
         if stage not in STAGES:
@@ -101,6 +137,25 @@ def trip_study_run(
     return findings
 
 
+def _bring_up_to_date(
+    spark: SparkSession, name: str, published: WithPublished, force: bool
+) -> DataFrame:
+    folder, (table, outputs) = published.output_dir, _FILES[name]
+
+    def run_stage(record: str) -> None:
+        result = STAGES[name](spark, published, folder)
+        if name not in _PUBLISHED_RESULTS:
+            result.write.parquet(record)
+
+    reads = [f"{folder}/{table}" if table else f"{published}/raw_trips.parquet"]
+    writes = [f"{folder}/{output}" for output in outputs]
+    records = f"{folder}/{RECORDS_FOLDER}/{name}"
+    last_run = run_if_outdated(spark, records, reads, writes, run_stage, force=force)
+    if name in _PUBLISHED_RESULTS:
+        return _PUBLISHED_RESULTS[name](spark, published)
+    return spark.read.parquet(last_run.path)
+
+
 def _findings(results: dict[str, DataFrame], published: WithPublished) -> DataFrame:
     zones = results["zones"]
 
