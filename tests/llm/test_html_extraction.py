@@ -60,6 +60,11 @@ DESIGNS = {
     "lead apart": f"""<div><p>{NOISE}</div><div class=top>{HEADLINE}<p>{PARAGRAPHS[0]}</div>
         <div class=share>Share</div><div class=rest><p>{"<p>".join(PARAGRAPHS[1:])}</div>""",
     "title above article": f"<div>{NOISE}</div><div>{HEADLINE}<article>{BODY}</article></div>",
+    "layout as a name": f"""<div class="wrapper left-sidebar"><div>{SUBHEAD}{BODY}</div>
+        <div id=sidebar><p>{LONG_NOISE}</div></div><div><p>Made by someone</div>""",
+    "header of a post": f"<div class=post><header>{HEADLINE}<p>By someone</header>{BODY}</div>",
+    "title in a box": f"<div>{NOISE}</div><div class=a>{SUBHEAD}</div><div class=b>{BODY}</div>",
+    "comments by heading": f"<div>{HEADLINE}{BODY}</div><div><h3>2 Comments</h3>{BODY}</div>",
     "comments in article": f"""<article>{HEADLINE}{BODY}<div class="comment-list"><p>{LONG_NOISE}
         </div></article>""",
 }
@@ -111,6 +116,20 @@ def test_names_within_an_article_remove_nothing(around):
     assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS, "Earlier", NOISE, "the Acme kettle"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{HEADLINE}<div>{BODY}</div><h2>More</h2><div>{BODY}</div>",
+        f"<div class=one>{HEADLINE}{BODY}</div><div class=two><h2>More</h2>{BODY}</div>",
+        f"<div>{SUBHEAD}{BODY}<div class=box><h3>More</h3></div>{BODY}</div>",
+        f"<div>{SUBHEAD}<div class=p>{BODY}</div><div>More</div><div class=p>{BODY}</div></div>",
+    ],
+    ids=["bare", "numbered parts", "box within", "caption between"],
+)
+def test_an_article_in_several_boxes_stays_whole(page):
+    assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS, "More", *PARAGRAPHS]
+
+
 def test_a_name_weighs_a_text_down_but_does_not_delete_it():
     assert main_text(f"<div class=sidebar><p>{NOISE}</div>") == ""
     assert main_text(f"<div class=sidebar>{f'<p>{LONG_NOISE}' * 3}</div>").count(LONG_NOISE) == 3

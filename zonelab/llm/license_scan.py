@@ -159,6 +159,8 @@ def _verdict(content: bytes, mentions: Sequence[_Mention], strictest: Terms) ->
 
 def _statements(content: bytes, mentions: Sequence[_Mention]) -> list[_Statement]:
     """The well-formed expressions that the leftmost longest mentions of a text make."""
+    # ``notice`` is the tokens of the last statement, for as long as further notices can extend
+    # them.
     statements, notice, position = [], [], 0
     for mention in mentions:
         if mention.start < position:

@@ -58,13 +58,17 @@ FURNITURE_ROLES = set(
     search""".split()
 )
 
-# Words of class names and ids that point to furniture, and words that only say where or what shape.
-FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts aside banner brand breadcrumb
-    breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr header
-    login logo masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar trending widget""".split()
+# Words of names that point to furniture. Those of the first kind may also describe a whole layout,
+# as in "left-sidebar". Neutral words only say where something is or what shape it has.
+LAYOUT_WORDS = set(
+    """aside banner brand foot footer header logo masthead menu modal nav navbar navigation sidebar
+    toolbar topbar widget""".split()
+)
+FURNITURE_WORDS = LAYOUT_WORDS | set(
+    """ad ads adsbygoogle advert advertisement advertising adverts breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright disqus gdpr login newsletter notice pager pagination
+    popup promo recommended related replies reply share sharing signup social sponsor sponsored
+    subscribe trending""".split()
 )
 NEUTRAL_WORDS = set(
     """area articles bar block bottom box buttons container inline inner item js left links list
@@ -72,8 +76,9 @@ NEUTRAL_WORDS = set(
     wrapper""".split()
 )
 
-# How far an element's names point to furniture: not at all, by a word among others, or plainly.
-UNNAMED, HINTED, MARKED = range(3)
+# How far a name points to furniture: not at all, by a word among others, plainly but only by words
+# of layout, or plainly.
+UNNAMED, HINTED, LAID_OUT, MARKED = range(4)
 
 
 @dataclass(eq=False, slots=True)
@@ -185,13 +190,16 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     return hidden or bool(HIDING_STYLE.search(attributes.get("style", "")))
 
 
+def suspicion_of(name: str) -> int:
+    """How far a class, an id or the words of a heading point to furniture."""
+    words = {word.lower() for word in NAME_WORD.findall(name)} - NEUTRAL_WORDS
+    if not words & FURNITURE_WORDS:
+        return UNNAMED
+    return LAID_OUT if words <= LAYOUT_WORDS else MARKED if words <= FURNITURE_WORDS else HINTED
+
+
 def _suspicion(tag: str, attributes: dict[str, str]) -> int:
-    if tag in ("form", "header"):
-        return MARKED
-    suspicion = UNNAMED
+    names = []
     if attributes and tag not in ("html", "body", "main") and tag not in HEADING_TAGS:
-        for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-            words = {word.lower() for word in NAME_WORD.findall(name)} - NEUTRAL_WORDS
-            if words & FURNITURE_WORDS:
-                suspicion = max(suspicion, MARKED if words <= FURNITURE_WORDS else HINTED)
-    return suspicion
+        names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    return max([LAID_OUT if tag in ("form", "header") else UNNAMED, *map(suspicion_of, names)])

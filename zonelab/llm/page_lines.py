@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
 
-from zonelab.llm.markup import HEADING_TAGS, HINTED, MARKED, Block, Box, text_blocks
+from zonelab.llm.markup import HEADING_TAGS, HINTED, LAID_OUT, Block, Box, suspicion_of, text_blocks
 
 # What is left of the lengths in a box whose name hints at furniture, or plainly marks it.
 HINTED_WEIGHT, MARKED_WEIGHT = 0.25, 0.02
@@ -50,62 +50,85 @@ def page_lines(page: str) -> list[Line]:
     return list(_Layout(*text_blocks(page)).lines())
 
 
+class _Lead(NamedTuple):
+    """Whether the present text began with a headline, and has had a paragraph or running text."""
+
+    has_headline: bool = False
+    has_paragraph: bool = False
+    has_text: bool = False
+
+
 class _Layout:
     """What the boxes of a page hold, and the lines that follow from it."""
 
     def __init__(self, blocks: list[Block], boxes: list[Box]):
-        self.blocks = blocks
+        self.blocks, page = blocks, boxes[0]
         self.own_paragraphs = Counter(block.box for block in blocks if _is_paragraph(block))
-        headed = {block.box for block in blocks if block.tag == "h1"}
-
-        chars, paragraphs = Counter(), self.own_paragraphs.copy()
-        central = headed | {box for box in boxes if box.tag == "main"}
+        self.headed = {block.box for block in blocks if block.tag == "h1"}
+        chars = Counter()
         for block in blocks:
             chars[block.box] += _free_chars(block)
         for box in reversed(boxes[1:]):
             chars[box.parent] += chars[box]
-            paragraphs[box.parent] += paragraphs[box]
-            if box in central:
-                central.add(box.parent)
 
-        # A story is one text through and through: it has the headline itself, or parts of one
-        # class.
-        parts = Counter((box.parent, box.name) for box in boxes if box.name and self._is_text(box))
-        stories = headed | {parent for (parent, _), n in parts.items() if n > 1}
+        # A story is one text through and through. It has a headline or running text of its own, or
+        # several parts of one class that do.
+        texts = set(filter(self._is_text, boxes))
+        parts = Counter((box.parent, box.name) for box in texts if box.name)
+        stories = self.headed | texts | {parent for (parent, _), n in parts.items() if n > 1}
 
-        self.settings = {boxes[0]: _Setting()}
+        marked = self._marked_boxes(boxes)
+        self.settings = {page: _Setting(in_story=page in stories)}
         for box in boxes[1:]:
             weight, marked_by, article, in_story = self.settings[box.parent]
-            # The more of the page a box holds, the less its name says about any one line.
-            share = chars[box] / max(chars[boxes[0]], 1)
-            holds_page = box in central and paragraphs[box] >= TEXT_PARAGRAPHS
-            if not (holds_page or (box.tag == "form" and share > 0.5)):
-                # An article within another is a comment on it.
-                if box.suspicion == MARKED or (article and box.tag == "article"):
-                    marked_by = marked_by or box
-                elif box.suspicion == HINTED:
-                    weight = min(weight, max(share, HINTED_WEIGHT))
+            # An article within another is a comment on it.
+            if box in marked or (article and box.tag == "article" and box not in self.headed):
+                marked_by = marked_by or box
+            elif box.suspicion:
+                # The more of the page a box holds, the less its name says about any one line.
+                weight = min(weight, max(chars[box] / max(chars[page], 1), HINTED_WEIGHT))
             article = article or (box if box.tag == "article" else None)
             in_story = in_story or bool(article) or box in stories
             self.settings[box] = _Setting(weight, marked_by, article, in_story)
 
+    def _marked_boxes(self, boxes: list[Box]) -> set[Box]:
+        """The plainly named boxes, except those that turn out to hold the page's own text.
+
+        A box does if it has running text and the headline. If its name may describe a layout, it is
+        enough that there is no such text outside of plainly named boxes.
+        """
+        named = {box for box in boxes if box.suspicion > HINTED}
+        central = self.headed | {box for box in boxes if box.tag == "main"}
+        paragraphs, unnamed_paragraphs = self.own_paragraphs.copy(), self.own_paragraphs.copy()
+        for box in reversed(boxes[1:]):
+            paragraphs[box.parent] += paragraphs[box]
+            if box in central:
+                central.add(box.parent)
+                if paragraphs[box] >= TEXT_PARAGRAPHS or box.tag == "form":
+                    named.discard(box)
+            if box not in named:
+                unnamed_paragraphs[box.parent] += unnamed_paragraphs[box]
+        if unnamed_paragraphs[boxes[0]] >= TEXT_PARAGRAPHS:
+            return named
+        most = max(paragraphs[boxes[0]] // 2 + 1, TEXT_PARAGRAPHS)
+        return {box for box in named if box.suspicion > LAID_OUT or paragraphs[box] < most}
+
     def lines(self) -> Iterator[Line]:
         """All lines but the insets: menus and marked furniture in the midst of one text."""
-        last, between, lead_chars = None, [], None
+        last, between, lead = None, [], _Lead()
         for block, line, in_menu in self._text_lines():
             if line.is_marked or not line.length:
                 between.append((line, line.is_marked or in_menu))
                 continue
-            borders, signs = self._markup(last, block, lead_chars) if last else (0, 1)
+            borders, signs = self._markup(last, block, lead) if last else (0, 1)
             passed = [other for other, is_inset in between if signs or not is_inset]
             yield from _fenced(passed, borders + signs)
             yield line
             last, between = block, []
-            if line.is_headline:
-                lead_chars = 0
-            elif lead_chars is not None:
-                goes_on = not signs and not self._is_text(block.box)
-                lead_chars = max(lead_chars, len(line.text)) if goes_on else None
+            if signs or line.is_headline:
+                lead = _Lead(line.is_headline)
+            elif line.is_paragraph:
+                lead = _Lead(lead.has_headline, True, lead.has_text or self._is_text(block.box))
         yield from _fenced([line for line, _ in between], 0)
 
     def _text_lines(self) -> Iterator[tuple[Block, Line, bool]]:
@@ -128,11 +151,10 @@ class _Layout:
                     line = Line(block.text, length, is_headline, is_paragraph, bool(article))
                 yield block, line, in_menu
 
-    def _markup(self, last: Block, block: Block, lead_chars: int | None) -> tuple[int, int]:
+    def _markup(self, last: Block, block: Block, lead: _Lead) -> tuple[int, int]:
         """The blank lines between two blocks: for borders, and for signs that the page moves on.
 
-        Boxes that end together make one border, as do those that begin together. ``lead_chars`` is
-        the longest line since a headline that is still waiting for its running text.
+        Boxes that end together make one border, as do those that begin together.
         """
         ended = begun = None
         one, other = last.box, block.box
@@ -143,22 +165,31 @@ class _Layout:
                 begun, other = other, other.parent
         borders = bool(ended) + bool(begun)
 
-        if self.settings[last.box].article is not self.settings[block.box].article:
-            is_title = last.tag == "h1" and block.tag not in HEADING_TAGS and lead_chars == 0
-            return borders, 0 if is_title and not self.settings[last.box].article else FIRM_BORDER
+        before, after = self.settings[last.box], self.settings[block.box]
+        if before.article is not after.article:
+            is_title = last.tag == "h1" and block.tag not in HEADING_TAGS and not before.article
+            return borders, 0 if is_title else FIRM_BORDER
+        if borders and block.tag == "h1" and not (after.article or lead.has_headline):
+            return borders, FIRM_BORDER
         if self.settings[one].in_story or _are_parts(ended, begun):
             return borders, 0
-        has_lead = (lead_chars or 0) >= PARAGRAPH_CHARS
-        titled = block.tag == "h1" or (block.tag in HEADING_TAGS and not has_lead)
-        text_changes = lead_chars is None and self._is_text(last.box) != self._is_text(block.box)
-        lighter = self.settings[block.box].weight < self.settings[last.box].weight / 2
-        return borders, titled + text_changes + lighter
+
+        # A heading begins something new, unless it can be a subheading of the present text.
+        is_under_way = lead.has_headline and lead.has_paragraph
+        is_titled = block.tag in HEADING_TAGS and (
+            not is_under_way or suspicion_of(block.text) > HINTED
+        )
+        awaits_text = last.tag in HEADING_TAGS or (lead.has_headline and not lead.has_text)
+        text_changes = not awaits_text and self._is_text(last.box) != self._is_text(block.box)
+        return borders, is_titled + text_changes + (after.weight < before.weight / 2)
 
     def _is_text(self, box: Box) -> bool:
         return self.own_paragraphs[box] >= TEXT_PARAGRAPHS
 
     def _heads_text(self, header: Box) -> bool:
-        return bool(self.settings[header].article) or header.parent.tag in ("main", "section")
+        if self.settings[header].article or header.parent.tag in ("main", "section"):
+            return True
+        return self._is_text(header.parent) and header.parent not in self.headed
 
     def _is_link(self, block: Block) -> bool:
         if block.tag == "h1" and self.settings[block.box].article:
