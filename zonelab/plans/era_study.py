@@ -128,9 +128,15 @@ def refine_zone_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return center_rows(fits, *LAYOUT_KEYS).withColumn("inertia", F.round("inertia", 6))
 
 
-def weighted_kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much layouts depend on chance: all six starts per era and period, and the best."""
-    fits = weighted_kmeans(materialize(read_era_demand(spark, data_dir)), BY_ERA_AND_PERIOD)
+def weighted_kmeans_restarts(
+    spark: SparkSession, data_dir: str, starts: str = "k-means++"
+) -> DataFrame:
+    """Show how much layouts depend on chance: all six starts per era and period, and the best.
+
+    The ``starts`` are drawn by 'k-means++' or by 'k-means||'.
+    """
+    demand = materialize(read_era_demand(spark, data_dir))
+    fits = weighted_kmeans(demand, BY_ERA_AND_PERIOD, starts=starts)
     return mark_best(fits, BY_ERA_AND_PERIOD).select(
         *BY_ERA_AND_PERIOD,
         "restart_no",
