@@ -130,6 +130,11 @@ def test_an_article_in_several_boxes_stays_whole(page):
     assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS, "More", *PARAGRAPHS]
 
 
+def test_the_title_of_the_page_tells_the_headline_from_the_name_of_the_site():
+    page = f"<title>{html.escape(TITLE)} | Site</title><h1>Site</h1><p>{NOISE}<div>{SUBHEAD}{BODY}"
+    assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS]
+
+
 def test_a_name_weighs_a_text_down_but_does_not_delete_it():
     assert main_text(f"<div class=sidebar><p>{NOISE}</div>") == ""
     assert main_text(f"<div class=sidebar>{f'<p>{LONG_NOISE}' * 3}</div>").count(LONG_NOISE) == 3

@@ -114,9 +114,10 @@ class _Element(NamedTuple):
 def text_blocks(page: str) -> tuple[list[Block], list[Box]]:
     """The blocks of a page, and its boxes with every one after its parent.
 
-    References are decoded, and white space is reduced to single spaces.
+    References are decoded, and white space is reduced to single spaces. A lesser heading that makes
+    up most of the page's title is its real headline, and so changes places with any ``h1``.
     """
-    reader, position = _Reader(), 0
+    reader, position, title = _Reader(), 0, ""
     for match in MARKUP.finditer(page):
         reader.text(page[position : match.start()])
         position = match.end()
@@ -124,9 +125,11 @@ def text_blocks(page: str) -> tuple[list[Block], list[Box]]:
             reader.close(match["tag"].lower())
         elif match["tag"]:
             reader.open(match["tag"].lower(), match["attributes"])
+        elif not title and (match["raw"] or "").lower() == "title":
+            title = " ".join(_decoded(match[0].partition(">")[2].rpartition("<")[0]).split())
     reader.text(page[position:])
     reader.end_block()
-    return reader.blocks, reader.boxes
+    return _with_headline(reader.blocks, title), reader.boxes
 
 
 class _Reader:
@@ -140,8 +143,7 @@ class _Reader:
 
     def text(self, source: str) -> None:
         if source and not self.stack[-1].stripped:
-            text = html.unescape(LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
-            self.parts.append(text)
+            self.parts.append(text := _decoded(source))
             self.linked_chars += len(" ".join(text.split())) if self.stack[-1].linked else 0
 
     def end_block(self) -> None:
@@ -181,6 +183,19 @@ class _Reader:
             self.open_tags[self.stack.pop().tag] -= 1
 
 
+def _decoded(source: str) -> str:
+    return html.unescape(LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
+
+
+def _with_headline(blocks: list[Block], title: str) -> list[Block]:
+    long_enough = (b for b in blocks if b.tag in HEADING_TAGS and 2 * len(b.text) > len(title))
+    named = min((b for b in long_enough if b.text in title), key=lambda b: b.tag, default=None)
+    if named is None or named.tag == "h1":
+        return blocks
+    tags = ("h1" if b is named else named.tag if b.tag == "h1" else b.tag for b in blocks)
+    return [block._replace(tag=tag) for block, tag in zip(blocks, tags)]
+
+
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
         return True
