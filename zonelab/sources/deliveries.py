@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonelab.operators.joins import NARROW_ROW_BYTES, join_lookup
+from zonelab.operators.joins import join_lookup
 from zonelab.runtime import collect_at_most, literal_frame, materialize_measuring
 from zonelab.sources.conversions import conversions, wall_clock
 from zonelab.sources.footers import NANOSECONDS, NESTED, read_footers
@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 # Each set of column types is a scan of its own. A folder with more than this is not one feed.
 MAX_TYPE_SETS = 1000
 
+# Paths are joined by their hashes, of which those of millions of files can still be broadcast.
+_FILE_KEY, _FILE_KEY_BYTES = "xxhash64(file_path) AS file_key", 64
+
 
 def load_deliveries(
     spark: SparkSession,
@@ -50,12 +53,14 @@ def load_deliveries(
     many of these are ``unconverted_values`` that the file had but the schema cannot hold.
     """
     # Scans spell a path without a host with one slash, and listings with three.
-    footers = read_footers(spark, source).selectExpr(
-        "*", "replace(uri, ':///', ':/') AS file_path", "xxhash64(column_types) AS type_set"
+    footers = (
+        read_footers(spark, source)
+        .selectExpr("*", "replace(uri, ':///', ':/') AS file_path")
+        .selectExpr("*", _FILE_KEY, "xxhash64(column_types) AS type_set")
     )
     rows, unusable = _scan_type_sets(footers.where("error IS NULL"), source, schema, required)
     values = StructType.fromDDL(schema).names
-    decoded = rows.groupBy("file_path").agg(
+    decoded = rows.groupBy("file_key").agg(
         F.count("*").alias("decoded"),
         sum(F.count_if(F.col(name).isNull()) for name in values).alias("null_values"),
         F.sum("unconverted").alias("unconverted_values"),
@@ -63,16 +68,16 @@ def load_deliveries(
     torn = "if(decoded != rows, 'Only ' || decoded || ' of ' || rows || ' rows can be read', NULL)"
     files, seen = materialize_measuring(
         footers.join(unusable, "type_set", "left")
-        .join(decoded, "file_path", "left")
+        .join(decoded, "file_key", "left")
         .fillna(0, ["decoded", "null_values", "unconverted_values"])
         .withColumn("error", F.expr(f"coalesce(error, type_error, {torn})")),
         failed="count(error)",
         rows="nvl(sum(if(error IS NULL, rows, 0)), 0)",
         unconverted="sum(if(error IS NULL, unconverted_values, 0))",
-        bytes=f"nvl(sum(octet_length(file_path) + {NARROW_ROW_BYTES}), 0)",
+        bytes=f"count(*) * {_FILE_KEY_BYTES}",
     )
-    sound = files.where("error IS NULL").select("file_path")
-    kept = join_lookup(rows, sound, ["file_path"], "left_semi", seen["bytes"])
+    sound = files.where("error IS NULL").select("file_key")
+    kept = join_lookup(rows, sound, ["file_key"], "left_semi", seen["bytes"])
     loaded = save_table(kept.select(values), folder, table, seen["rows"])
 
     figures = ("rows", "null_values", "unconverted_values")
@@ -108,7 +113,7 @@ def _scan_type_sets(
             scans.append(_converted(rows, schema))
         except ValueError as error:
             unusable.append({"type_set": type_set.type_set, "type_error": str(error)})
-    nothing = literal_frame(spark, [], f"{schema}, file_path string, unconverted int")
+    nothing = literal_frame(spark, [], f"{schema}, file_key long, unconverted int")
     errors = literal_frame(spark, unusable, "type_set long, type_error string")
     return reduce(DataFrame.unionByName, scans, nothing), errors
 
@@ -136,7 +141,7 @@ def _has_types(files: DataFrame, type_set: Row) -> Column:
     """
     in_range = F.col("file_path").between(type_set.first, type_set.last)
     others = files.where(in_range & (F.col("type_set") != type_set.type_set))
-    hashes = ", ".join(map(str, others.select(F.xxhash64("file_path")).toArrow()[0].to_pylist()))
+    hashes = ", ".join(map(str, others.select("file_key").toArrow()[0].to_pylist()))
     return in_range & F.expr(f"xxhash64(file_path) NOT IN ({hashes})" if hashes else "true")
 
 
@@ -159,7 +164,7 @@ def _converted(rows: DataFrame, schema: str) -> DataFrame:
     try:
         return rows.select(
             *(conversion.value.alias(name) for name, conversion in converted.items()),
-            "file_path",
+            F.expr(_FILE_KEY),
             sum(c.fails.cast("int") for c in converted.values()).alias("unconverted"),
         )
     except AnalysisException as impossible_cast:
