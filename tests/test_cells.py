@@ -6,12 +6,13 @@ import re
 import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.test_scale import plan_of
 from zonelab.functions.geo import Plane
 from zonelab.operators.clustering.cells import in_cells
 from zonelab.operators.clustering.fits import fit_from_centers
-from zonelab.operators.clustering.lloyd import tally
+from zonelab.operators.clustering.lloyd import StopRule, improve, tally
 from zonelab.operators.clustering.points import SpreadPoints
 from zonelab.operators.gain import dispatch_gain
 from zonelab.operators.nearest import CenterIndex
@@ -27,9 +28,7 @@ def fit_of(group: str, sites, scales=(1.0, 1.0)):
     return fit_from_centers((group,), Plane(0.0, 0.0, *scales), len(centers), centers)
 
 
-@pytest.mark.parametrize("cell_points", [1, 7, 256])
-def test_sums_of_inner_cells_stand_in_for_their_points_exactly(frame, monkeypatch, cell_points):
-    monkeypatch.setattr("zonelab.operators.clustering.cells.CELL_POINTS", cell_points)
+def test_sums_of_inner_cells_stand_in_for_their_points_exactly(frame):
     chance = np.random.default_rng(1)
     spots = {
         "smooth": chance.normal([40.7, -73.9], 0.05, (9000, 2)),
@@ -48,17 +47,32 @@ def test_sums_of_inner_cells_stand_in_for_their_points_exactly(frame, monkeypatc
     table = frame("g string, lat double, lon double, trips bigint", rows)
     points = SpreadPoints.of(table, ["g"], (fit.group for fit in fits))
     with in_cells(points) as cells:
-        for chosen in (fits, fits[1:2]):
-            expected = [pytest.approx(sums, rel=1e-9) for sums in points.total(tally, chosen)]
-            assert cells.tally(chosen) == expected
+        for step in (0, 0, 1e-4, 1e-2, 1.0):
+            for fit in fits:
+                fit.centers = fit.centers + step * chance.integers(-1, 2, fit.centers.shape)
+            expected = [pytest.approx(sums, 1e-9, 1e-9) for sums in points.total(tally, fits)]
+            assert cells.tally(fits) == expected
 
 
-def test_a_pass_sends_only_the_points_of_border_cells_to_python(spark):
-    table = spark.range(0, 1_000_000, 1, 1).selectExpr("'a' AS g", "rand(1) lat", "rand(2) lon")
-    fit = fit_of("a", np.random.default_rng(1).random((20, 2)))
-    with in_cells(SpreadPoints.of(table, ["g"], [fit.group])) as cells:
-        sent = cells.classify([fit]).selectExpr("sum(length(points)) / 24", "sum(weight)").first()
-    assert sent[0] < 0.2 * sent[1] == 200_000
+@pytest.mark.parametrize("cut_cost", [6.0, 0.3], ids=["cut seldom", "cut often"])
+def test_the_centers_are_those_of_full_passes_from_few_points(frame, monkeypatch, cut_cost):
+    monkeypatch.setattr("zonelab.operators.clustering.cells.CUT_COST", cut_cost)
+    spots, weights = np.random.default_rng(1).normal(size=(60_000, 2)), np.ones(60_000)
+    starts = brute_force.lloyd(spots[:20_000], weights[:20_000], spots[:8], 1)
+    searched, total = [], SpreadPoints.total
+
+    def counting(points, measure, fits):
+        sums = total(points, measure, fits)
+        searched.append(sum(own[:8].sum() for own in sums) / len(spots))
+        return sums
+
+    monkeypatch.setattr(SpreadPoints, "total", counting)
+    table = frame("lat double, lon double", spots.tolist()).selectExpr("*", "'a' AS g")
+    with in_cells(SpreadPoints.of(table, ["g"], [("a",)])) as cells:
+        (fit,) = improve(cells.tally, [fit_of("a", starts)], StopRule(15))
+    assert np.abs(fit.centers.T - brute_force.lloyd(spots, weights, starts, 1, 15)).max() < 1e-12
+    assert np.median(searched) < 0.25
+    assert (searched.count(1) > 1) == (cut_cost < 1)
 
 
 @pytest.mark.usefixtures("either_join")

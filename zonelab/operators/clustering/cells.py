@@ -1,169 +1,186 @@
-"""Lloyd's iteration that looks only at the points near the borders between clusters.
-
-This is the filtering of Kanungo and others, "An efficient k-means clustering algorithm" (2002).
-Each partition's points are cut once into small cells, which store their bounding box, weight, mean
-and scatter. In a pass, a cell that lies wholly on one center's side of every border adds these sums
-to that center, and only the points of the other cells are searched. The result is that of searching
-all points. No point is shuffled, and those of inner cells do not even leave the JVM.
+"""Lloyd's iteration that reads only the points near the borders between clusters.
+
+A point's *lead* is by how much its own center is nearer than the next. It cannot change clusters
+until some center has moved by half its lead (Hamerly, "Making k-means even faster", 2010). So each
+cluster is cut into cells by lead, like the layers of an onion, and the sums of every cell are
+stored. In a pass, a cell that is still wholly nearest to its center adds its stored sums, and only
+the points of the thin cells along the borders are searched. The result is that of searching all
+points.
 """
 
-import json
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelab.functions.vectors import distance_tiles, flat_gap
 from zonelab.operators.clustering.lloyd import Fit, tally
-from zonelab.operators.clustering.points import (
-    ANSWERS,
-    Block,
-    SpreadPoints,
-    answer_batches,
-    combine_answers,
-)
+from zonelab.operators.clustering.points import PACKED, Block, SpreadPoints, pack, unpack
 from zonelab.runtime import cached
 
-# A task cuts up to so many points at a time, into cells of up to so many.
-POINTS_AT_ONCE, CELL_POINTS = 1 << 22, 256
+# The least lead of each layer but the outermost, as a share of the spread of the centers.
+LAYER_LEADS = 2.0 ** np.arange(-12, 1, 0.5)
+LAYERS = len(LAYER_LEADS) + 1
 
-# A cell is inner only by this share of its squared distances, which is far more than their
-# rounding.
+# Leads are understated by this share of the distances, which is far more than their rounding.
 MARGIN = 1e-9
 
-_BOX = ("lat", "lon", "lat_reach", "lon_reach")
-_SUMS = ("weight", "mean_lat", "mean_lon", "lat_scatter", "lon_scatter")
-_CELLS = f"group_no int, {', '.join(f'{name} double' for name in _BOX + _SUMS)}, points binary"
+# Cutting the cells costs about so many passes over all points. They are cut anew once as much has
+# been spent on points that fresh cells would have spared.
+CUT_COST = 6.0
+
+# A task cuts up to so many points at a time.
+POINTS_AT_ONCE = 1 << 20
 
-_MODELS = """array<array<struct<
-    lat_scale: double, lon_scale: double, centers: array<struct<lat: double, lon: double>>>>>"""
 
+class _Cut(NamedTuple):
+    """A fit as it was when cells were cut, their layers' least leads, and the ``tally`` of each."""
 
-def _gap(center: str) -> str:
-    north, east = (f"(({x} - {center}.{x}) * fit.{x}_scale)" for x in ("lat", "lon"))
-    return f"({north} * {north} + {east} * {east})"
+    fit: Fit
+    leads: np.ndarray
+    sums: np.ndarray
 
+    def open_layers(self, drift: float) -> int:
+        """How many layers, from the border inwards, may have lost points after such a drift."""
+        return 1 + int(self.leads.searchsorted(2 * drift, "right"))
 
-# Within a cell, the difference between the squared distances to two centers is linear. So it is
-# least in a corner, where it falls short of its value in the middle by this much.
-_SWING = " + ".join(
-    f"2 * {x}_reach * abs(c.{x} - best.{x}) * fit.{x}_scale * fit.{x}_scale" for x in ("lat", "lon")
-)
+    def open_weight(self, drift: float) -> float:
+        return self.sums[: self.open_layers(drift), 0].sum()
 
-# For each fit of a cell's group, the place of the center that is nearest to all of it, or else -1.
-_OWNERS = f"""transform(fits, fit -> transform(
-    array(array_min(transform(fit.centers, (c, slot) -> ({_gap("c")} AS gap, slot, c.lat, c.lon)))),
-    best -> if(
-        size(filter(fit.centers, c -> {1 - MARGIN}D * {_gap("c")} <= best.gap + {_SWING})) = 1,
-        best.slot, -1))[0])"""
+    def settled(self, fit: Fit, open_layers: int) -> np.ndarray:
+        """The ``tally`` of the other layers' points, for the centers as they are now."""
+        weight, *pull, cost = self.sums[open_layers:].sum(axis=0)
+        shift, stretch = fit.centers - self.fit.centers, np.square(_scales(fit))
+        cost = cost + (stretch * shift * (weight * shift - 2 * np.array(pull))).sum(axis=0)
+        return np.concatenate([weight, *(pull - weight * shift), cost])
 
 
 class CellPoints:
-    """The points of some groups as cached cells. A pass is one Spark action."""
+    """The points of some groups, cut into cached cells around the fits that pass over them.
 
-    def __init__(self, cells: DataFrame, points: SpreadPoints):
-        self._cells, self._group_numbers = cells, points.group_numbers
-        self._partitions = cells.rdd.getNumPartitions()
+    No point is shuffled. Lost cells are cut again from the same centers.
+    """
+
+    def __init__(self, points: SpreadPoints, caches: ExitStack):
+        self._points, self._caches = points, caches
+        self._cells: SpreadPoints | None = None
+        # By the identity of each fit: its cut unless it has no points, and its state in the last
+        # pass.
+        self._cuts: dict[int, _Cut | None] = {}
+        self._last: dict[int, Fit] = {}
+        self._wasted = 0.0
 
     def tally(self, fits: Sequence[Fit]) -> list[np.ndarray]:
         """For each fit, the ``tally`` of all its group's points; empty if there are none."""
-        by_group = self._by_group(fits)
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = defaultdict(float)
-            for batch in batches:
-                group_numbers = batch["group_no"].to_numpy()
-                for group_no in np.unique(group_numbers).tolist():
-                    cells = batch.filter(group_numbers == group_no)
-                    for fit_no, answer in _tally_cells(cells, by_group[group_no]):
-                        totals[fit_no] += answer.ravel()
-            return answer_batches(totals)
-
-        answers = self.classify(fits).mapInArrow(measure, ANSWERS)
-        return combine_answers(answers, self._partitions, len(fits), np.add)
-
-    def classify(self, fits: Sequence[Fit]) -> DataFrame:
-        """The cells of the fits' groups with their ``owners``, and ``points`` if any is lacking."""
-        by_group = self._by_group(fits)
-        models = [list(map(_model, by_group[n].values())) for n in self._group_numbers.values()]
-        own_fits = F.from_json(F.lit(json.dumps(models)), _MODELS)[F.col("group_no")]
-        # A generator works the owners out once, although two columns depend on them.
-        return (
-            self._cells.where(F.col("group_no").isin([n for n in by_group if by_group[n]]))
-            .withColumn("fits", own_fits)
-            .selectExpr("group_no", *_SUMS, "points", f"explode(array({_OWNERS})) AS owners")
-            .withColumn("points", F.expr("if(array_contains(owners, -1), points, X'')"))
-        )
-
-    def _by_group(self, fits: Sequence[Fit]) -> dict[int, dict[int, Fit]]:
-        by_group = defaultdict(dict)
-        for fit_no, fit in enumerate(fits):
-            by_group[self._group_numbers[fit.group]][fit_no] = fit
-        return by_group
+        if any(id(fit) not in self._cuts for fit in fits) or self._has_drifted(fits):
+            self._cut(fits)
+            cuts = [self._cuts[id(fit)] for fit in fits]
+            return [cut.sums.sum(axis=0).ravel() if cut else np.empty(0) for cut in cuts]
+
+        # Fits of one group share its cells, so each has to pass over the same layers.
+        limits = dict.fromkeys(self._points.group_numbers, 0)
+        for fit in fits:
+            if cut := self._cuts[id(fit)]:
+                limits[fit.group] = max(limits[fit.group], cut.open_layers(_drift(cut.fit, fit)))
+        is_open = f"layer < array({', '.join(map(str, limits.values()))})[group_no]"
+        searched = self._cells.where(is_open).total(tally, fits)
+
+        def whole(fit: Fit, border: np.ndarray) -> np.ndarray:
+            if (cut := self._cuts[id(fit)]) is None:
+                return border
+            return cut.settled(fit, limits[fit.group]) + (border if border.size else 0.0)
+
+        return list(map(whole, fits, searched))
+
+    def _has_drifted(self, fits: Sequence[Fit]) -> bool:
+        """Keep account of what old cells cost, taking the next moves to be like the last ones."""
+        total = stale = 0.0
+        for fit in fits:
+            if cut := self._cuts[id(fit)]:
+                fresh = cut.open_weight(2 * _drift(self._last[id(fit)], fit))
+                stale += max(cut.open_weight(_drift(cut.fit, fit)) - fresh, 0)
+                total += cut.open_weight(np.inf)
+        self._last = {id(fit): replace(fit) for fit in fits}
+        self._wasted += stale / (total or 1)
+        return self._wasted >= CUT_COST
+
+    def _cut(self, fits: Sequence[Fit]) -> None:
+        self._caches.close()
+        self._last, self._wasted = {id(fit): replace(fit) for fit in fits}, 0.0
+        numbers, read_blocks = self._points.group_numbers, self._points.read_blocks
+        by_group = defaultdict(list)
+        for fit in self._last.values():
+            by_group[numbers[fit.group]].append(fit)
+        leads = {number: LAYER_LEADS * _spread(own[0]) for number, own in by_group.items()}
+
+        def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted = (block for block in read_blocks(batches) if block[0] in by_group)
+            for number, values in _gathered(wanted):
+                least = np.min([_leads(fit, Block.of(values)) for fit in by_group[number]], axis=0)
+                layers = leads[number].searchsorted(least, "right").astype(np.uint8)
+                in_order = values.take(layers.argsort(kind="stable"), axis=1)
+                cells = enumerate(np.split(in_order, np.bincount(layers).cumsum(), axis=1))
+                yield from pack((number * LAYERS + n, cell) for n, cell in cells if cell.size)
+
+        rows = self._points.rows.mapInArrow(cut_partition, PACKED)
+        self._caches.enter_context(cached(rows))
+        layer_numbers = {(g, n): numbers[g] * LAYERS + n for g in numbers for n in range(LAYERS)}
+        per_layer = [replace(fit, group=(fit.group, n)) for fit in fits for n in range(LAYERS)]
+        tallies = SpreadPoints(rows, layer_numbers, unpack).total(tally, per_layer)
+
+        self._cuts = {}
+        for fit, own in zip(fits, batched(tallies, LAYERS)):
+            sums = np.array([np.resize(sums, (4, len(fit.cluster_ids))) for sums in own])
+            cut = _Cut(self._last[id(fit)], leads[numbers[fit.group]], sums)
+            self._cuts[id(fit)] = cut if any(map(len, own)) else None
+        parts = {"group_no": f"int(group_no div {LAYERS})", "layer": f"group_no % {LAYERS}"}
+        split = rows.withColumns({name: F.expr(sql) for name, sql in parts.items()})
+        self._cells = SpreadPoints(split, numbers, unpack)
 
 
 @contextmanager
 def in_cells(points: SpreadPoints) -> Iterator[CellPoints]:
-    """The points as cells, cached for the length of a block. Lost ones are cut again."""
-    read_blocks, cell_points = points.read_blocks, CELL_POINTS
-
-    def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = defaultdict(list), 0
-        for group_no, values in read_blocks(batches):
-            held[group_no].append(np.vstack(Block.of(values)))
-            if (size := size + values.shape[1]) >= POINTS_AT_ONCE:
-                yield from (_cut(n, np.hstack(parts), cell_points) for n, parts in held.items())
-                held, size = defaultdict(list), 0
-        yield from (_cut(n, np.hstack(parts), cell_points) for n, parts in held.items())
-
-    with cached(points.rows.mapInArrow(cut_partition, _CELLS)) as cells:
-        yield CellPoints(cells, points)
-
-
-def _model(fit: Fit) -> dict:
-    centers = [{"lat": lat, "lon": lon} for lat, lon in fit.centers.T.tolist()]
-    return {"lat_scale": fit.plane.lat_scale, "lon_scale": fit.plane.lon_scale, "centers": centers}
-
-
-def _cut(group_no: int, values: np.ndarray, cell_points: int) -> pa.RecordBatch:
-    """Cut rows of latitudes, longitudes and weights into bands, and each band into cells."""
-    size = values.shape[1]
-    band = cell_points * math.ceil(math.sqrt(size / cell_points))
-    bands = np.split(values[0].argsort(), range(band, size, band))
-    values = values.take(np.hstack([rows[values[1, rows].argsort()] for rows in bands]), axis=1)
-
-    (positions, weights), firsts = Block.of(values), np.arange(0, size, cell_points)
-    low, high = (end.reduceat(positions, firsts, axis=1) for end in (np.minimum, np.maximum))
-    middle, mass = (low + high) / 2, np.add.reduceat(weights, firsts)
-    offsets = positions - middle.repeat(cell_points, axis=1)[:, :size]
-    shift = np.add.reduceat(weights * offsets, firsts, axis=1) / np.where(mass > 0, mass, 1.0)
-    scatter = np.add.reduceat(weights * offsets**2, firsts, axis=1) - mass * shift**2
-
-    bounds = values[:, 0].nbytes * np.append(firsts, size).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values.T.tobytes())]
-    figures = (*middle, *np.maximum(high - middle, middle - low), mass, *(middle + shift), *scatter)
-    return pa.record_batch(
-        {
-            "group_no": np.full(len(firsts), group_no, np.int32),
-            **dict(zip(_BOX + _SUMS, figures)),
-            "points": pa.Array.from_buffers(pa.binary(), len(firsts), buffers),
-        }
-    )
-
-
-def _tally_cells(cells: pa.RecordBatch, fits: dict[int, Fit]) -> Iterator[tuple[int, np.ndarray]]:
-    weight, *means, lat_scatter, lon_scatter = (cells[name].to_numpy() for name in _SUMS)
-    owners = cells["owners"].flatten().to_numpy().reshape(-1, len(fits)).T
-    for (fit_no, fit), slots in zip(fits.items(), owners):
-        scales = np.array([[fit.plane.lat_scale], [fit.plane.lon_scale]])
-        offsets = np.array(means) - fit.centers.take(slots, axis=1)
-        cost = ((weight * offsets**2 + [lat_scatter, lon_scatter]) * scales**2).sum(axis=0)
-        figures, k = (weight, *(weight * offsets), cost), len(fit.cluster_ids)
-        inner = np.array([np.bincount(slots + 1, figure, k + 1)[1:] for figure in figures])
-
-        border = np.frombuffer(b"".join(cells["points"].filter(slots < 0).to_pylist()))
-        yield fit_no, inner + tally(fit, Block.of(border.reshape(-1, 3).T.copy()))
+    """The points as cells, which stay cached for the length of a block."""
+    with ExitStack() as caches:
+        yield CellPoints(points, caches)
+
+
+def _scales(fit: Fit) -> np.ndarray:
+    return np.array([[fit.plane.lat_scale], [fit.plane.lon_scale]])
+
+
+def _drift(earlier: Fit, fit: Fit) -> float:
+    """The farthest that any center has moved on the plane."""
+    return np.linalg.norm((fit.centers - earlier.centers) * _scales(fit), axis=0).max()
+
+
+def _spread(fit: Fit) -> float:
+    return np.linalg.norm((fit.centers * _scales(fit)).std(axis=1)) or 1.0
+
+
+def _leads(fit: Fit, block: Block) -> np.ndarray:
+    leads = np.empty(len(block.weights))
+    for run, tile in distance_tiles(block.positions, fit.centers, flat_gap(*_scales(fit)[:, 0])):
+        nearest = tile.min(axis=0)
+        is_nearest = tile == nearest
+        following = np.where(is_nearest, np.inf, tile).min(axis=0)
+        following = np.where(is_nearest.sum(axis=0) > 1, nearest, following)
+        leads[run] = (1 - MARGIN) * np.sqrt(following) - np.sqrt(nearest)
+    return leads
+
+
+def _gathered(blocks: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+    """The same points in fewer and larger blocks."""
+    held, size = defaultdict(list), 0
+    for number, values in blocks:
+        held[number].append(values)
+        if (size := size + values.shape[1]) >= POINTS_AT_ONCE:
+            yield from ((number, np.hstack(parts)) for number, parts in held.items())
+            held, size = defaultdict(list), 0
+    yield from ((number, np.hstack(parts)) for number, parts in held.items())

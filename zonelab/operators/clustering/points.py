@@ -29,7 +29,9 @@ MAX_MODEL_ROWS = 1_000_000
 # No step of a pass combines more than this many answers of one model.
 FAN_IN = 32
 
-ANSWERS = "model_no bigint, part bigint, answer array<double>"
+PACKED = "group_no int, size int, numbers binary"
+
+_ANSWERS = "model_no bigint, part bigint, answer array<double>"
 
 
 class Block(NamedTuple):
@@ -113,6 +115,7 @@ class SpreadPoints:
     rows: DataFrame
     group_numbers: Mapping[Group, int]
     read_blocks: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, np.ndarray]]]
+    whole: Self | None = None
 
     @classmethod
     def of(cls, points: DataFrame, keys: Sequence[str], groups: Iterable[Group]) -> Self:
@@ -125,8 +128,12 @@ class SpreadPoints:
     @contextmanager
     def cached(self) -> Iterator[Self]:
         """The same points, cached for many passes as binary blocks that are cheap to read."""
-        with cached(self.rows.mapInArrow(_pack, "group_no int, size int, numbers binary")) as rows:
-            yield replace(self, rows=rows, read_blocks=_unpack)
+        with cached(self.rows.mapInArrow(lambda batches: pack(_split(batches)), PACKED)) as rows:
+            yield replace(self, rows=rows, read_blocks=unpack)
+
+    def where(self, condition: str) -> Self:
+        """The points of the rows that meet a condition. The others never reach Python."""
+        return replace(self, rows=self.rows.where(condition), whole=self)
 
     def total(self, measure: Measure, models: Sequence[Model]) -> list[np.ndarray]:
         return self.combined(measure, models, np.add)
@@ -134,15 +141,29 @@ class SpreadPoints:
     def least(self, measure: Measure, models: Sequence[Model]) -> list[np.ndarray]:
         return self.combined(measure, models, partial(min, key=tuple))
 
+    @cached_property
+    def _partitions(self) -> int:
+        return self.whole._partitions if self.whole else self.rows.rdd.getNumPartitions()
+
     def combined(
         self, measure: Measure, models: Sequence[Model], combine: Callable
     ) -> list[np.ndarray]:
-        answers = self._per_partition(measure, models, combine)
-        return combine_answers(answers, self._partitions, len(models), combine)
+        """Combine the partitions' answers along a tree, in an order that retries do not change."""
 
-    @cached_property
-    def _partitions(self) -> int:
-        return self.rows.rdd.getNumPartitions()
+        def merge(key: tuple, rows: pa.Table) -> pa.Table:
+            answer = reduce(combine, rows.sort_by("part")["answer"].to_numpy())
+            return pa.table({"model_no": [key[0]], "part": [key[1]], "answer": [answer]})
+
+        answers, parts = self._per_partition(measure, models, combine), self._partitions
+        while parts > FAN_IN:
+            parts = math.ceil(parts / FAN_IN)
+            parents = answers.withColumn("part", F.expr(f"part div {FAN_IN}"))
+            answers = parents.groupBy("model_no", "part").applyInArrow(merge, _ANSWERS)
+
+        top, found = answers.toArrow().sort_by("part"), [[] for _ in models]
+        for model_no, answer in zip(top["model_no"].to_pylist(), top["answer"].to_numpy()):
+            found[model_no].append(answer)
+        return [reduce(combine, own) if own else np.empty(0) for own in found]
 
     def _per_partition(
         self, measure: Measure, models: Sequence[Model], combine: Callable
@@ -158,36 +179,12 @@ class SpreadPoints:
                 for model_no, model in by_group[group_no]:
                     answer, known = measure(model, block).ravel(), answers.get(model_no)
                     answers[model_no] = answer if known is None else combine(known, answer)
-            return answer_batches(answers)
-
-        return self.rows.mapInArrow(measure_blocks, ANSWERS)
-
-
-def answer_batches(answers: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """A task's answers, by the numbers of their models, as rows of ``ANSWERS``."""
-    if answers:
-        part = [TaskContext.get().partitionId()] * len(answers)
-        yield pa.record_batch({"model_no": [*answers], "part": part, "answer": [*answers.values()]})
-
-
-def combine_answers(
-    answers: DataFrame, parts: int, models: int, combine: Callable
-) -> list[np.ndarray]:
-    """Combine the partitions' answers along a tree, in an order that retries do not change."""
-
-    def merge(key: tuple, rows: pa.Table) -> pa.Table:
-        answer = reduce(combine, rows.sort_by("part")["answer"].to_numpy())
-        return pa.table({"model_no": [key[0]], "part": [key[1]], "answer": [answer]})
-
-    while parts > FAN_IN:
-        parts = math.ceil(parts / FAN_IN)
-        parents = answers.withColumn("part", F.expr(f"part div {FAN_IN}"))
-        answers = parents.groupBy("model_no", "part").applyInArrow(merge, ANSWERS)
+            if answers:
+                part = [TaskContext.get().partitionId()] * len(answers)
+                columns = {"model_no": [*answers], "part": part, "answer": [*answers.values()]}
+                yield pa.record_batch(columns)
 
-    top, found = answers.toArrow().sort_by("part"), [[] for _ in range(models)]
-    for model_no, answer in zip(top["model_no"].to_pylist(), top["answer"].to_numpy()):
-        found[model_no].append(answer)
-    return [reduce(combine, own) if own else np.empty(0) for own in found]
+        return self.rows.mapInArrow(measure_blocks, _ANSWERS)
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -198,13 +195,15 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]
             yield group_no, values.compress(group_numbers == group_no, axis=1)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Blocks of values, each with the number of its group, as rows of ``PACKED``."""
     schema = pa.schema({"group_no": pa.int32(), "size": pa.int32(), "numbers": pa.binary()})
-    for group_no, values in _split(batches):
+    for group_no, values in blocks:
         yield pa.record_batch([[group_no], [values.shape[1]], [values.tobytes()]], schema=schema)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The blocks that were packed."""
     for batch in batches:
-        for group_no, size, numbers in zip(*batch.columns):
+        for group_no, size, numbers in zip(batch["group_no"], batch["size"], batch["numbers"]):
             yield group_no.as_py(), np.frombuffer(numbers.as_buffer()).reshape(-1, size.as_py())
