@@ -1,18 +1,20 @@
 """The nearest center without Python, through a table of the candidates of each grid cell.
 
-A center can only be nearest to a point of a cell if it is at most the cell's diameter farther from
-the cell's middle than the nearest one is. Most cells so have one or two candidates, however many
-centers a layout has, and the search is an equi-join followed by a few distances.
+On the unit sphere, the border between two centers is a plane. A center is no candidate for a cell
+that lies wholly beyond its border with the center nearest to the cell's middle. Most cells so have
+one or two candidates, however many centers a layout has, and the search is an equi-join followed by
+a few distances.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelab.functions.geo import EARTH_RADIUS_KM, haversine_km
+from zonelab.functions.geo import EARTH_RADIUS_KM
 from zonelab.operators.joins import join_lookup
-from zonelab.operators.nearest import CENTER_COLUMNS, layout_name
+from zonelab.operators.nearest import layout_name
 from zonelab.operators.trips import CITY_RULES, CleaningRules
 from zonelab.runtime import materialize_measuring, spread_over_cores
 
@@ -20,17 +22,18 @@ from zonelab.runtime import materialize_measuring, spread_over_cores
 # the candidates of the part around it.
 CUTS = (8, 8)
 
-# A millimeter, which covers the rounding of distances and of the borders between cells.
-SLACK_KM = 1e-6
+# So many candidates are compared in generated code, and any others by an array function.
+UNROLLED = 3
+
+# Covers the rounding of the products of unit vectors.
+SLACK = 1e-14
 
 # Generous sizes of a row of the table, and of each of its candidates.
-ROW_BYTES, SITE_BYTES = 256, 64
+ROW_BYTES, SITE_BYTES = 256, 96
 
 # The one cell of all points outside the box, for which every center is a candidate.
 OUTSIDE = -1
 
-_SITE = ("site.centroid_lat", "site.centroid_lon")
-
 
 class GridIndex:
     """Finds each point's nearest center by great circle, just as a ``CenterIndex`` does.
@@ -42,16 +45,19 @@ class GridIndex:
 
     def __init__(self, centers: DataFrame, keys: Sequence[str], box: CleaningRules = CITY_RULES):
         self._keys, self._box, self._side = keys, (box.latitude, box.longitude), 1
+        site = f"""struct(cluster_id AS id, centroid_lat AS lat, centroid_lon AS lon,
+                          {_on_sphere("centroid_lat", "centroid_lon")})"""
+        named = centers.selectExpr(f"{layout_name(keys, {})} AS _layout", f"{site} AS site")
         layouts = (
-            centers.groupBy(F.expr(f"{layout_name(keys, {})} AS _layout"))
-            .agg(F.collect_list(F.struct(*CENTER_COLUMNS)).alias("_sites"))
-            .where("_layout IS NOT NULL")
+            spread_over_cores(named.where("_layout IS NOT NULL"), "_layout")
+            .groupBy("_layout")
+            .agg(F.collect_list("site").alias("_sites"))
         )
-        cells = spread_over_cores(layouts, "_layout").selectExpr("*", "0 AS y", "0 AS x")
+        cells = layouts.selectExpr("*", "0 AS north", "0 AS east")
         for cuts in CUTS:
             self._side *= cuts
             cells = self._candidates(cells, cuts)
-        numbered = cells.selectExpr("_layout", "_sites", f"y * {self._side} + x AS _cell")
+        numbered = cells.selectExpr("_layout", "_sites", f"north * {self._side} + east AS _cell")
         self._table, self._size = materialize_measuring(
             numbered.union(layouts.selectExpr("*", f"{OUTSIDE} AS _cell")),
             bytes=f"nvl(sum({ROW_BYTES} + length(_layout) + {SITE_BYTES}L * size(_sites)), 0)",
@@ -79,10 +85,16 @@ class GridIndex:
         placed = points.selectExpr("*", f"{layout_name(self._keys, layout)} AS _layout", cell)
         joined = join_lookup(placed, self._table, ["_layout", "_cell"], "left", self._size["bytes"])
 
-        km = haversine_km(lat, lon, *_SITE)
+        def haversine(site: str) -> str:
+            """From differences, so that a point midway between two centers is a true tie."""
+            north, east = f"{lat} - {site}.lat", f"{lon} - {site}.lon"
+            return f"""pow(sin(radians({north}) / 2), 2) + pow(sin(radians({east}) / 2), 2)
+                       * cos(radians({lat})) * cos(radians({site}.lat))"""
+
+        arc = f"asin(sqrt(least({_least(haversine)}, 1D)))"
         found = {
-            cluster_id: f"array_min(transform(_sites, site -> ({km}, site.cluster_id))).cluster_id",
-            distance: f"array_min(transform(_sites, site -> {km}))",
+            cluster_id: _least(lambda site: f"({haversine(site)} AS gap, {site}.id AS id)") + ".id",
+            distance: f"if(_sites IS NULL, NULL, 2 * {EARTH_RADIUS_KM}D * {arc})",
         }
         wanted = (f"{sql} AS {name}" for name, sql in found.items() if name)
         return joined.selectExpr("* EXCEPT (_layout, _cell, _sites)", *wanted)
@@ -90,13 +102,32 @@ class GridIndex:
     def _candidates(self, cells: DataFrame, cuts: int) -> DataFrame:
         """Cut each cell into smaller ones, and keep the sites that can be nearest in each."""
         (south, height), (west, width) = ((a, (b - a) / self._side) for a, b in self._box)
-        # No way across a cell is longer than its diagonal would be at the equator.
-        diameter = f"{EARTH_RADIUS_KM}D * radians(hypot({height}D, {width}D)) + {SLACK_KM}D"
-        middle = f"{south}D + (y + 0.5D) * {height}D", f"{west}D + (x + 0.5D) * {width}D"
-        km = haversine_km(*middle, *_SITE)
-        for axis in "yx":
+        middle = f"{south}D + (north + 0.5D) * {height}D", f"{west}D + (east + 0.5D) * {width}D"
+        # No point is farther from the middle than a corner would be if the cell lay at the equator.
+        radius = math.radians(math.hypot(height, width) / 2)
+        closeness = "site.x * x + site.y * y + site.z * z"
+        apart = " + ".join(f"pow(site.{axis} - best.site.{axis}, 2)" for axis in "xyz")
+        within_reach = f"best.closeness - ({closeness}) <= {radius}D * sqrt({apart}) + {SLACK}D"
+        best = f"array_max(transform(_sites, site -> ({closeness} AS closeness, site)))"
+        for axis in ("north", "east"):
             parts = f"explode(sequence({axis} * {cuts}, ({axis} + 1) * {cuts} - 1))"
             cells = cells.withColumn(axis, F.expr(parts))
-        reach = f"explode(array(array_min(transform(_sites, site -> {km})) + {diameter})) AS reach"
-        close = f"filter(_sites, site -> {km} <= reach) AS _sites"
-        return cells.selectExpr("*", reach).selectExpr("_layout", close, "y", "x")
+        return (
+            cells.selectExpr("*", f"inline(array(struct({_on_sphere(*middle)})))")
+            .selectExpr("*", f"{best} AS best")
+            .withColumn("_sites", F.expr(f"filter(_sites, site -> {within_reach})"))
+            .select("_layout", "_sites", "north", "east")
+        )
+
+
+def _on_sphere(lat: str, lon: str) -> str:
+    """The fields ``x``, ``y`` and ``z`` of a position's unit vector."""
+    lat, lon = f"radians({lat})", f"radians({lon})"
+    return f"cos({lat}) * cos({lon}) AS x, cos({lat}) * sin({lon}) AS y, sin({lat}) AS z"
+
+
+def _least(measure: Callable[[str], str]) -> str:
+    """The least measure of a row's ``_sites``."""
+    first = (f"if(size(_sites) > {n}, {measure(f'_sites[{n}]')}, NULL)" for n in range(UNROLLED))
+    others = f"transform(slice(_sites, {UNROLLED + 1}, size(_sites)), site -> {measure('site')})"
+    return f"least({', '.join(first)}, if(size(_sites) > {UNROLLED}, array_min({others}), NULL))"
