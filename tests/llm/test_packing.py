@@ -41,8 +41,8 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 
 @pytest.mark.parametrize("ranges", ["merged", "many"])
-def test_odd_rows_come_back_whole_from_their_pieces(frame, configure, ranges):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", ranges == "merged")
+def test_odd_rows_come_back_whole_from_their_pieces(frame, configure, monkeypatch, ranges):
+    monkeypatch.setattr("zonelab.llm.packing.MIN_RANGE_ROWS", 500 if ranges == "merged" else 1)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     rows = [*enumerate([*ODD_TEXTS, prose(1, 5000)]), (50, "twin"), (50, "twin"), (None, "no id")]
     docs = frame(DOCS, rows).selectExpr("*", "1 AS curve_key", "2 AS salt", "NULL AS offset")
@@ -100,8 +100,7 @@ def test_similar_documents_become_neighbours(frame):
     assert sum(a.doc_id % 10 == b.doc_id % 10 for a, b in pairwise(order)) > 160
 
 
-def test_copies_of_one_text_are_spread_over_ranges(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_copies_of_one_text_are_spread_over_ranges(spark):
     docs = spark.range(4000).selectExpr("id AS doc_id", "'the same text' AS text")
     ranges = Counter(p.doc_place >> RANGE_SHIFT for p in pack_documents(docs, TOKENIZER).collect())
     assert max(ranges.values()) < 1000
@@ -111,8 +110,9 @@ def test_the_sample_corpus_is_packed_with_one_shuffle_and_little_padding(spark,
     docs = queries.read_table(spark, sample_dir, "documents").collect()
     ids = dict(zip((row.doc_id for row in docs), encoded(row.text for row in docs)))
     result = queries.packed_pieces(spark, sample_dir)
-    assert plan_of(result).count("Exchange") == 1
+    assert plan_of(result).count("Exchange") == plan_of(result).count("ArrowEvalPython") == 1
     pieces = result.collect()
+    assert sorted(pieces) == sorted(queries.packed_pieces(spark, sample_dir).collect())
     assert gapless(pieces, "doc_id", "start").keys() == ids.keys()
     for p in pieces:
         assert p.ids_crc32 == zlib.crc32(ids[p.doc_id][4 * p.start : 4 * (p.start + p.length)])

@@ -5,10 +5,8 @@ the key is the place of that point along a Hilbert curve.
 """
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
 
-from zonelab.llm.batches import WORD_BYTES, Texts, owners, text_function
+from zonelab.llm.batches import WORD_BYTES, Texts, owners
 
 KEY_BITS = 62
 BUCKET_BITS = 14
@@ -18,22 +16,19 @@ LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def curve_key(text: Column, dimensions: int, seed: int) -> Column:
-    """The Hilbert key of a text. Texts without words share the key of the middle of the space."""
-    bits = KEY_BITS // dimensions
+class Curve:
+    """A seeded projection to a few dimensions, and the Hilbert curve through them."""
 
-    def prepare():
-        directions = np.random.default_rng(seed).standard_normal((dimensions, 1 << BUCKET_BITS))
+    def __init__(self, dimensions: int, seed: int):
+        self._bits = KEY_BITS // dimensions
+        self._directions = np.random.default_rng(seed).standard_normal((dimensions, 2**BUCKET_BITS))
 
-        def keys(texts: Texts) -> pa.Array:
-            # Coordinates are about standard normal, so this spreads them evenly between 0 and 1.
-            spread = (1 + np.tanh(0.85 * _project(texts, directions))) / 2
-            cells = np.minimum(np.ldexp(spread, bits).astype(np.int64), (1 << bits) - 1)
-            return pa.array(hilbert_index(cells, bits))
-
-        return keys
-
-    return text_function(prepare, "long")(text)
+    def keys(self, texts: Texts) -> np.ndarray:
+        """The Hilbert keys of texts. Those without words lie in the middle of the space."""
+        # Coordinates are about standard normal, so this spreads them evenly between 0 and 1.
+        spread = (1 + np.tanh(0.85 * _project(texts, self._directions))) / 2
+        cells = np.minimum(np.ldexp(spread, self._bits).astype(np.int64), (1 << self._bits) - 1)
+        return hilbert_index(cells, self._bits)
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:

@@ -1,22 +1,27 @@
 """Packing documents into token sequences, with neighbours along a space-filling curve together."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelab.llm.batches import BATCH_BYTES, Texts, balanced_slices
+from zonelab.llm.batches import BATCH_BYTES, Texts, balanced_slices, text_function
 from zonelab.llm.columns import whole_text
-from zonelab.llm.curve_order import curve_key
+from zonelab.llm.curve_order import Curve
 from zonelab.llm.tokenizing import ID_BYTES, IdEncoder, Vocabulary
 from zonelab.operators.joins import task_bucket
+from zonelab.operators.sampling import seeded_sample
 
 # Sequences and documents are numbered within their range; its number makes the bits above these.
 RANGE_SHIFT = 36
 
+# A range has at least so many rows, and its borders are judged from a sample of so many of them.
+MIN_RANGE_ROWS, SAMPLED_PER_RANGE = 500, 100
+
 PIECE_COLUMNS = (
     "doc_place long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -37,10 +42,9 @@ def pack_documents(
 
     Documents are range-sorted by their Hilbert key, which is the only shuffle. Each range then
     streams through the tokenizer once; a document's ids, followed by ``end_id``, go on where those
-    of its neighbour ended. Only the last sequence of a range can be short. The order of documents
-    is fixed by the seed, but Spark samples the borders of the ranges, so where sequences begin may
-    differ from one run to the next: store the pieces before deriving several results from them.
-    A task that is lost and run again gives the same pieces.
+    of its neighbour ended. Only the last sequence of a range can be short. The borders of the
+    ranges come from a seeded sample, so the same files and settings give the same pieces in every
+    run, as does a task that is lost and run again.
 
     There is a row for each piece:
 
@@ -50,9 +54,9 @@ def pack_documents(
     - ``sequence_id``, ``offset``: its sequence, and how many ids lie before it there;
     - ``ids``: little-endian unsigned 32-bit integers.
 
-    A null or empty text is the end id alone, and a long one runs through many sequences. Equal keys
-    are ordered by id, then text, so any number of copies can be spread over ranges. Every row is
-    packed, also if it is repeated or has a null id; ``doc_place`` tells such rows apart. Other
+    A null or empty text is the end id alone, and a long one runs through many sequences. Any number
+    of equal keys can be spread over ranges, in which they are ordered by id, then text. Every row
+    is packed, also if it is repeated or has a null id; ``doc_place`` tells such rows apart. Other
     columns are ignored, and an empty table gives no pieces.
     """
     if sequence_length < 1:
@@ -67,16 +71,11 @@ def pack_documents(
                 ids, bounds = _token_stream(encoder, Texts(batch["text"][rows]), end_id)
                 yield cutter.cut(batch[rows], ids, bounds)
 
-    keyed = docs.select(
-        F.col(id_column).alias("doc_id"),
-        whole_text(text_column).alias("text"),
-        F.expr(task_bucket()).alias("salt"),
-    ).withColumn("curve_key", curve_key(F.col("text"), dimensions, seed))
-    id_type = keyed.schema["doc_id"].dataType.simpleString()
+    rows = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
     return (
-        keyed.repartitionByRange("curve_key", "doc_id", "salt")
+        _in_ranges(rows, Curve(dimensions, seed), seed)
         .sortWithinPartitions("curve_key", "doc_id", "text")
-        .drop("salt")
         .mapInArrow(pack_range, f"doc_id {id_type}, curve_key long, {PIECE_COLUMNS}")
     )
 
@@ -97,6 +96,37 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _in_ranges(rows: DataFrame, curve: Curve, seed: int) -> DataFrame:
+    """Add ``curve_key``, and partition the rows into consecutive ranges of it with equal bytes.
+
+    Spark's own range partitioning would work out the key of every row a second time, to sample it.
+    """
+    count, tasks = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(min(tasks, math.ceil(count / MIN_RANGE_ROWS)), 1)
+
+    def place(borders: np.ndarray) -> Column:
+        def locate(texts: Texts) -> pa.Array:
+            keys = curve.keys(texts)
+            ends = (borders.searchsorted(keys, side) for side in ("left", "right"))
+            return pa.StructArray.from_arrays([keys, *ends], ["key", "first", "last"])
+
+        return text_function(lambda: locate, "key long, first long, last long")(F.col("text"))
+
+    borders = np.empty(0, np.int64)
+    if ranges > 1:
+        drawn = seeded_sample(rows, ranges * SAMPLED_PER_RANGE / count, seed)
+        sample = drawn.select(place(borders)["key"].alias("key"), F.octet_length("text") + 1)
+        keys, sizes = (column.to_numpy() for column in sample.toArrow().sort_by("key").columns)
+        borders = keys[sizes.cumsum().searchsorted(sizes.sum() * np.arange(1, ranges) / ranges)]
+
+    # A key that is itself a border may be in all the ranges that it borders on.
+    salt = f"xxhash64(doc_id, {task_bucket()})"
+    number = f"int(place.first + pmod({salt}, place.last - place.first + 1)) AS range"
+    placed = rows.withColumn("place", place(borders))
+    keyed = placed.selectExpr("doc_id", "text", "place.key AS curve_key", number)
+    return keyed.repartitionById(ranges, "range").drop("range")
+
+
 def _token_stream(encoder: IdEncoder, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each closed by the end id, and the bounds of the texts."""
     ids, bounds = encoder.encode(texts)
