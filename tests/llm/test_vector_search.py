@@ -125,7 +125,7 @@ def test_the_bounds_spare_most_vectors_the_reranking(frame):
 
 @pytest.fixture
 def shuffled_to_tiles(monkeypatch) -> list[pa.Table]:
-    """The corpus side of each round of tiles, exactly as it goes into the shuffle."""
+    """The corpus side of each set of tiles, exactly as it goes into the shuffle."""
     copied, sides = vector_tiles._copied, []
 
     def record(rows, part, parts):

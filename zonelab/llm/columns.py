@@ -72,11 +72,11 @@ def keep_rows(frame: DataFrame, keys: DataFrame, kept: DataFrame, id_column: str
         return fetch_rows(frame, kept, id_column).select("row.*")
 
     own_id, name = F.col(id_column), spare_name(frame)
-    listed = touched.select(F.col("id").alias(name))
-    untouched = frame.join(F.broadcast(listed), own_id == F.col(name), "left_anti")
-    untouched = untouched.where(own_id.isNotNull())
+    listed = touched.withColumnRenamed("id", name)
+    losing, shared = (F.broadcast(ids.select(name)) for ids in (listed, listed.where("kept > 0")))
+    untouched = frame.where(own_id.isNotNull()).join(losing, own_id == F.col(name), "left_anti")
     if not seen["shared"]:
         return untouched
-    shared = frame.join(F.broadcast(listed.where("kept > 0")), own_id == F.col(name), "left_semi")
-    contested = shared.union(frame.where(own_id.isNull()))
+    sharing = frame.join(shared, own_id == F.col(name), "left_semi")
+    contested = sharing.union(frame.where(own_id.isNull()))
     return untouched.union(fetch_rows(contested, kept, id_column).select("row.*"))

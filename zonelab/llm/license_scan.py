@@ -135,11 +135,11 @@ def _scan(texts: Texts, automaton: ahocorasick.Automaton, strictest: Terms) -> l
         content = texts.bytes[texts.bounds[row] : texts.bounds[row + 1]].tobytes().lower()
         in_order = sorted((mention for _, mention in found), key=lambda m: (m.start, -m.end))
         places = [mention[:3] for mention in in_order]
-        findings[row] = (findings[row][0], places, *_verdict(content, in_order, strictest))
+        findings[row] = (findings[row][0], places, *_conclusion(content, in_order, strictest))
     return findings
 
 
-def _verdict(content: bytes, mentions: Sequence[_Mention], strictest: Terms) -> tuple:
+def _conclusion(content: bytes, mentions: Sequence[_Mention], strictest: Terms) -> tuple:
     """A text's labels, expression and terms, whether they are allowed, and the confidence."""
     statements = _statements(content, mentions)
     statements = [stated for stated in statements if stated.tokens != [RESERVED]] or statements

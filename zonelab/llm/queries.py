@@ -185,11 +185,17 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fit takes each of the ``n`` different vectors once, so that copies do not bend it.
     ``deviation`` is a vector's exact squared distance from their mean, times ``n`` squared, or null
-    if that is beyond 64 bits. Vectors that cannot be whitened have no rows.
+    if that is beyond 64 bits. Vectors that cannot be whitened have no rows, and an entry too large
+    for the grid is an error.
     """
-    on_grid = F.transform("embedding", lambda x: F.floor(WHITENING_STEPS * x.cast("double")))
+
+    def on_grid(entry: Column) -> Column:
+        steps = WHITENING_STEPS * entry.cast("double")
+        too_large = F.raise_error("An embedding has an entry that is beyond 64 bits on the grid")
+        return F.when(F.abs(steps) < 2.0**63, F.floor(steps)).otherwise(too_large)
+
     usable = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
-    grid = usable.select("vec_id", on_grid.alias("embedding"))
+    grid = usable.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
     with cached(grid.select("embedding").distinct()) as different:
         model = fit_whitening(different, WHITENED_COMPONENTS)
         fitted = different.where(F.size("embedding") == len(model.mean))
