@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows, run_sql
 from zonelab.operators.regression import FEATURES, fit_linear, load_split, save_model
 from zonelab.plain_sql import plain_sql
 from zonelab.plans.rebuilding import REPORT_FILE, republish_tables
+from zonelab.sources.documents import write_documents
 from zonelab.sources.files import Folder
 from zonelab.sources.tables import (
     attach_table,
@@ -152,6 +153,13 @@ def test_a_folder_survives_a_failed_write_and_a_failed_rename(
     assert ids(save_folder(spark.read.parquet(f"{out}/plain").limit(0), f"{out}/plain")) == []
 
 
+def test_a_set_of_documents_survives_a_failed_write(spark, failing_midway, out):
+    write_documents(spark.range(1), f"{out}/layers", "id || '.json'", replace_all=True)
+    with pytest.raises(Exception, match="torn"):
+        write_documents(failing_midway.where("id > 1995"), f"{out}/layers", "id", replace_all=True)
+    assert read_json(out, "layers", "0.json") == {"id": 0}
+
+
 def test_a_model_is_kept_if_its_successor_is_incomplete(spark, failing_midway, out):
     split = spark.range(9).selectExpr(*(f"id AS {name}" for name in (*FEATURES, "trip_count")))
     model = save_model(fit_linear(split), split, out, "linear")

@@ -57,7 +57,9 @@ def test_zones_are_refitted_when_trips_arrive_and_not_before(spark, tmp_path, ou
     town.write_tables(tmp_path / "data", town.sparse_tables(), parts=[0])
     assert trips_in_zones() == 51
     written = file_stamps(out)
+    spark.sql("DROP TABLE cleaned_trips")
     assert (trips_in_zones(), file_stamps(out)) == (51, written)
+    assert spark.table("cleaned_trips").count() == 51
     town.write_tables(tmp_path / "data", town.sparse_tables(), parts=[1])
     assert trips_in_zones() == 101
     assert len(list(Path(out, "stage_records", "zones", "commits").glob("*.json"))) == 2

@@ -154,21 +154,20 @@ def demand_model_evaluation(
     """
     if model is not None and model not in TRAINERS:
         raise ValueError(f"The models are {', '.join(TRAINERS)}; there is no {model!r}")
-    saved = folder = output_folder(spark, output_dir)
-    names = [model] if model else list(COMPARED)
+    folder, names = output_folder(spark, output_dir), [model] if model else list(COMPARED)
+
+    def as_saved(name: str) -> DataFrame:
+        saved = data_dir.output_dir
+        return predict(load_model(saved, name), load_split(spark, saved, name))
+
     if isinstance(data_dir, WithPublished):
-        saved, untrained = data_dir.output_dir, None
+        scored = run_together(spark, *(partial(as_saved, name) for name in names))
     else:
         split = (_split_by_month if model == FORECAST else _random_split)(spark, data_dir)
-        trained = all(_train_compared(split, folder, names).values())
-        untrained = None if trained else predict(None, split)
-
-    def predictions_of(name: str) -> DataFrame:
-        rows = untrained or predict(load_model(saved, name), load_split(spark, saved, name))
-        return rows.select(F.lit(name).alias("model"), "*")
+        scored = [predict(saved, split) for saved in _train_compared(split, folder, names).values()]
 
-    scored = run_together(spark, *(partial(predictions_of, name) for name in names))
-    predictions = materialize(reduce(DataFrame.unionByName, scored))
+    labeled = (rows.select(F.lit(name).alias("model"), "*") for name, rows in zip(names, scored))
+    predictions = materialize(reduce(DataFrame.unionByName, labeled))
     listed = literal_frame(spark, ({"model": name} for name in names), "model string")
     held_out = error_figures(predictions.where("is_eval"), ["model"])
     figures = materialize(listed.join(held_out, "model", "left"))

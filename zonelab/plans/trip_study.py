@@ -25,6 +25,7 @@ from zonelab.sources.documents import write_report
 from zonelab.sources.inputs import WithPublished
 from zonelab.sources.publications import HEAT_FOLDER, PERIOD_LAYOUT_FOLDER, ROUTING_FILE
 from zonelab.sources.stages import run_if_outdated
+from zonelab.sources.tables import attach_table
 from zonelab.vocabulary import BASELINE_PERIOD, PERIODS
 
 OVERVIEW_FILE = "demand_overview.json"
@@ -91,12 +92,9 @@ _FILES = {
     "models": ("zone_demand", [WEIGHTS_FILE, IMPORTANCE_FILE, *(f"models/{m}" for m in COMPARED)]),
 }
 
-# Results that are published tables. The others are small, and are kept with their stage's record.
-_PUBLISHED_RESULTS = {
-    "trips": read_trips,
-    "demand": lambda spark, published: published.read(spark, "zone_demand"),
-    "routes": lambda spark, published: published.read(spark, "od_matrix"),
-}
+# The stages that publish a table, and return it or the labeled trips. The results of the others are
+# small, and are kept with their records.
+_TABLES = {"trips": "cleaned_trips", "demand": "zone_demand", "routes": "od_matrix"}
 
 # Once the trips are published, these chains of stages need nothing from each other.
 _CHAINS = (("demand", "models"), ("zones",), ("routes", "hubs"), ("overview", "heat"))
@@ -144,16 +142,18 @@ def _bring_up_to_date(
 
     def run_stage(record: str) -> None:
         result = STAGES[name](spark, published, folder)
-        if name not in _PUBLISHED_RESULTS:
+        if name not in _TABLES:
             result.write.parquet(record)
 
     reads = [f"{folder}/{table}" if table else f"{published}/raw_trips.parquet"]
     writes = [f"{folder}/{output}" for output in outputs]
     records = f"{folder}/{RECORDS_FOLDER}/{name}"
     last_run = run_if_outdated(spark, records, reads, writes, run_stage, force=force)
-    if name in _PUBLISHED_RESULTS:
-        return _PUBLISHED_RESULTS[name](spark, published)
-    return spark.read.parquet(last_run.path)
+    if name not in _TABLES:
+        return spark.read.parquet(last_run.path)
+    # A stage that was skipped may have run in a session whose catalog is gone.
+    attach_table(spark, folder, _TABLES[name])
+    return read_trips(spark, published) if name == "trips" else published.read(spark, _TABLES[name])
 
 
 def _findings(results: dict[str, DataFrame], published: WithPublished) -> DataFrame:

@@ -1,6 +1,7 @@
 """JSON documents under stable file names, which maps and later runs look for."""
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from zonelab.functions.labels import quoted
 from zonelab.functions.nesting import ordered_list
 from zonelab.sources.files import Folder
+from zonelab.sources.versions import replace_folder
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -23,19 +25,17 @@ def write_documents(
     """Write one JSON file per row. ``name`` is SQL for its file name within ``path``.
 
     Executors write the files, which are then renamed into place, so no reader sees half a
-    document. With ``replace_all``, the folder holds only these documents afterwards.
+    document. With ``replace_all``, they take the place of the whole folder once all are written.
     """
+    if replace_all:
+        write = partial(write_documents, rows, name=name, content=content)
+        return replace_folder(rows.sparkSession, path, write)
     documents = rows.selectExpr(f"{name} AS name", f"{content} AS content").selectExpr(
         "name", "to_json(content, map('ignoreNullFields', 'false')) AS body"
     )
     folder = Folder(rows.sparkSession, path)
     with folder.scratch() as draft:
-        if replace_all:
-            column, value = draft.split("=")
-            writer = documents.withColumn(column, F.lit(value)).write.partitionBy(column, "name")
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path, "none")
-        else:
-            documents.write.partitionBy("name").text(f"{path}/{draft}", compression="none")
+        documents.write.partitionBy("name").text(f"{path}/{draft}", compression="none")
         for partition in folder.entries(draft):
             (file,) = folder.entries(f"{draft}/{partition}")
             target = unquote(partition.removeprefix("name="))
