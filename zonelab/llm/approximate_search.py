@@ -6,6 +6,7 @@ within its error bound. Just these are fetched in full and reranked.
 """
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,6 @@ from zonelab.llm.one_bit_codes import (
 from zonelab.llm.vector_tiles import (
     PATCH_QUERIES,
     PATCH_VECTORS,
-    VECTOR_BYTES,
     Side,
     Tiling,
     TopLists,
@@ -91,10 +91,12 @@ def nearest_by_cosine(
     codes, seen = materialize_measuring(
         encode_vectors(vectors.select("id", "vector"), code_bits, seed),
         bytes=f"sum(octet_length(bits) + octet_length(ids) / 8 * {EXTRA_BYTES})",
+        longest="nvl(max(length), 0)",
     )
     shards = max(tiling.parts(seen["bytes"]), tiling.min_shards)
     index = Side(codes.selectExpr("*", f"pmod(xxhash64(ids), {shards}) AS shard"), shards)
     sweeps = Sweeps(code_bits, seed, SHORTLIST_FACTOR * k, confidence)
+    rerank = partial(_rerank, blocks, vectors, seen["longest"], k, tiling)
 
     estimated = each_tile(blocks, index, sweeps.best_estimates, _LISTS)
     shortlists = (
@@ -103,12 +105,12 @@ def nearest_by_cosine(
         .groupBy("id", F.pmod(F.xxhash64("query_id"), blocks.parts).alias("block"))
         .agg(F.collect_list("query_id").alias("askers"))
     )
-    first = materialize(_rerank(blocks, shortlists, vectors, k, tiling))
+    first = materialize(rerank(shortlists))
 
     bars = first.selectExpr("query_id AS id", f"nvl(-get(best, {k - 1}).loss, '-inf') AS bar")
     barred = blocks._replace(rows=blocks.rows.join(bars.hint("merge"), "id"))
     requests = each_tile(barred, index, sweeps.within_bounds, _REQUESTS)
-    both = first.unionByName(_rerank(blocks, requests, vectors, k, tiling))
+    both = first.unionByName(rerank(requests))
     best = F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(best)))), 1, {k}) AS best")
     return ranked(both.groupBy("query_id").agg(best))
 
@@ -165,13 +167,12 @@ def _request_table(
 
 
 def _rerank(
-    blocks: Side, requests: DataFrame, vectors: DataFrame, k: int, tiling: Tiling
+    blocks: Side, vectors: DataFrame, longest: int, k: int, tiling: Tiling, requests: DataFrame
 ) -> DataFrame:
     """Fetch each requested vector to the block that wants it, and list the best exact cosines."""
-    fetched, seen = materialize_measuring(
-        requests.join(vectors.drop("shard").hint("merge"), "id"),
-        bytes=f"sum({VECTOR_BYTES} + 8L * nvl(array_size(askers), 0))",
-    )
+    size = f"sum(8L * ({longest + 4} + nvl(array_size(askers), 0)))"
+    requests, seen = materialize_measuring(requests, bytes=size)
+    fetched = requests.join(vectors.drop("shard").hint("merge"), "id")
     shards = max(math.ceil(tiling.parts(seen["bytes"]) / blocks.parts), 1)
     wanted = Side(fetched.selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard"), shards)
 
