@@ -62,7 +62,7 @@ def test_zones_are_refitted_when_trips_arrive_and_not_before(spark, tmp_path, ou
     assert spark.table("cleaned_trips").count() == 51
     town.write_tables(tmp_path / "data", town.sparse_tables(), parts=[1])
     assert trips_in_zones() == 101
-    assert len(list(Path(out, "stage_records", "zones", "commits").glob("*.json"))) == 2
+    assert len(list(Path(out, "stage_records", "zones", "_commits").glob("*.json"))) == 2
 
 
 def test_the_command_line_can_force_a_run():

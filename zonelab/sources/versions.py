@@ -66,10 +66,10 @@ class Versions:
         return self._commit(name, earlier.note)
 
     def _commits(self) -> list[str]:
-        return [name for name in self._folder.entries("commits") if name.endswith(".json")]
+        return [name for name in self._folder.entries("_commits") if name.endswith(".json")]
 
     def _read(self, commit: str) -> Version:
-        record = json.loads(self._folder.read_text(f"commits/{commit}"))
+        record = json.loads(self._folder.read_text(f"_commits/{commit}"))
         path, time = f"{self._folder.path}/{record['folder']}", record["published_at"]
         number = int(commit.removesuffix(".json"))
         return Version(number, path, datetime.fromisoformat(time), record["note"])
@@ -81,7 +81,7 @@ class Versions:
             latest = self.current()
             commit = f"{latest.number + 1 if latest else 1:010d}.json"
             with suppress(FileExistsError):
-                self._folder.create_text(f"commits/{commit}", json.dumps(record))
+                self._folder.create_text(f"_commits/{commit}", json.dumps(record))
                 return self._read(commit)
 
 
