@@ -48,7 +48,8 @@ NOTICES = [
     ("é SPDX-License-Identifier: ISC\nand more", "isc", "permissive"),
     ("SPDX-License-Identifier: LicenseRef-Own applies here", "licenseref-own", "unknown"),
     ("SPDX-License-Identifier: (MIT OR GPL-3.0-only", "mit AND gpl-3.0-only", "copyleft"),
-    ("SPDX-License-Identifier:", None, None),
+    ("SPDX-License-Identifier:\nSomething else", None, None),
+    ("An SPDX license identifier is a short name.", None, None),
     (
         "SPDX-License-Identifier: Zlib OR (ISC AND EPL-2.0). CC BY-ND. CC BY-ND.",
         "(zlib OR (isc AND epl-2.0)) AND cc-by-nd",
@@ -120,6 +121,16 @@ def test_notices_and_tags_give_their_expression_and_terms(frame):
     assert [row.license_allowed for row in found] == allowed
 
 
+def test_any_tangle_of_tags_and_notices_gives_a_sound_expression(frame):
+    chance = random.Random(4)
+    parts = ["SPDX-License-Identifier:", "MIT", "MIT License", "GPLv2", "Classpath exception", "\n"]
+    parts += ["(", ")", "AND", "or", "with", "all rights reserved", "é"]
+    texts = [" ".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(5000)]
+    for row in scan_licenses(frame(DOCS, enumerate(texts))).dropna().collect():
+        postfix = to_postfix(re.findall(r"[()]|[^() ]+", row.license_expression))
+        assert evaluate(postfix).name.lower() == row.license_terms
+
+
 def test_a_tag_is_surer_than_a_grant_and_that_surer_than_a_name(frame):
     texts = ["SPDX-License-Identifier: MIT", "under the MIT license", "an MIT license", "MIT"]
     found = sorted(scan_licenses(frame(DOCS, enumerate(texts))).collect())

@@ -45,7 +45,7 @@ FILLERS = set(
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _OR_LATER = re.compile(r"or (at your option )?(any )?later")
-_TAG_COLON = re.compile(rb"""["']?[ \t]*[:=]?\s*["']?""")
+_TAG_COLON = re.compile(rb"""["']?[ \t]*[:=][ \t]*["']?""")
 _TAG_TOKEN = re.compile(rb"[ \t]*([()]|[0-9a-z](?:[0-9a-z.:-]*[0-9a-z])?\+?)")
 
 
@@ -195,7 +195,9 @@ def _operator(between: bytes) -> str | None:
 
 def _tag_tokens(content: bytes, position: int) -> tuple[list[str], int]:
     """The tokens after a tag, up to the end of its line or the start of prose, and their end."""
-    tokens, position = [], _TAG_COLON.match(content, position).end()
+    if not (colon := _TAG_COLON.match(content, position)):
+        return [], position
+    tokens, position = [], colon.end()
     while match := _TAG_TOKEN.match(content, position):
         token = match[1].decode()
         token = token.upper() if token.upper() in PRECEDENCE else token
