@@ -67,6 +67,12 @@ DESIGNS = {
     "comments by heading": f"<div>{HEADLINE}{BODY}</div><div><h3>2 Comments</h3>{BODY}</div>",
     "comments in article": f"""<article>{HEADLINE}{BODY}<div class="comment-list"><p>{LONG_NOISE}
         </div></article>""",
+    "parts of comments": f"""<article>{HEADLINE}{BODY}<div class="comment-body"><p>{LONG_NOISE}
+        </div><ol class=commentlist><li>{NOISE}</ol><p class="advert-label">Advert</article>""",
+    "counted thread": f"""<article>{HEADLINE}{BODY}<section><h2>12 comments</h2>
+        <ol><li><p>{NOISE}<li><p>{NOISE}</ol></section></article>""",
+    "thread of boxes": f"""<main>{HEADLINE}{BODY}<h2>Comments</h2><div><h4>Ann</h4><p>{NOISE}</div>
+        <div><p>{LONG_NOISE}</div></main>""",
 }
 
 
@@ -130,6 +136,17 @@ def test_an_article_in_several_boxes_stays_whole(page):
     assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS, "More", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("section", [BODY, f"<div>{BODY}</div><h2>More</h2>"], ids=len)
+def test_an_article_may_have_a_section_about_comments(section):
+    found = main_text(f"<article>{HEADLINE}{BODY}<h2>Comments</h2>{section}</article>").split("\n")
+    assert found[:10] == [TITLE, *PARAGRAPHS, "Comments", *PARAGRAPHS]
+
+
+def test_the_footer_of_a_quotation_is_its_credit():
+    page = f"<article>{BODY}<blockquote><p>So.<footer>Someone</footer></blockquote><footer>Tags"
+    assert main_text(page).split("\n") == [*PARAGRAPHS, "So.", "Someone"]
+
+
 def test_the_title_of_the_page_tells_the_headline_from_the_name_of_the_site():
     page = f"<title>{html.escape(TITLE)} | Site</title><h1>Site</h1><p>{NOISE}<div>{SUBHEAD}{BODY}"
     assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS]

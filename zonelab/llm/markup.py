@@ -66,9 +66,9 @@ LAYOUT_WORDS = set(
 )
 FURNITURE_WORDS = LAYOUT_WORDS | set(
     """ad ads adsbygoogle advert advertisement advertising adverts breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright disqus gdpr login newsletter notice pager pagination
-    popup promo recommended related replies reply share sharing signup social sponsor sponsored
-    subscribe trending""".split()
+    commentlist comments consent cookie cookies copyright disqus gdpr login newsletter notice pager
+    pagination popup promo recommended related replies reply share sharing signup social sponsor
+    sponsored subscribe trending""".split()
 )
 NEUTRAL_WORDS = set(
     """area articles bar block bottom box buttons container inline inner item js left links list
@@ -76,6 +76,14 @@ NEUTRAL_WORDS = set(
     wrapper""".split()
 )
 
+# The parts of a comment or notice. After a word of layout they may just as well name the article.
+PART_WORDS = set("author body content entry label message meta text".split())
+
+# The heading of a thread of readers' comments, with or without their number.
+THREAD_HEADING = re.compile(
+    r"(\d+ )?((reader|user)s?'? )?(comments?|replies|responses)( \(\d+\))?:?", re.IGNORECASE
+)
+
 # How far a name points to furniture: not at all, by a word among others, plainly but only by words
 # of layout, or plainly.
 UNNAMED, HINTED, LAID_OUT, MARKED = range(4)
@@ -83,13 +91,17 @@ UNNAMED, HINTED, LAID_OUT, MARKED = range(4)
 
 @dataclass(eq=False, slots=True)
 class Box:
-    """An element that lays out blocks, or that has a suspicious name. The page has no parent."""
+    """An element that lays out blocks, or that has a suspicious name. The page has no parent.
+
+    ``end`` is the number of blocks on the page up to its end tag, if it has one.
+    """
 
     tag: str = ""
     name: str = ""
     suspicion: int = UNNAMED
     parent: "Box | None" = None
     depth: int = 0
+    end: int | None = None
 
 
 class Block(NamedTuple):
@@ -115,7 +127,8 @@ def text_blocks(page: str) -> tuple[list[Block], list[Box]]:
     """The blocks of a page, and its boxes with every one after its parent.
 
     References are decoded, and white space is reduced to single spaces. A lesser heading that makes
-    up most of the page's title is its real headline, and so changes places with any ``h1``.
+    up most of the page's title is its real headline, and so changes places with any ``h1``. A
+    thread of comments that only its heading marks gets a box of its own.
     """
     reader, position, title = _Reader(), 0, ""
     for match in MARKUP.finditer(page):
@@ -129,6 +142,7 @@ def text_blocks(page: str) -> tuple[list[Block], list[Box]]:
             title = " ".join(_decoded(match[0].partition(">")[2].rpartition("<")[0]).split())
     reader.text(page[position:])
     reader.end_block()
+    _box_threads(reader.blocks, reader.boxes)
     return _with_headline(reader.blocks, title), reader.boxes
 
 
@@ -169,7 +183,8 @@ class _Reader:
                 self.boxes.append(box)
         elif tag == "a" and "href" in attributes:
             linked = True
-        stripped = stripped or _is_furniture(tag, attributes)
+        is_credit = tag == "footer" and outer_tag in ("blockquote", "figure")
+        stripped = stripped or _is_furniture("p" if is_credit else tag, attributes)
         self.stack.append(_Element(box, tag, block, stripped, linked))
         self.open_tags[tag] += 1
 
@@ -180,13 +195,37 @@ class _Reader:
         while still_open and self.open_tags[tag] == still_open:
             if self.parts and self.stack[-1].tag in BLOCK_TAGS:
                 self.end_block()
-            self.open_tags[self.stack.pop().tag] -= 1
+            closed = self.stack.pop()
+            self.open_tags[closed.tag] -= 1
+            if closed.box is not self.stack[-1].box:
+                closed.box.end = len(self.blocks)
 
 
 def _decoded(source: str) -> str:
     return html.unescape(LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
 
 
+def _box_threads(blocks: list[Block], boxes: list[Box]) -> None:
+    """Move each thread of comments, up to the end of its heading's box, into a marked box.
+
+    An article's own section of that title differs by having no number of comments, and paragraphs
+    that stand beside the heading or a further section after it.
+    """
+    end = 0
+    for first, heading in enumerate(blocks):
+        if first < end or heading.tag not in HEADING_TAGS or heading.tag == "h1":
+            continue
+        if not THREAD_HEADING.fullmatch(heading.text):
+            continue
+        rest = range(first + 1, heading.box.end or len(blocks))
+        peers = {tag for tag in HEADING_TAGS if tag <= heading.tag}
+        end = next((n for n in rest if blocks[n].tag in peers), rest.stop)
+        is_section = end < rest.stop or any(b.box is heading.box for b in blocks[first + 1 : end])
+        if any(map(str.isdigit, heading.text)) or not is_section:
+            boxes.append(thread := Box("div", "", MARKED, heading.box, heading.box.depth + 1))
+            blocks[first:end] = [block._replace(box=thread) for block in blocks[first:end]]
+
+
 def _with_headline(blocks: list[Block], title: str) -> list[Block]:
     long_enough = (b for b in blocks if b.tag in HEADING_TAGS and 2 * len(b.text) > len(title))
     named = min((b for b in long_enough if b.text in title), key=lambda b: b.tag, default=None)
@@ -210,6 +249,8 @@ def suspicion_of(name: str) -> int:
     words = {word.lower() for word in NAME_WORD.findall(name)} - NEUTRAL_WORDS
     if not words & FURNITURE_WORDS:
         return UNNAMED
+    if not words & LAYOUT_WORDS:
+        words -= PART_WORDS
     return LAID_OUT if words <= LAYOUT_WORDS else MARKED if words <= FURNITURE_WORDS else HINTED
 
 
