@@ -55,6 +55,17 @@ NOTICES = [
         "(zlib OR (isc AND epl-2.0)) AND cc-by-nd",
         "no_derivatives",
     ),
+    ("This is not licensed under the MIT License or the GNU GPL.", None, None),
+    ("No longer under GPLv2. Now released under the ISC license.", "isc", "permissive"),
+    ("You may not copy it except under the GNU GPL.", "gpl", "copyleft"),
+    ("Dual-licensed under the MIT License and the GNU GPL.", "mit OR gpl", "permissive"),
+    ("Under the MIT license or GPLv2. See the GNU GPL.", "mit OR gpl-2.0", "permissive"),
+    ("MIT license or GNU GPL. Icons are under the GNU GPL.", "(mit OR gpl) AND gpl", "copyleft"),
+    ("GPLv3 (see COPYING and NOTICE) or the MIT license", "gpl-3.0 OR mit", "permissive"),
+    ("GPLv3 (COPYING or gnu.org/licenses/gpl-3.0) or MIT license", "gpl-3.0 OR mit", "permissive"),
+    ("See https://creativecommons.org/licenses/by-nc/4.0/", "cc-by-nc-4.0", "non_commercial"),
+    ("SPDX-License-Identifier: 0BSD AND Python-2.0", "0bsd AND python-2.0", "permissive"),
+    ("Written for Python 2.0", None, None),
     ("Submit licenses to the Apache helicopter, cc Byron", None, None),
 ]
 

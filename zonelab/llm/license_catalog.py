@@ -28,6 +28,7 @@ RESERVED = "all-rights-reserved"
 
 # Each family of licences: its terms, its published versions, and its names in notices.
 FAMILIES = {
+    "0bsd": (Terms.PUBLIC_DOMAIN, [], ["bsd zero clause", "zero clause bsd"]),
     "agpl": (Terms.COPYLEFT, ["3.0"], ["gnu affero general public license", "gnu agpl"]),
     "apache": (Terms.PERMISSIVE, ["1.1", "2.0"], ["apache license", "apache software license"]),
     "artistic": (Terms.WEAK_COPYLEFT, ["1.0", "2.0"], ["perl artistic license"]),
@@ -35,7 +36,9 @@ FAMILIES = {
     "bsd-2-clause": (Terms.PERMISSIVE, [], ["bsd 2 clause", "2 clause bsd", "simplified bsd"]),
     "bsd-3-clause": (Terms.PERMISSIVE, [], ["bsd 3 clause", "3 clause bsd", "new bsd license"]),
     "bsl": (Terms.PERMISSIVE, ["1.0"], ["boost software license"]),
-    "cc0": (Terms.PUBLIC_DOMAIN, ["1.0"], ["cc0 license", "creative commons zero"]),
+    "busl": (Terms.NON_COMMERCIAL, ["1.1"], ["business source license"]),
+    "cc0": (Terms.PUBLIC_DOMAIN, ["1.0"], ["cc0 license", "under cc0", "creative commons zero"]),
+    "cddl": (Terms.WEAK_COPYLEFT, ["1.0", "1.1"], ["common development and distribution license"]),
     "epl": (Terms.WEAK_COPYLEFT, ["1.0", "2.0"], ["eclipse public license"]),
     "eupl": (Terms.COPYLEFT, ["1.1", "1.2"], ["european union public license"]),
     "gfdl": (Terms.COPYLEFT, ["1.2", "1.3"], ["gnu free documentation license"]),
@@ -43,9 +46,14 @@ FAMILIES = {
     "isc": (Terms.PERMISSIVE, [], ["isc license"]),
     "lgpl": (Terms.WEAK_COPYLEFT, ["2.1", "3.0"], ["gnu lesser general public license"]),
     "mit": (Terms.PERMISSIVE, [], ["mit license", "permission is hereby granted free of charge"]),
+    "mit-0": (Terms.PUBLIC_DOMAIN, [], ["mit no attribution"]),
     "mpl": (Terms.WEAK_COPYLEFT, ["1.1", "2.0"], ["mozilla public license"]),
     "odbl": (Terms.COPYLEFT, ["1.0"], ["open database license"]),
+    "odc-by": (Terms.PERMISSIVE, ["1.0"], ["open data commons attribution license"]),
+    "ofl": (Terms.WEAK_COPYLEFT, ["1.1"], ["sil open font license"]),
     "public-domain": (Terms.PUBLIC_DOMAIN, [], ["released into the public domain"]),
+    "python": (Terms.PERMISSIVE, [], ["python software foundation license"]),
+    "sspl": (Terms.COPYLEFT, ["1.0"], ["server side public license"]),
     "unlicense": (Terms.PUBLIC_DOMAIN, [], ["the unlicense", "free and unencumbered software"]),
     "zlib": (Terms.PERMISSIVE, [], ["zlib license"]),
     RESERVED: (Terms.PROPRIETARY, [], ["all rights reserved"]),
@@ -73,6 +81,16 @@ FAMILIES |= {
     for label, (terms, conditions) in COMMONS.items()
 }
 
+# The web addresses by which notices point to a family's text, without the version.
+ADDRESSES = {
+    "apache": "apache.org/licenses/license",
+    "cc0": "creativecommons.org/publicdomain/zero",
+    "mit": "opensource.org/licenses/mit",
+    "mpl": "mozilla.org/mpl",
+    **{label: f"gnu.org/licenses/{label}" for label in ("agpl", "gpl", "lgpl")},
+    **{label: f"creativecommons.org/licenses/{label.removeprefix('cc-')}" for label in COMMONS},
+}
+
 # Exceptions that let other work link to copyleft work, and their names in notices.
 LINKING_EXCEPTIONS = {
     "classpath-exception-2.0": "classpath exception",
@@ -84,9 +102,14 @@ LINKING_EXCEPTIONS = {
 _VERSION = re.compile(r"(-\d+\.\d+)?(-only|-or-later|\+)?$")
 
 
+def family_of(label: str) -> str:
+    """A label without its version."""
+    return _VERSION.sub("", label)
+
+
 def terms_of(label: str) -> Terms:
     """The terms of a licence in any of its versions."""
-    family = FAMILIES.get(_VERSION.sub("", label))
+    family = FAMILIES.get(family_of(label))
     return family[0] if family else Terms.UNKNOWN
 
 
@@ -97,6 +120,7 @@ def notice_phrases() -> dict[str, str]:
         phrases |= {label: label, name: label}
     for family, (_, versions, names) in FAMILIES.items():
         names = [*names, *(name.replace(" license", " licence") for name in names)]
+        names += [ADDRESSES[family]] if family in ADDRESSES else []
         phrases |= dict.fromkeys(names, family)
         for version in versions:
             numbers = (version, version.removesuffix(".0"))

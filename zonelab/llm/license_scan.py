@@ -19,7 +19,14 @@ from pyspark.sql.types import StructType
 
 from zonelab.llm.batches import WORD_BYTES, Texts, bounds_of, text_function
 from zonelab.llm.columns import whole_text, with_fields
-from zonelab.llm.license_catalog import LINKING_EXCEPTIONS, RESERVED, TAG, Terms, notice_phrases
+from zonelab.llm.license_catalog import (
+    LINKING_EXCEPTIONS,
+    RESERVED,
+    TAG,
+    Terms,
+    family_of,
+    notice_phrases,
+)
 from zonelab.llm.license_expressions import PRECEDENCE, SYNTAX, evaluate, to_postfix
 
 FINDINGS_TYPE = """
@@ -35,7 +42,14 @@ FINDINGS_TYPE = """
 TAGGED, GRANTED, NAMED = 1.0, 0.9, 0.6
 
 # A notice grants a licence if one of these words stands within so many bytes before it.
-GRANTING, GRANT_BYTES = re.compile(rb"\b(under|terms|licen[cs]ed?|copyright)\b"), 48
+GRANTING, GRANT_BYTES = re.compile(r"\b(under|terms|licen[cs]ed?|copyright)\b"), 48
+
+# The words before a notice that deny the licence, and those that make a choice of a later "and".
+DENYING = re.compile(
+    r"\b(not|never|no longer) ((available|covered|distributed|licen[cs]ed|published|released) )?"
+    r"(under|by)( the terms of)?( an?| the)?$"
+)
+OFFERING = re.compile(r"\b((dual|multi|tri) ?licen[cs]ed?|your choice of)\b")
 
 # Words that may stand beside the operator between two notices of one expression.
 FILLERS = set(
@@ -45,6 +59,7 @@ FILLERS = set(
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _OR_LATER = re.compile(r"or (at your option )?(any )?later")
+_ASIDE, _OPEN_ASIDE = re.compile(rb"\([^()]*\)"), re.compile(rb"[\s,]*\([^()]*")
 _TAG_COLON = re.compile(rb"""["']?[ \t]*[:=][ \t]*["']?""")
 _TAG_TOKEN = re.compile(rb"[ \t]*([()]|[0-9a-z](?:[0-9a-z.:-]*[0-9a-z])?\+?)")
 
@@ -79,7 +94,8 @@ def scan_licenses(
     - ``n_words``, and ``license_mentions``: every place of every phrase, overlapping ones too, in
       order of its first ``word``, which counts from zero;
     - ``licenses``: the sorted labels that the text states, where the longest phrase speaks for all
-      that it overlaps. Reserving all rights only counts if no licence is stated;
+      that it overlaps. Reserving all rights only counts if no licence is stated. A licence that is
+      denied does not count, nor does merely naming one again;
     - ``license_expression`` and ``license_terms``: what it states as one expression, and the
       mildest ``Terms`` that meet it. A malformed tag is taken to impose every licence in it;
     - ``license_allowed``: whether those terms are at most the ``strictest`` acceptable;
@@ -141,7 +157,7 @@ def _scan(texts: Texts, automaton: ahocorasick.Automaton, strictest: Terms) -> l
 
 def _conclusion(content: bytes, mentions: Sequence[_Mention], strictest: Terms) -> tuple:
     """A text's labels, expression and terms, whether they are allowed, and the confidence."""
-    statements = _statements(content, mentions)
+    statements = _without_echoes(_statements(content, mentions))
     statements = [stated for stated in statements if stated.tokens != [RESERVED]] or statements
     if not statements:
         return [], None, None, None, 0.0
@@ -161,12 +177,15 @@ def _statements(content: bytes, mentions: Sequence[_Mention]) -> list[_Statement
     """The well-formed expressions that the leftmost longest mentions of a text make."""
     # ``notice`` is the tokens of the last statement, for as long as further notices can extend
     # them.
-    statements, notice, position = [], [], 0
+    statements, notice, is_choice, position = [], [], False, 0
     for mention in mentions:
         if mention.start < position:
             continue
-        operator = _operator(content[position : mention.start]) if notice else None
-        position = mention.end
+        between, position = content[position : mention.start], mention.end
+        operator = _operator(between) if notice else None
+        is_echo = notice and family_of(mention.label) == family_of(notice[-1])
+        if is_echo and _OPEN_ASIDE.fullmatch(between):
+            continue
         if mention.label == TAG:
             notice = []
             tokens, position = _tag_tokens(content, position)
@@ -178,21 +197,36 @@ def _statements(content: bytes, mentions: Sequence[_Mention]) -> list[_Statement
             if operator == "WITH" and "WITH" not in notice[-2:]:
                 notice += [operator, mention.label]
         elif operator in ("AND", "OR") and RESERVED not in (mention.label, notice[-1]):
-            notice += [operator, mention.label]
+            notice += ["OR" if is_choice else operator, mention.label]
         else:
-            notice = [mention.label]
-            granted = GRANTING.search(content, max(mention.start - GRANT_BYTES, 0), mention.start)
-            statements.append(_Statement(notice, GRANTED if granted else NAMED))
+            notice, lead = [mention.label], _plain_words(between[-GRANT_BYTES:])
+            is_choice = bool(OFFERING.search(lead))
+            if not DENYING.search(lead):
+                statements.append(_Statement(notice, GRANTED if GRANTING.search(lead) else NAMED))
     return statements
 
 
+def _without_echoes(statements: Sequence[_Statement]) -> list[_Statement]:
+    """Naming a licence again, as in "see the GPL for details", takes no choice away."""
+    kept, known = [], set()
+    for stated in statements:
+        if stated.confidence > NAMED or len(stated.tokens) > 1 or stated.tokens[0] not in known:
+            kept.append(stated)
+            known.update(stated.tokens, map(family_of, stated.tokens))
+    return kept
+
+
 def _operator(between: bytes) -> str | None:
     """The operator that connects two notices, if nothing else of weight stands between them."""
-    words = _OR_LATER.sub("", b" ".join(_WORD.findall(between)).decode()).replace("and or", "or")
+    words = _OR_LATER.sub("", _plain_words(_ASIDE.sub(b" ", between))).replace("and or", "or")
     telling = [word.upper() for word in words.split() if word not in FILLERS]
     return telling[0] if len(telling) == 1 and telling[0] in PRECEDENCE else None
 
 
+def _plain_words(content: bytes) -> str:
+    return b" ".join(_WORD.findall(content)).decode("latin-1")
+
+
 def _tag_tokens(content: bytes, position: int) -> tuple[list[str], int]:
     """The tokens after a tag, up to the end of its line or the start of prose, and their end."""
     if not (colon := _TAG_COLON.match(content, position)):
