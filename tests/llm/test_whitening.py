@@ -4,10 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from zonelab.llm import queries
 from zonelab.llm.lanczos import Bidiagonalisation, leading_directions
 from zonelab.llm.passes import Passes
+from zonelab.llm.vector_grid import exact_sums, on_grid, scaled_deviation
 from zonelab.llm.whitening import fit_whitening, whiten
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -108,6 +110,42 @@ def test_copies_are_fitted_once_and_a_deviation_beyond_64_bits_is_null(spark, fr
     assert [row.whitened for row in found] == pytest.approx(1.5**0.5 * np.array([-1, 0, 1, 1]))
 
 
+def test_blocks_of_any_type_lose_no_entry(frame, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    rows = [[-128, 127], [127, 127], [128, 0], [-32768, 5], [32768, 1], [0.5, 9], [0.1, 3e4]]
+    model = fit_whitening(frame(VECTORS, enumerate(rows)).coalesce(1), 2)
+    variances = np.linalg.eigvalsh(np.cov(np.transpose(rows), bias=True))[::-1]
+    assert model.mean == pytest.approx(np.mean(rows, axis=0), rel=1e-12)
+    assert model.deviations**2 == pytest.approx(variances, rel=1e-12)
+
+
+def test_the_grid_rounds_down_and_refuses_entries_beyond_64_bits(frame):
+    snapped = on_grid(F.col("embedding"), 256)
+    found = frame(VECTORS, enumerate([[-0.0, -1e-9, 0.999], *UNUSABLE])).select(snapped).collect()
+    assert [row[0] for row in found] == [[0, -1, 255], *[[]] * 5, [256, 512]]
+    with pytest.raises(Exception, match="beyond 64 bits"):
+        frame(VECTORS, [(1, [2.0**55])]).select(snapped).collect()
+
+
+@pytest.mark.parametrize(
+    "entries",
+    [
+        [0, math.isqrt(2**63)],
+        [0, math.isqrt(2**63) + 1],
+        [0, 2**32],
+        [2**63 - 1, 2**63 - 2, 2**63 - 7],
+        [*[2**63 - 1] * 3, 1 - 2**63],
+    ],
+)
+def test_sums_and_deviations_are_exact_up_to_the_edge_of_64_bits(frame, entries):
+    grid = frame("x array<long>", [*(([x],) for x in entries), ([],), (None,), ([1, 2],)])
+    n, sums = len(entries), exact_sums(grid, "x", 1)
+    assert sums == [sum(entries)]
+    true = [(n * x - sums[0]) ** 2 for x in entries]
+    found = [row[0] for row in grid.select(scaled_deviation(F.col("x"), n, sums)).collect()]
+    assert found == [value if value < 2**63 else None for value in true] + [None] * 3
+
+
 def test_variances_that_overflow_are_refused(frame):
     with pytest.raises(ValueError, match="beyond double precision"):
         fit_whitening(frame(VECTORS, [(1, [1e200]), (2, [0])]), 1)

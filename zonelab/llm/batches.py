@@ -1,4 +1,4 @@
-"""Arrow batches inside a task: cutting them by bytes or by group, and finding spans of texts."""
+"""Arrow batches inside a task: their texts and vectors, and cutting them by bytes or by group."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -65,6 +65,27 @@ class Texts:
         return encoded.dictionary, encoded.indices.to_numpy()
 
 
+class Vectors:
+    """A batch of vectors as their ``lengths`` and one run of ``entries``.
+
+    A vector that is null, or has a null or non-finite entry, counts as an empty one.
+    """
+
+    def __init__(self, lists: pa.Array, entry_type: pa.DataType = pa.float64()):
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        entries = lists.flatten().cast(entry_type, safe=False).to_numpy(zero_copy_only=False)
+        sound, flaws = np.ones(len(lists), bool), np.flatnonzero(~np.isfinite(entries))
+        sound[bounds_of(lengths).searchsorted(flaws, "right") - 1] = False
+        self.lengths = lengths * sound
+        self.entries = entries[np.repeat(sound, lengths)] if len(flaws) else entries
+
+    def of_length(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which vectors have a length and are not empty, and those as the rows of a matrix."""
+        chosen = (self.lengths == length) & (length > 0)
+        entries = self.entries if chosen.all() else self.entries[np.repeat(chosen, self.lengths)]
+        return chosen, entries.reshape(chosen.sum(), length)
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """For each item, the number of the stretch between two bounds that it lies in."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

@@ -3,8 +3,6 @@
 A folder holds ``documents``, ``labels``, ``pages`` and ``embeddings``, each as ``<name>.parquet``.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,8 @@ from zonelab.llm.simhash import near_duplicate_groups
 from zonelab.llm.token_counts import count_tokens
 from zonelab.llm.tokenizing import tokenizer_path
 from zonelab.llm.toxicity import score_toxicity, train_toxicity
-from zonelab.llm.whitening import fit_whitening, is_finite, whiten
+from zonelab.llm.vector_grid import exact_sums, on_grid, scaled_deviation
+from zonelab.llm.whitening import fit_whitening, whiten
 from zonelab.runtime import cached
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -188,18 +187,14 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     if that is beyond 64 bits. Vectors that cannot be whitened have no rows, and an entry too large
     for the grid is an error.
     """
-
-    def on_grid(entry: Column) -> Column:
-        steps = WHITENING_STEPS * entry.cast("double")
-        too_large = F.raise_error("An embedding has an entry that is beyond 64 bits on the grid")
-        return F.when(F.abs(steps) < 2.0**63, F.floor(steps)).otherwise(too_large)
-
-    usable = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
-    grid = usable.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
+    embedding = F.col("embedding")
+    grid = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", on_grid(embedding, WHITENING_STEPS).alias("embedding")
+    )
     with cached(grid.select("embedding").distinct()) as different:
         model = fit_whitening(different, WHITENED_COMPONENTS)
-        fitted = different.where(F.size("embedding") == len(model.mean))
-        deviation = _scaled_deviation(fitted, model.rows)
+        sums = exact_sums(different, "embedding", len(model.mean))
+    deviation = scaled_deviation(embedding, model.rows, sums)
     return (
         whiten(grid.withColumn("deviation", deviation), model)
         .select("vec_id", "deviation", F.posexplode_outer("whitened"))
@@ -216,23 +211,6 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scaled_deviation(fitted: DataFrame, n: int) -> Column:
-    """The sum of ``(n * x - s) ** 2`` over an ``embedding``, where the ``n`` rows sum to ``s``."""
-    entries = fitted.select(F.posexplode("embedding"))
-    sums = entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28)")))
-    # A sum may be beyond 64 bits, but its quotient and remainder by n are not.
-    means = [dict(zip(("whole", "rest"), divmod(int(s), n))) for _, s in sorted(sums.collect())]
-    offsets = F.zip_with(
-        "embedding",
-        F.from_json(F.lit(json.dumps(means)), "array<struct<whole: long, rest: long>>"),
-        lambda x, mean: F.try_subtract(
-            F.try_multiply(F.try_subtract(x, mean["whole"]), F.lit(n)), mean["rest"]
-        ),
-    )
-    zero = F.lit(0).cast("long")
-    return F.aggregate(offsets, zero, lambda total, d: F.try_add(total, F.try_multiply(d, d)))
-
-
 def _held_out_of_quality() -> Column:
     return _in_fold(1, of=3)
 

@@ -10,16 +10,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelab.llm.batches import bounds_of
+from zonelab.llm.batches import Vectors, bounds_of
 from zonelab.llm.lanczos import leading_directions
 from zonelab.llm.passes import Passes
 from zonelab.runtime import cached, materialize
 
-# Rows are stored as matrices of about this many entries, which a pass reads without converting.
-BLOCK_ENTRIES = 1 << 18
+# Rows are stored as matrices of about this many entries, which fit a CPU's cache once centred.
+BLOCK_ENTRIES = 1 << 15
+
+# A block takes the first of these types that holds it exactly, so that a pass moves few bytes.
+ENTRY_TYPES = (np.int8, np.int16, np.float32, np.float64)
 
 # Smaller partitions are merged, or else starting their tasks would be most of every pass.
 TASK_BYTES = 8 << 20
@@ -55,12 +58,6 @@ class Whitening(NamedTuple):
         return (vectors - self.mean) @ self.components.T / self.deviations
 
 
-def is_finite(vector: Column) -> Column:
-    """Whether a vector is there, and has neither null nor infinite entries nor any NaN."""
-    finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-    return finite.eqNullSafe(True)
-
-
 def fit_whitening(
     vectors: DataFrame, components: int, vector_column: str = "embedding", seed: int = 42
 ) -> Whitening:
@@ -74,9 +71,7 @@ def fit_whitening(
     """
     if components < 1:
         raise ValueError("Whitening needs at least one component")
-    vector = F.col(vector_column)
-    usable = vectors.where(is_finite(vector) & (F.size(vector) > 0))
-    stored = materialize(usable.select(vector.cast("array<double>")).mapInArrow(_pack, _BLOCKS))
+    stored = materialize(vectors.select(vector_column).mapInArrow(_pack, _BLOCKS))
     size = F.sum("rows").alias("rows"), F.sum(F.octet_length("entries")).alias("bytes")
     commonest = stored.groupBy("length").agg(*size).selectExpr("max((rows, length, bytes))")
     rows, length, stored_bytes = commonest.first()[0] or (0, 0, 0)
@@ -101,15 +96,11 @@ def whiten(
     """
 
     def project(lists: pa.Array) -> pa.Array:
-        given = lists.is_valid().to_numpy(zero_copy_only=False)
-        matrix = lists.flatten().to_numpy().reshape(given.sum(), len(model.mean))
+        given, matrix = Vectors(lists).of_length(len(model.mean))
         bounds = bounds_of(given * len(model.deviations))
         return pa.ListArray.from_arrays(bounds, model.apply(matrix).ravel(), mask=pa.array(~given))
 
-    vector = F.col(vector_column)
-    fits = is_finite(vector) & (F.size(vector) == len(model.mean)) & (F.size(vector) > 0)
-    whitened = F.arrow_udf(project, "array<double>")(F.when(fits, vector.cast("array<double>")))
-    return vectors.withColumn(output_column, whitened)
+    return vectors.withColumn(output_column, F.arrow_udf(project, "array<double>")(vector_column))
 
 
 def _fit(blocks: Passes, rows: int, length: int, wanted: int, seed: int) -> Whitening:
@@ -117,7 +108,7 @@ def _fit(blocks: Passes, rows: int, length: int, wanted: int, seed: int) -> Whit
         return blocks.total(lambda batch: sum(map(measure, _unpack(batch)), np.zeros(size)), size)
 
     # The offsets from a first mean correct its rounding, so equal rows have no variance at all.
-    rough = total(lambda block: block.sum(axis=0), length) / rows
+    rough = total(lambda block: block.sum(axis=0, dtype=float), length) / rows
     mean = rough + total(lambda block: (block - rough).sum(axis=0), length) / rows
     (squared_norm,) = total(lambda block: np.square(block - mean).sum(), 1)
     if not np.isfinite(squared_norm):
@@ -149,22 +140,22 @@ def _fit(blocks: Passes, rows: int, length: int, wanted: int, seed: int) -> Whit
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors of equal length as blocks, in single precision where that loses nothing."""
+    """The vectors that can take part, as blocks of equal length."""
     fields = dict(length=pa.int32(), rows=pa.int32(), dtype=pa.string(), entries=pa.binary())
     for batch in batches:
-        lengths = batch[0].value_lengths().to_numpy()
-        for length in np.unique(lengths).tolist():
-            matrix = batch[0].filter(lengths == length).flatten().to_numpy().reshape(-1, length)
-            height = max(BLOCK_ENTRIES // length, 1)
-            for block in np.split(matrix, range(height, len(matrix), height)):
-                with np.errstate(over="ignore"):
-                    narrow = block.astype(np.float32)
-                block = narrow if np.array_equal(narrow, block) else block
-                columns = [[length], [len(block)], [block.dtype.str], [block.tobytes()]]
-                yield pa.record_batch(columns, schema=pa.schema(fields))
+        vectors = Vectors(batch[0])
+        for length in np.setdiff1d(vectors.lengths, 0).tolist():
+            (_, matrix), height = vectors.of_length(length), max(BLOCK_ENTRIES // length, 1)
+            blocks = map(_narrowest, np.split(matrix, range(height, len(matrix), height)))
+            columns = zip(*((length, len(b), b.dtype.str, b.tobytes()) for b in blocks))
+            yield pa.record_batch(list(columns), schema=pa.schema(fields))
+
+
+def _narrowest(block: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore", invalid="ignore"):
+        return next(cast for cast in map(block.astype, ENTRY_TYPES) if np.array_equal(cast, block))
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for length, _, dtype, entries in zip(*batch.columns):
-        block = np.frombuffer(entries.as_buffer(), dtype.as_py())
-        yield block.astype(np.float64, copy=False).reshape(-1, length.as_py())
+        yield np.frombuffer(entries.as_buffer(), dtype.as_py()).reshape(-1, length.as_py())
