@@ -95,7 +95,7 @@ def test_neighbours_have_high_recall_and_exact_scores(frame, length, offset):
         assert row.score == pytest.approx(cosines[row.query_id // 25, row.vec_id], abs=1e-13)
 
 
-def test_the_sample_embeddings_have_their_true_neighbours(spark, sample_dir):
+def test_the_sample_embeddings_have_their_true_neighbours(spark, sample_dir, either_join):
     rows = sorted(queries.read_table(spark, sample_dir, "embeddings").collect())
     vectors = np.array([row.embedding for row in rows])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

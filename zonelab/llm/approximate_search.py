@@ -40,6 +40,7 @@ from zonelab.llm.vector_tiles import (
     usable_vectors,
 )
 from zonelab.runtime import materialize, materialize_measuring
+from zonelab.settings import BROADCAST_BYTES
 
 # The bar is set by this many times as many of the best estimates as there are neighbours to find.
 SHORTLIST_FACTOR = 4
@@ -169,10 +170,14 @@ def _request_table(
 def _rerank(
     blocks: Side, vectors: DataFrame, longest: int, k: int, tiling: Tiling, requests: DataFrame
 ) -> DataFrame:
-    """Fetch each requested vector to the block that wants it, and list the best exact cosines."""
+    """Fetch each requested vector to the block that wants it, and list the best exact cosines.
+
+    Requests within the broadcast limit go to the vectors, so that no other vector is shuffled.
+    """
     size = f"sum(8L * ({longest + 4} + nvl(array_size(askers), 0)))"
     requests, seen = materialize_measuring(requests, bytes=size)
-    fetched = requests.join(vectors.drop("shard").hint("merge"), "id")
+    are_few = (seen["bytes"] or 0) <= BROADCAST_BYTES.value(vectors.sparkSession)
+    fetched = vectors.drop("shard").join(requests.hint("broadcast" if are_few else "merge"), "id")
     shards = max(math.ceil(tiling.parts(seen["bytes"]) / blocks.parts), 1)
     wanted = Side(fetched.selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard"), shards)
 
