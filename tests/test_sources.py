@@ -124,6 +124,16 @@ def test_values_that_do_not_convert_are_counted(spark, tmp_path, out):
     assert status.collect() == [(f"file://{tmp_path}/a+b.parquet", "loaded", 4, 3, 2, None)]
 
 
+@pytest.mark.parametrize("skipped", [0, 2])
+def test_files_of_alternating_types_load_once_each(spark, tmp_path, out, monkeypatch, skipped):
+    monkeypatch.setattr(deliveries, "MAX_SKIPPED_FILES", skipped)
+    for n, kind in enumerate([pa.int32(), pa.int64(), pa.float64(), pa.string()] * 3):
+        pq.write_table(pa.table({"zone": pa.array([n, n]).cast(kind)}), tmp_path / f"{n:x}.parquet")
+    loaded, status = load_deliveries(spark, str(tmp_path), "zone long", out, "alternating")
+    assert Counter(row.zone for row in loaded.collect()) == dict.fromkeys(range(12), 2)
+    assert [(row.status, row.rows) for row in status.collect()] == [("loaded", 2)] * 12
+
+
 def test_no_row_of_a_torn_file_ever_reaches_the_table(spark, inbox, out, monkeypatch):
     feed, table, saved = inbox / "fhvhv_2019", "fhvhv_2019_later", []
     town.write_file(feed / "torn.parquet", table, town.tables()[table], row_group_size=50)

@@ -25,8 +25,11 @@ log = logging.getLogger(__name__)
 # Each set of column types is a scan of its own. A folder with more than this is not one feed.
 MAX_TYPE_SETS = 1000
 
-# Paths are joined by their hashes, of which those of millions of files can still be broadcast.
-_FILE_KEY, _FILE_KEY_BYTES = "xxhash64(file_path) AS file_key", 64
+# The most files of other types that a scan is told to leave unopened. Results do not depend on it.
+MAX_SKIPPED_FILES = 10_000
+
+# Files are joined by their keys, of which those of millions can still be broadcast.
+_FILE_KEY_BYTES = 64
 
 
 def load_deliveries(
@@ -56,7 +59,8 @@ def load_deliveries(
     footers = (
         read_footers(spark, source)
         .selectExpr("*", "replace(uri, ':///', ':/') AS file_path")
-        .selectExpr("*", _FILE_KEY, "xxhash64(column_types) AS type_set")
+        .selectExpr("*", "xxhash64(column_types) AS type_set")
+        .select("*", _file_key(F.col("type_set")))
     )
     rows, unusable = _scan_type_sets(footers.where("error IS NULL"), source, schema, required)
     values = StructType.fromDDL(schema).names
@@ -94,6 +98,11 @@ def load_deliveries(
     return loaded, save_folder(status, status_path)
 
 
+def _file_key(type_set: Column) -> Column:
+    """A hash of path and types, so what a scan reads from a file of other types matches no file."""
+    return F.xxhash64("file_path", type_set).alias("file_key")
+
+
 def _scan_type_sets(
     files: DataFrame, source: str, schema: str, required: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -109,8 +118,8 @@ def _scan_type_sets(
         try:
             usable = _usable_types(json.loads(type_set.column_types), schema, required)
             rows = _scan(spark, source, usable)
-            rows = rows.where(_has_types(files, type_set)) if len(type_sets) > 1 else rows
-            scans.append(_converted(rows, schema))
+            rows = rows.where(_may_have_types(files, type_set)) if len(type_sets) > 1 else rows
+            scans.append(_converted(rows, schema, type_set.type_set))
         except ValueError as error:
             unusable.append({"type_set": type_set.type_set, "type_error": str(error)})
     nothing = literal_frame(spark, [], f"{schema}, file_key long, unconverted int")
@@ -133,15 +142,16 @@ def _usable_types(types: dict[str, str], schema: str, required: Sequence[str]) -
     return usable
 
 
-def _has_types(files: DataFrame, type_set: Row) -> Column:
-    """A test of ``file_path`` by which a scan leaves the files of other types unopened.
+def _may_have_types(files: DataFrame, type_set: Row) -> Column:
+    """A test of ``file_path`` by which a scan leaves files of other types unopened.
 
     Types drift with time and files are mostly named by it, so the range from the set's ``first``
-    path to its ``last`` is mostly enough. Any other file within that range is ruled out by a hash.
+    path to its ``last`` is mostly enough. The largest other files in it are ruled out by hashes.
     """
     in_range = F.col("file_path").between(type_set.first, type_set.last)
     others = files.where(in_range & (F.col("type_set") != type_set.type_set))
-    hashes = ", ".join(map(str, others.select("file_key").toArrow()[0].to_pylist()))
+    largest = others.orderBy(F.desc("rows")).limit(MAX_SKIPPED_FILES)
+    hashes = ", ".join(str(row[0]) for row in largest.select(F.xxhash64("file_path")).collect())
     return in_range & F.expr(f"xxhash64(file_path) NOT IN ({hashes})" if hashes else "true")
 
 
@@ -158,13 +168,13 @@ def _scan(spark: SparkSession, source: str, types: dict[str, str]) -> DataFrame:
     return rows.withColumns(times | {"file_path": F.col("_metadata.file_path")})
 
 
-def _converted(rows: DataFrame, schema: str) -> DataFrame:
+def _converted(rows: DataFrame, schema: str, type_set: int) -> DataFrame:
     """The rows under the schema, with their file and their number of ``unconverted`` values."""
     converted = conversions(rows, schema)
     try:
         return rows.select(
             *(conversion.value.alias(name) for name, conversion in converted.items()),
-            F.expr(_FILE_KEY),
+            _file_key(F.lit(type_set).cast("long")),
             sum(c.fails.cast("int") for c in converted.values()).alias("unconverted"),
         )
     except AnalysisException as impossible_cast:
