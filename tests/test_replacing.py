@@ -90,6 +90,20 @@ def test_a_table_can_be_rebuilt_from_itself_and_change_its_columns(spark, name,
     assert spark.table(name).collect() == []
 
 
+def test_a_table_gains_columns_without_ever_losing_its_name(spark, name, out, monkeypatch):
+    save_table(spark.range(2), out, name)
+    run, seen = spark.sql, []
+
+    def run_and_read(statement: str) -> DataFrame:
+        result = run(statement)
+        seen.append(sorted(spark.table(name).collect()))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    save_table(spark.range(7, 8).selectExpr("id", "array(id) AS `airport fee`"), out, name)
+    assert seen == [[(0,), (1,)], [(0, None), (1, None)], [(7, [7])]]
+
+
 def test_an_earlier_version_can_be_restored_until_its_owner_deletes_it(spark, name, tmp_path):
     out = str(tmp_path / "it's 100% ours")
     for size in (1, 2, 3):

@@ -29,8 +29,8 @@ def save_table(
 
     The rows go to a new version of ``<folder>/<name>``, and the name is then switched to it. Until
     then it gives all its old rows, which the frame may itself read. It also keeps them if the write
-    fails, or has other than the ``expected_rows``. Only if the columns change is the name missing
-    for a moment, as Spark's catalog cannot change them and the location in one step.
+    fails, or has other than the ``expected_rows``. New columns may follow the old ones. Only if
+    they change otherwise is the name missing for a moment, as Spark's catalog cannot alter them.
     """
     spark = frame.sparkSession
     with _TABLE_LOCKS.setdefault(name, Lock()):
@@ -60,7 +60,9 @@ def attach_table(spark: SparkSession, folder: str, name: str) -> DataFrame | Non
         schema = StructType.fromJson(version.note["schema"])
         # The catalog would take a relative path to lie in its warehouse.
         location = Folder(spark, version.path).absolute
-        if _is_registered(spark, name, schema):
+        if (added := _added_columns(spark, name, schema)) is not None:
+            if added:
+                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
             spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
         else:
             _refuse_foreign_table(spark, name)
@@ -119,13 +121,17 @@ def replace_partitions(frame: DataFrame, path: str, column: str, values: Iterabl
         frame.drop(column).limit(0).write.parquet(f"{path}/{column}={value}", mode="overwrite")
 
 
-def _is_registered(spark: SparkSession, name: str, schema: StructType) -> bool:
-    """Whether the catalog has a table of this library with these columns. Its files may be gone."""
+def _added_columns(spark: SparkSession, name: str, schema: StructType) -> StructType | None:
+    """What a schema appends to the catalog's table of this library, whose files may be gone.
+
+    The result is ``None`` if there is no such table, or the schema does not begin with its columns.
+    """
     catalog = spark.catalog
     if not catalog.tableExists(name) or catalog.getTable(name).description != TABLE_COMMENT:
-        return False
-    columns = [row[:2] for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
-    return columns == [(field.name, field.dataType.simpleString()) for field in schema]
+        return None
+    present = [row[:2] for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+    wanted = [(field.name, field.dataType.simpleString()) for field in schema]
+    return schema[len(present) :] if wanted[: len(present)] == present else None
 
 
 def _refuse_foreign_table(spark: SparkSession, name: str) -> None:
