@@ -67,8 +67,37 @@ NOTICES = [
     ("SPDX-License-Identifier: 0BSD AND Python-2.0", "0bsd AND python-2.0", "permissive"),
     ("Written for Python 2.0", None, None),
     ("Submit licenses to the Apache helicopter, cc Byron", None, None),
+    ("Name: kettle\nLicense: MIT\nVersion: 2", "mit", "permissive"),
+    ('{"license": "(GPL-3.0-only OR MIT)", "main": "a.js"}', "(gpl-3.0-only OR mit)", "permissive"),
+    ("license = 'ISC AND LicenseRef-Own'", "isc AND licenseref-own", "unknown"),
+    ("License-Expression: PSF-2.0 AND 0BSD", "python-2.0 AND 0bsd", "permissive"),
+    ("License: GPL-2+ or Artistic", "gpl-2.0+ OR artistic", "weak_copyleft"),
+    ("/* Licence: LGPLv2.1 and Expat */", "lgpl-2.1 AND mit", "weak_copyleft"),
+    ("License: MIT-0 OR CC0-1.0", "mit-0 OR cc0-1.0", "public_domain"),
+    ("License: MIT License or GPLv2", "mit OR gpl-2.0", "permissive"),
+    ("License: BSD-3", "bsd-3-clause", "permissive"),
+    ("Driving license: required", None, None),
+    ("License: mit dem Kauf erworben", None, None),
+    ("Licensed under MIT.", "mit", "permissive"),
+    ("An MIT-licensed tool", "mit", "permissive"),
+    ("Released under the GPL or the MIT license", "gpl OR mit", "permissive"),
+    ("Released under the GPL, version 2", "gpl-2.0", "copyleft"),
+    ("It is not released under the GPL.", None, None),
+    ("Previously distributed under the GNU GPL, now under the ISC license", "isc", "permissive"),
+    (
+        "under the terms of the GNU Library General Public License as published by the Free "
+        "Software Foundation; either version 2 of the License, or (at your option) any later "
+        "version. Under the GNU Library General Public License, you may link to it.",
+        "lgpl-2.0",
+        "weak_copyleft",
+    ),
 ]
 
+# A made-up abridgement of a licence's full text, in which it cites another.
+LESSER_TITLE = "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999\n\n Copyright (C)"
+CITATION = "You may opt to apply the terms of the ordinary GNU General Public License."
+LESSER_TEXT = f"{LESSER_TITLE}\n{CITATION}\nEND OF TERMS AND CONDITIONS\n"
+
 
 def words_of(text: str | None) -> list[str]:
     lowered = re.sub("[A-Z]+", lambda match: match[0].lower(), text or "")
@@ -128,14 +157,34 @@ def test_notices_and_tags_give_their_expression_and_terms(frame):
     docs = frame(DOCS, enumerate(text for text, _, _ in NOTICES))
     found = sorted(scan_licenses(docs, strictest=Terms.PERMISSIVE).collect())
     assert [(row.text, row.license_expression, row.license_terms) for row in found] == NOTICES
-    allowed = [terms and terms == "permissive" for _, _, terms in NOTICES]
+    allowed = [terms and terms in ("public_domain", "permissive") for _, _, terms in NOTICES]
     assert [row.license_allowed for row in found] == allowed
 
 
+def test_a_full_text_hides_just_the_licences_that_it_cites(frame):
+    cases = [
+        (LESSER_TEXT, "lgpl-2.1"),
+        (f"{LESSER_TEXT} The tools are under the GNU GPL.", "lgpl-2.1 AND gpl"),
+        (f"{LESSER_TEXT} Images: CC BY-NC. {LESSER_TEXT}", "lgpl-2.1 AND cc-by-nc"),
+        (f"{LESSER_TITLE} Images: CC BY-NC. {LESSER_TEXT}", "lgpl-2.1 AND cc-by-nc"),
+        (f"{LESSER_TITLE} {CITATION}", "lgpl-2.1 AND gpl"),
+        (f"License: MIT OR LGPL-2.1\n{LESSER_TEXT}", "mit OR lgpl-2.1"),
+    ]
+    found = sorted(scan_licenses(frame(DOCS, enumerate(text for text, _ in cases))).collect())
+    assert [(row.text, row.license_expression) for row in found] == cases
+
+
+def test_a_long_run_of_field_names_is_read_once(frame):
+    texts = ["license:" * 100_000, "license:a or " * 50_000]
+    found = scan_licenses(frame(DOCS, enumerate(texts))).collect()
+    assert [row.licenses for row in found] == [[], []]
+
+
 def test_any_tangle_of_tags_and_notices_gives_a_sound_expression(frame):
     chance = random.Random(4)
     parts = ["SPDX-License-Identifier:", "MIT", "MIT License", "GPLv2", "Classpath exception", "\n"]
     parts += ["(", ")", "AND", "or", "with", "all rights reserved", "é"]
+    parts += ["License:", "licensed under", "GPL", LESSER_TITLE, "End of terms and conditions"]
     texts = [" ".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(5000)]
     for row in scan_licenses(frame(DOCS, enumerate(texts))).dropna().collect():
         postfix = to_postfix(re.findall(r"[()]|[^() ]+", row.license_expression))

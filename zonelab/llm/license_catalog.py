@@ -6,6 +6,7 @@ no version.
 
 import re
 from enum import IntEnum
+from itertools import product
 
 
 class Terms(IntEnum):
@@ -24,6 +25,9 @@ class Terms(IntEnum):
 # The tag that a licence expression follows.
 TAG, TAG_PHRASE = "spdx", "spdx license identifier"
 
+# The names of the field in which package manifests give such an expression.
+FIELD, FIELD_PHRASES = "field", ["licence", "license", "license expression"]
+
 RESERVED = "all-rights-reserved"
 
 # Each family of licences: its terms, its published versions, and its names in notices.
@@ -44,7 +48,11 @@ FAMILIES = {
     "gfdl": (Terms.COPYLEFT, ["1.2", "1.3"], ["gnu free documentation license"]),
     "gpl": (Terms.COPYLEFT, ["1.0", "2.0", "3.0"], ["gnu general public license", "gnu gpl"]),
     "isc": (Terms.PERMISSIVE, [], ["isc license"]),
-    "lgpl": (Terms.WEAK_COPYLEFT, ["2.1", "3.0"], ["gnu lesser general public license"]),
+    "lgpl": (
+        Terms.WEAK_COPYLEFT,
+        ["2.0", "2.1", "3.0"],
+        ["gnu lesser general public license", "gnu library general public license", "gnu lgpl"],
+    ),
     "mit": (Terms.PERMISSIVE, [], ["mit license", "permission is hereby granted free of charge"]),
     "mit-0": (Terms.PUBLIC_DOMAIN, [], ["mit no attribution"]),
     "mpl": (Terms.WEAK_COPYLEFT, ["1.1", "2.0"], ["mozilla public license"]),
@@ -91,6 +99,56 @@ ADDRESSES = {
     **{label: f"creativecommons.org/licenses/{label.removeprefix('cc-')}" for label in COMMONS},
 }
 
+# Further wordings by which a family is known, mostly from its own text.
+WORDINGS = {
+    "artistic": ["artistic license preamble"],
+    "isc": ["and/or distribute this software for any purpose with or without fee"],
+    "zlib": ["altered source versions must be plainly marked as such"],
+}
+
+# Other identifiers that manifests use for a family.
+ALIASES = {"bsd-2": "bsd-2-clause", "bsd-3": "bsd-3-clause", "expat": "mit", "psf": "python"}
+
+# Grants that give a family by its bare label, which alone could be any word.
+SHORT_GRANTS = {
+    f"{verb} under {article}{family}": family
+    for verb, article, family in product(
+        ("distributed", "licenced", "licensed", "released"),
+        ("", "the "),
+        ("agpl", "apache", "bsd", "gpl", "isc", "lgpl", "mit", "mpl"),
+    )
+}
+
+# The full texts that cite other licences: their first words, their label, and their last words.
+GNU_END = "end of terms and conditions"
+GFDL_END = "to permit their use in free software"
+FULL_TEXTS = {
+    "gnu affero general public license version 3 19 november 2007 copyright": ("agpl-3.0", GNU_END),
+    "gnu free documentation license version 1 2 november 2002 copyright": ("gfdl-1.2", GFDL_END),
+    "gnu free documentation license version 1 3 3 november 2008 copyright": ("gfdl-1.3", GFDL_END),
+    "gnu general public license version 2 june 1991 copyright": ("gpl-2.0", GNU_END),
+    "gnu general public license version 3 29 june 2007 copyright": ("gpl-3.0", GNU_END),
+    "gnu library general public license version 2 june 1991 copyright": ("lgpl-2.0", GNU_END),
+    "gnu lesser general public license version 2 1 february 1999 copyright": ("lgpl-2.1", GNU_END),
+    "gnu lesser general public license version 3 29 june 2007 copyright": (
+        "lgpl-3.0",
+        "to choose that version for the library",
+    ),
+    "mozilla public license version 2 0 1 definitions": (
+        "mpl-2.0",
+        "exhibit a source code form license notice",
+    ),
+    "history of the software python was created": ("python", "accessing or otherwise using python"),
+}
+
+# Phrases that state nothing: those last words, and a piece of advice that follows the GPL's.
+SILENT = "silent"
+SILENT_PHRASES = [
+    *(last_words for _, last_words in FULL_TEXTS.values()),
+    "gnu lesser general public license instead of this license",
+    "gnu library general public license instead of this license",
+]
+
 # Exceptions that let other work link to copyleft work, and their names in notices.
 LINKING_EXCEPTIONS = {
     "classpath-exception-2.0": "classpath exception",
@@ -100,6 +158,7 @@ LINKING_EXCEPTIONS = {
 }
 
 _VERSION = re.compile(r"(-\d+\.\d+)?(-only|-or-later|\+)?$")
+_LOOSE_IDENTIFIER = re.compile(r"(.+?)(?:(?:-v?|v)(\d+)(\.\d+)?)?(-only|-or-later|\+)?")
 
 
 def family_of(label: str) -> str:
@@ -113,18 +172,34 @@ def terms_of(label: str) -> Terms:
     return family[0] if family else Terms.UNKNOWN
 
 
+def label_of(identifier: str) -> str:
+    """The label for a loose spelling such as ``gplv2+`` or ``expat``. Others stay as they are."""
+    if identifier in ALIASES or family_of(identifier) in FAMILIES:
+        return ALIASES.get(identifier, identifier)
+    name, major, minor, suffix = _LOOSE_IDENTIFIER.fullmatch(identifier).groups("")
+    family, version = ALIASES.get(name, name), major and f"-{major}{minor or '.0'}"
+    return family + version + suffix if family in FAMILIES else identifier
+
+
 def notice_phrases() -> dict[str, str]:
     """The label of every known phrase: each name of a family, alone and with each version."""
-    phrases = {TAG_PHRASE: TAG}
+    phrases = {TAG_PHRASE: TAG, **SHORT_GRANTS}
+    phrases |= dict.fromkeys(FIELD_PHRASES, FIELD) | dict.fromkeys(SILENT_PHRASES, SILENT)
+    phrases |= {first_words: label for first_words, (label, _) in FULL_TEXTS.items()}
+    phrases |= {f"{family} licensed": family for family in SHORT_GRANTS.values()}
     for label, name in LINKING_EXCEPTIONS.items():
         phrases |= {label: label, name: label}
     for family, (_, versions, names) in FAMILIES.items():
         names = [*names, *(name.replace(" license", " licence") for name in names)]
         names += [ADDRESSES[family]] if family in ADDRESSES else []
-        phrases |= dict.fromkeys(names, family)
+        phrases |= dict.fromkeys([*names, *WORDINGS.get(family, [])], family)
+        joints = [" version ", " v", " v ", "v"]
+        if family.endswith("gpl"):
+            publisher = " as published by the free software foundation"
+            joints += [f"{publisher} version ", f"{publisher} either version "]
         for version in versions:
             numbers = (version, version.removesuffix(".0"))
-            endings = [f"{joint}{n}" for joint in (" version ", " v", " v ", "v") for n in numbers]
+            endings = [f"{joint}{n}" for joint in joints for n in numbers]
             endings.append(f" {version}")
             spellings = (name + ending for name in (family, *names) for ending in endings)
             phrases |= dict.fromkeys(spellings, f"{family}-{version}")

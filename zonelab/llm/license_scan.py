@@ -1,13 +1,14 @@
 """Finding the licences that texts state, and the terms that follow from them.
 
 One Aho-Corasick automaton finds every identifier tag and notice phrase in a single pass over the
-words of a batch, however many phrases there are. A tag is followed by an expression, and notices
-that "and", "or" or "with" connect make one. A text is bound by all the expressions that it states.
+words of a batch, however many phrases there are. A tag or a manifest's licence field is followed by
+an expression, and notices that "and", "or" or "with" connect make one. A text is bound by all the
+expressions that it states.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -20,12 +21,18 @@ from pyspark.sql.types import StructType
 from zonelab.llm.batches import WORD_BYTES, Texts, bounds_of, text_function
 from zonelab.llm.columns import whole_text, with_fields
 from zonelab.llm.license_catalog import (
+    FIELD,
+    FULL_TEXTS,
     LINKING_EXCEPTIONS,
     RESERVED,
+    SHORT_GRANTS,
+    SILENT,
     TAG,
     Terms,
     family_of,
+    label_of,
     notice_phrases,
+    terms_of,
 )
 from zonelab.llm.license_expressions import PRECEDENCE, SYNTAX, evaluate, to_postfix
 
@@ -46,7 +53,8 @@ GRANTING, GRANT_BYTES = re.compile(r"\b(under|terms|licen[cs]ed?|copyright)\b"),
 
 # The words before a notice that deny the licence, and those that make a choice of a later "and".
 DENYING = re.compile(
-    r"\b(not|never|no longer) ((available|covered|distributed|licen[cs]ed|published|released) )?"
+    r"\b(not|never|no longer|formerly|previously) "
+    r"((available|covered|distributed|licen[cs]ed|published|released) )?"
     r"(under|by)( the terms of)?( an?| the)?$"
 )
 OFFERING = re.compile(r"\b((dual|multi|tri) ?licen[cs]ed?|your choice of)\b")
@@ -61,6 +69,7 @@ _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _OR_LATER = re.compile(r"or (at your option )?(any )?later")
 _ASIDE, _OPEN_ASIDE = re.compile(rb"\([^()]*\)"), re.compile(rb"[\s,]*\([^()]*")
 _TAG_COLON = re.compile(rb"""["']?[ \t]*[:=][ \t]*["']?""")
+_FIELD_END = re.compile(rb"""[ \t.]*(["'\r\n]|\*/|-->|$)""")
 _TAG_TOKEN = re.compile(rb"[ \t]*([()]|[0-9a-z](?:[0-9a-z.:-]*[0-9a-z])?\+?)")
 
 
@@ -95,11 +104,11 @@ def scan_licenses(
       order of its first ``word``, which counts from zero;
     - ``licenses``: the sorted labels that the text states, where the longest phrase speaks for all
       that it overlaps. Reserving all rights only counts if no licence is stated. A licence that is
-      denied does not count, nor does merely naming one again;
+      denied does not count, nor one that the full text of another cites, nor naming one again;
     - ``license_expression`` and ``license_terms``: what it states as one expression, and the
       mildest ``Terms`` that meet it. A malformed tag is taken to impose every licence in it;
     - ``license_allowed``: whether those terms are at most the ``strictest`` acceptable;
-    - ``license_confidence``: 1 for a tag, less for a grant in words, and least for a mere name.
+    - ``license_confidence``: 1 for a tag or field, less for a grant in words, and least for a name.
 
     Texts of any length are read whole. One that states nothing, as a null or empty one, has empty
     lists, confidence 0 and otherwise nulls. Every row is scanned on its own, also if it is repeated
@@ -162,6 +171,9 @@ def _conclusion(content: bytes, mentions: Sequence[_Mention], strictest: Terms)
     if not statements:
         return [], None, None, None, 0.0
     parts = dict.fromkeys(tuple(stated.tokens) for stated in statements)
+    # A family says nothing more where one of its versions is imposed anyway.
+    implied = {(family_of(p[0]),) for p in parts if len(p) == 1 and family_of(p[0]) != p[0]}
+    parts = [part for part in parts if part not in implied]
     tokens = _all_of([("(", *p, ")") if "OR" in p and len(parts) > 1 else p for p in parts])
     terms = evaluate(to_postfix(tokens))
     return (
@@ -177,10 +189,17 @@ def _statements(content: bytes, mentions: Sequence[_Mention]) -> list[_Statement
     """The well-formed expressions that the leftmost longest mentions of a text make."""
     # ``notice`` is the tokens of the last statement, for as long as further notices can extend
     # them.
-    statements, notice, is_choice, position = [], [], False, 0
-    for mention in mentions:
+    statements, notice, is_choice, position, field_end = [], [], False, 0, 0
+    for mention in _with_true_spans(mentions):
         if mention.start < position:
             continue
+        if mention.label == FIELD:
+            if mention.start >= field_end:
+                tokens, field_end = _tag_tokens(content, mention.end)
+                if _FIELD_END.match(content, field_end) and _is_known_expression(tokens):
+                    notice, position = [], field_end
+                    statements.append(_Statement(tokens, TAGGED))
+            continue
         between, position = content[position : mention.start], mention.end
         operator = _operator(between) if notice else None
         is_echo = notice and family_of(mention.label) == family_of(notice[-1])
@@ -193,6 +212,12 @@ def _statements(content: bytes, mentions: Sequence[_Mention]) -> list[_Statement
                 statements.append(_Statement(tokens, TAGGED))
             elif labels := [[token] for token in tokens if token not in SYNTAX]:
                 statements.append(_Statement(_all_of(labels), NAMED))
+        elif mention.label == SILENT:
+            notice = []
+        elif mention.phrase in FULL_TEXTS:
+            # After other statements, a full text may be appended to a choice that they offer.
+            notice = []
+            statements.append(_Statement([mention.label], NAMED if statements else GRANTED))
         elif mention.label in LINKING_EXCEPTIONS:
             if operator == "WITH" and "WITH" not in notice[-2:]:
                 notice += [operator, mention.label]
@@ -206,6 +231,26 @@ def _statements(content: bytes, mentions: Sequence[_Mention]) -> list[_Statement
     return statements
 
 
+def _with_true_spans(mentions: Sequence[_Mention]) -> Iterator[_Mention]:
+    """Let a full text reach to its last words, and shrink a short grant to its label.
+
+    A full text that is cut off keeps its span, so it hides nothing that follows. A short grant
+    gives way to any phrase that begins with its label, and may tell the version.
+    """
+    marks = (m for m in mentions if m.phrase in FULL_TEXTS or m.label == SILENT)
+    ends = {
+        first: last.end
+        for first, last in pairwise(marks)
+        if FULL_TEXTS.get(first.phrase) == (first.label, last.phrase)
+    }
+    starts = {mention.start for mention in mentions}
+    for mention in mentions:
+        if mention.phrase not in SHORT_GRANTS:
+            yield mention._replace(end=ends[mention]) if mention in ends else mention
+        elif (start := mention.end - len(SHORT_GRANTS[mention.phrase])) not in starts:
+            yield mention._replace(start=start)
+
+
 def _without_echoes(statements: Sequence[_Statement]) -> list[_Statement]:
     """Naming a licence again, as in "see the GPL for details", takes no choice away."""
     kept, known = [], set()
@@ -234,7 +279,7 @@ def _tag_tokens(content: bytes, position: int) -> tuple[list[str], int]:
     tokens, position = [], colon.end()
     while match := _TAG_TOKEN.match(content, position):
         token = match[1].decode()
-        token = token.upper() if token.upper() in PRECEDENCE else token
+        token = token.upper() if token.upper() in PRECEDENCE else label_of(token)
         complete = tokens and (tokens[-1] == ")" or tokens[-1] not in SYNTAX)
         if complete and token != ")" and token not in PRECEDENCE:
             break
@@ -243,5 +288,10 @@ def _tag_tokens(content: bytes, position: int) -> tuple[list[str], int]:
     return tokens, position
 
 
+def _is_known_expression(tokens: Sequence[str]) -> bool:
+    """Prose has "license:" too, so a field must be well formed and have a known licence in it."""
+    return bool(to_postfix(tokens)) and any(terms_of(token) != Terms.UNKNOWN for token in tokens)
+
+
 def _all_of(parts: Sequence[Sequence[str]]) -> list[str]:
     return [token for part in parts for token in ("AND", *part)][1:]
