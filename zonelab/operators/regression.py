@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonelab.operators.demand import DEMAND_KEYS
 from zonelab.operators.quantiles import grouped_quantiles
 from zonelab.runtime import literal_frame, materialize, materialize_measuring
-from zonelab.sources.versions import replace_folder
+from zonelab.sources.versions import current_path, replace_folder
 from zonelab.vocabulary import SEED
 
 LABEL = "trip_count"
@@ -140,12 +140,12 @@ def save_model(model: PipelineModel, split: DataFrame, folder: str, name: str) -
 
 def load_model(folder: str, name: str) -> PipelineModel:
     """The model that was saved under a name."""
-    return PipelineModel.load(f"{folder}/models/{name}")
+    return PipelineModel.load(current_path(SparkSession.active(), f"{folder}/models/{name}"))
 
 
 def load_split(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The demand as it was when a saved model was trained. It never saw the ``is_eval`` rows."""
-    return spark.read.parquet(f"{folder}/models/{name}/split")
+    return spark.read.parquet(current_path(spark, f"{folder}/models/{name}") + "/split")
 
 
 def predict(model: PipelineModel | None, rows: DataFrame, name: str = "prediction") -> DataFrame:

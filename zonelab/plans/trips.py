@@ -19,6 +19,7 @@ from zonelab.runtime import output_folder
 from zonelab.sources.inputs import WithPublished, read_input, read_trip_layouts
 from zonelab.sources.schemas import LABELED_TRIPS
 from zonelab.sources.tables import save_folder, save_table
+from zonelab.sources.versions import current_path
 
 PREVIEW_ROWS = 200_000
 SCATTER_FRACTION, SCATTER_CAP = 0.001, 100_000
@@ -34,7 +35,7 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_labeled_trips(spark: SparkSession, trips_dir: str) -> DataFrame:
     """A Parquet folder of labeled trips, such as ``trips_with_period`` publishes."""
-    trips = spark.read.schema(LABELED_TRIPS).parquet(trips_dir)
+    trips = spark.read.schema(LABELED_TRIPS).parquet(current_path(spark, trips_dir))
     return trips.select(StructType.fromDDL(LABELED_TRIPS).names)
 
 

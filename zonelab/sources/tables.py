@@ -71,8 +71,13 @@ def attach_table(spark: SparkSession, folder: str, name: str) -> DataFrame | Non
         return spark.table(name)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a stored table, without the catalog. A plain Parquet folder also does."""
+def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The rows of a stored table, now or in a given version, without the catalog.
+
+    Without a version, a plain Parquet folder also does.
+    """
+    if version is not None:
+        return spark.read.parquet(Versions(spark, path).numbered(version).path)
     return spark.read.parquet(current_path(spark, path))
 
 
@@ -109,16 +114,19 @@ def replace_partitions(frame: DataFrame, path: str, column: str, values: Iterabl
     """Replace the partitions ``values`` of a Parquet folder and leave all others as they are.
 
     A listed partition for which the frame has no rows is emptied, so nothing outdated survives.
+    All are written before any is touched, and after a failure all have their old rows.
     """
-    values = set(values)
+    spark, values = frame.sparkSession, set(values)
     if not all(re.fullmatch(r"[\w-]+", value) for value in values):
         raise ValueError(f"Partitions must have plain names, unlike some of {sorted(values)}")
-    seen = Observation()
-    watched = frame.observe(seen, F.collect_set(column).alias("values"))
-    writer = watched.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
-    for value in values.difference(seen.get["values"]):
-        frame.drop(column).limit(0).write.parquet(f"{path}/{column}={value}", mode="overwrite")
+
+    def write(draft: str) -> None:
+        frame.write.parquet(draft, partitionBy=column)
+        listed = {f"{column}={value}" for value in values}
+        for partition in listed.difference(Folder(spark, draft).entries("")):
+            frame.drop(column).limit(0).write.parquet(f"{draft}/{partition}")
+
+    replace_folder(spark, path, write, keep_others=True)
 
 
 def _added_columns(spark: SparkSession, name: str, schema: StructType) -> StructType | None:

@@ -55,15 +55,22 @@ class Versions:
             note = write(f"{self._folder.path}/{name}")
         return self._commit(name, note)
 
-    def restore(self, number: int) -> Version:
-        """Make the files of an earlier version current again, under a new number."""
+    def numbered(self, number: int) -> Version:
+        """A version whose files must still be there."""
         if f"{number:010d}.json" not in self._commits():
             raise ValueError(f"{self._folder.path} has no version {number}")
-        earlier = self._read(f"{number:010d}.json")
-        name = earlier.path.removeprefix(f"{self._folder.path}/")
-        if not self._folder.exists(name):
-            raise FileNotFoundError(f"Version {number} has been deleted: {earlier.path}")
-        return self._commit(name, earlier.note)
+        version = self._read(f"{number:010d}.json")
+        if not self._folder.exists(self._name_of(version)):
+            raise FileNotFoundError(f"Version {number} has been deleted: {version.path}")
+        return version
+
+    def restore(self, number: int) -> Version:
+        """Make the files of an earlier version current again, under a new number."""
+        earlier = self.numbered(number)
+        return self._commit(self._name_of(earlier), earlier.note)
+
+    def _name_of(self, version: Version) -> str:
+        return version.path.removeprefix(f"{self._folder.path}/")
 
     def _commits(self) -> list[str]:
         return [name for name in self._folder.entries("_commits") if name.endswith(".json")]
@@ -86,28 +93,82 @@ class Versions:
 
 
 def current_path(spark: SparkSession, path: str) -> str:
-    """Where an output's files are: in its current version if it has any, or else at the path."""
+    """Where an output's files are: in its current version if it has any, or else at the path.
+
+    A plain folder that is between the two renames of its replacement is found as it was before.
+    """
+    if not Folder(spark, path).exists(""):
+        return _PlainFolder(spark, path).leaving_path() or path
     version = Versions(spark, path).current()
     return version.path if version else path
 
 
-def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+def replace_folder(
+    spark: SparkSession, path: str, write: Callable[[str], None], *, keep_others: bool = False
+) -> None:
     """Have ``write`` fill a folder beside ``path``, and only then put it in that place.
 
-    This is for outputs that other tools open by their plain path. The earlier folder moves to
-    ``_retired`` beside it. Between the two renames the path is missing, but it never holds a part
-    or a mixture, and if the write fails it is not touched at all.
+    This is for outputs that other tools open by their plain path. With ``keep_others``, just the
+    subfolders that were written are replaced. What they replace moves to ``_retired`` beside the
+    folder. If the write or a rename fails, all is left or put back as it was; if the run is killed
+    between two renames, the next one puts it back. There must be one writer at a time.
     """
-    above, slash, name = path.rstrip("/").rpartition("/")
-    parent = Folder(spark, above or slash or ".")
-    with parent.scratch() as draft:
-        write(f"{parent.path}/{draft}")
-        retired = f"{RETIRED_FOLDER}/{name}-{uuid.uuid4().hex}" if parent.exists(name) else None
-        if retired:
-            parent.move(name, retired, replace=False)
-        try:
-            parent.move(draft, name, replace=False)
-        finally:
-            if retired and not parent.exists(name):
-                parent.move(retired, name, replace=False)
+    folder = _PlainFolder(spark, path)
+    try:
+        with folder.parent.scratch() as draft:
+            write(f"{folder.parent.path}/{draft}")
+            folder.settle()
+            folder.switch(draft, keep_others)
+    finally:
+        folder.settle()
     spark.catalog.refreshByPath(path)
+
+
+class _PlainFolder:
+    """A folder that is replaced by several renames, under a note from which they can be undone.
+
+    The note says for each part, which is a subfolder or the whole, whether it was there before.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        above, slash, self._name = path.rstrip("/").rpartition("/")
+        self.parent = Folder(spark, above or slash or ".")
+        self._notes = f"{RETIRED_FOLDER}/{self._name}.switching"
+
+    def leaving_path(self) -> str | None:
+        """Where an unfinished switch has put the earlier files."""
+        switches = self.parent.entries(self._notes)
+        return f"{self.parent.path}/{self._retired(switches[0])}" if switches else None
+
+    def switch(self, draft: str, keep_others: bool) -> None:
+        """Move a draft, or each of its subfolders, into place."""
+        if not self.parent.exists(self._name):
+            return self._move(draft, self._name)
+        parts = [f"/{name}" for name in self.parent.entries(draft)] if keep_others else [""]
+        switch, note = uuid.uuid4().hex, {p: self.parent.exists(self._name + p) for p in parts}
+        self.parent.create_text(f"{self._notes}/{switch}", json.dumps(note))
+        for part, was_there in note.items():
+            if was_there:
+                self._move(self._name + part, self._retired(switch) + part)
+            self._move(draft + part, self._name + part)
+
+    def settle(self) -> None:
+        """File the note of a switch, which is first undone unless all its parts are in place."""
+        exists = self.parent.exists
+        for switch in self.parent.entries(self._notes):
+            note = json.loads(self.parent.read_text(f"{self._notes}/{switch}"))
+            retired = self._retired(switch)
+            gone = {part for part in note if exists(retired + part)}
+            come = [p for p in note if exists(self._name + p) and (p in gone or not note[p])]
+            if len(come) < len(note):
+                for part in come:
+                    self._move(self._name + part, f"{retired}-undone{part}")
+                for part in gone:
+                    self._move(retired + part, self._name + part)
+            self._move(f"{self._notes}/{switch}", f"{retired}.json")
+
+    def _retired(self, switch: str) -> str:
+        return f"{RETIRED_FOLDER}/{self._name}-{switch}"
+
+    def _move(self, source: str, target: str) -> None:
+        self.parent.move(source, target, replace=False)
