@@ -20,7 +20,7 @@ from zonelab.plans import grid, loading, trips
 from zonelab.sources import deliveries
 from zonelab.sources.conversions import conform
 from zonelab.sources.csv_files import read_ordered_csv, write_ordered_csv
-from zonelab.sources.deliveries import load_deliveries
+from zonelab.sources.deliveries import load_deliveries, read_rejected_values
 from zonelab.sources.documents import parse_bodies, write_documents
 from zonelab.sources.files import Folder
 from zonelab.sources.schemas import RIDE_HAIL
@@ -124,6 +124,44 @@ def test_values_that_do_not_convert_are_counted(spark, tmp_path, out):
     assert status.collect() == [(f"file://{tmp_path}/a+b.parquet", "loaded", 4, 3, 2, None)]
 
 
+def test_rejected_values_are_kept_with_their_places_until_mended(spark, tmp_path, out, either_join):
+    def load(**files: dict) -> list[tuple]:
+        for name, columns in files.items():
+            pq.write_table(pa.table(columns), inbox / f"{name}.parquet", row_group_size=2)
+        _, status = load_deliveries(spark, str(inbox), "zone long, miles double", out, "mended")
+        rejected = sorted(read_rejected_values(spark, out, "mended").collect())
+        counted = Counter(dict(status.select("file", "unconverted_values").collect()))
+        assert Counter(row.file for row in rejected) == counted
+        return [(Path(file).stem, *place) for file, *place in rejected]
+
+    # Values that are deliberately wrong, made up for the test.
+    (inbox := tmp_path / "in box+1").mkdir()
+    assert load(
+        a={"zone": [41.0, None, 7.0, 41.7, float("nan")]},
+        b={"zone": ["n/a", " 41 "], "miles": ["far", "1,5"]},
+        c={"zone": [3.0]},
+        d={"zone": [0.5]},
+    ) == [
+        ("a", 3, "zone", "41.7", "lossy"),
+        ("a", 4, "zone", "NaN", "unreadable"),
+        ("b", 0, "miles", "far", "unreadable"),
+        ("b", 0, "zone", "n/a", "unreadable"),
+        ("b", 1, "miles", "1,5", "unreadable"),
+        ("d", 0, "zone", "0.5", "lossy"),
+    ]
+    assert load(**dict.fromkeys("abd", {"zone": [41]})) == []
+
+
+def test_column_names_may_hold_spaces_and_signs(spark, tmp_path, out):
+    start = datetime(2019, 7, 1, 13, 37, 29)
+    columns = {"pick-up time": pa.array([start], pa.timestamp("ns")), "zone no.": [41.5]}
+    pq.write_table(pa.table(columns), tmp_path / "a.parquet")
+    schema = "`pick-up time` timestamp_ntz, `zone no.` long"
+    loaded, _ = load_deliveries(spark, str(tmp_path), schema, out, "oddly_named")
+    assert loaded.collect() == [(start, None)]
+    assert read_rejected_values(spark, out, "oddly_named").first()[2:4] == ("zone no.", "41.5")
+
+
 @pytest.mark.parametrize("skipped", [0, 2])
 def test_files_of_alternating_types_load_once_each(spark, tmp_path, out, monkeypatch, skipped):
     monkeypatch.setattr(deliveries, "MAX_SKIPPED_FILES", skipped)

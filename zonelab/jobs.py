@@ -110,7 +110,9 @@ _JOBS = (
     era_study.era_comparison_run,
     loading.delivery_type_audit,
     loading.load_feeds,
+    loading.rejected_zone_ids,
     rebuilding.republish_tables,
+    rebuilding.table_changes,
     upserts.zone_demand_upsert,
     upserts.era_backfill_upsert,
     live_demand.stream_trip_ingest,

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from zonelab.operators.feeds import ZONE_FEEDS, delivery_counts
 from zonelab.operators.type_audit import audit_report, count_outcomes, unconvertible_rows
 from zonelab.runtime import output_folder, run_together
-from zonelab.sources.deliveries import load_deliveries
+from zonelab.sources.deliveries import load_deliveries, read_rejected_values
 from zonelab.sources.inputs import read_input
-from zonelab.sources.schemas import DELIVERED_FEEDS
+from zonelab.sources.schemas import DELIVERED_FEEDS, INPUT_SCHEMAS
 from zonelab.sources.tables import save_folder
 
 QUARANTINE_FOLDER = "type_quarantine"
 
+# The feed whose zone ids arrive as text, and the table in which they are integers.
+TEXT_ID_FEED, TYPED_TABLE = "green_2015", "green_2015_typed"
+
 # For each input table whose types are in doubt: its feed, and the columns that should be integers.
 _DRIFTED = "airport_fee bigint, wav_match_flag bigint"
 AUDITED_TABLES = {
@@ -49,6 +52,21 @@ def load_feeds(
     return delivery_counts(tables)
 
 
+def rejected_zone_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the feed whose zone ids are text with integer ids, and count each text that is no id.
+
+    The table ``green_2015_typed`` has null in their places. The file and row of each one are kept
+    in ``green_2015_typed_rejected_values``.
+    """
+    folder, source = output_folder(spark, output_dir), f"{data_dir}/{TEXT_ID_FEED}.parquet"
+    schema = INPUT_SCHEMAS[TEXT_ID_FEED].replace("location_id string", "location_id bigint")
+    load_deliveries(spark, source, schema, folder, TYPED_TABLE)
+    rejected = read_rejected_values(spark, folder, TYPED_TABLE)
+    return rejected.groupBy("column_name", "value").agg(F.count("*").alias("occurrences"))
+
+
 def delivery_type_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from zonelab.operators.changes import trip_changes
 from zonelab.operators.demand import cell_demand, route_volumes
 from zonelab.operators.feeds import count_by_zone
 from zonelab.operators.trips import clean_trips
@@ -15,18 +16,19 @@ from zonelab.plans.grid import MIN_ROUTE_TRIPS
 from zonelab.runtime import literal_frame, output_folder, run_together
 from zonelab.sources.documents import write_report
 from zonelab.sources.inputs import TableReader, read_eras, read_input
-from zonelab.sources.tables import attach_table, save_table
+from zonelab.sources.tables import attach_table, read_table, save_table
+from zonelab.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
 REPORT_FILE = "rebuild_report.json"
 
-# For each table, SQL for the number of trips that it stands for.
-TRIP_COUNTS = {
-    "cleaned_trips": "count(*)",
-    "zone_demand": "sum(trip_count)",
-    "od_matrix": "sum(trip_volume)",
-    "era_zone_period": "sum(trips)",
+# For each table, the column that counts a row's trips, unless a row is one trip.
+COUNT_COLUMNS = {
+    "cleaned_trips": None,
+    "zone_demand": "trip_count",
+    "od_matrix": "trip_volume",
+    "era_zone_period": "trips",
 }
 
 _REPORT = "tbl string, status string, table_rows bigint, trips bigint, error string"
@@ -67,8 +69,8 @@ def rebuild_tables(spark: SparkSession, recipes: Recipes, folder: str) -> DataFr
             report |= {"status": "failed", "error": _first_line(failure)}
             log.error("%s stays as it was: %s", name, report["error"])
         if (table := attach_table(spark, folder, name)) is not None:
-            figures = table.selectExpr("count(*) table_rows", f"nvl({TRIP_COUNTS[name]}, 0) trips")
-            report |= figures.first().asDict()
+            trips = f"nvl(sum({COUNT_COLUMNS[name] or 1}), 0) AS trips"
+            report |= table.selectExpr("count(*) AS table_rows", trips).first().asDict()
         return report
 
     reports = run_together(spark, *(partial(rebuild, name) for name in recipes))
@@ -91,6 +93,26 @@ def republish_tables(
     return report
 
 
+def table_changes(
+    spark: SparkSession, published_dir: str, table: str = "zone_demand", since: int | None = None
+) -> DataFrame:
+    """Show what rebuilding a published table has added, removed or restated.
+
+    Late trips change counts of months that were reported long ago, and this tells which. The
+    current version is compared with version ``since``, or else with the one before it. Version 0
+    is the empty table.
+    """
+    if table not in COUNT_COLUMNS:
+        raise ValueError(f"The tables are {', '.join(COUNT_COLUMNS)}; there is no {table!r}")
+    path = f"{published_dir}/{table}"
+    if (current := Versions(spark, path).current()) is None:
+        raise FileNotFoundError(f"{path} has never been published")
+    after = read_table(spark, path, current.number)
+    since = current.number - 1 if since is None else since
+    before = read_table(spark, path, since) if since else after.limit(0)
+    return trip_changes(before, after, COUNT_COLUMNS[table])
+
+
 def _first_line(failure: Exception) -> str:
     is_java = isinstance(failure, Py4JJavaError)
     text = failure.java_exception.toString() if is_java else f"{type(failure).__name__}: {failure}"

@@ -20,6 +20,8 @@ from zonelab.functions.labels import parse_zone_id
 # What can become of a value.
 NULL, EXACT, LOSSY, UNREADABLE = OUTCOMES = ("null", "exact", "lossy", "unreadable")
 
+_FAULT = "struct<column_name: string, value: string, outcome: string>"
+
 
 class Conversion(NamedTuple):
     """A delivered value, what a cast makes of it, and whether that is still the same value."""
@@ -97,6 +99,19 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
     return frame.select(*(c.value.alias(name) for name, c in conversions(frame, schema).items()))
 
 
+def rejected_values(frame: DataFrame, schema: str, *kept: Column | str) -> DataFrame:
+    """A row for each value that the schema cannot hold, after the ``kept`` columns of its row.
+
+    It has the ``column_name``, the delivered ``value`` as text, and its ``outcome``.
+    """
+    faults = [
+        F.when(c.fails, F.struct(F.lit(name), c.given.cast("string"), c.outcome)).cast(_FAULT)
+        for name, c in conversions(frame, schema).items()
+    ]
+    faulty = frame.where(F.coalesce(*faults).isNotNull())
+    return faulty.select(*kept, F.inline(F.array_compact(F.array(*faults))))
+
+
 def wall_clock(microseconds: Column) -> Column:
     """The time without a zone that lies so many microseconds after the start of 1970."""
     return F.timestamp_add("MICROSECOND", microseconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))

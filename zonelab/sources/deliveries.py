@@ -6,7 +6,7 @@ that table on the path of each row's file, so no list of paths is ever gathered
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from zonelab.operators.joins import join_lookup
 from zonelab.runtime import collect_at_most, literal_frame, materialize_measuring
-from zonelab.sources.conversions import conversions, wall_clock
+from zonelab.sources.conversions import conversions, rejected_values, wall_clock
+from zonelab.sources.files import Folder
 from zonelab.sources.footers import NANOSECONDS, NESTED, read_footers
-from zonelab.sources.tables import save_folder, save_table
+from zonelab.sources.tables import read_if_present, save_folder, save_table
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,8 @@ MAX_SKIPPED_FILES = 10_000
 # Files are joined by their keys, of which those of millions can still be broadcast.
 _FILE_KEY_BYTES = 64
 
+_REJECTED = "file string, row_index bigint, column_name string, value string, outcome string"
+
 
 def load_deliveries(
     spark: SparkSession,
@@ -53,17 +56,20 @@ def load_deliveries(
 
     Returns the table and a status row per file, which is also stored in
     ``<folder>/<table>_load_status``: its ``rows`` or its ``error``, its ``null_values``, and how
-    many of these are ``unconverted_values`` that the file had but the schema cannot hold.
+    many of these are ``unconverted_values`` that the file had but the schema cannot hold. Those
+    values themselves are kept for ``read_rejected_values``.
     """
     # Scans spell a path without a host with one slash, and listings with three.
     footers = (
         read_footers(spark, source)
         .selectExpr("*", "replace(uri, ':///', ':/') AS file_path")
+        .selectExpr("*", "url_decode(replace(uri, '+', '%2B')) AS file")
         .selectExpr("*", "xxhash64(column_types) AS type_set")
         .select("*", _file_key(F.col("type_set")))
     )
-    rows, unusable = _scan_type_sets(footers.where("error IS NULL"), source, schema, required)
-    values = StructType.fromDDL(schema).names
+    readable = footers.where("error IS NULL")
+    scans, rows, unusable = _scan_type_sets(readable, source, schema, required)
+    values = [f"`{name}`" for name in StructType.fromDDL(schema).names]
     decoded = rows.groupBy("file_key").agg(
         F.count("*").alias("decoded"),
         sum(F.count_if(F.col(name).isNull()) for name in values).alias("null_values"),
@@ -86,18 +92,54 @@ def load_deliveries(
 
     figures = ("rows", "null_values", "unconverted_values")
     status_path, status = f"{folder}/{table}_load_status", files.selectExpr(
-        "url_decode(replace(uri, '+', '%2B')) AS file",
+        "file",
         "if(error IS NULL, 'loaded', 'failed') AS status",
         *(f"if(error IS NULL, {figure}, NULL) AS {figure}" for figure in figures),
         "error",
     )
     if seen["failed"]:
         log.warning("Skipped %d files; see %s", seen["failed"], status_path)
+    rejected_path = f"{folder}/{_rejected_name(table)}"
     if seen["unconverted"]:
-        log.warning("Loaded %d values as null; see %s", seen["unconverted"], status_path)
+        log.warning("Loaded %d values as null; see %s", seen["unconverted"], rejected_path)
+        save_folder(_rejected(scans, files, schema), rejected_path)
+    elif Folder(spark, rejected_path).exists(""):
+        save_folder(literal_frame(spark, [], _REJECTED), rejected_path)
     return loaded, save_folder(status, status_path)
 
 
+def read_rejected_values(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Every value that a table's last load had to leave null, so that its sender can mend it.
+
+    A row has the ``file``, the ``row_index`` in it from zero, the ``column_name``, the delivered
+    ``value`` as text, and whether its ``outcome`` was 'lossy' or 'unreadable'.
+    """
+    return read_if_present(spark, folder, _rejected_name(table), _REJECTED)
+
+
+def _rejected_name(table: str) -> str:
+    return f"{table}_rejected_values"
+
+
+def _rejected(scans: Mapping[int, DataFrame], files: DataFrame, schema: str) -> DataFrame:
+    """The unconverted values of the loaded files, by a pass over the range of paths with any."""
+    spoiled = files.where("error IS NULL AND unconverted_values > 0")
+    size = F.sum(F.octet_length("file") + _FILE_KEY_BYTES)
+    ranges = spoiled.groupBy("type_set").agg(F.min("file_path"), F.max("file_path"), size).collect()
+    found = (
+        rejected_values(
+            scans[type_set].where(F.col("file_path").between(first, last)),
+            schema,
+            _file_key(F.lit(type_set).cast("long")),
+            "row_index",
+        )
+        for type_set, first, last, _ in ranges
+    )
+    values, names = reduce(DataFrame.union, found), spoiled.select("file_key", "file")
+    named = join_lookup(values, names, ["file_key"], lookup_bytes=sum(row[-1] for row in ranges))
+    return named.select(StructType.fromDDL(_REJECTED).names)
+
+
 def _file_key(type_set: Column) -> Column:
     """A hash of path and types, so what a scan reads from a file of other types matches no file."""
     return F.xxhash64("file_path", type_set).alias("file_key")
@@ -105,26 +147,27 @@ def _file_key(type_set: Column) -> Column:
 
 def _scan_type_sets(
     files: DataFrame, source: str, schema: str, required: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of a scan for each ``type_set``, and a ``type_error`` for each unusable set."""
+) -> tuple[dict[int, DataFrame], DataFrame, DataFrame]:
+    """Each usable ``type_set``'s scan, their converted rows, and each other's ``type_error``."""
     spark = files.sparkSession
     ends = F.min("file_path").alias("first"), F.max("file_path").alias("last")
     type_sets = collect_at_most(files.groupBy("type_set", "column_types").agg(*ends), MAX_TYPE_SETS)
     if type_sets is None:
         raise ValueError(f"The files under {source} have over {MAX_TYPE_SETS} sets of column types")
 
-    scans, unusable = [], []
+    scans, converted, unusable = {}, [], []
     for type_set in type_sets:
         try:
             usable = _usable_types(json.loads(type_set.column_types), schema, required)
             rows = _scan(spark, source, usable)
             rows = rows.where(_may_have_types(files, type_set)) if len(type_sets) > 1 else rows
-            scans.append(_converted(rows, schema, type_set.type_set))
+            converted.append(_converted(rows, schema, type_set.type_set))
+            scans[type_set.type_set] = rows
         except ValueError as error:
             unusable.append({"type_set": type_set.type_set, "type_error": str(error)})
     nothing = literal_frame(spark, [], f"{schema}, file_key long, unconverted int")
     errors = literal_frame(spark, unusable, "type_set long, type_error string")
-    return reduce(DataFrame.unionByName, scans, nothing), errors
+    return scans, reduce(DataFrame.unionByName, converted, nothing), errors
 
 
 def _usable_types(types: dict[str, str], schema: str, required: Sequence[str]) -> dict[str, str]:
@@ -156,16 +199,17 @@ def _may_have_types(files: DataFrame, type_set: Row) -> Column:
 
 
 def _scan(spark: SparkSession, source: str, types: dict[str, str]) -> DataFrame:
-    """A folder under some types, with each row's ``file_path``. The scan passes over damage."""
-    stored = (f"{name} {kind.replace(NANOSECONDS, 'bigint')}" for name, kind in types.items())
+    """A folder under some types, with ``file_path`` and ``row_index``. It passes over damage."""
+    stored = (f"`{name}` {kind.replace(NANOSECONDS, 'bigint')}" for name, kind in types.items())
     reader = spark.read.schema(", ".join(stored))
     rows = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True).parquet(source)
     times = {
-        name: wall_clock(F.expr(f"({name} - pmod({name}, 1000)) div 1000"))
+        name: wall_clock(F.expr(f"(`{name}` - pmod(`{name}`, 1000)) div 1000"))
         for name, kind in types.items()
         if kind == NANOSECONDS
     }
-    return rows.withColumns(times | {"file_path": F.col("_metadata.file_path")})
+    places = {name: F.col(f"_metadata.{name}") for name in ("file_path", "row_index")}
+    return rows.withColumns(times | places)
 
 
 def _converted(rows: DataFrame, schema: str, type_set: int) -> DataFrame:

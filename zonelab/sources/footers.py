@@ -84,10 +84,15 @@ def _describe(uri: str, tail: bytes | None = None) -> dict:
             footer = pq.read_metadata(file)
         except (OSError, pa.ArrowException) as error:
             return {"uri": uri, "error": str(error)}
-    types = {column.path.partition(".")[0]: _type_of(column) for column in footer.schema}
+    types = {_name_of(column): _type_of(column) for column in footer.schema}
     return {"uri": uri, "column_types": json.dumps(types, sort_keys=True), "rows": footer.num_rows}
 
 
+def _name_of(column: pq.ColumnSchema) -> str:
+    """The name of the top-level column. Only in a nested column's path does a dot part names."""
+    return column.name if column.path == column.name else column.path.partition(".")[0]
+
+
 def _type_of(column: pq.ColumnSchema) -> str:
     if column.path != column.name or column.max_repetition_level:
         return NESTED
