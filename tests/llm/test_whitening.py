@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from zonelab.llm import queries
 from zonelab.llm.lanczos import Bidiagonalisation, leading_directions
-from zonelab.llm.passes import Passes
+from zonelab.llm.passes import Passes, small_batches
 from zonelab.llm.vector_grid import exact_sums, on_grid, scaled_deviation
 from zonelab.llm.whitening import fit_whitening, whiten
 
@@ -77,6 +77,13 @@ def test_partial_sums_are_added_along_a_tree(spark, monkeypatch):
     assert list(sums) == [1000, 499_500]
 
 
+def test_wide_rows_come_in_small_batches_only_for_the_length_of_a_block(spark):
+    passes = Passes(spark.range(0, 64, 1, 1).selectExpr("repeat('x', 65536) || id"))
+    with small_batches(spark):
+        assert passes.total(lambda _: np.ones(1), 1) >= 8
+    assert passes.total(lambda _: np.ones(1), 1) == 1
+
+
 def test_odd_rows_take_no_part_and_names_may_clash(frame, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     good = np.random.default_rng(1).normal(size=(100, 3)) * [3, 1, 0] + [1e6, 0, 0.1]

@@ -2,17 +2,20 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # No task, nor the session itself, receives more than this many partial sums.
 FAN_IN = 64
 
+BATCH_SETTING, SMALL_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 19
+
 _PARTIAL_SUMS = "part long, sums array<double>"
 
 
@@ -40,5 +43,20 @@ class Passes:
         return _in_order(partial.toArrow(), size)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, have a session hand its rows to Python in small batches.
+
+    A partition of wide rows would come as one batch. Small ones need no fresh memory, and the next
+    is sent while the last is worked on.
+    """
+    earlier = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, earlier)
+
+
 def _in_order(partial: pa.Table, size: int) -> np.ndarray:
     return reduce(np.add, partial.sort_by("part")["sums"].to_numpy(), np.zeros(size))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zonelab.llm.batches import Vectors, bounds_of
 from zonelab.llm.lanczos import leading_directions
-from zonelab.llm.passes import Passes
+from zonelab.llm.passes import Passes, small_batches
 from zonelab.runtime import cached, materialize
 
 # Rows are stored as matrices of about this many entries, which fit a CPU's cache once centred.
@@ -25,7 +25,7 @@ BLOCK_ENTRIES = 1 << 15
 ENTRY_TYPES = (np.int8, np.int16, np.float32, np.float64)
 
 # Smaller partitions are merged, or else starting their tasks would be most of every pass.
-TASK_BYTES = 8 << 20
+TASK_BYTES = 32 << 20
 
 # A variance below this share of the total cannot be told from zero.
 NEGLIGIBLE_SHARE = 1e-13
@@ -78,7 +78,8 @@ def fit_whitening(
     if not rows:
         return Whitening(0, np.empty(0), np.empty((0, 0)), np.empty(0))
     tasks = math.ceil(stored_bytes / TASK_BYTES)
-    with cached(stored.where(F.col("length") == length).coalesce(tasks)) as blocks:
+    chosen = stored.where(F.col("length") == length).coalesce(tasks)
+    with cached(chosen) as blocks, small_batches(vectors.sparkSession):
         return _fit(Passes(blocks), rows, length, components, seed)
 
 
