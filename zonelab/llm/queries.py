@@ -118,7 +118,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document: counts and a digest of those that rules find, and all spans.
 
-    Spans are written as ``kind:start:end``, so the result itself holds no secret.
+    Spans are written as ``kind:start:end``, so the result itself holds no secret. A rule's span is
+    its whole match, so that of an assignment starts at the name.
     """
 
     def of_kinds(*kinds: str) -> Column:
@@ -129,7 +130,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     docs = read_table(spark, data_dir, "documents")
-    return find_secrets(docs, train_markov_pair(labelled_strings(docs))).select(
+    return find_secrets(docs, train_markov_pair(labelled_strings(docs)), with_names=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULE_KINDS),
         F.sha2(listing(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),

@@ -31,19 +31,26 @@ MIN_RATIO, MIN_RATIO_PER_CHARACTER = 12.0, 0.3
 
 
 def find_secrets(
-    docs: DataFrame, model: MarkovPair, text_column: str = "text", min_ratio: float = MIN_RATIO
+    docs: DataFrame,
+    model: MarkovPair,
+    text_column: str = "text",
+    min_ratio: float = MIN_RATIO,
+    with_names: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: an array of ``start``, ``end`` and ``kind``, ordered by start and kind.
 
     Places count code points from zero, and the end is exclusive. Spans of one kind are the leftmost
     that do not overlap; those of different kinds may. A ``random`` span is added unless a rule has
-    found the very same characters.
+    found the very same secret. An ``assign`` span is the value alone or, ``with_names``, the whole
+    match from the name to the end of the value.
 
     Texts of any length are scanned whole, and a null or empty one has no spans. Every row is
     scanned on its own, also if it is repeated or its other columns are null, and an empty table
     stays empty. The new column replaces any of the same name.
     """
-    spans = let(whole_text(text_column), lambda text: _secret_spans(text, model, min_ratio))
+    spans = let(
+        whole_text(text_column), lambda text: _secret_spans(text, model, min_ratio, with_names)
+    )
     return docs.withColumn("secrets", spans)
 
 
@@ -69,14 +76,26 @@ def redact_secrets(
     return docs.withColumn(text_column, F.coalesce(changed, F.col(text_column)))
 
 
-def _secret_spans(text: Column, model: MarkovPair, min_ratio: float) -> Column:
+def _secret_spans(
+    text: Column, model: MarkovPair, min_ratio: float, with_names: bool = False
+) -> Column:
+    def assignments(whole: bool) -> Column:
+        return _places(
+            text, ASSIGNMENT, 2, lambda value: F.length(value) >= MIN_ASSIGNED_LENGTH, whole
+        )
+
+    def from_names(by_rule: Column) -> Column:
+        # Only the few texts that have an assignment are searched again.
+        named = F.array(assignments(whole=True), by_rule[1], by_rule[2])
+        return F.when(F.size(by_rule[0]) > 0, named).otherwise(by_rule)
+
     def looks_random(token: Column) -> Column:
         needed = F.greatest(F.lit(min_ratio), MIN_RATIO_PER_CHARACTER * F.length(token))
         return model.log_likelihood_ratio(F.rtrim(token, F.lit("="))) >= needed
 
     def with_random(by_rule: Column) -> Column:
         random = F.array_except(_places(text, LONG_TOKEN, keep=looks_random), F.flatten(by_rule))
-        return F.concat(by_rule, F.array(random))
+        return F.concat(from_names(by_rule) if with_names else by_rule, F.array(random))
 
     def describe(places: Column, kind: Column) -> Column:
         return F.transform(
@@ -88,11 +107,7 @@ def _secret_spans(text: Column, model: MarkovPair, min_ratio: float) -> Column:
             ),
         )
 
-    by_rule = F.array(
-        _places(text, ASSIGNMENT, 2, lambda value: F.length(value) >= MIN_ASSIGNED_LENGTH),
-        _places(text, ACCESS_KEY),
-        _places(text, HEX_RUN),
-    )
+    by_rule = F.array(assignments(whole=False), _places(text, ACCESS_KEY), _places(text, HEX_RUN))
     in_order = F.sort_array(F.flatten(F.transform(let(by_rule, with_random), describe)))
     return F.transform(
         in_order,
@@ -109,15 +124,18 @@ def _places(
     pattern: str,
     group: int = 0,
     keep: Callable[[Column], Column] = lambda value: F.lit(True),
+    whole: bool = False,
 ) -> Column:
     """Where a group that ends the pattern matches, each place as ``start * 2**32 + length``.
 
+    With ``whole``, a place is that of the whole match, while ``keep`` still judges the group.
     Spark gives the matches and the gaps between them, but no places; they follow from the lengths.
     """
 
     def place(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, pattern, group) if group else match
-        return F.when(keep(value), F.shiftleft(end - F.length(value), 32) + F.length(value))
+        length = F.length(match if whole else value)
+        return F.when(keep(value), F.shiftleft(end - length, 32) + length)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
